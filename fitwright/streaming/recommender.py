@@ -1,0 +1,37 @@
+"""Ratings and recommendation requests as streams."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fitwright.operators.ratings import deciding_entries, is_rated
+from fitwright.plans.recommender import answer_requests, rating_store, read_matrix, read_titles
+from fitwright.sources.tables import stream_table
+from fitwright.streaming.runner import append_answers, run_batches
+from fitwright.workspace import new_folder
+
+ANSWERS = "request_id bigint, user_id bigint, movie_id bigint, votes int, recommendation string"
+
+
+def ratings_upsert_stream(
+    spark: SparkSession, tables: str, output: str | None = None, poll_seconds: int | None = None
+) -> DataFrame:
+    """Keep the rating matrix current from ratings that come late, twice or as withdrawals.
+
+    The stored matrix decides by each entry's own time, so the stream needs no state and no watermark.
+    """
+    store = rating_store(spark, f"{output or new_folder(spark)}/matrix")
+    log = stream_table(spark, tables, "movie_ratings")
+    run_batches(log, store.location, lambda batch, label: store.upsert(deciding_entries(batch), label), poll_seconds)
+    return store.read().where(is_rated()).select("user_id", "movie_id", "rating", "rating_id")
+
+
+def movie_recommend_stream(
+    spark: SparkSession, tables: str, output: str | None = None, neighbours: int = 2, poll_seconds: int | None = None
+) -> DataFrame:
+    """Answer each arriving request once, from the ratings as they stand when the stream starts."""
+    matrix, titles = read_matrix(spark, tables), read_titles(spark, tables)
+    requests = stream_table(spark, tables, "recommend_requests").select("request_id", "user_id")
+    answer = partial(answer_requests, matrix=matrix, titles=titles, neighbours=neighbours)
+    location = f"{output or new_folder(spark)}/answers"
+    return append_answers(requests.dropDuplicates(["request_id"]), location, answer, ANSWERS, poll_seconds)
