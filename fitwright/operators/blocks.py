@@ -1,7 +1,7 @@
 """Bringing NumPy to the data: passes over cached blocks of rows, and work on bundles of small groups."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -12,6 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from fitwright.workspace import checkpoint
+
 # No task, and not the session either, merges more partial results than this, or more bytes of them.
 FAN_IN = 32
 _MERGED_BYTES = 2**28
@@ -41,19 +43,18 @@ def _fold(rows: DataFrame, partitions: int, values_of: Callable, merge: Callable
         if first is not None:
             yield _partial(TaskContext.get().partitionId(), reduce(merge, values, first))
 
-    def merged(partials: Iterable[tuple[int, bytes]]):
-        return reduce(merge, (pickle.loads(value) for _, value in sorted(partials)))
+    def merged(partials: pa.Table):
+        return reduce(merge, (pickle.loads(value.as_buffer()) for value in partials.sort_by("slot")["value"]))
 
     def fold_branch(key, partials):
-        value = merged(zip(partials["slot"].to_pylist(), partials["value"].to_pylist()))
-        return pa.Table.from_batches([_partial(key[0].as_py(), value)])
+        return pa.Table.from_batches([_partial(key[0].as_py(), merged(partials))])
 
     partials = rows.mapInArrow(fold_partition, _PARTIAL)
     while partitions > fan_in:
         branches = partials.selectExpr("*", f"slot div {fan_in} AS branch").groupBy("branch")
         partials, partitions = branches.applyInArrow(fold_branch, _PARTIAL), -(-partitions // fan_in)
-    found = partials.collect()
-    return merged(found) if found else None
+    found = partials.toArrow()
+    return merged(found) if found.num_rows else None
 
 
 def fold_rows(rows: DataFrame, summarise: Callable[[pa.RecordBatch], Any], merge: Callable = add_up) -> Any:
@@ -64,15 +65,17 @@ def fold_rows(rows: DataFrame, summarise: Callable[[pa.RecordBatch], Any], merge
 class Blocks:
     """Rows packed into NumPy blocks and cached on the executors, for a fit that reads them many times.
 
-    Use it as a context manager. Blocks that are lost with an executor are packed again from their lineage.
+    Use it as a context manager. Blocks that are lost with an executor are packed again from ``rows``, or, if these
+    are ``costly``, read from a checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Any]):
+    def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Any], costly: bool = False):
         def pack_partition(batches):
             for batch in batches:
                 yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
-        self._blocks = rows.mapInArrow(pack_partition, "block binary")
+        blocks = rows.mapInArrow(pack_partition, "block binary")
+        self._blocks = checkpoint(blocks) if costly else blocks
 
     def __enter__(self) -> "Blocks":
         self._partitions = self._blocks.persist().rdd.getNumPartitions()

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 # A group with more cells than this is condensed; one that keeps more than the second limit is not given to a task.
 CONDENSE_ABOVE = 8_192
 MAX_TASK_CELLS = 500_000
-_CELLS_PER_TASK = 200_000
+_CELLS_PER_TASK = 500, 200_000
 _NODES = np.cos((np.arange(10) + 0.5) * np.pi / 10)
 _FIRST_STRETCH = 1 / 8
 _MAX_NEWTON_PASSES = 200
@@ -173,7 +173,7 @@ def _descend_groups(
             own = reduce(DataFrame.where, (F.col(name) == value for name, value in zip(groups, key)), cells)
             slow_fits.append((*key, *_descend_by_passes(own, features, rate, steps)))
     work = partial(_descend_bundle, groups=groups, features=list(features), rate=rate, steps=steps)
-    tasks = task_count(spark, sizes.figures["total"] or 0, _CELLS_PER_TASK)
+    tasks = task_count(spark, sizes.figures["total"] or 0, *_CELLS_PER_TASK)
     return map_small_groups(small, groups, work, schema, tasks).union(local_table(spark, slow_fits, schema))
 
 

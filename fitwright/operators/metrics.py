@@ -10,17 +10,14 @@ from fitwright.functions.numeric import is_finite_vector
 CONFUSION = ("tp", "fp", "fn", "tn")
 
 
-def confusion_counts(
-    rows: DataFrame, groups: Sequence[str], label: str = "label", prediction: str = "prediction"
-) -> DataFrame:
-    """Count true and false positives and negatives per group. Only 0 and 1 count, and 1 is positive."""
+def confusion_counts(rows: DataFrame, groups: Sequence[str], label: str = "label", size: str | None = None) -> DataFrame:
+    """Count per group how ``prediction`` meets the label. Only 0 and 1 count, and 1 is positive.
+
+    ``size`` names a further column for the number of all rows, with or without a label.
+    """
     outcomes = zip(CONFUSION, ((1, 1), (0, 1), (1, 0), (0, 0)))
-    return rows.groupBy(*groups).agg(
-        *(
-            F.expr(f"count_if(`{label}` = {truth} AND `{prediction}` = {guess}) AS {name}")
-            for name, (truth, guess) in outcomes
-        )
-    )
+    counts = [f"count_if(`{label}` = {truth} AND prediction = {guess}) AS {name}" for name, (truth, guess) in outcomes]
+    return rows.groupBy(*groups).agg(*map(F.expr, counts + ([f"count(*) AS `{size}`"] if size else [])))
 
 
 def add_up_confusion(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

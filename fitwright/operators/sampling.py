@@ -29,10 +29,12 @@ def stratified_split(
     ``keys`` identify a row, and their hash orders each class at random. Rather than sort a class, the search
     counts rows by the leading bits of the hash and narrows in on the bucket that holds its last training row.
     Only that bucket is ranked. ``rows`` is read a few times but never shuffled whole, so checkpoint it if it is costly.
+    Rows without a label take no part and never train.
     """
     strata = [*groups, label]
     drawn = rows.withColumn("_ticket", F.struct(seeded_hash(seed, *keys).alias("hash"), *keys))
-    last = _last_training_tickets(drawn.select(*strata, "_ticket"), list(groups), label, Fraction(str(train_share)))
+    tickets = drawn.dropna(subset=strata).select(*strata, "_ticket")
+    last = _last_training_tickets(tickets, list(groups), label, Fraction(train_share).limit_denominator(10**6))
     split = balanced_join(drawn, last, strata, "left")
     return split.select(*rows.columns, F.expr("coalesce(_ticket <= _last, false) AS is_train"))
 
@@ -64,7 +66,7 @@ def _deciding_buckets(buckets: DataFrame, strata: list[str]) -> Sized:
 def _last_training_tickets(tickets: DataFrame, groups: list[str], label: str, share: Fraction) -> DataFrame:
     strata = [*groups, label]
     for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
-        tickets = tickets.withColumn("_bucket", F.shiftrightunsigned("_ticket.hash", shift))
+        tickets = tickets.withColumn("_bucket", F.shiftright("_ticket.hash", shift))
         if "_wanted" in tickets.columns:
             buckets = tickets.groupBy(*strata, "_wanted", "_bucket").count()
         else:

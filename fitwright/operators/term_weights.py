@@ -26,7 +26,7 @@ from fitwright.workspace import checkpoint, task_count
 # The most weights that are ever broadcast (32 MB), and the most in one shard beyond that.
 MAX_BROADCAST_CELLS = 2**22
 SHARD_CELLS = 2**19
-_TEXTS_PER_TASK = 250_000
+_TEXTS_PER_TASK = 8_000, 250_000
 _WEIGHTS = "term_index bigint, weights array<double>"
 _SUMS = "term_index bigint, slot int, value double"
 
@@ -60,7 +60,8 @@ class SparseRows(NamedTuple):
 def sparse_vectors(texts: DataFrame, size: int, vocabulary: Sized, *kept: str) -> DataFrame:
     """Turn ``size`` rows of ``text_id`` and ``terms`` into a ``vector`` column, followed by the ``kept`` ones."""
     keys = ["text_id", *kept]
-    spread = texts.select(*keys, "terms").repartition(task_count(texts.sparkSession, size, _TEXTS_PER_TASK), "text_id")
+    tasks = task_count(texts.sparkSession, size, *_TEXTS_PER_TASK)
+    spread = texts.select(*keys, "terms").repartition(tasks, "text_id")
     weights = weigh_terms(spread, keys, renamed(vocabulary, "term", "term_index", "idf"), keep_empty=True)
     vector = F.expr("collect_list(struct(term_index, weight)) FILTER (WHERE weight IS NOT NULL) AS vector")
     return weights.groupBy(*keys).agg(vector).select("vector", *kept)
@@ -93,6 +94,14 @@ def _weight_rows(first_term: int, weights: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"term_index": first_term + np.arange(terms), "weights": lists})
 
 
+def _merge_sums(first: tuple, second: tuple) -> tuple:
+    terms = np.union1d(first[0], second[0])
+    sums = np.zeros((len(terms), len(first[2])))
+    for own_terms, _, own_sums in (first, second):
+        sums[np.searchsorted(terms, own_terms)] += own_sums.T
+    return terms, first[1] + second[1], sums.T
+
+
 class HeldWeights:
     """Weights in this process's memory, fitted to cached ``Blocks`` or, inside a task, to one block."""
 
@@ -102,18 +111,17 @@ class HeldWeights:
     def sweep(self, summarise: Callable) -> np.ndarray:
         """See ``TermWeights``."""
 
-        def widened(block: tuple, weights: np.ndarray) -> tuple:
+        def summarise_block(block: tuple, weights: np.ndarray) -> tuple:
             vectors = SparseRows(*block[0])
-            totals, own_sums = summarise(vectors, weights.take(vectors.terms, axis=1), *block[1])
-            sums = np.zeros((len(own_sums), weights.shape[1]))
-            sums[:, vectors.terms] = own_sums
-            return totals, sums
+            return vectors.terms, *summarise(vectors, weights.take(vectors.terms, axis=1), *block[1])
 
         current = self.state["weights"]
         if isinstance(self._texts, Blocks):
-            totals, self._sums = self._texts.fold(widened, current, summary_bytes=3 * current.nbytes + 1)
+            terms, totals, sums = self._texts.fold(summarise_block, current, _merge_sums, 3 * current.nbytes + 1)
         else:
-            totals, self._sums = widened(self._texts, current)
+            terms, totals, sums = summarise_block(self._texts, current)
+        self._sums = np.zeros((len(sums), current.shape[1]))
+        self._sums[:, terms] = sums
         return totals
 
     def update(self, change: Callable[[dict, np.ndarray], tuple]) -> tuple:
@@ -202,7 +210,7 @@ def fitting_weights(
 ) -> Iterator[TermWeights]:
     """Begin a fit to the result of ``sparse_vectors``. ``start`` gives the first weights of some term indexes."""
     if terms * outputs <= MAX_BROADCAST_CELLS:
-        with Blocks(vectors, _pack) as blocks:
+        with Blocks(vectors, _pack, costly=True) as blocks:
             yield HeldWeights(start(np.arange(terms)), blocks)
     else:
         yield ShardedWeights(vectors, terms, max(SHARD_CELLS // outputs, 1), start)

@@ -22,6 +22,7 @@ from fitwright.workspace import checkpoint_and_measure, new_folder, task_count
 MAX_COUNTED_ROWS = 16_384
 # A group with more distinct rows than this is not grown in one task.
 MAX_TASK_ROWS = 250_000
+_LEAST_TASK_ROWS = 1_000
 _LARGE_GROUPS_AT_ONCE = 256
 
 NODE_SCHEMA = "node_id bigint, depth int, samples bigint, feature_index int, threshold double, label int"
@@ -152,7 +153,7 @@ def fit_trees_per_group(
         if large.rows:
             large_trees = _grow_large_groups(counted, large, seeds, schema, **options)
             counted = balanced_join(counted, large, groups, "left_anti")
-    tasks = task_count(rows.sparkSession, figures["rows"], MAX_TASK_ROWS)
+    tasks = task_count(rows.sparkSession, figures["rows"], _LEAST_TASK_ROWS, MAX_TASK_ROWS)
     trees = map_small_groups(counted.withColumn("seed", seeds), groups, partial(_grow_bundle, **options), schema, tasks)
     return trees if large_trees is None else trees.union(large_trees)
 

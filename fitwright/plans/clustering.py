@@ -91,3 +91,6 @@ def kmeans_k_sweep(
         release.report("clusterings", {k: asdict(fit) for k, fit in possible.items()})
     rows = [(k, sum(fit.members), fit.cost, min(fit.members), max(fit.members)) for k, fit in possible.items()]
     return local_table(spark, rows, "k int, points bigint, cost double, smallest bigint, largest bigint")
+
+
+JOBS = (feature_shape, blobs_table, kmeans_cluster, kmeans_fit, kmeans_assign, kmeans_k_sweep)

@@ -45,6 +45,11 @@ def read_usable_embeddings(spark: SparkSession, tables: str, width: int = EMBEDD
     return embeddings.selectExpr("vec_id", "CAST(embedding AS array<double>) AS features")
 
 
+def read_archive(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The radar, optical and mask pixels."""
+    return tuple(read_table(spark, tables, f"{layer}_pixels") for layer in ("radar", "optical", "mask"))
+
+
 def read_catalogs(spark: SparkSession, tables: str) -> DataFrame:
     """The intent catalogues with their ``status`` and parsed ``intents``."""
     return parse_catalogs(read_spread(spark, tables, "intent_catalogs"))

@@ -206,3 +206,22 @@ def intent_holdout_eval(spark: SparkSession, tables: str, cutoff: str = DEFAULT_
     counts = outcomes.union(training.selectExpr("tag", "copies", "0L", "0L", "0L")).toDF("tag", *columns)
     totals = counts.groupBy("tag").agg(*(F.sum(column).alias(column) for column in columns))
     return totals.withColumn("f1", F.expr("try_divide(2 * correct, test_examples + predicted)"))
+
+
+JOBS = (
+    intent_catalog_check,
+    intents_scan,
+    label_index,
+    label_one_hot,
+    intent_patterns,
+    intent_train,
+    intent_fit,
+    model_store,
+    intent_predict,
+    label_decode,
+    response_lookup,
+    intent_respond,
+    intent_retrain,
+    intent_train_per_catalog,
+    intent_holdout_eval,
+)

@@ -1,6 +1,6 @@
 """Splitting a table in time, for jobs that learn from earlier rows and are judged on later ones."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,9 @@ def is_before(column: str, cutoff: str) -> Column:
 def utc_month(column: str) -> Column:
     """The first day of a timestamp's month in UTC, whatever the session's time zone."""
     return F.expr(f"trunc(date_from_unix_date(int(floor(unix_seconds(`{column}`) / 86400))), 'month')")
+
+
+def in_month(column: str, first_day: date) -> Column:
+    """Whether a timestamp lies in a UTC month, as a range that a Parquet scan can skip by."""
+    following = (first_day + timedelta(days=31)).replace(day=1)
+    return ~is_before(column, first_day.isoformat()) & is_before(column, following.isoformat())

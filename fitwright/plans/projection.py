@@ -112,3 +112,6 @@ def pca_kmeans(
     plane = plane.withColumn("position", F.array("pc1", "pc2"))
     clustering = fit_kmeans(plane, "position", ["vec_id"], [clusters], seed)[clusters]
     return clustering.assign(plane, "position").drop("position")
+
+
+JOBS = (pca_reduce, pca_fit, pca_transform, pca_denoise, pca_variance_spectrum, pca_kmeans)

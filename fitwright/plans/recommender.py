@@ -197,3 +197,20 @@ def recommend_holdout_eval(
         )
         .withColumn("hit_rate", F.try_divide("hits", "recommended"))
     )
+
+
+JOBS = (
+    movie_recommend,
+    movie_recommend_all_users,
+    movie_recommend_lists,
+    ratings_unpivot,
+    ratings_merge,
+    user_distance,
+    nearest_users,
+    nearest_users_approx,
+    corated_pairs,
+    unseen_liked_items,
+    item_votes,
+    top_item,
+    recommend_holdout_eval,
+)

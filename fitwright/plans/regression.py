@@ -240,3 +240,25 @@ def logreg_converged(spark: SparkSession, tables: str, positive: int = 1, width:
     weights = [*enumerate(fit.weights), (-1, fit.bias)] if fit else []
     rows = [(index, weight, fit.rows, fit.log_loss) for index, weight in weights]
     return local_table(spark, rows, "feature_index int, weight double, samples bigint, log_loss double")
+
+
+JOBS = (
+    score_line_predict,
+    linreg_trace,
+    linreg_fit,
+    linreg_predict,
+    regression_mse,
+    linreg_gradient,
+    linreg_fit_per_course,
+    linreg_rate_sweep,
+    linreg_least_squares,
+    pass_logistic_classify,
+    logreg_curve,
+    logreg_fit,
+    sigmoid_score,
+    logreg_probability,
+    logreg_classify,
+    logreg_gradient,
+    logreg_fit_per_course,
+    logreg_converged,
+)

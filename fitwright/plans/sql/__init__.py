@@ -1,0 +1,18 @@
+"""What some jobs return, stated as plain DuckDB SQL over the input tables. The tests compare the jobs with it.
+
+The statements are written to be obviously right, not to scale. One may build on others, which it names in a
+``-- uses:`` line.
+"""
+
+import re
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """The SQL in ``<name>.sql``, together with the statements that it uses."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
+    if not uses:
+        return text
+    views = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses[1].split(", "))
+    return f"WITH {views}\nSELECT * FROM (\n{text})"

@@ -119,3 +119,18 @@ def message_topic_clusters(
     if topics is None:
         return messages.selectExpr("message_id", "int(NULL) AS cluster", "double(NULL) AS sq_distance")
     return topics.assign(messages.select("message_id", term_counts("text").alias("terms"))).drop("terms")
+
+
+JOBS = (
+    text_tokenize,
+    token_clean,
+    text_normalize,
+    corpus_stem,
+    stem_vocabulary,
+    tfidf_fit,
+    tfidf_transform,
+    corpus_tfidf,
+    unknown_term_report,
+    vocabulary_size_approx,
+    message_topic_clusters,
+)

@@ -162,3 +162,20 @@ def exam_model_compare(spark: SparkSession, tables: str, cutoff: str = DEFAULT_C
         descent.model.prediction().alias("logistic"),
     )
     return with_scores(confusion_counts(predictions.unpivot("label", None, "model", "prediction"), ["model"]))
+
+
+JOBS = (
+    exam_tree_classify,
+    feature_assemble,
+    gini_impurity,
+    majority_label,
+    split_gain,
+    split_candidates,
+    best_split,
+    best_split_approx,
+    tree_fit,
+    tree_predict,
+    tree_fit_per_course,
+    tree_depth_sweep,
+    exam_model_compare,
+)

@@ -1,13 +1,15 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet``, read with a declared schema."""
 
+import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitwright.sources.filesystem import is_file
+from fitwright.sources.filesystem import is_file, size_in_bytes
 
 SCHEMAS = {
     "raster_files": (
@@ -35,6 +37,7 @@ SCHEMAS = {
 
 # A long backlog is worked off in micro-batches of this size, so a failure never repeats more than that.
 _MAX_BATCH_BYTES = 256 * 2**30
+_LEAST_TASK_BYTES = 2**18
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -49,7 +52,16 @@ def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, tables, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() <= cores else rows
+    if rows.rdd.getNumPartitions() > cores:
+        return rows
+    tasks = min(cores, size_in_bytes(spark, f"{tables}/{name}.parquet") // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
+
+
+def read_parts(spark: SparkSession, name: str, uris: Sequence[str]) -> DataFrame:
+    """Read some of a table's files, named as ``_metadata.file_path`` names them."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else local_table(spark, [], SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -100,3 +100,6 @@ def tfidf_fit_stream(
     stored = counts.read()
     total = stored.where(F.col("term") == _EVERY_TEXT).first()
     return stored.where(F.col("term") != _EVERY_TEXT).withColumn("idf", inverse_frequency(total.df if total else 0))
+
+
+JOBS = (intent_respond_stream, chat_session_stream, tfidf_fit_stream)

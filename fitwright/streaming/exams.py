@@ -60,3 +60,6 @@ def linreg_fit_stream(
     changes = best_lines(students, ["course_id"], "hours_studied", "score").withColumnRenamed("rows", "students")
     run_batches(changes, lines.location, lines.upsert, poll_seconds)
     return lines.read()
+
+
+JOBS = (save_exam_models, exam_score_stream, linreg_fit_stream)

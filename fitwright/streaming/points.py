@@ -109,3 +109,6 @@ def pca_fit_stream(
     run_batches(_usable_stream(spark, tables, width), location, absorb, poll_seconds)
     axes = _last_published(spark, location, "axes")
     return loadings_table(spark, axes and PrincipalAxes(**axes))
+
+
+JOBS = (kmeans_assign_stream, kmeans_fit_stream, pca_fit_stream)

@@ -35,3 +35,6 @@ def movie_recommend_stream(
     answer = partial(answer_requests, matrix=matrix, titles=titles, neighbours=neighbours)
     location = f"{output or new_folder(spark)}/answers"
     return append_answers(requests.dropDuplicates(["request_id"]), location, answer, ANSWERS, poll_seconds)
+
+
+JOBS = (ratings_upsert_stream, movie_recommend_stream)

@@ -41,6 +41,6 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataF
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """Enough tasks to use every core and to give none of them much more than ``rows_per_task`` rows."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
+    """Tasks for an amount of work: one per core if each then gets ``least``, and more if they would exceed ``most``."""
+    return max(min(spark.sparkContext.defaultParallelism, -(-amount // least)), -(-amount // most), 1)
