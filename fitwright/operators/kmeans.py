@@ -13,7 +13,8 @@ from fitwright.operators.blocks import Blocks, matrix
 
 MAX_ROUNDS = 300
 # A seeded fit ends when a round lowers the cost by less than this share.
-TOLERANCE = 1e-4
+TOLERANCE = 3e-4
+_AT_REST = 1e-14
 # The most points that seeding, or the exact refinement, ever brings back from a pass.
 SEEDING_POINTS = 2_048
 BORDER_POINTS = 2_048
@@ -91,7 +92,7 @@ def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: i
             distances, previous = _distances(points, centroids), cost
             sizes, sums = _cluster_sums(points, distances.argmin(axis=0), len(centroids), weights)
             centroids, cost = _means(sizes, sums, centroids), weights @ distances.min(axis=0)
-            if previous - cost <= TOLERANCE * cost:
+            if previous - cost <= TOLERANCE / 10 * cost:
                 break
         fits.append((cost, centroids[sizes > 0], sizes[sizes > 0]))
     return min(fits, key=lambda fit: fit[0])[1:]
@@ -163,21 +164,29 @@ def fit_kmeans(
         sample = _seeding_sample(blocks)
         if sample is None:
             return dict.fromkeys(counts, NO_CLUSTERS)
-        moving = {count: cluster_summary(*sample, count, seed, _SEEDING_TRIES)[0] for count in counts}
-        fitted: dict[int, Clustering] = {}
-        for _ in range(MAX_ROUNDS):
-            for count, (sizes, offsets, cost, worst) in blocks.fold(_round_sums, moving, _merge_round_sums).items():
-                previous, used = fitted.get(count), sizes > 0
-                centroids = moving.pop(count)[used]
-                means = centroids + offsets[used] / sizes[used, None]
-                if len(means) < count and worst[0] > 0:
-                    means = np.vstack([means, worst[1]])
-                elif previous and len(previous.members) == len(means) and previous.cost - cost <= TOLERANCE * cost:
-                    continue  # this round has shown that the previous centroids cannot be improved much
-                fitted[count], moving[count] = Clustering(centroids.tolist(), sizes[used].tolist(), float(cost)), means
-            if not moving:
-                break
-    return {count: fit.ordered_by(np.lexsort(np.array(fit.centroids).T[::-1])) for count, fit in fitted.items()}
+        fits = _converge(blocks, {count: cluster_summary(*sample, count, seed, _SEEDING_TRIES)[0] for count in counts})
+    return {count: fit.ordered_by(np.lexsort(np.array(fit.centroids).T[::-1])) for count, fit in fits.items()}
+
+
+def _converge(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Clustering]:
+    """Move each count's centroids until they are at rest, or one more round has been seen to gain too little."""
+    fits: dict[int, Clustering] = {}
+    for rounds in range(MAX_ROUNDS):
+        for count, (sizes, offsets, cost, worst) in blocks.fold(_round_sums, moving, _merge_round_sums).items():
+            used = sizes > 0
+            centroids, shifts = moving.pop(count)[used], offsets[used] / sizes[used, None]
+            previous, fits[count] = fits.get(count), Clustering(centroids.tolist(), sizes[used].tolist(), float(cost))
+            if len(centroids) < count and worst[0] > 0:
+                moving[count] = np.vstack([centroids + shifts, worst[1]])
+            elif np.sum(shifts * offsets[used]) <= _AT_REST * cost:
+                continue
+            elif rounds > 1 and len(previous.members) == len(centroids) and previous.cost - cost <= TOLERANCE * cost:
+                fits[count] = previous
+            else:
+                moving[count] = centroids + shifts
+        if not moving:
+            break
+    return fits
 
 
 def micro_clusters(points: DataFrame, features: str, keys: Sequence[str], count: int, seed: int = 42) -> tuple | None:
