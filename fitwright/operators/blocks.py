@@ -1,7 +1,7 @@
 """Bringing NumPy to the data: passes over cached blocks of rows, and work on bundles of small groups."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -17,7 +17,7 @@ from fitwright.workspace import checkpoint
 # No task, and not the session either, merges more partial results than this, or more bytes of them.
 FAN_IN = 32
 _MERGED_BYTES = 2**28
-_BUNDLE_ROWS = 20_000
+_BUNDLE_ROWS = 10_000
 _PARTIAL = "slot int, value binary"
 
 
@@ -102,9 +102,27 @@ class Blocks:
             shared.destroy()
 
 
-def _group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
-    return np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))
+def bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of at least so many rows, but for the last."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def group_starts(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """The first position of each run of equal keys, in non-empty key columns."""
+    return np.flatnonzero(np.append(True, reduce(np.logical_or, (key[1:] != key[:-1] for key in keys))))
+
+
+def lists_of(values: np.ndarray | pa.Array, starts: Sequence[int]) -> pa.ListArray:
+    """Cut values into consecutive lists that begin at ``starts``."""
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
 def map_small_groups(
@@ -121,18 +139,15 @@ def map_small_groups(
     """
 
     def run(batches):
-        held, count = [], 0
-        for batch in batches:
-            held.append(batch)
-            count += batch.num_rows
-            if count >= _BUNDLE_ROWS:
-                bundle = pa.Table.from_batches(held)
-                *starts, unfinished = _group_starts(bundle, keys)
+        held = None
+        for bundle in bundles(batches, _BUNDLE_ROWS):
+            if held is not None:
+                *starts, unfinished = group_starts([held[key].to_numpy() for key in keys])
                 if starts:
-                    yield from work(bundle.slice(0, unfinished), np.array(starts)).to_batches()
-                held, count = bundle.slice(unfinished).to_batches(), 0
-        if held:
-            bundle = pa.Table.from_batches(held)
-            yield from work(bundle, _group_starts(bundle, keys)).to_batches()
+                    yield from work(held.slice(0, unfinished), np.array(starts)).to_batches()
+                bundle = pa.concat_tables([held.slice(unfinished), bundle])
+            held = bundle
+        if held is not None:
+            yield from work(held, group_starts([held[key].to_numpy() for key in keys])).to_batches()
 
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import is_finite_vector
@@ -10,14 +10,18 @@ from fitwright.functions.numeric import is_finite_vector
 CONFUSION = ("tp", "fp", "fn", "tn")
 
 
-def confusion_counts(rows: DataFrame, groups: Sequence[str], label: str = "label", size: str | None = None) -> DataFrame:
-    """Count per group how ``prediction`` meets the label. Only 0 and 1 count, and 1 is positive.
-
-    ``size`` names a further column for the number of all rows, with or without a label.
-    """
+def confusion(label: str = "label", among: str = "true", prefix: str = "") -> list[Column]:
+    """Aggregates that count how ``prediction`` meets the label, ``among`` some rows. 1 is positive and 0 negative."""
     outcomes = zip(CONFUSION, ((1, 1), (0, 1), (1, 0), (0, 0)))
-    counts = [f"count_if(`{label}` = {truth} AND prediction = {guess}) AS {name}" for name, (truth, guess) in outcomes]
-    return rows.groupBy(*groups).agg(*map(F.expr, counts + ([f"count(*) AS `{size}`"] if size else [])))
+    return [
+        F.expr(f"count_if({among} AND `{label}` = {truth} AND prediction = {guess}) AS {prefix}{name}")
+        for name, (truth, guess) in outcomes
+    ]
+
+
+def confusion_counts(rows: DataFrame, groups: Sequence[str], label: str = "label") -> DataFrame:
+    """The confusion counts of each group."""
+    return rows.groupBy(*groups).agg(*confusion(label))
 
 
 def add_up_confusion(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -35,10 +39,9 @@ def with_scores(counts: DataFrame) -> DataFrame:
     )
 
 
-def class_shares(rows: DataFrame, groups: Sequence[str], label: str) -> DataFrame:
-    """Per group and non-null label: its ``members``, their ``share`` of the group, and the group's ``classes``."""
+def with_class_shares(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """To the ``members`` of each group and class, add their ``share`` of the group and the group's ``classes``."""
     group = Window.partitionBy(*groups)
-    counts = rows.where(F.col(label).isNotNull()).groupBy(*groups, label).agg(F.count("*").alias("members"))
     return counts.withColumns(
         {"share": F.col("members") / F.sum("members").over(group), "classes": F.count("*").over(group).cast("int")}
     )

@@ -3,26 +3,33 @@
 The distance of two users is the root of their summed squared rating differences over the items both rated. Users
 who share no item are not neighbours, and the lower id wins a tie.
 
-A join on the item finds all partners, but is quadratic in an item's raters, so it is used for niche items only.
-The raters of a popular item are queued by rating and then by id. An entry whose rating differs from the user's by
-``gap`` can be no better than ``(gap ** 2, id)``, and that bound only rises along a queue. Each user therefore reads
-just the heads of their queues, and reads on only while the bound of an unread entry could still beat their k-th
-neighbour (the threshold algorithm of Fagin, Lotem and Naor, 2003).
+Comparing all raters of an item is quadratic, so it is done only for niche items, whose audience is bounded: each
+user is sent those audiences and keeps their best few partners. The raters of a popular item are instead queued by
+rating and then by id. An entry whose rating differs from the user's by ``gap`` can be no better than
+``(gap ** 2, id)``, and that bound only rises along a queue; the niche partners, ordered by their distance so far,
+form one more such queue. Each user reads just the heads of their queues, and reads on only while an unread entry
+could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor, 2003).
 """
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import Sized, balanced_join, renamed, shuffle_width, sized
+from fitwright.operators.blocks import group_starts, map_small_groups
+from fitwright.operators.joins import balanced_join, renamed, shuffle_width, sized
 from fitwright.operators.ranking import first_per_group
 from fitwright.operators.ratings import STARS, RatingMatrix
-from fitwright.workspace import checkpoint, checkpoint_and_measure
+from fitwright.workspace import checkpoint, task_count
 
 _DEPTH_PER_NEIGHBOUR = 4
 _DEPTH_GROWTH = 8
+_RATINGS_PER_TASK = 5_000, 500_000
 _HIGHEST = f"{2**63 - 1}L"
+_PARTNERS = "user_id bigint, other_id bigint, squared bigint, shared bigint, neighbour_rank int"
 
 
 def _rank_key(squared: str, other: str) -> str:
@@ -30,36 +37,33 @@ def _rank_key(squared: str, other: str) -> str:
     return f"named_struct('squared', bigint({squared}), 'other_id', {other})"
 
 
-def _squared_gap(first: str, second: str) -> str:
-    return f"bigint(({first} - {second}) * ({first} - {second}))"
+def _summed(ratings: DataFrame) -> DataFrame:
+    """Per pair of users, the ``squared`` distance and ``shared`` item count of ``rating`` and ``other_rating``."""
+    sums = "sum((rating - other_rating) * (rating - other_rating)) AS squared", "count(*) AS shared"
+    return ratings.where("user_id != other_id").groupBy("user_id", "other_id").agg(*map(F.expr, sums))
 
 
-def _sum_over_shared_items(own: DataFrame, ratings: Sized) -> DataFrame:
-    """``squared`` distance and ``shared`` item count of the users in ``own`` to their co-raters in ``ratings``."""
-    own = own.select("user_id", "item_id", "rating")
-    if ratings.fits_broadcast:
-        # Partitioned by user, the pairs are summed and ranked where they arise and are never shuffled.
-        own = own.repartition(shuffle_width(own.sparkSession), "user_id")
-    others = renamed(ratings, "item_id", other_id="user_id", other_rating="rating")
-    return (
-        balanced_join(own, others, ["item_id"])
-        .where("user_id != other_id")
-        .groupBy("user_id", "other_id")
-        .agg(F.expr(f"sum({_squared_gap('rating', 'other_rating')}) AS squared"), F.expr("count(*) AS shared"))
-    )
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    return first_per_group(pairs, ["user_id"], ["squared", "other_id"], count, "neighbour_rank")
 
 
 def user_distances(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
     """``(user_id, other_id, shared, distance)`` from the given users to everyone who shares an item with them."""
-    pairs = _sum_over_shared_items(matrix.ratings_of(users), matrix.ratings)
+    own = matrix.ratings_of(users)
+    if matrix.ratings.fits_broadcast:
+        # Partitioned by user, the pairs are summed where they arise and are never shuffled.
+        own = own.repartition(shuffle_width(own.sparkSession), "user_id")
+    others = renamed(matrix.ratings, "item_id", other_id="user_id", other_rating="rating")
+    pairs = _summed(balanced_join(own, others, ["item_id"]))
     return pairs.selectExpr("user_id", "other_id", "shared", "sqrt(squared) AS distance")
 
 
-def shared_ratings(matrix: RatingMatrix, neighbours: DataFrame) -> DataFrame:
-    """For each ``(user_id, neighbour_id)`` row, the items both rated, with ``rating`` and ``neighbour_rating``."""
-    own = balanced_join(neighbours, matrix.ratings, ["user_id"], costly_left=True)
-    theirs = renamed(matrix.ratings, "item_id", neighbour_id="user_id", neighbour_rating="rating")
-    return balanced_join(own, theirs, ["neighbour_id", "item_id"], costly_left=True)
+def shared_ratings(matrix: RatingMatrix, pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """For each pair of users, the items both rated, with the first's ``rating`` and the second's ``other_rating``."""
+    own = renamed(matrix.ratings, "item_id", "rating", **{first: "user_id"})
+    theirs = renamed(matrix.ratings, "item_id", other_rating="rating", **{second: "user_id"})
+    items = balanced_join(pairs, own, [first], costly_left=True)
+    return balanced_join(items, theirs, [second, "item_id"], costly_left=True)
 
 
 def nearest_neighbours(
@@ -76,7 +80,7 @@ def nearest_neighbours(
     if matrix.popular_items.rows:
         closest = _search_queues(matrix, own, count, miss_share)
     else:
-        closest = _closest(_sum_over_shared_items(own, matrix.ratings), count)
+        closest = _niche_partners(matrix, own, count)
     return closest.selectExpr(
         "user_id", "neighbour_rank", "other_id AS neighbour_id", "sqrt(squared) AS distance", "shared"
     )
@@ -87,92 +91,107 @@ def skip_nearest(neighbours: DataFrame) -> DataFrame:
     return neighbours.where("neighbour_rank > 1").withColumn("neighbour_rank", F.col("neighbour_rank") - 1)
 
 
-def _closest(pairs: DataFrame, count: int) -> DataFrame:
-    return first_per_group(pairs, ["user_id"], ["squared", "other_id"], count, "neighbour_rank")
+def _niche_partners(matrix: RatingMatrix, own: DataFrame, count: int) -> DataFrame:
+    """Each user's closest ``count`` partners, judged by niche items alone."""
+
+    def with_audiences(ratings: DataFrame) -> DataFrame:
+        return balanced_join(ratings, matrix.audiences, ["item_id"]).select("user_id", "rating", "raters", "stars")
+
+    prolific = matrix.prolific_users
+    ordinary = balanced_join(own, prolific, ["user_id"], "left_anti") if prolific.rows else own
+    tasks = task_count(own.sparkSession, matrix.ratings.rows, *_RATINGS_PER_TASK)
+    best = map_small_groups(with_audiences(ordinary), ["user_id"], partial(_best_in_audiences, count=count), _PARTNERS, tasks)
+    if not prolific.rows:
+        return best
+    # A prolific user's audiences would not fit in a task, so their partners are summed across the cluster.
+    listeners = with_audiences(balanced_join(own, prolific, ["user_id"], "left_semi"))
+    met = listeners.selectExpr("user_id", "rating", "inline(arrays_zip(raters, stars)) AS (other_id, other_rating)")
+    return best.union(_closest(_summed(met), count))
+
+
+def _best_in_audiences(ratings: pa.Table, starts: np.ndarray, count: int) -> pa.Table:
+    sizes, user_ids = pc.list_value_length(ratings["raters"]).to_numpy(), ratings["user_id"].to_numpy()[starts]
+    raters = pc.list_flatten(ratings["raters"]).combine_chunks().dictionary_encode()
+    other_ids, by_id = np.unique(raters.dictionary.to_numpy(), return_inverse=True)
+    users = np.repeat(np.arange(len(starts)), np.add.reduceat(sizes, starts))
+    gaps = np.abs(np.repeat(ratings["rating"].to_numpy(), sizes) - pc.list_flatten(ratings["stars"]).to_numpy())
+
+    # User, partner and gap share one integer, because sorting plain integers is much faster than sorting by keys.
+    entries = np.sort((users * len(other_ids) + by_id[raters.indices.to_numpy()]) * len(STARS) + gaps)
+    pairs, gaps = np.divmod(entries, len(STARS))
+    firsts = group_starts([pairs])
+    users, others = np.divmod(pairs[firsts], len(other_ids))
+    squared, shared = np.add.reduceat(gaps * gaps, firsts), np.diff(firsts, append=len(pairs))
+
+    order = np.argsort(users * (squared.max() + 1) + squared, kind="stable")
+    order = order[user_ids[users[order]] != other_ids[others[order]]]
+    ranks = np.arange(1, len(order) + 1) - np.searchsorted(users[order], np.arange(len(starts)))[users[order]]
+    kept = order[ranks <= count]
+    columns = user_ids[users[kept]], other_ids[others[kept]], squared[kept], shared[kept], np.int32(ranks[ranks <= count])
+    return pa.table(list(columns), ["user_id", "other_id", "squared", "shared", "neighbour_rank"])
 
 
 def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share: float) -> DataFrame:
     """Read ever deeper into the queues, for the ever fewer users whose neighbours are not yet certain."""
+    readers = balanced_join(own, matrix.popular_items, ["item_id"], "left_semi").select("user_id").distinct()
     # Most users have neighbours at distance 0, so the first reading looks for nothing else.
-    own = own.withColumn("bound", F.expr(_rank_key("0", _HIGHEST)))
-    depth, settled, may_miss = _DEPTH_PER_NEIGHBOUR * count, [], None
-    while True:
-        candidates = checkpoint(_candidates(matrix, own, depth))
-        closest, found = checkpoint_and_measure(
-            _closest(_add_popular_items(matrix, candidates.where("user_id != other_id")), count),
-            users=F.expr("count_if(neighbour_rank = 1)"),
-        )
-        may_miss = miss_share * found["users"] if may_miss is None else may_miss
-        uncertain = sized(_uncertain_users(matrix, own, candidates, closest, count, exact_ties=not miss_share))
+    uncertain = sized(readers.withColumn("bound", F.expr(_rank_key("0", _HIGHEST))))
+    settled = [_niche_partners(matrix, balanced_join(own, uncertain, ["user_id"], "left_anti"), count)]
+    depth, may_miss = _DEPTH_PER_NEIGHBOUR * count, miss_share * uncertain.rows
+    while uncertain.rows:
+        own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
+        candidates = checkpoint(_queue_heads(matrix, own, depth))
+        closest = checkpoint(_closest(_distances_of(matrix, candidates.where("user_id != other_id")), count))
+        uncertain = sized(_still_uncertain(uncertain.table, candidates, closest, count, exact_ties=not miss_share))
         if uncertain.rows <= may_miss:
-            return reduce(DataFrame.unionByName, settled, closest)
+            settled.append(closest)
+            break
         settled.append(balanced_join(closest, uncertain, ["user_id"], "left_anti"))
-        own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
         depth *= _DEPTH_GROWTH
+    return reduce(DataFrame.unionByName, settled)
 
 
-def _candidates(matrix: RatingMatrix, own: DataFrame, depth: int) -> DataFrame:
-    """Niche partners and the queue heads within each user's ``bound``, with the niche part of their distance.
+def _queue_heads(matrix: RatingMatrix, own: DataFrame, depth: int) -> DataFrame:
+    """The distinct users in the first ``depth`` entries of each user's queues, as far as the user's ``bound``.
 
-    ``edge`` is set on the entry at which the reading of a queue was cut short, and holds its squared gap.
+    ``edge`` is set on an entry at which the reading of a queue was cut short, and holds its least squared distance.
     """
     queues = (
         balanced_join(own, matrix.popular_items, ["item_id"], "left_semi")
         .withColumn("other_rating", F.explode(F.lit(list(STARS))))
-        .withColumn("gap", F.expr(_squared_gap("rating", "other_rating")))
-        .where("gap <= bound.squared")
-    )
-    heads = renamed(matrix.popular_ratings, "item_id", "place", other_id="user_id", other_rating="rating")
-    heads = sized(heads.table.where(F.col("place") <= depth))
-    if heads.fits_broadcast:
-        queues = queues.repartition(shuffle_width(own.sparkSession), "user_id")
-    read = (
-        balanced_join(queues, heads, ["item_id", "other_rating"])
-        .where(f"{_rank_key('gap', 'other_id')} <= bound")
-        .selectExpr("user_id", "other_id", "0L AS squared", "0L AS shared", f"if(place = {depth}, gap, NULL) AS edge")
-    )
-    return (
-        read.unionByName(_sum_over_shared_items(own, matrix.niche_ratings), allowMissingColumns=True)
-        .groupBy("user_id", "other_id")
-        .agg(F.sum("squared").alias("squared"), F.sum("shared").alias("shared"), F.min("edge").alias("edge"))
+        .withColumn("squared", F.expr("bigint((rating - other_rating) * (rating - other_rating))"))
+        .where("squared <= bound.squared")
     )
-
-
-def _add_popular_items(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Complete the pairs' distances, going through the popular items of whichever user has rated fewer."""
-    counts, ratings = matrix.popular_counts, matrix.popular_ratings
+    entries = renamed(matrix.popular_ratings, "item_id", "place", other_id="user_id", other_rating="rating").table
+    popular = balanced_join(queues, entries.where(F.col("place") <= depth), ["item_id", "other_rating"])
+    popular = popular.where(f"{_rank_key('squared', 'other_id')} <= bound")
+    niche = _niche_partners(matrix, own, depth).withColumnRenamed("neighbour_rank", "place")
+    columns = "user_id", "other_id", f"if(place = {depth}, squared, NULL) AS edge"
+    heads = popular.selectExpr(*columns).union(niche.selectExpr(*columns))
+    return heads.groupBy("user_id", "other_id").agg(F.min("edge").alias("edge"))
+
+
+def _distances_of(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """The pairs' true distances, going through the items of whichever user has rated fewer."""
+    counts = matrix.rating_counts
     both = balanced_join(pairs.select("user_id", "other_id"), counts, ["user_id"])
-    both = balanced_join(both, renamed(counts, other_id="user_id", other_popular="popular"), ["other_id"])
+    both = balanced_join(both, renamed(counts, other_id="user_id", other_rated="rated"), ["other_id"], costly_left=True)
     oriented = both.selectExpr(
         "user_id",
         "other_id",
-        "if(popular <= other_popular, user_id, other_id) AS light_id",
-        "if(popular <= other_popular, other_id, user_id) AS heavy_id",
-    )
-    light = renamed(ratings, "item_id", light_id="user_id", light_rating="rating")
-    heavy = renamed(ratings, "item_id", heavy_id="user_id", heavy_rating="rating")
-    items = balanced_join(oriented, light, ["light_id"], costly_left=True)
-    gaps = balanced_join(items, heavy, ["heavy_id", "item_id"], costly_left=True).selectExpr(
-        "user_id", "other_id", f"{_squared_gap('light_rating', 'heavy_rating')} AS squared", "1L AS shared"
-    )
-    return (
-        gaps.unionByName(pairs.drop("edge"))
-        .groupBy("user_id", "other_id")
-        .agg(F.sum("squared").alias("squared"), F.sum("shared").alias("shared"))
+        "if(rated <= other_rated, user_id, other_id) AS light_id",
+        "if(rated <= other_rated, other_id, user_id) AS heavy_id",
     )
+    return _summed(shared_ratings(matrix, oriented, "light_id", "heavy_id"))
 
 
-def _uncertain_users(
-    matrix: RatingMatrix, own: DataFrame, candidates: DataFrame, closest: DataFrame, count: int, exact_ties: bool
-) -> DataFrame:
+def _still_uncertain(users: DataFrame, candidates: DataFrame, closest: DataFrame, count: int, exact_ties: bool) -> DataFrame:
     """Users whose last neighbour could still lose to an unread entry, with that neighbour as their new ``bound``."""
-    readers = balanced_join(own, matrix.popular_items, ["item_id"], "left_semi")
-    cut_short = candidates.where("edge IS NOT NULL")
     last = closest.where(F.col("neighbour_rank") == count)
     facts = (
         last.selectExpr("user_id", "NULL AS read_up_to", f"{_rank_key('squared', 'other_id')} AS bound")
-        .union(readers.selectExpr("user_id", "bound", "NULL"))
-        .union(cut_short.selectExpr("user_id", _rank_key("edge", "other_id"), "NULL"))
+        .union(users.selectExpr("user_id", "bound", "NULL"))
+        .union(candidates.where("edge IS NOT NULL").selectExpr("user_id", _rank_key("edge", "other_id"), "NULL"))
     )
     progress = facts.groupBy("user_id").agg(
         F.expr("min(read_up_to) AS read_up_to"),

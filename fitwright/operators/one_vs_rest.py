@@ -26,16 +26,16 @@ def _loss_sums(
     """Per class: the loss, with the slope and curvature along the intercept; and per term its slope, its
     curvature, and the curvature that it shares with the intercept."""
     totals, sums = np.empty((3, len(weights))), np.empty((3, *weights.shape))
-    for label, (row, intercept) in enumerate(zip(weights, intercepts)):
-        signs = np.where(labels == label, 1.0, -1.0)
-        margins = signs * (vectors.dot(row) + intercept)
+    for classes in vectors.output_slices(len(weights)):
+        signs = np.where(labels == np.arange(len(weights))[classes, None], 1.0, -1.0)
+        margins = signs * (vectors.dot(weights[classes]) + intercepts[classes, None])
         losses = np.maximum(-margins, 0) + np.log1p(np.exp(-np.abs(margins)))
         misses = np.exp(-margins - losses)
         slopes, curvatures = -copies * signs * misses, copies * misses * (1 - misses)
-        shared = curvatures.take(vectors.rows) * vectors.values
-        totals[:, label] = copies @ losses, slopes.sum(), curvatures.sum()
-        entries = slopes.take(vectors.rows) * vectors.values, shared * vectors.values, shared
-        sums[:, label] = [vectors.column_sums(entry) for entry in entries]
+        shared = curvatures.take(vectors.rows, axis=1) * vectors.values
+        totals[:, classes] = (losses * copies).sum(axis=1), slopes.sum(axis=1), curvatures.sum(axis=1)
+        entries = slopes.take(vectors.rows, axis=1) * vectors.values, shared * vectors.values, shared
+        sums[:, classes] = [vectors.column_sums(entry) for entry in entries]
     return totals.ravel(), np.concatenate(sums)
 
 

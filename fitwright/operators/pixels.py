@@ -1,108 +1,76 @@
-"""Per-pixel features of radar and optical imagery.
-
-The input is a table of *readings*: rows with a pixel's position and any of ``backscatter``, ``band1`` to ``band4``
-and ``flooded``, where a missing value is null. One aggregation on the pixel key removes repeated rows, lays the bands
-side by side, gathers the radar neighbourhood and aligns the layers. There is no join between layers, and since the
-key is the pixel, a large scene spreads over the cluster like any other.
-"""
+"""Per-pixel features of radar and optical imagery."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.numeric import is_finite
 from fitwright.operators.joins import balanced_join
-from fitwright.workspace import checkpoint
+from fitwright.operators.tiles import CHANNELS, Tiling, pixel_rows
+from fitwright.workspace import checkpoint, narrow_arrow_rows
 
 PIXEL = ("scene_id", "y", "x")
 COLOURS = ("band1", "band2", "band3")
 FEATURES = ("radar", "ndwi", *COLOURS)
 GREEN, NEAR_INFRARED = "band2", "band4"
+FEATURE_CHANNELS = ("radar", *COLOURS, NEAR_INFRARED, "flooded")
+TILING = Tiling()
 
 # The normalised difference water index (McFeeters, 1996), and the rule that calls a pixel water if it is positive.
 WATER_INDEX = f"if({GREEN} + {NEAR_INFRARED} = 0, 0D, ({GREEN} - {NEAR_INFRARED}) / ({GREEN} + {NEAR_INFRARED}))"
 WATER_RULE = f"int({GREEN} > {NEAR_INFRARED})"
 
 
-def radar_readings(radar: DataFrame) -> DataFrame:
-    """Readings from ``(scene_id, y, x, backscatter)`` rows."""
-    return radar.select(*PIXEL, F.when(is_finite("backscatter"), F.col("backscatter")).alias("backscatter"))
+def radar_cells(radar: DataFrame) -> DataFrame:
+    """A table of ``backscatter`` as cells for ``Tiling``."""
+    return radar.selectExpr(*PIXEL, f"{CHANNELS.index('radar')} AS channel", "backscatter AS value")
 
 
-def optical_readings(optical: DataFrame, bands: Sequence[int] = (1, 2, 3, 4), all_pixels: bool = False) -> DataFrame:
-    """Readings of some bands. With ``all_pixels``, rows of other bands stay as readings without a value."""
-    rows = optical if all_pixels else optical.where(F.col("band").isin(*bands))
-    return rows.selectExpr(*PIXEL, *(f"if(band = {band}, double(reflectance), NULL) AS band{band}" for band in bands))
+def optical_cells(optical: DataFrame, bands: Sequence[int] = (1, 2, 3, 4), all_pixels: bool = False) -> DataFrame:
+    """Some of the first four bands as cells. With ``all_pixels``, a row of any other band still makes a pixel."""
+    wanted = F.col("band").isin(*bands)
+    channel = F.when(wanted, F.col("band")).otherwise(CHANNELS.index("other")).alias("channel")
+    return (optical if all_pixels else optical.where(wanted)).select(*PIXEL, channel, F.expr("reflectance AS value"))
 
 
-def mask_readings(mask: DataFrame) -> DataFrame:
-    """Readings of the cells that are labelled dry (0) or flooded (1)."""
-    return mask.where("flooded IN (0, 1)").select(*PIXEL, "flooded")
+def mask_cells(mask: DataFrame) -> DataFrame:
+    """The mask's dry (0) and flooded (1) pixels as cells."""
+    return mask.where("flooded IN (0, 1)").selectExpr(*PIXEL, f"{CHANNELS.index('flooded')} AS channel", "flooded AS value")
 
 
-def combine(*readings: DataFrame) -> DataFrame:
-    """Put the readings of several layers into one table."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), readings)
+def fragments_of(*layers: DataFrame, tiling: Tiling = TILING) -> DataFrame:
+    """The cells of several layers as one table of fragments."""
+    return reduce(DataFrame.union, map(tiling.fragments, layers))
 
 
-def align(readings: DataFrame, window: int = 3) -> DataFrame:
-    """One row per pixel. ``backscatter`` becomes ``radar``, the median of the present values in a square window.
+def align(layers: Sequence[DataFrame], channels: Sequence[str] = FEATURE_CHANNELS, tiling: Tiling = TILING) -> DataFrame:
+    """Assemble and checkpoint the cells of several layers as tiles. Radar is median-filtered on the way."""
+    with narrow_arrow_rows(layers[0].sparkSession):
+        return checkpoint(tiling.assemble(fragments_of(*layers, tiling=tiling), channels))
 
-    The window shrinks at edges and gaps, and a pixel without a backscatter of its own gets null.
-    """
-    values = [f"max({column}) AS {column}" for column in readings.columns if column not in (*PIXEL, "backscatter")]
-    if "backscatter" not in readings.columns:
-        return readings.groupBy(*PIXEL).agg(*map(F.expr, values))
-    if window < 1 or window % 2 == 0:
-        raise ValueError("The window must have an odd size.")
-
-    slots, centre, reach = window**2, window**2 // 2, window // 2
-    # A backscatter goes to one slot of each pixel whose window holds it. The copies meet again before the shuffle.
-    targets = f"explode(if(backscatter IS NULL, array({centre}), sequence(0, {slots - 1}))) AS slot"
-    neighbours = [f"max(if(slot = {slot}, backscatter, NULL))" for slot in range(slots)]
-    gathered = (
-        readings.selectExpr("*", targets)
-        .groupBy(
-            "scene_id",
-            F.expr(f"y + int(slot div {window}) - {reach} AS y"),
-            F.expr(f"x + slot % {window} - {reach} AS x"),
-        )
-        .agg(
-            F.expr(f"bool_or(slot = {centre}) AS is_pixel"),
-            F.expr(f"{neighbours[centre]} AS own"),
-            F.expr(f"sort_array(array({', '.join(neighbours)}), false) AS falling"),
-            F.expr(" + ".join(f"int({neighbour} IS NOT NULL)" for neighbour in neighbours)).alias("present"),
-            *map(F.expr, values),
-        )
-    )
-    median = "(get(falling, int((present - 1) div 2)) + get(falling, int(present div 2))) / 2"
-    filtered = gathered.where("is_pixel").withColumn("radar", F.expr(f"if(own IS NULL, NULL, {median})"))
-    return filtered.drop("is_pixel", "own", "falling", "present")
-
-
-def rescale(pixels: DataFrame, layers: Sequence[Sequence[str]], ranges_from: DataFrame | None = None) -> DataFrame:
-    """Scale each layer, given as the columns that share one range, to [0, 1] per scene; a constant one to 0.
-
-    The ranges take a pass over ``pixels``, or over ``ranges_from`` if the same values can be had more cheaply there.
+
+def scaled_pixels(tiles: DataFrame, layers: Sequence[dict[str, str]], *kept: str) -> DataFrame:
+    """One row per pixel, with each layer scaled to [0, 1] over its scene, or to 0 if it is constant there.
+
+    A layer maps column names to SQL over the channels, and its columns share one range. ``kept`` is SQL for
+    further columns. The tiles are read twice, and the ranges are joined to them rather than to the pixels.
     """
-    extremes, scaled = [], {}
-    for index, columns in enumerate(layers):
-        low, high = f"_low{index}", f"_high{index}"
-        extremes.append(F.expr(f"min(least({', '.join(columns)}, NULL)) AS {low}"))
-        extremes.append(F.expr(f"max(greatest({', '.join(columns)}, NULL)) AS {high}"))
-        scaled |= {column: F.expr(f"({column} - {low}) / if({high} > {low}, {high} - {low}, 1)") for column in columns}
-    ranges = (pixels if ranges_from is None else ranges_from).groupBy("scene_id").agg(*extremes)
-    return balanced_join(pixels, ranges, ["scene_id"]).withColumns(scaled).select(*pixels.columns)
+    extremes, scaled = [], []
+    for index, layer in enumerate(layers):
+        low, high, values = f"low{index}", f"high{index}", ", ".join(layer.values())
+        extremes += [f"min(least({values}, NULL)) AS {low}", f"max(greatest({values}, NULL)) AS {high}"]
+        span = f"if({high} > {low}, {high} - {low}, 1)"
+        scaled += [f"({value} - {low}) / {span} AS {name}" for name, value in layer.items()]
+    ranges = pixel_rows(tiles).groupBy("scene_id").agg(*map(F.expr, extremes))
+    return pixel_rows(balanced_join(tiles, ranges, ["scene_id"])).selectExpr(*PIXEL, *scaled, *kept)
 
 
-def stack_features(readings: DataFrame) -> DataFrame:
+def stack_features(tiles: DataFrame) -> DataFrame:
     """The five scaled ``FEATURES`` of every pixel that has them all, and its ``label``: 0, 1 or null.
 
     Each layer is scaled by its own range in the scene, before pixels that lack another layer are dropped.
     """
-    label = "if(flooded IN (0, 1), int(flooded), NULL)" if "flooded" in readings.columns else "int(NULL)"
-    layers = align(readings).selectExpr(*PIXEL, "radar", f"{WATER_INDEX} AS ndwi", *COLOURS, f"{label} AS label")
-    layers = checkpoint(layers)
-    return rescale(layers.dropna(subset=list(FEATURES)), [["radar"], ["ndwi"], COLOURS], ranges_from=layers)
+    layers = {"radar": "radar"}, {"ndwi": WATER_INDEX}, dict(zip(COLOURS, COLOURS))
+    pixels = scaled_pixels(tiles, layers, "if(flooded IN (0, 1), int(flooded), NULL) AS label")
+    return pixels.where(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))

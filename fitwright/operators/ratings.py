@@ -72,9 +72,13 @@ class RatingMatrix:
         return self._crowded("user_id", self._prolific_above)
 
     @cached_property
-    def niche_ratings(self) -> Sized:
-        """The ratings of items that are not popular."""
-        return sized(balanced_join(self.ratings.table, self.popular_items, ["item_id"], "left_anti"))
+    def audiences(self) -> Sized:
+        """For each item that is not popular, its ``raters`` and their ``stars`` as two arrays."""
+        niche = self.ratings.table
+        if self.popular_items.rows:
+            niche = balanced_join(niche, self.popular_items, ["item_id"], "left_anti")
+        listed = niche.groupBy("item_id").agg(F.expr("collect_list(struct(user_id, tinyint(rating) AS stars)) AS all"))
+        return sized(listed.selectExpr("item_id", "all.user_id AS raters", "all.stars"))
 
     @cached_property
     def popular_ratings(self) -> Sized:
@@ -83,9 +87,9 @@ class RatingMatrix:
         return sized(with_running_totals(ratings, ["item_id", "rating"], ["user_id"], {"place": F.lit(1)}))
 
     @cached_property
-    def popular_counts(self) -> Sized:
-        """For each user who rated popular items, how many (``popular``)."""
-        return sized(self.popular_ratings.table.groupBy("user_id").agg(F.count("*").alias("popular")))
+    def rating_counts(self) -> Sized:
+        """How many items each user has ``rated``."""
+        return sized(self.ratings.table.groupBy("user_id").agg(F.count("*").alias("rated")))
 
     def _crowded(self, key: str, limit: int) -> Sized:
         return sized(self.ratings.table.groupBy(key).count().where(F.col("count") > limit).select(key))

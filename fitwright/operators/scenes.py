@@ -29,15 +29,16 @@ def _status(layers: Sequence[str], missing: str, unreadable: str, too_few_bands:
     )
 
 
+def _extents(pixels: DataFrame, layer: str) -> DataFrame:
+    band = F.col("band") if layer == "optical" else F.expr("int(NULL) AS band")
+    extents = pixels.groupBy("scene_id", band).agg(F.expr("max(y) + 1 AS height"), F.expr("max(x) + 1 AS width"))
+    return extents.withColumn("layer", F.lit(layer))
+
+
 def validate_archive(radar: DataFrame, optical: DataFrame, mask: DataFrame | None = None) -> DataFrame:
     """Per scene of the pixel tables: each layer's height and width, ``optical_bands`` and a ``status``."""
     tables = {"radar": radar, "optical": optical} | ({} if mask is None else {"mask": mask})
-    cells = (
-        table.selectExpr("scene_id", "y", "x", f"'{layer}' AS layer", "band" if layer == "optical" else "int(NULL) AS band")
-        for layer, table in tables.items()
-    )
-    per_band = reduce(DataFrame.union, cells).groupBy("scene_id", "layer", "band")
-    extents = per_band.agg(F.expr("max(y) + 1 AS height"), F.expr("max(x) + 1 AS width"))
+    extents = reduce(DataFrame.union, (_extents(table, layer) for layer, table in tables.items()))
     sizes = (
         F.expr(f"max(if(layer = '{layer}', {side}, NULL)) AS {layer}_{side}")
         for layer in tables

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.blocks import Blocks, fold_rows, matrix
+from fitwright.operators.blocks import Blocks, fold_rows, lists_of, matrix
 from fitwright.operators.joins import Sized, balanced_join, renamed
 from fitwright.operators.tfidf import weigh_terms
 from fitwright.sources.tables import local_table
@@ -27,6 +27,7 @@ from fitwright.workspace import checkpoint, task_count
 MAX_BROADCAST_CELLS = 2**22
 SHARD_CELLS = 2**19
 _TEXTS_PER_TASK = 8_000, 250_000
+_CELLS_AT_ONCE = 2**15
 _WEIGHTS = "term_index bigint, weights array<double>"
 _SUMS = "term_index bigint, slot int, value double"
 
@@ -49,12 +50,22 @@ class SparseRows(NamedTuple):
         return cls(len(vectors), terms, rows, columns, pc.struct_field(entries, "weight").to_numpy())
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        """Every vector's product with one row of weights over this block's terms."""
-        return np.bincount(self.rows, weights.take(self.columns) * self.values, self.size)
+        """The product of each row of weights, over this block's terms, with every vector."""
+        return _sums_by(self.rows, weights.take(self.columns, axis=1) * self.values, self.size)
 
     def column_sums(self, entries: np.ndarray) -> np.ndarray:
-        """Add up one number per entry into one per term."""
-        return np.bincount(self.columns, entries, len(self.terms))
+        """Add up rows of one number per entry into rows of one per term."""
+        return _sums_by(self.columns, entries, len(self.terms))
+
+    def output_slices(self, outputs: int) -> list[slice]:
+        """Runs of outputs to work on together: many for a small block, and few enough for a large one to stay cached."""
+        step = max(_CELLS_AT_ONCE // (len(self.values) + self.size), 1)
+        return [slice(first, first + step) for first in range(0, outputs, step)]
+
+
+def _sums_by(index: np.ndarray, entries: np.ndarray, size: int) -> np.ndarray:
+    cells = index if len(entries) == 1 else (index + size * np.arange(len(entries))[:, None]).ravel()
+    return np.bincount(cells, entries.ravel(), len(entries) * size).reshape(len(entries), size)
 
 
 def sparse_vectors(texts: DataFrame, size: int, vocabulary: Sized, *kept: str) -> DataFrame:
@@ -90,7 +101,7 @@ def _pack(batch: pa.RecordBatch) -> tuple:
 
 def _weight_rows(first_term: int, weights: np.ndarray) -> pa.RecordBatch:
     outputs, terms = weights.shape
-    lists = pa.ListArray.from_arrays(np.arange(terms + 1, dtype=np.int32) * outputs, weights.T.ravel())
+    lists = lists_of(weights.T.ravel(), np.arange(terms) * outputs)
     return pa.record_batch({"term_index": first_term + np.arange(terms), "weights": lists})
 
 

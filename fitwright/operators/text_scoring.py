@@ -28,7 +28,7 @@ def tfidf_block(counts: pa.Array | pa.ChunkedArray, terms: pa.Array, idf: np.nda
 
 def best_in_block(vectors: SparseRows, weights: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's highest-scoring output, the first on ties, and that score."""
-    scores = np.array([vectors.dot(row) + offset for row, offset in zip(weights, offsets)])
+    scores = np.concatenate([vectors.dot(weights[some]) for some in vectors.output_slices(len(weights))]) + offsets[:, None]
     return scores.argmax(axis=0), scores.max(axis=0)
 
 

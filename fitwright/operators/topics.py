@@ -93,10 +93,10 @@ def _fit_sample(sample: SparseRows, copies: np.ndarray, count: int, random: np.r
     seeds, chances, nearest = [], copies, np.inf
     while len(seeds) < count and chances.sum() > 0:
         chosen = sample.rows == random.choice(sample.size, p=chances / chances.sum())
-        seeds.append(sample.column_sums(chosen * sample.values))
-        nearest = np.minimum(nearest, 2 - 2 * sample.dot(seeds[-1]))
+        seeds.append(sample.column_sums(chosen * sample.values[None]))
+        nearest = np.minimum(nearest, 2 - 2 * sample.dot(seeds[-1])[0])
         chances = np.where(nearest > 1e-12, copies * nearest, 0)
-    model = HeldWeights(np.array(seeds), (sample._replace(terms=np.arange(len(sample.terms))), [copies]))
+    model = HeldWeights(np.concatenate(seeds), (sample._replace(terms=np.arange(len(sample.terms))), [copies]))
     return _lloyd(model)[0], model.state["weights"]
 
 

@@ -10,25 +10,17 @@ from fitwright.operators.forest import Forest, fit_forest, fit_forests_per_group
 from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.kmeans import fit_kmeans
 from fitwright.operators.logistic import LogisticModel, converge
-from fitwright.operators.metrics import CONFUSION, add_up_confusion, confusion_counts, with_scores
-from fitwright.operators.pixels import (
-    FEATURES,
-    PIXEL,
-    combine,
-    mask_readings,
-    optical_readings,
-    radar_readings,
-    stack_features,
-)
+from fitwright.operators.metrics import CONFUSION, confusion, confusion_counts, with_scores
+from fitwright.operators.pixels import FEATURES, PIXEL, align, mask_cells, optical_cells, radar_cells, stack_features
 from fitwright.operators.sampling import stratified_split
 from fitwright.operators.scenes import LAYERS, files_of, radar_outlines, validate_archive, validate_deliveries
 from fitwright.operators.tree import fit_tree
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.rasters import feature_stack
-from fitwright.sources.rasters import inspect_files, read_pixels, read_raster_folder, write_maps
+from fitwright.sources.rasters import inspect_files, pack_runs, read_raster_folder, read_tiles, write_maps
 from fitwright.sources.releases import Release, latest_release, publish_table, publishing
 from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint, checkpoint_and_measure, new_folder
+from fitwright.workspace import checkpoint, checkpoint_and_measure, narrow_arrow_rows, new_folder, write_interim
 
 # The share of the labelled pixels that a model learns from, the seed of that draw, and the default forest size.
 TRAIN_SHARE = 0.1
@@ -45,6 +37,10 @@ def _train(split: DataFrame, trees: int, max_depth: int) -> Forest:
     return fit_forest(split.where("is_train"), PIXEL, FEATURES, "label", trees, max_depth, SEED)
 
 
+def _counted(scenes: DataFrame) -> Sized:
+    return sized(scenes, rejected=F.expr("count_if(status != 'ok')"))
+
+
 def _of_scenes(pixels: DataFrame, scenes: Sized, condition: str) -> DataFrame:
     chosen = scenes.subset(lambda table: table.where(condition).select("scene_id"))
     return balanced_join(pixels, chosen, ["scene_id"], "left_semi")
@@ -53,8 +49,8 @@ def _of_scenes(pixels: DataFrame, scenes: Sized, condition: str) -> DataFrame:
 def _archive_pixels(spark: SparkSession, tables: str) -> tuple[DataFrame, Sized]:
     """The archive's pixels that have all features, labelled where possible, and the status of its scenes."""
     radar, optical, mask = read_archive(spark, tables)
-    pixels = stack_features(combine(radar_readings(radar), optical_readings(optical), mask_readings(mask)))
-    return pixels, sized(validate_archive(radar, optical, mask), rejected=F.expr("count_if(status != 'ok')"))
+    pixels = stack_features(align([radar_cells(radar), optical_cells(optical), mask_cells(mask)]))
+    return pixels, _counted(validate_archive(radar, optical, mask))
 
 
 def _samples(pixels: DataFrame, scenes: Sized) -> DataFrame:
@@ -69,9 +65,9 @@ def _report_rejected(release: Release, scenes: Sized) -> None:
 def _delivered_pixels(files: DataFrame) -> tuple[DataFrame, Sized]:
     """The mapped pixels of the delivered scenes that are in order, with their split, and all scenes' status."""
     checked = validate_deliveries(inspect_files(files), LAYERS, ["georeferencing"])
-    scenes = sized(checked.drop("optical_georeferencing", "mask_georeferencing"), rejected=F.expr("count_if(status != 'ok')"))
-    readings = read_pixels(files_of(scenes.table.where("status = 'ok'"), files, LAYERS))
-    return _split(stack_features(readings)), scenes
+    scenes = _counted(checked.drop("optical_georeferencing", "mask_georeferencing"))
+    tiles = read_tiles(files_of(scenes.table.where("status = 'ok'"), files, LAYERS))
+    return _split(stack_features(tiles)), scenes
 
 
 def save_forest_of_files(files: DataFrame, output: str, trees: int = TREES, max_depth: int = DEPTH) -> None:
@@ -85,6 +81,12 @@ def load_forest(spark: SparkSession, model: str) -> Forest:
     return Forest(**latest_release(spark, model).read_json("forest"))
 
 
+def classify_into_runs(pixels: DataFrame, forest: Forest, *aggregates: Column) -> DataFrame:
+    """Apply a forest, and checkpoint its verdicts in the packed form that maps are written from."""
+    with narrow_arrow_rows(pixels.sparkSession):
+        return checkpoint(pack_runs(pixels.withColumn("prediction", forest.prediction()), "prediction", *aggregates))
+
+
 def flood_map(
     spark: SparkSession,
     folder: str,
@@ -100,22 +102,29 @@ def flood_map(
     """
     pixels, scenes = _delivered_pixels(read_raster_folder(spark, folder, manifest))
     forest = _train(pixels, trees, max_depth)
-    classified = checkpoint(pixels.select(*PIXEL, "label", "is_train", forest.prediction().alias("prediction")))
-    counts = checkpoint(confusion_counts(classified, ["scene_id", "is_train"], size="mapped"))
-
-    per_scene = scenes.table.select("scene_id", "status").join(counts, "scene_id", "left").groupBy("scene_id", "status")
-    totals = {"mapped": "mapped", "labelled": " + ".join(CONFUSION), **{name: name for name in CONFUSION}}
-    figures = per_scene.agg(
-        *(F.expr(f"if(status = 'ok', coalesce(sum({value}), 0), NULL) AS {name}") for name, value in totals.items())
-    )
-    audiences = counts.selectExpr("*", "explode(if(is_train, array('all'), array('all', 'held_out'))) AS pixels")
+    counts = [F.count("*").alias("mapped"), F.count("label").alias("labelled"), *confusion()]
+    held_out = confusion(among="NOT is_train", prefix="held_")
+    runs = classify_into_runs(pixels, forest, *counts, *held_out)
     with publishing(spark, output) as release:
         _report_rejected(release, scenes)
         release.write_json("forest", asdict(forest))
-        write_maps(radar_outlines(scenes.table.where("status = 'ok'")), classified, "prediction", release.path("maps"))
-        overall = map(Row.asDict, with_scores(add_up_confusion(audiences, ["pixels"])).collect())
-        release.report("quality", {scores.pop("pixels"): scores for scores in overall})
-        return release.write_table("scenes", with_scores(figures))
+        write_maps(radar_outlines(scenes.table.where("status = 'ok'")), runs, release.path("maps"))
+        release.report("quality", _overall_quality(runs))
+        return release.write_table("scenes", _scene_quality(scenes.table, runs))
+
+
+def _overall_quality(runs: DataFrame) -> dict:
+    sums = [f"coalesce(sum({prefix}{name}), 0)" for prefix in ("", "held_") for name in CONFUSION]
+    both = f"stack(2, 'all', {', '.join(sums[:4])}, 'held_out', {', '.join(sums[4:])})"
+    rows = with_scores(runs.selectExpr(both).toDF("pixels", *CONFUSION)).collect()
+    return {scores.pop("pixels"): scores for scores in map(Row.asDict, rows)}
+
+
+def _scene_quality(scenes: DataFrame, runs: DataFrame) -> DataFrame:
+    names = "mapped", "labelled", *CONFUSION
+    totals = runs.groupBy("scene_id").agg(*(F.sum(name).alias(name) for name in names))
+    counts = (f"if(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in names)
+    return with_scores(scenes.join(totals, "scene_id", "left").selectExpr("scene_id", "status", *counts))
 
 
 def pixel_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -161,7 +170,9 @@ def forest_predict(spark: SparkSession, tables: str, output: str | None = None,
     if model is None:
         _save_archive_forest(pixels, scenes, model := new_folder(spark), TREES, DEPTH)
     matching = _of_scenes(pixels, scenes, "radar_height = optical_height AND radar_width = optical_width")
-    predictions = checkpoint(matching.select(*PIXEL, load_forest(spark, model).prediction().alias("prediction")))
+    forest = load_forest(spark, model)
+    with narrow_arrow_rows(spark):
+        predictions = write_interim(matching.select(*PIXEL, forest.prediction().alias("prediction")))
     return publish_table(predictions.orderBy(*PIXEL), output, "predictions")
 
 
@@ -170,13 +181,11 @@ def flood_forest_per_scene(spark: SparkSession, tables: str, trees: int = 9, max
     split = _split(_samples(*_archive_pixels(spark, tables)), "scene_id")
     nodes = fit_forests_per_group(split.where("is_train"), ["scene_id"], PIXEL, FEATURES, "label", trees, max_depth, SEED)
     classified = predict_per_group(split, checkpoint(nodes), ["scene_id"], FEATURES)
-    tested = classified.withColumn("prediction", F.expr("if(is_train, NULL, prediction)"))
-    counts = confusion_counts(tested, ["scene_id", "is_train"], size="pixels").groupBy("scene_id").agg(
-        F.expr("sum(pixels) AS samples"),
-        F.expr("sum(if(is_train, pixels, 0)) AS train_pixels"),
-        *(F.expr(f"if(bool_or(is_train), sum({name}), NULL) AS {name}") for name in CONFUSION),
+    counts = classified.groupBy("scene_id").agg(
+        F.count("*").alias("samples"), F.count_if("is_train").alias("train_pixels"), *confusion(among="NOT is_train")
     )
-    return with_scores(counts)
+    if_trained = (f"if(train_pixels > 0, {name}, NULL) AS {name}" for name in CONFUSION)
+    return with_scores(counts.selectExpr("scene_id", "samples", "train_pixels", *if_trained))
 
 
 def _logistic_prediction(training: DataFrame, fallback: Column) -> Column:

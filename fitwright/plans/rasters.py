@@ -3,26 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.metrics import class_shares, confusion_counts, with_scores
+from fitwright.operators.metrics import confusion_counts, with_class_shares, with_scores
 from fitwright.operators.pixels import (
     COLOURS,
+    GREEN,
+    NEAR_INFRARED,
     PIXEL,
     WATER_INDEX,
     WATER_RULE,
     align,
-    combine,
-    mask_readings,
-    optical_readings,
-    radar_readings,
-    rescale,
+    mask_cells,
+    optical_cells,
+    radar_cells,
+    scaled_pixels,
     stack_features,
 )
 from fitwright.operators.sampling import stratified_split as split_by_class
 from fitwright.operators.scenes import IMAGERY, files_of, radar_outlines, validate_archive, validate_deliveries
+from fitwright.operators.tiles import Tiling, pixel_rows
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.periods import in_month, utc_month
 from fitwright.sources.pixel_store import PixelStore
-from fitwright.sources.rasters import inspect_files, read_cells, read_maps, read_pixels, read_raster_folder, write_maps
+from fitwright.sources.rasters import (
+    inspect_files,
+    pack_runs,
+    read_cells,
+    read_maps,
+    read_raster_folder,
+    read_tiles,
+    write_maps,
+)
 from fitwright.sources.releases import publish_table, publishing
 from fitwright.sources.tables import read_spread, read_table
 from fitwright.workspace import checkpoint, new_folder
@@ -48,20 +58,24 @@ def raster_sink(spark: SparkSession, tables: str, output: str | None = None) ->
     """Write each scene's water map as a GeoTIFF with the radar file's georeferencing, and describe it as read back."""
     files = read_spread(spark, tables, "raster_files").where(F.col("layer").isin(*IMAGERY))
     scenes = checkpoint(validate_deliveries(inspect_files(files), IMAGERY, ["georeferencing"]).where("status = 'ok'"))
-    bands = read_pixels(files_of(scenes, files, ["optical"]), ["band2", "band4"])
+    bands = pixel_rows(read_tiles(files_of(scenes, files, ["optical"]), [GREEN, NEAR_INFRARED]))
+    water = pack_runs(bands.withColumn("water", F.expr(WATER_RULE)), "water")
     with publishing(spark, output) as release:
-        write_maps(radar_outlines(scenes), bands.withColumn("water", F.expr(WATER_RULE)), "water", release.path("maps"))
-
-    maps = read_maps(spark, release.path("maps"))
-    cells = read_pixels(maps, ["flooded"]).groupBy("scene_id").agg(
-        F.expr("count_if(flooded = 1) AS water"),
-        F.expr("count_if(flooded = 0) AS dry"),
-        F.expr("count_if(flooded IS NULL) AS missing"),
-        F.expr("sum(if(flooded = 1, y, 0)) AS y_sum"),
-        F.expr("sum(if(flooded = 1, x, 0)) AS x_sum"),
+        write_maps(radar_outlines(scenes), water, release.path("maps"))
+    return _describe_maps(read_maps(spark, release.path("maps")))
+
+
+def _describe_maps(maps: DataFrame) -> DataFrame:
+    counts = (
+        "count_if(value = 1) AS water",
+        "count_if(value = 0) AS dry",
+        "count_if(value IS NULL) AS missing",
+        "sum(if(value = 1, y, 0)) AS y_sum",
+        "sum(if(value = 1, x, 0)) AS x_sum",
     )
-    described = "scene_id", "height", "width", "epsg", "origin_x", "origin_y", "pixel_width", "water", "dry", "missing"
-    return inspect_files(maps).join(cells, "scene_id").selectExpr(*described, "y_sum * width + x_sum AS water_position_sum")
+    described = inspect_files(maps).join(read_cells(maps).groupBy("scene_id").agg(*map(F.expr, counts)), "scene_id")
+    columns = "scene_id", "height", "width", "epsg", "origin_x", "origin_y", "pixel_width", "water", "dry", "missing"
+    return described.selectExpr(*columns, "y_sum * width + x_sum AS water_position_sum")
 
 
 def raster_store_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -90,52 +104,61 @@ def raster_validate(spark: SparkSession, tables: str) -> DataFrame:
 
 def speckle_filter(spark: SparkSession, tables: str, window: int = 3) -> DataFrame:
     """Smooth radar speckle with the median of a square window."""
-    readings = radar_readings(read_table(spark, tables, "radar_pixels"))
-    return align(readings, window).withColumnRenamed("radar", "filtered")
+    tiles = align([radar_cells(read_table(spark, tables, "radar_pixels"))], ["radar"], Tiling(window))
+    return pixel_rows(tiles).selectExpr(*PIXEL, "radar AS filtered")
 
 
 def ndwi(spark: SparkSession, tables: str) -> DataFrame:
     """Compute the normalised difference water index of every optical pixel, raw and rescaled per scene."""
-    bands = align(optical_readings(read_table(spark, tables, "optical_pixels"), [2, 4], all_pixels=True))
-    index = checkpoint(bands.selectExpr(*PIXEL, f"{WATER_INDEX} AS ndwi"))
-    return rescale(index.withColumn("ndwi_scaled", F.col("ndwi")), [["ndwi_scaled"]])
+    cells = optical_cells(read_table(spark, tables, "optical_pixels"), [2, 4], all_pixels=True)
+    tiles = align([cells], [GREEN, NEAR_INFRARED])
+    indexes = scaled_pixels(tiles, [{"ndwi_scaled": WATER_INDEX}], f"{WATER_INDEX} AS ndwi")
+    return indexes.select(*PIXEL, "ndwi", "ndwi_scaled")
+
+
+def _colour_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    return align([optical_cells(read_table(spark, tables, "optical_pixels"), [1, 2, 3])], COLOURS)
 
 
 def band_select(spark: SparkSession, tables: str) -> DataFrame:
     """Lay the three colour bands out side by side, as raw reflectance per pixel."""
-    return align(optical_readings(read_table(spark, tables, "optical_pixels"), [1, 2, 3]))
+    return pixel_rows(_colour_tiles(spark, tables)).select(*PIXEL, *COLOURS)
 
 
 def raster_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Lay the three colour bands out per pixel, rescaled together per scene."""
-    readings = optical_readings(read_table(spark, tables, "optical_pixels"), [1, 2, 3])
-    return rescale(align(readings), [COLOURS], ranges_from=readings)
+    return scaled_pixels(_colour_tiles(spark, tables), [dict(zip(COLOURS, COLOURS))])
 
 
 def feature_stack(spark: SparkSession, tables: str) -> DataFrame:
     """Turn radar and optical layers into five aligned features per pixel: radar, water index and three colours."""
     radar, optical, _ = read_archive(spark, tables)
-    return stack_features(combine(radar_readings(radar), optical_readings(optical))).drop("label")
+    return stack_features(align([radar_cells(radar), optical_cells(optical)])).drop("label")
 
 
 def class_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Count each mask value per scene, with its share, which reveals imbalance and stray labels."""
-    cells = read_table(spark, tables, "mask_pixels").distinct().withColumnRenamed("flooded", "label")
-    return class_shares(cells, ["scene_id"], "label").withColumnRenamed("members", "pixels")
+    cells = read_table(spark, tables, "mask_pixels").where("flooded IS NOT NULL").withColumnRenamed("flooded", "label")
+    # Setting one bit per pixel removes repeated rows, and shuffles a row per 64 pixels instead of one each.
+    runs = cells.groupBy("scene_id", "label", "y", F.shiftright("x", 6)).agg(F.expr("bit_or(shiftleft(1L, x)) AS bits"))
+    counts = runs.groupBy("scene_id", "label").agg(F.expr("sum(bit_count(bits)) AS members"))
+    return with_class_shares(counts, ["scene_id"]).withColumnRenamed("members", "pixels")
 
 
 def stratified_split(spark: SparkSession, tables: str, train_share: float = 0.1, seed: int = 42) -> DataFrame:
     """Split the labelled pixels into a seeded training and test set with exact class shares."""
-    labelled = mask_readings(read_table(spark, tables, "mask_pixels")).withColumnRenamed("flooded", "label")
-    split = split_by_class(checkpoint(labelled.distinct()), PIXEL, "label", train_share, seed)
+    tiles = align([mask_cells(read_table(spark, tables, "mask_pixels"))], ["flooded"])
+    labelled = pixel_rows(tiles).selectExpr(*PIXEL, "int(flooded) AS label")
+    split = split_by_class(labelled, PIXEL, "label", train_share, seed)
     return split.selectExpr(*PIXEL, "label", "if(is_train, 'train', 'test') AS split")
 
 
 def classification_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Score the rule 'green exceeds near infrared' against the mask of each scene."""
     _, optical, mask = read_archive(spark, tables)
-    pixels = align(combine(optical_readings(optical, [2, 4]), mask_readings(mask))).dropna()
-    return with_scores(confusion_counts(pixels.withColumn("prediction", F.expr(WATER_RULE)), ["scene_id"], "flooded"))
+    tiles = align([optical_cells(optical, [2, 4]), mask_cells(mask)], [GREEN, NEAR_INFRARED, "flooded"])
+    judged = pixel_rows(tiles).dropna().withColumn("prediction", F.expr(WATER_RULE))
+    return with_scores(confusion_counts(judged, ["scene_id"], "flooded"))
 
 
 JOBS = (

@@ -24,10 +24,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def content_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at or under a location, and their size in bytes."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

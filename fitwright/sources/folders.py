@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.joins import balanced_join, sized
+from fitwright.sources.filesystem import content_size
+from fitwright.workspace import task_count
+
+# Spark counts 4 MB for opening a file, which would give a task only a few dozen small ones.
+_OPENING_BYTES = 2**16
+_BYTES_PER_TASK = 2**21, 2**27
 
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``(file_name, modified_at, content)`` of a folder's non-empty files. Content is read only if it is used."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    count, size = content_size(spark, folder)
+    files = files.coalesce(task_count(spark, size + count * _OPENING_BYTES, *_BYTES_PER_TASK))
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content")
 
 

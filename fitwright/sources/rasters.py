@@ -9,19 +9,24 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from fitwright.operators.blocks import bundles
+from fitwright.operators.joins import shuffle_width
+from fitwright.operators.pixels import FEATURE_CHANNELS, TILING
+from fitwright.operators.tiles import CHANNELS, FRAGMENTS
 from fitwright.sources.filesystem import make_folder, qualified, write_from_task
 from fitwright.sources.folders import list_folder, read_listed_files
-from fitwright.sources.geotiff import Image, UnreadableTiff, decode, encode
+from fitwright.sources.geotiff import UnreadableTiff, decode, encode
+from fitwright.workspace import checkpoint
 
 # The value of a map's cells that have no class.
 UNMAPPED = 255
-# The column that each of a layer's leading bands is read into.
-READINGS = {"radar": ["backscatter"], "optical": ["band1", "band2", "band3", "band4"], "mask": ["flooded"]}
+# The channel that each of a layer's leading bands is read into.
+LAYER_CHANNELS = {"radar": ["radar"], "optical": ["band1", "band2", "band3", "band4"], "mask": ["flooded"]}
 
 HEADER = (
     "readable boolean, height int, width int, bands int, dtype string, nodata string, epsg int, origin_x double,"
@@ -82,51 +87,60 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return inspected.select(*(column for column in files.columns if column != "content"), "header.*")
 
 
-def _readable_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Image, slice, dict]]:
-    """Each readable file in runs of rows of bounded size, with the coordinates of the run's pixels."""
+def _band_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every readable file's bands in runs of rows of bounded size, as (file, band, y, x, values)."""
     for file in (row for batch in batches for row in batch.to_pylist()):
         try:
             image = decode(file["content"])
         except UnreadableTiff:
             continue
-        _, height, width = image.pixels.shape
+        bands, height, width = image.pixels.shape
         step = max(_PIXELS_PER_BATCH // width, 1)
         for top in range(0, height, step):
             y, x = np.indices((min(step, height - top), width), np.int32).reshape(2, -1)
-            yield file, image, slice(top, top + step), {"y": y + top, "x": x}
+            for band in range(1, bands + 1):
+                yield file, band, y + top, x, image.values(band, slice(top, top + step))
 
 
 def read_cells(files: DataFrame) -> DataFrame:
     """One row per cell of every band of every readable file; ``value`` is null where it is no-data or not finite."""
+    names = StructType.fromDDL(CELLS).names
+
+    def strips(batches):
+        for file, band, y, x, values in _band_strips(batches):
+            file_id, scene_id, layer = (pa.repeat(file[name], len(y)) for name in ("file_id", "scene_id", "layer"))
+            columns = file_id, np.full(len(y), band, np.int32), y, x, scene_id, layer, pa.array(values, from_pandas=True)
+            yield pa.record_batch(list(columns), names)
 
     def cells(batches):
-        for file, image, rows, position in _readable_strips(batches):
-            size = len(position["y"])
-            same = {name: pa.repeat(file[name], size) for name in ("file_id", "scene_id", "layer")}
-            for band in range(1, len(image.pixels) + 1):
-                values = pa.array(image.values(band, rows), from_pandas=True)
-                columns = {**same, **position, "band": np.full(size, band, np.int32), "value": values}
-                yield pa.record_batch({name: columns[name] for name in names})
+        for bundle in bundles(strips(batches), _PIXELS_PER_BATCH):
+            yield from bundle.combine_chunks().to_batches()
 
-    names = StructType.fromDDL(CELLS).names
     return files.select("file_id", "scene_id", "layer", "content").mapInArrow(cells, CELLS)
 
 
-def read_pixels(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per pixel of every readable file, with some or all columns of ``READINGS``; other layers' are null."""
-    columns = columns or [column for layer in READINGS.values() for column in layer]
+def read_tiles(files: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) -> DataFrame:
+    """Like ``pixels.align``, for one file per scene and layer. Cells are packed as they are decoded."""
+
+    def strips(batches):
+        for file, band, y, x, values in _band_strips(batches):
+            for name in LAYER_CHANNELS[file["layer"]][band - 1 : band]:
+                scene, channel = np.full(len(y), file["scene_id"]), np.full(len(y), CHANNELS.index(name), np.int8)
+                yield pa.record_batch([scene, y, x, channel, values], ["scene_id", "y", "x", "channel", "value"])
 
-    def pixels(batches):
-        for file, image, rows, position in _readable_strips(batches):
-            size = len(position["y"])
-            readings = dict.fromkeys(columns, pa.nulls(size, pa.float64()))
-            for band, column in enumerate(READINGS[file["layer"]][: len(image.pixels)], start=1):
-                if column in readings:
-                    readings[column] = pa.array(image.values(band, rows), from_pandas=True)
-            yield pa.record_batch({"scene_id": pa.repeat(file["scene_id"], size), **position, **readings})
+    contents = files.select("scene_id", "layer", "content")
+    fragments = contents.mapInArrow(lambda batches: TILING.pack(strips(batches)), FRAGMENTS)
+    return checkpoint(TILING.assemble(fragments, channels))
 
-    schema = ", ".join(["scene_id bigint, y int, x int", *(f"{column} double" for column in columns)])
-    return files.select("scene_id", "layer", "content").mapInArrow(pixels, schema)
+
+def pack_runs(pixels: DataFrame, value: str, *aggregates: Column) -> DataFrame:
+    """Pack pixels whose ``value`` is 0 or 1 into runs of 64 along a row, as the bitmaps ``known`` and ``ones``.
+
+    Runs are what ``write_maps`` takes, and they form before the shuffle. ``aggregates`` are evaluated per run.
+    """
+    bitmaps = "bit_or(shiftleft(1L, x)) AS known", f"bit_or(shiftleft(bigint(`{value}`), x)) AS ones"
+    runs = pixels.where(F.col(value).isin(0, 1)).groupBy("scene_id", "y", F.expr("shiftright(x, 6) AS run"))
+    return runs.agg(*map(F.expr, bitmaps), *aggregates)
 
 
 def _draw_map(height: int, width: int, runs: pa.StructArray | None) -> np.ndarray:
@@ -138,11 +152,11 @@ def _draw_map(height: int, width: int, runs: pa.StructArray | None) -> np.ndarra
     return np.where(known, ones, np.uint8(UNMAPPED))
 
 
-def write_maps(scenes: DataFrame, pixels: DataFrame, value: str, folder: str) -> None:
+def write_maps(scenes: DataFrame, runs: DataFrame, folder: str) -> None:
     """Write ``scene_<id>.tif`` into ``folder`` for each scene, given with its size and ``georeferencing``.
 
-    ``pixels`` holds the cells whose ``value`` is 0 or 1, and all others become ``UNMAPPED``. They are packed into
-    bitmaps of 64 before the shuffle, so the task that writes a scene receives less than the file it came from.
+    Pixels that are in none of the ``runs`` become ``UNMAPPED``. A file has to be written by one task, but as bitmaps
+    a scene takes a fraction of the bytes of the radar file that one task has already decoded.
     """
     spark = scenes.sparkSession
     make_folder(spark, folder)
@@ -156,13 +170,8 @@ def write_maps(scenes: DataFrame, pixels: DataFrame, value: str, folder: str) ->
                 write_from_task(target, f"scene_{scene['scene_id']}.tif", content)
             yield batch.select(["scene_id"])
 
-    bitmaps = (
-        pixels.where(F.col(value).isin(0, 1))
-        .groupBy("scene_id", "y", F.expr("shiftright(x, 6) AS run"))
-        .agg(F.expr("bit_or(shiftleft(1L, x)) AS known"), F.expr(f"bit_or(shiftleft(bigint(`{value}`), x)) AS ones"))
-        .groupBy("scene_id")
-        .agg(F.expr("collect_list(struct(y, run, known, ones)) AS runs"))
-    )
+    by_scene = runs.repartition(shuffle_width(spark), "scene_id").groupBy("scene_id")
+    bitmaps = by_scene.agg(F.expr("collect_list(struct(y, run, known, ones)) AS runs"))
     outlines = scenes.select("scene_id", "height", "width", "georeferencing")
     written = outlines.join(bitmaps.hint("merge"), "scene_id", "left").mapInArrow(write, "scene_id bigint")
     written.write.format("noop").mode("append").save()
@@ -170,5 +179,6 @@ def write_maps(scenes: DataFrame, pixels: DataFrame, value: str, folder: str) ->
 
 def read_maps(spark: SparkSession, folder: str) -> DataFrame:
     """The maps that ``write_maps`` wrote, as a table of mask files."""
-    scene = F.regexp_extract("file_name", r"^scene_(-?\d+)\.tif$", 1).cast("bigint").alias("scene_id")
-    return list_folder(spark, folder, "scene_*.tif").select(scene, F.lit("mask").alias("layer"), "content")
+    scene = F.regexp_extract("file_name", r"^scene_(-?\d+)\.tif$", 1).cast("bigint")
+    identity = scene.alias("file_id"), scene.alias("scene_id"), F.lit("mask").alias("layer")
+    return list_folder(spark, folder, "scene_*.tif").select(*identity, "content")

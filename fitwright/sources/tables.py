@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitwright.sources.filesystem import is_file, size_in_bytes
+from fitwright.sources.filesystem import content_size, is_file
 
 SCHEMAS = {
     "raster_files": (
@@ -54,7 +54,8 @@ def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() > cores:
         return rows
-    tasks = min(cores, size_in_bytes(spark, f"{tables}/{name}.parquet") // _LEAST_TASK_BYTES)
+    _, size = content_size(spark, f"{tables}/{name}.parquet")
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
 

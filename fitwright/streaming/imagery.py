@@ -13,21 +13,30 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fitwright.operators.forest import Forest
 from fitwright.operators.joins import balanced_join, sized
 from fitwright.operators.metrics import CONFUSION, add_up_confusion, with_scores
-from fitwright.operators.pixels import PIXEL, mask_readings, stack_features
+from fitwright.operators.pixels import (
+    GREEN,
+    NEAR_INFRARED,
+    TILING,
+    fragments_of,
+    mask_cells,
+    optical_cells,
+    stack_features,
+)
 from fitwright.operators.scenes import IMAGERY, LAYERS, files_of, radar_outlines, validate_deliveries
-from fitwright.plans.flood import load_forest, save_forest_of_files
+from fitwright.operators.tiles import CHANNELS, TILE
+from fitwright.plans.flood import classify_into_runs, load_forest, save_forest_of_files
 from fitwright.sources.keyed_table import KeyedTable
-from fitwright.sources.rasters import inspect_files, read_pixels, write_maps
+from fitwright.sources.rasters import inspect_files, read_tiles, write_maps
 from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_parts, read_spread, stream_table
 from fitwright.streaming.runner import own_model, run_batches
-from fitwright.workspace import checkpoint, new_folder
+from fitwright.workspace import checkpoint, narrow_arrow_rows, new_folder
 
 ARRIVALS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mask_file_id bigint, status string"
 MAPS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mapped bigint, flooded bigint, path string"
 _COUNTS = "scene_id bigint, tp bigint, fp bigint, fn bigint, tn bigint"
 FIGURES = f"{_COUNTS}, accuracy double, f1 double, iou double"
-_TILE_BITS = 7
+_AWAITED = [CHANNELS.index(name) for name in (GREEN, NEAR_INFRARED, "flooded")]
 
 
 def scene_arrival_stream(
@@ -52,11 +61,11 @@ def _map_changed_scenes(batch: DataFrame, label: str, forest: Forest, output: st
     ready = scenes.where("status = 'ok'")
     sources = ready.selectExpr("explode(array(radar_source, optical_source))").distinct().collect()
     files = files_of(ready, read_parts(spark, "raster_files", [source for (source,) in sources]), IMAGERY)
-    classified = checkpoint(stack_features(read_pixels(files)).select(*PIXEL, forest.prediction().alias("prediction")))
+    runs = classify_into_runs(stack_features(read_tiles(files)), forest)
     with publishing(spark, f"{output}/maps", label) as release:
-        write_maps(radar_outlines(ready), classified, "prediction", release.folder)
+        write_maps(radar_outlines(ready), runs, release.folder)
 
-    counts = classified.groupBy("scene_id").agg(F.count("*").alias("mapped"), F.sum("prediction").alias("flooded"))
+    counts = runs.groupBy("scene_id").agg(*map(F.expr, ("sum(bit_count(known)) AS mapped", "sum(bit_count(ones)) AS flooded")))
     path = F.when(F.col("status") == "ok", F.concat(F.lit(release.path("scene_")), "scene_id", F.lit(".tif")))
     entries = scenes.select("scene_id", "radar_file_id", "optical_file_id", path.alias("path"))
     map_index(spark, output).upsert(entries.join(counts, "scene_id", "left").fillna(0, ["mapped", "flooded"]), label)
@@ -91,12 +100,13 @@ def _count_completed(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupS
     A value that is still awaited is NaN. A counted pixel is overwritten with infinity, so a finished tile
     compresses to almost nothing and still recognises repeated rows.
     """
-    cells = np.full((3, 4**_TILE_BITS), np.nan)
+    cells = np.full((len(_AWAITED), TILING.span**2), np.nan)
     if state.exists:
         cells[:] = np.frombuffer(zlib.decompress(state.get[0])).reshape(cells.shape)
     counted = np.isinf(cells[0])
-    for rows in arrivals:
-        cells[rows["part"].to_numpy(), rows["cell"].to_numpy()] = rows["value"].to_numpy()
+    for fragments in arrivals:
+        channels, places = np.divmod(np.concatenate(fragments["slots"].tolist()), TILING.span**2)
+        cells[np.searchsorted(_AWAITED, channels), places] = np.concatenate(fragments["values"].tolist())
     complete = ~np.isnan(cells).any(axis=0)
     green, near_infrared, flooded = cells[:, complete & ~counted]
     tn, fn, fp, tp = np.bincount(2 * (green > near_infrared) + (flooded == 1), minlength=4)
@@ -121,22 +131,11 @@ def flood_metrics_stream(
         totals = add_up_confusion(gains.table.union(before.select("scene_id", *CONFUSION)), ["scene_id"])
         figures.upsert(with_scores(totals), label)
 
-    bands = stream_table(spark, tables, "optical_pixels").where("band IN (2, 4) AND reflectance IS NOT NULL")
-    labels = mask_readings(stream_table(spark, tables, "mask_pixels"))
-    side = 2**_TILE_BITS
-    values = bands.selectExpr(*PIXEL, "int(band = 4) AS part", "reflectance AS value").union(
-        labels.selectExpr(*PIXEL, "2", "flooded")
-    )
-    tiles = values.selectExpr(
-        "scene_id",
-        f"shiftright(y, {_TILE_BITS}) AS tile_y",
-        f"shiftright(x, {_TILE_BITS}) AS tile_x",
-        f"pmod(y, {side}) * {side} + pmod(x, {side}) AS cell",
-        "part",
-        "value",
-    ).groupBy("scene_id", "tile_y", "tile_x")
+    optical, mask = (stream_table(spark, tables, name) for name in ("optical_pixels", "mask_pixels"))
+    tiles = fragments_of(optical_cells(optical, [2, 4]), mask_cells(mask)).groupBy(*TILE)
     counts = tiles.applyInPandasWithState(_count_completed, _COUNTS, "cells binary", "update", GroupStateTimeout.NoTimeout)
-    run_batches(counts, figures.location, add_counts, poll_seconds)
+    with narrow_arrow_rows(spark):
+        run_batches(counts, figures.location, add_counts, poll_seconds)
     return figures.read()
 
 

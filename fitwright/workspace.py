@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,11 +36,42 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and, in the same pass, evaluate the aggregates and the row count (``"rows"``)."""
+def write_interim(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, from which many narrow rows are read back far faster.
+
+    The table lasts until the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint_and_measure(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` and, in the same pass, evaluate the aggregates and the row count (``"rows"``)."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in {"rows": F.expr("count(*)"), **aggregates}.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def narrow_arrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Wrap actions that hand Python only a few numbers per row.
+
+    Spark measures an Arrow batch after every row to enforce its size limit, which for such rows takes five times as
+    long as copying them. The limit on rows per batch bounds these batches anyway, so the other is lifted meanwhile.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
