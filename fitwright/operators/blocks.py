@@ -52,7 +52,8 @@ def _fold(rows: DataFrame, partitions: int, values_of: Callable, merge: Callable
     partials = rows.mapInArrow(fold_partition, _PARTIAL)
     while partitions > fan_in:
         branches = partials.selectExpr("*", f"slot div {fan_in} AS branch").groupBy("branch")
-        partials, partitions = branches.applyInArrow(fold_branch, _PARTIAL), -(-partitions // fan_in)
+        partials = branches.applyInArrow(fold_branch, _PARTIAL)
+        partitions = -(-partitions // fan_in)
     found = partials.toArrow()
     return merged(found) if found.num_rows else None
 

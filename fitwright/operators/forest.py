@@ -34,7 +34,8 @@ _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 def _vote(links: tuple, labels: np.ndarray, columns: Sequence[pa.Array]) -> pa.Array:
-    values, trees = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]), len(links[0])
+    values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+    trees = len(links[0])
     ones = sum(labels.take(walk(links, tree, values)) for tree in range(trees))
     return pa.array((2 * ones > trees).astype(np.int32))
 
@@ -72,7 +73,9 @@ def _subtree(lines: Iterator[tuple[str, str, str]], node_id: int) -> Iterator[tu
 
 
 def fit_forest(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, trees: int, max_depth: int, seed: int = 42
+    rows: DataFrame, keys: Sequence[
+        str
+    ], features: Sequence[str], label: str, trees: int, max_depth: int, seed: int = 42
 ) -> Forest:
     """Train on finite features and labels of 0 and 1, with bootstrap samples and square-root feature subsets.
 

@@ -48,8 +48,10 @@ def _best_splits(nodes: np.ndarray, values: np.ndarray, counts: np.ndarray, tota
     np.maximum.at(best, node, gains)
     tied = np.flatnonzero((best[node] > TIE) & (gains >= best[node] - TIE))
     split, first = np.unique(node[tied], return_index=True)
-    features, thresholds = np.full(len(totals), -1), np.full(len(totals), np.nan)
-    features[split], thresholds[split] = feature[tied[first]], threshold[tied[first]]
+    features = np.full(len(totals), -1)
+    thresholds = np.full(len(totals), np.nan)
+    features[split] = feature[tied[first]]
+    thresholds[split] = threshold[tied[first]]
     return features, thresholds
 
 
@@ -66,24 +68,30 @@ def grow(
     classes, class_of_row = np.unique(labels, return_inverse=True)
     counts = np.zeros((len(labels), len(classes)))
     counts[np.arange(len(labels)), class_of_row] = weights
-    nodes, owners, node_ids = trees, np.arange(len(seeds)), np.ones(len(seeds), np.int64)
+    nodes = trees
+    owners = np.arange(len(seeds))
+    node_ids = np.ones(len(seeds), np.int64)
     levels = []
     for depth in range(max_depth + 1):
         totals = np.column_stack([np.bincount(nodes, column, len(node_ids)) for column in counts.T])
         worth_trying = ((totals > 0).sum(axis=1) > 1) & (depth < max_depth)
         offered = offered_features(seeds[owners], node_ids, values.shape[1], features_per_node)
         features, thresholds = _best_splits(nodes, values, counts, totals, offered & worth_trying[:, None])
-        samples, majority = totals.sum(axis=1).astype(np.int64), classes[totals.argmax(axis=1)]
+        samples = totals.sum(axis=1).astype(np.int64)
+        majority = classes[totals.argmax(axis=1)]
         levels.append((owners, node_ids, np.full(len(node_ids), depth), samples, features, thresholds, majority))
 
         inner = features >= 0
         if not inner.any():
             break
         going_on = inner[nodes]
-        nodes, values, counts = nodes[going_on], values[going_on], counts[going_on]
+        nodes = nodes[going_on]
+        values = values[going_on]
+        counts = counts[going_on]
         goes_right = values[np.arange(len(nodes)), features[nodes]] > thresholds[nodes]
         nodes = 2 * (inner.cumsum() - 1)[nodes] + goes_right
-        owners, node_ids = owners[inner].repeat(2), (2 * node_ids[inner, None] + [0, 1]).ravel()
+        owners = owners[inner].repeat(2)
+        node_ids = (2 * node_ids[inner, None] + [0, 1]).ravel()
     names = ("tree", "node_id", "depth", "samples", "feature_index", "threshold", "label")
     return dict(zip(names, map(np.concatenate, zip(*levels))))
 
@@ -100,7 +108,8 @@ def link(node_ids: np.ndarray, features: np.ndarray, thresholds: np.ndarray) ->
 def walk(links: tuple, trees: np.ndarray | int, values: np.ndarray) -> np.ndarray:
     """The position, among the linked nodes, of the leaf that each row reaches in its tree."""
     roots, left_child, features, thresholds, depth = links
-    cells, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+    cells = values.ravel()
+    row_starts = np.arange(len(values)) * values.shape[1]
     positions = np.broadcast_to(roots[trees], len(values))
     for _ in range(depth):
         goes_right = cells.take(row_starts + features.take(positions)) > thresholds.take(positions)

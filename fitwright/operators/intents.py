@@ -29,7 +29,10 @@ MAX_TAGS = 100_000
 MESSAGES_PER_TILE = 50_000
 
 _TERMS = "term string, term_index bigint, df bigint, idf double, weights array<double>"
-SMALL_MODEL = "tags array<string>, intercepts array<double>, terms array<string>, idf array<double>, weights array<double>"
+_SMALL_MODELS = (
+    "catalog_id bigint, tags array<string>, intercepts array<double>, terms array<string>, idf array<double>,"
+    " weights array<double>"
+)
 
 
 class Tag(NamedTuple):
@@ -118,8 +121,9 @@ def train_per_catalog(patterns: DataFrame) -> DataFrame:
     A catalogue is a single document that one task has already parsed whole, so one task can also fit it.
     """
     examples = patterns.where("pattern IS NOT NULL").select("catalog_id", "tag", term_counts("pattern").alias("terms"))
-    schema, tasks = f"catalog_id bigint, {SMALL_MODEL}", shuffle_width(patterns.sparkSession)
-    return map_small_groups(examples, ["catalog_id"], _train_bundle, schema, tasks)
+    return map_small_groups(
+        examples, ["catalog_id"], _train_bundle, _SMALL_MODELS, shuffle_width(patterns.sparkSession)
+    )
 
 
 def _train_bundle(examples: pa.Table, starts: np.ndarray) -> pa.Table:
@@ -150,7 +154,8 @@ def predict_per_catalog(texts: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _predict_tile(texts: pa.Table, models: pa.Table) -> pa.Table:
-    tags, scores = pa.nulls(texts.num_rows, pa.string()), pa.nulls(texts.num_rows, pa.float64())
+    tags = pa.nulls(texts.num_rows, pa.string())
+    scores = pa.nulls(texts.num_rows, pa.float64())
     if texts.num_rows and models.num_rows:
         model = {name: models[name][0].values for name in ("tags", "intercepts", "terms", "idf", "weights")}
         weights = model["weights"].to_numpy().reshape(len(model["tags"]), len(model["terms"]))

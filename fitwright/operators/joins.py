@@ -116,8 +116,11 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
         .selectExpr("_key", f"int({left_tiles}) AS _left_tiles", f"int(ceil(tiles / {left_tiles})) AS _right_tiles")
     )
     if heaviest.rows:
-        left, right = (side.select("*", key).join(F.broadcast(heaviest.table), "_key", "left") for side in (left, right))
-        left, right, keys = _place_in_tiles(left, *_TILES), _place_in_tiles(right, *_TILES[::-1]), keys + _TILES
+        grid = F.broadcast(heaviest.table)
+        left, right = (side.select("*", key).join(grid, "_key", "left") for side in (left, right))
+        left = _place_in_tiles(left, *_TILES)
+        right = _place_in_tiles(right, *_TILES[::-1])
+        keys = keys + _TILES
     return left.repartition(width, *keys).join(right.repartition(width, *keys).hint("merge"), keys, how).drop(*_TILES)
 
 
@@ -143,7 +146,8 @@ def cogroup_in_tiles(
     tiles = _TILES if large.rows else []
     if tiles:
         left, right = (balanced_join(side.select("*", key), large, ["_key"], "left") for side in (left, right))
-        left, right = _place_in_tiles(left, *tiles), _place_in_tiles(right, *tiles[::-1])
+        left = _place_in_tiles(left, *tiles)
+        right = _place_in_tiles(right, *tiles[::-1])
 
     def work_on_tile(left_tile, right_tile):
         return work(left_tile.drop_columns(tiles), right_tile.drop_columns(tiles))

@@ -79,7 +79,8 @@ def _point_blocks(points: DataFrame, features: str, draw: Column) -> Blocks:
 
 def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: int, tries: int) -> tuple:
     """The cheapest of several k-means++ fits to a few weighted points: at most ``count`` centroids and weights."""
-    random, points = np.random.default_rng(seed), np.asfortranarray(points)
+    random = np.random.default_rng(seed)
+    points = np.asfortranarray(points)
     fits = []
     for _ in range(tries):
         chosen, chances, nearest = [], weights, np.inf
@@ -91,7 +92,8 @@ def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: i
         for _ in range(MAX_ROUNDS):
             distances, previous = _distances(points, centroids), cost
             sizes, sums = _cluster_sums(points, distances.argmin(axis=0), len(centroids), weights)
-            centroids, cost = _means(sizes, sums, centroids), weights @ distances.min(axis=0)
+            centroids = _means(sizes, sums, centroids)
+            cost = weights @ distances.min(axis=0)
             if previous - cost <= TOLERANCE / 10 * cost:
                 break
         fits.append((cost, centroids[sizes > 0], sizes[sizes > 0]))
@@ -103,7 +105,8 @@ def _round_sums(block: tuple, candidates: dict) -> dict:
     points, sums = block[0], {}
     for key, centroids in candidates.items():
         distances = _distances(points, centroids)
-        clusters, nearest = distances.argmin(axis=0), distances.min(axis=0)
+        clusters = distances.argmin(axis=0)
+        nearest = distances.min(axis=0)
         worst = (float(nearest.max()), points[nearest.argmax()].tolist())
         sums[key] = (*_cluster_sums(points - centroids[clusters], clusters, len(centroids)), nearest.sum(), worst)
     return sums
@@ -174,8 +177,10 @@ def _converge(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Cluste
     for rounds in range(MAX_ROUNDS):
         for count, (sizes, offsets, cost, worst) in blocks.fold(_round_sums, moving, _merge_round_sums).items():
             used = sizes > 0
-            centroids, shifts = moving.pop(count)[used], offsets[used] / sizes[used, None]
-            previous, fits[count] = fits.get(count), Clustering(centroids.tolist(), sizes[used].tolist(), float(cost))
+            centroids = moving.pop(count)[used]
+            shifts = offsets[used] / sizes[used, None]
+            previous = fits.get(count)
+            fits[count] = Clustering(centroids.tolist(), sizes[used].tolist(), float(cost))
             if len(centroids) < count and worst[0] > 0:
                 moving[count] = np.vstack([centroids + shifts, worst[1]])
             elif np.sum(shifts * offsets[used]) <= _AT_REST * cost:
@@ -241,7 +246,8 @@ def refine_kmeans(
                 left_sizes, left_sums = _cluster_sums(border[moved], before[moved], len(centroids))
                 joined_sizes, joined_sums = _cluster_sums(border[moved], now[moved], len(centroids))
                 sizes = all_sizes - left_sizes + joined_sizes
-                previous, centroids = centroids, _means(sizes, all_sums - left_sums + joined_sums, centroids)
+                previous = centroids
+                centroids = _means(sizes, all_sums - left_sums + joined_sums, centroids)
                 rounds += 1
                 if rounds >= max_rounds or np.array_equal(previous, centroids):
                     return Clustering(centroids.tolist(), sizes.tolist(), float(cost))

@@ -91,8 +91,10 @@ def descent(moments: LineMoments, rate: float) -> Iterator[Step]:
     """The endless steps of full-batch gradient descent from a zero line."""
     slope = intercept = 0.0
     for step in count():
-        loss, (grad_m, grad_b) = moments.loss(slope, intercept), moments.gradient(slope, intercept)
-        slope, intercept = slope - rate * grad_m, intercept - rate * grad_b
+        loss = moments.loss(slope, intercept)
+        grad_m, grad_b = moments.gradient(slope, intercept)
+        slope = slope - rate * grad_m
+        intercept = intercept - rate * grad_b
         yield Step(step, slope, intercept, loss, grad_m, grad_b)
 
 

@@ -202,7 +202,8 @@ def _descend_bundle(
 ) -> pa.Table:
     """Take the steps of many groups in the same array operations."""
     inputs, rows, positives = _arrays(cells, features)
-    lengths, totals = np.diff(starts, append=cells.num_rows), np.rint(np.add.reduceat(rows, starts))
+    lengths = np.diff(starts, append=cells.num_rows)
+    totals = np.rint(np.add.reduceat(rows, starts))
 
     def gradient_at(parameters: np.ndarray) -> np.ndarray:
         falling = np.einsum("pc,pc->c", np.repeat(-parameters, lengths, axis=1), inputs)
@@ -268,7 +269,8 @@ def converge(rows: DataFrame, features: str, label: str) -> Converged | None:
         mean, scale = means[:-1], np.sqrt(np.diag(products)[:-1] / total)
         scale[scale == 0] = 1
 
-        best, loss = np.append(np.zeros(len(mean)), np.log(means[-1] / (1 - means[-1]))), np.inf
+        best = np.append(np.zeros(len(mean)), np.log(means[-1] / (1 - means[-1])))
+        loss = np.inf
         step = np.zeros_like(best)
         for _ in range(_MAX_NEWTON_PASSES):
             trial_loss, gradient, hessian = blocks.fold(_newton_sums, (mean, scale, best + step))

@@ -100,7 +100,8 @@ def _niche_partners(matrix: RatingMatrix, own: DataFrame, count: int) -> DataFra
     prolific = matrix.prolific_users
     ordinary = balanced_join(own, prolific, ["user_id"], "left_anti") if prolific.rows else own
     tasks = task_count(own.sparkSession, matrix.ratings.rows, *_RATINGS_PER_TASK)
-    best = map_small_groups(with_audiences(ordinary), ["user_id"], partial(_best_in_audiences, count=count), _PARTNERS, tasks)
+    choose = partial(_best_in_audiences, count=count)
+    best = map_small_groups(with_audiences(ordinary), ["user_id"], choose, _PARTNERS, tasks)
     if not prolific.rows:
         return best
     # A prolific user's audiences would not fit in a task, so their partners are summed across the cluster.
@@ -110,7 +111,8 @@ def _niche_partners(matrix: RatingMatrix, own: DataFrame, count: int) -> DataFra
 
 
 def _best_in_audiences(ratings: pa.Table, starts: np.ndarray, count: int) -> pa.Table:
-    sizes, user_ids = pc.list_value_length(ratings["raters"]).to_numpy(), ratings["user_id"].to_numpy()[starts]
+    sizes = pc.list_value_length(ratings["raters"]).to_numpy()
+    user_ids = ratings["user_id"].to_numpy()[starts]
     raters = pc.list_flatten(ratings["raters"]).combine_chunks().dictionary_encode()
     other_ids, by_id = np.unique(raters.dictionary.to_numpy(), return_inverse=True)
     users = np.repeat(np.arange(len(starts)), np.add.reduceat(sizes, starts))
@@ -121,13 +123,15 @@ def _best_in_audiences(ratings: pa.Table, starts: np.ndarray, count: int) -> pa.
     pairs, gaps = np.divmod(entries, len(STARS))
     firsts = group_starts([pairs])
     users, others = np.divmod(pairs[firsts], len(other_ids))
-    squared, shared = np.add.reduceat(gaps * gaps, firsts), np.diff(firsts, append=len(pairs))
+    squared = np.add.reduceat(gaps * gaps, firsts)
+    shared = np.diff(firsts, append=len(pairs))
 
     order = np.argsort(users * (squared.max() + 1) + squared, kind="stable")
     order = order[user_ids[users[order]] != other_ids[others[order]]]
     ranks = np.arange(1, len(order) + 1) - np.searchsorted(users[order], np.arange(len(starts)))[users[order]]
     kept = order[ranks <= count]
-    columns = user_ids[users[kept]], other_ids[others[kept]], squared[kept], shared[kept], np.int32(ranks[ranks <= count])
+    ranks = np.int32(ranks[ranks <= count])
+    columns = user_ids[users[kept]], other_ids[others[kept]], squared[kept], shared[kept], ranks
     return pa.table(list(columns), ["user_id", "other_id", "squared", "shared", "neighbour_rank"])
 
 
@@ -137,7 +141,8 @@ def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share:
     # Most users have neighbours at distance 0, so the first reading looks for nothing else.
     uncertain = sized(readers.withColumn("bound", F.expr(_rank_key("0", _HIGHEST))))
     settled = [_niche_partners(matrix, balanced_join(own, uncertain, ["user_id"], "left_anti"), count)]
-    depth, may_miss = _DEPTH_PER_NEIGHBOUR * count, miss_share * uncertain.rows
+    depth = _DEPTH_PER_NEIGHBOUR * count
+    may_miss = miss_share * uncertain.rows
     while uncertain.rows:
         own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
         candidates = checkpoint(_queue_heads(matrix, own, depth))
@@ -185,7 +190,9 @@ def _distances_of(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     return _summed(shared_ratings(matrix, oriented, "light_id", "heavy_id"))
 
 
-def _still_uncertain(users: DataFrame, candidates: DataFrame, closest: DataFrame, count: int, exact_ties: bool) -> DataFrame:
+def _still_uncertain(
+    users: DataFrame, candidates: DataFrame, closest: DataFrame, count: int, exact_ties: bool
+) -> DataFrame:
     """Users whose last neighbour could still lose to an unread entry, with that neighbour as their new ``bound``."""
     last = closest.where(F.col("neighbour_rank") == count)
     facts = (

@@ -25,13 +25,15 @@ def _loss_sums(
 ) -> tuple:
     """Per class: the loss, with the slope and curvature along the intercept; and per term its slope, its
     curvature, and the curvature that it shares with the intercept."""
-    totals, sums = np.empty((3, len(weights))), np.empty((3, *weights.shape))
+    totals = np.empty((3, len(weights)))
+    sums = np.empty((3, *weights.shape))
     for classes in vectors.output_slices(len(weights)):
         signs = np.where(labels == np.arange(len(weights))[classes, None], 1.0, -1.0)
         margins = signs * (vectors.dot(weights[classes]) + intercepts[classes, None])
         losses = np.maximum(-margins, 0) + np.log1p(np.exp(-np.abs(margins)))
         misses = np.exp(-margins - losses)
-        slopes, curvatures = -copies * signs * misses, copies * misses * (1 - misses)
+        slopes = -copies * signs * misses
+        curvatures = copies * misses * (1 - misses)
         shared = curvatures.take(vectors.rows, axis=1) * vectors.values
         totals[:, classes] = (losses * copies).sum(axis=1), slopes.sum(axis=1), curvatures.sum(axis=1)
         entries = slopes.take(vectors.rows, axis=1) * vectors.values, shared * vectors.values, shared
@@ -105,13 +107,16 @@ def fit_one_vs_rest(model: TermWeights, class_sizes: np.ndarray, tolerance: floa
     weights are no farther than that from the optimum.
     """
     intercept = {"weights": np.log(class_sizes / np.maximum(class_sizes.sum() - class_sizes, 1))[:, None]}
-    lowest, squares, stride = np.full(len(class_sizes), np.inf), 0.0, 1.0
+    lowest = np.full(len(class_sizes), np.inf)
+    squares = 0.0
+    stride = 1.0
     for passes in range(1, _MAX_PASSES + 1):
         tried = intercept["weights"]
         loss, slope, curvature = model.sweep(partial(_loss_sums, intercepts=tried[:, 0])).reshape(3, -1, 1)
         objective = loss[:, 0] + (squares + tried[:, 0] ** 2) / 2
         better = objective <= lowest * (1 + 1e-13)  # near the optimum, progress drowns in rounding
-        lowest, stride = np.where(better, objective, lowest), np.where(better[:, None], 1.0, stride / 2)
+        lowest = np.where(better, objective, lowest)
+        stride = np.where(better[:, None], 1.0, stride / 2)
 
         _remember(intercept, better, gradient=slope + tried, mean=np.zeros_like(slope), curvature=1 + curvature)
         basis = _basis(intercept)

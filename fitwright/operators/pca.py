@@ -22,7 +22,8 @@ class Scatter(NamedTuple):
 
 def merge_scatters(first: tuple, second: tuple) -> tuple:
     """The scatter of two sets together (Chan, Golub and LeVeque, 1979), which stays accurate far from the origin."""
-    (rows_a, mean_a, products_a), (rows_b, mean_b, products_b) = first, second
+    rows_a, mean_a, products_a = first
+    rows_b, mean_b, products_b = second
     rows, gap = rows_a + rows_b, mean_b - mean_a
     return rows, mean_a + gap * (rows_b / rows), products_a + products_b + np.outer(gap, gap) * (rows_a * rows_b / rows)
 

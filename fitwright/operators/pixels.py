@@ -36,7 +36,8 @@ def optical_cells(optical: DataFrame, bands: Sequence[int] = (1, 2, 3, 4), all_p
 
 def mask_cells(mask: DataFrame) -> DataFrame:
     """The mask's dry (0) and flooded (1) pixels as cells."""
-    return mask.where("flooded IN (0, 1)").selectExpr(*PIXEL, f"{CHANNELS.index('flooded')} AS channel", "flooded AS value")
+    labelled = mask.where("flooded IN (0, 1)")
+    return labelled.selectExpr(*PIXEL, f"{CHANNELS.index('flooded')} AS channel", "flooded AS value")
 
 
 def fragments_of(*layers: DataFrame, tiling: Tiling = TILING) -> DataFrame:
@@ -44,7 +45,9 @@ def fragments_of(*layers: DataFrame, tiling: Tiling = TILING) -> DataFrame:
     return reduce(DataFrame.union, map(tiling.fragments, layers))
 
 
-def align(layers: Sequence[DataFrame], channels: Sequence[str] = FEATURE_CHANNELS, tiling: Tiling = TILING) -> DataFrame:
+def align(
+    layers: Sequence[DataFrame], channels: Sequence[str] = FEATURE_CHANNELS, tiling: Tiling = TILING
+) -> DataFrame:
     """Assemble and checkpoint the cells of several layers as tiles. Radar is median-filtered on the way."""
     with narrow_arrow_rows(layers[0].sparkSession):
         return checkpoint(tiling.assemble(fragments_of(*layers, tiling=tiling), channels))
@@ -58,7 +61,9 @@ def scaled_pixels(tiles: DataFrame, layers: Sequence[dict[str, str]], *kept: str
     """
     extremes, scaled = [], []
     for index, layer in enumerate(layers):
-        low, high, values = f"low{index}", f"high{index}", ", ".join(layer.values())
+        low = f"low{index}"
+        high = f"high{index}"
+        values = ", ".join(layer.values())
         extremes += [f"min(least({values}, NULL)) AS {low}", f"max(greatest({values}, NULL)) AS {high}"]
         span = f"if({high} > {low}, {high} - {low}, 1)"
         scaled += [f"({value} - {low}) / {span} AS {name}" for name, value in layer.items()]

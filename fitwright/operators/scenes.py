@@ -60,7 +60,9 @@ def validate_deliveries(headers: DataFrame, layers: Sequence[str] = LAYERS, deta
     """
     facts = ["file_id", "readable", "height", "width", "bands", *details]
     latest = (
-        F.expr(f"max(if(layer = '{layer}', struct(produced_at, {', '.join(facts)}), NULL)) AS {layer}") for layer in layers
+        F.expr(
+            f"max(if(layer = '{layer}', struct(produced_at, {', '.join(facts)}), NULL)) AS {layer}"
+        ) for layer in layers
     )
     flat = (f"{layer}.{fact} AS {layer}_{fact}" for layer in layers for fact in facts)
     status = _status(layers, "{0}_file_id IS NULL", "NOT {0}_readable", f"optical_bands < {NEEDED_BANDS}")

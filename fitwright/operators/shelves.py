@@ -64,7 +64,8 @@ def _dense(profiles: pa.Table, items: np.ndarray) -> np.ndarray:
 
 def _best_in_tile(users: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     candidates = candidates.sort_by("user_id")
-    user_ids, candidate_ids = users["user_id"].to_numpy(), candidates["user_id"].to_numpy()
+    user_ids = users["user_id"].to_numpy()
+    candidate_ids = candidates["user_id"].to_numpy()
     items = np.intersect1d(
         *(pc.struct_field(pc.list_flatten(side["rated"]), "item_id").to_numpy() for side in (users, candidates))
     )

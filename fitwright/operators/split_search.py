@@ -28,8 +28,13 @@ class NodeSearch:
     """What is known about one node: class counts over ranges that cover each offered feature, in order."""
 
     def __init__(self, tree: int, node_id: int, total: np.ndarray, features: np.ndarray, extent: tuple, slack: float):
-        self.tree, self.node_id, self.total, self._slack = tree, node_id, total, slack
-        self._features, self._lows, self._highs = features, extent[0][features], extent[1][features]
+        self.tree = tree
+        self.node_id = node_id
+        self.total = total
+        self._slack = slack
+        self._features = features
+        self._lows = extent[0][features]
+        self._highs = extent[1][features]
         self._counts = np.tile(total, (len(features), 1))
         self._assess()
 
@@ -39,7 +44,8 @@ class NodeSearch:
 
     def subdivide(self, features: np.ndarray, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> None:
         """Replace the open ranges by their parts."""
-        old, new = (self._features, self._lows, self._highs, self._counts), (features, lows, highs, counts)
+        old = (self._features, self._lows, self._highs, self._counts)
+        new = (features, lows, highs, counts)
         merged = [np.concatenate([np.delete(kept, self._open, axis=0), parts]) for kept, parts in zip(old, new)]
         order = np.lexsort((merged[1], merged[0]))
         self._features, self._lows, self._highs, self._counts = (column[order] for column in merged)
@@ -74,7 +80,8 @@ class NodeSearch:
     def _bounds(self, ranges: np.ndarray) -> np.ndarray:
         """A cut inside a range of m rows sends 1 to m - 1 of them left, at best all of one class that it holds."""
         counts = self._counts[ranges]
-        before, bounds = self._left[ranges] - counts, np.full(len(ranges), -np.inf)
+        before = self._left[ranges] - counts
+        bounds = np.full(len(ranges), -np.inf)
         for label in np.flatnonzero(self.total):
             for taken in (1, counts.sum(axis=1) - 1):
                 left = before.copy()
@@ -103,7 +110,8 @@ def _histogram(block: tuple, request: tuple) -> pa.Table:
     links, leaves, features, lows, highs, parts = request
     leaf_of_row, found = walk(links, trees, values), []
     for feature in np.unique(features):
-        ranges, column = np.flatnonzero(features == feature), values[:, feature]
+        ranges = np.flatnonzero(features == feature)
+        column = values[:, feature]
         # Complex numbers sort by real and then imaginary part, which makes this a search on two keys.
         hit = ranges[np.searchsorted(leaves[ranges] + 1j * lows[ranges], leaf_of_row + 1j * column, "right") - 1]
         rows = np.flatnonzero((leaves[hit] == leaf_of_row) & (lows[hit] <= column) & (column <= highs[hit]))
@@ -204,7 +212,8 @@ class SplitSearch:
     def _by_part(self, tally: pa.Table) -> tuple:
         """A tally's distinct parts, with their lowest and highest value and their class counts."""
         parts, index = np.unique(tally["part"].to_numpy(), return_inverse=True)
-        lows, highs = np.full(len(parts), np.inf), np.full(len(parts), -np.inf)
+        lows = np.full(len(parts), np.inf)
+        highs = np.full(len(parts), -np.inf)
         np.minimum.at(lows, index, tally["low"].to_numpy())
         np.maximum.at(highs, index, tally["high"].to_numpy())
         counts = np.zeros((len(parts), len(self._classes)))

@@ -58,7 +58,7 @@ class SparseRows(NamedTuple):
         return _sums_by(self.columns, entries, len(self.terms))
 
     def output_slices(self, outputs: int) -> list[slice]:
-        """Runs of outputs to work on together: many for a small block, and few enough for a large one to stay cached."""
+        """Runs of outputs to work on together, as long as their arrays still fit in the processor's cache."""
         step = max(_CELLS_AT_ONCE // (len(self.values) + self.size), 1)
         return [slice(first, first + step) for first in range(0, outputs, step)]
 
@@ -117,7 +117,9 @@ class HeldWeights:
     """Weights in this process's memory, fitted to cached ``Blocks`` or, inside a task, to one block."""
 
     def __init__(self, weights: np.ndarray, texts: Blocks | tuple):
-        self.state, self._texts, self._sums = {"weights": weights}, texts, None
+        self.state = {"weights": weights}
+        self._texts = texts
+        self._sums = None
 
     def sweep(self, summarise: Callable) -> np.ndarray:
         """See ``TermWeights``."""
@@ -163,7 +165,8 @@ class ShardedWeights:
         self._blocks = checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
         shards = spark.range(-(-terms // shard_terms)).groupBy("id")
         self._shards = checkpoint(shards.applyInArrow(started, "shard bigint, state binary"))
-        self._shard_terms, self._sums = shard_terms, local_table(spark, [], _SUMS)
+        self._shard_terms = shard_terms
+        self._sums = local_table(spark, [], _SUMS)
 
     def sweep(self, summarise: Callable) -> np.ndarray:
         """See ``TermWeights``. The totals travel as the sums of term -1."""
@@ -191,7 +194,8 @@ class ShardedWeights:
         shard_terms = self._shard_terms
 
         def change_shard(shard, entries):
-            state, slots = pickle.loads(shard["state"][0].as_py()), entries["slot"].to_numpy()
+            state = pickle.loads(shard["state"][0].as_py())
+            slots = entries["slot"].to_numpy()
             sums = np.zeros((slots.max(initial=-1) + 1, state["weights"].shape[1]))
             sums[slots, entries["term_index"].to_numpy() % shard_terms] = entries["value"].to_numpy()
             result = change(state, sums)

@@ -28,7 +28,8 @@ def tfidf_block(counts: pa.Array | pa.ChunkedArray, terms: pa.Array, idf: np.nda
 
 def best_in_block(vectors: SparseRows, weights: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's highest-scoring output, the first on ties, and that score."""
-    scores = np.concatenate([vectors.dot(weights[some]) for some in vectors.output_slices(len(weights))]) + offsets[:, None]
+    scores = np.concatenate([vectors.dot(weights[some]) for some in vectors.output_slices(len(weights))])
+    scores = scores + offsets[:, None]
     return scores.argmax(axis=0), scores.max(axis=0)
 
 
@@ -57,7 +58,8 @@ def with_best_output(texts: DataFrame, model: DataFrame, offsets: list[float]) -
 
 def _by_joins(texts: DataFrame, model: DataFrame, offsets: list[float]) -> DataFrame:
     numbered = checkpoint(texts.withColumn("_text", F.monotonically_increasing_id()))
-    products = weigh_terms(numbered, ["_text"], model).selectExpr("_text", "transform(weights, w -> w * weight) AS part")
+    weighted = weigh_terms(numbered, ["_text"], model)
+    products = weighted.selectExpr("_text", "transform(weights, w -> w * weight) AS part")
     parts = products.groupBy("_text").agg(F.collect_list("part").alias("_parts"))
     scores = F.aggregate("_parts", F.lit(offsets), lambda total, part: F.zip_with(total, part, lambda a, b: a + b))
     scored = numbered.join(parts, "_text", "left").withColumn("_scores", F.coalesce(scores, F.lit(offsets)))

@@ -86,7 +86,8 @@ class Tiling:
 
     def _destinations(self, y: np.ndarray, x: np.ndarray, radar: np.ndarray) -> Iterator[np.ndarray]:
         """Row numbers with the tile that each goes to: its own, and for radar also those whose rim it lies in."""
-        (tile_y, down), (tile_x, across) = np.divmod(y, self.side), np.divmod(x, self.side)
+        tile_y, down = np.divmod(y, self.side)
+        tile_x, across = np.divmod(x, self.side)
         found = [(np.arange(len(y)), tile_y, tile_x)]
         steps = [np.int32(at[radar] >= self.side - self.rim) - (at[radar] < self.rim) for at in (down, across)]
         for vertical, horizontal in ((1, 0), (0, 1), (1, 1)):
@@ -107,7 +108,9 @@ class Tiling:
                 if key != tile:
                     if tile:
                         yield tile, grid, seen
-                    tile, grid, seen = key, np.full(len(CHANNELS) * self.span**2, np.nan), np.zeros(self.span**2, bool)
+                    tile = key
+                    grid = np.full(len(CHANNELS) * self.span**2, np.nan)
+                    seen = np.zeros(self.span**2, bool)
                 grid[slots], seen[slots % self.span**2] = values, True
         if tile:
             yield tile, grid, seen
@@ -116,7 +119,8 @@ class Tiling:
         scene, tile_y, tile_x = tile
         inner = slice(self.rim, self.rim + self.side)
         y, x = np.nonzero(seen.reshape(self.span, self.span)[inner, inner])
-        places, layers = (y + self.rim) * self.span + x + self.rim, dict(zip(CHANNELS, grid.reshape(len(CHANNELS), -1)))
+        places = (y + self.rim) * self.span + x + self.rim
+        layers = dict(zip(CHANNELS, grid.reshape(len(CHANNELS), -1)))
         columns = [np.int32(y + tile_y * self.side), np.int32(x + tile_x * self.side)]
         for name in channels:
             values = self._medians(layers[name], places) if name == "radar" else layers[name][places]
@@ -128,11 +132,12 @@ class Tiling:
     def _medians(self, layer: np.ndarray, places: np.ndarray) -> np.ndarray:
         offsets = [down * self.span + across for down, across in product(range(-self.rim, self.rim + 1), repeat=2)]
         windows = np.sort(layer[places[:, None] + offsets])  # NaN sorts last
-        present, rows = np.count_nonzero(~np.isnan(windows), axis=1), np.arange(len(places))
+        present = np.count_nonzero(~np.isnan(windows), axis=1)
+        rows = np.arange(len(places))
         medians = (windows[rows, (present - 1) // 2] + windows[rows, present // 2]) / 2
         return np.where(np.isnan(layer[places]), np.nan, medians)
 
 
 def pixel_rows(tiles: DataFrame) -> DataFrame:
-    """One row per pixel of assembled tiles. Checkpoint the tiles rather than these rows: it is several times cheaper."""
+    """One row per pixel of assembled tiles. Tiles are several times cheaper to checkpoint than these rows."""
     return tiles.selectExpr(*(column for column in tiles.columns if column != "pixels"), "inline(pixels)")

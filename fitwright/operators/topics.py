@@ -78,7 +78,9 @@ def _move_back(state: dict, _) -> tuple:
 
 def _lloyd(model: TermWeights) -> tuple[float, np.ndarray, np.ndarray]:
     """Run rounds, and end on centroids that one more round was seen to improve by less than the tolerance."""
-    (lengths,), cost, sizes = model.update(_squared_lengths), np.inf, None
+    (lengths,) = model.update(_squared_lengths)
+    cost = np.inf
+    sizes = None
     for _ in range(MAX_ROUNDS):
         totals = model.sweep(partial(_round_sums, lengths=lengths))
         if cost - totals[-1] <= TOLERANCE * abs(totals[-1]):
@@ -119,7 +121,8 @@ def fit_topics(texts: DataFrame, text: str, count: int, seed: int = 42) -> Topic
     drawn = sparse_vectors(worded.orderBy("priority").limit(SEEDING_TEXTS), 0, vocabulary, "copies", "priority")
     drawn = drawn.toArrow().sort_by("priority")
     least = 1 / drawn["priority"][-1].as_py() if figures["worded"] > SEEDING_TEXTS else 0.0
-    sample, copies = SparseRows.of(drawn["vector"]), np.maximum(drawn["copies"].to_numpy(), least)
+    sample = SparseRows.of(drawn["vector"])
+    copies = np.maximum(drawn["copies"].to_numpy(), least)
     random = np.random.default_rng(seed)
     _, seeds = min((_fit_sample(sample, copies, count, random) for _ in range(_SEEDING_TRIES)), key=lambda fit: fit[0])
     seeded_terms = sample.terms

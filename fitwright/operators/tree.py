@@ -115,7 +115,8 @@ def fit_tree(rows: DataFrame, features: str, label: str, max_depth: int) -> Tree
     seeds = np.zeros(1, np.int64)
     if distinct <= min(MAX_COUNTED_ROWS, size / 2):
         counted = rows.groupBy("features", "label").count().toArrow()
-        labels, weights = counted["label"].to_numpy(), counted["count"].to_numpy()
+        labels = counted["label"].to_numpy()
+        weights = counted["count"].to_numpy()
         grown = grow(np.zeros(len(labels), int), matrix(counted["features"]), labels, weights, max_depth, seeds)
     else:
         with split_search(rows.selectExpr("*", "0 AS tree", "1 AS weight")) as search:
@@ -162,7 +163,9 @@ def _grow_bundle(
     rows: pa.Table, starts: np.ndarray, groups: list[str], max_depth: int, features_per_node: int | None
 ) -> pa.Table:
     trees = np.repeat(np.arange(len(starts)), np.diff(starts, append=rows.num_rows))
-    labels, weights, seeds = rows["label"].to_numpy(), rows["weight"].to_numpy(), rows["seed"].to_numpy()[starts]
+    labels = rows["label"].to_numpy()
+    weights = rows["weight"].to_numpy()
+    seeds = rows["seed"].to_numpy()[starts]
     grown = grow(trees, matrix(rows["features"]), labels, weights, max_depth, seeds, features_per_node)
     return pa.table({**{group: rows[group].take(starts[grown["tree"]]) for group in groups}, **_node_columns(grown)})
 

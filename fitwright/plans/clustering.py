@@ -38,7 +38,8 @@ def kmeans_cluster(
     width: int = POINT_WIDTH,
 ) -> DataFrame:
     """Find k-means clusters, report their centroids and label every point."""
-    clustering = fit_kmeans(read_usable_points(spark, tables, width), "features", ["point_id"], [clusters], seed)[clusters]
+    points = read_usable_points(spark, tables, width)
+    clustering = fit_kmeans(points, "features", ["point_id"], [clusters], seed)[clusters]
     if sum(clustering.members) < clusters:
         raise NotEnoughData(f"{clusters} clusters need as many usable points, but there are {sum(clustering.members)}.")
     with publishing(spark, output) as release:

@@ -179,7 +179,8 @@ def forest_predict(spark: SparkSession, tables: str, output: str | None = None,
 def flood_forest_per_scene(spark: SparkSession, tables: str, trees: int = 9, max_depth: int = 6) -> DataFrame:
     """Train a separate forest for every scene on a tenth of its labelled pixels, and score it on the others."""
     split = _split(_samples(*_archive_pixels(spark, tables)), "scene_id")
-    nodes = fit_forests_per_group(split.where("is_train"), ["scene_id"], PIXEL, FEATURES, "label", trees, max_depth, SEED)
+    training = split.where("is_train")
+    nodes = fit_forests_per_group(training, ["scene_id"], PIXEL, FEATURES, "label", trees, max_depth, SEED)
     classified = predict_per_group(split, checkpoint(nodes), ["scene_id"], FEATURES)
     counts = classified.groupBy("scene_id").agg(
         F.count("*").alias("samples"), F.count_if("is_train").alias("train_pixels"), *confusion(among="NOT is_train")
@@ -206,8 +207,9 @@ def flood_model_compare(spark: SparkSession, tables: str, tree_depth: int = 5) -
         F.coalesce(tree.prediction("features"), constant).alias("tree"),
         _logistic_prediction(training, constant).alias("logistic"),
     )
-    models = local_table(spark, [(None, name, None) for name in predictions.columns[1:]], "label int, model string, prediction int")
-    counts = confusion_counts(predictions.unpivot("label", None, "model", "prediction").union(models), ["model"])
+    # A row of nulls counts for nothing, but gives every model a result even if there is no pixel to test on.
+    predictions = predictions.union(local_table(spark, [[None] * 4], predictions.schema.toNullable().toDDL()))
+    counts = confusion_counts(predictions.unpivot("label", None, "model", "prediction"), ["model"])
     sizes = f"{figures['rows']}L AS train_pixels", f"{' + '.join(CONFUSION)} AS test_pixels"
     return with_scores(counts.selectExpr("model", *sizes, *CONFUSION))
 

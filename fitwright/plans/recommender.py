@@ -150,7 +150,9 @@ def _requesters_neighbours(spark: SparkSession, tables: str, neighbours: int) ->
 def corated_pairs(spark: SparkSession, tables: str, neighbours: int = 2) -> DataFrame:
     """Explain each requesting user's neighbours by the movies both rated, with the two ratings side by side."""
     shared = shared_ratings(*_requesters_neighbours(spark, tables, neighbours), "user_id", "neighbour_id")
-    return shared.selectExpr("user_id", "neighbour_id", "item_id AS movie_id", "rating", "other_rating AS neighbour_rating")
+    return shared.selectExpr(
+        "user_id", "neighbour_id", "item_id AS movie_id", "rating", "other_rating AS neighbour_rating"
+    )
 
 
 def unseen_liked_items(spark: SparkSession, tables: str, neighbours: int = 2) -> DataFrame:

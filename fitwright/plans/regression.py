@@ -186,7 +186,8 @@ def logreg_fit(
         model = descent.model
         with publishing(spark, output) as release:
             release.report("logistic", asdict(model))
-        names, values = [*model.features, "bias"], [*model.weights, model.bias]
+        names = [*model.features, "bias"]
+        values = [*model.weights, model.bias]
         parameters = zip(names, values, descent.first_gradient, descent.last_gradient)
     schema = "parameter string, weight double, first_gradient double, last_gradient double"
     return local_table(spark, parameters, schema)

@@ -139,7 +139,8 @@ def tree_depth_sweep(spark: SparkSession, tables: str, deepest: int = 8, cutoff:
         for leaf_id, is_train, passed, count in arrivals:
             if is_train == side:
                 ancestor = leaf_id >> max(leaf_id.bit_length() - 1 - depth, 0)
-                right, total = right + count * (labels[ancestor] == passed), total + count
+                right = right + count * (labels[ancestor] == passed)
+                total = total + count
         return right / total if total else None
 
     cuts = {depth: tree.cut(depth) for depth in range(1, deepest + 1) if tree.nodes}

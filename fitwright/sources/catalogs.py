@@ -19,7 +19,8 @@ def read_catalog_folder(spark: SparkSession, folder: str, manifest: DataFrame |
     """
     if manifest is None:
         number = F.regexp_extract("file_name", r"(\d+)\.json$", 1).try_cast("bigint")
-        files = list_folder(spark, folder, "*.json").withColumn("catalog_id", F.coalesce(number, F.xxhash64("file_name")))
+        catalog_id = F.coalesce(number, F.xxhash64("file_name"))
+        files = list_folder(spark, folder, "*.json").withColumn("catalog_id", catalog_id)
     else:
         files = read_listed_files(manifest, folder)
     return files.selectExpr("catalog_id", "file_name", "try_validate_utf8(string(content)) AS body")
@@ -73,9 +74,8 @@ def intent_rows(parsed: DataFrame, *kept: str) -> DataFrame:
     return (
         listed.selectExpr("catalog_id", *kept, "tags", "posexplode_outer(intents) AS (intent_pos, intent)")
         .where("intent_pos IS NOT NULL")
-        .selectExpr(
-            "catalog_id", *kept, "intent_pos", "intent.*", "array_position(tags, intent.tag) = intent_pos + 1 AS answers"
-        )
+        .withColumn("answers", F.expr("array_position(tags, intent.tag) = intent_pos + 1"))
+        .select("catalog_id", *kept, "intent_pos", "intent.*", "answers")
     )
 
 

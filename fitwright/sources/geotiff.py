@@ -11,10 +11,28 @@ from typing import NamedTuple
 import numpy as np
 
 # Tag numbers from the TIFF 6.0 and GeoTIFF 1.1 specifications, and GDAL's no-data tag.
-WIDTH, HEIGHT, BITS, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
-STRIP_OFFSETS, BANDS, STRIP_ROWS, STRIP_BYTES, PLANAR, PREDICTOR = 273, 277, 278, 279, 284, 317
-TILE_WIDTH, TILE_HEIGHT, TILE_OFFSETS, TILE_BYTES, SAMPLE_FORMAT = 322, 323, 324, 325, 339
-PIXEL_SCALE, TIE_POINT, TRANSFORM, GEO_KEYS, GEO_DOUBLES, GEO_TEXT = 33550, 33922, 34264, 34735, 34736, 34737
+WIDTH = 256
+HEIGHT = 257
+BITS = 258
+COMPRESSION = 259
+PHOTOMETRIC = 262
+STRIP_OFFSETS = 273
+BANDS = 277
+STRIP_ROWS = 278
+STRIP_BYTES = 279
+PLANAR = 284
+PREDICTOR = 317
+TILE_WIDTH = 322
+TILE_HEIGHT = 323
+TILE_OFFSETS = 324
+TILE_BYTES = 325
+SAMPLE_FORMAT = 339
+PIXEL_SCALE = 33550
+TIE_POINT = 33922
+TRANSFORM = 34264
+GEO_KEYS = 34735
+GEO_DOUBLES = 34736
+GEO_TEXT = 34737
 NO_DATA = 42113
 PROJECTED_SYSTEM_KEY = 3072
 
@@ -106,14 +124,23 @@ def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarr
         (value,) = set(tags[tag] if default is None else tags.get(tag, [default]))
         return value
 
-    height, width, bands, compression = only(HEIGHT), only(WIDTH), only(BANDS, 1), only(COMPRESSION, _UNCOMPRESSED)
+    height = only(HEIGHT)
+    width = only(WIDTH)
+    bands = only(BANDS, 1)
+    compression = only(COMPRESSION, _UNCOMPRESSED)
     if compression not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE) or only(PREDICTOR, 1) != 1 or only(BITS, 1) % 8:
         raise UnreadableTiff("unsupported compression, predictor or sample size")
     sample = np.dtype(f"{order}{_SAMPLE_KINDS[only(SAMPLE_FORMAT, 1)]}{only(BITS) // 8}")
     if TILE_OFFSETS in tags:
-        block_height, block_width, offsets, sizes = only(TILE_HEIGHT), only(TILE_WIDTH), TILE_OFFSETS, TILE_BYTES
+        block_height = only(TILE_HEIGHT)
+        block_width = only(TILE_WIDTH)
+        offsets = TILE_OFFSETS
+        sizes = TILE_BYTES
     else:
-        block_height, block_width, offsets, sizes = only(STRIP_ROWS, height), width, STRIP_OFFSETS, STRIP_BYTES
+        block_height = only(STRIP_ROWS, height)
+        block_width = width
+        offsets = STRIP_OFFSETS
+        sizes = STRIP_BYTES
     depth = 1 if only(PLANAR, 1) == 2 else bands
     grid = bands // depth, -(-height // block_height), -(-width // block_width)
     if min(grid) < 1 or min(len(tags[offsets]), len(tags[sizes])) < grid[0] * grid[1] * grid[2]:
@@ -159,6 +186,7 @@ def encode(cells: np.ndarray, georeferencing: dict[int, tuple], nodata: int) ->
     directory = struct.pack("<H", len(fields))
     for tag, (kind, values) in sorted(fields.items()):
         data = values.encode("latin-1") if kind == _TEXT else struct.pack(f"<{len(values)}{_FORMATS[kind]}", *values)
-        directory += struct.pack("<HHI4s", tag, kind, len(values), data if len(data) <= 4 else struct.pack("<I", append(data)))
+        value_or_pointer = data if len(data) <= 4 else struct.pack("<I", append(data))
+        directory += struct.pack("<HHI4s", tag, kind, len(values), value_or_pointer)
     output[:8] = struct.pack("<4sI", b"II*\0", append(directory + bytes(4)))
     return bytes(output)

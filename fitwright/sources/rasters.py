@@ -109,8 +109,8 @@ def read_cells(files: DataFrame) -> DataFrame:
     def strips(batches):
         for file, band, y, x, values in _band_strips(batches):
             file_id, scene_id, layer = (pa.repeat(file[name], len(y)) for name in ("file_id", "scene_id", "layer"))
-            columns = file_id, np.full(len(y), band, np.int32), y, x, scene_id, layer, pa.array(values, from_pandas=True)
-            yield pa.record_batch(list(columns), names)
+            bands = np.full(len(y), band, np.int32)
+            yield pa.record_batch([file_id, bands, y, x, scene_id, layer, pa.array(values, from_pandas=True)], names)
 
     def cells(batches):
         for bundle in bundles(strips(batches), _PIXELS_PER_BATCH):
@@ -125,7 +125,8 @@ def read_tiles(files: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) ->
     def strips(batches):
         for file, band, y, x, values in _band_strips(batches):
             for name in LAYER_CHANNELS[file["layer"]][band - 1 : band]:
-                scene, channel = np.full(len(y), file["scene_id"]), np.full(len(y), CHANNELS.index(name), np.int8)
+                scene = np.full(len(y), file["scene_id"])
+                channel = np.full(len(y), CHANNELS.index(name), np.int8)
                 yield pa.record_batch([scene, y, x, channel, values], ["scene_id", "y", "x", "channel", "value"])
 
     contents = files.select("scene_id", "layer", "content")

@@ -74,9 +74,10 @@ def chat_session_stream(
         history = checkpoint(turns.read(lambda rows: balanced_join(rows, touched, ["conv_id"], "left_semi")))
         sessions.upsert(_sessions(history), label)
 
-    messages = stream_table(spark, tables, "chat_messages").select("message_id", "conv_id", "turn", is_quit().alias("quit"))
     counts = (
-        messages.dropDuplicates(["message_id"])
+        stream_table(spark, tables, "chat_messages")
+        .select("message_id", "conv_id", "turn", is_quit().alias("quit"))
+        .dropDuplicates(["message_id"])
         .groupBy("conv_id", "turn")
         .agg(F.count("*").alias("messages"), F.bool_or("quit").alias("quits"))
     )

@@ -39,7 +39,8 @@ def exam_score_stream(
     """Score arriving students with the three models that ``save_exam_models`` saved at ``model``."""
     output = output or new_folder(spark)
     saved = latest_release(spark, model or own_model(spark, output, partial(save_exam_models, spark, tables)))
-    line, logistic = Line(**saved.read_json("line")), LogisticModel(**saved.read_json("logistic"))
+    line = Line(**saved.read_json("line"))
+    logistic = LogisticModel(**saved.read_json("logistic"))
     tree = Tree.from_json(saved.read_json("tree"))
     predictions = with_exam_features(stream_table(spark, tables, "exam_results")).select(
         "student_id",

@@ -65,7 +65,9 @@ def _map_changed_scenes(batch: DataFrame, label: str, forest: Forest, output: st
     with publishing(spark, f"{output}/maps", label) as release:
         write_maps(radar_outlines(ready), runs, release.folder)
 
-    counts = runs.groupBy("scene_id").agg(*map(F.expr, ("sum(bit_count(known)) AS mapped", "sum(bit_count(ones)) AS flooded")))
+    counts = runs.groupBy("scene_id").agg(
+        F.expr("sum(bit_count(known)) AS mapped"), F.expr("sum(bit_count(ones)) AS flooded")
+    )
     path = F.when(F.col("status") == "ok", F.concat(F.lit(release.path("scene_")), "scene_id", F.lit(".tif")))
     entries = scenes.select("scene_id", "radar_file_id", "optical_file_id", path.alias("path"))
     map_index(spark, output).upsert(entries.join(counts, "scene_id", "left").fillna(0, ["mapped", "flooded"]), label)
@@ -133,7 +135,9 @@ def flood_metrics_stream(
 
     optical, mask = (stream_table(spark, tables, name) for name in ("optical_pixels", "mask_pixels"))
     tiles = fragments_of(optical_cells(optical, [2, 4]), mask_cells(mask)).groupBy(*TILE)
-    counts = tiles.applyInPandasWithState(_count_completed, _COUNTS, "cells binary", "update", GroupStateTimeout.NoTimeout)
+    counts = tiles.applyInPandasWithState(
+        _count_completed, _COUNTS, "cells binary", "update", GroupStateTimeout.NoTimeout
+    )
     with narrow_arrow_rows(spark):
         run_batches(counts, figures.location, add_counts, poll_seconds)
     return figures.read()

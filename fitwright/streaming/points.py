@@ -62,12 +62,14 @@ def kmeans_fit_stream(
     size = _MICRO_CLUSTERS_PER_CLUSTER * clusters
 
     def absorb(batch: DataFrame, label: str) -> None:
-        parts = [_last_published(spark, location, "summary"), micro_clusters(batch, "features", ["point_id"], size, seed)]
+        arrived = micro_clusters(batch, "features", ["point_id"], size, seed)
+        parts = [_last_published(spark, location, "summary"), arrived]
         summary, centroids, seen = None, [], 0
         if any(parts):
             means, weights = map(np.concatenate, zip(*filter(None, parts)))
             means, weights = cluster_summary(means, weights, size, seed, tries=1)
-            summary, seen = (means.tolist(), weights.tolist()), round(weights.sum())
+            summary = (means.tolist(), weights.tolist())
+            seen = round(weights.sum())
             found = cluster_summary(means, weights, clusters, seed, _TRIES)[0]
             # With fewer distinct points than clusters, centroids repeat.
             centroids = np.resize(found, (clusters, width)).tolist() if seen >= clusters else []

@@ -30,7 +30,8 @@ def movie_recommend_stream(
     spark: SparkSession, tables: str, output: str | None = None, neighbours: int = 2, poll_seconds: int | None = None
 ) -> DataFrame:
     """Answer each arriving request once, from the ratings as they stand when the stream starts."""
-    matrix, titles = read_matrix(spark, tables), read_titles(spark, tables)
+    matrix = read_matrix(spark, tables)
+    titles = read_titles(spark, tables)
     requests = stream_table(spark, tables, "recommend_requests").select("request_id", "user_id")
     answer = partial(answer_requests, matrix=matrix, titles=titles, neighbours=neighbours)
     location = f"{output or new_folder(spark)}/answers"

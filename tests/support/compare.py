@@ -25,7 +25,8 @@ def _close(actual, expected, tolerance: float) -> bool:
 
 def assert_same(actual, expected, *key: str, tolerance: float = 1e-12) -> None:
     actual, expected = keyed(actual, *key), keyed(expected, *key)
-    missing, extra = expected.keys() - actual.keys(), actual.keys() - expected.keys()
+    missing = expected.keys() - actual.keys()
+    extra = actual.keys() - expected.keys()
     assert not missing and not extra, f"missing {list(missing)[:5]}, extra {list(extra)[:5]}"
     for name, wanted in expected.items():
         row = actual[name]

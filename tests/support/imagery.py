@@ -43,7 +43,8 @@ def features(scene: dict[str, dict]) -> np.ndarray:
     def scaled(layer):
         return (layer - np.nanmin(layer)) / (np.nanmax(layer) - np.nanmin(layer) or 1)
 
-    radar, optical = scene["radar"]["values"][0], scene["optical"]["values"]
+    radar = scene["radar"]["values"][0]
+    optical = scene["optical"]["values"]
     with warnings.catch_warnings(action="ignore"):
         medians = np.nanmedian(sliding_window_view(np.pad(radar, 1, constant_values=np.nan), (3, 3)), axis=(2, 3))
         index = np.where(optical[1] + optical[3] == 0, 0, (optical[1] - optical[3]) / (optical[1] + optical[3]))
@@ -54,9 +55,13 @@ def forest_voter(nodes: list):
     """The majority vote of saved forest nodes, as a function of one feature vector."""
     trees = {}
     for tree, node_id, feature, threshold, prediction in nodes:
-        trees.setdefault(tree, {})[node_id] = {"feature_index": feature, "threshold": threshold, "prediction": prediction}
+        trees.setdefault(tree, {})[node_id] = {
+            "feature_index": feature, "threshold": threshold, "prediction": prediction
+        }
     return lambda vector: int(2 * sum(leaf_of(tree, vector)["prediction"] for tree in trees.values()) > len(trees))
 
 
 def flood_cells(scene: dict[str, dict], vote) -> np.ndarray:
-    return np.array([[255 if np.isnan(pixel).any() else vote(pixel) for pixel in line] for line in features(scene).tolist()])
+    return np.array(
+        [[255 if np.isnan(pixel).any() else vote(pixel) for pixel in line] for line in features(scene).tolist()]
+    )

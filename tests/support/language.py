@@ -14,7 +14,10 @@ _WORD = r"[\p{L}\p{N}_]"
 
 def tokens(text: str | None) -> list[str]:
     pieces = regex.split(rf"(?<={_WORD})([nN]'[tT]|'(?:[sSdDmM]|[rRvV][eE]|[lL][lL]))(?!{_WORD})", text or "")
-    split = ([piece] if index % 2 else regex.findall(rf"{_WORD}+|\P{{White_Space}}", piece) for index, piece in enumerate(pieces))
+    split = (
+        [piece] if index % 2 else regex.findall(rf"{_WORD}+|\P{{White_Space}}", piece)
+        for index, piece in enumerate(pieces)
+    )
     return [token for group in split for token in group]
 
 
@@ -60,7 +63,9 @@ def parse(body: str | None) -> tuple[str, list[dict]]:
 
 
 def examples(catalogs: list[dict]) -> list[tuple[str, str]]:
-    return [(intent["tag"], text) for row in catalogs for intent in parse(row["body"])[1] for text in intent["patterns"]]
+    return [
+        (intent["tag"], text) for row in catalogs for intent in parse(row["body"])[1] for text in intent["patterns"]
+    ]
 
 
 def distinct_messages(tables) -> list[dict]:
@@ -92,7 +97,10 @@ class ExactClassifier:
         return np.logaddexp(0, -signs * self._forward(weights)).sum() + weights @ weights / 2
 
     def _features(self, text):
-        return [(self.columns[term], value) for term, value in (vector(text, self.vocabulary) | {"(intercept)": 1.0}).items()]
+        return [
+            (self.columns[term], value)
+            for term, value in (vector(text, self.vocabulary) | {"(intercept)": 1.0}).items()
+        ]
 
     def _forward(self, weights):
         return np.bincount(self._rows, weights[self._columns] * self._values)
@@ -111,6 +119,7 @@ class ExactClassifier:
             while (size := residual @ residual) > 1e-4 * start:
                 bent = self._backward(chance * (1 - chance) * self._forward(direction)) + direction
                 stride = size / (direction @ bent)
-                weights, residual = weights + stride * direction, residual - stride * bent
+                weights = weights + stride * direction
+                residual = residual - stride * bent
                 direction = residual + direction * (residual @ residual) / size
         raise AssertionError("the exact classifier did not converge")

@@ -27,7 +27,9 @@ def grouped(rows, name: str) -> dict:
 
 
 def line_steps(x: np.ndarray, y: np.ndarray, rate: float = 0.01, steps: int = 1000) -> list[dict]:
-    design, line, history = np.column_stack([x, np.ones(len(x))]), np.zeros(2), []
+    design = np.column_stack([x, np.ones(len(x))])
+    line = np.zeros(2)
+    history = []
     with np.errstate(all="ignore"):
         for step in range(steps):
             errors = design @ line - y
@@ -66,7 +68,8 @@ def all_splits(values: np.ndarray, labels: np.ndarray) -> list[tuple]:
     """(feature, threshold, gain, left rows) of every possible split, in order."""
     everyone, found = Counter(labels.tolist()), []
     for feature, column in enumerate(values.T):
-        ordered, left = sorted(zip(column.tolist(), labels.tolist())), Counter()
+        ordered = sorted(zip(column.tolist(), labels.tolist()))
+        left = Counter()
         for (value, label), (following, _) in zip(ordered, ordered[1:]):
             left[label] += 1
             if value < following:
@@ -111,8 +114,11 @@ def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def lloyd(points: np.ndarray, centroids: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray]:
     clusters = None
     for _ in range(rounds):
-        previous, clusters = clusters, squared_distances(points, centroids).argmin(axis=1)
-        centroids = np.array([points[clusters == k].mean(axis=0) if k in clusters else c for k, c in enumerate(centroids)])
+        previous = clusters
+        clusters = squared_distances(points, centroids).argmin(axis=1)
+        centroids = np.array(
+            [points[clusters == k].mean(axis=0) if k in clusters else c for k, c in enumerate(centroids)]
+        )
         if np.array_equal(previous, clusters):
             break
     return centroids, clusters

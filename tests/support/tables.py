@@ -58,22 +58,44 @@ def catalog(*intents: tuple) -> str:
 
 # All texts, catalogues and damaged files below are made up for the tests.
 ODD_TEXTS = [
-    None, "", " \t\n", "?!", "QUIT", "quit ", "can't won't n't DON'T a's's don't's o'clock it’s", "3.50 x_y",
-    "no break\u0085line end\x1cfile", "café ΟΔΟΣ İstanbul STRAẞE", "😀𝒜's 𝒜n't ab𝒜n't", "ies sses an'tn't",
+    None,
+    "",
+    " \t\n",
+    "?!",
+    "QUIT",
+    "quit ",
+    "can't won't n't DON'T a's's don't's o'clock it’s",
+    "3.50 x_y",
+    "no\N{NO-BREAK SPACE}break\x85line\N{LINE SEPARATOR}end\x1cfile",
+    "cafe\N{COMBINING ACUTE ACCENT} ΟΔΟΣ İstanbul STRAẞE",
+    "😀𝒜's 𝒜n't ab𝒜n't",
+    "ies sses an'tn't",
     "refund " * 3_000 + "zzzunknown",
 ]
 ODD_BODIES = [
-    None, "", "[]", "null", '{"intents": []} x', '{"intents": [NaN]}', "{'intents': []}", '{"Intents": []}',
-    '{"intents": []}', '{"intents": [null]}', catalog((7, [], [])), catalog(("a", "hi", [])), catalog(("a", [None], [])),
+    None,
+    "",
+    "[]",
+    "null",
+    '{"intents": []} x',
+    '{"intents": [NaN]}',
+    "{'intents': []}",
+    '{"Intents": []}',
+    '{"intents": []}',
+    '{"intents": [null]}',
+    catalog((7, [], [])),
+    catalog(("a", "hi", [])),
+    catalog(("a", [None], [])),
     '{"intents": 1, "intents": [{"tag": 2, "tag": "twice", "patterns": ["last key"], "responses": [], "more": 1}]}',
-    catalog(("Ünïcode 😀", [], ["never"]), ("￿", ["high tag"], []), ("", ODD_TEXTS[1:], ["a"]), ("", ["x"], ["b"])),
+    catalog(("😀", [], ["never"]), ("ｗｉｄｅ", ["high tag"], []), ("", ODD_TEXTS[1:], ["a"]), ("", ["x"], ["b"])),
     catalog(("wordless", ["", "?"], ["..."])),
 ]
 
 
 def _odd_rows() -> dict[str, list[tuple]]:
     radar = np.linspace(-20, -5, 20, dtype=np.float32).reshape(1, 4, 5)
-    optical, mask = np.arange(80, dtype=np.uint16).reshape(4, 4, 5), np.zeros((1, 4, 5), np.uint8)
+    optical = np.arange(80, dtype=np.uint16).reshape(4, 4, 5)
+    mask = np.zeros((1, 4, 5), np.uint8)
     files = [
         (-1, "radar", make_tiff(radar * nan)), (-1, "optical", make_tiff(optical)), (-1, "mask", make_tiff(mask)),
         (-2, "radar", make_tiff(radar, tags={})), (-2, "optical", make_tiff(optical * 0, nodata="0")),
@@ -83,7 +105,9 @@ def _odd_rows() -> dict[str, list[tuple]]:
     ]
     line = range(3)
     return {
-        "raster_files": [(-n, scene, layer, "same.tif", EARLY, data) for n, (scene, layer, data) in enumerate(files, 1)],
+        "raster_files": [
+            (-n, scene, layer, "same.tif", EARLY, data) for n, (scene, layer, data) in enumerate(files, 1)
+        ],
         "radar_pixels": [(-1, 0, x, -7.0) for x in line] * 2 + [(-2, 0, x, v) for x, v in enumerate([None, nan, -inf])],
         "optical_pixels": [(-1, band, 0, x, 0) for band in (1, 2, 3, 4) for x in line] + [(-3, 6, 0, 0, None)],
         "mask_pixels": [(-1, 0, x, 1) for x in line] * 2 + [(-4, 0, 0, None), (-4, 0, 1, 7)],

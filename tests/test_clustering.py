@@ -9,7 +9,15 @@ from fitwright.plans import clustering
 from fitwright.sources.releases import latest_release
 from fitwright.sources.tables import local_table
 from tests.support.compare import assert_same, keyed
-from tests.support.numbers import assert_good_clustering, columns, grouped, lloyd, squared_distances, typical_cost, usable
+from tests.support.numbers import (
+    assert_good_clustering,
+    columns,
+    grouped,
+    lloyd,
+    squared_distances,
+    typical_cost,
+    usable,
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +71,8 @@ def test_rounds_taken_from_a_small_border_are_exact(spark, monkeypatch, rounds):
 
 
 def test_sweep_is_about_as_good_as_repeated_fits(spark, tables, points):
-    vectors, found = np.array(list(points.values())), keyed(clustering.kmeans_k_sweep(spark, tables), "k")
+    vectors = np.array(list(points.values()))
+    found = keyed(clustering.kmeans_k_sweep(spark, tables), "k")
     assert found.keys() == set(range(1, 9))
     assert found[1]["cost"] == pytest.approx(squared_distances(vectors, vectors.mean(axis=0)[None]).sum(), rel=1e-9)
     for k, row in found.items():

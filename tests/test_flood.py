@@ -31,15 +31,20 @@ def best_single_threshold(values: np.ndarray, labels: np.ndarray) -> int:
 def test_files_become_maps_that_match_the_figures_and_beat_simple_rules(spark, tables, tmp_path, output):
     folder = as_folder(spark, tables, "raster_files", "file_id", "content", tmp_path)
     found = keyed(flood.flood_map(spark, output=output, **folder), "scene_id")
-    release, vote = latest_release(spark, output), imagery.forest_voter(flood.load_forest(spark, output).nodes)
+    release = latest_release(spark, output)
+    vote = imagery.forest_voter(flood.load_forest(spark, output).nodes)
     expected, everything, by_rule = [], [], 0
     for scene_id, scene in imagery.latest_files(tables.rows("raster_files")).items():
-        row = {"scene_id": scene_id, "status": imagery.status(scene), **dict.fromkeys(("mapped", "labelled", *scores([])))}
+        row = {
+            "scene_id": scene_id, "status": imagery.status(scene), **dict.fromkeys(("mapped", "labelled", *scores([])))
+        }
         if row["status"] == "ok":
-            written, cells = Path(release.path(f"maps/scene_{scene_id}.tif")).read_bytes(), imagery.flood_cells(scene, vote)
+            written = Path(release.path(f"maps/scene_{scene_id}.tif")).read_bytes()
+            cells = imagery.flood_cells(scene, vote)
             assert np.array_equal(read_byte_map(written)[0], cells)
             assert decode(written).georeferencing == scene["radar"]["image"].georeferencing
-            mask, optical = scene["mask"]["values"][0], scene["optical"]["values"]
+            mask = scene["mask"]["values"][0]
+            optical = scene["optical"]["values"]
             labelled = (cells != 255) & np.isin(mask, (0, 1))
             pairs = list(zip(mask[labelled], cells[labelled]))
             row |= {"mapped": (cells != 255).sum(), "labelled": len(pairs), **scores(pairs)}
@@ -48,12 +53,15 @@ def test_files_become_maps_that_match_the_figures_and_beat_simple_rules(spark, t
         expected.append(row)
     assert_same(found.values(), expected, "scene_id")
 
-    quality, statuses = release.read_json("quality"), Counter(row["status"] == "ok" for row in expected)
+    quality = release.read_json("quality")
+    statuses = Counter(row["status"] == "ok" for row in expected)
     assert quality["all"] == pytest.approx(scores(everything))
-    assert sum(quality["held_out"][name] for name in ("tp", "fp", "fn", "tn")) == len(everything) - len(everything) // 10
+    held_out = sum(quality["held_out"][name] for name in ("tp", "fp", "fn", "tn"))
+    assert held_out == len(everything) - len(everything) // 10
     commoner = max(Counter(label for label, _ in everything).values())
     assert quality["held_out"]["accuracy"] > max(by_rule, commoner) / len(everything)
-    assert (len(list(Path(release.path("maps")).iterdir())), release.read_table("rejected").count()) == (statuses[True], statuses[False])
+    assert len(list(Path(release.path("maps")).iterdir())) == statuses[True]
+    assert release.read_table("rejected").count() == statuses[False]
 
 
 def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(spark, tables, samples, output):
@@ -65,14 +73,23 @@ def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(
         children.update((tree, child, node["depth"] + 1) for child in links[:2] if child)
     assert children == Counter((*key, node["depth"]) for key, node in nodes.items() if node["depth"])
     assert sorted(tree for (tree, _), node in nodes.items() if not node["depth"]) == list(range(flood.TREES))
-    assert len({frozenset(node["threshold"] for node in tree) for tree in grouped(nodes.values(), "tree_id").values()}) > 1
+    trees = grouped(nodes.values(), "tree_id").values()
+    assert len({frozenset(node["threshold"] for node in tree) for tree in trees}) > 1
 
-    vote = imagery.forest_voter([(*key, n["feature_index"], n["threshold"], n["prediction"]) for key, n in nodes.items()])
-    values, labels = columns(samples, *FEATURES), columns(samples, "label")[:, 0]
-    assert (np.array([vote(vector) for vector in values.tolist()]) == labels).sum() > best_single_threshold(values, labels)
+    vote = imagery.forest_voter(
+        [(*key, n["feature_index"], n["threshold"], n["prediction"]) for key, n in nodes.items()]
+    )
+    values = columns(samples, *FEATURES)
+    labels = columns(samples, "label")[:, 0]
+    votes = np.array([vote(vector) for vector in values.tolist()])
+    assert (votes == labels).sum() > best_single_threshold(values, labels)
 
     sizes = tables.query("scene_statuses")
-    matching = {s["scene_id"] for s in sizes if (s["radar_height"], s["radar_width"]) == (s["optical_height"], s["optical_width"])}
+    matching = {
+        s["scene_id"]
+        for s in sizes
+        if (s["radar_height"], s["radar_width"]) == (s["optical_height"], s["optical_width"])
+    }
     expected = [
         {name: row[name] for name in ("scene_id", "y", "x")} | {"prediction": vote([row[name] for name in FEATURES])}
         for row in tables.query("pixel_features")
@@ -83,7 +100,8 @@ def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(
 
 def test_forests_per_scene_beat_guessing_on_held_out_pixels(spark, tables, samples, monkeypatch):
     monkeypatch.setattr(forest, "ROWS_PER_TILE", 1000)
-    found, scenes = keyed(flood.flood_forest_per_scene(spark, tables), "scene_id"), grouped(samples, "scene_id")
+    found = keyed(flood.flood_forest_per_scene(spark, tables), "scene_id")
+    scenes = grouped(samples, "scene_id")
     assert found.keys() == scenes.keys()
     right = guessed = 0
     for scene_id, rows in scenes.items():
@@ -91,7 +109,8 @@ def test_forests_per_scene_beat_guessing_on_held_out_pixels(spark, tables, sampl
         assert (row["samples"], row["train_pixels"]) == (len(rows), len(rows) // 10)
         if row["train_pixels"]:
             assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == len(rows) - row["train_pixels"]
-            right, guessed = right + row["tp"] + row["tn"], guessed + max(row["tp"] + row["fn"], row["tn"] + row["fp"])
+            right = right + row["tp"] + row["tn"]
+            guessed = guessed + max(row["tp"] + row["fn"], row["tn"] + row["fp"])
         else:
             assert all(row[name] is None for name in scores([]))
     assert right > 1.1 * guessed
@@ -108,14 +127,16 @@ def test_a_group_learns_only_from_its_own_rows(spark):
 
 def test_all_three_models_halve_the_errors_of_guessing(spark, tables, samples):
     found = keyed(flood.flood_model_compare(spark, tables), "model")
-    assert found.keys() == {"forest", "tree", "logistic"} and len({row["tp"] + row["fn"] for row in found.values()}) == 1
+    assert found.keys() == {"forest", "tree", "logistic"}
+    assert len({row["tp"] + row["fn"] for row in found.values()}) == 1
     for row in found.values():
         assert (row["train_pixels"], row["test_pixels"]) == (len(samples) // 10, len(samples) - len(samples) // 10)
         assert row["fp"] + row["fn"] <= min(row["tp"] + row["fn"], row["tn"] + row["fp"]) / 2
 
 
 def test_pixel_clusters_are_converged_and_numbered_from_the_wettest(spark, tables):
-    found, pixels = keyed(flood.flood_pixel_clusters(spark, tables), "scene_id", "y", "x"), tables.query("pixel_features")
+    found = keyed(flood.flood_pixel_clusters(spark, tables), "scene_id", "y", "x")
+    pixels = tables.query("pixel_features")
     rows = [found.pop((row["scene_id"], row["y"], row["x"])) for row in pixels]
     water_indexes = assert_good_clustering(columns(pixels, *FEATURES), rows, 3, fits=5)[:, 1].tolist()
     assert not found and water_indexes == sorted(water_indexes, reverse=True)

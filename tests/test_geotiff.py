@@ -32,7 +32,9 @@ def test_placement_is_read_and_moved_to_the_top_left_corner():
     assert decode(make_tiff(cells, tags={})).placement() == {}
 
 
-@pytest.mark.parametrize(("nodata", "missing"), [(None, [0, 1]), ("nan", [0, 1]), ("-9999.9", [0, 1, 2]), ("x", [0, 1])])
+@pytest.mark.parametrize(
+    ("nodata", "missing"), [(None, [0, 1]), ("nan", [0, 1]), ("-9999.9", [0, 1, 2]), ("x", [0, 1])]
+)
 def test_no_data_and_non_finite_cells_are_missing(nodata, missing):
     image = decode(make_tiff(np.array([[[np.nan, -np.inf, -9999.9, 0.1]]], np.float32), nodata=nodata))
     values = image.values(1, slice(None))

@@ -37,7 +37,8 @@ def all_intents(catalogs) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def classes(all_intents, catalogs) -> dict[str, dict]:
-    sizes, tags = Counter(tag for tag, _ in language.examples(catalogs)), sorted({row["tag"] for row in all_intents})
+    sizes = Counter(tag for tag, _ in language.examples(catalogs))
+    tags = sorted({row["tag"] for row in all_intents})
     return {tag: {"tag": tag, "class_index": index, "examples": sizes[tag]} for index, tag in enumerate(tags)}
 
 
@@ -68,7 +69,8 @@ def test_catalogues_are_checked_and_broken_ones_quarantined(spark, tables, catal
         status, listed = language.parse(row["body"])
         counts = {"intents": len(listed), "distinct_tags": len({intent["tag"] for intent in listed})}
         counts |= {name: sum(len(intent[name]) for intent in listed) for name in ("patterns", "responses")}
-        expected.append({"catalog_id": row["catalog_id"], "status": status} | (counts if status == "ok" else dict.fromkeys(counts)))
+        counts = counts if status == "ok" else dict.fromkeys(counts)
+        expected.append({"catalog_id": row["catalog_id"], "status": status, **counts})
     assert_same(intents.intent_catalog_check(spark, tables, output), expected, "catalog_id")
     quarantined = keyed(latest_release(spark, output).read_table("quarantine"), "catalog_id", "status")
     assert quarantined.keys() == {(row["catalog_id"], row["status"]) for row in expected if row["status"] != "ok"}
@@ -79,9 +81,13 @@ def test_folder_is_read_into_intents(spark, folder, all_intents):
 
 
 def test_patterns_and_tags_get_class_indexes_and_one_hot_labels(spark, tables, all_intents, classes):
-    labels = {tag: {"tag": tag, "class_index": row["class_index"], "one_hot": [int(other == tag) for other in classes]} for tag, row in classes.items()}
+    labels = {
+        tag: {"tag": tag, "class_index": row["class_index"], "one_hot": [int(other == tag) for other in classes]}
+        for tag, row in classes.items()
+    }
     expected = [
-        {"catalog_id": row["catalog_id"], "intent_pos": row["intent_pos"], "pattern_pos": at, "pattern": text} | labels[row["tag"]]
+        {"catalog_id": row["catalog_id"], "intent_pos": row["intent_pos"], "pattern_pos": at, "pattern": text}
+        | labels[row["tag"]]
         for row in all_intents
         for at, text in enumerate(row["patterns"])
     ]
@@ -91,7 +97,8 @@ def test_patterns_and_tags_get_class_indexes_and_one_hot_labels(spark, tables, a
 
 
 def test_a_model_trained_from_files_answers_messages(spark, tables, folder, catalogs, classes, exact, replies, output):
-    summary, examples = keyed(intents.intent_train(spark, output=output, **folder), "tag"), language.examples(catalogs)
+    summary = keyed(intents.intent_train(spark, output=output, **folder), "tag")
+    examples = language.examples(catalogs)
     assert summary.keys() == classes.keys()
     for tag, row in summary.items():
         own = [text for label, text in examples if label == tag]
@@ -105,10 +112,12 @@ def test_a_model_trained_from_files_answers_messages(spark, tables, folder, cata
     assert rejected == sum(language.parse(row["body"])[0] != "ok" for row in catalogs)
 
     answers = keyed(intents.intent_respond(spark, tables, model=output), "message_id")
-    predictions, messages = keyed(intents.intent_predict(spark, tables, output), "message_id"), language.distinct_messages(tables)
+    predictions = keyed(intents.intent_predict(spark, tables, output), "message_id")
+    messages = language.distinct_messages(tables)
     assert len(answers) == len(predictions) == len(messages)
     for message in messages:
-        answer, predicted = answers[message["message_id"]], predictions[message["message_id"]]
+        answer = answers[message["message_id"]]
+        predicted = predictions[message["message_id"]]
         assert predicted["tag"] in exact.acceptable(message["text"]) and answer["conv_id"] == message["conv_id"]
         assert predicted["score"] == pytest.approx(exact.scores(message["text"])[predicted["tag"]], abs=0.03)
         if (message["text"] or "").lower() == "quit":
@@ -139,8 +148,11 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model_and_scores(spa
     monkeypatch.setattr(term_weights, "SHARD_CELLS", 12)
     monkeypatch.setattr(text_scoring, "MAX_BROADCAST_BYTES", 0)
     random = np.random.default_rng(3)
-    examples = [("abc"[n % 3], " ".join(f"w{n % 3 * 3 + word}" for word in random.integers(0, 5, n % 4))) for n in range(40)]
-    exact, table = ExactClassifier(examples), local_table(spark, examples, "tag string, pattern string")
+    examples = [
+        ("abc"[n % 3], " ".join(f"w{n % 3 * 3 + word}" for word in random.integers(0, 5, n % 4))) for n in range(40)
+    ]
+    exact = ExactClassifier(examples)
+    table = local_table(spark, examples, "tag string, pattern string")
     classifier = train_classifier(training_examples(table))
     assert_optimal(classifier.coefficients(intents.INTERCEPT), exact)
     rows = classifier.predict(table.select("pattern", term_counts("pattern").alias("terms")), score="score").collect()
@@ -163,11 +175,13 @@ def test_reply_previews(spark, tables, all_intents, replies):
 
 
 def test_retraining_replaces_the_model_and_shows_the_changes(spark, tables, exact, exact_earlier, output):
-    found, messages = keyed(intents.intent_retrain(spark, tables, output), "message_id"), language.distinct_messages(tables)
+    found = keyed(intents.intent_retrain(spark, tables, output), "message_id")
+    messages = language.distinct_messages(tables)
     assert len(found) == len(messages)
     for message in messages:
         row = found[message["message_id"]]
-        assert row["old_tag"] in exact_earlier.acceptable(message["text"]) and row["new_tag"] in exact.acceptable(message["text"])
+        assert row["old_tag"] in exact_earlier.acceptable(message["text"])
+        assert row["new_tag"] in exact.acceptable(message["text"])
         assert row["changed"] == (row["old_tag"] != row["new_tag"])
     sizes = [IntentClassifier.load(release).terms.count() for release in releases(spark, output)]
     assert sizes == [len(exact_earlier.vocabulary), len(exact.vocabulary)]
@@ -176,14 +190,17 @@ def test_retraining_replaces_the_model_and_shows_the_changes(spark, tables, exac
 def test_each_bot_gets_its_own_optimal_model(spark, tables, catalogs, output, monkeypatch):
     monkeypatch.setattr("fitwright.operators.intents.MESSAGES_PER_TILE", 100)
     models = {row["catalog_id"]: ExactClassifier(own) for row in catalogs if (own := language.examples([row]))}
-    found, messages = keyed(intents.intent_train_per_catalog(spark, tables, output), "message_id"), language.distinct_messages(tables)
+    found = keyed(intents.intent_train_per_catalog(spark, tables, output), "message_id")
+    messages = language.distinct_messages(tables)
     assert len(found) == len(messages)
     for message in messages:
-        row, model = found[message["message_id"]], models.get(message["catalog_id"])
+        row = found[message["message_id"]]
+        model = models.get(message["catalog_id"])
         assert (row["catalog_id"], row["has_model"]) == (message["catalog_id"], model is not None)
         assert row["tag"] in (model.acceptable(message["text"], 0.02) if model else {None})
         assert row["score"] == (model and pytest.approx(model.scores(message["text"])[row["tag"]], abs=0.005))
-    assert keyed(latest_release(spark, output).read_table("models").select("catalog_id"), "catalog_id").keys() == models.keys()
+    saved = latest_release(spark, output).read_table("models").select("catalog_id")
+    assert keyed(saved, "catalog_id").keys() == models.keys()
 
 
 def test_held_out_patterns_are_scored_per_tag(spark, tables, catalogs, exact_earlier):
@@ -194,7 +211,8 @@ def test_held_out_patterns_are_scored_per_tag(spark, tables, catalogs, exact_ear
     assert found.keys() == trained.keys() | dict(later).keys()
     assert sum(row["predicted"] for row in found.values()) == len(later)
     for tag, row in found.items():
-        everyone, own = [tags for _, tags in verdicts], [tags for truth, tags in verdicts if truth == tag]
+        everyone = [tags for _, tags in verdicts]
+        own = [tags for truth, tags in verdicts if truth == tag]
         assert (row["train_examples"], row["test_examples"]) == (trained[tag], len(own))
         for column, winners in (("predicted", everyone), ("correct", own)):
             assert winners.count({tag}) <= row[column] <= sum(tag in tags for tags in winners)

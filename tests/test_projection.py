@@ -14,7 +14,8 @@ from tests.support.numbers import assert_good_clustering, columns, principal_axe
 def test_axes_projections_and_rebuilt_points(spark, tables, tmp_path):
     rows = tables.rows("feature_points")
     points = np.array([row["features"] for row in rows if usable(row["features"])])
-    (axes, variances), mean = principal_axes(points), points.mean(axis=0)
+    axes, variances = principal_axes(points)
+    mean = points.mean(axis=0)
     names = "component", "feature_index", "loading", "feature_mean", "variance", "variance_share"
     loadings = [
         dict(zip(names, (axis + 1, index, loading, mean[index], variances[axis], variances[axis] / variances.sum())))
@@ -33,18 +34,21 @@ def test_axes_projections_and_rebuilt_points(spark, tables, tmp_path):
     assert_same(projection.pca_transform(spark, tables, model), reduced, "point_id", tolerance=1e-9)
     assert_same(projection.pca_reduce(spark, tables, output), reduced, "point_id", tolerance=1e-9)
     assert_same(projection.pca_denoise(spark, tables), rebuilt, "point_id", "feature_index", tolerance=1e-9)
-    assert latest_release(spark, output).read_json("shape")["after"] == {"rows": len(rows), "usable_rows": len(points), "width": 2}
+    shape = latest_release(spark, output).read_json("shape")
+    assert shape["after"] == {"rows": len(rows), "usable_rows": len(points), "width": 2}
 
 
 def test_spectrum_and_map_of_the_embeddings(spark, tables):
     rows = [row for row in tables.rows("embeddings") if usable(row["embedding"], 64)]
     vectors = np.array([row["embedding"] for row in rows])
     axes, variances = principal_axes(vectors)
-    names, shares = ("component", "variance", "variance_share", "cumulative_share"), variances / variances.sum()
+    names = ("component", "variance", "variance_share", "cumulative_share")
+    shares = variances / variances.sum()
     spectrum = [dict(zip(names, values)) for values in zip(range(1, 65), variances, shares, shares.cumsum())]
     assert_same(projection.pca_variance_spectrum(spark, tables), spectrum, "component")
 
-    found, plane = keyed(projection.pca_kmeans(spark, tables), "vec_id"), (vectors - vectors.mean(axis=0)) @ axes[:2].T
+    found = keyed(projection.pca_kmeans(spark, tables), "vec_id")
+    plane = (vectors - vectors.mean(axis=0)) @ axes[:2].T
     mapped = [found.pop(row["vec_id"]) for row in rows]
     assert not found and columns(mapped, "pc1", "pc2") == pytest.approx(plane, abs=1e-9)
     assert_good_clustering(plane, mapped, 3)
@@ -54,7 +58,8 @@ def test_wide_vectors_far_from_the_origin_merge_accurately_in_a_tree(spark, monk
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     near = (np.random.default_rng(4).normal(size=(300, 70)) * np.arange(1, 71) * 64).round() / 64
     points = local_table(spark, enumerate((near + 1e9).tolist()), "id int, f array<double>").repartition(7)
-    model, (axes, variances) = PrincipalAxes.of(scatter(points, "f"), 1), principal_axes(near)
+    model = PrincipalAxes.of(scatter(points, "f"), 1)
+    axes, variances = principal_axes(near)
     assert model.variances == pytest.approx(variances[:1])
     found = [score for _, score in sorted(points.select("id", *model.scores("f")).collect())]
     assert found == pytest.approx((near - near.mean(axis=0)) @ axes[0], abs=1e-4)

@@ -1,12 +1,18 @@
+import random
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
+from statistics import median
 
 import numpy as np
 import pytest
 
 from fitwright.operators import sampling
+from fitwright.operators.pixels import FEATURE_CHANNELS, align, fragments_of, mask_cells, optical_cells, radar_cells
+from fitwright.operators.tiles import Tiling, pixel_rows
 from fitwright.plans import rasters
+from fitwright.plans.inputs import read_archive
 from fitwright.sources.pixel_store import PixelStore
 from fitwright.sources.releases import latest_release
 from fitwright.sources.tables import SCHEMAS, local_table
@@ -33,7 +39,12 @@ def folder(spark, tables, tmp_path_factory):
 def test_headers_of_a_folder(spark, folder, files):
     expected = []
     for file in files:
-        row = {"file_id": file["file_id"], "readable": False, **dict.fromkeys(("bands", "height", "width", "dtype", "nodata")), **PLACEMENT}
+        row = {
+            "file_id": file["file_id"],
+            "readable": False,
+            **dict.fromkeys(("bands", "height", "width", "dtype", "nodata")),
+            **PLACEMENT,
+        }
         if image := file["image"]:
             row |= dict(zip(("bands", "height", "width"), image.pixels.shape)) | image.placement()
             row |= {"readable": True, "dtype": image.pixels.dtype.name, "nodata": image.nodata}
@@ -55,14 +66,16 @@ def test_cells_of_a_folder_and_its_errors(spark, folder, files, output):
 
 
 def test_water_maps_are_written_and_described(spark, tables, files, output):
-    described, expected = keyed(rasters.raster_sink(spark, tables, output), "scene_id"), []
+    described = keyed(rasters.raster_sink(spark, tables, output), "scene_id")
+    expected = []
     maps = Path(latest_release(spark, output).path("maps"))
     for scene_id, scene in imagery.latest_files(files).items():
         if imagery.status(scene, ("radar", "optical")) == "ok":
             _, green, _, infrared, *_ = scene["optical"]["values"]
             cells = np.where(np.isnan(green + infrared), 255, green > infrared)
             assert np.array_equal(read_byte_map((maps / f"scene_{scene_id}.tif").read_bytes())[0], cells)
-            row = {"scene_id": scene_id, "height": len(cells), "width": len(cells.T)} | PLACEMENT | scene["radar"]["image"].placement()
+            row = {"scene_id": scene_id, "height": len(cells), "width": len(cells.T)}
+            row |= PLACEMENT | scene["radar"]["image"].placement()
             row |= {name: (cells == value).sum() for name, value in (("water", 1), ("dry", 0), ("missing", 255))}
             del row["pixel_height"]
             expected.append(row | {"water_position_sum": np.flatnonzero(cells == 1).sum()})
@@ -76,8 +89,9 @@ def test_store_holds_the_latest_readable_files(spark, tables, files, output):
         for file in scene.values():
             for band, cells in enumerate(file["values"], 1):
                 valid = cells[~np.isnan(cells)].tolist()
-                row = {name: file[name] for name in ("file_id", "scene_id", "layer")} | {"band": band, "cells": cells.size}
-                expected.append(row | {"valid_cells": len(valid), "min_value": min(valid, default=None), "max_value": max(valid, default=None)})
+                row = {name: file[name] for name in ("file_id", "scene_id", "layer")}
+                row |= {"band": band, "cells": cells.size, "valid_cells": len(valid)}
+                expected.append(row | {"min_value": min(valid, default=None), "max_value": max(valid, default=None)})
     assert_same(rasters.raster_store_upsert(spark, tables, output), expected, "scene_id", "layer", "band")
     assert PixelStore(spark, output).quarantine().count() == sum(not file["image"] for file in files)
 
@@ -85,7 +99,9 @@ def test_store_holds_the_latest_readable_files(spark, tables, files, output):
 def test_deliveries_can_be_repeated_and_reordered_across_a_snapshot(spark, output):
     old, new, broken = (
         local_table(spark, [(day, 1, "mask", "m.tif", EARLY + timedelta(day), content)], SCHEMAS["raster_files"])
-        for day, content in enumerate([make_tiff(np.zeros((1, 3, 3), np.uint8)), make_tiff(np.ones((1, 1, 1), np.uint8)), b"?"])
+        for day, content in enumerate(
+            [make_tiff(np.zeros((1, 3, 3), np.uint8)), make_tiff(np.ones((1, 1, 1), np.uint8)), b"?"]
+        )
     )
     store = PixelStore(spark, output, max_deliveries=2)
     for delivery in (new, broken, old, new):
@@ -95,16 +111,34 @@ def test_deliveries_can_be_repeated_and_reordered_across_a_snapshot(spark, outpu
 
 
 @pytest.mark.parametrize(("window", "centre", "corner"), [(1, 5, 1), (3, 5, 3), (5, 5, 5)])
-def test_median_window_shrinks_at_the_edges_and_takes_one_shuffle(spark, own_tables, window, centre, corner):
+def test_median_window_shrinks_at_the_edges(spark, own_tables, window, centre, corner):
     own_tables.add("radar_pixels", [(1, cell // 3, cell % 3, cell + 1.0) for cell in range(9)])
-    filtered = rasters.speckle_filter(spark, own_tables, window)
-    assert plan_of(filtered).count("Exchange") == 1
-    found = keyed(filtered, "y", "x")
+    found = keyed(rasters.speckle_filter(spark, own_tables, window), "y", "x")
     assert (len(found), found[1, 1]["filtered"], found[0, 0]["filtered"]) == (9, centre, corner)
 
 
+def test_filtering_and_aligning_all_layers_takes_one_shuffle(spark, tables):
+    radar, optical, mask = read_archive(spark, tables)
+    fragments = fragments_of(radar_cells(radar), optical_cells(optical), mask_cells(mask))
+    assert plan_of(Tiling().assemble(fragments, FEATURE_CHANNELS)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("window", "side"), [(3, 3), (3, 4), (5, 7)])
+def test_medians_reach_across_tile_borders(spark, window, side):
+    draw = random.Random(side)
+    values = {place: draw.random() for place in product(range(-9, 14), repeat=2) if draw.random() < 0.8}
+    rows = [(1, *place, value) for place, value in values.items()] * 2
+    cells = radar_cells(local_table(spark, draw.sample(rows, len(rows)), SCHEMAS["radar_pixels"]))
+    found = keyed(pixel_rows(align([cells], ["radar"], Tiling(window, side))), "y", "x")
+    steps = list(product(range(-(window // 2), window // 2 + 1), repeat=2))
+    assert found.keys() == values.keys()
+    for (y, x), row in found.items():
+        assert row["radar"] == median(filter(None, (values.get((y + down, x + across)) for down, across in steps)))
+
+
 def assert_exact_quotas(rows: list[dict], is_train) -> None:
-    sizes, places = Counter(row["label"] for row in rows), len(rows) // 10
+    sizes = Counter(row["label"] for row in rows)
+    places = len(rows) // 10
     quotas = Counter({label: places * size // len(rows) for label, size in sizes.items()})
     by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % len(rows)), label))
     quotas.update(by_remainder[: places - quotas.total()])

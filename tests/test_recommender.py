@@ -28,7 +28,9 @@ def distance(first: dict, second: dict) -> float:
 def all_pairs_neighbours(tastes: dict, count: int, must_overlap: bool = True) -> list[dict]:
     found = []
     for user, own in tastes.items():
-        others = (other for other in tastes if other != user and (own.keys() & tastes[other].keys() or not must_overlap))
+        others = (
+            other for other in tastes if other != user and (own.keys() & tastes[other].keys() or not must_overlap)
+        )
         for rank, (apart, other) in enumerate(sorted((distance(own, tastes[o]), o) for o in others)[:count], 1):
             shared = {"shared": len(own.keys() & tastes[other].keys())} if must_overlap else {}
             found.append({"user_id": user, "neighbour_rank": rank, "neighbour_id": other, "distance": apart} | shared)
@@ -40,11 +42,14 @@ def counted_votes(tastes: dict, neighbours: list[dict]) -> list[dict]:
     for user, voters in grouped(neighbours, "user_id").items():
         votes, first = Counter(), {}
         for voter in voters:
-            for item in {item for item, stars in tastes[voter["neighbour_id"]].items() if stars > 3} - set(tastes[user]):
+            liked = {item for item, stars in tastes[voter["neighbour_id"]].items() if stars > 3}
+            for item in liked - set(tastes[user]):
                 votes[item] += 1
                 first.setdefault(item, voter["neighbour_rank"])
         for place, item in enumerate(sorted(votes, key=lambda item: (-votes[item], first[item], item)), 1):
-            found.append({"user_id": user, "item_id": item, "votes": votes[item], "first_rank": first[item], "place": place})
+            found.append(
+                {"user_id": user, "item_id": item, "votes": votes[item], "first_rank": first[item], "place": place}
+            )
     return found
 
 
@@ -61,7 +66,10 @@ def lopsided() -> dict[int, dict[int, int]]:
     return {user: rated for user, rated in tastes.items() if rated} | {999: {500: 5}}
 
 
-@pytest.mark.parametrize(("must_overlap", "skip", "winner"), [(True, False, (1, 2)), (False, False, (1, 1)), (True, True, (1, 1)), (False, True, (2, 2))])
+@pytest.mark.parametrize(
+    ("must_overlap", "skip", "winner"),
+    [(True, False, (1, 2)), (False, False, (1, 1)), (True, True, (1, 1)), (False, True, (2, 2))],
+)
 def test_each_neighbour_rule_on_a_hand_worked_matrix(spark, must_overlap, skip, winner):
     tastes = {1: {0: 5, 1: 4}, 2: {0: 4, 1: 5}, 3: {2: 5, 3: 4}, 4: {2: 4, 3: 5}, 5: {0: 5}}
     matrix = as_matrix(spark, tastes)
@@ -85,9 +93,13 @@ def test_users_with_fewer_co_raters_than_asked_for_keep_those_they_have(spark):
 
 
 def test_approximate_search_reports_true_distances_and_misses_no_more_than_allowed(spark, lopsided):
-    found = keyed(nearest_neighbours(as_matrix(spark, lopsided, popular_above=20), 2, miss_share=0.1), "user_id", "neighbour_rank")
+    found = keyed(
+        nearest_neighbours(as_matrix(spark, lopsided, popular_above=20), 2, miss_share=0.1), "user_id", "neighbour_rank"
+    )
     exact = keyed(all_pairs_neighbours(lopsided, 2), "user_id", "neighbour_rank")
-    assert all(row["distance"] == distance(lopsided[row["user_id"]], lopsided[row["neighbour_id"]]) for row in found.values())
+    assert all(
+        row["distance"] == distance(lopsided[row["user_id"]], lopsided[row["neighbour_id"]]) for row in found.values()
+    )
     missed = {key[0] for key, row in exact.items() if found.get(key, {}).get("distance") != row["distance"]}
     assert len(missed) <= 0.1 * len({user for user, _ in exact})
 
@@ -118,7 +130,10 @@ def test_votes_of_prolific_neighbours_are_counted_exactly_without_broadcasts(spa
 def test_shelves_larger_than_a_tile_give_the_exact_neighbours(spark):
     draw = random.Random(3)
     shelves = {
-        shelf: {shelf * 1000 - 7 * n: {item: draw.randint(1, 5) for item in range(9) if draw.random() < 0.5} for n in range(size)}
+        shelf: {
+            shelf * 1000 - 7 * n: {item: draw.randint(1, 5) for item in range(9) if draw.random() < 0.5}
+            for n in range(size)
+        }
         for shelf, size in enumerate((130, 13, 2, 1))
     }
     members = [(user, shelf) for shelf, tastes in shelves.items() for user in tastes]
@@ -133,7 +148,8 @@ def test_merging_again_changes_nothing(spark, own_tables, output):
     own_tables.add("movie_ratings", log * 2)
     for _ in range(2):
         changes = keyed(recommender.ratings_merge(spark, own_tables, output), "user_id", "movie_id")
-        assert {key: row["change"] for key, row in changes.items()} == {(1, 1): "deleted", (1, 2): "updated", (2, 1): "inserted"}
+        kinds = {key: row["change"] for key, row in changes.items()}
+        assert kinds == {(1, 1): "deleted", (1, 2): "updated", (2, 1): "inserted"}
 
 
 def test_requests_are_answered_and_stored_even_without_any_ratings(spark, own_tables, output):

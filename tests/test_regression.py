@@ -7,7 +7,16 @@ from fitwright.plans import regression
 from fitwright.sources.releases import latest_release
 from fitwright.sources.tables import local_table
 from tests.support.compare import assert_same, keyed, scores
-from tests.support.numbers import chances, columns, finite, grouped, line_steps, logistic_gradient, logistic_steps, usable
+from tests.support.numbers import (
+    chances,
+    columns,
+    finite,
+    grouped,
+    line_steps,
+    logistic_gradient,
+    logistic_steps,
+    usable,
+)
 from tests.support.tables import EARLY
 
 HABITS = "hours_studied", "attended_review"
@@ -65,9 +74,11 @@ def test_line_trace_fit_and_predictions(spark, tables, students, scored, output)
 
     errors, pulls = [], []
     for course, rows in grouped(scored, "course_id").items():
-        residuals, sized = np.array([row["score"] - predicted(row) for row in rows]), {"course_id": course, "students": len(rows)}
+        residuals = np.array([row["score"] - predicted(row) for row in rows])
+        sized = {"course_id": course, "students": len(rows)}
         errors.append(sized | {"mse": (residuals**2).mean(), "mean_residual": residuals.mean()})
-        pulls.append(sized | {"grad_m": -2 * residuals @ columns(rows, "hours_studied")[:, 0] / len(rows), "grad_b": -2 * residuals.mean()})
+        hours = columns(rows, "hours_studied")[:, 0]
+        pulls.append(sized | {"grad_m": -2 * (hours * residuals).mean(), "grad_b": -2 * residuals.mean()})
     assert_same(regression.regression_mse(spark, tables), errors, "course_id", tolerance=1e-10)
     assert_same(regression.linreg_gradient(spark, tables), pulls, "course_id", tolerance=1e-10)
     mse = np.mean([(row["score"] - predicted(row)) ** 2 for row in scored])
@@ -120,7 +131,9 @@ def test_pass_model_classifies_students_and_draws_its_curve(spark, tables, stude
     for row in expected:
         row.update(outcome={1: "Pass", 0: "Fail"}.get(row["prediction"]), weight=parameters[0], bias=parameters[1])
     assert_same(regression.pass_logistic_classify(spark, tables), expected, "student_id")
-    curve = [{"grid_index": index, "hours": hours, **classified(hours)} for index, hours in enumerate(np.linspace(0, 6, 100))]
+    curve = [
+        {"grid_index": index, "hours": hours, **classified(hours)} for index, hours in enumerate(np.linspace(0, 6, 100))
+    ]
     assert_same(regression.logreg_curve(spark, tables), curve, "grid_index")
 
 
@@ -129,12 +142,17 @@ def test_model_of_both_habits_and_its_uses(spark, tables, students, output):
     names = "parameter", "weight", "first_gradient", "last_gradient"
     expected = [dict(zip(names, values)) for values in zip((*HABITS, "bias"), parameters, first, last)]
     assert_same(regression.logreg_fit(spark, tables, output), expected, "parameter")
-    assert logistic.LogisticModel(**latest_release(spark, output).read_json("logistic")).bias == pytest.approx(parameters[-1])
+    saved = logistic.LogisticModel(**latest_release(spark, output).read_json("logistic"))
+    assert saved.bias == pytest.approx(parameters[-1])
 
     known = [row for row in students if finite(*(row[name] for name in HABITS))]
     chance = dict(zip((row["student_id"] for row in known), chances(columns(known, *HABITS), parameters)))
     odds = [
-        {"student_id": row["student_id"], "probability": (p := chance.get(row["student_id"])), "log_odds": p and np.log(p / (1 - p))}
+        {
+            "student_id": row["student_id"],
+            "probability": (p := chance.get(row["student_id"])),
+            "log_odds": p and np.log(p / (1 - p)),
+        }
         for row in students
     ]
     assert_same(regression.sigmoid_score(spark, tables), odds, "student_id", tolerance=1e-6)
@@ -148,7 +166,13 @@ def test_model_of_both_habits_and_its_uses(spark, tables, students, output):
     for course, rows in grouped(graded(students, HABITS), "course_id").items():
         checks.append({"course_id": course} | scores((row["passed"], chance[row["student_id"]] >= 0.5) for row in rows))
         gradient = logistic_gradient(columns(rows, *HABITS), columns(rows, "passed")[:, 0], parameters)
-        pulls.append({"course_id": course, "students": len(rows), **dict(zip(("grad_hours", "grad_review", "grad_bias"), gradient))})
+        pulls.append(
+            {
+                "course_id": course,
+                "students": len(rows),
+                **dict(zip(("grad_hours", "grad_review", "grad_bias"), gradient)),
+            }
+        )
     assert_same(regression.logreg_classify(spark, tables), checks, "course_id")
     assert_same(regression.logreg_gradient(spark, tables), pulls, "course_id")
 
@@ -199,7 +223,8 @@ def test_a_group_too_large_for_a_task_is_fitted_by_passes(spark, monkeypatch, co
 def test_converged_fit_has_no_gradient_left(spark, tables):
     points = [row for row in tables.rows("feature_points") if usable(row["features"]) and (row["label"] or 0) >= 0]
     points = [row for row in points if row["label"] is not None]
-    inputs, labels = np.array([row["features"] for row in points]), np.array([row["label"] == 1 for row in points])
+    inputs = np.array([row["features"] for row in points])
+    labels = np.array([row["label"] == 1 for row in points])
     fit = keyed(regression.logreg_converged(spark, tables), "feature_index")
     parameters = np.array([fit[index]["weight"] for index in (*range(8), -1)])
     chance = chances(inputs, parameters)
@@ -219,6 +244,13 @@ def test_without_usable_rows_jobs_stop_or_return_nothing(spark, own_tables):
     for job in (regression.score_line_predict, regression.pass_logistic_classify):
         with pytest.raises(NotEnoughData):
             job(spark, own_tables)
-    for job in (regression.linreg_trace, regression.linreg_rate_sweep, regression.regression_mse, regression.logreg_fit, regression.logreg_curve, regression.logreg_fit_per_course):
+    for job in (
+        regression.linreg_trace,
+        regression.linreg_rate_sweep,
+        regression.regression_mse,
+        regression.logreg_fit,
+        regression.logreg_curve,
+        regression.logreg_fit_per_course,
+    ):
         assert job(spark, own_tables).isEmpty()
     assert regression.linreg_least_squares(spark, own_tables).collect() == [(0, None, None, None, None)]

@@ -50,7 +50,9 @@ def run_stream(spark, tables, own_tables, output):
     ids=["ratings", "requests", "sessions", "lines", "flood figures"],
 )
 def test_stream_ends_with_what_its_sql_states(run_stream, tables, job, streamed, static, sql, key):
-    assert_same(run_stream(job, *streamed.split(), static=static.split()), tables.query(sql), *key.split(), tolerance=1e-9)
+    assert_same(
+        run_stream(job, *streamed.split(), static=static.split()), tables.query(sql), *key.split(), tolerance=1e-9
+    )
 
 
 def test_replies_equal_the_batch_job(spark, tables, run_stream, output):
@@ -60,7 +62,11 @@ def test_replies_equal_the_batch_job(spark, tables, run_stream, output):
 
 def test_document_frequencies(tables, run_stream):
     known = language.frequencies([text for _, text in language.examples(tables.rows("intent_catalogs"))])
-    assert_same(run_stream(chat.tfidf_fit_stream, "intent_catalogs"), [{"term": term} | row for term, row in known.items()], "term")
+    assert_same(
+        run_stream(chat.tfidf_fit_stream, "intent_catalogs"),
+        [{"term": term} | row for term, row in known.items()],
+        "term",
+    )
 
 
 def test_exam_scores_equal_the_three_batch_jobs(spark, tables, run_stream, tmp_path):
@@ -92,7 +98,9 @@ def test_axes_equal_the_batch_job(spark, tables, run_stream):
 
 
 def test_centroids_are_good_even_if_clusters_arrive_one_after_another(tables, run_stream):
-    rows = run_stream(points.kmeans_fit_stream, "feature_points", order=lambda row: usable(row["features"]) and row["features"][0])
+    rows = run_stream(
+        points.kmeans_fit_stream, "feature_points", order=lambda row: usable(row["features"]) and row["features"][0]
+    )
     vectors = np.array([row["features"] for row in tables.rows("feature_points") if usable(row["features"])])
     found = keyed(rows, "cluster", "feature_index")
     centroids = np.array([found[key]["coordinate"] for key in np.ndindex(3, 8)]).reshape(3, 8)
@@ -110,14 +118,16 @@ def test_scene_statuses(tables, run_stream):
 
 
 def test_streamed_maps_equal_the_forest_on_the_latest_files(spark, tables, run_stream, output):
-    found, expected = run_stream(imagery.flood_map_stream, "raster_files"), []
+    found = run_stream(imagery.flood_map_stream, "raster_files")
+    expected = []
     vote = scenes.forest_voter(flood.load_forest(spark, f"{output}/model").nodes)
     index = keyed(imagery.map_index(spark, output).read(), "scene_id")
     for scene_id, scene in scenes.latest_files(tables.rows("raster_files")).items():
         if scenes.status(scene, ("radar", "optical")) == "ok":
             cells = scenes.flood_cells(scene, vote)
             assert np.array_equal(read_byte_map(Path(index[scene_id]["path"]).read_bytes())[0], cells)
-            counts, files = Counter(cells.ravel()), {f"{layer}_file_id": scene[layer]["file_id"] for layer in ("radar", "optical")}
+            counts = Counter(cells.ravel())
+            files = {f"{layer}_file_id": scene[layer]["file_id"] for layer in ("radar", "optical")}
             expected.append({"scene_id": scene_id, **files, "mapped": counts[0] + counts[1], "flooded": counts[1]})
     assert_same(found, expected, "scene_id")
 
@@ -127,7 +137,10 @@ def test_a_newer_unreadable_file_withdraws_the_map(spark, tmp_path, output):
         release.write_json("forest", {"features": ["radar"], "nodes": [(0, 1, None, None, 1)]})
     layers = {"radar": np.ones((1, 2, 2), np.float32), "optical": np.ones((4, 2, 2), np.uint16)}
     arrivals = Tables(tmp_path / "100% new")
-    arrivals.add("raster_files", [(n, 7, layer, "f.tif", EARLY, make_tiff(cells)) for n, (layer, cells) in enumerate(layers.items())])
+    arrivals.add(
+        "raster_files",
+        [(n, 7, layer, "f.tif", EARLY, make_tiff(cells)) for n, (layer, cells) in enumerate(layers.items())],
+    )
     assert imagery.flood_map_stream(spark, arrivals, output, model).collect() == [(7, 0, 1, 4, 4)]
     arrivals.add("raster_files", [(2, 7, "radar", "f.tif", EARLY + timedelta(1), b"")])
     assert imagery.flood_map_stream(spark, arrivals, output, model).isEmpty()

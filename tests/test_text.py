@@ -29,13 +29,16 @@ def patterns(tables):
 def test_hand_worked_messages(spark, own_tables):
     # Made up for the test.
     own_tables.add("chat_messages", [(1, 1, 0, 1, EARLY, "Ponies aren't hopping!"), (2, 1, 1, 1, EARLY, "can't 3.50")])
-    assert sorted(text.text_normalize(spark, own_tables).collect()) == [(1, "poni ar n't hop", 4), (2, "ca n't 3 50", 4)]
+    normalized = sorted(text.text_normalize(spark, own_tables).collect())
+    assert normalized == [(1, "poni ar n't hop", 4), (2, "ca n't 3 50", 4)]
     split = sorted(text.text_tokenize(spark, own_tables).where("message_id = 2").collect())
     assert [row.token for row in split] == ["ca", "n't", "3", ".", "50"]
 
 
 def test_hand_worked_tfidf(spark):
-    texts = local_table(spark, [(1, "aa bb"), (2, "aa c")], "id int, text string").withColumn("terms", term_counts("text"))
+    texts = local_table(
+        spark, [(1, "aa bb"), (2, "aa c")], "id int, text string"
+    ).withColumn("terms", term_counts("text"))
     weights = keyed(weigh_terms(texts, ["id"], fit_vocabulary(texts, 2)), "id", "term")
     expected = {(1, "aa"): 0.579739, (1, "bb"): 0.814802, (2, "aa"): 1}
     assert {key: row["weight"] for key, row in weights.items()} == pytest.approx(expected, abs=1e-6)
@@ -44,7 +47,8 @@ def test_hand_worked_tfidf(spark):
 def test_tokens_and_normal_forms(spark, tables, messages):
     split, cleaned, normal = [], [], []
     for row in messages:
-        key, kept = {"message_id": row["message_id"]}, language.cleaned(row["text"])
+        key = {"message_id": row["message_id"]}
+        kept = language.cleaned(row["text"])
         split += [key | {"token_pos": at, "token": token} for at, token in enumerate(language.tokens(row["text"]))]
         cleaned.append(key | {"tokens": kept})
         normal.append(key | {"normalized": " ".join(map(stem, kept)), "tokens": len(kept)})
@@ -56,16 +60,23 @@ def test_tokens_and_normal_forms(spark, tables, messages):
 def test_stems_of_the_corpus_and_of_the_patterns(spark, tables, patterns):
     documents = [language.words(row["text"]) for row in tables.rows("documents")]
     uses, holders = (Counter(word for words in documents for word in listed(words)) for listed in (list, set))
-    dictionary = [{"word": word, "stem": stem(word), "occurrences": uses[word], "documents": holders[word]} for word in uses]
+    dictionary = [
+        {"word": word, "stem": stem(word), "occurrences": uses[word], "documents": holders[word]} for word in uses
+    ]
     assert_same(text.corpus_stem(spark, tables), dictionary, "word")
 
     stems = Counter(stem(token) for pattern in patterns for token in language.cleaned(pattern))
-    vocabulary = [{"stem": name, "stem_index": index, "occurrences": stems[name]} for index, name in enumerate(sorted(stems))]
+    vocabulary = [
+        {"stem": name, "stem_index": index, "occurrences": stems[name]} for index, name in enumerate(sorted(stems))
+    ]
     assert_same(text.stem_vocabulary(spark, tables), vocabulary, "stem")
 
 
 def test_vocabulary_is_saved_and_applied_to_messages(spark, tables, patterns, messages, output):
-    known = {term: row | {"term": term, "term_index": index} for index, (term, row) in enumerate(language.frequencies(patterns).items())}
+    known = {
+        term: row | {"term": term, "term_index": index}
+        for index, (term, row) in enumerate(language.frequencies(patterns).items())
+    }
     assert_same(text.tfidf_fit(spark, tables, output), known.values(), "term")
     weights = [
         {"message_id": row["message_id"], "term": term, "term_index": known[term]["term_index"], "weight": weight}
@@ -79,7 +90,9 @@ def test_vocabulary_is_saved_and_applied_to_messages(spark, tables, patterns, me
 
 def test_corpus_weights_and_vocabulary_sizes(spark, tables):
     documents = tables.rows("documents")
-    known, weights, by_language = language.frequencies([row["text"] for row in documents]), [], {}
+    known = language.frequencies([row["text"] for row in documents])
+    weights = []
+    by_language = {}
     for row in documents:
         counts = language.terms(row["text"])
         by_language.setdefault("unknown" if row["lang"] is None else row["lang"], []).append(counts)
@@ -100,7 +113,12 @@ def test_unknown_terms(spark, tables, patterns, messages):
         for term, count in language.terms(row["text"]).items():
             uses.setdefault(term, []).append((row["conv_id"], count))
     expected = [
-        {"term": term, "occurrences": sum(count for _, count in seen), "messages": len(seen), "conversations": len(dict(seen))}
+        {
+            "term": term,
+            "occurrences": sum(count for _, count in seen),
+            "messages": len(seen),
+            "conversations": len(dict(seen)),
+        }
         for term, seen in uses.items()
         if term not in known
     ]
@@ -109,7 +127,8 @@ def test_unknown_terms(spark, tables, patterns, messages):
 
 def dense_vectors(texts: list) -> np.ndarray:
     known = language.frequencies(texts)
-    positions, vectors = {term: index for index, term in enumerate(known)}, np.zeros((len(texts), len(known)))
+    positions = {term: index for index, term in enumerate(known)}
+    vectors = np.zeros((len(texts), len(known)))
     for row, content in zip(vectors, texts):
         for term, weight in language.vector(content, known).items():
             row[positions[term]] = weight
@@ -118,7 +137,8 @@ def dense_vectors(texts: list) -> np.ndarray:
 
 def test_topics_are_converged_and_reported(spark, tables, messages, output):
     found = keyed(text.message_topic_clusters(spark, tables, output), "message_id")
-    rows, vectors = [found.pop(row["message_id"]) for row in messages], dense_vectors([row["text"] for row in messages])
+    rows = [found.pop(row["message_id"]) for row in messages]
+    vectors = dense_vectors([row["text"] for row in messages])
     assert not found and [row["cluster"] is not None for row in rows] == vectors.any(axis=1).tolist()
     clustered = [row for row in rows if row["sq_distance"] is not None]
     assert_good_clustering(vectors[vectors.any(axis=1)], clustered, 20, fits=3)

@@ -8,7 +8,18 @@ from fitwright.operators.tree import fit_tree, fit_trees_per_group
 from fitwright.plans import trees
 from fitwright.sources.tables import local_table
 from tests.support.compare import assert_same, keyed, scores
-from tests.support.numbers import all_splits, best_split, chances, columns, finite, grouped, leaf_of, logistic_steps, tree_nodes, usable
+from tests.support.numbers import (
+    all_splits,
+    best_split,
+    chances,
+    columns,
+    finite,
+    grouped,
+    leaf_of,
+    logistic_steps,
+    tree_nodes,
+    usable,
+)
 from tests.support.tables import CUTOFF
 
 HABITS = "hours_studied", "attended_review"
@@ -45,7 +56,8 @@ def labelled(tables):
 
 
 def test_hand_worked_tree_takes_the_lowest_tied_threshold_and_no_midpoints(spark):
-    failed, passed = [(2, 0), (3, 1), (4, 0), (1, 0), (2, 0), (3, 1), (5, 0)], [(5, 1), (6, 0), (7, 1), (8, 0), (9, 1), (10, 0), (4, 1)]
+    failed = [(2, 0), (3, 1), (4, 0), (1, 0), (2, 0), (3, 1), (5, 0)]
+    passed = [(5, 1), (6, 0), (7, 1), (8, 0), (9, 1), (10, 0), (4, 1)]
     rows = [(list(habits), label) for label, group in enumerate((failed, passed)) for habits in group]
     tree = fit_tree(local_table(spark, rows, "f array<double>, y int"), "f", "y", 3)
     splits = {node.node_id: (node.feature_index, node.threshold) for node in tree.nodes if node.threshold is not None}
@@ -59,7 +71,9 @@ def test_exam_tree_predicts_every_student(spark, tables, graded):
     for row in tables.rows("exam_results"):
         habits = [row[name] for name in HABITS]
         label = leaf_of(nodes, habits)["prediction"] if finite(*habits) else None
-        expected.append({"student_id": row["student_id"], "prediction": label, "outcome": {1: "Pass", 0: "Fail"}.get(label)})
+        expected.append(
+            {"student_id": row["student_id"], "prediction": label, "outcome": {1: "Pass", 0: "Fail"}.get(label)}
+        )
     assert_same(trees.exam_tree_classify(spark, tables), expected, "student_id")
 
 
@@ -68,7 +82,9 @@ def test_tree_on_continuous_features_is_exact_and_survives_saving(spark, tables,
     assert_same(trees.tree_fit(spark, tables, output), nodes.values(), "node_id")
     for row in tables.rows("feature_points"):
         leaf = leaf_of(nodes, row["features"]) if usable(row["features"]) else {}
-        expected.append({"point_id": row["point_id"], "leaf_id": leaf.get("node_id"), "prediction": leaf.get("prediction")})
+        expected.append(
+            {"point_id": row["point_id"], "leaf_id": leaf.get("node_id"), "prediction": leaf.get("prediction")}
+        )
     assert_same(trees.tree_predict(spark, tables, model=output), expected, "point_id")
 
 
@@ -77,7 +93,15 @@ def test_coarse_histograms_still_find_the_exact_tree_among_ties_and_extremes(spa
     monkeypatch.setattr(split_search, "RANGES_PER_PASS", 512)
     random = np.random.default_rng(7)
     noise = random.normal(size=600)
-    values = np.column_stack([noise.round(1), noise.round(1), np.full(600, 2.5), 1 + random.integers(0, 9, 600) * 2**-52, random.normal(size=600)])
+    values = np.column_stack(
+        [
+            noise.round(1),
+            noise.round(1),
+            np.full(600, 2.5),
+            1 + random.integers(0, 9, 600) * 2**-52,
+            random.normal(size=600),
+        ]
+    )
     values[:4, 4] = 1.7e308, -1.7e308, 5e-324, 0.0
     labels = (noise + random.normal(size=600) > 0) * 3 + (values[:, 3] > 1 + 2**-50) * (values[:, 4] > 0)
     tree = fit_tree(local_table(spark, zip(values.tolist(), labels), "f array<double>, y int"), "f", "y", 3)
@@ -95,7 +119,11 @@ def test_best_split_and_tree_of_each_course(spark, tables, graded):
     for course, rows in grouped(graded, "course_id").items():
         found = best_split(*arrays(rows))
         figures = (*found, len(rows) - found[3]) if found else [None] * 5
-        splits.append(dict(zip(("course_id", "feature_index", "threshold", "gain", "left_rows", "right_rows"), (course, *figures))))
+        splits.append(
+            dict(
+                zip(("course_id", "feature_index", "threshold", "gain", "left_rows", "right_rows"), (course, *figures))
+            )
+        )
         for node in tree_nodes(*arrays(rows), 3).values():
             nodes.append({"course_id": course} | {name: value for name, value in node.items() if name != "depth"})
     assert_same(trees.best_split(spark, tables), splits, "course_id")
@@ -105,13 +133,19 @@ def test_best_split_and_tree_of_each_course(spark, tables, graded):
 @pytest.mark.parametrize("features_per_node", [None, 2])
 def test_groups_too_large_for_a_task_get_the_same_trees(spark, monkeypatch, features_per_node):
     random = np.random.default_rng(8)
-    values, groups = random.normal(size=(900, 3)).round(2), random.choice(6, 900, p=[0.4, 0.25, 0.25, 0.05, 0.04, 0.01])
-    labels, weights = values.sum(axis=1) + random.normal(size=900) > groups / 3, random.integers(1, 4, 900)
-    rows = local_table(spark, zip(groups, values.tolist(), labels.astype(int), weights), "g int, f array<double>, y int, w int")
+    values = random.normal(size=(900, 3)).round(2)
+    groups = random.choice(6, 900, p=[0.4, 0.25, 0.25, 0.05, 0.04, 0.01])
+    labels = values.sum(axis=1) + random.normal(size=900) > groups / 3
+    weights = random.integers(1, 4, 900)
+    rows = local_table(
+        spark, zip(groups, values.tolist(), labels.astype(int), weights), "g int, f array<double>, y int, w int"
+    )
     in_tasks = keyed(fit_trees_per_group(rows, ["g"], "f", "y", 2, "w", features_per_node), "g", "node_id")
     monkeypatch.setattr(tree_operator, "MAX_TASK_ROWS", 100)
     monkeypatch.setattr(tree_operator, "_LARGE_GROUPS_AT_ONCE", 2)
-    assert_same(fit_trees_per_group(rows, ["g"], "f", "y", 2, "w", features_per_node), in_tasks.values(), "g", "node_id")
+    assert_same(
+        fit_trees_per_group(rows, ["g"], "f", "y", 2, "w", features_per_node), in_tasks.values(), "g", "node_id"
+    )
 
 
 def test_near_best_thresholds_report_true_figures_within_the_slack(spark, tables, labelled):
@@ -129,13 +163,18 @@ def test_depth_sweep_equals_growing_each_tree(spark, tables, periods):
     for depth in range(1, 9):
         nodes = tree_nodes(*periods[0], depth)
         train, test = ((predictions(nodes, values) == labels).mean() for values, labels in periods)
-        expected.append({"max_depth": depth, "leaves": (len(nodes) + 1) // 2, "train_accuracy": train, "test_accuracy": test})
+        expected.append(
+            {"max_depth": depth, "leaves": (len(nodes) + 1) // 2, "train_accuracy": train, "test_accuracy": test}
+        )
     assert_same(trees.tree_depth_sweep(spark, tables), expected, "max_depth")
 
 
 def test_tree_and_logistic_model_are_compared_on_later_students(spark, tables, periods):
     training, (values, labels) = periods
-    guesses = {"tree": predictions(tree_nodes(*training, 3), values), "logistic": chances(values, logistic_steps(*training)[0]) >= 0.5}
+    guesses = {
+        "tree": predictions(tree_nodes(*training, 3), values),
+        "logistic": chances(values, logistic_steps(*training)[0]) >= 0.5,
+    }
     expected = [{"model": model} | scores(zip(labels, guessed)) for model, guessed in guesses.items()]
     assert_same(trees.exam_model_compare(spark, tables), expected, "model")
 
@@ -144,6 +183,14 @@ def test_without_training_rows_jobs_stop_or_return_nothing(spark, own_tables):
     own_tables.add("exam_results", [(1, 1, 2.0, None, 50.0, 1, CUTOFF)]).add("feature_points", [(1, [1.0] * 8, -1)])
     with pytest.raises(NotEnoughData):
         trees.exam_tree_classify(spark, own_tables)
-    for job in (trees.tree_fit, trees.split_candidates, trees.best_split, trees.best_split_approx, trees.tree_fit_per_course, trees.tree_depth_sweep, trees.exam_model_compare):
+    for job in (
+        trees.tree_fit,
+        trees.split_candidates,
+        trees.best_split,
+        trees.best_split_approx,
+        trees.tree_fit_per_course,
+        trees.tree_depth_sweep,
+        trees.exam_model_compare,
+    ):
         assert job(spark, own_tables).isEmpty()
     assert trees.tree_predict(spark, own_tables).collect() == [(1, None, None)]
