@@ -13,10 +13,11 @@ from fitwright.errors import NotEnoughData
 from fitwright.functions.text import term_counts
 from fitwright.operators.blocks import map_small_groups
 from fitwright.operators.joins import balanced_join, cogroup_in_tiles, shuffle_width, sized
-from fitwright.operators.one_vs_rest import fit_one_vs_rest
+from fitwright.operators.one_vs_rest import fit_one_vs_rest, terms_to_decorrelate
+from fitwright.operators.ranking import with_position
 from fitwright.operators.term_weights import HeldWeights, fitting_weights, sparse_vectors
 from fitwright.operators.text_scoring import best_in_block, tfidf_block, with_best_output
-from fitwright.operators.tfidf import fit_vocabulary
+from fitwright.operators.tfidf import document_frequencies
 from fitwright.sources.releases import Release
 from fitwright.sources.tables import local_table
 from fitwright.workspace import checkpoint
@@ -28,7 +29,7 @@ SMALL_MODEL_TOLERANCE = 0.002
 MAX_TAGS = 100_000
 MESSAGES_PER_TILE = 50_000
 
-_TERMS = "term string, term_index bigint, df bigint, idf double, weights array<double>"
+_TERMS = "term string, df bigint, idf double, weights array<double>"
 _SMALL_MODELS = (
     "catalog_id bigint, tags array<string>, intercepts array<double>, terms array<string>, idf array<double>,"
     " weights array<double>"
@@ -104,15 +105,17 @@ def train_classifier(examples: DataFrame) -> IntentClassifier:
         raise NotEnoughData(f"A classifier needs two tags with examples, but there are {len(sizes)}.")
 
     texts = examples.where("copies > 0")
-    vocabulary = sized(fit_vocabulary(texts, sum(sizes.values()), "copies"))
+    frequencies = document_frequencies(texts, sum(sizes.values()), "copies")
+    vocabulary = sized(with_position(frequencies, [F.desc("df"), "term"], "term_index"))
     labelled = texts.withColumn("label", F.array_position(F.lit(list(sizes)), F.col("tag")) - 1)
     vectors = sparse_vectors(labelled, sum(distinct for _, _, distinct in found), vocabulary, "label", "copies")
-    classes = len(sizes)
+    classes, class_sizes = len(sizes), np.array(list(sizes.values()))
+    frequent = terms_to_decorrelate(vocabulary.rows, class_sizes)
     with fitting_weights(vectors, vocabulary.rows, classes, lambda terms: np.zeros((classes, len(terms)))) as model:
-        intercepts = dict(zip(sizes, fit_one_vs_rest(model, np.array(list(sizes.values())), TOLERANCE).tolist()))
+        intercepts = dict(zip(sizes, fit_one_vs_rest(model, class_sizes, TOLERANCE, frequent).tolist()))
         terms = balanced_join(model.table(spark), vocabulary, ["term_index"])
     tags = [Tag(tag, index, copies, intercepts.get(tag)) for index, (tag, copies, _) in enumerate(found)]
-    return IntentClassifier(tags, terms.select("term", "term_index", "df", "idf", "weights"))
+    return IntentClassifier(tags, terms.select("term", "df", "idf", "weights"))
 
 
 def train_per_catalog(patterns: DataFrame) -> DataFrame:

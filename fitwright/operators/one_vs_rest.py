@@ -2,8 +2,10 @@
 
 Each class minimises its summed log loss plus half its summed squared weights, the intercept included. The method
 is L-BFGS in the compact form of Byrd, Nocedal and Schnabel (1994), in which a step needs only a few inner products
-from each range of terms, so the weights never have to be in one place. Centring and scaling every term by the
-current curvature more than halves the number of passes.
+from each range of terms, so the weights never have to be in one place.
+
+Passes are what costs, and plain L-BFGS needs ever more of them as the data grow. So every term is centred and scaled
+by the current curvature, and the most frequent terms, which come in stock phrases, are also decorrelated.
 """
 
 import logging
@@ -18,27 +20,87 @@ log = logging.getLogger(__name__)
 
 _MEMORY = 6
 _MAX_PASSES = 2_000
+# Adding this share of a weight's slope to its curvature keeps a step short where the loss is almost straight.
+_DAMPING = 0.2
+_FIRST_STRIDE = 0.3
+# Correlations are measured every few passes, between so many terms and for so many cells at most.
+_CORRELATE_EVERY = 5
+_MAX_CORRELATED_TERMS = 384
+_MAX_CORRELATION_CELLS = 2**22
+# Longer texts are left out of that measurement, which affects the number of passes but not where they lead.
+_MAX_PHRASE_TERMS = 32
+
+
+def _pair_sums(vectors: SparseRows, curvatures: np.ndarray, head: int) -> np.ndarray:
+    """Per class, the lower triangle of the curvature between the first ``head`` terms and, last, the intercept."""
+    terms = vectors.terms[vectors.columns]
+    short = np.bincount(vectors.rows[terms < head], minlength=vectors.size) <= _MAX_PHRASE_TERMS
+    kept = (terms < head) & short[vectors.rows]
+    texts = np.flatnonzero(short)
+    rows = np.append(vectors.rows[kept], texts)
+    order = np.argsort(rows, kind="stable")
+    terms = np.append(terms[kept], np.full(len(texts), head))[order]
+    values = np.append(vectors.values[kept], np.ones(len(texts)))[order]
+    rows = rows[order]
+
+    partners = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    second = np.repeat(np.arange(len(rows)), partners)
+    first = second - (np.arange(len(second)) - np.repeat(partners.cumsum() - partners, partners))
+    low = np.minimum(terms[first], terms[second])
+    high = np.maximum(terms[first], terms[second])
+    cells = high * (high + 1) // 2 + low
+    products = values[first] * values[second]
+    owners = rows[second]
+    return np.array([np.bincount(cells, own[owners] * products, (head + 1) * (head + 2) // 2) for own in curvatures])
 
 
 def _loss_sums(
-    vectors: SparseRows, weights: np.ndarray, labels: np.ndarray, copies: np.ndarray, intercepts: np.ndarray
+    vectors: SparseRows, weights: np.ndarray, labels: np.ndarray, copies: np.ndarray, intercepts: np.ndarray, head: int
 ) -> tuple:
-    """Per class: the loss, with the slope and curvature along the intercept; and per term its slope, its
-    curvature, and the curvature that it shares with the intercept."""
+    """What one block of texts adds to the objective's derivatives.
+
+    The totals are each class's loss, its slope and curvature along the intercept, and the pair sums if ``head`` is
+    positive. Per term there is its slope, its curvature, and the curvature that it shares with the intercept.
+    """
     totals = np.empty((3, len(weights)))
     sums = np.empty((3, *weights.shape))
+    curvatures = np.empty((len(weights), vectors.size))
     for classes in vectors.output_slices(len(weights)):
         signs = np.where(labels == np.arange(len(weights))[classes, None], 1.0, -1.0)
         margins = signs * (vectors.dot(weights[classes]) + intercepts[classes, None])
         losses = np.maximum(-margins, 0) + np.log1p(np.exp(-np.abs(margins)))
         misses = np.exp(-margins - losses)
         slopes = -copies * signs * misses
-        curvatures = copies * misses * (1 - misses)
-        shared = curvatures.take(vectors.rows, axis=1) * vectors.values
-        totals[:, classes] = (losses * copies).sum(axis=1), slopes.sum(axis=1), curvatures.sum(axis=1)
+        curvatures[classes] = copies * misses * (1 - misses)
+        shared = curvatures[classes].take(vectors.rows, axis=1) * vectors.values
+        totals[:, classes] = (losses * copies).sum(axis=1), slopes.sum(axis=1), curvatures[classes].sum(axis=1)
         entries = slopes.take(vectors.rows, axis=1) * vectors.values, shared * vectors.values, shared
         sums[:, classes] = [vectors.column_sums(entry) for entry in entries]
-    return totals.ravel(), np.concatenate(sums)
+    return np.append(totals, _pair_sums(vectors, curvatures, head) if head else ()), np.concatenate(sums)
+
+
+def _decorrelation(pair_sums: np.ndarray, head: int, variances: np.ndarray) -> np.ndarray:
+    """Per class, the inverse correlation matrix of the leading terms, whose centred curvatures are given."""
+    moments = np.zeros((len(variances), head + 1, head + 1))
+    high, low = np.tril_indices(head + 1)
+    moments[:, high, low] = moments[:, low, high] = pair_sums.reshape(len(variances), -1)
+    size, deviations = variances.shape[1], np.sqrt(variances)
+    covariances = moments[:, :size, :size] - moments[:, :size, -1:] * moments[:, -1:, :size] / (
+        1 + moments[:, -1:, -1:]
+    )
+    correlations = covariances / deviations[:, :, None] / deviations[:, None]
+    correlations[:, range(size), range(size)] = 1 + 1e-9
+    return np.linalg.inv(correlations)
+
+
+def _precondition(state: dict, vectors: np.ndarray, along_intercept: np.ndarray) -> np.ndarray:
+    """Apply the approximate inverse curvature to a range's part of some vectors, shaped (class, vector, term)."""
+    deviations = np.sqrt(state["curvature"])[:, None]
+    standard = (vectors - state["mean"][:, None] * along_intercept) / deviations
+    if "decorrelation" in state:
+        leading = slice(state["decorrelation"].shape[1])
+        standard[..., leading] = standard[..., leading] @ state["decorrelation"]
+    return standard / deviations
 
 
 def _basis(state: dict) -> np.ndarray:
@@ -46,42 +108,56 @@ def _basis(state: dict) -> np.ndarray:
     return np.stack([*state["changes"], state["gradient"]], axis=1)
 
 
-def _remember(state: dict, better: np.ndarray, **trial: np.ndarray) -> None:
+def _remember(state: dict, better: np.ndarray, gradient: np.ndarray, mean: np.ndarray, curvature: np.ndarray) -> None:
     """Learn from the weights just tried, and make them the new base point of the classes where they are better."""
-    trial["base"] = state["weights"]
+    damped = curvature + _DAMPING * np.abs(gradient)
+    trial = {"base": state["weights"], "gradient": gradient, "mean": mean, "curvature": damped}
     if "base" not in state:
         state.update(trial, steps=[], changes=[])
         return
     state["steps"] = [*state["steps"], trial["base"] - state["base"]][-_MEMORY:]
-    state["changes"] = [*state["changes"], trial["gradient"] - state["gradient"]][-_MEMORY:]
+    state["changes"] = [*state["changes"], gradient - state["gradient"]][-_MEMORY:]
     state.update({name: np.where(better[:, None], value, state[name]) for name, value in trial.items()})
 
 
 def _inner_products(state: dict, intercept_basis: np.ndarray) -> tuple:
+    """A range's share of the basis's products with the steps, with itself and with the means, and of the gradient's."""
     basis = _basis(state)
-    centred = basis - state["mean"][:, None] * intercept_basis
-    scaled = centred / state["curvature"][:, None]
+    scaled = _precondition(state, basis, intercept_basis)
     with_steps = np.array([np.einsum("ct,cvt->cv", step, basis) for step in state["steps"]])
+    with_means = np.einsum("ct,cvt->cv", state["mean"], scaled)
     return (
         with_steps.reshape(-1, *basis.shape[:2]).swapaxes(0, 1),
-        scaled @ centred.swapaxes(1, 2),
-        np.einsum("ct,cvt->cv", state["mean"], scaled),
+        scaled @ basis.swapaxes(1, 2) - with_means[..., None] * intercept_basis.swapaxes(1, 2),
+        with_means,
         np.square(state["gradient"]).sum(axis=1),
     )
 
 
-def _absorb(state: dict, sums: np.ndarray, better: np.ndarray, total: np.ndarray, intercept_basis: np.ndarray) -> tuple:
+def _absorb(
+    state: dict,
+    sums: np.ndarray,
+    better: np.ndarray,
+    intercept_curvature: np.ndarray,
+    intercept_basis: np.ndarray,
+    pair_sums: np.ndarray,
+    head: int,
+) -> tuple:
+    """Take a pass's sums into a range of terms, and return its inner products."""
     slope, curvature, shared = np.split(sums, 3)
-    mean = shared / total
-    _remember(state, better, gradient=slope + state["weights"], mean=mean, curvature=1 + curvature - mean * shared)
+    mean = shared / intercept_curvature
+    centred = 1 + curvature - mean * shared
+    if head and state["first_term"] == 0:
+        state["decorrelation"] = _decorrelation(pair_sums, head, centred[:, :head])
+    _remember(state, better, slope + state["weights"], mean, centred)
     return _inner_products(state, intercept_basis)
 
 
 def _direction(with_steps: np.ndarray, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The quasi-Newton step as factors of the remembered steps and of the scaled basis vectors."""
+    """The quasi-Newton step as factors of the remembered steps and of the preconditioned basis vectors."""
     classes, memory, _ = with_steps.shape
     if not memory:
-        return np.empty((classes, 0)), np.full((classes, 1), -0.3)
+        return np.empty((classes, 0)), np.full((classes, 1), -_FIRST_STRIDE)
     curvatures = np.diagonal(with_steps, axis1=1, axis2=2)
     # A class that has stopped moving has all-zero steps, which must not make its system singular.
     upper = np.triu(with_steps[:, :, :-1]) + np.eye(memory) * (curvatures <= 0)[:, None]
@@ -94,42 +170,51 @@ def _direction(with_steps: np.ndarray, scaled: np.ndarray) -> tuple[np.ndarray,
 
 def _move(state: dict, _, of_steps: np.ndarray, of_basis: np.ndarray, intercept_basis: np.ndarray) -> tuple:
     """Set the weights to try next, and return their summed squares."""
-    combined, along_intercept = (np.einsum("cv,cvt->ct", of_basis, basis) for basis in (_basis(state), intercept_basis))
-    weights = state["base"] + (combined - state["mean"] * along_intercept) / state["curvature"]
-    state["weights"] = weights + sum(factor[:, None] * step for factor, step in zip(of_steps.T, state["steps"]))
+    scaled = _precondition(state, of_basis[:, None] @ _basis(state), of_basis[:, None] @ intercept_basis)[:, 0]
+    along_steps = sum(factor[:, None] * step for factor, step in zip(of_steps.T, state["steps"]))
+    state["weights"] = state["base"] + scaled + along_steps
     return (np.square(state["weights"]).sum(axis=1),)
 
 
-def fit_one_vs_rest(model: TermWeights, class_sizes: np.ndarray, tolerance: float) -> np.ndarray:
+def terms_to_decorrelate(terms: int, class_sizes: np.ndarray) -> int:
+    """How many of the most frequent terms are worth decorrelating. It pays the more, the more examples there are."""
+    affordable = min(class_sizes.sum(), _MAX_CORRELATION_CELLS / len(class_sizes)) ** 0.5
+    return min(terms, _MAX_CORRELATED_TERMS, int(affordable))
+
+
+def fit_one_vs_rest(model: TermWeights, class_sizes: np.ndarray, tolerance: float, frequent: int = 0) -> np.ndarray:
     """Fit weights that start at zero, to texts with a ``label`` from 0 and ``copies``. Returns the intercepts.
 
-    The penalty makes the objective strongly convex, so a gradient no longer than ``tolerance`` proves that the
-    weights are no farther than that from the optimum.
+    The first ``frequent`` terms are decorrelated. The penalty makes the objective strongly convex, so a gradient no
+    longer than ``tolerance`` proves that the weights are no farther than that from the optimum.
     """
+    classes = len(class_sizes)
     intercept = {"weights": np.log(class_sizes / np.maximum(class_sizes.sum() - class_sizes, 1))[:, None]}
-    lowest = np.full(len(class_sizes), np.inf)
-    squares = 0.0
-    stride = 1.0
+    lowest, squares, stride = np.full(classes, np.inf), 0.0, 1.0
     for passes in range(1, _MAX_PASSES + 1):
         tried = intercept["weights"]
-        loss, slope, curvature = model.sweep(partial(_loss_sums, intercepts=tried[:, 0])).reshape(3, -1, 1)
+        head = frequent if passes % _CORRELATE_EVERY == 1 else 0
+        totals = model.sweep(partial(_loss_sums, intercepts=tried[:, 0], head=head))
+        loss, slope, curvature = totals[: 3 * classes].reshape(3, classes, 1)
         objective = loss[:, 0] + (squares + tried[:, 0] ** 2) / 2
         better = objective <= lowest * (1 + 1e-13)  # near the optimum, progress drowns in rounding
         lowest = np.where(better, objective, lowest)
         stride = np.where(better[:, None], 1.0, stride / 2)
 
-        _remember(intercept, better, gradient=slope + tried, mean=np.zeros_like(slope), curvature=1 + curvature)
+        _remember(intercept, better, slope + tried, np.zeros_like(slope), 1 + curvature)
         basis = _basis(intercept)
-        of_terms = model.update(partial(_absorb, better=better, total=1 + curvature, intercept_basis=basis))
-        with_steps, scaled, centring, gradient_squares = add_up(of_terms, _inner_products(intercept, basis))
+        absorb = partial(_absorb, better=better, intercept_curvature=1 + curvature, intercept_basis=basis)
+        of_terms = model.update(partial(absorb, pair_sums=totals[3 * classes :], head=head))
+        with_steps, scaled, with_means, gradient_squares = add_up(of_terms, _inner_products(intercept, basis))
 
         unfinished = (gradient_squares > tolerance**2) & (passes < _MAX_PASSES)
         of_steps, of_basis = (stride * unfinished[:, None] * factors for factors in _direction(with_steps, scaled))
         move = partial(_move, of_steps=of_steps, of_basis=of_basis, intercept_basis=basis)
-        (squares,), _ = model.update(move), move(intercept, None)
-        intercept["weights"] -= (centring * of_basis).sum(axis=1, keepdims=True)
+        (squares,) = model.update(move)
+        move(intercept, None)
+        intercept["weights"] -= (with_means * of_basis).sum(axis=1, keepdims=True)
         if not unfinished.any():
             break
-    if gradient_squares.max() > tolerance**2:
-        log.warning("After %d passes the weights may still be %.3g off.", passes, np.sqrt(gradient_squares.max()))
+    level = logging.WARNING if gradient_squares.max() > tolerance**2 else logging.DEBUG
+    log.log(level, "After %d passes the weights are within %.3g of the optimum.", passes, gradient_squares.max() ** 0.5)
     return intercept["weights"][:, 0]

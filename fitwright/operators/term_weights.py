@@ -79,7 +79,10 @@ def sparse_vectors(texts: DataFrame, size: int, vocabulary: Sized, *kept: str) -
 
 
 class TermWeights(Protocol):
-    """Weights that are being fitted. Their state is a dict of arrays whose last axis runs over terms."""
+    """Weights that are being fitted.
+
+    Each range of terms has a state: a dict with its ``first_term``, its ``weights`` and whatever the fit adds.
+    """
 
     def sweep(self, summarise: Callable) -> np.ndarray:
         """Sum ``summarise(vectors, weights, *other columns)`` over all blocks of texts.
@@ -99,10 +102,10 @@ def _pack(batch: pa.RecordBatch) -> tuple:
     return tuple(SparseRows.of(batch[0])), [column.to_numpy() for column in batch.columns[1:]]
 
 
-def _weight_rows(first_term: int, weights: np.ndarray) -> pa.RecordBatch:
-    outputs, terms = weights.shape
-    lists = lists_of(weights.T.ravel(), np.arange(terms) * outputs)
-    return pa.record_batch({"term_index": first_term + np.arange(terms), "weights": lists})
+def _weight_rows(state: dict) -> pa.RecordBatch:
+    outputs, terms = state["weights"].shape
+    lists = lists_of(state["weights"].T.ravel(), np.arange(terms) * outputs)
+    return pa.record_batch({"term_index": state["first_term"] + np.arange(terms), "weights": lists})
 
 
 def _merge_sums(first: tuple, second: tuple) -> tuple:
@@ -117,7 +120,7 @@ class HeldWeights:
     """Weights in this process's memory, fitted to cached ``Blocks`` or, inside a task, to one block."""
 
     def __init__(self, weights: np.ndarray, texts: Blocks | tuple):
-        self.state = {"weights": weights}
+        self.state = {"first_term": 0, "weights": weights}
         self._texts = texts
         self._sums = None
 
@@ -143,7 +146,7 @@ class HeldWeights:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """See ``TermWeights``."""
-        return spark.createDataFrame(pa.Table.from_batches([_weight_rows(0, self.state["weights"])]), _WEIGHTS)
+        return spark.createDataFrame(pa.Table.from_batches([_weight_rows(self.state)]), _WEIGHTS)
 
 
 class ShardedWeights:
@@ -157,7 +160,7 @@ class ShardedWeights:
 
         def started(key, _):
             first = key[0].as_py() * shard_terms
-            state = {"weights": start(np.arange(first, min(first + shard_terms, terms)))}
+            state = {"first_term": first, "weights": start(np.arange(first, min(first + shard_terms, terms)))}
             return pa.table({"shard": [key[0]], "state": [pickle.dumps(state)]})
 
         spark = vectors.sparkSession
@@ -178,7 +181,9 @@ class ShardedWeights:
             totals, sums = summarise(vectors, weights, *others)
             term = np.append(np.full(len(totals), -1), np.tile(vectors.terms, len(sums)))
             slot = np.append(np.arange(len(totals)), np.arange(len(sums)).repeat(len(vectors.terms)))
-            return pa.table({"term_index": term, "slot": slot.astype(np.int32), "value": np.append(totals, sums)})
+            value = np.append(totals, sums)
+            needed = (value != 0) | (term >= 0) | (slot == len(totals) - 1)
+            return pa.table({"term_index": term, "slot": slot.astype(np.int32), "value": value}).filter(needed)
 
         # A block of empty texts asks for term 0 all the same, to learn how many outputs there are.
         wanted = self._blocks.selectExpr("block_id", "explode(if(size(terms) > 0, terms, array(0L))) AS term_index")
@@ -187,7 +192,8 @@ class ShardedWeights:
         parts = paired.applyInArrow(summarise_block, _SUMS)
         summed = checkpoint(parts.groupBy("term_index", "slot").agg(F.sum("value").alias("value")))
         self._sums = summed.where("term_index >= 0")
-        return summed.where("term_index < 0").toArrow().sort_by("slot")["value"].to_numpy()
+        totals = summed.where("term_index < 0").toArrow()
+        return np.bincount(totals["slot"].to_numpy(), totals["value"].to_numpy())
 
     def update(self, change: Callable[[dict, np.ndarray], tuple]) -> tuple:
         """See ``TermWeights``."""
@@ -210,13 +216,11 @@ class ShardedWeights:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """See ``TermWeights``."""
-        shard_terms = self._shard_terms
 
         def unpacked(batches):
-            for shard in (row for batch in batches for row in batch.to_pylist()):
-                yield _weight_rows(shard["shard"] * shard_terms, pickle.loads(shard["state"])["weights"])
+            return (_weight_rows(pickle.loads(state.as_buffer())) for batch in batches for state in batch["state"])
 
-        return self._shards.select("shard", "state").mapInArrow(unpacked, _WEIGHTS)
+        return self._shards.select("state").mapInArrow(unpacked, _WEIGHTS)
 
 
 @contextmanager

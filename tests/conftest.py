@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The inputs are too small for the JVM's optimising compiler to pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Results must not depend on the session's zone, so the tests run far from UTC.
