@@ -23,7 +23,8 @@ from fitwright.functions.numeric import seeded_uniform
 from fitwright.operators.gini import link, walk
 from fitwright.operators.joins import cogroup_in_tiles
 from fitwright.operators.tree import fit_trees_per_group
-from fitwright.workspace import checkpoint, checkpoint_and_measure, task_count
+from fitwright.parallelism import task_count
+from fitwright.workspace import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 

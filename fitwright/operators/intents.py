@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from fitwright.errors import NotEnoughData
 from fitwright.functions.text import term_counts
 from fitwright.operators.blocks import map_small_groups
-from fitwright.operators.joins import balanced_join, cogroup_in_tiles, shuffle_width, sized
+from fitwright.operators.joins import balanced_join, cogroup_in_tiles, sized
 from fitwright.operators.one_vs_rest import fit_one_vs_rest, terms_to_decorrelate
 from fitwright.operators.ranking import with_position
 from fitwright.operators.term_weights import HeldWeights, fitting_weights, sparse_vectors
 from fitwright.operators.text_scoring import best_in_block, tfidf_block, with_best_output
 from fitwright.operators.tfidf import document_frequencies
+from fitwright.parallelism import shuffle_width
 from fitwright.sources.releases import Release
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint
+from fitwright.workspace import checkpoint, local_table
 
 # How far the weights may be from the optimum, in Euclidean distance: of the shared model, and of a single bot's.
 TOLERANCE = 0.02

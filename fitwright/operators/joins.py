@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fitwright.parallelism import shuffle_width
 from fitwright.workspace import checkpoint, checkpoint_and_measure
 
 # A key that would give one task more joined rows than this is divided between several.
@@ -21,7 +22,7 @@ _TILES = ["_left_tile", "_right_tile"]
 
 @dataclass(frozen=True)
 class Sized:
-    """A checkpointed table with measured upper bounds on its row count and its size in bytes."""
+    """A stored table with measured upper bounds on its row count and its size in bytes."""
 
     table: DataFrame
     rows: int
@@ -43,6 +44,8 @@ class Sized:
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
     if isinstance(kind, T.ArrayType):
         element = _bytes_sql("element", kind.elementType)
         return f"24L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
@@ -54,9 +57,10 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
     return "8L"
 
 
-def sized(table: DataFrame, **aggregates: Column) -> Sized:
-    """Checkpoint a table, measuring its size and any further aggregates (``figures``) on the way."""
-    stored, figures = checkpoint_and_measure(table, size=F.expr(f"sum({_bytes_sql('', table.schema)})"), **aggregates)
+def sized(table: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column) -> Sized:
+    """Store a table, measuring its size and any further aggregates (``figures``) on the way."""
+    size = F.expr(f"sum({_bytes_sql('', table.schema)})")
+    stored, figures = checkpoint_and_measure(table, store, size=size, **aggregates)
     return Sized(stored, figures.pop("rows"), figures.pop("size") or 0, figures)
 
 
@@ -75,14 +79,6 @@ def balanced_join(
     return _tiled_join(checkpoint(left) if costly_left else left, right.table, list(keys), how)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The partition count for a shuffle whose rows cause far more work than their size suggests.
-
-    Naming a count stops Spark from merging such partitions by size.
-    """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _rows_per_key(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
     """Both sides' row counts per ``_key``, and that hash of the keys, which lets a null key be tiled like any other."""
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))

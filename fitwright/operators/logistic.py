@@ -21,8 +21,8 @@ from fitwright.functions.numeric import is_finite, sigmoid, sql_double
 from fitwright.operators.blocks import Blocks, map_small_groups, matrix
 from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.pca import merge_scatters, scatter_of_block
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint, checkpoint_and_measure, task_count
+from fitwright.parallelism import task_count
+from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table
 
 log = logging.getLogger(__name__)
 

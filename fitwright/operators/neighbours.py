@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import group_starts, map_small_groups
-from fitwright.operators.joins import balanced_join, renamed, shuffle_width, sized
+from fitwright.operators.joins import balanced_join, renamed, sized
 from fitwright.operators.ranking import first_per_group
 from fitwright.operators.ratings import STARS, RatingMatrix
-from fitwright.workspace import checkpoint, task_count
+from fitwright.parallelism import shuffle_width, task_count
+from fitwright.workspace import checkpoint
 
 _DEPTH_PER_NEIGHBOUR = 4
 _DEPTH_GROWTH = 8

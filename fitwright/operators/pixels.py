@@ -1,6 +1,6 @@
 """Per-pixel features of radar and optical imagery."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from fitwright.operators.joins import balanced_join
 from fitwright.operators.tiles import CHANNELS, Tiling, pixel_rows
-from fitwright.workspace import checkpoint, narrow_arrow_rows
+from fitwright.parallelism import narrow_arrow_rows
+from fitwright.workspace import checkpoint
 
 PIXEL = ("scene_id", "y", "x")
 COLOURS = ("band1", "band2", "band3")
 FEATURES = ("radar", "ndwi", *COLOURS)
 GREEN, NEAR_INFRARED = "band2", "band4"
+# The optical band that each channel is read from by default: blue, green, red and near infrared.
+BANDS = {"band1": 1, "band2": 2, "band3": 3, "band4": 4}
+COLOUR_BANDS = {name: BANDS[name] for name in COLOURS}
+WATER_BANDS = {name: BANDS[name] for name in (GREEN, NEAR_INFRARED)}
 FEATURE_CHANNELS = ("radar", *COLOURS, NEAR_INFRARED, "flooded")
 TILING = Tiling()
 
@@ -27,11 +32,12 @@ def radar_cells(radar: DataFrame) -> DataFrame:
     return radar.selectExpr(*PIXEL, f"{CHANNELS.index('radar')} AS channel", "backscatter AS value")
 
 
-def optical_cells(optical: DataFrame, bands: Sequence[int] = (1, 2, 3, 4), all_pixels: bool = False) -> DataFrame:
-    """Some of the first four bands as cells. With ``all_pixels``, a row of any other band still makes a pixel."""
-    wanted = F.col("band").isin(*bands)
-    channel = F.when(wanted, F.col("band")).otherwise(CHANNELS.index("other")).alias("channel")
-    return (optical if all_pixels else optical.where(wanted)).select(*PIXEL, channel, F.expr("reflectance AS value"))
+def optical_cells(optical: DataFrame, bands: Mapping[str, int] = BANDS, all_pixels: bool = False) -> DataFrame:
+    """Cells of the bands that are given per channel. With ``all_pixels``, any other band's row still makes a pixel."""
+    cases = " ".join(f"WHEN {int(band)} THEN {CHANNELS.index(name)}" for name, band in bands.items())
+    rows = optical if all_pixels else optical.where(F.col("band").isin(*bands.values()))
+    channel = f"CASE band {cases} ELSE {CHANNELS.index('other')} END AS channel"
+    return rows.selectExpr(*PIXEL, channel, "reflectance AS value")
 
 
 def mask_cells(mask: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint
+from fitwright.workspace import checkpoint, local_table, write_interim
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -32,7 +31,7 @@ def with_running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: dict[str, Column]
 ) -> DataFrame:
     """Add, under each name in ``amounts``, that whole number summed over the group's rows up to this one."""
-    sliced = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = write_interim(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
     so_far = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     carried = within.join(F.broadcast(_carried_totals(sliced, groups, amounts)), ["_slice", *groups], "left")

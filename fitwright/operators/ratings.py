@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.ranking import with_running_totals
+from fitwright.workspace import write_interim
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -41,7 +42,7 @@ def unpivot_lists(lists: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 class RatingMatrix:
-    """Checkpointed ``(user_id, item_id, rating)`` rows, one per user and item, with their lopsided parts marked.
+    """Stored ``(user_id, item_id, rating)`` rows, one per user and item, with their lopsided parts marked.
 
     An item with more than ``popular_above`` raters is popular, and a user with more than ``prolific_above``
     ratings is prolific. The neighbour search and the vote treat these separately, so that neither does quadratic
@@ -51,7 +52,7 @@ class RatingMatrix:
     def __init__(
         self, ratings: DataFrame, item: str = "movie_id", popular_above: int = 512, prolific_above: int = 2048
     ):
-        self.ratings = sized(ratings.selectExpr("user_id", f"`{item}` AS item_id", "rating"))
+        self.ratings = sized(ratings.selectExpr("user_id", f"`{item}` AS item_id", "rating"), write_interim)
         self._popular_above = popular_above
         self._prolific_above = prolific_above
 

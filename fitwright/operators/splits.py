@@ -9,8 +9,7 @@ from fitwright.operators.gini import TIE
 from fitwright.operators.joins import balanced_join
 from fitwright.operators.ranking import with_running_totals
 from fitwright.operators.split_search import split_search
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint
+from fitwright.workspace import local_table, write_interim
 
 
 def score_thresholds(rows: DataFrame, features: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +53,7 @@ def score_thresholds(rows: DataFrame, features: str, label: str, groups: Sequenc
 
 def best_thresholds(rows: DataFrame, features: str, label: str, groups: Sequence[str]) -> DataFrame:
     """Each group's threshold with the highest gain, the first feature and lowest value on ties; null if it has none."""
-    scored = checkpoint(score_thresholds(rows, features, label, groups).drop("weighted_gini"))
+    scored = write_interim(score_thresholds(rows, features, label, groups).drop("weighted_gini"))
     contenders = balanced_join(scored, scored.groupBy(*groups).agg(F.max("gain").alias("top")), groups)
     split = f"struct(feature_index, threshold, if(gain < {TIE}, 0D, gain) AS gain, left_rows, right_rows)"
     best = F.expr(f"min(if(gain IS NULL, NULL, {split})) AS best")

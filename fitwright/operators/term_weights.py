@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from fitwright.operators.blocks import Blocks, fold_rows, lists_of, matrix
 from fitwright.operators.joins import Sized, balanced_join, renamed
 from fitwright.operators.tfidf import weigh_terms
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint, task_count
+from fitwright.parallelism import task_count
+from fitwright.workspace import checkpoint, local_table
 
 # The most weights that are ever broadcast (32 MB), and the most in one shard beyond that.
 MAX_BROADCAST_CELLS = 2**22

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from fitwright.operators.blocks import bundles, group_starts, lists_of
 
-# What a cell can hold, by channel number. An optical band's channel is its band number.
+# What a cell can hold, by channel number.
 CHANNELS = ("radar", "band1", "band2", "band3", "band4", "flooded", "other")
 TILE = ("scene_id", "tile_y", "tile_x")
 _TILE_KEY = "scene_id bigint, tile_y int, tile_x int"

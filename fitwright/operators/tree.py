@@ -16,7 +16,8 @@ from fitwright.operators.gini import MAX_DEPTH, grow
 from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.ranking import with_position
 from fitwright.operators.split_search import split_search
-from fitwright.workspace import checkpoint_and_measure, new_folder, task_count
+from fitwright.parallelism import task_count
+from fitwright.workspace import checkpoint_and_measure, interim_folder
 
 # A table that boils down to this many distinct rows is grown from their counts.
 MAX_COUNTED_ROWS = 16_384
@@ -181,7 +182,7 @@ def _grow_large_groups(
 ) -> DataFrame:
     """Grow large groups a batch at a time. The rows are first filed by batch, so that each reads only its own."""
     spark = counted.sparkSession
-    folder = new_folder(spark)
+    folder = interim_folder(spark)
     slots = with_position(large.table, groups, "slot").selectExpr(
         *groups, f"int(slot div {_LARGE_GROUPS_AT_ONCE}) AS batch", f"slot % {_LARGE_GROUPS_AT_ONCE} AS tree"
     )

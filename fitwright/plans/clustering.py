@@ -10,8 +10,8 @@ from fitwright.operators.metrics import vector_shapes
 from fitwright.operators.sampling import gaussian_blobs
 from fitwright.plans.inputs import POINT_WIDTH, read_usable_points
 from fitwright.sources.releases import latest_release, publishing
-from fitwright.sources.tables import local_table, read_table
-from fitwright.workspace import new_folder
+from fitwright.sources.tables import read_table
+from fitwright.workspace import local_table, new_folder
 
 
 def feature_shape(spark: SparkSession, tables: str) -> DataFrame:

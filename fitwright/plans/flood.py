@@ -15,12 +15,12 @@ from fitwright.operators.pixels import FEATURES, PIXEL, align, mask_cells, optic
 from fitwright.operators.sampling import stratified_split
 from fitwright.operators.scenes import LAYERS, files_of, radar_outlines, validate_archive, validate_deliveries
 from fitwright.operators.tree import fit_tree
+from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.rasters import feature_stack
 from fitwright.sources.rasters import inspect_files, pack_runs, read_raster_folder, read_tiles, write_maps
 from fitwright.sources.releases import Release, latest_release, publish_table, publishing
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint, checkpoint_and_measure, narrow_arrow_rows, new_folder, write_interim
+from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table, new_folder, write_interim
 
 # The share of the labelled pixels that a model learns from, the seed of that draw, and the default forest size.
 TRAIN_SHARE = 0.1

@@ -19,8 +19,7 @@ from fitwright.plans.inputs import read_catalogs, read_messages
 from fitwright.plans.periods import DEFAULT_CUTOFF, is_before
 from fitwright.sources.catalogs import intent_rows, parse_catalogs, pattern_rows, read_catalog_folder
 from fitwright.sources.releases import latest_release, publish_table, publishing
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint, checkpoint_and_measure, new_folder
+from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table, new_folder
 
 # The name under which the intercept is listed among the terms.
 INTERCEPT = "(intercept)"
@@ -187,13 +186,18 @@ def intent_retrain(
 def intent_train_per_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train a classifier for every bot from its own catalogue, and tag that bot's messages with it.
 
-    The models are saved as a table with one row per ``catalog_id``.
+    The models are saved as a table with one row per ``catalog_id``; see ``load_catalog_model``.
     """
     models = publish_table(train_per_catalog(pattern_rows(read_catalogs(spark, tables))), output, "models")
     tagged = predict_per_catalog(_message_terms(spark, tables, "catalog_id"), models)
     return tagged.selectExpr("message_id", "catalog_id", "tag IS NOT NULL AS has_model", "tag", "score")
 
 
+def load_catalog_model(spark: SparkSession, location: str, catalog_id: int) -> DataFrame:
+    """One bot's saved model, ready for ``predict_per_catalog``. Files are sorted by id, so little else is read."""
+    return latest_release(spark, location).read_table("models").where(F.col("catalog_id") == catalog_id)
+
+
 def intent_holdout_eval(spark: SparkSession, tables: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Train on the catalogues added before ``cutoff``, and measure per tag how well the later patterns are labelled."""
     catalogs = read_catalogs(spark, tables).withColumn("is_train", is_before("added_at", cutoff))

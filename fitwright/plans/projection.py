@@ -12,8 +12,8 @@ from fitwright.operators.kmeans import fit_kmeans
 from fitwright.operators.pca import PrincipalAxes, Scatter, scatter
 from fitwright.plans.inputs import EMBEDDING_WIDTH, POINT_WIDTH, read_usable_embeddings, read_usable_points
 from fitwright.sources.releases import latest_release, publishing
-from fitwright.sources.tables import local_table, read_table
-from fitwright.workspace import checkpoint, new_folder
+from fitwright.sources.tables import read_table
+from fitwright.workspace import checkpoint, local_table, new_folder
 
 
 def varying_axes(summary: Scatter | None, components: int) -> PrincipalAxes | None:

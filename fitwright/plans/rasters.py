@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fitwright.operators.metrics import confusion_counts, with_class_shares, with_scores
 from fitwright.operators.pixels import (
     COLOURS,
+    COLOUR_BANDS,
     GREEN,
     NEAR_INFRARED,
     PIXEL,
+    WATER_BANDS,
     WATER_INDEX,
     WATER_RULE,
     align,
@@ -108,16 +110,17 @@ def speckle_filter(spark: SparkSession, tables: str, window: int = 3) -> DataFra
     return pixel_rows(tiles).selectExpr(*PIXEL, "radar AS filtered")
 
 
-def ndwi(spark: SparkSession, tables: str) -> DataFrame:
+def ndwi(spark: SparkSession, tables: str, green: int = 2, near_infrared: int = 4) -> DataFrame:
     """Compute the normalised difference water index of every optical pixel, raw and rescaled per scene."""
-    cells = optical_cells(read_table(spark, tables, "optical_pixels"), [2, 4], all_pixels=True)
+    bands = {GREEN: green, NEAR_INFRARED: near_infrared}
+    cells = optical_cells(read_table(spark, tables, "optical_pixels"), bands, all_pixels=True)
     tiles = align([cells], [GREEN, NEAR_INFRARED])
     indexes = scaled_pixels(tiles, [{"ndwi_scaled": WATER_INDEX}], f"{WATER_INDEX} AS ndwi")
     return indexes.select(*PIXEL, "ndwi", "ndwi_scaled")
 
 
 def _colour_tiles(spark: SparkSession, tables: str) -> DataFrame:
-    return align([optical_cells(read_table(spark, tables, "optical_pixels"), [1, 2, 3])], COLOURS)
+    return align([optical_cells(read_table(spark, tables, "optical_pixels"), COLOUR_BANDS)], COLOURS)
 
 
 def band_select(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,9 +128,10 @@ def band_select(spark: SparkSession, tables: str) -> DataFrame:
     return pixel_rows(_colour_tiles(spark, tables)).select(*PIXEL, *COLOURS)
 
 
-def raster_normalize(spark: SparkSession, tables: str) -> DataFrame:
-    """Lay the three colour bands out per pixel, rescaled together per scene."""
-    return scaled_pixels(_colour_tiles(spark, tables), [dict(zip(COLOURS, COLOURS))])
+def raster_normalize(spark: SparkSession, tables: str, per_band: bool = False) -> DataFrame:
+    """Lay the three colour bands out per pixel, rescaled per scene: together, which keeps hues, or ``per_band``."""
+    layers = [{band: band} for band in COLOURS] if per_band else [{band: band for band in COLOURS}]
+    return scaled_pixels(_colour_tiles(spark, tables), layers)
 
 
 def feature_stack(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,7 +160,7 @@ def stratified_split(spark: SparkSession, tables: str, train_share: float = 0.1,
 def classification_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Score the rule 'green exceeds near infrared' against the mask of each scene."""
     _, optical, mask = read_archive(spark, tables)
-    tiles = align([optical_cells(optical, [2, 4]), mask_cells(mask)], [GREEN, NEAR_INFRARED, "flooded"])
+    tiles = align([optical_cells(optical, WATER_BANDS), mask_cells(mask)], [GREEN, NEAR_INFRARED, "flooded"])
     judged = pixel_rows(tiles).dropna().withColumn("prediction", F.expr(WATER_RULE))
     return with_scores(confusion_counts(judged, ["scene_id"], "flooded"))
 

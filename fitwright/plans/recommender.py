@@ -20,8 +20,8 @@ from fitwright.operators.votes import LIKED_ABOVE, ranked_items, top_items, unse
 from fitwright.plans.periods import DEFAULT_CUTOFF, is_before
 from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.releases import publish_table
-from fitwright.sources.tables import SCHEMAS, local_table, read_table
-from fitwright.workspace import new_folder
+from fitwright.sources.tables import SCHEMAS, read_table
+from fitwright.workspace import local_table, new_folder
 
 # The answer for a user whose neighbours offer nothing new.
 NO_RECOMMENDATION = "No new recommendations found."
@@ -97,6 +97,17 @@ def movie_recommend_lists(
     return publish_table(_worded(answers, "user_id", "shelf_id"), output, "recommendations")
 
 
+def recommend(spark: SparkSession, tables: str, neighbours: int = 2, skip_closest: bool = False) -> DataFrame:
+    """Recommend one movie to the owner of each rating list, hearing only users who rated a movie in common."""
+    lists = read_table(spark, tables, "rating_lists")
+    listed = unpivot_lists(lists, read_table(spark, tables, "movies").drop("title"))
+    matrix = RatingMatrix(listed.where("movie_id IS NOT NULL"))
+    nearest = nearest_neighbours(matrix, neighbours + skip_closest)
+    winners = top_items(matrix, skip_nearest(nearest) if skip_closest else nearest)
+    titled = _with_titles(winners.withColumnRenamed("item_id", "movie_id"), read_titles(spark, tables))
+    return _worded(lists.select("user_id").join(titled, "user_id", "left"), "user_id")
+
+
 def ratings_unpivot(spark: SparkSession, tables: str) -> DataFrame:
     """Turn positional rating lists into one row per given rating, with the movie's id and title."""
     ratings = unpivot_lists(read_table(spark, tables, "rating_lists"), read_table(spark, tables, "movies"))
@@ -205,6 +216,7 @@ JOBS = (
     movie_recommend,
     movie_recommend_all_users,
     movie_recommend_lists,
+    recommend,
     ratings_unpivot,
     ratings_merge,
     user_distance,

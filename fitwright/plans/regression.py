@@ -12,7 +12,8 @@ from fitwright.operators import linear, logistic
 from fitwright.operators.metrics import confusion_counts, regression_errors, with_scores
 from fitwright.plans.inputs import EXAM_FEATURES, POINT_WIDTH, outcome_name, read_graded_students, read_labelled_points
 from fitwright.sources.releases import publishing
-from fitwright.sources.tables import local_table, read_table
+from fitwright.sources.tables import read_table
+from fitwright.workspace import local_table
 
 # The default learning rate of both descents, and their step counts.
 RATE = 0.01

@@ -20,8 +20,8 @@ from fitwright.plans.inputs import (
 )
 from fitwright.plans.periods import DEFAULT_CUTOFF, is_before
 from fitwright.sources.releases import latest_release, publish_table, publishing
-from fitwright.sources.tables import local_table, read_table
-from fitwright.workspace import new_folder
+from fitwright.sources.tables import read_table
+from fitwright.workspace import local_table, new_folder
 
 # The default depth limits of the trees on exam outcomes and on points.
 EXAM_DEPTH = 3

@@ -7,39 +7,40 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location, set up like the session's own readers and writers."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, so that it means the same on every machine."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.makeQualified(path).toString()
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file rather than a folder."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.isFile(path)
 
 
 def content_size(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at or under a location, and their size in bytes."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     summary = filesystem.getContentSummary(path)
     return summary.getFileCount(), summary.getLength()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     filesystem.mkdirs(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     if not filesystem.exists(path):
         return []
     # Fetching the listing as one string takes a single call into the JVM instead of three per entry.
@@ -51,14 +52,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     with closing(filesystem.create(path, False)) as stream:
         stream.write(bytearray(text.encode()))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small file."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.joins import balanced_join, sized
+from fitwright.parallelism import task_count
 from fitwright.sources.filesystem import content_size
-from fitwright.workspace import task_count
 
 # Spark counts 4 MB for opening a file, which would give a task only a few dozen small ones.
 _OPENING_BYTES = 2**16

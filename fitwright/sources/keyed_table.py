@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.sources.releases import Release, publishing, releases
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 
 SNAPSHOT = "snapshot"
 

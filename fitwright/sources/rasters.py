@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fitwright.operators.blocks import bundles
-from fitwright.operators.joins import shuffle_width
 from fitwright.operators.pixels import FEATURE_CHANNELS, TILING
 from fitwright.operators.tiles import CHANNELS, FRAGMENTS
+from fitwright.parallelism import shuffle_width
 from fitwright.sources.filesystem import make_folder, qualified, write_from_task
 from fitwright.sources.folders import list_folder, read_listed_files
 from fitwright.sources.geotiff import UnreadableTiff, decode, encode

@@ -1,15 +1,13 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet``, read with a declared schema."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fitwright.sources.filesystem import content_size, is_file
+from fitwright.workspace import local_table
 
 SCHEMAS = {
     "raster_files": (
@@ -72,10 +70,3 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
         location = f"{tables}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _MAX_BATCH_BYTES).parquet(location)
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a model-sized result into a DataFrame. Going through Arrow keeps Python workers out of its scans."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -14,7 +14,7 @@ from fitwright.plans.intents import intent_fit, saved_classifier
 from fitwright.sources.catalogs import intent_rows, parse_catalogs, pattern_rows
 from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.tables import stream_table
-from fitwright.streaming.runner import append_answers, own_model, run_batches
+from fitwright.streaming.runner import append_answers, first_arrivals, own_model, run_batches
 from fitwright.workspace import checkpoint, new_folder
 
 TURNS = "conv_id bigint, turn bigint, messages bigint, quits boolean"
@@ -32,15 +32,14 @@ def intent_respond_stream(
 ) -> DataFrame:
     """Answer each arriving message once, with the classifier saved at ``model`` and the catalogues as of the start.
 
-    A quit message gets the farewell and the stream goes on. Copies may come any time, so message ids are never
-    forgotten; use the RocksDB state store for long runs.
+    A quit message gets the farewell and the stream goes on.
     """
     output = output or new_folder(spark)
     classifier = saved_classifier(spark, tables, model or own_model(spark, output, partial(intent_fit, spark, tables)))
     book = response_book(intent_rows(read_catalogs(spark, tables)))
     messages = stream_table(spark, tables, "chat_messages").select("message_id", "conv_id", "catalog_id", "text")
     answer = partial(answer_messages, classifier=classifier, book=book)
-    return append_answers(messages.dropDuplicates(["message_id"]), f"{output}/replies", answer, REPLIES, poll_seconds)
+    return append_answers(first_arrivals(messages, "message_id"), f"{output}/replies", answer, REPLIES, poll_seconds)
 
 
 def _sessions(turns: DataFrame) -> DataFrame:
@@ -74,10 +73,9 @@ def chat_session_stream(
         history = checkpoint(turns.read(lambda rows: balanced_join(rows, touched, ["conv_id"], "left_semi")))
         sessions.upsert(_sessions(history), label)
 
+    messages = stream_table(spark, tables, "chat_messages").withColumn("quit", is_quit())
     counts = (
-        stream_table(spark, tables, "chat_messages")
-        .select("message_id", "conv_id", "turn", is_quit().alias("quit"))
-        .dropDuplicates(["message_id"])
+        first_arrivals(messages.select("message_id", "conv_id", "turn", "quit"), "message_id")
         .groupBy("conv_id", "turn")
         .agg(F.count("*").alias("messages"), F.bool_or("quit").alias("quits"))
     )

@@ -17,6 +17,7 @@ from fitwright.operators.pixels import (
     GREEN,
     NEAR_INFRARED,
     TILING,
+    WATER_BANDS,
     fragments_of,
     mask_cells,
     optical_cells,
@@ -24,13 +25,14 @@ from fitwright.operators.pixels import (
 )
 from fitwright.operators.scenes import IMAGERY, LAYERS, files_of, radar_outlines, validate_deliveries
 from fitwright.operators.tiles import CHANNELS, TILE
+from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.flood import classify_into_runs, load_forest, save_forest_of_files
 from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.rasters import inspect_files, read_tiles, write_maps
 from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_parts, read_spread, stream_table
 from fitwright.streaming.runner import own_model, run_batches
-from fitwright.workspace import checkpoint, narrow_arrow_rows, new_folder
+from fitwright.workspace import checkpoint, new_folder
 
 ARRIVALS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mask_file_id bigint, status string"
 MAPS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mapped bigint, flooded bigint, path string"
@@ -134,7 +136,7 @@ def flood_metrics_stream(
         figures.upsert(with_scores(totals), label)
 
     optical, mask = (stream_table(spark, tables, name) for name in ("optical_pixels", "mask_pixels"))
-    tiles = fragments_of(optical_cells(optical, [2, 4]), mask_cells(mask)).groupBy(*TILE)
+    tiles = fragments_of(optical_cells(optical, WATER_BANDS), mask_cells(mask)).groupBy(*TILE)
     counts = tiles.applyInPandasWithState(
         _count_completed, _COUNTS, "cells binary", "update", GroupStateTimeout.NoTimeout
     )

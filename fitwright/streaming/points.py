@@ -13,9 +13,9 @@ from fitwright.plans.clustering import kmeans_fit, label_points, saved_clusterin
 from fitwright.plans.inputs import POINT_WIDTH
 from fitwright.plans.projection import loadings_table, varying_axes
 from fitwright.sources.releases import publishing, releases
-from fitwright.sources.tables import local_table, stream_table
+from fitwright.sources.tables import stream_table
 from fitwright.streaming.runner import append_rows, own_model, run_batches
-from fitwright.workspace import new_folder
+from fitwright.workspace import local_table, new_folder
 
 _MICRO_CLUSTERS_PER_CLUSTER = 16
 _TRIES = 10

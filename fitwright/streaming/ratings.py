@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitwright.operators.ratings import deciding_entries, is_rated
 from fitwright.plans.recommender import answer_requests, rating_store, read_matrix, read_titles
 from fitwright.sources.tables import stream_table
-from fitwright.streaming.runner import append_answers, run_batches
+from fitwright.streaming.runner import append_answers, first_arrivals, run_batches
 from fitwright.workspace import new_folder
 
 ANSWERS = "request_id bigint, user_id bigint, movie_id bigint, votes int, recommendation string"
@@ -35,7 +35,7 @@ def movie_recommend_stream(
     requests = stream_table(spark, tables, "recommend_requests").select("request_id", "user_id")
     answer = partial(answer_requests, matrix=matrix, titles=titles, neighbours=neighbours)
     location = f"{output or new_folder(spark)}/answers"
-    return append_answers(requests.dropDuplicates(["request_id"]), location, answer, ANSWERS, poll_seconds)
+    return append_answers(first_arrivals(requests, "request_id"), location, answer, ANSWERS, poll_seconds)
 
 
 JOBS = (ratings_upsert_stream, movie_recommend_stream)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +19,20 @@ def own_model(spark: SparkSession, output: str, train: Callable[[str], object])
     return location
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each value of a non-null key once, however late its copies come.
+
+    Keys are never forgotten, so use the RocksDB state store for long runs. Spark's own operator would send every
+    copy of a row to one task, so copies are first thinned out where they are read.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def _run(writer: DataStreamWriter, location: str, poll_seconds: int | None) -> None:
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = writer.option("checkpointLocation", f"{location}/_progress").trigger(**trigger).start()

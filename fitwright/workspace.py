@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fitwright.sources.filesystem import hadoop_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,6 +31,15 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/fitwright-{uuid.uuid4().hex}"
 
 
+def interim_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one that is removed again when the application ends."""
+    folder = new_folder(spark)
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
     spark = rows.sparkSession
@@ -37,16 +50,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def write_interim(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, from which many narrow rows are read back far faster.
-
-    The table lasts until the application ends.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Like ``checkpoint``, but as a Parquet table, from which many narrow rows are read back far faster."""
+    location = f"{interim_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def checkpoint_and_measure(
@@ -58,22 +65,8 @@ def checkpoint_and_measure(
     return store(rows.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def narrow_arrow_rows(spark: SparkSession) -> Iterator[None]:
-    """Wrap actions that hand Python only a few numbers per row.
-
-    Spark measures an Arrow batch after every row to enforce its size limit, which for such rows takes five times as
-    long as copying them. The limit on rows per batch bounds these batches anyway, so the other is lifted meanwhile.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(2**31 - 1))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
-def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
-    """Tasks for an amount of work: one per core if each then gets ``least``, and more if they would exceed ``most``."""
-    return max(min(spark.sparkContext.defaultParallelism, -(-amount // least)), -(-amount // most), 1)
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn a model-sized result into a DataFrame. Going through Arrow keeps Python workers out of its scans."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

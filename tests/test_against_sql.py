@@ -10,6 +10,7 @@ CASES = [
     (recommender.movie_recommend, "request_answers", "request_id"),
     (recommender.movie_recommend_all_users, "user_recommendations", "user_id"),
     (recommender.movie_recommend_lists, "list_recommendations", "user_id"),
+    (recommender.recommend, "overlap_recommendations", "user_id"),
     (recommender.ratings_unpivot, "listed_ratings", "user_id slot"),
     (recommender.ratings_merge, "rating_changes", "user_id movie_id"),
     (recommender.user_distance, "requester_distances", "user_id other_id"),

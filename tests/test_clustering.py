@@ -7,7 +7,7 @@ from fitwright.errors import NotEnoughData
 from fitwright.operators import kmeans
 from fitwright.plans import clustering
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support.compare import assert_same, keyed
 from tests.support.numbers import (
     assert_good_clustering,

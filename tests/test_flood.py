@@ -9,7 +9,7 @@ from fitwright.operators.pixels import FEATURES
 from fitwright.plans import flood
 from fitwright.sources.geotiff import decode
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support import imagery
 from tests.support.compare import assert_same, keyed, scores
 from tests.support.folders import as_folder

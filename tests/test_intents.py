@@ -10,7 +10,7 @@ from fitwright.operators.intents import IntentClassifier, train_classifier, trai
 from fitwright.operators.replies import FALLBACK, FAREWELL, response_book, with_reply
 from fitwright.plans import intents
 from fitwright.sources.releases import latest_release, releases
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support import language
 from tests.support.compare import assert_same, keyed
 from tests.support.folders import as_folder
@@ -201,6 +201,7 @@ def test_each_bot_gets_its_own_optimal_model(spark, tables, catalogs, output, mo
         assert row["score"] == (model and pytest.approx(model.scores(message["text"])[row["tag"]], abs=0.005))
     saved = latest_release(spark, output).read_table("models").select("catalog_id")
     assert keyed(saved, "catalog_id").keys() == models.keys()
+    assert intents.load_catalog_model(spark, output, max(models)).first().tags == models[max(models)].tags
 
 
 def test_held_out_patterns_are_scored_per_tag(spark, tables, catalogs, exact_earlier):

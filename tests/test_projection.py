@@ -6,7 +6,7 @@ from fitwright.operators import blocks
 from fitwright.operators.pca import PrincipalAxes, scatter
 from fitwright.plans import projection
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support.compare import assert_same, keyed
 from tests.support.numbers import assert_good_clustering, columns, principal_axes, usable
 

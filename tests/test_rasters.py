@@ -15,7 +15,8 @@ from fitwright.plans import rasters
 from fitwright.plans.inputs import read_archive
 from fitwright.sources.pixel_store import PixelStore
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import SCHEMAS, local_table
+from fitwright.sources.tables import SCHEMAS
+from fitwright.workspace import local_table
 from tests.support import imagery
 from tests.support.compare import assert_same, keyed, plan_of
 from tests.support.folders import as_folder
@@ -136,6 +137,15 @@ def test_medians_reach_across_tile_borders(spark, window, side):
         assert row["radar"] == median(filter(None, (values.get((y + down, x + across)) for down, across in steps)))
 
 
+def test_other_bands_for_the_water_index_and_a_range_per_band(spark, own_tables):
+    reflectances = {1: (0, 2), 2: (4, 8), 3: (3, 0), 8: (1, 0)}
+    own_tables.add("optical_pixels", [(1, band, 0, x, pair[x]) for band, pair in reflectances.items() for x in (0, 1)])
+    indexes = sorted(rasters.ndwi(spark, own_tables, green=3, near_infrared=8).collect())
+    assert [(row.ndwi, row.ndwi_scaled) for row in indexes] == [(0.5, 1), (0, 0)]
+    colours = sorted(rasters.raster_normalize(spark, own_tables, per_band=True).collect())
+    assert [row[3:] for row in colours] == [(0, 0, 1), (1, 1, 0)]
+
+
 def assert_exact_quotas(rows: list[dict], is_train) -> None:
     sizes = Counter(row["label"] for row in rows)
     places = len(rows) // 10

@@ -10,7 +10,7 @@ from fitwright.operators.shelves import shelf_neighbours
 from fitwright.operators.votes import ranked_items, top_items
 from fitwright.plans import recommender
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support.compare import assert_same, keyed
 from tests.support.numbers import grouped
 from tests.support.tables import CUTOFF, EARLY

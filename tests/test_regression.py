@@ -5,7 +5,7 @@ from fitwright.errors import NotEnoughData
 from fitwright.operators import linear, logistic
 from fitwright.plans import regression
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support.compare import assert_same, keyed, scores
 from tests.support.numbers import (
     chances,

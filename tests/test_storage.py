@@ -5,8 +5,7 @@ import pytest
 
 from fitwright.sources.keyed_table import KeyedTable, since_snapshot
 from fitwright.sources.releases import latest_release, publishing, releases
-from fitwright.sources.tables import local_table
-from fitwright.workspace import checkpoint_and_measure, new_folder, shared_folder
+from fitwright.workspace import checkpoint_and_measure, local_table, new_folder, shared_folder
 
 
 def test_a_run_that_fails_leaves_the_previous_release_in_use(spark, output):

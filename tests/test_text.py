@@ -9,7 +9,7 @@ from fitwright.operators import term_weights, topics
 from fitwright.operators.tfidf import fit_vocabulary, weigh_terms
 from fitwright.plans import text
 from fitwright.sources.releases import latest_release
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support import language
 from tests.support.compare import assert_same, keyed, plan_of
 from tests.support.numbers import assert_good_clustering

@@ -6,7 +6,7 @@ from fitwright.operators import split_search
 from fitwright.operators import tree as tree_operator
 from fitwright.operators.tree import fit_tree, fit_trees_per_group
 from fitwright.plans import trees
-from fitwright.sources.tables import local_table
+from fitwright.workspace import local_table
 from tests.support.compare import assert_same, keyed, scores
 from tests.support.numbers import (
     all_splits,
