@@ -18,6 +18,7 @@ from fitwright.workspace import checkpoint
 FAN_IN = 32
 _MERGED_BYTES = 2**28
 _BUNDLE_ROWS = 10_000
+_BUNDLE_BYTES = 2**24
 _PARTIAL = "slot int, value binary"
 
 
@@ -104,14 +105,15 @@ class Blocks:
 
 
 def bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather batches into tables of at least so many rows, but for the last."""
-    held, count = [], 0
+    """Gather batches into tables of about so many rows, or fewer if the rows are wide."""
+    held, count, size = [], 0, 0
     for batch in batches:
         held.append(batch)
-        count += batch.num_rows
-        if count >= rows:
+        count = count + batch.num_rows
+        size = size + batch.get_total_buffer_size()
+        if count >= rows or size >= _BUNDLE_BYTES:
             yield pa.Table.from_batches(held)
-            held, count = [], 0
+            held, count, size = [], 0, 0
     if count:
         yield pa.Table.from_batches(held)
 

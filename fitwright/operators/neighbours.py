@@ -28,7 +28,7 @@ from fitwright.workspace import checkpoint
 
 _DEPTH_PER_NEIGHBOUR = 4
 _DEPTH_GROWTH = 8
-_RATINGS_PER_TASK = 5_000, 500_000
+_COMPARISONS_PER_TASK = 200_000, 20_000_000
 _HIGHEST = f"{2**63 - 1}L"
 _PARTNERS = "user_id bigint, other_id bigint, squared bigint, shared bigint, neighbour_rank int"
 
@@ -100,7 +100,7 @@ def _niche_partners(matrix: RatingMatrix, own: DataFrame, count: int) -> DataFra
 
     prolific = matrix.prolific_users
     ordinary = balanced_join(own, prolific, ["user_id"], "left_anti") if prolific.rows else own
-    tasks = task_count(own.sparkSession, matrix.ratings.rows, *_RATINGS_PER_TASK)
+    tasks = task_count(own.sparkSession, matrix.audiences.figures["comparisons"] or 0, *_COMPARISONS_PER_TASK)
     choose = partial(_best_in_audiences, count=count)
     best = map_small_groups(with_audiences(ordinary), ["user_id"], choose, _PARTNERS, tasks)
     if not prolific.rows:

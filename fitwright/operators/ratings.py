@@ -5,11 +5,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import Sized, balanced_join, sized
+from fitwright.operators.joins import Sized, balanced_join, renamed, sized
 from fitwright.operators.ranking import with_running_totals
 from fitwright.workspace import write_interim
 
 STARS = (1, 2, 3, 4, 5)
+_AFFORDABLE_AUDIENCES = 32
 
 
 def is_rated(rating: str = "rating") -> Column:
@@ -50,11 +51,11 @@ class RatingMatrix:
     """
 
     def __init__(
-        self, ratings: DataFrame, item: str = "movie_id", popular_above: int = 512, prolific_above: int = 2048
+        self, ratings: DataFrame, item: str = "movie_id", popular_above: int = 1024, prolific_above: int = 2048
     ):
         self.ratings = sized(ratings.selectExpr("user_id", f"`{item}` AS item_id", "rating"), write_interim)
-        self._popular_above = popular_above
-        self._prolific_above = prolific_above
+        self.popular_above = popular_above
+        self.prolific_above = prolific_above
 
     def ratings_of(self, users: DataFrame | None) -> DataFrame:
         """The ratings of the users in a table with a ``user_id`` column, or of everyone."""
@@ -64,13 +65,16 @@ class RatingMatrix:
 
     @cached_property
     def popular_items(self) -> Sized:
-        """The ``item_id`` of every popular item."""
-        return self._crowded("item_id", self._popular_above)
+        """The ``item_id`` of every popular item; none if all of them together are still cheap to compare in full."""
+        crowded = self._crowded("item_id", self.popular_above)
+        if crowded.rows and crowded.figures["squares"] <= _AFFORDABLE_AUDIENCES * self.popular_above**2:
+            return Sized(crowded.table.limit(0), 0, 0, {})
+        return crowded
 
     @cached_property
     def prolific_users(self) -> Sized:
         """The ``user_id`` of every prolific user."""
-        return self._crowded("user_id", self._prolific_above)
+        return self._crowded("user_id", self.prolific_above)
 
     @cached_property
     def audiences(self) -> Sized:
@@ -79,7 +83,8 @@ class RatingMatrix:
         if self.popular_items.rows:
             niche = balanced_join(niche, self.popular_items, ["item_id"], "left_anti")
         listed = niche.groupBy("item_id").agg(F.expr("collect_list(struct(user_id, tinyint(rating) AS stars)) AS all"))
-        return sized(listed.selectExpr("item_id", "all.user_id AS raters", "all.stars"))
+        comparisons = F.expr("sum(bigint(size(raters)) * size(raters))")
+        return sized(listed.selectExpr("item_id", "all.user_id AS raters", "all.stars"), comparisons=comparisons)
 
     @cached_property
     def popular_ratings(self) -> Sized:
@@ -93,4 +98,5 @@ class RatingMatrix:
         return sized(self.ratings.table.groupBy("user_id").agg(F.count("*").alias("rated")))
 
     def _crowded(self, key: str, limit: int) -> Sized:
-        return sized(self.ratings.table.groupBy(key).count().where(F.col("count") > limit).select(key))
+        counts = self.ratings.table.groupBy(key).count().where(F.col("count") > limit)
+        return renamed(sized(counts, largest=F.max("count"), squares=F.expr("sum(pow(count, 2))")), key)

@@ -11,6 +11,9 @@ from fitwright.operators.ranking import with_running_totals
 from fitwright.operators.split_search import split_search
 from fitwright.workspace import local_table, write_interim
 
+# Every class takes a column of counts.
+MAX_CLASSES = 1_000
+
 
 def score_thresholds(rows: DataFrame, features: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
     """Score every observed value of every feature, per group, as a threshold where ``<=`` goes left.
@@ -19,7 +22,9 @@ def score_thresholds(rows: DataFrame, features: str, label: str, groups: Sequenc
     two are null for a feature's highest value, which leaves the right side empty. The class counts on the left are
     running totals over the distinct values, so a feature is never sorted in one task.
     """
-    classes = sorted(row[0] for row in rows.select(label).distinct().collect()) or [0]
+    classes = [row[0] for row in rows.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)] or [0]
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"With more than {MAX_CLASSES} different values, {label} is not a class label.")
     class_counts = [F.expr(f"count_if(`{label}` = {value}) AS count{index}") for index, value in enumerate(classes)]
     keys, indexes = [*groups, "feature_index"], range(len(classes))
     values = rows.selectExpr(*groups, f"`{label}`", f"posexplode(`{features}`) AS (feature_index, threshold)")

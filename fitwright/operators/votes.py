@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fitwright.operators.joins import Sized, balanced_join, renamed, sized
 from fitwright.operators.ranking import with_running_totals
 from fitwright.operators.ratings import RatingMatrix
+from fitwright.parallelism import shuffle_width
 from fitwright.workspace import checkpoint
 
 # A neighbour likes what they rated above this.
@@ -45,7 +46,8 @@ def unseen_liked(matrix: RatingMatrix, neighbours: DataFrame) -> DataFrame:
 
 def ranked_items(matrix: RatingMatrix, neighbours: DataFrame) -> DataFrame:
     """``(user_id, item_id, votes, first_rank, place)`` for every item that has a vote."""
-    tally = _tally(unseen_liked(matrix, neighbours), ["user_id"])
+    by_user = neighbours.repartition(shuffle_width(neighbours.sparkSession), "user_id")
+    tally = _tally(unseen_liked(matrix, by_user), ["user_id"])
     if not matrix.prolific_users.rows:
         return tally.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(*_best_first())))
     placed = with_running_totals(tally, ["user_id"], _best_first(), {"place": F.lit(1)})
@@ -72,16 +74,16 @@ def _tally_contenders(matrix: RatingMatrix, neighbours: DataFrame, keys: Sequenc
     a vote from an ordinary neighbour, or is the first item of that ranking which the user has not rated.
     """
     prolific = renamed(matrix.prolific_users, neighbour_id="user_id")
-    ordinary = _tally(_ballots(matrix, balanced_join(neighbours, prolific, ["neighbour_id"], "left_anti")), keys)
     panels = sized(
         balanced_join(neighbours, prolific, ["neighbour_id"], "left_semi")
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(neighbour_rank, string(neighbour_id) AS id))) AS seats"))
         .selectExpr(*keys, "array_join(seats.id, ' ') AS panel", "seats.neighbour_rank AS seat_ranks")
     )
-    if not panels.rows:
-        return ordinary
+    if panels.rows * prolific.figures["largest"] <= matrix.prolific_above**2:
+        return _tally(_ballots(matrix, neighbours), keys)  # too few admirers for the detour to pay
 
+    ordinary = _tally(_ballots(matrix, balanced_join(neighbours, prolific, ["neighbour_id"], "left_anti")), keys)
     ranking = _rank_per_panel(matrix, panels)
     shortlist = _first_unrated(matrix, panels, ranking, keys).selectExpr("*", "0 AS votes", "int(NULL) AS first_rank")
     contenders = (

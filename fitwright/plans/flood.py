@@ -209,7 +209,8 @@ def flood_model_compare(spark: SparkSession, tables: str, tree_depth: int = 5) -
     )
     # A row of nulls counts for nothing, but gives every model a result even if there is no pixel to test on.
     predictions = predictions.union(local_table(spark, [[None] * 4], predictions.schema.toNullable().toDDL()))
-    counts = confusion_counts(predictions.unpivot("label", None, "model", "prediction"), ["model"])
+    with narrow_arrow_rows(spark):
+        counts = checkpoint(confusion_counts(predictions.unpivot("label", None, "model", "prediction"), ["model"]))
     sizes = f"{figures['rows']}L AS train_pixels", f"{' + '.join(CONFUSION)} AS test_pixels"
     return with_scores(counts.selectExpr("model", *sizes, *CONFUSION))
 
@@ -217,7 +218,8 @@ def flood_model_compare(spark: SparkSession, tables: str, tree_depth: int = 5) -
 def flood_pixel_clusters(spark: SparkSession, tables: str, clusters: int = 3) -> DataFrame:
     """Group all pixels into surface types by k-means, for mapping without labels. Cluster 0 is the most water-like."""
     pixels = feature_stack(spark, tables).withColumn("features", F.array(*FEATURES))
-    clustering = fit_kmeans(pixels, "features", PIXEL, [clusters], SEED)[clusters]
+    with narrow_arrow_rows(spark):
+        clustering = fit_kmeans(pixels, "features", PIXEL, [clusters], SEED)[clusters]
     wettest_first = np.argsort([-centroid[FEATURES.index("ndwi")] for centroid in clustering.centroids], kind="stable")
     return clustering.ordered_by(wettest_first).assign(pixels, "features").select(*PIXEL, "cluster", "sq_distance")
 
