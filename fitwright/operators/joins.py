@@ -17,7 +17,6 @@ from fitwright.workspace import checkpoint, checkpoint_and_measure
 JOINED_ROWS_PER_TILE = 200_000
 # Dividing this many keys is enough: any other holds less than a 10,000th of the work.
 _HEAVIEST_KEYS = 10_000
-_TILES = ["_left_tile", "_right_tile"]
 
 
 @dataclass(frozen=True)
@@ -64,6 +63,11 @@ def sized(table: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint
     return Sized(stored, figures.pop("rows"), figures.pop("size") or 0, figures)
 
 
+def renamed(table: Sized, *columns: Column | str, **aliases: str) -> Sized:
+    """Select columns of a measured table; a keyword gives a column a new name."""
+    return table.subset(lambda rows: rows.select(*columns, *(F.col(old).alias(new) for new, old in aliases.items())))
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame | Sized, keys: Sequence[str], how: str = "inner", costly_left: bool = False
 ) -> DataFrame:
@@ -75,49 +79,8 @@ def balanced_join(
     """
     right = right if isinstance(right, Sized) else sized(right)
     if right.fits_broadcast:
-        return left.join(F.broadcast(right.table), list(keys), how)
-    return _tiled_join(checkpoint(left) if costly_left else left, right.table, list(keys), how)
-
-
-def _rows_per_key(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
-    """Both sides' row counts per ``_key``, and that hash of the keys, which lets a null key be tiled like any other."""
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    key = F.xxhash64(*(F.col(name).cast(sides.schema[name].dataType) for name in keys)).alias("_key")
-    counts = "double(count_if(is_left)) AS left_rows", "greatest(count_if(NOT is_left), 1D) AS right_rows"
-    return sides.groupBy(key).agg(*map(F.expr, counts)), key
-
-
-def _place_in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row one tile along its own side, and a copy for every tile along the other side."""
-    # Floating-point results can differ between attempts of a task, so they must not decide where a row goes.
-    exact = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, (T.IntegralType, T.StringType))]
-    return rows.selectExpr(
-        "*",
-        f"int(pmod(xxhash64({', '.join(exact)}), coalesce({own}s, 1))) AS {own}",
-        f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
-    ).drop("_key", f"{own}s", f"{other}s")
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    width = shuffle_width(left.sparkSession)
-    counts, key = _rows_per_key(left, right, keys)
-    # Square tiles copy the fewest rows. Only an inner join may show a left row just a part of its matches.
-    left_tiles = "least(tiles, ceil(sqrt(tiles * left_rows / right_rows)))" if how == "inner" else "tiles"
-    heaviest = sized(
-        counts.withColumn("work", F.expr("left_rows * right_rows"))
-        .where(F.col("work") > JOINED_ROWS_PER_TILE)
-        .orderBy(F.desc("work"), "_key")
-        .limit(_HEAVIEST_KEYS)
-        .withColumn("tiles", F.expr(f"least(ceil(work / {JOINED_ROWS_PER_TILE}), {4 * width})"))
-        .selectExpr("_key", f"int({left_tiles}) AS _left_tiles", f"int(ceil(tiles / {left_tiles})) AS _right_tiles")
-    )
-    if heaviest.rows:
-        grid = F.broadcast(heaviest.table)
-        left, right = (side.select("*", key).join(grid, "_key", "left") for side in (left, right))
-        left = _place_in_tiles(left, *_TILES)
-        right = _place_in_tiles(right, *_TILES[::-1])
-        keys = keys + _TILES
-    return left.repartition(width, *keys).join(right.repartition(width, *keys).hint("merge"), keys, how).drop(*_TILES)
+        return _broadcast_join(left, right, keys, how)
+    return _tiled_join(checkpoint(left) if costly_left else left, right.table, keys, how)
 
 
 def cogroup_in_tiles(
@@ -135,27 +98,71 @@ def cogroup_in_tiles(
     with each right tile. Leave ``right_rows`` out if the right side is bounded per key, as a model is. Both
     inputs are read twice.
     """
-    counts, key = _rows_per_key(left, right, list(keys))
-    left_tiles = f"int(greatest(ceil(left_rows / {left_rows}), 1)) AS _left_tiles"
-    right_tiles = f"int(ceil(right_rows / {right_rows})) AS _right_tiles" if right_rows else "1 AS _right_tiles"
-    large = sized(counts.selectExpr("_key", left_tiles, right_tiles).where("_left_tiles > 1 OR _right_tiles > 1"))
-    tiles = _TILES if large.rows else []
-    if tiles:
-        left, right = (balanced_join(side.select("*", key), large, ["_key"], "left") for side in (left, right))
-        left = _place_in_tiles(left, *tiles)
-        right = _place_in_tiles(right, *tiles[::-1])
+    grid = _Grid(left, right, keys, "_cogroup")
+    right_parts = f"ceil(right_rows / {right_rows})" if right_rows else "1"
+    large = grid.sizes().where(f"left_rows > {left_rows} OR {right_parts} > 1")
+    sides, tiles = grid.cut(large, f"ceil(left_rows / {left_rows})", right_parts, balanced_join)
 
     def work_on_tile(left_tile, right_tile):
         return work(left_tile.drop_columns(tiles), right_tile.drop_columns(tiles))
 
-    width = shuffle_width(left.sparkSession)
     # Renaming gives the sides distinct columns even if both come from one table.
-    left_groups, right_groups = (
-        side.toDF(*side.columns).repartition(width, *keys, *tiles).groupBy(*keys, *tiles) for side in (left, right)
-    )
+    left_groups, right_groups = (side.toDF(*side.columns).groupBy(*keys, *tiles) for side in sides)
     return left_groups.cogroup(right_groups).applyInArrow(work_on_tile, schema)
 
 
-def renamed(table: Sized, *columns: Column | str, **aliases: str) -> Sized:
-    """Select columns of a measured table; a keyword gives a column a new name."""
-    return table.subset(lambda rows: rows.select(*columns, *(F.col(old).alias(new) for new, old in aliases.items())))
+def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    grid = _Grid(left, right, keys, "_join")
+    work = grid.sizes().withColumn("work", F.expr("left_rows * right_rows"))
+    heaviest = work.where(F.col("work") > JOINED_ROWS_PER_TILE).orderBy(F.desc("work")).limit(_HEAVIEST_KEYS)
+    wanted = f"least(ceil(work / {JOINED_ROWS_PER_TILE}), {4 * shuffle_width(left.sparkSession)})"
+    # Square tiles copy the fewest rows. Only an inner join may show a left row just a part of its matches.
+    left_parts = f"least({wanted}, ceil(sqrt({wanted} * left_rows / right_rows)))" if how == "inner" else wanted
+    (left, right), tiles = grid.cut(heaviest, left_parts, f"ceil({wanted} / {left_parts})", _broadcast_join)
+    return left.join(right.hint("merge"), [*keys, *tiles], how).drop(*tiles)
+
+
+def _broadcast_join(left: DataFrame, right: Sized, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(F.broadcast(right.table), list(keys), how)
+
+
+class _Grid:
+    """Cuts chosen keys of two tables into parts. A tile is one part of the left with one part of the right."""
+
+    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
+        self._sides, self._keys = (left, right), keys
+        self._both = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+        self._hash_name = f"{prefix}_key"
+        self._tiles = [f"{prefix}_left", f"{prefix}_right"]
+        # Going by a hash of the keys lets a null key be cut like any other.
+        self._hash = F.xxhash64(*(F.col(key).cast(self._both.schema[key].dataType) for key in keys))
+
+    def sizes(self) -> DataFrame:
+        """``left_rows`` and ``right_rows``, at least 1 each, of every key."""
+        counts = "greatest(count_if(is_left), 1D) AS left_rows", "greatest(count_if(NOT is_left), 1D) AS right_rows"
+        return self._both.groupBy(self._hash.alias(self._hash_name)).agg(*map(F.expr, counts))
+
+    def cut(self, chosen: DataFrame, left_parts: str, right_parts: str, join: Callable) -> tuple[list, list[str]]:
+        """Both sides partitioned by key and tile, and the names of the tile columns, if there are any.
+
+        ``chosen`` holds rows of ``sizes``, the part counts are SQL over it, and ``join`` attaches them to a side.
+        """
+        counts = (f"int({sql}) AS {tile}_parts" for sql, tile in zip((left_parts, right_parts), self._tiles))
+        parts = sized(chosen.selectExpr(self._hash_name, *counts))
+        sides, tiles = self._sides, self._tiles if parts.rows else []
+        if tiles:
+            left, right = (
+                join(side.withColumn(self._hash_name, self._hash), parts, [self._hash_name], "left") for side in sides
+            )
+            sides = self._place(left, *tiles), self._place(right, *reversed(tiles))
+        return [side.repartition(shuffle_width(side.sparkSession), *self._keys, *tiles) for side in sides], tiles
+
+    def _place(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one part of its own side, and copy it for every part of the other side."""
+        # Floating-point results can differ between attempts of a task, so they must not decide where a row goes.
+        exact = (field.name for field in rows.schema if isinstance(field.dataType, (T.IntegralType, T.StringType)))
+        return rows.selectExpr(
+            "*",
+            f"int(pmod(xxhash64(`{'`, `'.join(exact)}`), coalesce({own}_parts, 1))) AS {own}",
+            f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}",
+        ).drop(self._hash_name, f"{own}_parts", f"{other}_parts")

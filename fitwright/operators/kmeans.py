@@ -1,6 +1,6 @@
 """k-means on dense vectors. Every Lloyd round is a pass that brings back only per-cluster sums."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,8 @@ _AT_REST = 1e-14
 # The most points that seeding, or the exact refinement, ever brings back from a pass.
 SEEDING_POINTS = 2_048
 BORDER_POINTS = 2_048
-_SEEDING_TRIES = 6
+_SEEDING_TRIES = 8
+_DRAWS_PER_SEED = 8
 
 
 @dataclass(frozen=True)
@@ -77,17 +78,29 @@ def _point_blocks(points: DataFrame, features: str, draw: Column) -> Blocks:
     return Blocks(points.select(features, draw.alias("draw")), pack)
 
 
+def choose_seeds(distances_from: Callable, weights: np.ndarray, count: int, random: np.random.Generator) -> list[int]:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each seed is the best of a few draws by squared distance.
+
+    ``distances_from`` gives the squared distances from some of the points to all. There are fewer than ``count``
+    seeds only if there are fewer distinct points.
+    """
+    chosen, chances, nearest = [], weights, np.inf
+    while len(chosen) < count and chances.sum() > 0:
+        drawn = random.choice(len(weights), _DRAWS_PER_SEED if chosen else 1, p=chances / chances.sum())
+        outcomes = np.minimum(nearest, distances_from(drawn))
+        best = np.argmin(outcomes @ weights)
+        chosen.append(drawn[best])
+        nearest, chances = outcomes[best], weights * outcomes[best]
+    return chosen
+
+
 def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: int, tries: int) -> tuple:
     """The cheapest of several k-means++ fits to a few weighted points: at most ``count`` centroids and weights."""
     random = np.random.default_rng(seed)
     points = np.asfortranarray(points)
     fits = []
     for _ in range(tries):
-        chosen, chances, nearest = [], weights, np.inf
-        while len(chosen) < count and chances.sum() > 0:
-            chosen.append(random.choice(len(points), p=chances / chances.sum()))
-            nearest = np.minimum(nearest, _distances(points, points[chosen[-1:]])[0])
-            chances = weights * nearest
+        chosen = choose_seeds(lambda some: _distances(points, points[some]), weights, count, random)
         centroids, cost = points[chosen], np.inf
         for _ in range(MAX_ROUNDS):
             distances, previous = _distances(points, centroids), cost

@@ -1,9 +1,9 @@
 """Bringing the cells of a raster together, tile by tile.
 
 Shuffling or joining one row per cell costs far more than any arithmetic on the cell. So cells are packed where they
-are read into *fragments*, one row with two arrays per tile, and Spark shuffles those by scene and tile. That single
-shuffle removes repeated cells, aligns all layers, and gives the radar filter its neighbourhood. A tile has a fixed
-size, so a large scene is just many tiles.
+are read into *fragments*, rows that hold up to a thousand cells of one tile, and Spark shuffles those by scene and
+tile. That single shuffle removes repeated cells, aligns all layers, and gives the radar filter its neighbourhood. A
+tile has a fixed size, so a large scene is just many tiles.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -24,6 +24,7 @@ FRAGMENTS = f"{_TILE_KEY}, slots array<int>, values array<double>"
 
 _RADAR = CHANNELS.index("radar")
 _CELLS_PER_BUNDLE = 2**17
+_CELLS_PER_FRAGMENT = 1024
 _TILES_PER_BATCH = 16
 
 
@@ -63,7 +64,8 @@ class Tiling:
             order = np.lexsort(keys[::-1])
             order = order[group_starts([key[order] for key in keys])]
             *tile, slots = (key[order] for key in keys)
-            starts, values = group_starts(tile), value[rows[order]]
+            starts = np.union1d(group_starts(tile), np.arange(0, len(slots), _CELLS_PER_FRAGMENT))
+            values = value[rows[order]]
             finite = np.where(np.isfinite(values), values, np.nan)
             columns = [*(key[starts] for key in tile), lists_of(slots, starts), lists_of(finite, starts)]
             yield pa.record_batch(columns, [*TILE, "slots", "values"])

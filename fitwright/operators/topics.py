@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.numeric import seeded_uniform
 from fitwright.functions.text import term_counts
 from fitwright.operators.joins import balanced_join, sized
-from fitwright.operators.kmeans import MAX_ROUNDS
+from fitwright.operators.kmeans import MAX_ROUNDS, choose_seeds
 from fitwright.operators.ranking import first_per_group
 from fitwright.operators.term_weights import HeldWeights, SparseRows, TermWeights, fitting_weights, sparse_vectors
 from fitwright.operators.text_scoring import best_in_block, with_best_output
@@ -92,13 +92,13 @@ def _lloyd(model: TermWeights) -> tuple[float, np.ndarray, np.ndarray]:
 
 def _fit_sample(sample: SparseRows, copies: np.ndarray, count: int, random: np.random.Generator) -> tuple:
     """The cost and centroids of one k-means++ fit to a few vectors."""
-    seeds, chances, nearest = [], copies, np.inf
-    while len(seeds) < count and chances.sum() > 0:
-        chosen = sample.rows == random.choice(sample.size, p=chances / chances.sum())
-        seeds.append(sample.column_sums(chosen * sample.values[None]))
-        nearest = np.minimum(nearest, 2 - 2 * sample.dot(seeds[-1])[0])
-        chances = np.where(nearest > 1e-12, copies * nearest, 0)
-    model = HeldWeights(np.concatenate(seeds), (sample._replace(terms=np.arange(len(sample.terms))), [copies]))
+
+    def dense(rows) -> np.ndarray:
+        return sample.column_sums((sample.rows == np.array(rows)[:, None]) * sample.values)
+
+    # Rounding makes the distance between equal vectors exactly zero.
+    seeds = choose_seeds(lambda rows: (2 - 2 * sample.dot(dense(rows))).round(10).clip(0), copies, count, random)
+    model = HeldWeights(dense(seeds), (sample._replace(terms=np.arange(len(sample.terms))), [copies]))
     return _lloyd(model)[0], model.state["weights"]
 
 

@@ -21,7 +21,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def narrow_arrow_rows(spark: SparkSession) -> Iterator[None]:
-    """Wrap actions that hand Python only a few numbers per row.
+    """Wrap actions that hand Python only rows of a small, fixed size.
 
     Spark measures an Arrow batch after every row to enforce its size limit, which for such rows takes five times as
     long as copying them. The limit on rows per batch bounds these batches anyway, so the other is lifted meanwhile.

@@ -121,12 +121,10 @@ def ratings_merge(
 
     Entries are merged by their own time, so running the job again, after a failure or not, does no harm.
     """
-    output = output or new_folder(spark)
     log = read_table(spark, tables, "movie_ratings")
     earlier = is_before("rated_at", cutoff)
-    opening = publish_table(deciding_entries(log.where(earlier)), f"{output}/opening", "ratings")
-    store = rating_store(spark, f"{output}/matrix")
-    store.upsert(opening)
+    store = rating_store(spark, f"{output or new_folder(spark)}/matrix")
+    opening = store.upsert(deciding_entries(log.where(earlier)))
     store.upsert(deciding_entries(log.where(~earlier)))
 
     old = opening.where(is_rated()).selectExpr("user_id", "movie_id", "rating AS old_rating")

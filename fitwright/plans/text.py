@@ -83,8 +83,8 @@ def corpus_tfidf(spark: SparkSession, tables: str) -> DataFrame:
 def unknown_term_report(spark: SparkSession, tables: str) -> DataFrame:
     """Find the terms that people type and no training pattern contains, which shows where catalogues need work."""
     known = _patterns(spark, tables).select(term_counts("pattern").alias("terms")).select(F.inline("terms"))
-    typed = read_messages(spark, tables, "conv_id").select("conv_id", term_counts("text").alias("terms"))
-    uses = typed.select("conv_id", F.inline("terms"))
+    typed = read_messages(spark, tables, "conv_id").withColumn("terms", term_counts("text"))
+    uses = typed.select("message_id", "conv_id", F.inline("terms"))
     unknown = balanced_join(uses, known.select("term").distinct(), ["term"], "left_anti", costly_left=True)
     return unknown.groupBy("term").agg(
         F.sum("occurrences").alias("occurrences"),

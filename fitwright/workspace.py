@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from fitwright.sources.filesystem import hadoop_path
 
+_OBSERVATION_SECONDS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -62,7 +65,14 @@ def checkpoint_and_measure(
     """Store ``rows`` and, in the same pass, evaluate the aggregates and the row count (``"rows"``)."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in {"rows": F.expr("count(*)"), **aggregates}.items()]
-    return store(rows.observe(observation, *named)), observation.get
+    stored = store(rows.observe(observation, *named))
+    # The figures arrive as a listener event, which an overloaded session may drop.
+    deadline = time.monotonic() + _OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return stored, observation.get
+        time.sleep(0.002)
+    return stored, stored.agg(*named).first().asDict()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.support.tables import Tables, with_odd_rows
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the jobs on this folder instead of on sf0.01 with odd rows added")
+    parser.addoption("--as-if-large", action="store_true", help="run without broadcasts and with tiny Arrow batches")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,12 @@ def no_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(autouse=True)
+def as_if_large(request, monkeypatch):
+    if request.config.getoption("--as-if-large") and "spark" in request.fixturenames:
+        request.getfixturevalue("no_broadcast")
+        request.getfixturevalue("spark").conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+        monkeypatch.setattr("fitwright.operators.blocks._BUNDLE_ROWS", 150)
+        monkeypatch.setattr("fitwright.operators.tiles._CELLS_PER_BUNDLE", 500)

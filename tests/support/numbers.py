@@ -125,13 +125,15 @@ def lloyd(points: np.ndarray, centroids: np.ndarray, rounds: int = 300) -> tuple
 
 
 def typical_cost(points: np.ndarray, count: int, fits: int = 9) -> float:
-    """The median cost of repeated k-means++ fits."""
+    """The median cost of repeated greedy k-means++ fits."""
     random, costs = np.random.default_rng(0), []
     for _ in range(fits):
         seeds = points[[random.integers(len(points))]]
         while len(seeds) < count:
             nearest = squared_distances(points, seeds).min(axis=1)
-            seeds = np.vstack([seeds, points[random.choice(len(points), p=nearest / nearest.sum())]])
+            drawn = points[random.choice(len(points), 4, p=nearest / nearest.sum())]
+            costs_with = np.minimum(nearest[:, None], squared_distances(points, drawn)).sum(axis=0)
+            seeds = np.vstack([seeds, drawn[costs_with.argmin()]])
         costs.append(squared_distances(points, lloyd(points, seeds)[0]).min(axis=1).sum())
     return float(np.median(costs))
 

@@ -30,7 +30,7 @@ def test_broadcast_follows_measured_bytes_rather_than_row_count(spark, lopsided)
     assert wide.rows == 20 and "BroadcastHashJoin" not in plan_of(balanced_join(lopsided, wide, ["k"]))
 
 
-def test_cogroup_meets_every_pair_once_in_bounded_tiles(spark, lopsided):
+def test_cogroup_meets_every_pair_once_in_bounded_tiles(spark, lopsided, no_broadcast):
     right = spark.range(250).selectExpr("id AS other", "0 AS k")
 
     def sizes(left_tile, right_tile):

@@ -2,7 +2,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from fitwright.operators.blocks import Blocks
 from fitwright.sources.keyed_table import KeyedTable, since_snapshot
 from fitwright.sources.releases import latest_release, publishing, releases
 from fitwright.workspace import checkpoint_and_measure, local_table, new_folder, shared_folder
@@ -39,6 +41,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert figures == {"rows": rows.count()}
 
 
+def test_figures_are_computed_again_if_their_event_never_comes(spark, monkeypatch):
+    monkeypatch.setattr("fitwright.workspace._OBSERVATION_SECONDS", 0)
+    assert checkpoint_and_measure(spark.range(5), total=F.sum("id"))[1] == {"rows": 5, "total": 10}
+
+
+@pytest.mark.parametrize("costly", [False, True])
+def test_a_fit_goes_on_after_its_cached_blocks_are_lost(spark, costly):
+    context = spark.sparkContext._jsc
+    with Blocks(spark.range(1000).repartition(3), lambda batch: batch[0].to_numpy(), costly) as blocks:
+        before = blocks.fold(lambda block, _: (block.sum(),))
+        for cached in list(context.getPersistentRDDs()):
+            context.sc().env().blockManager().master().removeRdd(cached, True)
+        assert blocks.fold(lambda block, _: (block.sum(),)) == before == (499_500,)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
