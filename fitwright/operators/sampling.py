@@ -45,14 +45,24 @@ def _with_quotas(buckets: DataFrame, groups: list[str], label: str, share: Fract
         F.expr("CAST(sum(count) AS decimal(18, 0)) AS _size"),
         F.expr("collect_list(struct(_bucket, count)) AS _buckets"),
     )
-    group = Window.partitionBy(*groups)
+    places = f"CAST(_all * {share.numerator} div {share.denominator} AS decimal(18, 0))"
+    claim = "struct(-(_places * c._size % _all) AS rest, c.label, _places * c._size div _all AS whole, c._buckets)"
     return (
-        classes.withColumn("_all", F.sum("_size").over(group).cast("decimal(18, 0)"))
-        .withColumn("_places", F.expr(f"CAST(_all * {share.numerator} div {share.denominator} AS decimal(18, 0))"))
-        .selectExpr("*", "_places * _size div _all AS _whole", "_places * _size % _all AS _remainder")
-        .withColumn("_spare", F.col("_places") - F.sum("_whole").over(group))
-        .withColumn("_turn", F.row_number().over(group.orderBy(F.desc("_remainder"), label)))
-        .select(*groups, label, F.expr("_whole + int(_turn <= _spare) AS _wanted"), F.inline("_buckets"))
+        classes.groupBy(*groups)
+        .agg(
+            F.expr("CAST(sum(_size) AS decimal(18, 0)) AS _all"),
+            F.expr(f"collect_list(struct(`{label}` AS label, _size, _buckets)) AS _classes"),
+        )
+        .withColumn("_places", F.expr(places))
+        .withColumn("_claims", F.expr(f"sort_array(transform(_classes, c -> {claim}))"))
+        .withColumn("_spare", F.expr("_places - aggregate(_claims.whole, 0L, (total, whole) -> total + whole)"))
+        .selectExpr(*groups, "_spare", "posexplode(_claims) AS (_turn, _claim)")
+        .selectExpr(
+            *groups,
+            f"_claim.label AS `{label}`",
+            "_claim.whole + int(_turn < _spare) AS _wanted",
+            "inline(_claim._buckets)",
+        )
     )
 
 

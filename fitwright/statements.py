@@ -1,7 +1,7 @@
 """What some jobs return, stated as plain DuckDB SQL over the input tables. The tests compare the jobs with it.
 
-The statements are written to be obviously right, not to scale. One may build on others, which it names in a
-``-- uses:`` line.
+The statements lie in the ``sql`` folders beside the jobs, and are written to be obviously right rather than to scale.
+One may build on others, which it names in a ``-- uses:`` line.
 """
 
 import re
@@ -10,7 +10,8 @@ from importlib import resources
 
 def statement(name: str) -> str:
     """The SQL in ``<name>.sql``, together with the statements that it uses."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    batch, streaming = (resources.files(__package__) / jobs / "sql" / f"{name}.sql" for jobs in ("plans", "streaming"))
+    text = (batch if batch.is_file() else streaming).read_text()
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text

@@ -31,8 +31,8 @@ from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.rasters import inspect_files, read_tiles, write_maps
 from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_parts, read_spread, stream_table
-from fitwright.streaming.runner import own_model, run_batches
-from fitwright.workspace import checkpoint, new_folder
+from fitwright.streaming.runner import detached, own_model, run_batches
+from fitwright.workspace import new_folder
 
 ARRIVALS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mask_file_id bigint, status string"
 MAPS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mapped bigint, flooded bigint, path string"
@@ -57,9 +57,8 @@ def map_index(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/index", MAPS, ["scene_id"])
 
 
-def _map_changed_scenes(batch: DataFrame, label: str, forest: Forest, output: str) -> None:
-    spark = batch.sparkSession
-    scenes = checkpoint(batch)
+def _map_changed_scenes(spark: SparkSession, forest: Forest, output: str, batch: DataFrame, label: str) -> None:
+    scenes = detached(spark, batch)
     ready = scenes.where("status = 'ok'")
     sources = ready.selectExpr("explode(array(radar_source, optical_source))").distinct().collect()
     files = files_of(ready, read_parts(spark, "raster_files", [source for (source,) in sources]), IMAGERY)
@@ -93,7 +92,7 @@ def flood_map_stream(
     headers = inspect_files(files.where(F.col("layer").isin(*IMAGERY)))
     changes = validate_deliveries(headers, IMAGERY, ["source", "georeferencing"])
     index = map_index(spark, output)
-    update = partial(_map_changed_scenes, forest=load_forest(spark, model), output=output)
+    update = partial(_map_changed_scenes, spark, load_forest(spark, model), output)
     run_batches(changes, index.location, update, poll_seconds)
     return index.read().where("path IS NOT NULL").drop("path")
 

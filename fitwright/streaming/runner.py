@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fitwright.sources.keyed_table import read_across
 from fitwright.sources.releases import publishing, releases
-from fitwright.workspace import checkpoint
+from fitwright.workspace import checkpoint, local_table
 
 
 def own_model(spark: SparkSession, output: str, train: Callable[[str], object]) -> str:
@@ -33,6 +33,14 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
+def detached(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Checkpoint a micro-batch and hand it to the session that started the stream.
+
+    A stateful stream's own session has adaptive execution turned off, which batch operators would miss.
+    """
+    return local_table(spark, [], batch.schema.toDDL()).union(checkpoint(batch))
+
+
 def _run(writer: DataStreamWriter, location: str, poll_seconds: int | None) -> None:
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     query = writer.option("checkpointLocation", f"{location}/_progress").trigger(**trigger).start()
@@ -76,10 +84,11 @@ def append_answers(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append ``answer(batch)`` for each micro-batch, where answering takes batch operators, and return all answers."""
+    spark = stream.sparkSession
 
     def append(batch: DataFrame, label: str) -> None:
-        with publishing(stream.sparkSession, location, label) as release:
-            release.write_table("rows", answer(checkpoint(batch)))
+        with publishing(spark, location, label) as release:
+            release.write_table("rows", answer(detached(spark, batch)))
 
     run_batches(stream, location, append, poll_seconds)
-    return read_across(stream.sparkSession, releases(stream.sparkSession, location), "rows", schema)
+    return read_across(spark, releases(spark, location), "rows", schema)

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fitwright.plans.sql import statement
 from fitwright.sources.tables import SCHEMAS
+from fitwright.statements import statement
 from tests.support.tiff import make_tiff
 
 EARLY = datetime(2025, 1, 31, 23, 59, tzinfo=UTC)
