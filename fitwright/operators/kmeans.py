@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import is_finite_vector, seeded_uniform, squared_distance
-from fitwright.operators.blocks import Blocks, matrix
+from fitwright.operators.blocks import Blocks, add_up, matrix
 
 MAX_ROUNDS = 300
 # A seeded fit ends when a round lowers the cost by less than this share.
@@ -113,34 +113,47 @@ def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: i
     return min(fits, key=lambda fit: fit[0])[1:]
 
 
+def _offset_sums(points: np.ndarray, clusters: np.ndarray, centroids: np.ndarray) -> tuple:
+    """Cluster sizes, and the members' summed offsets from their centroid, which lose less to rounding than sums."""
+    return _cluster_sums(points - centroids[clusters], clusters, len(centroids))
+
+
 def _round_sums(block: tuple, candidates: dict) -> dict:
-    """Per candidate clustering: sizes, summed offsets from the centroids, cost and the worst-served point."""
-    points, sums = block[0], {}
+    """Per candidate clustering: its sizes, offset sums and cost, and the point that is farthest from its centroid."""
+    points, _ = block
+    found = {}
     for key, centroids in candidates.items():
         distances = _distances(points, centroids)
-        clusters = distances.argmin(axis=0)
         nearest = distances.min(axis=0)
-        worst = (float(nearest.max()), points[nearest.argmax()].tolist())
-        sums[key] = (*_cluster_sums(points - centroids[clusters], clusters, len(centroids)), nearest.sum(), worst)
-    return sums
+        worst = float(nearest.max()), points[nearest.argmax()].tolist()
+        found[key] = (*_offset_sums(points, distances.argmin(axis=0), centroids), nearest.sum()), worst
+    return found
 
 
 def _merge_round_sums(first: dict, second: dict) -> dict:
-    pairs = ((key, first[key], second[key]) for key in first)
-    return {key: (a[0] + b[0], a[1] + b[1], a[2] + b[2], max(a[3], b[3])) for key, a, b in pairs}
+    merged = {}
+    for key, (sums, worst) in first.items():
+        other_sums, other_worst = second[key]
+        merged[key] = add_up(sums, other_sums), max(worst, other_worst)
+    return merged
 
 
 def _spread_of_block(block: tuple, _) -> tuple:
-    mean = block[0].mean(axis=0)
-    return len(block[0]), mean, _distances(block[0], mean[None]).sum()
+    """The number of points, their mean, and their summed squared distance from it."""
+    points, _ = block
+    mean = points.mean(axis=0)
+    return len(points), mean, _distances(points, mean[None]).sum()
 
 
 def _merge_spreads(first: tuple, second: tuple) -> tuple:
-    rows, gap = first[0] + second[0], second[1] - first[1]
-    return rows, first[1] + gap * (second[0] / rows), first[2] + second[2] + gap @ gap * (first[0] * second[0] / rows)
+    rows_a, mean_a, cost_a = first
+    rows_b, mean_b, cost_b = second
+    rows, gap = rows_a + rows_b, mean_b - mean_a
+    return rows, mean_a + gap * (rows_b / rows), cost_a + cost_b + gap @ gap * (rows_a * rows_b / rows)
 
 
 def _lowest(priorities: np.ndarray, *columns: np.ndarray, count: int) -> tuple:
+    """The ``count`` lowest priorities in order, with the same rows of the other columns."""
     kept = np.argsort(priorities, kind="stable")[:count]
     return priorities[kept], *(column[kept] for column in columns)
 
@@ -176,6 +189,8 @@ def fit_kmeans(
     The start is the best of several fits to a small weighted sample, so few rounds over all points are needed,
     and all counts share those passes. No cluster is empty: with too few distinct vectors there are fewer clusters.
     """
+    if min(counts) < 1:
+        raise ValueError("The number of clusters must be at least 1.")
     with _point_blocks(points, features, seeded_uniform(seed, *keys)) as blocks:
         sample = _seeding_sample(blocks)
         if sample is None:
@@ -188,14 +203,15 @@ def _converge(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Cluste
     """Move each count's centroids until they are at rest, or one more round has been seen to gain too little."""
     fits: dict[int, Clustering] = {}
     for rounds in range(MAX_ROUNDS):
-        for count, (sizes, offsets, cost, worst) in blocks.fold(_round_sums, moving, _merge_round_sums).items():
+        passed = blocks.fold(_round_sums, moving, _merge_round_sums)
+        for count, ((sizes, offsets, cost), (worst_distance, worst_point)) in passed.items():
             used = sizes > 0
             centroids = moving.pop(count)[used]
             shifts = offsets[used] / sizes[used, None]
             previous = fits.get(count)
             fits[count] = Clustering(centroids.tolist(), sizes[used].tolist(), float(cost))
-            if len(centroids) < count and worst[0] > 0:
-                moving[count] = np.vstack([centroids + shifts, worst[1]])
+            if len(centroids) < count and worst_distance > 0:
+                moving[count] = np.vstack([centroids + shifts, worst_point])
             elif np.sum(shifts * offsets[used]) <= _AT_REST * cost:
                 continue
             elif rounds > 1 and len(previous.members) == len(centroids) and previous.cost - cost <= TOLERANCE * cost:
@@ -214,26 +230,26 @@ def micro_clusters(points: DataFrame, features: str, keys: Sequence[str], count:
         if sample is None:
             return None
         seeds = cluster_summary(*sample, count, seed, tries=1)[0]
-        sizes, offsets, _, _ = blocks.fold(_round_sums, {count: seeds}, _merge_round_sums)[count]
+        (sizes, offsets, _), _ = blocks.fold(_round_sums, {count: seeds}, _merge_round_sums)[count]
     used = sizes > 0
     return seeds[used] + offsets[used] / sizes[used, None], sizes[used]
 
 
 def _sums_and_border(block: tuple, centroids: np.ndarray) -> tuple:
-    """A round's sizes, sums and cost, and the points that are closest to changing cluster, with their margins."""
-    points = block[0]
+    """A round's sizes, offset sums and cost; and margin, cluster and place of the points closest to changing."""
+    points, _ = block
     distances = _distances(points, centroids)
     clusters = distances.argmin(axis=0)
     nearest = distances.min(axis=0)
     distances[clusters, np.arange(len(points))] = np.inf
     margins = np.sqrt(distances.min(axis=0)) - np.sqrt(nearest)
-    border = _lowest(margins, clusters, points, count=BORDER_POINTS)
-    return *_cluster_sums(points, clusters, len(centroids)), nearest.sum(), border
+    sums = *_offset_sums(points, clusters, centroids), nearest.sum()
+    return sums, _lowest(margins, clusters, points, count=BORDER_POINTS)
 
 
 def _merge_sums_and_borders(first: tuple, second: tuple) -> tuple:
-    border = _lowest(*map(np.concatenate, zip(first[3], second[3])), count=BORDER_POINTS)
-    return first[0] + second[0], first[1] + second[1], first[2] + second[2], border
+    sums, borders = zip(first, second)
+    return add_up(*sums), _lowest(*map(np.concatenate, zip(*borders)), count=BORDER_POINTS)
 
 
 def refine_kmeans(
@@ -251,16 +267,17 @@ def refine_kmeans(
             passed = blocks.fold(_sums_and_border, centroids, _merge_sums_and_borders)
             if passed is None:
                 return Clustering(centroids.tolist(), [0] * len(centroids), 0.0)
-            all_sizes, all_sums, cost, (margins, before, border) = passed
+            (all_sizes, all_offsets, cost), (margins, before, border) = passed
             anchor = centroids
             while True:
                 now = _distances(border, centroids).argmin(axis=0)
                 moved = now != before
-                left_sizes, left_sums = _cluster_sums(border[moved], before[moved], len(centroids))
-                joined_sizes, joined_sums = _cluster_sums(border[moved], now[moved], len(centroids))
-                sizes = all_sizes - left_sizes + joined_sizes
+                left, left_offsets = _offset_sums(border[moved], before[moved], anchor)
+                joined, joined_offsets = _offset_sums(border[moved], now[moved], anchor)
+                sizes = all_sizes - left + joined
+                means = anchor + (all_offsets - left_offsets + joined_offsets) / np.maximum(sizes, 1)[:, None]
                 previous = centroids
-                centroids = _means(sizes, all_sums - left_sums + joined_sums, centroids)
+                centroids = np.where(sizes[:, None] > 0, means, previous)
                 rounds += 1
                 if rounds >= max_rounds or np.array_equal(previous, centroids):
                     return Clustering(centroids.tolist(), sizes.tolist(), float(cost))

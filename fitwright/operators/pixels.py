@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import balanced_join
+from fitwright.operators.joins import balanced_join, sized
 from fitwright.operators.tiles import CHANNELS, Tiling, pixel_rows
 from fitwright.parallelism import narrow_arrow_rows
 from fitwright.workspace import checkpoint
@@ -59,29 +59,36 @@ def align(
         return checkpoint(tiling.assemble(fragments_of(*layers, tiling=tiling), channels))
 
 
-def scaled_pixels(tiles: DataFrame, layers: Sequence[dict[str, str]], *kept: str) -> DataFrame:
+def scaled_pixels(
+    tiles: DataFrame, layers: Sequence[dict[str, str]], *kept: str, scenes: DataFrame | None = None
+) -> DataFrame:
     """One row per pixel, with each layer scaled to [0, 1] over its scene, or to 0 if it is constant there.
 
     A layer maps column names to SQL over the channels, and its columns share one range. ``kept`` is SQL for
-    further columns. The tiles are read twice, and the ranges are joined to them rather than to the pixels.
+    further columns. ``scenes`` limits the result to those scenes and adds their columns. Whatever is known per
+    scene is joined to the tiles, so pixels are never shuffled, however often the result is read.
     """
     extremes, scaled = [], []
     for index, layer in enumerate(layers):
-        low = f"low{index}"
-        high = f"high{index}"
+        low, high = f"low{index}", f"high{index}"
         values = ", ".join(layer.values())
         extremes += [f"min(least({values}, NULL)) AS {low}", f"max(greatest({values}, NULL)) AS {high}"]
         span = f"if({high} > {low}, {high} - {low}, 1)"
         scaled += [f"({value} - {low}) / {span} AS {name}" for name, value in layer.items()]
     ranges = pixel_rows(tiles).groupBy("scene_id").agg(*map(F.expr, extremes))
-    return pixel_rows(balanced_join(tiles, ranges, ["scene_id"])).selectExpr(*PIXEL, *scaled, *kept)
+    if scenes is not None:
+        ranges = ranges.join(scenes, "scene_id")
+        kept = *kept, *scenes.drop("scene_id").columns
+    per_scene = sized(ranges)
+    joined = balanced_join(tiles, per_scene, ["scene_id"])
+    return pixel_rows(joined if per_scene.fits_broadcast else checkpoint(joined)).selectExpr(*PIXEL, *scaled, *kept)
 
 
-def stack_features(tiles: DataFrame) -> DataFrame:
+def stack_features(tiles: DataFrame, scenes: DataFrame | None = None) -> DataFrame:
     """The five scaled ``FEATURES`` of every pixel that has them all, and its ``label``: 0, 1 or null.
 
     Each layer is scaled by its own range in the scene, before pixels that lack another layer are dropped.
     """
     layers = {"radar": "radar"}, {"ndwi": WATER_INDEX}, dict(zip(COLOURS, COLOURS))
-    pixels = scaled_pixels(tiles, layers, "if(flooded IN (0, 1), int(flooded), NULL) AS label")
+    pixels = scaled_pixels(tiles, layers, "if(flooded IN (0, 1), int(flooded), NULL) AS label", scenes=scenes)
     return pixels.where(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.forest import Forest, fit_forest, fit_forests_per_group, predict_per_group
-from fitwright.operators.joins import Sized, balanced_join, sized
+from fitwright.operators.joins import Sized, sized
 from fitwright.operators.kmeans import fit_kmeans
 from fitwright.operators.logistic import LogisticModel, converge
 from fitwright.operators.metrics import CONFUSION, confusion, confusion_counts, with_scores
@@ -37,28 +37,29 @@ def _train(split: DataFrame, trees: int, max_depth: int) -> Forest:
     return fit_forest(split.where("is_train"), PIXEL, FEATURES, "label", trees, max_depth, SEED)
 
 
-def _counted(scenes: DataFrame) -> Sized:
-    return sized(scenes, rejected=F.expr("count_if(status != 'ok')"))
+def _train_and_save(split: DataFrame, output: str | None, trees: int = TREES, max_depth: int = DEPTH) -> Forest:
+    forest = _train(split, trees, max_depth)
+    with publishing(split.sparkSession, output) as release:
+        release.write_json("forest", asdict(forest))
+    return forest
 
 
-def _of_scenes(pixels: DataFrame, scenes: Sized, condition: str) -> DataFrame:
-    chosen = scenes.subset(lambda table: table.where(condition).select("scene_id"))
-    return balanced_join(pixels, chosen, ["scene_id"], "left_semi")
+def _counted(scenes: DataFrame) -> Sized:
+    return sized(scenes, rejected=F.expr("count_if(status != 'ok')"))
 
 
-def _archive_pixels(spark: SparkSession, tables: str) -> tuple[DataFrame, Sized]:
-    """The archive's pixels that have all features, labelled where possible, and the status of its scenes."""
+def _archive_tiles(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The archive's aligned tiles, and the sizes and status of its scenes."""
     radar, optical, mask = read_archive(spark, tables)
-    pixels = stack_features(align([radar_cells(radar), optical_cells(optical), mask_cells(mask)]))
-    return pixels, _counted(validate_archive(radar, optical, mask))
+    return align([radar_cells(radar), optical_cells(optical), mask_cells(mask)]), validate_archive(radar, optical, mask)
 
 
-def _samples(pixels: DataFrame, scenes: Sized) -> DataFrame:
-    return _of_scenes(pixels.where("label IS NOT NULL"), scenes, "status = 'ok'")
+def _samples(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
+    return stack_features(tiles, scenes.where("status = 'ok'").select("scene_id")).where("label IS NOT NULL")
 
 
 def _report_rejected(release: Release, scenes: Sized) -> None:
-    release.report("scenes", {"checked": scenes.rows, "rejected": scenes.figures["rejected"]})
+    release.report("validation", {"checked": scenes.rows, "rejected": scenes.figures["rejected"]})
     release.write_table("rejected", scenes.table.where("status != 'ok'").select("scene_id", "status"))
 
 
@@ -72,8 +73,8 @@ def _delivered_pixels(files: DataFrame) -> tuple[DataFrame, Sized]:
 
 def save_forest_of_files(files: DataFrame, output: str, trees: int = TREES, max_depth: int = DEPTH) -> None:
     """Train the forest that ``flood_map`` would train on a table of files, and only save it."""
-    with publishing(files.sparkSession, output) as release:
-        release.write_json("forest", asdict(_train(_delivered_pixels(files)[0], trees, max_depth)))
+    split, _ = _delivered_pixels(files)
+    _train_and_save(split, output, trees, max_depth)
 
 
 def load_forest(spark: SparkSession, model: str) -> Forest:
@@ -129,24 +130,18 @@ def _scene_quality(scenes: DataFrame, runs: DataFrame) -> DataFrame:
 
 def pixel_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the flood training table: the features and label of every labelled pixel of the valid scenes."""
-    pixels, scenes = _archive_pixels(spark, tables)
+    tiles, scenes = _archive_tiles(spark, tables)
+    checked = _counted(scenes)
     with publishing(spark, output) as release:
-        _report_rejected(release, scenes)
-        return release.write_table("samples", _samples(pixels, scenes))
-
-
-def _save_archive_forest(pixels: DataFrame, scenes: Sized, output: str | None, trees: int, max_depth: int) -> Forest:
-    forest = _train(_split(_samples(pixels, scenes)), trees, max_depth)
-    with publishing(pixels.sparkSession, output) as release:
-        release.write_json("forest", asdict(forest))
-    return forest
+        _report_rejected(release, checked)
+        return release.write_table("samples", _samples(tiles, checked.table))
 
 
 def forest_fit(
     spark: SparkSession, tables: str, output: str | None = None, trees: int = TREES, max_depth: int = DEPTH
 ) -> DataFrame:
     """Train and save the flood forest on the pixel archive, and list its trees node by node."""
-    forest = _save_archive_forest(*_archive_pixels(spark, tables), output, trees, max_depth)
+    forest = _train_and_save(_split(_samples(*_archive_tiles(spark, tables))), output, trees, max_depth)
     schema = "tree_id int, node_id bigint, feature_index int, threshold double, prediction int"
     return local_table(spark, forest.nodes, schema).selectExpr(
         "tree_id",
@@ -166,10 +161,11 @@ def forest_predict(spark: SparkSession, tables: str, output: str | None = None,
     Scenes whose radar and optical layers differ in size are left out. The table is written in pixel order, so that a
     reader of one scene opens few files, while a large scene is still written by many tasks.
     """
-    pixels, scenes = _archive_pixels(spark, tables)
+    tiles, scenes = _archive_tiles(spark, tables)
+    same_size = scenes.where("radar_height = optical_height AND radar_width = optical_width")
+    matching = stack_features(tiles, same_size.selectExpr("scene_id", "status = 'ok' AS is_valid"))
     if model is None:
-        _save_archive_forest(pixels, scenes, model := new_folder(spark), TREES, DEPTH)
-    matching = _of_scenes(pixels, scenes, "radar_height = optical_height AND radar_width = optical_width")
+        _train_and_save(_split(matching.where("is_valid")), model := new_folder(spark))
     forest = load_forest(spark, model)
     with narrow_arrow_rows(spark):
         predictions = write_interim(matching.select(*PIXEL, forest.prediction().alias("prediction")))
@@ -178,7 +174,7 @@ def forest_predict(spark: SparkSession, tables: str, output: str | None = None,
 
 def flood_forest_per_scene(spark: SparkSession, tables: str, trees: int = 9, max_depth: int = 6) -> DataFrame:
     """Train a separate forest for every scene on a tenth of its labelled pixels, and score it on the others."""
-    split = _split(_samples(*_archive_pixels(spark, tables)), "scene_id")
+    split = write_interim(_split(_samples(*_archive_tiles(spark, tables)), "scene_id"))
     training = split.where("is_train")
     nodes = fit_forests_per_group(training, ["scene_id"], PIXEL, FEATURES, "label", trees, max_depth, SEED)
     classified = predict_per_group(split, checkpoint(nodes), ["scene_id"], FEATURES)
@@ -196,7 +192,7 @@ def _logistic_prediction(training: DataFrame, fallback: Column) -> Column:
 
 def flood_model_compare(spark: SparkSession, tables: str, tree_depth: int = 5) -> DataFrame:
     """Compare a forest, a single tree and a logistic model on the same held-out pixels."""
-    split = _split(_samples(*_archive_pixels(spark, tables))).withColumn("features", F.array(*FEATURES))
+    split = _split(_samples(*_archive_tiles(spark, tables))).withColumn("features", F.array(*FEATURES))
     training, figures = checkpoint_and_measure(split.where("is_train"), only_class=F.max("label"))
     # With one class or none to learn from, every model can only repeat it.
     constant = F.lit(figures["only_class"] or 0)

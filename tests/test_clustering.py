@@ -70,6 +70,11 @@ def test_rounds_taken_from_a_small_border_are_exact(spark, monkeypatch, rounds):
     assert found.members == np.bincount(clusters, minlength=4).tolist()
 
 
+def test_equal_points_all_stay_in_the_first_cluster(spark):
+    found = kmeans.refine_kmeans(as_table(spark, [[0.1, 0.7]] * 30), "f", [[0.1, 0.7]] * 3)
+    assert (found.centroids, found.members) == ([[0.1, 0.7]] * 3, [30, 0, 0])
+
+
 def test_sweep_is_about_as_good_as_repeated_fits(spark, tables, points):
     vectors = np.array(list(points.values()))
     found = keyed(clustering.kmeans_k_sweep(spark, tables), "k")

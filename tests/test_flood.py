@@ -96,6 +96,7 @@ def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(
         if row["scene_id"] in matching
     ]
     assert_same(flood.forest_predict(spark, tables, model=output), expected, "scene_id", "y", "x")
+    assert_same(flood.forest_predict(spark, tables), expected, "scene_id", "y", "x")
 
 
 def test_forests_per_scene_beat_guessing_on_held_out_pixels(spark, tables, samples, monkeypatch):
