@@ -8,7 +8,8 @@ user is sent those audiences and keeps their best few partners. The raters of a
 rating and then by id. An entry whose rating differs from the user's by ``gap`` can be no better than
 ``(gap ** 2, id)``, and that bound only rises along a queue; the niche partners, ordered by their distance so far,
 form one more such queue. Each user reads just the heads of their queues, and reads on only while an unread entry
-could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor, 2003).
+could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor, 2003). Should some have
+to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard.
 """
 
 from functools import partial, reduce
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import group_starts, map_small_groups
-from fitwright.operators.joins import balanced_join, renamed, sized
+from fitwright.operators.joins import Sized, balanced_join, renamed, sized
 from fitwright.operators.ranking import first_per_group
 from fitwright.operators.ratings import STARS, RatingMatrix
 from fitwright.parallelism import shuffle_width, task_count
@@ -28,7 +29,10 @@ from fitwright.workspace import checkpoint
 
 _DEPTH_PER_NEIGHBOUR = 4
 _DEPTH_GROWTH = 8
+# Reading a queue this deep costs about as much as comparing with the largest niche audience in full.
+_BREAK_EVEN_DEPTH = 8
 _COMPARISONS_PER_TASK = 200_000, 20_000_000
+_MOST_TASKS_PER_PARTITION = 4
 _HIGHEST = f"{2**63 - 1}L"
 _PARTNERS = "user_id bigint, other_id bigint, squared bigint, shared bigint, neighbour_rank int"
 
@@ -81,7 +85,7 @@ def nearest_neighbours(
     if matrix.popular_items.rows:
         closest = _search_queues(matrix, own, count, miss_share)
     else:
-        closest = _niche_partners(matrix, own, count)
+        closest = _best_partners(matrix, own, matrix.niche_audiences, count)
     return closest.selectExpr(
         "user_id", "neighbour_rank", "other_id AS neighbour_id", "sqrt(squared) AS distance", "shared"
     )
@@ -92,17 +96,21 @@ def skip_nearest(neighbours: DataFrame) -> DataFrame:
     return neighbours.where("neighbour_rank > 1").withColumn("neighbour_rank", F.col("neighbour_rank") - 1)
 
 
-def _niche_partners(matrix: RatingMatrix, own: DataFrame, count: int) -> DataFrame:
-    """Each user's closest ``count`` partners, judged by niche items alone."""
+def _best_partners(matrix: RatingMatrix, own: DataFrame, audiences: Sized, count: int) -> DataFrame:
+    """Each user's closest ``count`` partners in every shard, going by the items that have ``audiences``."""
+    spark = own.sparkSession
+    tasks = task_count(spark, int(audiences.figures["work"] or 0), *_COMPARISONS_PER_TASK)
+    tasks = min(tasks, _MOST_TASKS_PER_PARTITION * shuffle_width(spark))
 
     def with_audiences(ratings: DataFrame) -> DataFrame:
-        return balanced_join(ratings, matrix.audiences, ["item_id"]).select("user_id", "rating", "raters", "stars")
+        if audiences.fits_broadcast and tasks > spark.sparkContext.defaultParallelism:
+            ratings = ratings.repartition(tasks, "user_id", "item_id")  # few rows are about to become many bytes
+        return balanced_join(ratings, audiences, ["item_id"]).select("user_id", "rating", "shard", "raters", "stars")
 
     prolific = matrix.prolific_users
     ordinary = balanced_join(own, prolific, ["user_id"], "left_anti") if prolific.rows else own
-    tasks = task_count(own.sparkSession, matrix.audiences.figures["comparisons"] or 0, *_COMPARISONS_PER_TASK)
     choose = partial(_best_in_audiences, count=count)
-    best = map_small_groups(with_audiences(ordinary), ["user_id"], choose, _PARTNERS, tasks)
+    best = map_small_groups(with_audiences(ordinary), ["user_id", "shard"], choose, _PARTNERS, tasks)
     if not prolific.rows:
         return best
     # A prolific user's audiences would not fit in a task, so their partners are summed across the cluster.
@@ -141,11 +149,15 @@ def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share:
     readers = balanced_join(own, matrix.popular_items, ["item_id"], "left_semi").select("user_id").distinct()
     # Most users have neighbours at distance 0, so the first reading looks for nothing else.
     uncertain = sized(readers.withColumn("bound", F.expr(_rank_key("0", _HIGHEST))))
-    settled = [_niche_partners(matrix, balanced_join(own, uncertain, ["user_id"], "left_anti"), count)]
+    niche_only = balanced_join(own, uncertain, ["user_id"], "left_anti")
+    settled = [_best_partners(matrix, niche_only, matrix.niche_audiences, count)]
     depth = _DEPTH_PER_NEIGHBOUR * count
     may_miss = miss_share * uncertain.rows
     while uncertain.rows:
         own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
+        if depth * matrix.popular_above >= _BREAK_EVEN_DEPTH * matrix.popular_items.figures["largest"]:
+            settled.append(_closest(_best_partners(matrix, own, matrix.sharded_audiences, count), count))
+            break
         candidates = checkpoint(_queue_heads(matrix, own, depth))
         closest = checkpoint(_closest(_distances_of(matrix, candidates.where("user_id != other_id")), count))
         uncertain = sized(_still_uncertain(uncertain.table, candidates, closest, count, exact_ties=not miss_share))
@@ -171,7 +183,7 @@ def _queue_heads(matrix: RatingMatrix, own: DataFrame, depth: int) -> DataFrame:
     entries = renamed(matrix.popular_ratings, "item_id", "place", other_id="user_id", other_rating="rating").table
     popular = balanced_join(queues, entries.where(F.col("place") <= depth), ["item_id", "other_rating"])
     popular = popular.where(f"{_rank_key('squared', 'other_id')} <= bound")
-    niche = _niche_partners(matrix, own, depth).withColumnRenamed("neighbour_rank", "place")
+    niche = _best_partners(matrix, own, matrix.niche_audiences, depth).withColumnRenamed("neighbour_rank", "place")
     columns = "user_id", "other_id", f"if(place = {depth}, squared, NULL) AS edge"
     heads = popular.selectExpr(*columns).union(niche.selectExpr(*columns))
     return heads.groupBy("user_id", "other_id").agg(F.min("edge").alias("edge"))

@@ -42,6 +42,14 @@ def unpivot_lists(lists: DataFrame, movies: DataFrame) -> DataFrame:
     return balanced_join(given, slot_holders(movies), ["shelf_id", "slot"], "left")
 
 
+def _audiences(ratings: DataFrame, shards: int) -> Sized:
+    shard = F.expr(f"int(pmod(xxhash64(user_id), {shards})) AS shard")
+    entries = F.expr("collect_list(struct(user_id, tinyint(rating) AS stars)) AS entries")
+    listed = ratings.groupBy("item_id", shard).agg(entries)
+    comparisons = F.expr(f"sum(pow(size(raters), 2)) * {shards}")
+    return sized(listed.selectExpr("item_id", "shard", "entries.user_id AS raters", "entries.stars"), work=comparisons)
+
+
 class RatingMatrix:
     """Stored ``(user_id, item_id, rating)`` rows, one per user and item, with their lopsided parts marked.
 
@@ -77,14 +85,17 @@ class RatingMatrix:
         return self._crowded("user_id", self.prolific_above)
 
     @cached_property
-    def audiences(self) -> Sized:
-        """For each item that is not popular, its ``raters`` and their ``stars`` as two arrays."""
+    def niche_audiences(self) -> Sized:
+        """For each item that is not popular, its ``raters`` and their ``stars`` as two arrays, all in ``shard`` 0."""
         niche = self.ratings.table
         if self.popular_items.rows:
             niche = balanced_join(niche, self.popular_items, ["item_id"], "left_anti")
-        listed = niche.groupBy("item_id").agg(F.expr("collect_list(struct(user_id, tinyint(rating) AS stars)) AS all"))
-        comparisons = F.expr("sum(bigint(size(raters)) * size(raters))")
-        return sized(listed.selectExpr("item_id", "all.user_id AS raters", "all.stars"), comparisons=comparisons)
+        return _audiences(niche, 1)
+
+    @cached_property
+    def sharded_audiences(self) -> Sized:
+        """The same for every item, with the users dealt into enough shards that no array is long."""
+        return _audiences(self.ratings.table, -(-self.popular_items.figures["largest"] // self.popular_above))
 
     @cached_property
     def popular_ratings(self) -> Sized:

@@ -79,7 +79,7 @@ def test_each_neighbour_rule_on_a_hand_worked_matrix(spark, must_overlap, skip,
     assert (best["item_id"], best["votes"]) == winner
 
 
-@pytest.mark.parametrize("count", [1, 3])
+@pytest.mark.parametrize("count", [1, 3, 30], ids=["one", "three", "so many that everyone is compared"])
 def test_reading_queues_of_popular_items_finds_the_exact_neighbours(spark, lopsided, count):
     matrix = as_matrix(spark, lopsided, popular_above=20)
     assert matrix.popular_items.rows == 4
