@@ -47,8 +47,8 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)
-        if all(parameter.name != "output" for parameter in parameters):
-            command.add_argument("--output", help="where to publish the result")
+        alias = [] if any(parameter.name == "output" for parameter in parameters) else ["--output"]
+        command.add_argument("--result", *alias, help="where to publish the table that the job returns")
     return parser
 
 
@@ -60,14 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("fitwright").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
-    result_location = None if "output" in inspect.signature(job).parameters else options.pop("output")
+    result_location = options.pop("result")
     if options.get("manifest"):
         options["manifest"] = spark.read.parquet(options["manifest"])
     try:
         result = job(spark, **options)
     except (NotEnoughData, FileNotFoundError) as error:
         raise SystemExit(f"fitwright: {error}") from error
+    if result is None:
+        return
     if result_location:
         result = publish_table(result, result_location, "result")
-    if result is not None:
-        result.show(truncate=60)
+    result.show(truncate=60)

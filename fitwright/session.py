@@ -1,5 +1,6 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -9,6 +10,11 @@ SETTINGS = {
     # Checkpoints are written with this serializer, and removed once nothing refers to them.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams accept rows however late they come, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One application runs one job, so its micro-batches may as well share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -18,6 +24,16 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("fitwright").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the recommended settings.
+
+    Without ``master``, ``spark-submit`` decides where it runs, and any setting given to it takes precedence.
+    """
+    builder = SparkSession.builder.appName("fitwright")
+    defaults = SETTINGS
+    if master:
+        builder = builder.master(master)
+    else:
+        SparkContext._ensure_initialized()  # only a running JVM knows what was submitted
+        submitted = SparkConf()
+        defaults = {name: value for name, value in SETTINGS.items() if not submitted.contains(name)}
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

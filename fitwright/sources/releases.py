@@ -3,7 +3,8 @@
 A run writes its tables, models and reports into a new numbered folder under the output location, and then creates
 one empty marker file. Readers follow the newest marker, so everything in a release replaces the previous release
 at once, and a run that stops half-way leaves the previous one in use. This needs no atomic rename and therefore
-holds on object stores too. Nothing is ever deleted: expiring old releases is up to the location's owner.
+holds on object stores too. Nothing is ever deleted: expiring old releases is up to the location's owner, who must
+keep those that are still read, namely all of an appended table and a keyed table's since its last snapshot.
 """
 
 import json

@@ -31,6 +31,8 @@ def test_folders_need_no_manifest(spark, tmp_path, output):
     (folder / "bot_12.json").write_text(catalog(("hello", ["hi"], [])))
     main(["raster_header_scan", str(folder), "--output", output])
     assert latest_release(spark, output).read_table("result").select("readable", "dtype").collect() == [(True, "uint8")]
+    main(["raster_scan", str(folder), "--result", output])
+    assert latest_release(spark, output).read_table("result").drop("file_id").collect() == [(1, 0, 0, 4, "mask", 1.0)]
     main(["intents_scan", str(folder), "--output", output])
     assert latest_release(spark, output).read_table("result").collect() == [(12, 0, "hello", ["hi"], [], True)]
 
