@@ -1,6 +1,6 @@
 """k-means on dense vectors. Every Lloyd round is a pass that brings back only per-cluster sums."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,18 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.numeric import is_finite_vector, seeded_uniform, squared_distance
+from fitwright.functions.numeric import is_finite_vector, seeded_hash, squared_distance
 from fitwright.operators.blocks import Blocks, add_up, matrix
+from fitwright.operators.seeding import choose_seeds, draw_candidates
 
 MAX_ROUNDS = 300
 # A seeded fit ends when a round lowers the cost by less than this share.
 TOLERANCE = 3e-4
 _AT_REST = 1e-14
-# The most points that seeding, or the exact refinement, ever brings back from a pass.
-SEEDING_POINTS = 2_048
+# The most points that the exact refinement brings back from a pass. It saves passes and never changes a result.
 BORDER_POINTS = 2_048
 _SEEDING_TRIES = 8
-_DRAWS_PER_SEED = 8
+_SPARE_CANDIDATES = 16
 
 
 @dataclass(frozen=True)
@@ -73,27 +73,11 @@ def _means(sizes: np.ndarray, sums: np.ndarray, centroids: np.ndarray) -> np.nda
 
 def _point_blocks(points: DataFrame, features: str, draw: Column) -> Blocks:
     def pack(batch: pa.RecordBatch) -> tuple:
-        return np.asfortranarray(matrix(batch[0])), batch[1].to_numpy()
+        return np.asfortranarray(matrix(batch[0])), 1, batch[1].to_numpy()
 
     return Blocks(points.select(features, draw.alias("draw")), pack)
 
 
-def choose_seeds(distances_from: Callable, weights: np.ndarray, count: int, random: np.random.Generator) -> list[int]:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each seed is the best of a few draws by squared distance.
-
-    ``distances_from`` gives the squared distances from some of the points to all. There are fewer than ``count``
-    seeds only if there are fewer distinct points.
-    """
-    chosen, chances, nearest = [], weights, np.inf
-    while len(chosen) < count and chances.sum() > 0:
-        drawn = random.choice(len(weights), _DRAWS_PER_SEED if chosen else 1, p=chances / chances.sum())
-        outcomes = np.minimum(nearest, distances_from(drawn))
-        best = np.argmin(outcomes @ weights)
-        chosen.append(drawn[best])
-        nearest, chances = outcomes[best], weights * outcomes[best]
-    return chosen
-
-
 def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: int, tries: int) -> tuple:
     """The cheapest of several k-means++ fits to a few weighted points: at most ``count`` centroids and weights."""
     random = np.random.default_rng(seed)
@@ -120,7 +104,7 @@ def _offset_sums(points: np.ndarray, clusters: np.ndarray, centroids: np.ndarray
 
 def _round_sums(block: tuple, candidates: dict) -> dict:
     """Per candidate clustering: its sizes, offset sums and cost, and the point that is farthest from its centroid."""
-    points, _ = block
+    points = block[0]
     found = {}
     for key, centroids in candidates.items():
         distances = _distances(points, centroids)
@@ -138,47 +122,27 @@ def _merge_round_sums(first: dict, second: dict) -> dict:
     return merged
 
 
-def _spread_of_block(block: tuple, _) -> tuple:
-    """The number of points, their mean, and their summed squared distance from it."""
-    points, _ = block
-    mean = points.mean(axis=0)
-    return len(points), mean, _distances(points, mean[None]).sum()
-
-
-def _merge_spreads(first: tuple, second: tuple) -> tuple:
-    rows_a, mean_a, cost_a = first
-    rows_b, mean_b, cost_b = second
-    rows, gap = rows_a + rows_b, mean_b - mean_a
-    return rows, mean_a + gap * (rows_b / rows), cost_a + cost_b + gap @ gap * (rows_a * rows_b / rows)
-
-
 def _lowest(priorities: np.ndarray, *columns: np.ndarray, count: int) -> tuple:
     """The ``count`` lowest priorities in order, with the same rows of the other columns."""
     kept = np.argsort(priorities, kind="stable")[:count]
     return priorities[kept], *(column[kept] for column in columns)
 
 
-def _seeding_sample(blocks: Blocks) -> tuple | None:
-    """A few weighted points that stand for all, in which outliers are not missed. None if there are no points.
-
-    Points are drawn half uniformly and half by squared distance from the mean (Bachem, Lucic and Krause, 2018),
-    by priority sampling (Duffield, Lund and Thorup, 2007), which fixes the sample's size.
-    """
-    spread = blocks.fold(_spread_of_block, merge=_merge_spreads)
-    if spread is None:
-        return None
-    rows, mean, cost = spread
-
-    def sample(block: tuple, _) -> tuple:
-        points, draws = block
-        chances = 1 / rows + _distances(points, mean[None])[0] / (cost or 1.0)
-        return _lowest(draws / chances, chances, points, count=SEEDING_POINTS + 1)
-
-    priorities, chances, points = blocks.fold(
-        sample, merge=lambda a, b: _lowest(*map(np.concatenate, zip(a, b)), count=SEEDING_POINTS + 1)
+def _summarise(blocks: Blocks, per_round: int, count: int) -> tuple | None:
+    """Share all points out between candidate seeds, and return each one's mean and size. None without points."""
+    candidates = draw_candidates(
+        blocks,
+        lambda points, known: _distances(points, np.array(known)).min(axis=0),
+        lambda points, row: tuple(points[row].tolist()),
+        per_round,
+        count,
     )
-    threshold = priorities[-1] if rows > SEEDING_POINTS else np.inf
-    return points[:SEEDING_POINTS], 1 / np.minimum(1, threshold * chances[:SEEDING_POINTS])
+    if not candidates:
+        return None
+    seeds = np.array(candidates)
+    (sizes, offsets, _), _ = blocks.fold(_round_sums, {count: seeds}, _merge_round_sums)[count]
+    used = sizes > 0
+    return seeds[used] + offsets[used] / sizes[used, None], sizes[used]
 
 
 def fit_kmeans(
@@ -186,16 +150,16 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """Cluster finite, equally long vectors once for each of ``counts``; ``keys`` identify a point.
 
-    The start is the best of several fits to a small weighted sample, so few rounds over all points are needed,
-    and all counts share those passes. No cluster is empty: with too few distinct vectors there are fewer clusters.
+    The start is the best of several fits to a summary of all points, so few further rounds are needed, and all
+    counts share every pass. No cluster is empty: with too few distinct vectors there are fewer clusters.
     """
     if min(counts) < 1:
         raise ValueError("The number of clusters must be at least 1.")
-    with _point_blocks(points, features, seeded_uniform(seed, *keys)) as blocks:
-        sample = _seeding_sample(blocks)
-        if sample is None:
+    with _point_blocks(points, features, seeded_hash(seed, *keys)) as blocks:
+        summary = _summarise(blocks, 2 * max(counts) + _SPARE_CANDIDATES, max(counts))
+        if summary is None:
             return dict.fromkeys(counts, NO_CLUSTERS)
-        fits = _converge(blocks, {count: cluster_summary(*sample, count, seed, _SEEDING_TRIES)[0] for count in counts})
+        fits = _converge(blocks, {count: cluster_summary(*summary, count, seed, _SEEDING_TRIES)[0] for count in counts})
     return {count: fit.ordered_by(np.lexsort(np.array(fit.centroids).T[::-1])) for count, fit in fits.items()}
 
 
@@ -225,19 +189,14 @@ def _converge(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Cluste
 
 def micro_clusters(points: DataFrame, features: str, keys: Sequence[str], count: int, seed: int = 42) -> tuple | None:
     """Reduce points to at most ``count`` means and the exact number of points behind each. None without points."""
-    with _point_blocks(points, features, seeded_uniform(seed, *keys)) as blocks:
-        sample = _seeding_sample(blocks)
-        if sample is None:
-            return None
-        seeds = cluster_summary(*sample, count, seed, tries=1)[0]
-        (sizes, offsets, _), _ = blocks.fold(_round_sums, {count: seeds}, _merge_round_sums)[count]
-    used = sizes > 0
-    return seeds[used] + offsets[used] / sizes[used, None], sizes[used]
+    with _point_blocks(points, features, seeded_hash(seed, *keys)) as blocks:
+        summary = _summarise(blocks, count // 2 + 1, count)
+    return summary and cluster_summary(*summary, count, seed, tries=1)
 
 
 def _sums_and_border(block: tuple, centroids: np.ndarray) -> tuple:
     """A round's sizes, offset sums and cost; and margin, cluster and place of the points closest to changing."""
-    points, _ = block
+    points = block[0]
     distances = _distances(points, centroids)
     clusters = distances.argmin(axis=0)
     nearest = distances.min(axis=0)

@@ -11,11 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.numeric import seeded_uniform
+from fitwright.functions.numeric import seeded_hash
 from fitwright.functions.text import term_counts
-from fitwright.operators.joins import balanced_join, sized
-from fitwright.operators.kmeans import MAX_ROUNDS, choose_seeds
+from fitwright.operators.blocks import Blocks
+from fitwright.operators.joins import Sized, sized
+from fitwright.operators.kmeans import MAX_ROUNDS
 from fitwright.operators.ranking import first_per_group
+from fitwright.operators.seeding import choose_seeds, draw_candidates
 from fitwright.operators.term_weights import HeldWeights, SparseRows, TermWeights, fitting_weights, sparse_vectors
 from fitwright.operators.text_scoring import best_in_block, with_best_output
 from fitwright.operators.tfidf import fit_vocabulary
@@ -23,7 +25,10 @@ from fitwright.workspace import checkpoint, checkpoint_and_measure
 
 # The fit ends when a round lowers the cost by less than this share.
 TOLERANCE = 5e-4
-SEEDING_TEXTS = 4_096
+_CANDIDATES_PER_CLUSTER = 16
+_CANDIDATES_AT_ONCE = 64
+# Equal vectors are no farther apart than this, however their products were rounded.
+_SAME = 1e-10
 _SEEDING_TRIES = 3
 
 
@@ -90,25 +95,108 @@ def _lloyd(model: TermWeights) -> tuple[float, np.ndarray, np.ndarray]:
     return cost, sizes, model.update(_move_back)[0]
 
 
-def _fit_sample(sample: SparseRows, copies: np.ndarray, count: int, random: np.random.Generator) -> tuple:
-    """The cost and centroids of one k-means++ fit to a few vectors."""
+def _as_rows(candidates: list[tuple]) -> SparseRows:
+    """Pack vectors that are tuples of (term index, weight)."""
+    indexes, weights = zip(*(entry for vector in candidates for entry in vector))
+    terms, columns = np.unique(indexes, return_inverse=True)
+    rows = np.repeat(np.arange(len(candidates)), list(map(len, candidates)))
+    return SparseRows(len(candidates), terms, rows, columns, np.array(weights))
+
+
+def _pick(block: tuple, row: int) -> tuple:
+    vectors = SparseRows(*block)
+    own = slice(*np.searchsorted(vectors.rows, [row, row + 1]))
+    return tuple(sorted(zip(vectors.terms[vectors.columns[own]].tolist(), vectors.values[own].round(14).tolist())))
+
+
+def _gaps(vectors: SparseRows, others: SparseRows) -> np.ndarray:
+    """The squared distance of each unit vector from each of a few others, going only through the terms they share."""
+    by_term = np.argsort(others.columns, kind="stable")
+    listed = others.terms[others.columns[by_term]]
+    first, after = (np.searchsorted(listed, vectors.terms, side)[vectors.columns] for side in ("left", "right"))
+    ours = np.repeat(np.arange(len(first)), after - first)
+    theirs = by_term[np.arange(len(ours)) + (after - np.cumsum(after - first))[ours]]
+    cells = vectors.rows[ours] * others.size + others.rows[theirs]
+    gaps = 2 - 2 * np.bincount(cells, vectors.values[ours] * others.values[theirs], vectors.size * others.size)
+    return np.where(gaps > _SAME, gaps, 0.0).reshape(vectors.size, others.size)
+
+
+def _nearest_candidates(block: tuple, candidates: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's least squared distance from a candidate, and that candidate's number."""
+    vectors = SparseRows(*block)
+    least, nearest = np.full(vectors.size, np.inf), np.zeros(vectors.size, np.int64)
+    for first in range(0, len(candidates), _CANDIDATES_AT_ONCE):
+        gaps = _gaps(vectors, _as_rows(candidates[first : first + _CANDIDATES_AT_ONCE]))
+        nearest = np.where(gaps.min(axis=1) < least, first + gaps.argmin(axis=1), nearest)
+        least = np.minimum(least, gaps.min(axis=1))
+    return least, nearest
+
+
+def _fit_candidates(candidates: list[tuple], copies: np.ndarray, count: int, random: np.random.Generator) -> tuple:
+    """The cost and centroids, over the candidates' own terms, of one k-means++ fit to them."""
+    rows = _as_rows(candidates)
+    seeds = choose_seeds(lambda some: _gaps(rows, _as_rows([candidates[at] for at in some])).T, copies, count, random)
+    centroids = rows.column_sums((rows.rows == np.array(seeds)[:, None]) * rows.values)
+    model = HeldWeights(centroids, (rows._replace(terms=np.arange(len(rows.terms))), [copies]))
+    return _lloyd(model)[0], model.state["weights"]
 
-    def dense(rows) -> np.ndarray:
-        return sample.column_sums((sample.rows == np.array(rows)[:, None]) * sample.values)
 
-    # Rounding makes the distance between equal vectors exactly zero.
-    seeds = choose_seeds(lambda rows: (2 - 2 * sample.dot(dense(rows))).round(10).clip(0), copies, count, random)
-    model = HeldWeights(dense(seeds), (sample._replace(terms=np.arange(len(sample.terms))), [copies]))
-    return _lloyd(model)[0], model.state["weights"]
+def _seed_centroids(vectors: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids fitted to candidates that are drawn from, and weighted by, all texts; and the terms they are over."""
+
+    def pack(batch) -> tuple:
+        return tuple(SparseRows.of(batch["vector"])), batch["copies"].to_numpy(), batch["draw"].to_numpy()
+
+    def weigh(block: tuple, known: list[tuple]) -> tuple:
+        return (np.bincount(_nearest_candidates(block[0], known)[1], block[1], len(known)),)
+
+    def least_gaps(block: tuple, known: list[tuple]) -> np.ndarray:
+        return _nearest_candidates(block, known)[0]
+
+    with Blocks(vectors, pack) as blocks:
+        candidates = draw_candidates(blocks, least_gaps, _pick, _CANDIDATES_PER_CLUSTER * count, count)
+        (copies,) = blocks.fold(weigh, candidates)
+    random = np.random.default_rng(seed)
+    fits = (_fit_candidates(candidates, copies, count, random) for _ in range(_SEEDING_TRIES))
+    return min(fits, key=lambda fit: fit[0])[1], _as_rows(candidates).terms
+
+
+def _over_terms(terms: np.ndarray, centroids: np.ndarray, own_terms: np.ndarray) -> np.ndarray:
+    laid_out = np.zeros((len(centroids), len(terms)))
+    laid_out[:, np.isin(terms, own_terms)] = centroids[:, np.isin(own_terms, terms)]
+    return laid_out
+
+
+def _restart(state: dict, _, cluster: int, vector: SparseRows) -> tuple:
+    terms = state["first_term"] + np.arange(state["weights"].shape[1])
+    state["weights"][cluster] = _over_terms(terms, vector.column_sums(vector.values[None]), vector.terms)
+    return _squared_lengths(state)
+
+
+def _converge(model: TermWeights, texts: DataFrame, vocabulary: Sized) -> Topics:
+    """Run Lloyd rounds. A cluster that ends up empty starts again from the text that is farthest from its centroid."""
+    while True:
+        _, sizes, lengths = _lloyd(model)
+        terms = checkpoint(model.table(texts.sparkSession).join(vocabulary.table, "term_index"))
+        topics = Topics(terms, lengths.tolist(), np.rint(sizes).astype(int).tolist())
+        if all(topics.sizes):
+            return topics
+        apart = topics.assign(texts).where(F.col("sq_distance") > _SAME)
+        farthest = sparse_vectors(apart.orderBy(F.desc("sq_distance"), "draw").limit(1), 1, vocabulary).toArrow()
+        if not farthest.num_rows:
+            return topics
+        model.update(partial(_restart, cluster=topics.sizes.index(0), vector=SparseRows.of(farthest["vector"])))
 
 
 def fit_topics(texts: DataFrame, text: str, count: int, seed: int = 42) -> Topics | None:
-    """Cluster the texts that have a term, with idf learned from all of them. None if no text has a term."""
+    """Cluster the texts that have a term, with idf learned from all of them. None if no text has a term.
+
+    Seeds are drawn from all texts, and there are fewer than ``count`` clusters only with fewer distinct vectors.
+    """
     distinct = texts.groupBy(text).agg(F.count("*").alias("copies"))
+    counted = distinct.select("copies", seeded_hash(seed, text).alias("draw"), term_counts(text).alias("terms"))
     analysed, figures = checkpoint_and_measure(
-        distinct.select(
-            "copies", (seeded_uniform(seed, text) / F.col("copies")).alias("priority"), term_counts(text).alias("terms")
-        ).withColumn("text_id", F.monotonically_increasing_id()),
+        counted.withColumn("text_id", F.monotonically_increasing_id()),
         texts=F.sum("copies"),
         worded=F.expr("count_if(size(terms) > 0)"),
     )
@@ -116,24 +204,8 @@ def fit_topics(texts: DataFrame, text: str, count: int, seed: int = 42) -> Topic
         return None
     worded = analysed.where("size(terms) > 0")
     vocabulary = sized(fit_vocabulary(worded, figures["texts"], "copies"))
-
-    # A priority sample: each drawn text stands for at least 1 / (the highest priority drawn) texts.
-    drawn = sparse_vectors(worded.orderBy("priority").limit(SEEDING_TEXTS), 0, vocabulary, "copies", "priority")
-    drawn = drawn.toArrow().sort_by("priority")
-    least = 1 / drawn["priority"][-1].as_py() if figures["worded"] > SEEDING_TEXTS else 0.0
-    sample = SparseRows.of(drawn["vector"])
-    copies = np.maximum(drawn["copies"].to_numpy(), least)
-    random = np.random.default_rng(seed)
-    _, seeds = min((_fit_sample(sample, copies, count, random) for _ in range(_SEEDING_TRIES)), key=lambda fit: fit[0])
-    seeded_terms = sample.terms
-
-    def start(terms: np.ndarray) -> np.ndarray:
-        centroids = np.zeros((len(seeds), len(terms)))
-        centroids[:, np.isin(terms, seeded_terms)] = seeds[:, np.isin(seeded_terms, terms)]
-        return centroids
-
-    vectors = sparse_vectors(worded, figures["worded"], vocabulary, "copies")
-    with fitting_weights(vectors, vocabulary.rows, len(seeds), start) as model:
-        _, sizes, lengths = _lloyd(model)
-        terms = checkpoint(balanced_join(model.table(texts.sparkSession), vocabulary, ["term_index"]))
-    return Topics(terms, lengths.tolist(), np.rint(sizes).astype(int).tolist())
+    vectors = checkpoint(sparse_vectors(worded, figures["worded"], vocabulary, "copies", "draw"))
+    seeds, seeded_terms = _seed_centroids(vectors, count, seed)
+    start = partial(_over_terms, centroids=seeds, own_terms=seeded_terms)
+    with fitting_weights(vectors.drop("draw"), vocabulary.rows, len(seeds), start) as model:
+        return _converge(model, worded, vocabulary)

@@ -85,13 +85,19 @@ def test_sweep_is_about_as_good_as_repeated_fits(spark, tables, points):
         assert row["cost"] <= 1.05 * typical_cost(vectors, k)
 
 
-def test_a_far_outlier_and_a_rare_vector_get_their_own_clusters(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 8)
+def test_a_far_outlier_and_a_rare_vector_get_their_own_clusters(spark):
     vectors = as_table(spark, [[0.1, 0.7]] * 2000 + [[1e9, 0.0], [0.1, 0.8]])
     fits = kmeans.fit_kmeans(vectors, "f", ["id"], [2, 3, 4])
     assert [sorted(fit.members) for fit in fits.values()] == [[1, 2001], [1, 1, 2000], [1, 1, 2000]]
 
 
+def test_rare_vectors_among_many_copies_all_reach_the_summary(spark):
+    vectors = as_table(spark, [[at % 3, 0.0] for at in range(60_000)] + [[1.0, rare / 100] for rare in range(1, 18)])
+    means, sizes = kmeans.micro_clusters(vectors, "f", ["id"], 20)
+    assert len(means) == 20 and sorted(sizes) == [1] * 17 + [20_000] * 3
+    assert kmeans.fit_kmeans(vectors, "f", ["id"], [20])[20].cost == 0
+
+
 def test_too_few_points(spark, own_tables):
     own_tables.add("feature_points", [(1, [1.0] * 8, None), (2, [1.0] * 8, None), (3, [1.0], None)])
     with pytest.raises(NotEnoughData):

@@ -150,7 +150,6 @@ def test_topics_are_converged_and_reported(spark, tables, messages, output):
 def test_topics_over_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(term_weights, "MAX_BROADCAST_CELLS", 0)
     monkeypatch.setattr(term_weights, "SHARD_CELLS", 15)
-    monkeypatch.setattr(topics, "SEEDING_TEXTS", 30)
     random = np.random.default_rng(6)
     texts = [" ".join(f"w{5 * (index % 3) + word}" for word in random.integers(0, 5, 6)) for index in range(90)]
     table = local_table(spark, enumerate(texts), "id int, text string")
@@ -158,6 +157,20 @@ def test_topics_over_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
     assert_good_clustering(dense_vectors(texts), [found[index] for index in range(90)], 3)
 
 
+def test_rare_messages_among_many_variants_of_common_ones_get_their_own_topics(spark):
+    common = "concat(elt(int(id % 3) + 1, 'hello', 'thanks', 'help'), translate(bin(id), '01', '?!'))"
+    table = spark.range(60_017).selectExpr(f"if(id < 17, concat('rare', id), {common}) AS text")
+    fitted = topics.fit_topics(table, "text", 20)
+    [cost] = fitted.assign(table.withColumn("terms", term_counts("text"))).selectExpr("sum(sq_distance)").first()
+    assert sorted(fitted.sizes) == [1] * 17 + [20_000] * 3 and cost == pytest.approx(0, abs=1e-6)
+
+
+def test_a_topic_that_loses_all_members_is_refilled(spark, monkeypatch):
+    monkeypatch.setattr(topics, "_seed_centroids", lambda *_: (np.array([[0.5], [9.0], [9.0]]), np.array([0])))
+    table = local_table(spark, [(word,) for word in ["aa"] * 3 + ["bb"] * 2 + ["cc"]], "text string")
+    assert sorted(topics.fit_topics(table, "text", 3).sizes) == [1, 2, 3]
+
+
 @pytest.mark.parametrize(("texts", "clusters"), [([None, "?"], {None}), (["", "same", "SAME", "other"], {None, 0, 1})])
 def test_fewer_distinct_messages_than_topics(spark, own_tables, texts, clusters):
     own_tables.add("chat_messages", [(index, 1, index, 1, EARLY, content) for index, content in enumerate(texts)])
