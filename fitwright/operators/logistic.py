@@ -1,16 +1,16 @@
 """Binary logistic regression, by a fixed number of descent steps or to convergence.
 
-Ten thousand descent steps must not be ten thousand passes over the data. Spark first reduces the rows to *cells*,
-the distinct feature vectors with their row and positive counts. If the first feature is continuous and leaves too
-many, crowded stretches of it are condensed to a few weighted Chebyshev nodes, over which any smooth function, the
-gradient included, sums to the same value up to about 1e-11. The steps then run on the cells. Only a group that is
-still too large after that falls back to one pass per step.
+Ten thousand descent steps must not be ten thousand passes over the data, so they run on a summary, which is made in
+the same way at every size. Rows are reduced to *cells*, the distinct feature vectors with their row and positive
+counts. Feature space is cut into boxes, and a box with more cells than Chebyshev nodes has them spread over those
+nodes. The summary is thus bounded by the features' ranges, not by the rows. Boxes are narrow enough that no feature
+moves the score by more than 1 within one, which keeps every mean gradient within about 1e-11 of the exact one.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import is_finite, sigmoid, sql_double
 from fitwright.operators.blocks import Blocks, map_small_groups, matrix
-from fitwright.operators.joins import Sized, balanced_join, sized
+from fitwright.operators.joins import balanced_join, sized
 from fitwright.operators.pca import merge_scatters, scatter_of_block
 from fitwright.parallelism import task_count
 from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table
 
 log = logging.getLogger(__name__)
 
-# A group with more cells than this is condensed; one that keeps more than the second limit is not given to a task.
-CONDENSE_ABOVE = 8_192
-MAX_TASK_CELLS = 500_000
+# The steps of larger summaries are spread over the cluster, in passes that all such groups share. Results are equal.
+MAX_TASK_CELLS = 2_000_000
 _CELLS_PER_TASK = 500, 200_000
 _NODES = np.cos((np.arange(10) + 0.5) * np.pi / 10)
-_FIRST_STRETCH = 1 / 8
+_FIRST_SIDE = 1 / 4
 _MAX_NEWTON_PASSES = 200
-_FIT = "rows bigint, parameters array<double>, first_gradient array<double>, last_gradient array<double>, peak double"
+_VECTORS = "parameters", "first_gradient", "last_gradient", "peaks"
+_FIT = ", ".join(["rows bigint", *(f"{name} array<double>" for name in _VECTORS)])
 
 
 @dataclass(frozen=True)
@@ -80,15 +80,9 @@ def descend(
 
     Only rows with finite features and a label of 0 or 1 count. None if there are none.
     """
-    cells = _cells(rows.withColumn("_group", F.lit(0)), ["_group"], features, label)
-    few = cells.limit(CONDENSE_ABOVE + 1).toArrow()
-    if not few.num_rows:
+    fit = _descend(rows.withColumn("_group", F.lit(0)), ["_group"], list(features), label, rate, steps).first()
+    if fit is None:
         return None
-    if few.num_rows <= CONDENSE_ABOVE:
-        few = few.sort_by([(feature, "ascending") for feature in features])
-        [fit] = _descend_bundle(few, np.array([0]), ["_group"], features, rate, steps).to_pylist()
-    else:
-        fit = _descend_cells(checkpoint(cells), ["_group"], features, rate, steps).first()
     *weights, bias = fit["parameters"]
     model = LogisticModel(list(features), weights, bias)
     return Descent(model, fit["rows"], fit["first_gradient"], fit["last_gradient"])
@@ -98,96 +92,88 @@ def descend_per_group(
     rows: DataFrame, groups: Sequence[str], features: Sequence[str], label: str, rate: float = 0.01, steps: int = 10_000
 ) -> DataFrame:
     """A separate ``descend`` for each group without null keys: its ``rows`` and ``parameters`` (weights, then bias)."""
-    cells = checkpoint(_cells(rows.dropna(subset=list(groups)), groups, features, label))
-    return _descend_cells(cells, list(groups), features, rate, steps).select(*groups, "rows", "parameters")
+    fits = _descend(rows.dropna(subset=list(groups)), list(groups), list(features), label, rate, steps)
+    return fits.select(*groups, "rows", "parameters")
 
 
-def _cells(rows: DataFrame, groups: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
+def _descend(rows: DataFrame, groups: list[str], features: list[str], label: str, rate: float, steps: int) -> DataFrame:
+    """Summarise and descend; and again with narrower boxes, should a weight have grown too large for them."""
+    if steps < 1:
+        raise ValueError("A descent takes at least one step.")
     usable = rows.where(is_finite(*features) & F.col(label).isin(0, 1))
-    return usable.groupBy(*groups, *(F.col(feature).cast("double").alias(feature) for feature in features)).agg(
-        F.expr("double(count(*)) AS _rows"),
-        F.expr(f"double(sum(`{label}`)) AS _positives"),
-        F.expr("false AS _condensed"),
-    )
-
-
-def _descend_cells(cells: DataFrame, groups: list[str], features: Sequence[str], rate: float, steps: int) -> DataFrame:
-    sizes = _group_sizes(cells, groups)
-    if (sizes.figures["largest"] or 0) <= CONDENSE_ABOVE:
-        return _descend_groups(cells, sizes, groups, features, rate, steps)
-    stretch = _FIRST_STRETCH
+    distinct = usable.groupBy(*groups, *(F.col(feature).cast("double").alias(feature) for feature in features))
+    counts = "double(count(*)) AS _rows", f"double(sum(`{label}`)) AS _positives", "false AS _condensed"
+    cells = checkpoint(distinct.agg(*map(F.expr, counts)))
+    sides = np.full(len(features), _FIRST_SIDE)
+    largest = F.array(*(F.expr(f"coalesce(max(peaks[{at}]), 0D)") for at in range(len(features))))
     while True:
-        condensed = checkpoint(_condense(cells, sizes, groups, features, stretch))
-        fits = _descend_groups(condensed, _group_sizes(condensed, groups), groups, features, rate, steps)
-        fits, figures = checkpoint_and_measure(fits, peak=F.max("peak"))
-        # The nodes are accurate as long as the score changes by at most 1 across a stretch.
-        if not figures["peak"] * stretch > 1:
+        fits = _descend_summary(_summarise(cells, groups, features, sides), groups, features, rate, steps)
+        fits, figures = checkpoint_and_measure(fits, peaks=largest)
+        swings = sides * figures["peaks"]
+        if not (swings > 1).any():
             return fits
-        stretch = 0.5 / figures["peak"]
-
-
-def _group_sizes(cells: DataFrame, groups: list[str]) -> Sized:
-    return sized(cells.groupBy(*groups).count(), largest=F.max("count"), total=F.sum("count"))
-
+        sides = sides / np.where(swings > 1, 2 * swings, 1)
+
+
+def _summarise(cells: DataFrame, groups: list[str], features: list[str], sides: np.ndarray) -> DataFrame:
+    """Replace the cells of each crowded box by its nodes. A feature that is constant in a box needs no nodes there."""
+    corners = [f"_corner{at}" for at in range(len(features))]
+    # So far out that doubles could not tell nodes apart, a cell is in no box.
+    scaled = (F.try_divide(feature, F.lit(side)) for feature, side in zip(features, sides))
+    boxed = cells.withColumns({name: F.when(F.abs(at) < 1e9, F.floor(at)) for name, at in zip(corners, scaled)})
+    box = [*groups, *corners]
+    varies = F.array(*(F.min(feature) < F.max(feature) for feature in features)).alias("_varies")
+    boxes = boxed.dropna(subset=corners).groupBy(*box).agg(F.count("*").alias("_cells"), varies)
+    crowded = sized(boxes.where(f"_cells > pow({len(_NODES)}, size(array_remove(_varies, false)))").drop("_cells"))
+    if not crowded.rows:
+        return cells
+
+    nodes = balanced_join(boxed, crowded, box)
+    for at, (feature, corner, side) in enumerate(zip(features, corners, sides)):
+        stays = f"array(struct(`{feature}` AS _position, 1D AS _share))"
+        spread = nodes.withColumn("_offset", 2 * (F.col(feature) / side - F.col(corner)) - 1).selectExpr(
+            "*", f"inline(if(_varies[{at}], {_node_shares(corner, side)}, {stays}))"
+        )
+        sums = (F.expr(f"sum({count} * _share) AS {count}") for count in ("_rows", "_positives"))
+        nodes = spread.withColumn(feature, F.col("_position")).groupBy(*box, *features, "_varies").agg(*sums)
+    nodes = nodes.withColumn("_condensed", F.lit(True)).select(cells.columns)
+    return checkpoint(nodes.union(balanced_join(boxed, crowded, box, "left_anti").select(cells.columns)))
 
-def _condense(cells: DataFrame, sizes: Sized, groups: list[str], features: Sequence[str], stretch: float) -> DataFrame:
-    """In large groups, spread the cells of each crowded stretch over its nodes by Lagrange interpolation weights."""
-    first, *others = features
-    keys = [*groups, *others, "_stretch"]
-    binned = cells.withColumn("_stretch", F.floor(F.col(first) / stretch))
-    large = sizes.subset(lambda table: table.where(F.col("count") > CONDENSE_ABOVE))
-    counts = balanced_join(binned, large, groups, "left_semi").groupBy(*keys).count()
-    crowded = sized(counts.where(f"count > {len(_NODES)} AND _stretch BETWEEN -1e15 AND 1e15").select(*keys))
 
+def _node_shares(corner: str, side: float) -> str:
+    """SQL for the nodes along one side of a box, each with its Lagrange weight at ``_offset`` (from -1 to 1)."""
     nodes = []
     for index, node in enumerate(_NODES):
         rest = np.delete(_NODES, index)
         share = " * ".join(f"(_offset - {sql_double(other)})" for other in rest)
-        position = f"(_stretch + {sql_double((node + 1) / 2)}) * {sql_double(stretch)}"
+        position = f"({corner} + {sql_double((node + 1) / 2)}) * {sql_double(side)}"
         nodes.append(f"struct({position} AS _position, {share} / {sql_double(np.prod(node - rest))} AS _share)")
-    spread = (
-        balanced_join(binned, crowded, keys, "left_semi")
-        .withColumn("_offset", 2 * (F.col(first) / stretch - F.col("_stretch")) - 1)
-        .selectExpr("*", f"inline(array({', '.join(nodes)}))")
-        .groupBy(*groups, F.col("_position").alias(first), *others)
-        .agg(
-            F.expr("sum(_rows * _share) AS _rows"),
-            F.expr("sum(_positives * _share) AS _positives"),
-            F.expr("true AS _condensed"),
-        )
-    )
-    return spread.unionByName(balanced_join(binned, crowded, keys, "left_anti").drop("_stretch"))
+    return f"array({', '.join(nodes)})"
 
 
-def _descend_groups(
-    cells: DataFrame, sizes: Sized, groups: list[str], features: Sequence[str], rate: float, steps: int
-) -> DataFrame:
+def _descend_summary(cells: DataFrame, groups: list[str], features: list[str], rate: float, steps: int) -> DataFrame:
     spark = cells.sparkSession
     schema = f"{cells.select(*groups).schema.toDDL()}, {_FIT}"
-    small, slow_fits = cells, []
-    if (sizes.figures["largest"] or 0) > MAX_TASK_CELLS:
-        oversized = sizes.subset(lambda table: table.where(F.col("count") > MAX_TASK_CELLS).select(*groups))
-        small = balanced_join(cells, oversized, groups, "left_anti")
-        for key in oversized.table.toLocalIterator():
-            log.warning("Group %s has too many distinct rows to condense, so each step takes a pass.", tuple(key))
-            own = reduce(DataFrame.where, (F.col(name) == value for name, value in zip(groups, key)), cells)
-            slow_fits.append((*key, *_descend_by_passes(own, features, rate, steps)))
-    work = partial(_descend_bundle, groups=groups, features=list(features), rate=rate, steps=steps)
+    sizes = sized(cells.groupBy(*groups).count(), largest=F.max("count"), total=F.sum("count"))
+    work = partial(_descend_bundle, groups=groups, features=features, rate=rate, steps=steps)
     tasks = task_count(spark, sizes.figures["total"] or 0, *_CELLS_PER_TASK)
-    return map_small_groups(small, groups, work, schema, tasks).union(local_table(spark, slow_fits, schema))
+    if (sizes.figures["largest"] or 0) <= MAX_TASK_CELLS:
+        return map_small_groups(cells, groups, work, schema, tasks)
+    oversized = sizes.subset(lambda table: table.where(F.col("count") > MAX_TASK_CELLS).select(*groups))
+    spread_fits = local_table(spark, _descend_by_passes(cells, oversized.table, features, rate, steps), schema)
+    small = balanced_join(cells, oversized, groups, "left_anti")
+    return map_small_groups(small, groups, work, schema, tasks).union(spread_fits)
 
 
 def _run_steps(gradient_at: Callable, shape: tuple, rate: float, steps: int) -> tuple:
-    """The final parameters, the first and last gradient, and the largest size that the first weight reached."""
-    if steps < 1:
-        raise ValueError("A descent takes at least one step.")
+    """The final parameters, the first and last gradient, and the largest size that each parameter reached."""
     parameters, peak = np.zeros(shape), 0.0
     with np.errstate(over="ignore"):
         first = gradient_at(parameters)
         for _ in range(steps):
             last = gradient_at(parameters)
             parameters = parameters - rate * last
-            peak = np.maximum(peak, np.abs(parameters[0]))
+            peak = np.maximum(peak, np.abs(parameters))
     return parameters, first, last, peak
 
 
@@ -218,23 +204,36 @@ def _descend_bundle(
             "parameters": parameters.T.tolist(),
             "first_gradient": first.T.tolist(),
             "last_gradient": last.T.tolist(),
-            "peak": np.where(condensed, peak, 0.0),
+            "peaks": np.where(condensed, peak, 0.0).T.tolist(),
         }
     )
 
 
-def _summed_gradient(block: tuple, parameters: np.ndarray) -> tuple:
-    inputs, rows, positives = block
-    return (inputs @ (rows * np.exp(-np.logaddexp(0, -parameters @ inputs)) - positives),)
+def _descend_by_passes(cells: DataFrame, keys: DataFrame, features: list[str], rate: float, steps: int) -> list[tuple]:
+    """The fits of the groups with these keys, of which there is at most one per ``MAX_TASK_CELLS`` cells."""
+    found = keys.collect()
+    log.warning("%d summaries are too large for a task, so each step takes one pass over them all.", len(found))
+    numbers = [(*key, number) for number, key in enumerate(found)]
+    numbers = local_table(cells.sparkSession, numbers, f"{keys.schema.toDDL()}, _number int")
+
+    def pack(batch: pa.RecordBatch) -> tuple:
+        return *_arrays(batch, features), batch["_number"].to_numpy(), batch["_condensed"].to_numpy(False)
+
+    def per_group(owners: np.ndarray, *columns: np.ndarray) -> tuple:
+        return tuple(np.bincount(owners, column, len(found)) for column in columns)
 
+    def summed_gradient(block: tuple, parameters: np.ndarray) -> tuple:
+        inputs, rows, positives, owners, _ = block
+        chances = np.exp(-np.logaddexp(0, -np.einsum("pc,pc->c", parameters[:, owners], inputs)))
+        return per_group(owners, *(inputs * (rows * chances - positives)))
 
-def _descend_by_passes(cells: DataFrame, features: Sequence[str], rate: float, steps: int) -> tuple:
-    with Blocks(cells, partial(_arrays, features=list(features))) as blocks:
-        total = round(blocks.fold(lambda block, _: (block[1].sum(),))[0])
-        *vectors, _ = _run_steps(
-            lambda parameters: blocks.fold(_summed_gradient, parameters)[0] / total, (len(features) + 1,), rate, steps
+    with Blocks(balanced_join(cells, numbers, keys.columns), pack) as blocks:
+        totals, condensed = np.rint(blocks.fold(lambda block, _: per_group(block[3], block[1], block[4])))
+        *vectors, peak = _run_steps(
+            lambda at: np.array(blocks.fold(summed_gradient, at)) / totals, (len(features) + 1, len(found)), rate, steps
         )
-    return total, *(vector.tolist() for vector in vectors), 0.0
+    columns = (values.T.tolist() for values in (*vectors, np.where(condensed, peak, 0.0)))
+    return [(*key, int(total), *fit) for key, total, *fit in zip(found, totals, *columns)]
 
 
 @dataclass(frozen=True)

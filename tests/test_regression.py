@@ -198,8 +198,7 @@ def continuous():
 
 
 @pytest.mark.parametrize("rate", [0.01, 5.0], ids=["gentle", "steep enough to need finer nodes"])
-def test_condensing_a_continuous_feature_leaves_the_descent_unchanged(spark, monkeypatch, continuous, rate):
-    monkeypatch.setattr(logistic, "CONDENSE_ABOVE", 100)
+def test_condensing_a_continuous_feature_leaves_the_descent_unchanged(spark, continuous, rate):
     inputs, labels = continuous
     rows = local_table(spark, zip(*inputs.T, labels), "a double, b double, y int")
     fit = logistic.descend(rows, ["a", "b"], "y", rate, 2_000)
@@ -209,13 +208,23 @@ def test_condensing_a_continuous_feature_leaves_the_descent_unchanged(spark, mon
     assert fit.first_gradient + fit.last_gradient == pytest.approx([*first, *last], abs=1e-11)
 
 
-def test_a_group_too_large_for_a_task_is_fitted_by_passes(spark, monkeypatch, continuous):
+def test_the_summary_of_two_continuous_features_does_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_TASK_CELLS", 1_600)
+    monkeypatch.delattr(logistic, "_descend_by_passes")
+    random = np.random.default_rng(6)
+    inputs = random.random((12_000, 2))
+    labels = (inputs @ [1, -0.5] + random.normal(0, 0.3, len(inputs)) > 0.2).astype(int)
+    fit = logistic.descend(local_table(spark, zip(*inputs.T, labels), "a double, b double, y int"), ["a", "b"], "y")
+    assert [*fit.model.weights, fit.model.bias] == pytest.approx(logistic_steps(inputs, labels, 0.01, 10_000)[0], 1e-9)
+
+
+def test_groups_too_large_for_a_task_share_their_passes(spark, monkeypatch, continuous):
     monkeypatch.setattr(logistic, "MAX_TASK_CELLS", 100)
     inputs, labels = continuous
-    groups = (np.arange(len(labels)) < 50).astype(int)
+    groups = np.digitize(np.arange(len(labels)), [50, 1000])
     rows = local_table(spark, zip(groups, *inputs.T, labels), "g int, a double, b double, y int")
     fits = keyed(logistic.descend_per_group(rows, ["g"], ["a", "b"], "y", 0.5, 4), "g")
-    for group in (0, 1):
+    for group in (0, 1, 2):
         expected = logistic_steps(inputs[groups == group], labels[groups == group], 0.5, 4)[0]
         assert fits[group]["parameters"] == pytest.approx(expected, rel=1e-12)
 
