@@ -133,12 +133,13 @@ def map_small_groups(
     keys: Sequence[str],
     work: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType | str,
-    tasks: int,
+    tasks: int | None,
 ) -> DataFrame:
     """Call ``work(rows, starts)`` on bundles of whole groups, where ``starts`` holds each group's first row.
 
     Fitting many groups in the same array operations is far cheaper than one call per group. The caller must
-    have checked that every group fits in a task, and that no key is null.
+    have checked that every group fits in a task, and that no key is null. Without ``tasks`` there is no shuffle, and
+    each group must lie in one partition already.
     """
 
     def run(batches):
@@ -153,4 +154,4 @@ def map_small_groups(
         if held is not None:
             yield from work(held, group_starts([held[key].to_numpy() for key in keys])).to_batches()
 
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return (rows.repartition(tasks, *keys) if tasks else rows).sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -3,13 +3,14 @@
 The distance of two users is the root of their summed squared rating differences over the items both rated. Users
 who share no item are not neighbours, and the lower id wins a tie.
 
-Comparing all raters of an item is quadratic, so it is done only for niche items, whose audience is bounded: each
-user is sent those audiences and keeps their best few partners. The raters of a popular item are instead queued by
-rating and then by id. An entry whose rating differs from the user's by ``gap`` can be no better than
-``(gap ** 2, id)``, and that bound only rises along a queue; the niche partners, ordered by their distance so far,
-form one more such queue. Each user reads just the heads of their queues, and reads on only while an unread entry
-could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor, 2003). Should some have
-to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard.
+Comparing all raters of an item is quadratic, so it is done only for niche items, whose audience is bounded: a block
+of users is sent each such audience once, and every user keeps their best few partners.
+
+The raters of a popular item are instead queued by rating and then by id. An entry whose rating differs from the
+user's by ``gap`` can be no better than ``(gap ** 2, id)``, and that bound only rises along a queue; the niche partners,
+ordered by their distance so far, form one more such queue. Each user reads just the heads of their queues, and reads
+on only while an unread entry could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor,
+2003). Should some have to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard.
 """
 
 from functools import partial, reduce
@@ -30,9 +31,11 @@ from fitwright.workspace import checkpoint
 _DEPTH_PER_NEIGHBOUR = 4
 _DEPTH_GROWTH = 8
 # Reading a queue this deep costs about as much as comparing with the largest niche audience in full.
-_BREAK_EVEN_DEPTH = 8
+_BREAK_EVEN_DEPTH = 2
+_RATINGS_PER_BLOCK = 4_096
 _COMPARISONS_PER_TASK = 200_000, 20_000_000
 _MOST_TASKS_PER_PARTITION = 4
+_GAP_BITS = len(STARS).bit_length()
 _HIGHEST = f"{2**63 - 1}L"
 _PARTNERS = "user_id bigint, other_id bigint, squared bigint, shared bigint, neighbour_rank int"
 
@@ -77,7 +80,8 @@ def nearest_neighbours(
     """``(user_id, neighbour_rank, neighbour_id, distance, shared)`` for the given users, or for everyone.
 
     The result is exact by default. A positive ``miss_share`` ends the search sooner: equally distant users then
-    count as interchangeable, and up to that share of the users may keep neighbours that are not the nearest.
+    count as interchangeable, and up to that share of the users may keep neighbours that are not the nearest. Everyone
+    still gets as many neighbours as the exact search would give them.
     """
     if count < 1:
         raise ValueError("The number of neighbours must be at least 1.")
@@ -101,35 +105,45 @@ def _best_partners(matrix: RatingMatrix, own: DataFrame, audiences: Sized, count
     spark = own.sparkSession
     tasks = task_count(spark, int(audiences.figures["work"] or 0), *_COMPARISONS_PER_TASK)
     tasks = min(tasks, _MOST_TASKS_PER_PARTITION * shuffle_width(spark))
-
-    def with_audiences(ratings: DataFrame) -> DataFrame:
-        if audiences.fits_broadcast and tasks > spark.sparkContext.defaultParallelism:
-            ratings = ratings.repartition(tasks, "user_id", "item_id")  # few rows are about to become many bytes
-        return balanced_join(ratings, audiences, ["item_id"]).select("user_id", "rating", "shard", "raters", "stars")
-
     prolific = matrix.prolific_users
     ordinary = balanced_join(own, prolific, ["user_id"], "left_anti") if prolific.rows else own
-    choose = partial(_best_in_audiences, count=count)
-    best = map_small_groups(with_audiences(ordinary), ["user_id", "shard"], choose, _PARTNERS, tasks)
+
+    # Users are placed before they meet the audiences, so that broadcast audiences cross no shuffle.
+    n_blocks = max(matrix.ratings.rows // _RATINGS_PER_BLOCK, _MOST_TASKS_PER_PARTITION * tasks)
+    placed = ordinary.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks))).repartition(tasks, "block")
+    asked = placed.groupBy("block", "item_id").agg(F.expr("collect_list(struct(user_id, rating)) AS askers"))
+    met = balanced_join(asked, audiences, ["item_id"], costly_left=True).drop("item_id")
+    choose = partial(_best_in_blocks, count=count)
+    best = map_small_groups(met, ["block", "shard"], choose, _PARTNERS, None if audiences.fits_broadcast else tasks)
     if not prolific.rows:
         return best
     # A prolific user's audiences would not fit in a task, so their partners are summed across the cluster.
-    listeners = with_audiences(balanced_join(own, prolific, ["user_id"], "left_semi"))
-    met = listeners.selectExpr("user_id", "rating", "inline(arrays_zip(raters, stars)) AS (other_id, other_rating)")
-    return best.union(_closest(_summed(met), count))
+    listeners = balanced_join(own, prolific, ["user_id"], "left_semi").repartition(tasks, "user_id", "item_id")
+    pairs = balanced_join(listeners, audiences, ["item_id"]).selectExpr(
+        "user_id", "rating", "inline(arrays_zip(raters, stars)) AS (other_id, other_rating)"
+    )
+    return best.union(_closest(_summed(pairs), count))
 
 
-def _best_in_audiences(ratings: pa.Table, starts: np.ndarray, count: int) -> pa.Table:
-    sizes = pc.list_value_length(ratings["raters"]).to_numpy()
-    user_ids = ratings["user_id"].to_numpy()[starts]
-    raters = pc.list_flatten(ratings["raters"]).combine_chunks().dictionary_encode()
-    other_ids, by_id = np.unique(raters.dictionary.to_numpy(), return_inverse=True)
-    users = np.repeat(np.arange(len(starts)), np.add.reduceat(sizes, starts))
-    gaps = np.abs(np.repeat(ratings["rating"].to_numpy(), sizes) - pc.list_flatten(ratings["stars"]).to_numpy())
+def _best_in_blocks(items: pa.Table, starts: np.ndarray, count: int) -> pa.Table:
+    lengths = np.diff(starts, append=items.num_rows)
+    return pa.concat_tables(_best_in_block(items.slice(*block), count) for block in zip(starts, lengths))
+
+
+def _best_in_block(items: pa.Table, count: int) -> pa.Table:
+    """Compare each item's askers with its audience, and keep every asker's closest partners."""
+    n_askers, n_raters = (pc.list_value_length(items[name]).to_numpy() for name in ("askers", "raters"))
+    asker_ids, ratings = (field.to_numpy() for field in pc.list_flatten(items["askers"]).flatten())
+    user_ids, askers = np.unique(asker_ids, return_inverse=True)
+    other_ids, raters = np.unique(pc.list_flatten(items["raters"]).to_numpy(), return_inverse=True)
+    sizes = np.repeat(n_raters, n_askers)
+    heard = np.arange(sizes.sum()) + np.repeat(np.repeat(n_raters.cumsum(), n_askers) - sizes.cumsum(), sizes)
+    gaps = np.abs(np.repeat(ratings, sizes) - pc.list_flatten(items["stars"]).to_numpy()[heard])
 
     # User, partner and gap share one integer, because sorting plain integers is much faster than sorting by keys.
-    entries = np.sort((users * len(other_ids) + by_id[raters.indices.to_numpy()]) * len(STARS) + gaps)
-    pairs, gaps = np.divmod(entries, len(STARS))
+    entries = (np.repeat(askers * len(other_ids), sizes) + raters[heard]) << _GAP_BITS | gaps
+    entries = np.sort(entries.astype(np.min_scalar_type(entries.max()))).astype(np.int64)
+    pairs, gaps = entries >> _GAP_BITS, entries & (2**_GAP_BITS - 1)
     firsts = group_starts([pairs])
     users, others = np.divmod(pairs[firsts], len(other_ids))
     squared = np.add.reduceat(gaps * gaps, firsts)
@@ -137,7 +151,7 @@ def _best_in_audiences(ratings: pa.Table, starts: np.ndarray, count: int) -> pa.
 
     order = np.argsort(users * (squared.max() + 1) + squared, kind="stable")
     order = order[user_ids[users[order]] != other_ids[others[order]]]
-    ranks = np.arange(1, len(order) + 1) - np.searchsorted(users[order], np.arange(len(starts)))[users[order]]
+    ranks = np.arange(1, len(order) + 1) - np.searchsorted(users[order], np.arange(len(user_ids)))[users[order]]
     kept = order[ranks <= count]
     ranks = np.int32(ranks[ranks <= count])
     columns = user_ids[users[kept]], other_ids[others[kept]], squared[kept], shared[kept], ranks
@@ -161,9 +175,9 @@ def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share:
         candidates = checkpoint(_queue_heads(matrix, own, depth))
         closest = checkpoint(_closest(_distances_of(matrix, candidates.where("user_id != other_id")), count))
         uncertain = sized(_still_uncertain(uncertain.table, candidates, closest, count, exact_ties=not miss_share))
-        if uncertain.rows <= may_miss:
-            settled.append(closest)
-            break
+        if 0 < uncertain.rows <= may_miss:
+            # So few may stop early, except for those who are still short of neighbours.
+            uncertain = sized(uncertain.table.where(f"bound.squared = {_HIGHEST}"))
         settled.append(balanced_join(closest, uncertain, ["user_id"], "left_anti"))
         depth *= _DEPTH_GROWTH
     return reduce(DataFrame.unionByName, settled)

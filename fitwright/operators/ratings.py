@@ -10,7 +10,6 @@ from fitwright.operators.ranking import with_running_totals
 from fitwright.workspace import write_interim
 
 STARS = (1, 2, 3, 4, 5)
-_AFFORDABLE_AUDIENCES = 32
 
 
 def is_rated(rating: str = "rating") -> Column:
@@ -55,11 +54,11 @@ class RatingMatrix:
 
     An item with more than ``popular_above`` raters is popular, and a user with more than ``prolific_above``
     ratings is prolific. The neighbour search and the vote treat these separately, so that neither does quadratic
-    work on them. The limits affect speed only, never results. Each derived table is built once, when first needed.
+    work on them. The limits never affect an exact result. Each derived table is built once, when first needed.
     """
 
     def __init__(
-        self, ratings: DataFrame, item: str = "movie_id", popular_above: int = 1024, prolific_above: int = 2048
+        self, ratings: DataFrame, item: str = "movie_id", popular_above: int = 256, prolific_above: int = 2048
     ):
         self.ratings = sized(ratings.selectExpr("user_id", f"`{item}` AS item_id", "rating"), write_interim)
         self.popular_above = popular_above
@@ -73,11 +72,8 @@ class RatingMatrix:
 
     @cached_property
     def popular_items(self) -> Sized:
-        """The ``item_id`` of every popular item; none if all of them together are still cheap to compare in full."""
-        crowded = self._crowded("item_id", self.popular_above)
-        if crowded.rows and crowded.figures["squares"] <= _AFFORDABLE_AUDIENCES * self.popular_above**2:
-            return Sized(crowded.table.limit(0), 0, 0, {})
-        return crowded
+        """The ``item_id`` of every popular item."""
+        return self._crowded("item_id", self.popular_above)
 
     @cached_property
     def prolific_users(self) -> Sized:
@@ -110,4 +106,4 @@ class RatingMatrix:
 
     def _crowded(self, key: str, limit: int) -> Sized:
         counts = self.ratings.table.groupBy(key).count().where(F.col("count") > limit)
-        return renamed(sized(counts, largest=F.max("count"), squares=F.expr("sum(pow(count, 2))")), key)
+        return renamed(sized(counts, largest=F.max("count")), key)

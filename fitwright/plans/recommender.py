@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import Sized, balanced_join, sized
+from fitwright.operators.joins import balanced_join
 from fitwright.operators.neighbours import nearest_neighbours, shared_ratings, skip_nearest, user_distances
 from fitwright.operators.ratings import (
     RatingMatrix,
@@ -32,9 +32,9 @@ def read_matrix(spark: SparkSession, tables: str) -> RatingMatrix:
     return RatingMatrix(current_ratings(read_table(spark, tables, "movie_ratings")))
 
 
-def read_titles(spark: SparkSession, tables: str) -> Sized:
+def read_titles(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue's ``(movie_id, title)`` pairs."""
-    return sized(read_table(spark, tables, "movies").select("movie_id", "title"))
+    return read_table(spark, tables, "movies").select("movie_id", "title")
 
 
 def rating_store(spark: SparkSession, location: str) -> KeyedTable:
@@ -46,8 +46,9 @@ def _winners(matrix: RatingMatrix, neighbours: int, users: DataFrame | None = No
     return top_items(matrix, nearest_neighbours(matrix, neighbours, users)).withColumnRenamed("item_id", "movie_id")
 
 
-def _with_titles(winners: DataFrame, titles: Sized) -> DataFrame:
-    return balanced_join(winners, titles, ["movie_id"], "left", costly_left=True)
+def _with_titles(winners: DataFrame, titles: DataFrame) -> DataFrame:
+    """Adaptive execution broadcasts a small catalogue, and otherwise splits the partition of a movie that many win."""
+    return winners.join(titles, "movie_id", "left")
 
 
 def _worded(answers: DataFrame, *keys: str) -> DataFrame:
@@ -56,7 +57,7 @@ def _worded(answers: DataFrame, *keys: str) -> DataFrame:
     return answers.select(*keys, "movie_id", votes, recommendation.alias("recommendation"))
 
 
-def answer_requests(requests: DataFrame, matrix: RatingMatrix, titles: Sized, neighbours: int) -> DataFrame:
+def answer_requests(requests: DataFrame, matrix: RatingMatrix, titles: DataFrame, neighbours: int) -> DataFrame:
     """Answer distinct ``(request_id, user_id)`` rows. A user's neighbours are sought once, however often they ask."""
     winners = _with_titles(_winners(matrix, neighbours, requests), titles)
     return _worded(balanced_join(requests, winners, ["user_id"], "left"), "request_id", "user_id")

@@ -8,7 +8,7 @@ from fitwright.operators.ratings import deciding_entries, is_rated
 from fitwright.plans.recommender import answer_requests, rating_store, read_matrix, read_titles
 from fitwright.sources.tables import stream_table
 from fitwright.streaming.runner import append_answers, first_arrivals, run_batches
-from fitwright.workspace import new_folder
+from fitwright.workspace import checkpoint, new_folder
 
 ANSWERS = "request_id bigint, user_id bigint, movie_id bigint, votes int, recommendation string"
 
@@ -31,7 +31,7 @@ def movie_recommend_stream(
 ) -> DataFrame:
     """Answer each arriving request once, from the ratings as they stand when the stream starts."""
     matrix = read_matrix(spark, tables)
-    titles = read_titles(spark, tables)
+    titles = checkpoint(read_titles(spark, tables))
     requests = stream_table(spark, tables, "recommend_requests").select("request_id", "user_id")
     answer = partial(answer_requests, matrix=matrix, titles=titles, neighbours=neighbours)
     location = f"{output or new_folder(spark)}/answers"

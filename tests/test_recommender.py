@@ -11,7 +11,7 @@ from fitwright.operators.votes import ranked_items, top_items
 from fitwright.plans import recommender
 from fitwright.sources.releases import latest_release
 from fitwright.workspace import local_table
-from tests.support.compare import assert_same, keyed
+from tests.support.compare import assert_same, keyed, plan_of
 from tests.support.numbers import grouped
 from tests.support.tables import CUTOFF, EARLY
 
@@ -86,6 +86,29 @@ def test_reading_queues_of_popular_items_finds_the_exact_neighbours(spark, lopsi
     assert_same(nearest_neighbours(matrix, count), all_pairs_neighbours(lopsided, count), "user_id", "neighbour_rank")
 
 
+def test_queues_that_are_read_ever_deeper_give_the_exact_neighbours(spark, lopsided, monkeypatch):
+    monkeypatch.setattr("fitwright.operators.neighbours._BREAK_EVEN_DEPTH", 100)
+    nearest = nearest_neighbours(as_matrix(spark, lopsided, popular_above=20), 2)
+    assert_same(nearest, all_pairs_neighbours(lopsided, 2), "user_id", "neighbour_rank")
+
+
+def test_broadcast_audiences_cross_no_shuffle(spark, lopsided):
+    above_the_join, joined, _ = plan_of(nearest_neighbours(as_matrix(spark, lopsided), 2)).partition("BroadcastHashJoin")
+    assert joined and "Exchange" not in above_the_join
+
+
+def test_audiences_too_large_to_broadcast_give_the_same_neighbours(spark, lopsided, no_broadcast):
+    nearest = nearest_neighbours(as_matrix(spark, lopsided), 2)
+    assert_same(nearest, all_pairs_neighbours(lopsided, 2), "user_id", "neighbour_rank")
+
+
+@pytest.mark.parametrize("raters", [3_000, 6_000])
+def test_approximate_search_leaves_no_lone_dissenter_without_neighbours(spark, raters):
+    matrix = as_matrix(spark, {user: {0: 5 if user else 1} for user in range(raters + 1)})
+    found = nearest_neighbours(matrix, 2, miss_share=0.04).where("user_id = 0")
+    assert sorted((row.neighbour_id, row.distance) for row in found.collect()) == [(1, 4), (2, 4)]
+
+
 def test_users_with_fewer_co_raters_than_asked_for_keep_those_they_have(spark):
     tastes = {1: {0: 1}, 2: {0: 5, 1: 3}, 3: {0: 3, 1: 3}, 4: {2: 4}}
     nearest = nearest_neighbours(as_matrix(spark, tastes, popular_above=0), 5)
@@ -143,6 +166,17 @@ def test_shelves_larger_than_a_tile_give_the_exact_neighbours(spark):
     assert_same(found, expected, "user_id", "neighbour_rank")
 
 
+def test_held_out_hits_worked_by_hand(spark, own_tables):
+    # Users 1 and 2 agree, and user 3 is farther off. One neighbour offers user 1 movie 20, and so do two, by rank.
+    # User 2 hears of movie 30 only from a second neighbour, and user 3 of movie 20 likewise.
+    earlier = [(1, 10, 5), (2, 10, 5), (2, 20, 5), (3, 10, 3), (3, 30, 4)]
+    later = [(1, 20, 4), (2, 30, 2), (4, 10, 5)]
+    log = [(*rating, EARLY) for rating in earlier] + [(*rating, CUTOFF) for rating in later]
+    own_tables.add("movie_ratings", [(number, *entry) for number, entry in enumerate(log)])
+    expected = [(1, 3, 1, 1, 1, 1.0)] + [(k, 3, 3, 2, 1, 1 / 3) for k in (2, 5, 10)]
+    assert sorted(recommender.recommend_holdout_eval(spark, own_tables).collect()) == expected
+
+
 def test_merging_again_changes_nothing(spark, own_tables, output):
     log = [(1, 1, 1, 5, EARLY), (2, 1, 1, 0, CUTOFF), (3, 1, 2, 2, EARLY), (4, 1, 2, 4, CUTOFF), (5, 2, 1, 3, CUTOFF)]
     own_tables.add("movie_ratings", log * 2)
