@@ -6,7 +6,6 @@ is applied.
 
 import logging
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import seeded_uniform
@@ -24,14 +23,19 @@ from fitwright.operators.gini import link, walk
 from fitwright.operators.joins import cogroup_in_tiles
 from fitwright.operators.tree import fit_trees_per_group
 from fitwright.parallelism import task_count
-from fitwright.workspace import checkpoint, checkpoint_and_measure
+from fitwright.workspace import checkpoint, checkpoint_and_measure, interim_folder
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_TILE = 200_000
 _TRAINING_ROWS_PER_TASK = 10_000, 1_000_000
 _THRESHOLDS_PER_FEATURE = 64
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# A Poisson count above this is less likely than any value of a 52-bit draw, so the distribution is complete.
+_POISSON_TERMS = 18
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int,"
+    " split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
 def _vote(links: tuple, labels: np.ndarray, columns: Sequence[pa.Array]) -> pa.Array:
@@ -62,21 +66,25 @@ class Forest:
         return F.arrow_udf(vote, "int").asNondeterministic()(*self.features)
 
 
-def _subtree(lines: Iterator[tuple[str, str, str]], node_id: int) -> Iterator[tuple]:
-    """Number the nodes of a tree that is listed depth first."""
-    feature, threshold, prediction = next(lines)
-    if prediction:
-        yield node_id, None, None, int(float(prediction))
+def _subtree(saved: dict[tuple[int, int], Row], tree: int, saved_id: int = 0, node_id: int = 1) -> Iterator[tuple]:
+    """Renumber the nodes of a tree in MLlib's node table, where a leaf has no valid child."""
+    node = saved[tree, saved_id]
+    if node.leftChild < 0:
+        yield tree, node_id, None, None, int(node.prediction)
     else:
-        yield node_id, int(feature), float(threshold), None
-        yield from _subtree(lines, 2 * node_id)
-        yield from _subtree(lines, 2 * node_id + 1)
+        yield tree, node_id, node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], None
+        yield from _subtree(saved, tree, node.leftChild, 2 * node_id)
+        yield from _subtree(saved, tree, node.rightChild, 2 * node_id + 1)
 
 
 def fit_forest(
-    rows: DataFrame, keys: Sequence[
-        str
-    ], features: Sequence[str], label: str, trees: int, max_depth: int, seed: int = 42
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    trees: int,
+    max_depth: int,
+    seed: int = 42,
 ) -> Forest:
     """Train on finite features and labels of 0 and 1, with bootstrap samples and square-root feature subsets.
 
@@ -93,8 +101,11 @@ def fit_forest(
     estimator = RandomForestClassifier(
         labelCol=label, numTrees=trees, maxDepth=max_depth, maxBins=_THRESHOLDS_PER_FEATURE, seed=seed
     )
-    lines = iter(_NODE_LINE.findall(estimator.fit(vectors).toDebugString))
-    return Forest(list(features), [(tree, *node) for tree in range(trees) for node in sorted(_subtree(lines, 1))])
+    location = f"{interim_folder(rows.sparkSession)}/forest"
+    estimator.fit(vectors).write().save(location)
+    table = rows.sparkSession.read.schema(_SAVED_NODES).parquet(f"{location}/data")
+    saved = {(tree, node.id): node for tree, node in table.collect()}
+    return Forest(list(features), sorted(node for tree in range(trees) for node in _subtree(saved, tree)))
 
 
 def fit_forests_per_group(
@@ -113,7 +124,7 @@ def fit_forests_per_group(
     once instead, so that even a group of one row has a forest.
     """
     draw = seeded_uniform(seed, "tree_id", *keys)
-    quantiles = accumulate(1 / math.e / math.factorial(copies) for copies in range(8))
+    quantiles = accumulate(1 / math.e / math.factorial(copies) for copies in range(_POISSON_TERMS))
     copies = " + ".join(f"int(draw > {quantile}D)" for quantile in quantiles)
     bagged = (
         rows.withColumn("tree_id", F.explode(F.lit(list(range(trees)))))
