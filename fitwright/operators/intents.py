@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitwright.errors import NotEnoughData
 from fitwright.functions.text import term_counts
 from fitwright.operators.blocks import map_small_groups
-from fitwright.operators.joins import balanced_join, cogroup_in_tiles, sized
+from fitwright.operators.joins import cogroup_in_tiles, sized
 from fitwright.operators.one_vs_rest import fit_one_vs_rest, terms_to_decorrelate
 from fitwright.operators.ranking import with_position
 from fitwright.operators.term_weights import HeldWeights, fitting_weights, sparse_vectors
@@ -113,7 +113,7 @@ def train_classifier(examples: DataFrame) -> IntentClassifier:
     frequent = terms_to_decorrelate(vocabulary.rows, class_sizes)
     with fitting_weights(vectors, vocabulary.rows, classes, lambda terms: np.zeros((classes, len(terms)))) as model:
         intercepts = dict(zip(sizes, fit_one_vs_rest(model, class_sizes, TOLERANCE, frequent).tolist()))
-        terms = balanced_join(model.table(spark), vocabulary, ["term_index"])
+        terms = model.table(spark).join(vocabulary.table, "term_index")
     tags = [Tag(tag, index, copies, intercepts.get(tag)) for index, (tag, copies, _) in enumerate(found)]
     return IntentClassifier(tags, terms.select("term", "df", "idf", "weights"))
 

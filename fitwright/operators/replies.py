@@ -7,6 +7,7 @@ from fitwright.functions.numeric import seeded_hash
 from fitwright.functions.text import term_counts
 from fitwright.operators.intents import IntentClassifier
 from fitwright.operators.joins import Sized, balanced_join, sized
+from fitwright.workspace import checkpoint
 
 # The message that ends a chat, the answer to it, and the answer when a bot has no response for an intent.
 QUIT = "quit"
@@ -29,7 +30,11 @@ def response_book(intents: DataFrame) -> Sized:
 def with_reply(tagged: DataFrame, book: Sized, key: str, seed: int = 42) -> DataFrame:
     """Add a ``reply`` for each row's ``catalog_id`` and ``tag``. The draw is uniform and depends on ``key`` only."""
     drawn = F.get("responses", F.pmod(seeded_hash(seed, key), F.array_size("responses")).cast("int"))
-    offered = balanced_join(tagged, book, ["catalog_id", "tag"], "left", costly_left=True)
+    if not book.fits_broadcast:
+        # A few messages, such as a micro-batch, must not cause the whole book to be shuffled.
+        tagged = checkpoint(tagged)
+        book = sized(balanced_join(book.table, tagged.select("catalog_id").distinct(), ["catalog_id"], "left_semi"))
+    offered = balanced_join(tagged, book, ["catalog_id", "tag"], "left")
     return offered.withColumn("reply", F.coalesce(drawn, F.lit(FALLBACK))).drop("responses")
 
 
