@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import balanced_join, sized
-from fitwright.operators.tiles import CHANNELS, Tiling, pixel_rows
-from fitwright.parallelism import narrow_arrow_rows
+from fitwright.operators.joins import Sized, balanced_join, sized
+from fitwright.operators.tiles import CHANNELS, TILE, Tiling, pixel_rows
+from fitwright.parallelism import narrow_arrow_rows, shuffle_width
 from fitwright.workspace import checkpoint
 
 PIXEL = ("scene_id", "y", "x")
@@ -65,8 +65,7 @@ def scaled_pixels(
     """One row per pixel, with each layer scaled to [0, 1] over its scene, or to 0 if it is constant there.
 
     A layer maps column names to SQL over the channels, and its columns share one range. ``kept`` is SQL for
-    further columns. ``scenes`` limits the result to those scenes and adds their columns. Whatever is known per
-    scene is joined to the tiles, so pixels are never shuffled, however often the result is read.
+    further columns. ``scenes`` limits the result to those scenes and adds their columns.
     """
     extremes, scaled = [], []
     for index, layer in enumerate(layers):
@@ -79,9 +78,19 @@ def scaled_pixels(
     if scenes is not None:
         ranges = ranges.join(scenes, "scene_id")
         kept = *kept, *scenes.drop("scene_id").columns
-    per_scene = sized(ranges)
-    joined = balanced_join(tiles, per_scene, ["scene_id"])
-    return pixel_rows(joined if per_scene.fits_broadcast else checkpoint(joined)).selectExpr(*PIXEL, *scaled, *kept)
+    return pixel_rows(_with_scene_facts(tiles, sized(ranges))).selectExpr(*PIXEL, *scaled, *kept)
+
+
+def _with_scene_facts(tiles: DataFrame, per_scene: Sized) -> DataFrame:
+    """Broadcast the facts if they fit. Otherwise they go to the tiles' keys, and tiles are shuffled once, by tile.
+
+    Tiles are never shuffled by scene, so a large scene stays spread over the cluster.
+    """
+    if per_scene.fits_broadcast:
+        return balanced_join(tiles, per_scene, ["scene_id"])
+    per_tile = balanced_join(tiles.select(*TILE), per_scene, ["scene_id"], costly_left=True)
+    spread = tiles.repartition(shuffle_width(tiles.sparkSession), *TILE)
+    return checkpoint(spread.join(per_tile.hint("shuffle_hash"), list(TILE)))
 
 
 def stack_features(tiles: DataFrame, scenes: DataFrame | None = None) -> DataFrame:

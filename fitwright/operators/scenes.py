@@ -53,6 +53,20 @@ def validate_archive(radar: DataFrame, optical: DataFrame, mask: DataFrame | Non
     return scenes.withColumn("status", status).drop("needed_bands")
 
 
+def latest_files(files: DataFrame) -> DataFrame:
+    """Per scene and layer, the row of a table of files without contents that was produced last, or has the highest id."""
+    others = [column for column in files.columns if column not in ("scene_id", "layer", "produced_at", "file_id")]
+    latest = files.groupBy("scene_id", "layer").agg(F.max(F.struct("produced_at", "file_id", *others)).alias("latest"))
+    return latest.select("scene_id", "layer", "latest.*")
+
+
+def without_superseded(files: DataFrame) -> DataFrame:
+    """``latest_files`` with contents. It joins the superseded ids, which as a rule are few enough to broadcast."""
+    listing = files.select("scene_id", "layer", "produced_at", "file_id")
+    superseded = listing.join(latest_files(listing), "file_id", "left_anti").select("file_id")
+    return balanced_join(files, superseded, ["file_id"], "left_anti")
+
+
 def validate_deliveries(headers: DataFrame, layers: Sequence[str] = LAYERS, details: Sequence[str] = ()) -> DataFrame:
     """Per scene of inspected files: a ``status``, judged by each layer's latest file. Works on streams too.
 

@@ -8,6 +8,7 @@ tile has a fixed size, so a large scene is just many tiles.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -76,15 +77,19 @@ class Tiling:
         An absent, null or non-finite cell gives null. ``radar`` becomes the median of the values present in the
         window, which therefore shrinks at edges and gaps.
         """
-        fields = ", ".join(f"{name}: double" for name in channels)
-
-        def assemble_partition(batches):
-            tiles = (self._pixels(*tile, channels) for tile in self._filled_tiles(batches))
-            for some in bundles(tiles, _TILES_PER_BATCH):
-                yield from some.combine_chunks().to_batches()
-
-        ordered = fragments.repartition(*TILE).sortWithinPartitions(*TILE)
-        return ordered.mapInArrow(assemble_partition, f"{_TILE_KEY}, pixels array<struct<y: int, x: int, {fields}>>")
+        return by_tile(fragments).mapInArrow(partial(self.pour, channels=channels), tile_schema(channels))
+
+    def pour(self, batches: Iterable[pa.RecordBatch], channels: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        """What ``assemble`` does within a task, to fragments that are arranged ``by_tile``."""
+        inner = (slice(self.rim, self.rim + self.side),) * 2
+        # Beyond a scene's edge, a tile gets nothing but rim cells.
+        tiles = (
+            self._pixels(tile, grid, own, channels)
+            for tile, grid, seen in self._filled_tiles(batches)
+            if (own := seen.reshape(self.span, self.span)[inner]).any()
+        )
+        for some in bundles(tiles, _TILES_PER_BATCH):
+            yield from some.combine_chunks().to_batches()
 
     def _destinations(self, y: np.ndarray, x: np.ndarray, radar: np.ndarray) -> Iterator[np.ndarray]:
         """Row numbers with the tile that each goes to: its own, and for radar also those whose rim it lies in."""
@@ -99,8 +104,8 @@ class Tiling:
         return map(np.concatenate, zip(*found))
 
     def _filled_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        """Pour sorted fragments into one grid at a time, so that any number of repeats takes no more memory."""
-        tile = grid = seen = None
+        """Pour sorted fragments into one grid, tile after tile, so that any number of repeats takes no more memory."""
+        tile, grid, seen = None, np.full(len(CHANNELS) * self.span**2, np.nan), np.zeros(self.span**2, bool)
         for batch in batches:
             keys = [batch[name].to_numpy() for name in TILE]
             starts = group_starts(keys)
@@ -111,16 +116,15 @@ class Tiling:
                     if tile:
                         yield tile, grid, seen
                     tile = key
-                    grid = np.full(len(CHANNELS) * self.span**2, np.nan)
-                    seen = np.zeros(self.span**2, bool)
+                    grid.reshape(len(CHANNELS), -1)[:, np.flatnonzero(seen)] = np.nan
+                    seen[:] = False
                 grid[slots], seen[slots % self.span**2] = values, True
         if tile:
             yield tile, grid, seen
 
     def _pixels(self, tile: tuple, grid: np.ndarray, seen: np.ndarray, channels: Sequence[str]) -> pa.RecordBatch:
         scene, tile_y, tile_x = tile
-        inner = slice(self.rim, self.rim + self.side)
-        y, x = np.nonzero(seen.reshape(self.span, self.span)[inner, inner])
+        y, x = np.nonzero(seen)
         places = (y + self.rim) * self.span + x + self.rim
         layers = dict(zip(CHANNELS, grid.reshape(len(CHANNELS), -1)))
         columns = [np.int32(y + tile_y * self.side), np.int32(x + tile_x * self.side)]
@@ -140,6 +144,16 @@ class Tiling:
         return np.where(np.isnan(layer[places]), np.nan, medians)
 
 
+def by_tile(fragments: DataFrame) -> DataFrame:
+    """Bring each tile's fragments together."""
+    return fragments.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def tile_schema(channels: Sequence[str]) -> str:
+    """The columns of assembled tiles."""
+    return f"{_TILE_KEY}, pixels array<struct<y: int, x: int, {', '.join(f'{name}: double' for name in channels)}>>"
+
+
 def pixel_rows(tiles: DataFrame) -> DataFrame:
     """One row per pixel of assembled tiles. Tiles are several times cheaper to checkpoint than these rows."""
     return tiles.selectExpr(*(column for column in tiles.columns if column != "pixels"), "inline(pixels)")

@@ -13,12 +13,20 @@ from fitwright.operators.logistic import LogisticModel, converge
 from fitwright.operators.metrics import CONFUSION, confusion, confusion_counts, with_scores
 from fitwright.operators.pixels import FEATURES, PIXEL, align, mask_cells, optical_cells, radar_cells, stack_features
 from fitwright.operators.sampling import stratified_split
-from fitwright.operators.scenes import LAYERS, files_of, radar_outlines, validate_archive, validate_deliveries
+from fitwright.operators.scenes import (
+    LAYERS,
+    latest_files,
+    radar_outlines,
+    validate_archive,
+    validate_deliveries,
+    without_superseded,
+)
 from fitwright.operators.tree import fit_tree
 from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.rasters import feature_stack
-from fitwright.sources.rasters import inspect_files, pack_runs, read_raster_folder, read_tiles, write_maps
+from fitwright.sources.folders import read_listed_files
+from fitwright.sources.rasters import pack_runs, raster_manifest, read_tiles, write_maps
 from fitwright.sources.releases import Release, latest_release, publish_table, publishing
 from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table, new_folder, write_interim
 
@@ -64,16 +72,16 @@ def _report_rejected(release: Release, scenes: Sized) -> None:
 
 
 def _delivered_pixels(files: DataFrame) -> tuple[DataFrame, Sized]:
-    """The mapped pixels of the delivered scenes that are in order, with their split, and all scenes' status."""
-    checked = validate_deliveries(inspect_files(files), LAYERS, ["georeferencing"])
+    """From the latest files: the mapped pixels of the scenes that are in order, with their split, and all statuses."""
+    tiles, headers = read_tiles(files)
+    checked = validate_deliveries(headers, LAYERS, ["georeferencing"])
     scenes = _counted(checked.drop("optical_georeferencing", "mask_georeferencing"))
-    tiles = read_tiles(files_of(scenes.table.where("status = 'ok'"), files, LAYERS))
-    return _split(stack_features(tiles)), scenes
+    return _split(stack_features(tiles, scenes.table.where("status = 'ok'").select("scene_id"))), scenes
 
 
 def save_forest_of_files(files: DataFrame, output: str, trees: int = TREES, max_depth: int = DEPTH) -> None:
     """Train the forest that ``flood_map`` would train on a table of files, and only save it."""
-    split, _ = _delivered_pixels(files)
+    split, _ = _delivered_pixels(without_superseded(files))
     _train_and_save(split, output, trees, max_depth)
 
 
@@ -98,16 +106,19 @@ def flood_map(
 ) -> DataFrame:
     """From a folder of radar, optical and mask GeoTIFF files to a forest, a flood map per scene and its quality.
 
-    Scenes that fail validation are reported and left out. The release holds the maps, the forest, the figures per
-    scene, and the overall figures for all labelled pixels and for those that the forest did not learn from.
+    Scenes that fail validation are reported as ``rejected``, and files of no known scene as ``unplaced``. The release
+    also holds the maps, the forest, the figures per scene, and the overall figures for all labelled pixels and for
+    those that the forest did not learn from.
     """
-    pixels, scenes = _delivered_pixels(read_raster_folder(spark, folder, manifest))
+    listed = raster_manifest(spark, folder, manifest)
+    pixels, scenes = _delivered_pixels(read_listed_files(latest_files(listed.where("scene_id IS NOT NULL")), folder))
     forest = _train(pixels, trees, max_depth)
     counts = [F.count("*").alias("mapped"), F.count("label").alias("labelled"), *confusion()]
     held_out = confusion(among="NOT is_train", prefix="held_")
     runs = classify_into_runs(pixels, forest, *counts, *held_out)
     with publishing(spark, output) as release:
         _report_rejected(release, scenes)
+        release.write_table("unplaced", listed.where("scene_id IS NULL").select("file_id", "file_name"))
         release.write_json("forest", asdict(forest))
         write_maps(radar_outlines(scenes.table.where("status = 'ok'")), runs, release.path("maps"))
         release.report("quality", _overall_quality(runs))

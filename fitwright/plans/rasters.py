@@ -21,47 +21,60 @@ from fitwright.operators.pixels import (
     stack_features,
 )
 from fitwright.operators.sampling import stratified_split as split_by_class
-from fitwright.operators.scenes import IMAGERY, files_of, radar_outlines, validate_archive, validate_deliveries
+from fitwright.operators.scenes import (
+    IMAGERY,
+    radar_outlines,
+    validate_archive,
+    validate_deliveries,
+    without_superseded,
+)
 from fitwright.operators.tiles import Tiling, pixel_rows
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.periods import in_month, utc_month
+from fitwright.sources.folders import read_listed_files
 from fitwright.sources.pixel_store import PixelStore
 from fitwright.sources.rasters import (
     inspect_files,
     pack_runs,
+    raster_manifest,
     read_cells,
     read_maps,
-    read_raster_folder,
     read_tiles,
     write_maps,
 )
-from fitwright.sources.releases import publish_table, publishing
+from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_spread, read_table
-from fitwright.workspace import checkpoint, new_folder
+from fitwright.workspace import new_folder
 
 
 def raster_header_scan(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """List a folder of GeoTIFF files with their size, type and georeferencing, flagging the unreadable ones."""
-    files = read_raster_folder(spark, folder, manifest).select("file_id", "content")
+    files = read_listed_files(raster_manifest(spark, folder, manifest), folder).select("file_id", "content")
     return inspect_files(files).drop("georeferencing", "error")
 
 
 def raster_scan(
     spark: SparkSession, folder: str, output: str | None = None, manifest: DataFrame | None = None
 ) -> DataFrame:
-    """Decode a folder of GeoTIFF files into a table of cells, and list the unreadable files in an ``errors`` table."""
-    files = read_raster_folder(spark, folder, manifest)
+    """Decode a folder of GeoTIFF files into a table of cells, and list the unreadable files in an ``errors`` table.
+
+    The table ``files`` beside it gives every file's id. Scene and layer are null if a file's name does not tell them.
+    """
+    listed = raster_manifest(spark, folder, manifest)
+    files = read_listed_files(listed, folder)
     errors = inspect_files(files).where("NOT readable").select("file_id", "scene_id", "layer", "file_name", "error")
-    publish_table(errors, output, "errors")
+    with publishing(spark, output) as release:
+        release.write_table("errors", errors)
+        release.write_table("files", listed)
     return read_cells(files)
 
 
 def raster_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write each scene's water map as a GeoTIFF with the radar file's georeferencing, and describe it as read back."""
     files = read_spread(spark, tables, "raster_files").where(F.col("layer").isin(*IMAGERY))
-    scenes = checkpoint(validate_deliveries(inspect_files(files), IMAGERY, ["georeferencing"]).where("status = 'ok'"))
-    bands = pixel_rows(read_tiles(files_of(scenes, files, ["optical"]), [GREEN, NEAR_INFRARED]))
-    water = pack_runs(bands.withColumn("water", F.expr(WATER_RULE)), "water")
+    tiles, headers = read_tiles(without_superseded(files), [GREEN, NEAR_INFRARED])
+    scenes = validate_deliveries(headers, IMAGERY, ["georeferencing"]).where("status = 'ok'")
+    water = pack_runs(pixel_rows(tiles).withColumn("water", F.expr(WATER_RULE)), "water")
     with publishing(spark, output) as release:
         write_maps(radar_outlines(scenes), water, release.path("maps"))
     return _describe_maps(read_maps(spark, release.path("maps")))
@@ -159,7 +172,7 @@ def stratified_split(spark: SparkSession, tables: str, train_share: float = 0.1,
 
 def classification_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Score the rule 'green exceeds near infrared' against the mask of each scene."""
-    _, optical, mask = read_archive(spark, tables)
+    optical, mask = (read_table(spark, tables, name) for name in ("optical_pixels", "mask_pixels"))
     tiles = align([optical_cells(optical, WATER_BANDS), mask_cells(mask)], [GREEN, NEAR_INFRARED, "flooded"])
     judged = pixel_rows(tiles).dropna().withColumn("prediction", F.expr(WATER_RULE))
     return with_scores(confusion_counts(judged, ["scene_id"], "flooded"))

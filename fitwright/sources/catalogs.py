@@ -5,24 +5,35 @@ import json
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from fitwright.sources.folders import list_folder, read_listed_files
+from fitwright.sources.folders import list_files, read_listed_files
 
-CATALOG_SCHEMA = "intents array<struct<tag: string, patterns: array<string>, responses: array<string>>>"
+CATALOG_SCHEMA = (
+    "status string, intents array<struct<tag: string, patterns: array<string>, responses: array<string>,"
+    " answers: boolean>>"
+)
+
+
+def catalog_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """``(catalog_id, file_name)`` of every ``*.json`` file in a folder.
+
+    The id is the number that the name ends in if no other name ends in it, and otherwise a negative hash of the name.
+    """
+    number = F.regexp_extract("file_name", r"(\d+)\.json$", 1).try_cast("bigint")
+    files = list_files(spark, folder, "*.json").select("file_name", number.alias("number"))
+    own = files.dropna().groupBy("number").agg(F.min("file_name").alias("file_name"), F.count("*").alias("users"))
+    numbered = files.drop("number").join(own.where("users = 1"), "file_name", "left")
+    return numbered.selectExpr("coalesce(number, xxhash64(file_name) | shiftleft(1L, 63)) AS catalog_id", "file_name")
 
 
 def read_catalog_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """Read a folder of JSON files, each one document on any number of lines, as ``(catalog_id, file_name, body)``.
 
-    ``manifest`` lists the files with their ids. Without one, every ``*.json`` file counts, and its id is the number
-    that its name ends in, or else a hash of the name.
+    ``manifest`` lists the files with their ids, and is ``catalog_manifest`` by default.
     """
-    if manifest is None:
-        number = F.regexp_extract("file_name", r"(\d+)\.json$", 1).try_cast("bigint")
-        catalog_id = F.coalesce(number, F.xxhash64("file_name"))
-        files = list_folder(spark, folder, "*.json").withColumn("catalog_id", catalog_id)
-    else:
-        files = read_listed_files(manifest, folder)
+    files = read_listed_files(catalog_manifest(spark, folder) if manifest is None else manifest, folder)
     return files.selectExpr("catalog_id", "file_name", "try_validate_utf8(string(content)) AS body")
 
 
@@ -43,40 +54,49 @@ def _is_intent(value: object) -> bool:
     )
 
 
-def _status(body: str | None) -> str:
+def _encodable(text: str) -> str:
+    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold. It becomes a question mark."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _parse(body: str | None) -> tuple[str, list[tuple] | None]:
     try:
         document = json.loads(body or "", parse_constant=_refuse_constant, parse_int=float)
     except (ValueError, RecursionError):
-        return "not_json"
+        return "not_json", None
     intents = document.get("intents") if isinstance(document, dict) else None
-    return "ok" if isinstance(intents, list) and all(map(_is_intent, intents)) else "bad_shape"
-
-
-def _statuses(bodies: pa.Array) -> pa.Array:
-    return pa.array(map(_status, bodies.to_pylist()), pa.string())
+    if not isinstance(intents, list) or not all(map(_is_intent, intents)):
+        return "bad_shape", None
+    parsed, seen = [], set()
+    for intent in intents:
+        tag = _encodable(intent["tag"])
+        texts = (list(map(_encodable, intent[part])) for part in ("patterns", "responses"))
+        parsed.append((tag, *texts, tag not in seen))
+        seen.add(tag)
+    return "ok", parsed
 
 
 def parse_catalogs(catalogs: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'bad_shape' or 'not_json') and the ``intents`` of each ``body``, null unless it is ok.
 
-    Spark parses the declared schema, but would read a number as a tag and overlook trailing text, so a strict
-    check decides what is accepted.
+    One strict parse yields both, in ``CATALOG_SCHEMA``. Spark's own would read a number as a tag and overlook trailing
+    text. ``answers`` marks a catalogue's first intent with a tag, which supplies its replies.
     """
-    # Marked as nondeterministic so that Spark runs the check once instead of once per use of its result.
-    checked = catalogs.withColumn("status", F.arrow_udf(_statuses, "string").asNondeterministic()("body"))
-    return checked.withColumn("intents", F.when(F.col("status") == "ok", F.from_json("body", CATALOG_SCHEMA).intents))
+    kind = StructType.fromDDL(CATALOG_SCHEMA)
+    arrow_kind = to_arrow_type(kind)
+
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_parse, bodies.to_pylist()), arrow_kind)
+
+    # Marked as nondeterministic so that Spark parses once instead of once per use of the result.
+    parsed = catalogs.withColumn("parsed", F.arrow_udf(parse, kind).asNondeterministic()("body"))
+    return parsed.select(*catalogs.columns, "parsed.*")
 
 
 def intent_rows(parsed: DataFrame, *kept: str) -> DataFrame:
-    """One row per intent. ``answers`` marks a catalogue's first intent with a tag, which supplies its replies."""
-    # An outer explode and a filter keep Spark from parsing each body again just to see whether it has intents.
-    listed = parsed.selectExpr("catalog_id", *kept, "intents", "intents.tag AS tags")
-    return (
-        listed.selectExpr("catalog_id", *kept, "tags", "posexplode_outer(intents) AS (intent_pos, intent)")
-        .where("intent_pos IS NOT NULL")
-        .withColumn("answers", F.expr("array_position(tags, intent.tag) = intent_pos + 1"))
-        .select("catalog_id", *kept, "intent_pos", "intent.*", "answers")
-    )
+    """One row per intent, with its position in the catalogue."""
+    listed = parsed.selectExpr("catalog_id", *kept, "posexplode(intents) AS (intent_pos, intent)")
+    return listed.select("catalog_id", *kept, "intent_pos", "intent.*")
 
 
 def pattern_rows(parsed: DataFrame, *kept: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing, suppress
 
 from pyarrow import fs as arrow_fs
@@ -32,22 +33,32 @@ def content_size(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents."""
+def folder_for_tasks(spark: SparkSession, location: str) -> str:
+    """Create a folder if need be, and return the URI under which tasks read and write in it.
+
+    On a cluster, a ``file:`` location is each machine's own disk unless they all mount one file system, which the
+    cluster shows by keeping ``spark.checkpoint.dir`` there.
+    """
+    uri, shared = qualified(spark, location), spark.conf.get("spark.checkpoint.dir", None)
+    mounted = spark.sparkContext.master.startswith("local") or shared and qualified(spark, shared).startswith("file:")
+    if uri.startswith("file:") and not mounted:
+        raise ValueError(f"Executors do not share the local folder {location}.")
+    filesystem, path = hadoop_path(spark, location)
+    if not filesystem.exists(path):
+        filesystem.mkdirs(path)
+    return uri
+
+
+def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last changed."""
     filesystem, path = hadoop_path(spark, location)
-    filesystem.mkdirs(path)
+    return filesystem.getFileStatus(path).getModificationTime()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+    """The names in a small folder; none if it does not exist."""
     filesystem, path = hadoop_path(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    # Fetching the listing as one string takes a single call into the JVM instead of three per entry.
-    jvm = spark._jvm
-    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
-    listing = jvm.java.util.Arrays.deepToString(jvm.java.util.Collections.singletonList(paths).toArray())
-    return [name.removesuffix(", ") for name in listing[2:-2].split(f"{qualified(spark, folder)}/")[1:]]
+    return [entry.getPath().getName() for entry in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
@@ -64,17 +75,31 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
-    """Write a file from an executor. It appears whole or not at all, so tasks can be retried or duplicated."""
+def _task_filesystem(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = folder_uri.partition(":")
     if scheme == "file":
-        filesystem, folder = arrow_fs.LocalFileSystem(), rest
-    else:
-        filesystem, folder = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def read_from_task(folder_uri: str, names: Iterable[str]) -> Iterable[bytes | None]:
+    """Read files on an executor, one at a time. One that is absent or empty gives None."""
+    filesystem, folder = _task_filesystem(folder_uri)
+    for name in names:
+        content = None
+        with suppress(FileNotFoundError), filesystem.open_input_file(f"{folder}/{name}") as stream:
+            content = stream.read()
+        yield content or None
+
+
+def write_from_task(folder_uri: str, name: str, parts: Iterable[bytes]) -> None:
+    """Write a file from an executor. It appears whole or not at all, so tasks can be retried or duplicated."""
+    filesystem, folder = _task_filesystem(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}"
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            for part in parts:
+                stream.write(part)
         filesystem.move(draft, f"{folder}/{name}")
     except OSError:
         with suppress(OSError):

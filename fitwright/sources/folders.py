@@ -1,28 +1,63 @@
 """Reading a folder of whole files."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import balanced_join, sized
+from fitwright.operators.blocks import bundles
+from fitwright.operators.joins import sized
 from fitwright.parallelism import task_count
-from fitwright.sources.filesystem import content_size
+from fitwright.sources.filesystem import content_size, folder_for_tasks, modified_millis, read_from_task
+from fitwright.workspace import local_table
 
 # Spark counts 4 MB for opening a file, which would give a task only a few dozen small ones.
 _OPENING_BYTES = 2**16
 _BYTES_PER_TASK = 2**21, 2**27
+_FILES_PER_BATCH = 256
+
+
+def _reading_tasks(spark: SparkSession, folder: str) -> int:
+    count, size = content_size(spark, folder)
+    return task_count(spark, size + count * _OPENING_BYTES, *_BYTES_PER_TASK)
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``(file_name, modified_at, content)`` of a folder's non-empty files. Content is read only if it is used."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    count, size = content_size(spark, folder)
-    files = files.coalesce(task_count(spark, size + count * _OPENING_BYTES, *_BYTES_PER_TASK))
+    files = files.coalesce(_reading_tasks(spark, folder))
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content")
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(file_name, modified_at)`` of a folder's files, with the empty ones that Spark lists but does not scan."""
+    scanned = scan_folder(spark, folder, pattern).drop("content")
+    listed = local_table(spark, ([unquote(uri.rpartition("/")[2])] for uri in scanned.inputFiles()), "file_name string")
+    empty = listed.join(scanned, "file_name", "left_anti").toLocalIterator()
+    times = ((name, modified_millis(spark, f"{folder}/{name}")) for (name,) in empty)
+    return scanned.union(local_table(spark, times, "name string, at bigint").selectExpr("name", "timestamp_millis(at)"))
+
+
 def read_listed_files(manifest: DataFrame, folder: str) -> DataFrame:
-    """Add ``content`` to a manifest that has a ``file_name`` column; null where the file is absent or empty."""
-    files = list_folder(manifest.sparkSession, folder).drop("modified_at")
-    listed = sized(manifest)
-    absent = listed.table.join(files.select("file_name"), "file_name", "left_anti")
-    return balanced_join(files, listed, ["file_name"]).unionByName(absent.withColumn("content", F.expr("binary(NULL)")))
+    """Add ``content`` to a manifest that has a ``file_name`` column; null where the file is absent or empty.
+
+    Contents are never shuffled. A manifest that is too large to broadcast is dealt out, and its tasks open the files.
+    """
+    spark, listed = manifest.sparkSession, sized(manifest)
+    if listed.fits_broadcast:
+        files = scan_folder(spark, folder).drop("modified_at")
+        absent = listed.table.join(files.select("file_name"), "file_name", "left_anti")
+        return files.join(F.broadcast(listed.table), "file_name").unionByName(absent, allowMissingColumns=True)
+    tasks, source = _reading_tasks(spark, folder), folder_for_tasks(spark, folder)
+
+    def opened(batches):
+        for batch in batches:
+            for row, content in enumerate(read_from_task(source, batch["file_name"].to_pylist())):
+                yield batch.take([row]).append_column("content", pa.array([content], pa.binary()))
+
+    def read(batches):
+        for some in bundles(opened(batches), _FILES_PER_BATCH):
+            yield from some.combine_chunks().to_batches()
+
+    return listed.table.repartition(tasks, "file_name").mapInArrow(read, f"{manifest.schema.toDDL()}, content binary")

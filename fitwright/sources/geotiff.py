@@ -6,6 +6,7 @@ Deflate, without a predictor. Writes one band of bytes.
 
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +43,8 @@ _FORMATS = {1: "B", _TEXT: "s", _SHORT: "H", _LONG: "I", 6: "b", 8: "h", 9: "i",
 _SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 _UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
 _GEOREFERENCING = (PIXEL_SCALE, TIE_POINT, TRANSFORM, GEO_KEYS, GEO_DOUBLES, GEO_TEXT)
-_STRIP_SIZE = 2**16
+# The rows in each strip of a written file.
+ROWS_PER_STRIP = 16
 
 
 class UnreadableTiff(ValueError):
@@ -162,31 +164,31 @@ def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarr
     return pixels
 
 
-def encode(cells: np.ndarray, georeferencing: dict[int, tuple], nodata: int) -> bytes:
-    """Write a matrix of bytes as a Deflate-compressed GeoTIFF of one band."""
-    height, width = cells.shape
-    strip_rows = min(max(_STRIP_SIZE // width, 1), height)
-    output, offsets, sizes = bytearray(8), [], []
+def encode_strip(cells: np.ndarray) -> bytes:
+    """Compress ``ROWS_PER_STRIP`` rows of bytes, or the fewer that end an image."""
+    return zlib.compress(cells.astype(np.uint8).tobytes())
 
-    def append(data: bytes) -> int:
-        output.extend(bytes(len(output) % 2))  # everything starts on a word boundary
-        output.extend(data)
-        return len(output) - len(data)
 
-    for top in range(0, height, strip_rows):
-        strip = zlib.compress(cells[top : top + strip_rows].astype(np.uint8).tobytes())
-        offsets.append(append(strip))
+def encode(
+    strips: Iterable[bytes], strip_bytes: int, shape: tuple[int, int], georeferencing: dict[int, tuple], nodata: int
+) -> Iterator[bytes]:
+    """Stream the parts of a one-band GeoTIFF from its encoded strips, which take ``strip_bytes`` in all."""
+    sizes, directory_at = [], 8 + strip_bytes + strip_bytes % 2  # a directory starts on a word boundary
+    yield struct.pack("<4sI", b"II*\0", directory_at)
+    for strip in strips:
         sizes.append(len(strip))
+        yield strip
     shorts = {BITS: 8, COMPRESSION: _DEFLATE, PHOTOMETRIC: 1, BANDS: 1, PLANAR: 1, SAMPLE_FORMAT: 1}
-    longs = {WIDTH: [width], HEIGHT: [height], STRIP_ROWS: [strip_rows], STRIP_OFFSETS: offsets, STRIP_BYTES: sizes}
+    longs = {HEIGHT: shape[:1], WIDTH: shape[1:], STRIP_ROWS: [ROWS_PER_STRIP], STRIP_BYTES: sizes}
     fields = {tag: (_SHORT, [value]) for tag, value in shorts.items()}
     fields |= {tag: (_LONG, values) for tag, values in longs.items()}
-    fields |= {**georeferencing, NO_DATA: (_TEXT, f"{nodata}\0")}
+    fields |= {**georeferencing, STRIP_OFFSETS: (_LONG, np.cumsum([8, *sizes[:-1]])), NO_DATA: (_TEXT, f"{nodata}\0")}
 
-    directory = struct.pack("<H", len(fields))
+    entries, long_values = struct.pack("<H", len(fields)), b""
     for tag, (kind, values) in sorted(fields.items()):
         data = values.encode("latin-1") if kind == _TEXT else struct.pack(f"<{len(values)}{_FORMATS[kind]}", *values)
-        value_or_pointer = data if len(data) <= 4 else struct.pack("<I", append(data))
-        directory += struct.pack("<HHI4s", tag, kind, len(values), value_or_pointer)
-    output[:8] = struct.pack("<4sI", b"II*\0", append(directory + bytes(4)))
-    return bytes(output)
+        if len(data) > 4:
+            pointer = struct.pack("<I", directory_at + 6 + 12 * len(fields) + len(long_values))
+            data, long_values = pointer, long_values + data + bytes(len(data) % 2)
+        entries += struct.pack("<HHI4s", tag, kind, len(values), data)
+    yield bytes(strip_bytes % 2) + entries + bytes(4) + long_values

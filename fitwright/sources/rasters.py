@@ -6,21 +6,24 @@ between bytes and rows; everything that is computed from pixels is computed by S
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from fitwright.operators.blocks import bundles
 from fitwright.operators.pixels import FEATURE_CHANNELS, TILING
-from fitwright.operators.tiles import CHANNELS, FRAGMENTS
+from fitwright.operators.ranking import with_position
+from fitwright.operators.tiles import CHANNELS, FRAGMENTS, by_tile, tile_schema
 from fitwright.parallelism import shuffle_width
-from fitwright.sources.filesystem import make_folder, qualified, write_from_task
-from fitwright.sources.folders import list_folder, read_listed_files
-from fitwright.sources.geotiff import UnreadableTiff, decode, encode
+from fitwright.sources.filesystem import folder_for_tasks, write_from_task
+from fitwright.sources.folders import list_files, scan_folder
+from fitwright.sources.geotiff import ROWS_PER_STRIP, Image, UnreadableTiff, decode, encode, encode_strip
 from fitwright.workspace import checkpoint
 
 # The value of a map's cells that have no class.
@@ -37,34 +40,30 @@ _FILE_NAME = r"^scene_(\d+)_(radar|optical|mask)(?:_v(\d+))?\.tiff?$"
 _PIXELS_PER_BATCH = 2**16
 
 
-def read_raster_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
-    """Read a folder of GeoTIFF files as a table of files.
+def raster_manifest(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
+    """The ``file_id``, ``scene_id``, ``layer``, ``file_name`` and ``produced_at`` of a folder's GeoTIFF files.
 
-    ``manifest`` gives each ``file_name`` its id, scene, layer and time. Without one, the files that count are named
-    like ``scene_17_radar.tif`` or ``scene_17_radar_v2.tif``, and were produced when they were last modified.
+    Unless a ``manifest`` gives these, every TIFF file counts, and was produced when it was last modified. Names like
+    ``scene_17_radar.tif`` or ``scene_17_radar_v2.tif`` tell the scene and layer, which are null for any other name.
     """
-    if manifest is not None:
-        return read_listed_files(manifest.select("file_id", "scene_id", "layer", "file_name", "produced_at"), folder)
-    scene, layer, version = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
-    # The version leads the id, so that it decides between files that were copied in the same instant.
-    leading = F.shiftleft(F.least(F.coalesce(version.try_cast("bigint"), F.lit(0)), F.lit(127)), 56)
-    files = list_folder(spark, folder, "scene_*.tif*").select(
-        (leading + F.shiftrightunsigned(F.xxhash64("file_name"), 8)).alias("file_id"),
-        scene.try_cast("bigint").alias("scene_id"),
-        layer.alias("layer"),
-        "file_name",
-        F.col("modified_at").alias("produced_at"),
-        "content",
-    )
-    return files.where("scene_id IS NOT NULL")
-
-
-def _header(content: bytes | None) -> dict:
+    if manifest is None:
+        scene, layer, version = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
+        scene, version = scene.try_cast("bigint"), F.ltrim(version, F.lit("0"))
+        # Ids follow versions, so that these decide between files that were copied in the same instant.
+        order = [F.length(version), version, "file_name"]
+        manifest = with_position(list_files(spark, folder, "*.{tif,tiff,TIF,TIFF}"), order, "file_id").withColumns(
+            {"scene_id": scene, "layer": F.when(scene.isNotNull(), layer), "produced_at": F.col("modified_at")}
+        )
+    return manifest.select("file_id", "scene_id", "layer", "file_name", "produced_at")
+
+
+def _open(content: bytes | None) -> tuple[Image | None, dict]:
+    """The decoded image, if the file is readable, and its ``HEADER``."""
     try:
         image = decode(content)
     except UnreadableTiff as error:
-        return {"readable": False, "error": str(error)}
-    return {
+        return None, {"readable": False, "error": str(error)}
+    return image, {
         "readable": True,
         **dict(zip(("bands", "height", "width"), image.pixels.shape)),
         "dtype": image.pixels.dtype.name,
@@ -80,58 +79,90 @@ def inspect_files(files: DataFrame) -> DataFrame:
     arrow_kind = to_arrow_type(kind)
 
     def headers(contents: pa.Array) -> pa.Array:
-        return pa.array([_header(content.as_py()) for content in contents], arrow_kind)
+        return pa.array([_open(content.as_py())[1] for content in contents], arrow_kind)
 
     # Marked as nondeterministic so that Spark decodes a file once instead of once per use of its header.
     inspected = files.withColumn("header", F.arrow_udf(headers, kind).asNondeterministic()("content"))
     return inspected.select(*(column for column in files.columns if column != "content"), "header.*")
 
 
-def _band_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Every readable file's bands in runs of rows of bounded size, as (file, band, y, x, values)."""
-    for file in (row for batch in batches for row in batch.to_pylist()):
-        try:
-            image = decode(file["content"])
-        except UnreadableTiff:
-            continue
-        bands, height, width = image.pixels.shape
-        step = max(_PIXELS_PER_BATCH // width, 1)
-        for top in range(0, height, step):
-            y, x = np.indices((min(step, height - top), width), np.int32).reshape(2, -1)
-            for band in range(1, bands + 1):
-                yield file, band, y + top, x, image.values(band, slice(top, top + step))
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Image | None, dict]]:
+    return ((file, *_open(file.pop("content"))) for batch in batches for file in batch.to_pylist())
+
+
+def _band_strips(image: Image, bands: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some of an image's bands in runs of rows of bounded size, as (band, y, x, values)."""
+    _, height, width = image.pixels.shape
+    step = max(_PIXELS_PER_BATCH // width, 1)
+    for top in range(0, height, step):
+        y, x = np.indices((min(step, height - top), width), np.int32).reshape(2, -1)
+        for band in bands:
+            yield band, y + top, x, image.values(band, slice(top, top + step))
 
 
 def read_cells(files: DataFrame) -> DataFrame:
     """One row per cell of every band of every readable file; ``value`` is null where it is no-data or not finite."""
-    names = StructType.fromDDL(CELLS).names
+    schema, identity = to_arrow_schema(StructType.fromDDL(CELLS)), ("file_id", "scene_id", "layer")
 
     def strips(batches):
-        for file, band, y, x, values in _band_strips(batches):
-            file_id, scene_id, layer = (pa.repeat(file[name], len(y)) for name in ("file_id", "scene_id", "layer"))
-            bands = np.full(len(y), band, np.int32)
-            yield pa.record_batch([file_id, bands, y, x, scene_id, layer, pa.array(values, from_pandas=True)], names)
+        for file, image, _ in _opened(batches):
+            for band, y, x, values in _band_strips(image, range(1, len(image.pixels) + 1)) if image else ():
+                named = {name: pa.repeat(pa.scalar(file[name], schema.field(name).type), len(y)) for name in identity}
+                place = {"band": np.full(len(y), band, np.int32), "y": y, "x": x}
+                yield pa.record_batch(named | place | {"value": pa.array(values, from_pandas=True)}, schema=schema)
 
     def cells(batches):
         for bundle in bundles(strips(batches), _PIXELS_PER_BATCH):
             yield from bundle.combine_chunks().to_batches()
 
-    return files.select("file_id", "scene_id", "layer", "content").mapInArrow(cells, CELLS)
+    return files.select(*identity, "content").mapInArrow(cells, CELLS)
 
 
-def read_tiles(files: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) -> DataFrame:
-    """Like ``pixels.align``, for one file per scene and layer. Cells are packed as they are decoded."""
+def _widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The batch with exactly these columns, null where it lacks one."""
+    present = batch.schema.names
+    columns = [batch[field.name] if field.name in present else pa.nulls(len(batch), field.type) for field in schema]
+    return pa.record_batch(columns, schema=schema)
 
-    def strips(batches):
-        for file, band, y, x, values in _band_strips(batches):
-            for name in LAYER_CHANNELS[file["layer"]][band - 1 : band]:
+
+def read_tiles(files: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) -> tuple[DataFrame, DataFrame]:
+    """Like ``pixels.align`` and ``inspect_files`` together, for one file per scene and layer.
+
+    Each file is decoded once: its cells are packed on the spot, and its header travels along as a row of no tile.
+    """
+    header = f"header struct<{files.drop('content').schema.toDDL()}, {HEADER}>"
+    layouts = [StructType.fromDDL(f"{columns}, {header}") for columns in (FRAGMENTS, tile_schema(channels))]
+    packed, assembled = map(to_arrow_schema, layouts)
+
+    def cells(batches, headers: list):
+        for file, image, facts in _opened(batches):
+            headers.append({"scene_id": file["scene_id"], "header": file | facts})
+            names = LAYER_CHANNELS.get(file["layer"], [])[: facts.get("bands", 0)]
+            bands = [band for band, name in enumerate(names, 1) if name in channels]
+            for band, y, x, values in _band_strips(image, bands) if bands else ():
                 scene = np.full(len(y), file["scene_id"])
-                channel = np.full(len(y), CHANNELS.index(name), np.int8)
+                channel = np.full(len(y), CHANNELS.index(names[band - 1]), np.int8)
                 yield pa.record_batch([scene, y, x, channel, values], ["scene_id", "y", "x", "channel", "value"])
 
-    contents = files.select("scene_id", "layer", "content")
-    fragments = contents.mapInArrow(lambda batches: TILING.pack(strips(batches)), FRAGMENTS)
-    return checkpoint(TILING.assemble(fragments, channels))
+    def pack(batches):
+        headers = []
+        yield from (_widened(fragments, packed) for fragments in TILING.pack(cells(batches, headers)))
+        yield pa.RecordBatch.from_pylist(headers, packed)
+
+    def fragments_among(batches, headers: list):
+        for batch in batches:
+            is_header = batch["tile_y"].is_null().to_numpy(zero_copy_only=False)
+            headers.append(batch.filter(is_header))
+            if not is_header.all():
+                yield batch.filter(~is_header)
+
+    def assemble(batches):
+        headers = []
+        yield from (_widened(tiles, assembled) for tiles in TILING.pour(fragments_among(batches, headers), channels))
+        yield from (_widened(some, assembled) for some in headers)
+
+    both = checkpoint(by_tile(files.mapInArrow(pack, layouts[0])).mapInArrow(assemble, layouts[1]))
+    return both.where("header IS NULL").drop("header"), both.where("header IS NOT NULL").select("header.*")
 
 
 def pack_runs(pixels: DataFrame, value: str, *aggregates: Column) -> DataFrame:
@@ -144,37 +175,46 @@ def pack_runs(pixels: DataFrame, value: str, *aggregates: Column) -> DataFrame:
     return runs.agg(*map(F.expr, bitmaps), *aggregates)
 
 
-def _draw_map(height: int, width: int, runs: pa.StructArray | None) -> np.ndarray:
-    bitmaps = np.zeros((2, height, -(-width // 64)), "<i8")
+def _draw_strip(rows: int, width: int, runs: pa.StructArray | None) -> bytes:
+    bitmaps = np.zeros((2, rows, -(-width // 64)), "<i8")
     if runs is not None:
         y, run, known, ones = (field.to_numpy() for field in runs.flatten())
-        bitmaps[:, y, run] = known, ones
+        bitmaps[:, y % ROWS_PER_STRIP, run] = known, ones
     known, ones = np.unpackbits(bitmaps.view(np.uint8), axis=2, count=width, bitorder="little")
-    return np.where(known, ones, np.uint8(UNMAPPED))
+    return encode_strip(np.where(known, ones, np.uint8(UNMAPPED)))
 
 
 def write_maps(scenes: DataFrame, runs: DataFrame, folder: str) -> None:
     """Write ``scene_<id>.tif`` into ``folder`` for each scene, given with its size and ``georeferencing``.
 
-    Pixels that are in none of the ``runs`` become ``UNMAPPED``. A file has to be written by one task, but as bitmaps
-    a scene takes a fraction of the bytes of the radar file that one task has already decoded.
+    Pixels that are in none of the ``runs`` become ``UNMAPPED``. Strips of a few rows are drawn and compressed all over
+    the cluster. The task that writes a file only streams its finished strips out, in order.
     """
     spark = scenes.sparkSession
-    make_folder(spark, folder)
-    target = qualified(spark, folder)
+    target, outline = folder_for_tasks(spark, folder), ("scene_id", "height", "width", "georeferencing")
+
+    def draw(heights: pa.Array, widths: pa.Array, packed: pa.Array) -> pa.Array:
+        drawn = map(_draw_strip, heights.to_pylist(), widths.to_pylist(), (own.values for own in packed))
+        return pa.array(drawn, pa.binary())
 
     def write(batches):
-        for batch in batches:
-            for scene, runs in zip(batch.drop_columns("runs").to_pylist(), batch["runs"]):
-                fields = {int(tag): field for tag, field in json.loads(scene["georeferencing"]).items()}
-                content = encode(_draw_map(scene["height"], scene["width"], runs.values), fields, UNMAPPED)
-                write_from_task(target, f"scene_{scene['scene_id']}.tif", content)
-            yield batch.select(["scene_id"])
-
-    by_scene = runs.repartition(shuffle_width(spark), "scene_id").groupBy("scene_id")
-    bitmaps = by_scene.agg(F.expr("collect_list(struct(y, run, known, ones)) AS runs"))
-    outlines = scenes.select("scene_id", "height", "width", "georeferencing")
-    written = outlines.join(bitmaps.hint("merge"), "scene_id", "left").mapInArrow(write, "scene_id bigint")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (scene_id, *shape, georeferencing, size), own in groupby(rows, itemgetter(*outline, "size")):
+            fields = {int(tag): field for tag, field in json.loads(georeferencing).items()}
+            parts = encode(map(itemgetter("data"), own), size, shape, fields, UNMAPPED)
+            write_from_task(target, f"scene_{scene_id}.tif", parts)
+        yield from ()
+
+    by_strip = runs.groupBy("scene_id", F.expr(f"int(y div {ROWS_PER_STRIP}) AS strip"))
+    wanted = scenes.selectExpr(*outline, f"explode(sequence(0, int((height - 1) div {ROWS_PER_STRIP}))) AS strip")
+    wanted = wanted.repartition(shuffle_width(spark), "scene_id", "strip").join(
+        by_strip.agg(F.expr("collect_list(struct(y, run, known, ones)) AS runs")), ["scene_id", "strip"], "left"
+    )
+    rows = F.expr(f"least({ROWS_PER_STRIP}, height - strip * {ROWS_PER_STRIP})")
+    strips = wanted.select(*outline, "strip", F.arrow_udf(draw, "binary")(rows, "width", "runs").alias("data"))
+    size = F.sum(F.length("data")).over(Window.partitionBy("scene_id"))
+    ordered = strips.repartition(shuffle_width(spark), "scene_id").withColumn("size", size)
+    written = ordered.sortWithinPartitions("scene_id", "strip").mapInArrow(write, "scene_id bigint")
     written.write.format("noop").mode("append").save()
 
 
@@ -182,4 +222,4 @@ def read_maps(spark: SparkSession, folder: str) -> DataFrame:
     """The maps that ``write_maps`` wrote, as a table of mask files."""
     scene = F.regexp_extract("file_name", r"^scene_(-?\d+)\.tif$", 1).cast("bigint")
     identity = scene.alias("file_id"), scene.alias("scene_id"), F.lit("mask").alias("layer")
-    return list_folder(spark, folder, "scene_*.tif").select(*identity, "content")
+    return scan_folder(spark, folder, "scene_*.tif").select(*identity, "content")

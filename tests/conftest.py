@@ -30,11 +30,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01.", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory) -> Tables:
     if chosen := request.config.getoption("--tables", None):
         return Tables(chosen)
-    return with_odd_rows(Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), Tables(tmp_path_factory.mktemp("tables")))
+    return with_odd_rows(Tables(request.getfixturevalue("samples")), Tables(tmp_path_factory.mktemp("tables")))
 
 
 @pytest.fixture
@@ -49,14 +56,19 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    """Make every join take the path of tables too large to broadcast, and treat small keys as hot."""
-    monkeypatch.setattr("fitwright.operators.joins.JOINED_ROWS_PER_TILE", 20)
+def broadcasts_off(spark):
+    """Make every join take the path of tables too large to broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def no_broadcast(broadcasts_off, monkeypatch):
+    """The same, with even small keys treated as hot."""
+    monkeypatch.setattr("fitwright.operators.joins.JOINED_ROWS_PER_TILE", 20)
+
+
 @pytest.fixture(autouse=True)
 def as_if_large(request, monkeypatch):
     if request.config.getoption("--as-if-large") and "spark" in request.fixturenames:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitwright.sources.geotiff import UnreadableTiff, decode, encode
+from fitwright.sources.geotiff import ROWS_PER_STRIP, UnreadableTiff, decode, encode, encode_strip
 from tests.support.tiff import PLACEMENT, make_tiff, read_byte_map
 
 PIXELS = np.random.default_rng(0).integers(0, 120, (3, 19, 37))
@@ -71,7 +71,8 @@ def test_random_damage_gives_an_image_or_a_clean_refusal(deflate, damage):
 def test_a_written_map_keeps_its_cells_and_georeferencing():
     cells = np.random.default_rng(1).choice([0, 1, 255], (301, 499))
     source = decode(make_tiff(PIXELS.astype("float32"), ">"))
-    written = encode(cells, source.georeferencing, 255)
+    strips = [encode_strip(cells[top : top + ROWS_PER_STRIP]) for top in range(0, len(cells), ROWS_PER_STRIP)]
+    written = b"".join(encode(strips, sum(map(len, strips)), cells.shape, source.georeferencing, 255))
     found, tags = read_byte_map(written)
     assert np.array_equal(found, cells) and np.array_equal(decode(written).pixels[0], cells)
     assert tags[42113] == [b"255\0"] and all(tags[tag] == values for tag, (_, values) in PLACEMENT.items())

@@ -80,6 +80,26 @@ def test_folder_is_read_into_intents(spark, folder, all_intents):
     assert_same(intents.intents_scan(spark, **folder), all_intents, "catalog_id", "intent_pos")
 
 
+def test_a_catalogue_that_is_ok_always_comes_with_its_intents(spark, own_tables):
+    intent = r'{"tag": "t", "patterns": ["half \ud800 a pair"], "responses": []}'
+    unused = ["9" * 1100, "[" * 1500 + "]" * 1500]
+    bodies = [f'{{"unused": {value}, "intents": [], "intents": [{intent}, {intent}]}}' for value in unused]
+    own_tables.add("intent_catalogs", [(number, "c.json", EARLY, body) for number, body in enumerate(bodies)])
+    assert sorted(intents.intent_catalog_check(spark, own_tables).collect()) == [(n, "ok", 2, 1, 2, 0) for n in (0, 1)]
+    assert [row.pattern for row in intents.intent_patterns(spark, own_tables).collect()] == ["half ? a pair"] * 4
+
+
+def test_without_a_manifest_every_catalogue_counts_under_an_id_of_its_own(spark, tmp_path, output):
+    (folder := tmp_path / "bots").mkdir()
+    for name in ("shop_1", "bank_1", "desk_2", "100% no number"):
+        (folder / f"{name}.json").write_text(f'{{"intents": [{{"tag": "{name}", "patterns": ["hi"], "responses": []}}]}}')
+    (folder / "empty one_3.json").touch()
+    ids = {row.tag: row.catalog_id for row in intents.intents_scan(spark, str(folder)).collect()}
+    assert len(set(ids.values())) == 4 and ids["desk_2"] == 2
+    assert intents.intent_train(spark, str(folder), output).count() == 4
+    assert latest_release(spark, output).read_table("rejected").collect() == [(3, "empty one_3.json", "not_json")]
+
+
 def test_patterns_and_tags_get_class_indexes_and_one_hot_labels(spark, tables, all_intents, classes):
     labels = {
         tag: {"tag": tag, "class_index": row["class_index"], "one_hot": [int(other == tag) for other in classes]}

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -7,12 +8,22 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitwright.operators import sampling
-from fitwright.operators.pixels import FEATURE_CHANNELS, align, fragments_of, mask_cells, optical_cells, radar_cells
+from fitwright.operators.pixels import (
+    FEATURE_CHANNELS,
+    align,
+    fragments_of,
+    mask_cells,
+    optical_cells,
+    radar_cells,
+    scaled_pixels,
+)
 from fitwright.operators.tiles import Tiling, pixel_rows
-from fitwright.plans import rasters
+from fitwright.plans import flood, rasters
 from fitwright.plans.inputs import read_archive
+from fitwright.sources.folders import read_listed_files
 from fitwright.sources.pixel_store import PixelStore
 from fitwright.sources.releases import latest_release
 from fitwright.sources.tables import SCHEMAS
@@ -66,6 +77,31 @@ def test_cells_of_a_folder_and_its_errors(spark, folder, files, output):
     assert errors.keys() == {file["file_id"] for file in files if not file["image"]}
 
 
+def test_without_a_manifest_every_file_is_accounted_for(spark, tmp_path, output):
+    (folder := tmp_path / "scenes").mkdir()
+    image = make_tiff(np.ones((4, 2, 2), np.uint8))
+    contents = {f"scene_{scene}_{layer}.tif": image for scene in (1, 2) for layer in ("radar", "optical", "mask")}
+    # Scene 1's newest radar file is empty. Scene 2's empty one gives way to a higher version of the same instant.
+    contents |= {"scene_1_radar_v2.tif": b"", "scene_2_mask_v999.tif": b"", "scene_2_mask_v1000.tif": image}
+    for name, content in (contents | {"some other.tif": image}).items():
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (1e9, 1e9))
+
+    headers = keyed(rasters.raster_header_scan(spark, str(folder)), "file_id")
+    assert Counter(row["readable"] for row in headers.values()) == {True: 8, False: 2}
+    assert rasters.raster_scan(spark, str(folder), output).where("scene_id IS NULL").count() == 16
+    errors = latest_release(spark, output).read_table("errors").collect()
+    assert {row.file_name for row in errors} == {"scene_1_radar_v2.tif", "scene_2_mask_v999.tif"}
+    assert {row[:2] for row in flood.flood_map(spark, str(folder), output).collect()} == {(1, "unreadable"), (2, "ok")}
+    assert [row.file_name for row in latest_release(spark, output).read_table("unplaced").collect()] == ["some other.tif"]
+
+
+def test_contents_are_not_shuffled_when_the_manifest_cannot_be_broadcast(folder, files, no_broadcast):
+    read = read_listed_files(**folder).select("file_id", "content")
+    assert "Exchange" not in plan_of(read).partition("MapInArrow")[0]
+    assert dict(read.collect()) == {file["file_id"]: file["content"] or None for file in files}
+
+
 def test_water_maps_are_written_and_described(spark, tables, files, output):
     described = keyed(rasters.raster_sink(spark, tables, output), "scene_id")
     expected = []
@@ -137,6 +173,43 @@ def test_medians_reach_across_tile_borders(spark, window, side):
         assert row["radar"] == median(filter(None, (values.get((y + down, x + across)) for down, across in steps)))
 
 
+def test_one_large_scene_stays_spread_when_its_ranges_cannot_be_broadcast(spark, broadcasts_off):
+    radar = spark.range(1024**2).selectExpr("1L scene_id", "int(id div 1024) y", "int(id % 1024) x", "id backscatter")
+    tiles = align([radar_cells(radar)], ["radar"], Tiling(window=1))
+    pixels = scaled_pixels(tiles, [{"radar": "radar"}]).withColumn("task", F.spark_partition_id())
+    right = F.expr("count_if(radar = (y * 1024 + x) / 1048575D)")
+    per_task = [count for _, count in pixels.groupBy("task").agg(right).collect()]
+    assert sum(per_task) == 1024**2 and max(per_task) < 1024**2 / 3
+
+
+def test_no_tile_is_made_beyond_the_edge_of_a_scene(spark):
+    corners = [(1, y, x, 1.0) for y, x in product((0, 127), repeat=2)]
+    assert align([radar_cells(local_table(spark, corners, SCHEMAS["radar_pixels"]))], ["radar"]).count() == 1
+
+
+def test_scene_statuses_worked_by_hand(spark, own_tables):
+    bands = {1: (1, 2, 3, 4), 2: (1, 2, 3), 3: (1, 2, 3, 5)}
+    own_tables.add("radar_pixels", [(scene, 1, 2, None) for scene in (1, 1, 2, 3, 4)])
+    own_tables.add("optical_pixels", [(scene, band, 1, 2, 7) for scene, own in bands.items() for band in own])
+    own_tables.add("mask_pixels", [(1, 1, 0, 0), (1, 0, 2, 255), (2, 1, 3, 1), (3, 1, 2, 1), (4, 5, 5, 1)])
+    assert sorted(rasters.raster_validate(spark, own_tables).collect()) == [
+        (1, 2, 3, 2, 3, 2, 3, 4, "ok"),
+        (2, 2, 3, 2, 3, 2, 4, 3, "size_mismatch"),
+        (3, 2, 3, 2, 3, 2, 3, 4, "too_few_bands"),
+        (4, 2, 3, None, None, 6, 6, 0, "missing_layer"),
+    ]
+
+
+def test_water_rule_scores_worked_by_hand(spark, own_tables):
+    # Green, near infrared and the mask. Equal bands are dry; the last two pixels of scene 1 do not count.
+    scenes = {1: [(9, 1, 1), (9, 1, 1), (9, 1, 0), (5, 5, 1), (1, 9, 0), (None, 1, 1), (9, 1, 255)], 2: [(1, 9, 0)]}
+    pixels = [(scene, x, *values) for scene, row in scenes.items() for x, values in enumerate(row)] * 2
+    own_tables.add("optical_pixels", [(p[0], band, 0, p[1], p[at]) for p in pixels for band, at in ((2, 2), (4, 3))])
+    own_tables.add("mask_pixels", [(scene, 0, x, flooded) for scene, x, _, _, flooded in pixels])
+    expected = [(1, 2, 1, 1, 1, 3 / 5, 4 / 6, 2 / 4), (2, 0, 0, 0, 1, 1.0, None, None)]
+    assert sorted(rasters.classification_metrics(spark, own_tables).collect()) == expected
+
+
 def test_other_bands_for_the_water_index_and_a_range_per_band(spark, own_tables):
     reflectances = {1: (0, 2), 2: (4, 8), 3: (3, 0), 8: (1, 0)}
     own_tables.add("optical_pixels", [(1, band, 0, x, pair[x]) for band, pair in reflectances.items() for x in (0, 1)])
