@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitwright.errors import NotEnoughData
+from fitwright.errors import LostProgress, NotEnoughData
 from fitwright.plans import clustering, flood, intents, projection, rasters, recommender, regression, text, trees
 from fitwright.session import build_session
 from fitwright.sources.releases import publish_table
@@ -65,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["manifest"] = spark.read.parquet(options["manifest"])
     try:
         result = job(spark, **options)
-    except (NotEnoughData, FileNotFoundError) as error:
+    except (NotEnoughData, LostProgress, FileNotFoundError) as error:
         raise SystemExit(f"fitwright: {error}") from error
     if result is None:
         return

@@ -3,3 +3,7 @@
 
 class NotEnoughData(ValueError):
     """The input holds too few usable rows to fit the model."""
+
+
+class LostProgress(RuntimeError):
+    """A stream's output is ahead of its recorded progress, so it cannot go on without losing or doubling rows."""

@@ -1,15 +1,18 @@
 """A Parquet table that accepts upserts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.sources.releases import Release, publishing, releases
+from fitwright.operators.joins import balanced_join, sized
+from fitwright.sources.releases import SNAPSHOT, Release, newest_first, publishing
 from fitwright.workspace import local_table
 
-SNAPSHOT = "snapshot"
+# Ids that are close are usually active at the same time, so they share a bucket.
+IDS_PER_BUCKET, BUCKETS = 4_096, 1_024
 
 
 def read_across(spark: SparkSession, parts: Sequence[Release], name: str, schema: str) -> DataFrame:
@@ -21,9 +24,12 @@ def read_across(spark: SparkSession, parts: Sequence[Release], name: str, schema
 
 def since_snapshot(spark: SparkSession, location: str) -> list[Release]:
     """The newest snapshot of a location, if there is one, and all later releases."""
-    found = releases(spark, location)
-    start = max((index for index, release in enumerate(found) if release.label == SNAPSHOT), default=0)
-    return found[start:]
+    found = []
+    for release in newest_first(spark, location):
+        found.append(release)
+        if release.label == SNAPSHOT:
+            break
+    return found[::-1]
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Of several rows with one key
     the highest in ``order`` counts, then the last written. After ``max_changes`` upserts a new snapshot is taken.
-    A table has one writer at a time.
+    A table has one writer at a time. With ``bucket_by``, an integer key column, it is stored in folders by ranges of
+    that column, of which ``read_for`` opens only those it needs.
     """
 
     spark: SparkSession
@@ -41,6 +48,7 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str] = ()
     max_changes: int = 32
+    bucket_by: str | None = None
 
     def upsert(self, changes: DataFrame, label: str = "changes") -> DataFrame:
         """Insert or replace rows, all or none, and return them as stored. ``changes`` holds each key at most once."""
@@ -49,17 +57,31 @@ class KeyedTable:
             self._write(self.read(), SNAPSHOT)
         return stored
 
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it is now; later upserts do not affect the returned frame.
+    def read(self) -> DataFrame:
+        """The table as it is now; later upserts do not affect the returned frame."""
+        parts = since_snapshot(self.spark, self.location)
+        return self._newest(self._versions(parts), len(parts))
 
-        ``select_keys`` narrows it to some keys before their versions are merged, which spares the rest a shuffle.
-        """
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """Like ``read``, for only those values of ``bucket_by`` that another table has."""
+        ids = sized(wanted.select(self.bucket_by).distinct(), buckets=F.collect_set(self._bucket()))
         parts = since_snapshot(self.spark, self.location)
-        rows = read_across(self.spark, parts, "rows", f"{self.schema}, _release int")
-        columns = rows.columns[:-1]
-        if select_keys:
-            rows = select_keys(rows)
-        if len(parts) > 1:
+        nearby = self._versions(parts).where(F.col("_bucket").isin(*ids.figures["buckets"]))
+        return self._newest(balanced_join(nearby, ids, [self.bucket_by], "left_semi"), len(parts))
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(`{self.bucket_by}` div {IDS_PER_BUCKET}, {BUCKETS}))")
+
+    def _versions(self, parts: Sequence[Release]) -> DataFrame:
+        schema = f"{self.schema}, _release int, _bucket int"
+        if self.bucket_by and parts:
+            # Spark finds partition folders under one root at a time.
+            return reduce(DataFrame.union, (part.read_table("rows", schema) for part in parts))
+        return read_across(self.spark, parts, "rows", schema)
+
+    def _newest(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        columns = rows.drop("_release", "_bucket").columns
+        if n_parts > 1:
             values = F.struct(*(column for column in columns if column not in self.keys))
             newest = F.max_by(values, F.struct(*self.order, "_release")).alias("newest")
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
@@ -67,4 +89,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         with publishing(self.spark, self.location, label) as release:
-            return release.write_table("rows", rows.withColumn("_release", F.lit(release.number))).drop("_release")
+            stamped = rows.withColumn("_release", F.lit(release.number))
+            if self.bucket_by:
+                bucketed = stamped.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+                bucketed.write.partitionBy("_bucket").parquet(release.path("rows"))
+            else:
+                stamped.write.parquet(release.path("rows"))
+        return self._newest(self._versions([release]), 1)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.joins import balanced_join
-from fitwright.sources.keyed_table import SNAPSHOT, read_across, since_snapshot
+from fitwright.sources.keyed_table import read_across, since_snapshot
 from fitwright.sources.rasters import CELLS, inspect_files, read_cells
-from fitwright.sources.releases import publishing, releases
+from fitwright.sources.releases import SNAPSHOT, publishing
 from fitwright.workspace import checkpoint
 
 _SOURCES = "scene_id bigint, layer string, produced_at timestamp, file_id bigint"
@@ -48,11 +48,12 @@ class PixelStore:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current cells as one snapshot, after which earlier releases' cells are no longer read."""
-        sources, cells = self.sources(), self.cells()
+        """Rewrite the store as one snapshot, after which earlier releases are no longer read."""
+        sources, cells, quarantine = self.sources(), self.cells(), self.quarantine()
         with publishing(self.spark, self.location, SNAPSHOT) as release:
             release.write_table("sources", sources)
             release.write_table("cells", cells)
+            release.write_table("quarantine", quarantine)
 
     def sources(self) -> DataFrame:
         """The file that each stored scene and layer comes from."""
@@ -64,8 +65,7 @@ class PixelStore:
 
     def quarantine(self) -> DataFrame:
         """Every unreadable file that was delivered, with the reason."""
-        deliveries = [release for release in releases(self.spark, self.location) if release.label != SNAPSHOT]
-        return read_across(self.spark, deliveries, "quarantine", _QUARANTINE).distinct()
+        return self._table("quarantine", _QUARANTINE).distinct()
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return read_across(self.spark, since_snapshot(self.spark, self.location), name, schema)

@@ -3,8 +3,7 @@
 A run writes its tables, models and reports into a new numbered folder under the output location, and then creates
 one empty marker file. Readers follow the newest marker, so everything in a release replaces the previous release
 at once, and a run that stops half-way leaves the previous one in use. This needs no atomic rename and therefore
-holds on object stores too. Nothing is ever deleted: expiring old releases is up to the location's owner, who must
-keep those that are still read, namely all of an appended table and a keyed table's since its last snapshot.
+holds on object stores too. Nothing is ever deleted: the location's owner may remove the ``superseded_releases``.
 """
 
 import json
@@ -14,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,10 @@ from fitwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# The labels of a release that replaces the previous one, and of one that sums up all the changes before it.
+RUN, SNAPSHOT = "run", "snapshot"
+# Markers beyond the first page go into numbered folders, so that finding the newest does not list all history.
+MARKERS_PER_PAGE = 512
 _MARKERS = "_published"
 _NAME = re.compile(r"(\d+)-([\w-]+)-[0-9a-f]{8}")
 
@@ -64,31 +68,45 @@ class Release:
         self.write_json(name, value)
 
 
+def newest_first(spark: SparkSession, location: str) -> Iterator[Release]:
+    """The finished releases of a location. Older pages of markers are listed only if the caller reads that far."""
+    top = list_names(spark, f"{location}/{_MARKERS}")
+    pages = sorted(filter(str.isdigit, top), key=int, reverse=True)
+    for listing in chain((list_names(spark, f"{location}/{_MARKERS}/{page}") for page in pages), [top]):
+        names = filter(None, map(_NAME.fullmatch, listing))
+        found = (Release(spark, f"{location}/{name[0]}", int(name[1]), name[2]) for name in names)
+        yield from sorted(found, key=lambda release: (release.number, release.folder), reverse=True)
+
+
 def releases(spark: SparkSession, location: str) -> list[Release]:
-    """The finished releases of a location, oldest first."""
-    names = filter(None, map(_NAME.fullmatch, list_names(spark, f"{location}/{_MARKERS}")))
-    found = [Release(spark, f"{location}/{name[0]}", int(name[1]), name[2]) for name in names]
-    return sorted(found, key=lambda release: (release.number, release.folder))
+    """All finished releases of a location, oldest first."""
+    return list(newest_first(spark, location))[::-1]
 
 
 def latest_release(spark: SparkSession, location: str) -> Release:
     """The release that readers should use."""
+    for release in newest_first(spark, location):
+        return release
+    raise FileNotFoundError(f"Nothing has been published at {location}.")
+
+
+def superseded_releases(spark: SparkSession, location: str) -> list[Release]:
+    """The releases that no new reader will open: all before the newest run or snapshot. An appended table has none."""
     found = releases(spark, location)
-    if not found:
-        raise FileNotFoundError(f"Nothing has been published at {location}.")
-    return found[-1]
+    return found[: max((at for at, release in enumerate(found) if release.label in (RUN, SNAPSHOT)), default=0)]
 
 
 @contextmanager
-def publishing(spark: SparkSession, location: str | None, label: str = "run") -> Iterator[Release]:
+def publishing(spark: SparkSession, location: str | None, label: str = RUN) -> Iterator[Release]:
     """Open a new release, which is published when the block ends without an error."""
     location = location or new_folder(spark)
-    number = max((release.number for release in releases(spark, location)), default=0) + 1
+    number = next((release.number for release in newest_first(spark, location)), 0) + 1
     name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
     if not _NAME.fullmatch(name):
         raise ValueError(f"A release label consists of letters, digits, '_' and '-', unlike {label!r}.")
     yield Release(spark, f"{location}/{name}", number, label)
-    write_text(spark, f"{location}/{_MARKERS}/{name}", "")
+    page = number // MARKERS_PER_PAGE
+    write_text(spark, f"{location}/{_MARKERS}/{page}/{name}" if page else f"{location}/{_MARKERS}/{name}", "")
     log.info("published %s/%s", location, name)
 
 

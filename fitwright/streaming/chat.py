@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.text import term_counts
-from fitwright.operators.joins import balanced_join, sized
+from fitwright.operators.joins import balanced_join
 from fitwright.operators.replies import REPLIES, answer_messages, is_quit, response_book
 from fitwright.operators.tfidf import inverse_frequency
 from fitwright.plans.inputs import read_catalogs
@@ -14,7 +14,7 @@ from fitwright.plans.intents import intent_fit, saved_classifier
 from fitwright.sources.catalogs import intent_rows, parse_catalogs, pattern_rows
 from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.tables import stream_table
-from fitwright.streaming.runner import append_answers, first_arrivals, own_model, run_batches
+from fitwright.streaming.runner import append_answers, detached, first_arrivals, own_model, run_batches
 from fitwright.workspace import checkpoint, new_folder
 
 TURNS = "conv_id bigint, turn bigint, messages bigint, quits boolean"
@@ -62,15 +62,15 @@ def chat_session_stream(
     """Follow each conversation up to its first quit, and count the messages before and after it.
 
     A late quit corrects earlier counts, so the count of every turn is kept. That state is keyed by turn, not by
-    conversation, and a very long conversation is spread like any other rows.
+    conversation, and a very long conversation is spread like any other rows. A batch reads only the buckets of the
+    conversations that it touches.
     """
     output = output or new_folder(spark)
-    turns = KeyedTable(spark, f"{output}/turns", TURNS, ["conv_id", "turn"])
+    turns = KeyedTable(spark, f"{output}/turns", TURNS, ["conv_id", "turn"], bucket_by="conv_id")
     sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["conv_id"])
 
     def update(changed_turns: DataFrame, label: str) -> None:
-        touched = sized(turns.upsert(changed_turns, label).select("conv_id").distinct())
-        history = checkpoint(turns.read(lambda rows: balanced_join(rows, touched, ["conv_id"], "left_semi")))
+        history = checkpoint(turns.read_for(turns.upsert(detached(spark, changed_turns), label)))
         sessions.upsert(_sessions(history), label)
 
     messages = stream_table(spark, tables, "chat_messages").withColumn("quit", is_quit())

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fitwright.operators.forest import Forest
-from fitwright.operators.joins import balanced_join, sized
 from fitwright.operators.metrics import CONFUSION, add_up_confusion, with_scores
 from fitwright.operators.pixels import (
     GREEN,
@@ -62,7 +61,7 @@ def _map_changed_scenes(spark: SparkSession, forest: Forest, output: str, batch:
     ready = scenes.where("status = 'ok'")
     sources = ready.selectExpr("explode(array(radar_source, optical_source))").distinct().collect()
     files = files_of(ready, read_parts(spark, "raster_files", [source for (source,) in sources]), IMAGERY)
-    runs = classify_into_runs(stack_features(read_tiles(files)), forest)
+    runs = classify_into_runs(stack_features(read_tiles(files)[0]), forest)
     with publishing(spark, f"{output}/maps", label) as release:
         write_maps(radar_outlines(ready), runs, release.folder)
 
@@ -126,12 +125,11 @@ def flood_metrics_stream(
     They may be any time apart, so a watermarked join would lose some. The state is one compressed row per tile
     instead of one per pixel, and a large scene is simply many tiles.
     """
-    figures = KeyedTable(spark, f"{output or new_folder(spark)}/figures", FIGURES, ["scene_id"])
+    figures = KeyedTable(spark, f"{output or new_folder(spark)}/figures", FIGURES, ["scene_id"], bucket_by="scene_id")
 
     def add_counts(completed: DataFrame, label: str) -> None:
-        gains = sized(add_up_confusion(completed, ["scene_id"]).where("tp + fp + fn + tn > 0"))
-        before = figures.read(lambda rows: balanced_join(rows, gains, ["scene_id"], "left_semi"))
-        totals = add_up_confusion(gains.table.union(before.select("scene_id", *CONFUSION)), ["scene_id"])
+        gains = detached(spark, add_up_confusion(completed, ["scene_id"]).where("tp + fp + fn + tn > 0"))
+        totals = add_up_confusion(gains.union(figures.read_for(gains).select("scene_id", *CONFUSION)), ["scene_id"])
         figures.upsert(with_scores(totals), label)
 
     optical, mask = (stream_table(spark, tables, name) for name in ("optical_pixels", "mask_pixels"))
@@ -139,8 +137,7 @@ def flood_metrics_stream(
     counts = tiles.applyInPandasWithState(
         _count_completed, _COUNTS, "cells binary", "update", GroupStateTimeout.NoTimeout
     )
-    with narrow_arrow_rows(spark):
-        run_batches(counts, figures.location, add_counts, poll_seconds)
+    run_batches(counts, figures.location, add_counts, poll_seconds, settings=narrow_arrow_rows(spark))
     return figures.read()
 
 

@@ -12,7 +12,7 @@ from fitwright.operators.pca import PrincipalAxes, Scatter, merge_scatters, scat
 from fitwright.plans.clustering import kmeans_fit, label_points, saved_clustering
 from fitwright.plans.inputs import POINT_WIDTH
 from fitwright.plans.projection import loadings_table, varying_axes
-from fitwright.sources.releases import publishing, releases
+from fitwright.sources.releases import newest_first, publishing
 from fitwright.sources.tables import stream_table
 from fitwright.streaming.runner import append_rows, own_model, run_batches
 from fitwright.workspace import local_table, new_folder
@@ -26,8 +26,7 @@ def _usable_stream(spark: SparkSession, tables: str, width: int) -> DataFrame:
 
 
 def _last_published(spark: SparkSession, location: str, name: str):
-    found = releases(spark, location)
-    return found[-1].read_json(name) if found else None
+    return next((release.read_json(name) for release in newest_first(spark, location)), None)
 
 
 def kmeans_assign_stream(

@@ -1,15 +1,20 @@
 """Starting a stream so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fitwright.errors import LostProgress
+from fitwright.sources.filesystem import list_names
 from fitwright.sources.keyed_table import read_across
-from fitwright.sources.releases import publishing, releases
+from fitwright.sources.releases import newest_first, publishing, releases
 from fitwright.workspace import checkpoint, local_table
 
+_BATCH = "batch-"
+
 
 def own_model(spark: SparkSession, output: str, train: Callable[[str], object]) -> str:
     """Where a stream that was given no model keeps one: trained before its first start, and kept across restarts."""
@@ -41,9 +46,23 @@ def detached(spark: SparkSession, batch: DataFrame) -> DataFrame:
     return local_table(spark, [], batch.schema.toDDL()).union(checkpoint(batch))
 
 
-def _run(writer: DataStreamWriter, location: str, poll_seconds: int | None) -> None:
+def _check_progress(spark: SparkSession, location: str, last_applied: int) -> None:
+    """Refuse to start if Spark has no record of the last batch that took effect.
+
+    It would number its batches from the start again, and new rows would be dropped as a replay or old ones counted twice.
+    """
+    planned = map(int, filter(str.isdigit, list_names(spark, f"{location}/_progress/offsets")))
+    if max(planned, default=-1) < last_applied:
+        raise LostProgress(
+            f"{location} holds batch {last_applied}, which its _progress folder does not know."
+            " Restore that folder, or start again with a new output location."
+        )
+
+
+def _run(writer: DataStreamWriter, location: str, poll_seconds: int | None, settings: AbstractContextManager) -> None:
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = writer.option("checkpointLocation", f"{location}/_progress").trigger(**trigger).start()
+    with settings:
+        query = writer.option("checkpointLocation", f"{location}/_progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -51,29 +70,40 @@ def _run(writer: DataStreamWriter, location: str, poll_seconds: int | None) -> N
 
 
 def run_batches(
-    stream: DataFrame, location: str, handle: Callable[[DataFrame, str], object], poll_seconds: int | None = None
+    stream: DataFrame,
+    location: str,
+    handle: Callable[[DataFrame, str], object],
+    poll_seconds: int | None = None,
+    settings: AbstractContextManager | None = None,
 ) -> None:
     """Call ``handle(batch, label)`` with the new or changed rows of each micro-batch.
 
     As its last step, ``handle`` must publish a release with that label at ``location``. If Spark replays a batch
-    after a failure, the label shows whether it has taken effect already.
+    after a failure, the newest label shows whether it has taken effect already. ``settings`` is entered only while the
+    stream starts and copies the session, so that it holds for this stream and for nothing else.
     """
+    labels = (release.label for release in newest_first(stream.sparkSession, location))
+    last_applied = next((int(label.removeprefix(_BATCH)) for label in labels if label.startswith(_BATCH)), -1)
+    _check_progress(stream.sparkSession, location, last_applied)
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if any(release.label == label for release in releases(stream.sparkSession, location)):
+        if batch_id <= last_applied:
             # Stateful operators commit their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            handle(batch, label)
+            handle(batch, f"{_BATCH}{batch_id}")
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(handle_once), location, poll_seconds)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_once)
+    _run(writer, location, poll_seconds, settings or nullcontext())
 
 
 def append_rows(stream: DataFrame, location: str, poll_seconds: int | None = None) -> DataFrame:
     """Append a stream to a Parquet table, and return the table."""
-    _run(stream.writeStream.format("parquet").option("path", location), location, poll_seconds)
-    return stream.sparkSession.read.schema(stream.schema).parquet(location)
+    spark = stream.sparkSession
+    logged = (name.removesuffix(".compact") for name in list_names(spark, f"{location}/_spark_metadata"))
+    _check_progress(spark, location, max(map(int, filter(str.isdigit, logged)), default=-1))
+    _run(stream.writeStream.format("parquet").option("path", location), location, poll_seconds, nullcontext())
+    return spark.read.schema(stream.schema).parquet(location)
 
 
 def append_answers(

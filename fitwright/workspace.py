@@ -1,9 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from threading import Thread
 from typing import Any
 
 import pyarrow as pa
@@ -67,12 +67,11 @@ def checkpoint_and_measure(
     named = [aggregate.alias(name) for name, aggregate in {"rows": F.expr("count(*)"), **aggregates}.items()]
     stored = store(rows.observe(observation, *named))
     # The figures arrive as a listener event, which an overloaded session may drop.
-    deadline = time.monotonic() + _OBSERVATION_SECONDS
-    while time.monotonic() < deadline:
-        if observation._jo.future().isCompleted():
-            return stored, observation.get
-        time.sleep(0.002)
-    return stored, stored.agg(*named).first().asDict()
+    figures = {}
+    waiting = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_SECONDS)
+    return stored, dict(figures) or stored.agg(*named).first().asDict()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Blocks
+from fitwright.sources.filesystem import folder_for_tasks, list_names
 from fitwright.sources.keyed_table import KeyedTable, since_snapshot
-from fitwright.sources.releases import latest_release, publishing, releases
+from fitwright.sources.releases import latest_release, publishing, releases, superseded_releases
 from fitwright.workspace import checkpoint_and_measure, local_table, new_folder, shared_folder
 
 
@@ -31,6 +32,33 @@ def test_keyed_table_keeps_the_highest_version_through_snapshots(spark, output):
         table.upsert(local_table(spark, changes, table.schema))
     assert sorted(table.read().collect()) == [(1, 5, "a"), (2, 2, None), (3, 1, "rewritten")]
     assert [release.label for release in since_snapshot(spark, output)] == ["snapshot", "changes"]
+    assert [release.number for release in superseded_releases(spark, output)] == [1, 2, 3]
+
+
+def test_a_bucketed_table_opens_only_the_buckets_that_are_asked_for(spark, output):
+    table = KeyedTable(spark, output, "key bigint, value string", ["key"], bucket_by="key")
+    wanted = local_table(spark, [(1,), (-9_000,)], "key bigint")
+    assert table.read_for(wanted).isEmpty()
+    for changes in ([(1, "old"), (2, "near"), (9_000, "far"), (-9_000, "below")], [], [(1, "new"), (9_001, "far")]):
+        table.upsert(local_table(spark, changes, table.schema))
+    assert table.read().count() == 5
+    far_files = list(Path(output).glob("*/rows/_bucket=2/*.parquet"))
+    for file in far_files:
+        file.write_bytes(b"deliberately corrupted")
+    assert far_files and sorted(table.read_for(wanted).collect()) == [(-9_000, "below"), (1, "new")]
+    assert table.read_for(wanted.limit(0)).isEmpty()
+
+
+def test_publishing_lists_only_the_newest_page_of_a_long_history(spark, output, monkeypatch):
+    listed = []
+    monkeypatch.setattr("fitwright.sources.releases.MARKERS_PER_PAGE", 2)
+    monkeypatch.setattr("fitwright.sources.releases.list_names", lambda *at: listed.append(at) or list_names(*at))
+    for _ in range(25):
+        with publishing(spark, output):
+            pass
+    assert len(listed) <= 2 * 25
+    assert [release.number for release in releases(spark, output)] == list(range(1, 26))
+    assert superseded_releases(spark, output) == releases(spark, output)[:-1]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -60,3 +88,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tasks_on_a_cluster_may_not_write_to_their_own_disks(spark, output):
+    settings, context = {"spark.checkpoint.dir": None}, SimpleNamespace(master="yarn")
+    cluster = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    with pytest.raises(ValueError, match="local folder"):
+        folder_for_tasks(cluster, output)

@@ -8,9 +8,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from fitwright.errors import LostProgress
 from fitwright.plans import clustering, flood, intents, projection, regression, trees
 from fitwright.sources.releases import publishing
+from fitwright.sources.tables import stream_table
 from fitwright.streaming import chat, exams, imagery, points, ratings
+from fitwright.streaming.runner import append_rows
 from tests.support import language
 from tests.support import imagery as scenes
 from tests.support.compare import assert_same, keyed, rows_of
@@ -55,6 +58,22 @@ def test_stream_ends_with_what_its_sql_states(run_stream, tables, job, streamed,
     )
 
 
+def append_ratings(spark, tables, output):
+    return append_rows(stream_table(spark, tables, "movie_ratings"), f"{output}/log")
+
+
+@pytest.mark.parametrize("job", [ratings.ratings_upsert_stream, append_ratings])
+def test_a_stream_without_its_progress_refuses_to_start_until_it_is_restored(spark, own_tables, output, job):
+    job(spark, own_tables.add("movie_ratings", [(1, 1, 1, 5, EARLY)]), output)
+    [progress] = Path(output).glob("*/_progress")
+    mislaid = progress.rename(Path(output, "mislaid"))
+    own_tables.add("movie_ratings", [(2, 2, 1, 4, EARLY)])
+    with pytest.raises(LostProgress):
+        job(spark, own_tables, output)
+    mislaid.rename(progress)
+    assert sorted(row.rating_id for row in job(spark, own_tables, output).collect()) == [1, 2]
+
+
 def test_replies_equal_the_batch_job(spark, tables, run_stream, output):
     replies = run_stream(chat.intent_respond_stream, "chat_messages", static=["intent_catalogs"])
     assert_same(replies, intents.intent_respond(spark, tables, model=f"{output}/model"), "message_id")
