@@ -50,10 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids are unique afterwards: rows without one go, and of those that share one, the one with the greatest text is used.
     """
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json("row")))
-    named = _boxed(docs).where("doc_id IS NOT NULL").withColumn("number", first).where("number = 1")
-    groups = similarity_join(named).membership
-    return _unboxed(named.join(materialize(groups.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti"))
+    named = docs.where("doc_id IS NOT NULL")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json("row")))
+        named = materialize(_unboxed(_boxed(named).withColumn("number", number).where("number = 1")))
+    copies = similarity_join(named).membership.where("doc_id != component_id")
+    kept = _boxed(named).join(materialize(copies.select("doc_id")), "doc_id", "left_anti")
+    return _unboxed(kept)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
