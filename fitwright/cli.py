@@ -38,10 +38,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fitwright", description="Classical machine learning as Spark jobs.")
+def _parser(offered: dict[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fitwright", description="Machine learning as Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -52,10 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    job = jobs()[options.pop("job")]
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default one of ``jobs()``, and show the first rows of its result."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
+    job = offered[options.pop("job")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitwright").setLevel(logging.INFO)
 
