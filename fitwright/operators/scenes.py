@@ -54,7 +54,7 @@ def validate_archive(radar: DataFrame, optical: DataFrame, mask: DataFrame | Non
 
 
 def latest_files(files: DataFrame) -> DataFrame:
-    """Per scene and layer, the row of a table of files without contents that was produced last, or has the highest id."""
+    """Per scene and layer, the file that was produced last, or else has the highest id. For tables without contents."""
     others = [column for column in files.columns if column not in ("scene_id", "layer", "produced_at", "file_id")]
     latest = files.groupBy("scene_id", "layer").agg(F.max(F.struct("produced_at", "file_id", *others)).alias("latest"))
     return latest.select("scene_id", "layer", "latest.*")

@@ -49,7 +49,7 @@ def detached(spark: SparkSession, batch: DataFrame) -> DataFrame:
 def _check_progress(spark: SparkSession, location: str, last_applied: int) -> None:
     """Refuse to start if Spark has no record of the last batch that took effect.
 
-    It would number its batches from the start again, and new rows would be dropped as a replay or old ones counted twice.
+    It would number its batches from 0 again, and new rows would be dropped as a replay or old ones counted twice.
     """
     planned = map(int, filter(str.isdigit, list_names(spark, f"{location}/_progress/offsets")))
     if max(planned, default=-1) < last_applied:

@@ -92,7 +92,7 @@ def test_a_catalogue_that_is_ok_always_comes_with_its_intents(spark, own_tables)
 def test_without_a_manifest_every_catalogue_counts_under_an_id_of_its_own(spark, tmp_path, output):
     (folder := tmp_path / "bots").mkdir()
     for name in ("shop_1", "bank_1", "desk_2", "100% no number"):
-        (folder / f"{name}.json").write_text(f'{{"intents": [{{"tag": "{name}", "patterns": ["hi"], "responses": []}}]}}')
+        (folder / f"{name}.json").write_text(catalog((name, ["hi"], [])))
     (folder / "empty one_3.json").touch()
     ids = {row.tag: row.catalog_id for row in intents.intents_scan(spark, str(folder)).collect()}
     assert len(set(ids.values())) == 4 and ids["desk_2"] == 2

@@ -93,7 +93,8 @@ def test_without_a_manifest_every_file_is_accounted_for(spark, tmp_path, output)
     errors = latest_release(spark, output).read_table("errors").collect()
     assert {row.file_name for row in errors} == {"scene_1_radar_v2.tif", "scene_2_mask_v999.tif"}
     assert {row[:2] for row in flood.flood_map(spark, str(folder), output).collect()} == {(1, "unreadable"), (2, "ok")}
-    assert [row.file_name for row in latest_release(spark, output).read_table("unplaced").collect()] == ["some other.tif"]
+    [unplaced] = latest_release(spark, output).read_table("unplaced").collect()
+    assert unplaced.file_name == "some other.tif"
 
 
 def test_contents_are_not_shuffled_when_the_manifest_cannot_be_broadcast(folder, files, no_broadcast):

@@ -93,7 +93,8 @@ def test_queues_that_are_read_ever_deeper_give_the_exact_neighbours(spark, lopsi
 
 
 def test_broadcast_audiences_cross_no_shuffle(spark, lopsided):
-    above_the_join, joined, _ = plan_of(nearest_neighbours(as_matrix(spark, lopsided), 2)).partition("BroadcastHashJoin")
+    plan = plan_of(nearest_neighbours(as_matrix(spark, lopsided), 2))
+    above_the_join, joined, _ = plan.partition("BroadcastHashJoin")
     assert joined and "Exchange" not in above_the_join
 
 
