@@ -54,7 +54,8 @@ def fit_boosted_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int, depth:
             level = slice(n_nodes - 1, 2 * n_nodes - 1)
             features[level], thresholds[level] = feature, edges[feature, last_left]
             nodes = 2 * nodes + (bins[np.arange(n_rows), feature[nodes]] > last_left[nodes])
-        leaves[:] = -rate * np.bincount(nodes, gradients, len(leaves)) / (np.bincount(nodes, hessians, len(leaves)) + _L2)
+        gradient, hessian = (np.bincount(nodes, values, len(leaves)) for values in (gradients, hessians))
+        leaves[:] = -rate * gradient / (hessian + _L2)
         margins += leaves[nodes]
     return model
 

@@ -107,7 +107,7 @@ def format_conversations(
     )
     size = F.octet_length("piece.written").cast("bigint")
     start = F.sum(size).over(segment.orderBy("number", "at").rowsBetween(Window.unboundedPreceding, 0)) - size
-    placed = pieces.select("conv_id", "segment", "number", "role", "piece.*", start.alias("start"), size.alias("length"))
+    placed = pieces.select("*", "piece.*", start.alias("start"), size.alias("length"))
 
     def in_order(wanted: Column, *fields: Column | str) -> Column:
         return F.sort_array(F.collect_list(F.when(wanted & (F.col("length") > 0), F.struct("start", *fields))))

@@ -46,8 +46,8 @@ def find_contamination(
 
     Returns ``doc_id``, ``item_id`` and the best alignment's ``score``, ``similarity``, ``first_word`` and ``last_word``
     (from 0; the earliest of equally good ones). Null and empty texts match nothing, nor do items under
-    ``min_item_words`` words, which ordinary text would match. Rows that share an id, or have none, are reported as one, and an
-    empty table on either side gives no rows.
+    ``min_item_words`` words, which ordinary text would match. Rows that share an id, or have none, are reported as one,
+    and an empty table on either side gives no rows.
     """
     items = _read_items(benchmark, seed_words, max(min_item_words, seed_words))
     texts = texts_of(docs)
@@ -169,7 +169,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, width: int, max_chance: floa
         F.count("*").over(per_item).alias("item_words"),
         F.product(share).over(per_item.orderBy("at").rowsBetween(0, width - 1)).alias("chance"),
     )
-    ranked = weighed.where("seed IS NOT NULL").withColumn("rank", F.dense_rank().over(per_item.orderBy("chance", "seed")))
+    rank = F.dense_rank().over(per_item.orderBy("chance", "seed"))
+    ranked = weighed.where("seed IS NOT NULL").withColumn("rank", rank)
     rare = ranked.where((F.col("chance") <= max_chance) | (F.col("rank") <= _LEAST_SEEDS))
     return materialize(rare.select("seed", "item", "item_words").distinct())
 

@@ -74,7 +74,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """The paragraphs that differ between two results of ``fingerprint_documents``, for the non-null ids in both.
 
     Only differing roots are opened, and in them only the sections that the other version lacks. Returns ``doc_id``,
-    ``change``, ``section``, ``paragraph`` (both from 0, through the text), and ``start`` and ``n_chars`` in code points.
+    ``change``, ``section`` and ``paragraph`` (from 0, through the text), and ``start`` and ``n_chars`` in code points.
     A ``removed`` paragraph is placed in the old text and an ``added`` one in the new. If paragraphs were only reordered
     or repeated, the first that is out of place is ``moved``. Of several rows with one id, the greatest root counts.
     """
@@ -84,7 +84,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
     def side(change: str, tree: Column, other: Column) -> Column:
         sections = F.array_except(tree["sections"]["digest"], other["sections"]["digest"])
-        opened = bind(sections, lambda own: F.filter(tree["sections"], lambda node: F.array_contains(own, node["digest"])))
+        opened = bind(sections, lambda own: F.filter(tree["sections"], lambda node: F.array_contains(own, node.digest)))
         digests = F.array_except(F.flatten(opened["paragraphs"])["digest"], _paragraphs(other)["digest"])
         return F.struct(F.lit(change).alias("change"), tree.alias("tree"), digests.alias("digests"))
 
@@ -97,13 +97,14 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     moved = F.expr("if(size(flatten(sides.digests)) = 0, out_of_place, NULL) AS moved")
     sides = compared.select("doc_id", moved, F.inline("sides"))
-    sections = sides.select("doc_id", "change", "moved", "digests", F.posexplode("tree.sections").alias("section", "node"))
+    sections = sides.select("*", F.posexplode("tree.sections").alias("section", "node"))
     leaves = sections.select("*", F.posexplode("node.paragraphs").alias("at", "leaf")).selectExpr(
         "doc_id", "change", "moved", "section", "at", "leaf.n_chars", "array_contains(digests, leaf.digest) AS differs"
     )
     in_order = Window.partitionBy("doc_id", "change").orderBy("section", "at")
     line = F.col("n_chars") + 1
-    placed = leaves.withColumns({"paragraph": F.row_number().over(in_order) - 1, "start": F.sum(line).over(in_order) - line})
+    places = {"paragraph": F.row_number().over(in_order) - 1, "start": F.sum(line).over(in_order) - line}
+    placed = leaves.withColumns(places)
     return placed.where("differs OR change = 'added' AND paragraph = moved").selectExpr(
         "doc_id", "if(differs, change, 'moved') AS change", "section", "paragraph", "start", "n_chars"
     )

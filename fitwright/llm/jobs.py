@@ -1,9 +1,11 @@
-"""The corpus operators as jobs over a folder of tables: ``documents``, ``benchmark`` and ``labels``."""
+"""The corpus operators as jobs over the tables ``documents``, ``benchmark``, ``labels``, ``conversations``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.llm.chat import format_conversations, text_parts
 from fitwright.llm.decontamination import find_contamination
+from fitwright.llm.fingerprints import fingerprint_documents, locate_edits
 from fitwright.llm.frames import materialize
 from fitwright.llm.language_id import fit_language_model, identify_languages
 from fitwright.llm.language_model import score_corpus
@@ -86,13 +88,34 @@ def quality_predictions(spark: SparkSession, tables: str, min_score: float = 0.7
     return score_quality(statistics, model).select("doc_id", held_out(), "score", predicted)
 
 
+def texts_without_repeats(spark: SparkSession, tables: str, window: int = 35) -> DataFrame:
+    """Cut the repeated passages out of every document."""
+    return remove_repeats(read_table(spark, tables, "documents"), window)
+
+
 def repeated_passage_report(spark: SparkSession, tables: str, window: int = 35) -> DataFrame:
     """Count the words that each document loses to repeated passages, and digest the words that it keeps."""
-    cleaned = remove_repeats(read_table(spark, tables, "documents"), window)
+    cleaned = texts_without_repeats(spark, tables, window)
     kept_words = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Give every document its Merkle tree and the fingerprint at its root."""
+    return fingerprint_documents(read_table(spark, tables, "documents"))
+
+
+def document_edits(spark: SparkSession, tables: str, earlier_tables: str) -> DataFrame:
+    """List the paragraphs in which documents differ from their earlier versions."""
+    return locate_edits(document_fingerprints(spark, earlier_tables), document_fingerprints(spark, tables))
+
+
+def chat_transcripts(spark: SparkSession, tables: str) -> DataFrame:
+    """Format every conversation for training, from its turns' ``parts`` or else their ``text``."""
+    turns = read_table(spark, tables, "conversations")
+    return format_conversations(turns if "parts" in turns.columns else turns.withColumn("parts", text_parts("text")))
+
+
 JOBS = (
     benchmark_contamination,
     backoff_scores,
@@ -101,5 +124,9 @@ JOBS = (
     license_report,
     similar_document_groups,
     quality_predictions,
+    texts_without_repeats,
     repeated_passage_report,
+    document_fingerprints,
+    document_edits,
+    chat_transcripts,
 )

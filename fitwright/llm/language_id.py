@@ -59,7 +59,8 @@ _SMOOTHING = 0.01
 # No single word outweighs a switch, unless its script rules the language out.
 _WORST_SCORE, _RULED_OUT = -6.0, -1e4
 _SLICE_BYTES = 2 * 2**20
-_RESULT = "lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string, confidence: double>>"
+_SPAN = "struct<start: bigint, end: bigint, lang: string, confidence: double>"
+_RESULT = f"lang_pred string, score double, spans array<{_SPAN}>"
 
 
 class LanguageModel(NamedTuple):
@@ -136,7 +137,7 @@ def identify_languages(
 
 
 def viterbi(scores: np.ndarray, types: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
-    """The best language of every word of consecutive texts of ``counts`` words, where word i scores ``scores[types[i]]``.
+    """The best language of every word in consecutive texts of ``counts`` words. Word i scores ``scores[types[i]]``.
 
     All texts advance together, one word per step. They are taken longest first, so the unfinished ones are a prefix.
     """

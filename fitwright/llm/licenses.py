@@ -38,7 +38,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         return F.struct(F.size(words).cast("bigint").alias("n_words"), _matches(words, rules).alias("matches"))
 
     # Going through a generator makes Spark scan each text once, however often the results are used.
-    scanned = texts_of(docs).select("doc_id", F.inline(F.transform(F.array(F.array_remove(F.split(spaced, " "), "")), scan)))
+    once = F.inline(F.transform(F.array(F.array_remove(F.split(spaced, " "), "")), scan))
+    scanned = texts_of(docs).select("doc_id", once)
     return scanned.withColumn("detections", _resolve(F.col("matches"))).selectExpr(
         "*",
         "array_sort(array_distinct(detections.label)) AS labels",

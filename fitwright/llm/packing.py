@@ -67,7 +67,7 @@ def batch_by_length(
     bucket = F.size(F.filter(padded_lengths, lambda length: length < F.col("n_tokens")))
     lanes = max(shuffle_width(sizes.sparkSession), int(members.max(initial=0)) // _SEQUENCES_PER_LANE)
     ranked = _rank_in_bucket(sequences.withColumn("bucket", bucket), lanes)
-    placed = ranked.withColumns({"padded": padded_lengths[F.col("bucket")], "first_batch": first_batches[F.col("bucket")]})
+    placed = ranked.withColumns({"padded": padded_lengths[ranked.bucket], "first_batch": first_batches[ranked.bucket]})
     return placed.selectExpr(
         *sequences.columns,
         "int(padded) AS padded_length",
@@ -77,7 +77,7 @@ def batch_by_length(
 
 
 def _rank_in_bucket(sequences: DataFrame, lanes: int) -> DataFrame:
-    """Number each bucket's sequences in hash order. Hash ranges are sorted apart and shifted by the sizes before them."""
+    """Number each bucket's sequences in hash order. Hash ranges are sorted apart and shifted by the sizes before."""
     drawn = sequences.withColumn("draw", F.xxhash64("doc_id", "first_token", "n_tokens"))
     drawn = drawn.withColumn("lane", F.shiftright("draw", 64 - lanes.bit_length()))
     earlier = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")

@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep: Sequence[str] = ())
     suspects = texts.join(by_symbol, ROW_KEY, "left").mapInArrow(
         partial(_fingerprint_suspects, window=window), f"fingerprint bigint, second_fingerprint int, {_STRETCH}"
     )
-    by_fingerprint = _unique_stretches(suspects, "fingerprint", "second_fingerprint").withColumnRenamed("unique", "more")
+    by_fingerprint = _unique_stretches(suspects, "fingerprint", "second_fingerprint").toDF(*ROW_KEY, "more")
 
     judged = docs.join(by_symbol, ROW_KEY, "left").join(by_fingerprint, ROW_KEY, "left")
     judged = judged.select("carried", "text", F.flatten(F.array_compact(F.array("unique", "more"))).alias("unique"))

@@ -45,7 +45,8 @@ def _encoder(content: bytes) -> Callable[[str], list[int]]:
     def in_parts(word: str) -> list[int]:
         if len(word) <= LONGEST_STRETCH:
             return encode(word)
-        return [token for at in range(0, len(word), LONGEST_STRETCH) for token in encode(word[at : at + LONGEST_STRETCH])]
+        parts = (word[at : at + LONGEST_STRETCH] for at in range(0, len(word), LONGEST_STRETCH))
+        return list(chain.from_iterable(map(encode, parts)))
 
     return in_parts
 
@@ -84,4 +85,5 @@ def _tokenize(docs: DataFrame, vocabulary: str | None, with_ids: bool) -> DataFr
                 result["tokens"] = lists(result["n_tokens"], ids[ranges(offsets_of(sizes)[words], sizes[words])])
             yield pa.record_batch(result)
 
-    return texts_of(docs).mapInArrow(encode_batches, "doc_id bigint, n_tokens bigint" + ", tokens array<int>" * with_ids)
+    schema = "doc_id bigint, n_tokens bigint"
+    return texts_of(docs).mapInArrow(encode_batches, f"{schema}, tokens array<int>" if with_ids else schema)

@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +5,7 @@ import pytest
 @pytest.fixture(scope="session")
 def corpus(request) -> str:
     """A folder with the sample corpus tables."""
-    return request.config.getoption("--tables", None) or str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return request.config.getoption("--tables", None) or str(request.getfixturevalue("samples"))
 
 
 @pytest.fixture(scope="session")

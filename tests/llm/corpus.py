@@ -27,7 +27,8 @@ CLASHING = ["count", "node", "root", "size", "digest", "bundle", "row", "row_id"
 
 def table(spark, rows, schema="doc_id bigint, text string"):
     """The rows in three partitions, with extra columns that are named like those that operators use inside."""
-    return local_table(spark, rows, schema).repartition(3).selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+    extras = (f"'extra' AS `{name}`" for name in CLASHING)
+    return local_table(spark, rows, schema).repartition(3).selectExpr("*", *extras)
 
 
 def vocabulary(letters: str, size: int) -> list[str]:

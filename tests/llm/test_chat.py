@@ -31,7 +31,8 @@ def test_attachments_become_ordered_placeholders(spark):
         {"type": "video", "uri": "e.mp4", "seconds": 3.0},
     ]
     visitor = VISITOR | {"video": lambda part: placeholder("video", part["uri"], part["seconds"] * 100)}
-    result = format_conversations(table(spark, [(1, 1, "assistant", said("A cat.")), (1, 0, "user", asked)], TURNS), visitor=visitor)
+    turns = table(spark, [(1, 1, "assistant", said("A cat.")), (1, 0, "user", asked)], TURNS)
+    result = format_conversations(turns, visitor=visitor)
     [row] = read_back(result)
     assert row.formatted == (
         "<|im_start|>user<|im_sep|>Qué es?<|image|><|audio|><|document|><|audio|><|attachment|><|video|><|im_end|>\n"
@@ -39,7 +40,8 @@ def test_attachments_become_ordered_placeholders(spark):
     )
     expanded = [("a.png", 8), ("b.wav", 38), ("c.pdf", 512), (None, 1), ("d", 1), ("e.mp4", 300)]
     assert [(found.uri, found.n_tokens) for found in row.attachments] == expanded
-    assert all(row.formatted.encode().startswith(f"<|{found.type}|>".encode(), found.start) for found in row.attachments)
+    for found in row.attachments:
+        assert row.formatted.encode().startswith(f"<|{found.type}|>".encode(), found.start)
     assert (row.n_turns, row.trained, row.n_tokens) == (2, "A cat.", 860 + 2 * 5 + 2 + 2)
     assert not re.search("Python|Arrow", plan_of(result))
 
@@ -54,7 +56,8 @@ def test_hostile_texts_survive_the_round_trip(spark):
         return "assistant" if number % 2 else noise(conv, number), [noise(conv, number, part) for part in range(3)]
 
     conversations = {conv: [turn(conv, number) for number in range(4)] for conv in range(150)}
-    rows = [(conv, at, role, said(*texts)) for conv, turns in conversations.items() for at, (role, texts) in enumerate(turns)]
+    numbered = ((conv, at, *spoken) for conv, turns in conversations.items() for at, spoken in enumerate(turns))
+    rows = [(conv, at, role, said(*texts)) for conv, at, role, texts in numbered]
     for row in read_back(format_conversations(table(spark, rows, TURNS))):
         turns = [(role, "".join(texts)) for role, texts in conversations.pop(row.conv_id)]
         assert row.turns == turns and row.attachments == [] and row.formatted.count("<|") == 3 * len(turns)
@@ -64,9 +67,11 @@ def test_hostile_texts_survive_the_round_trip(spark):
 
 def test_odd_rows_and_segments(spark):
     long = "word " * 300_000
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None), (1, 2, "assistant", long)]
-    rows += [(1, 3, "assistant", ""), (1, None, "assistant", "late"), (None, 0, "user", "nobody's")]
-    turns = table(spark, rows, "conv_id bigint, turn bigint, role string, text string").withColumn("parts", text_parts("text"))
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows += [(1, 2, "assistant", long), (1, 3, "assistant", ""), (1, None, "assistant", "late")]
+    rows += [(None, 0, "user", "nobody's")]
+    turns = table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    turns = turns.withColumn("parts", text_parts("text"))
     found = read_back(format_conversations(turns.withColumn("segment", F.lit("extra")), turns_per_segment=2))
     assert {(row.conv_id, row.segment): (row.turns, row.trained) for row in found} == {
         (1, 0): ([("user", "a"), ("user", "a"), ("user", "b"), ("", "")], ""),

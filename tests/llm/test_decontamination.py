@@ -33,8 +33,9 @@ def test_copies_and_edits_are_found_even_with_an_overfull_sieve(spark, monkeypat
     monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", sieve_bits)
     item, other = prose("item", 40), prose("other", 30)
     reworded = [word if at % 4 else "instead" for at, word in enumerate(item, 1)]
-    # Made-up leaks: whole, reworded, with words added and lost, in other case and punctuation, a long part, a short part.
-    leaks = [item, reworded, item[:10] + ["well", "now"] + item[12:], [f"“{word.upper()}”," for word in item], item[:14], item[:5]]
+    shouted = [f"“{word.upper()}”," for word in item]
+    # Made-up leaks: whole, reworded, with words added and lost, shouted, a long part and a short part.
+    leaks = [item, reworded, item[:10] + ["well", "now"] + item[12:], shouted, item[:14], item[:5]]
     rows = [(at, " ".join(prose(at, 100) + leak + prose(-at, 50))) for at, leak in enumerate(leaks, 1)]
     rows += [(7, " ".join(prose(7, 60_000) + other)), (8, " ".join(prose(8, 500))), rows[0], (None, " ".join(item))]
     rows += [(9, "前文，光合作用发生在叶绿体中。后文")]
@@ -72,7 +73,8 @@ def test_the_job_finds_every_verbatim_item_and_little_else(spark, corpus, docume
     def spaced(text):
         return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
 
-    items = [(item["item_id"], spaced(item["text"])) for item in pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()]
+    benchmark = pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()
+    items = [(item["item_id"], spaced(item["text"])) for item in benchmark]
     texts = [(doc["doc_id"], spaced(doc["text"])) for doc in documents]
     verbatim = {(doc_id, item_id) for doc_id, text in texts for item_id, item in items if item.strip() and item in text}
     found = benchmark_contamination(spark, corpus).collect()

@@ -24,7 +24,8 @@ def test_the_root_hashes_sections_that_hash_paragraphs(spark):
 
 def test_roots_are_equal_exactly_if_texts_are(spark):
     long = ".\n".join(prose("long", 50_000))
-    texts = [text for _, text in ODD_ROWS] + ["\n", "\n\n", "a\nb", "a\n\nb", "b\na", "ab", "a\r\n\r\nb", long, long + "!"]
+    texts = ["\n", "\n\n", "a\nb", "a\n\nb", "b\na", "ab", "a\r\n\r\nb", long, long + "!"]
+    texts += [text for _, text in ODD_ROWS]
     found = fingerprint_documents(table(spark, list(enumerate(texts)))).select("doc_id", "fingerprint").collect()
     pairs = {(texts[doc_id] or "", fingerprint) for doc_id, fingerprint in found}
     assert len(pairs) == len({text or "" for text in texts}) == len({fingerprint for _, fingerprint in found})
@@ -32,7 +33,8 @@ def test_roots_are_equal_exactly_if_texts_are(spark):
 
 
 def test_likeness_is_the_share_in_common_sentences(spark):
-    pairs = [(None, ""), (TEXT, TEXT), ("a", ""), ("\n", ""), ("One. Two. Six.", "One. Two. Ten."), ("One. Two.", "Six.\nTwo.")]
+    pairs = [(None, ""), (TEXT, TEXT), ("a", ""), ("\n", "")]
+    pairs += [("One. Two. Six.", "One. Two. Ten."), ("One. Two.", "Six.\nTwo.")]
     rows = local_table(spark, pairs, "a string, b string").select(likeness(merkle_tree("a"), merkle_tree("b")))
     assert [share for (share,) in rows.collect()] == pytest.approx([1, 1, 0, 0, 2 / 3, 1 / 2])
 

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_ROWS, prose, table, vocabulary
 
 EXAMPLES = "lang string, text string"
 # Made-up languages: two in Latin letters and one in Cyrillic.
-LANGUAGES = {"aa": vocabulary("aeiklmnpst", 300), "bb": vocabulary("eouüchrstwz", 300), "cc": vocabulary("абвгдежзик", 300)}
+LETTERS = {"aa": "aeiklmnpst", "bb": "eouüchrstwz", "cc": "абвгдежзик"}
+LANGUAGES = {lang: vocabulary(letters, 300) for lang, letters in LETTERS.items()}
 
 
 def speak(lang, seed, n_words) -> str:
@@ -23,7 +24,8 @@ def speak(lang, seed, n_words) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [(lang, speak(lang, seed, 200)) for lang in LANGUAGES for seed in range(10)]
-    return fit_language_model(table(spark, [*examples, ("bb", ""), ("bb", "42"), ("cc", None), (None, "unlabelled")], EXAMPLES))
+    examples += [("bb", ""), ("bb", "42"), ("cc", None), (None, "unlabelled")]
+    return fit_language_model(table(spark, examples, EXAMPLES))
 
 
 @settings(deadline=None)
@@ -35,14 +37,17 @@ def test_viterbi_finds_the_best_of_all_paths(counts, penalty, seed):
     def worth(words, path):
         return scores[words, path].sum() - penalty * np.count_nonzero(np.diff(path))
 
-    for words, path in zip(*(np.split(values, counts.cumsum()) for values in (types, viterbi(scores, types, counts, penalty)))):
-        assert worth(words, path) == max(worth(words, np.array(other, int)) for other in product(range(3), repeat=len(words)))
+    labels = viterbi(scores, types, counts, penalty)
+    for words, path in zip(np.split(types, counts.cumsum()), np.split(labels, counts.cumsum())):
+        all_paths = product(range(3), repeat=len(words))
+        assert worth(words, path) == max(worth(words, np.array(other, int)) for other in all_paths)
 
 
 def test_spans_of_a_mixed_text(spark, model):
     parts = [speak("aa", 1, 30), speak("bb", 2, 90).upper(), speak("cc", 3, 1)]
     stray = f"{speak('aa', 4, 20)} {speak('bb', 5, 1)} {speak('aa', 6, 20)}"
-    mixed, plain = sorted(identify_languages(table(spark, [(1, text := "😀 " + " — ".join(parts)), (2, stray)]), model).collect())
+    text = "😀 " + " — ".join(parts)
+    mixed, plain = sorted(identify_languages(table(spark, [(1, text), (2, stray)]), model).collect())
     assert [(span.lang, text[span.start : span.end]) for span in mixed.spans] == list(zip(LANGUAGES, parts))
     assert (mixed.lang_pred, mixed.score) == ("bb", pytest.approx(0.75, abs=0.05))
     assert [span.lang for span in plain.spans] == ["aa"]

@@ -16,7 +16,7 @@ NOTICES = {
     "Released under the MIT License.": ["mit"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
     "Licensed under the Apache License, Version 2.0; see http://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0"],
-    "the GNU Lesser General Public\n * License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
+    "Lesser General Public\n * License as published by the Free Software Foundation; either version 2.1": ["lgpl-2.1"],
     "GNU Affero General Public License": ["agpl"],
     "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
     "Creative Commons Attribution-NonCommercial-NoDerivatives": ["cc-by-nc-nd"],
@@ -79,7 +79,8 @@ def test_the_job_counts_every_plain_mention(spark, corpus, documents):
     found = {row.doc_id: row for row in license_report(spark, corpus).collect()}
     for doc in documents:
         words, row = tuple(words_of(doc["text"])), found[doc["doc_id"]]
-        places = {at: label for phrase, label in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
-        labels = sorted(set(places.values()))
-        assert row[1:6] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(labels))
+        places = [(at, phrase) for phrase in phrases for at in range(len(words))]
+        places = {at: phrases[phrase] for at, phrase in places if words[at : at + len(phrase)] == phrase}
+        labels, first, last = sorted(set(places.values())), min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)

@@ -53,7 +53,8 @@ def assert_well_formed(plan, batch_tokens):
 
 
 def test_every_token_is_placed_once_whatever_the_partitioning(spark):
-    rows = [(at, 7 if at % 3 else at % 150) for at in range(2000)] + [(5, 7), (5, 9), (None, 3), (-1, None), (-2, -4), (-3, 10_000)]
+    rows = [(at, 7 if at % 3 else at % 150) for at in range(2000)]
+    rows += [(5, 7), (5, 9), (None, 3), (-1, None), (-2, -4), (-3, 10_000)]
     plan, again = (batch_by_length(table(spark, rows, SIZES).repartition(n), 64, 4, 500).collect() for n in (1, 5))
     expected = [(doc_id, at, min(64, size - at)) for doc_id, size in rows for at in range(0, size or 0, 64)]
     assert in_order(row[:3] for row in plan) == in_order(expected)

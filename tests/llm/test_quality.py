@@ -27,7 +27,8 @@ def test_trees_learn_an_interaction_and_flat_arrays_equal_a_walk():
 
 
 def test_statistics_worked_by_hand(spark):
-    found = {row.doc_id: row.asDict() for row in document_statistics(table(spark, [(1, "GO GO GO GO\n#1.\n#1."), *ODD_ROWS])).collect()}
+    statistics = document_statistics(table(spark, [(1, "GO GO GO GO\n#1.\n#1."), *ODD_ROWS]))
+    found = {row.doc_id: row.asDict() for row in statistics.collect()}
     expected = dict.fromkeys(STATISTICS, 0) | {
         "n_words": 6,
         "word_bytes": 14 / 6,
@@ -60,8 +61,9 @@ def test_a_bounded_sample_with_odd_labels_separates_prose_from_junk(spark, monke
 
     monkeypatch.setattr(quality, "fit_boosted_trees", recording)
     # Every other text is deliberately corrupted.
-    rows = [(at, (" " if at % 2 else "$$$ ").join(prose(at, 50))) for at in range(600)] + [(601, " ".join(prose(1, 200_000)))]
-    labels = [(at, at % 2) for at in range(500)] + [(0, 0), (1, None), (2, 7), (None, 1), (9006, 0), (9006, 1), (-99, 1)]
+    rows = [(at, (" " if at % 2 else "$$$ ").join(prose(at, 50 if at <= 600 else 200_000))) for at in range(602)]
+    labels = [(at, at % 2) for at in range(500)]
+    labels += [(0, 0), (1, None), (2, 7), (None, 1), (9006, 0), (9006, 1), (-99, 1)]
     statistics = document_statistics(table(spark, rows + ODD_ROWS))
     scored = score_quality(statistics, fit_quality_model(statistics, table(spark, labels, LABELS), 100)).collect()
     assert sample_sizes == [100] and len(scored) == len(rows + ODD_ROWS)

@@ -17,7 +17,8 @@ def test_words_and_their_keys_agree_with_a_plain_split(texts, skipped):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_chunks():
-    spelled = ["x" * at + "y" + "x" * (40 - at) for at in range(41)] + ["0" * 8 + "1" * 8 + "2" * 8, "0" * 8 + "2" * 8 + "1" * 8]
+    spelled = ["x" * at + "y" + "x" * (40 - at) for at in range(41)]
+    spelled += ["0" * 8 + "1" * 8 + "2" * 8, "0" * 8 + "2" * 8 + "1" * 8]
     assert len(set(split_words(pa.array(spelled)).keys())) == len(spelled)
 
 
