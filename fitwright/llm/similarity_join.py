@@ -1,10 +1,16 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, and the groups that it forms.
 
-Candidates are the texts that share a PartEnum signature. A large group of near copies is not compared pair by pair:
-every bucket is first compared with one pivot, and after that only members of different groups meet, a growing number
-of pivots at a time, until no bucket could still join two groups.
+Candidates are the texts that share a PartEnum signature, but a large group of near copies is not compared pair by pair.
+
+1. Every bucket is compared with one pivot, which finds most groups.
+2. Crowded buckets that still hold several groups are split by how their members deviate from the crowd's consensus.
+3. Members of different groups meet, a growing number of pivots at a time, until no bucket could join two groups.
+
+Each member of a bucket has a ``demand`` and an ``allowance``, and two need only be compared there if neither demands
+more than the other allows. At first these are a set's size and the largest size that a partner of it can have.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -21,10 +27,15 @@ from fitwright.llm.components import connected_components
 from fitwright.llm.frames import materialize, numbered, texts_of
 from fitwright.llm.tallies import bundle_documents, count_table, join_counts, map_with_counts, tally
 from fitwright.llm.words import lists, ngram_keys, owners_of, ranges, slices, split_words
+from fitwright.operators.ranking import first_per_group
+
+# None of these affects the result.
+_CROWD = 16
+_CONSENSUS_VOTERS = 15
+_PIVOT_GROWTH = 64
 
-_PIVOT_GROWTH = 32
 _PROFILES = (
-    "digest binary, first_id bigint, copies bigint, size bigint, private bigint, size_limit bigint,"
+    "digest binary, first_id bigint, copies bigint, size bigint, private bigint, allowance bigint,"
     " signatures array<bigint>, text string"
 )
 
@@ -81,6 +92,11 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ngram_keys(padded, width)[ranges(first, counts)], owners_of(counts)
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> list[set[int]]:
+    keys, owners = _shingles(texts, width)
+    return [set(own.tolist()) for own in np.split(keys.view(np.int64), np.searchsorted(owners, range(1, len(texts))))]
+
+
 def _profile_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One stored row per distinct text, numbered by ``node``. Only those that can have a partner carry signatures."""
     texts = docs.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -108,7 +124,7 @@ def _profile(texts: pa.RecordBatch, counts: list[np.ndarray], width: int, thresh
             **{name: texts[name] for name in ("digest", "first_id", "copies")},
             "size": sizes,
             "private": sizes - shareable,
-            "size_limit": shareable * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes,
+            "allowance": shareable * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes,
             "signatures": lists(n_signatures, values),
             "text": pc.if_else(hopeful, texts["text"], None).cast(pa.string()),
         }
@@ -121,20 +137,29 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _link(candidates: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Compare candidates until their groups are certain. Returns the links found and each linked node's root."""
-    compare = partial(_compare, texts=candidates.select("node", "text"), width=width, threshold=threshold)
-    compared = compare(_first_pairs(candidates))
+    texts = candidates.select("node", "text")
+    compared = _compare(_first_pairs(candidates), texts, width, threshold)
     roots = connected_components(compared.where("linked").select("node", "pivot"))
-    members, quota = candidates.select("node", "size", "size_limit", "signatures"), 1.0
+
+    nodes = _with_roots(candidates.selectExpr("node", "size AS demand", "allowance", "signatures"), roots)
+    undecided = _undecided(_in_buckets(nodes))
+    is_crowded = F.col("members") > _CROWD
+    if not undecided.where(is_crowded).isEmpty():
+        finer = _by_deviation(undecided.where(is_crowded), texts, width, threshold)
+        undecided = undecided.where(~is_crowded).unionByName(_undecided(finer))
+
+    quota = 1.0
     while True:
         quota *= _PIVOT_GROWTH
-        undecided = _undecided(_with_roots(members, roots), quota)
-        fresh = compare(_pivot_pairs(undecided).join(compared, ["node", "pivot"], "left_anti"))
+        marked = _with_pivots(undecided, quota)
+        fresh = _compare(_pivot_pairs(marked), texts, width, threshold)
         compared = compared.union(fresh)
         if not (found := fresh.where("linked").select("node", "pivot")).isEmpty():
             roots = connected_components(roots.union(found))
-        if undecided.where("is_outsider AND NOT is_pivot").isEmpty():
+        if marked.where("root != largest_group AND NOT is_pivot").isEmpty():
             return compared.where("linked"), roots
-        members = undecided.where("NOT is_pivot").selectExpr("node", "size", "size_limit", "array(signature) signatures")
+        left = marked.where("NOT is_pivot").select("node", "demand", "allowance", "signature")
+        undecided = _undecided(_with_roots(left, roots))
 
 
 def _in_buckets(nodes: DataFrame) -> DataFrame:
@@ -144,60 +169,98 @@ def _in_buckets(nodes: DataFrame) -> DataFrame:
 def _first_pairs(candidates: DataFrame) -> DataFrame:
     """Pair each member of a bucket with the one that has least of its own, which the others are likeliest copies of."""
     oddness = F.expr("shiftleft(1000 * private div size, 48) + shiftrightunsigned(xxhash64(digest), 16)")
-    members = _in_buckets(candidates.select("node", "size_limit", "size", oddness.alias("oddness"), "signatures"))
+    members = _in_buckets(candidates.select("node", "allowance", "size", oddness.alias("oddness"), "signatures"))
     pivots = members.groupBy("signature").agg(
         F.min_by("node", "oddness").alias("pivot"),
         F.min_by("size", "oddness").alias("pivot_size"),
         F.count("*").alias("members"),
     )
     paired = members.join(materialize(pivots.where("members > 1").drop("members")), "signature")
-    return paired.where("node != pivot AND pivot_size <= size_limit").select("node", "pivot").distinct()
-
+    return paired.where("node != pivot AND pivot_size <= allowance").select("node", "pivot").distinct()
 
-def _undecided(nodes: DataFrame, quota: float) -> DataFrame:
-    """The members of the buckets that hold several groups.
 
-    Any link between two of these groups has an end outside the bucket's largest group. About ``quota`` of those
-    outsiders per bucket, or all if there are fewer, are marked as pivots.
-    """
-    members = _in_buckets(nodes)
-    # The smaller text of a link can take a partner of its own size, and the larger one can take the smaller.
+def _undecided(members: DataFrame) -> DataFrame:
+    """Those members of the buckets with several groups that can have a partner there, with facts about the bucket."""
+    # Of two partners, the one that demands less allows as much as it demands.
     groups = members.groupBy("signature", "root").agg(
-        F.count("*").alias("members"), F.expr("min(if(size <= size_limit, size, NULL)) AS smallest")
+        F.count("*").alias("members"),
+        F.expr("min(if(demand <= allowance, demand, NULL)) AS least_demand"),
+        F.max("allowance").alias("most_allowed"),
     )
     buckets = groups.groupBy("signature").agg(
         F.max_by("root", "members").alias("largest_group"),
+        F.sum("members").alias("members"),
         F.expr("sum(members) - max(members) AS outsiders"),
-        F.min("smallest").alias("smallest"),
+        F.min("least_demand").alias("least_demand"),
+        F.max("most_allowed").alias("most_allowed"),
     )
-    mixed = members.join(materialize(buckets.where("outsiders > 0 AND smallest IS NOT NULL")), "signature")
-    is_outsider = F.col("root") != F.col("largest_group")
-    draw = F.shiftrightunsigned(F.xxhash64("node", F.lit(quota)), 11) / 2.0**53
-    flags = is_outsider.alias("is_outsider"), (is_outsider & (draw * F.col("outsiders") < quota)).alias("is_pivot")
-    return materialize(mixed.where("size_limit >= smallest").select(*members.columns, *flags))
+    mixed = members.join(materialize(buckets.where("outsiders > 0 AND least_demand IS NOT NULL")), "signature")
+    return materialize(mixed.where("allowance >= least_demand AND demand <= most_allowed"))
+
 
+def _by_deviation(crowded: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """New buckets for each crowd, which is all members of the buckets that have the same largest group.
 
-def _pivot_pairs(undecided: DataFrame) -> DataFrame:
-    """Pair each pivot with those members of its bucket that are in another group and of a fitting size."""
-    pivots = undecided.where("is_pivot").selectExpr(
-        "signature", "node AS pivot", "root AS pivot_root", "size AS pivot_size", "size_limit AS pivot_limit"
+    A member deviates by the shingles that either it or the crowd's consensus has, but not both. Two members differ in
+    exactly the deviations that they do not share, so those far from the consensus must share some to be linked. There
+    is a bucket per deviation, and a last one for pairs that need none. The first bucket that two members share bounds
+    how many they can, which makes their ``allowance`` there. This holds for any consensus; a good one only saves work.
+    """
+    crowds = materialize(crowded.select("largest_group", "node", "root").distinct().join(texts, "node"))
+    voters = first_per_group(crowds, ["largest_group"], [F.xxhash64("text")], _CONSENSUS_VOTERS, "seat")
+    scale, spare = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
+
+    def vote(group: pa.Table) -> pa.Table:
+        votes = Counter(key for own in _shingle_sets(group["text"].combine_chunks(), width) for key in own)
+        agreed = np.array([key for key, count in votes.items() if 2 * count > len(group)], np.int64)
+        return pa.table({"largest_group": group["largest_group"][:1], "consensus": lists([len(agreed)], agreed)})
+
+    def deviate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = _shingle_sets(batch["text"], width)
+            agreed = (set(keys.values.to_numpy().tolist()) for keys in batch["consensus"])
+            # Added shingles come first, as fewer members share one of those than lack the same one.
+            deviations = [[*sorted(own - common), *sorted(common - own), None] for own, common in zip(sets, agreed)]
+            counts, sizes = (np.fromiter(map(len, each), np.int64) for each in (deviations, sets))
+            owners = owners_of(counts)
+            demand, shareable = (scale * (counts - 1) - spare * sizes)[owners], counts[owners] - ranges(1, counts)
+            columns = {name: batch[name].take(owners) for name in ("largest_group", "node", "root")}
+            columns["deviation"] = pa.array((key for own in deviations for key in own), pa.int64())
+            yield pa.record_batch(columns | {"demand": demand, "allowance": 2 * scale * shareable - demand})
+
+    consensus = voters.groupBy("largest_group").applyInArrow(vote, "largest_group bigint, consensus array<bigint>")
+    members = crowds.join(materialize(consensus), "largest_group").mapInArrow(
+        deviate, "largest_group bigint, node bigint, root bigint, deviation bigint, demand bigint, allowance bigint"
     )
-    fitting = "root != pivot_root AND size <= pivot_limit AND pivot_size <= size_limit"
-    paired = undecided.join(pivots, "signature").where(fitting).where("NOT is_pivot OR pivot < node")
+    signature = F.xxhash64("largest_group", "deviation").alias("signature")
+    return materialize(members.select("node", "root", "demand", "allowance", signature))
+
+
+def _with_pivots(undecided: DataFrame, quota: float) -> DataFrame:
+    """Mark about ``quota`` members per bucket, or all if there are fewer, of those outside its largest group.
+
+    Any link between two groups of a bucket has an end among those.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("node", F.lit(quota)), 11) / 2.0**53
+    return undecided.withColumn("is_pivot", F.expr("root != largest_group") & (draw * F.col("outsiders") < quota))
+
+
+def _pivot_pairs(marked: DataFrame) -> DataFrame:
+    """Pair each pivot with the members of other groups in its bucket that could be its partners."""
+    facts = (f"{name} AS pivot_{name}" for name in ("root", "demand", "allowance"))
+    pivots = marked.where("is_pivot").selectExpr("signature", "node AS pivot", *facts)
+    fitting = "root != pivot_root AND demand <= pivot_allowance AND pivot_demand <= allowance"
+    paired = marked.join(pivots, "signature").where(fitting).where("NOT is_pivot OR pivot < node")
     return paired.select("node", "pivot").distinct()
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The exact similarity of each pair, and whether it is a link."""
 
-    def sets(column: pa.Array) -> Iterator[set[int]]:
-        keys, owners = _shingles(column, width)
-        return (set(own.tolist()) for own in np.split(keys, np.searchsorted(owners, np.arange(1, len(column)))))
-
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            overlaps = [(len(a & b), len(a) + len(b)) for a, b in zip(sets(batch["text"]), sets(batch["pivot_text"]))]
-            shared, both = np.array(overlaps).T
+            sides = (_shingle_sets(batch[side], width) for side in ("text", "pivot_text"))
+            shared, both = np.array([(len(a & b), len(a) + len(b)) for a, b in zip(*sides)]).T
             linked = shared * threshold.denominator >= (both - shared) * threshold.numerator
             yield pa.record_batch(
                 {"node": batch["node"], "pivot": batch["pivot"], "jaccard": shared / (both - shared), "linked": linked}

@@ -39,7 +39,8 @@ def plain_membership(rows, width, threshold) -> list[tuple]:
 
     groups = plain_groups(len(rows), ((i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if similar(a, b)))
     ids = ([rows[node][0] for node in group if rows[node][0] is not None] for group in groups)
-    return in_order((row[0], len(own), min(named, default=None), len(group)) for row, own, named, group in zip(rows, sets, ids, groups))
+    smallest = (min(named, default=None) for named in ids)
+    return in_order(zip((doc_id for doc_id, _ in rows), map(len, sets), smallest, map(len, groups)))
 
 
 @settings(max_examples=300, deadline=None)
@@ -52,7 +53,8 @@ def test_sets_right_at_the_threshold_share_a_signature(shared, threshold, seed):
     frequencies = np.concatenate([draw.integers(3, 9, shared), draw.integers(0, 3, differing)])
     cut = shared + draw.integers(0, differing + 1)
     members = np.concatenate([np.arange(cut), np.arange(shared), np.arange(cut, len(elements))])
-    values, counts = partenum.signatures(elements[members], frequencies[members], np.array([cut, len(members) - cut]), threshold)
+    sizes = np.array([cut, len(members) - cut])
+    values, counts = partenum.signatures(elements[members], frequencies[members], sizes, threshold)
     assert set(values[: counts[0]]) & set(values[counts[0] :])
 
 
@@ -63,8 +65,9 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert in_order(connected_components(local_table(spark, edges, "a bigint, b bigint")).collect()) == expected
 
 
-@pytest.mark.parametrize("width, threshold", [(5, 0.8), (1, 0.7)])
-def test_groups_equal_those_of_all_pairs(spark, small_bundles, monkeypatch, width, threshold):
+@pytest.mark.parametrize("width, threshold, crowd", [(5, 0.8, 1), (1, 0.7, 4), (2, 0.8, 1000)])
+def test_groups_equal_those_of_all_pairs(spark, small_bundles, monkeypatch, width, threshold, crowd):
+    monkeypatch.setattr(join, "_CROWD", crowd)
     monkeypatch.setattr(join, "_PIVOT_GROWTH", 6)
     texts = [edited(prose(size, size), copy, copy % 5) for size in (8, 30, 60, 110, 200) for copy in range(15)]
     texts += [prose("chain", 400)[start : start + 100] for start in range(0, 90, 9)]
@@ -80,6 +83,14 @@ def test_groups_equal_those_of_all_pairs(spark, small_bundles, monkeypatch, widt
         assert link.jaccard == len(a & b) / len(a | b) >= threshold
 
 
+def test_the_later_steps_find_every_link_that_the_first_pivots_miss(spark, monkeypatch):
+    first_pairs = join._first_pairs
+    monkeypatch.setattr(join, "_first_pairs", lambda candidates: first_pairs(candidates).where("node % 4 = 0"))
+    monkeypatch.setattr(join, "_CROWD", 1)
+    rows = [(at, " ".join(edited(prose("base", 60), at, at % 5)[at % 7 : 60 - at % 11])) for at in range(200)]
+    assert in_order(similarity_join(table(spark, rows), 3).membership.collect()) == plain_membership(rows, 3, 0.8)
+
+
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch, no_broadcast):
     compare, comparisons = join._compare, Counter()
 
@@ -90,8 +101,11 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch,
     monkeypatch.setattr(join, "_compare", counting)
     rows = [(at, " ".join(edited(prose("hot", 150), at, 1))) for at in range(600)]
     rows += [(600 + at, " ".join(prose("boilerplate", 100) + prose(at, 18))) for at in range(300)]
+    for at in range(100):
+        too_far = (word if (place + at) % 30 else f"edit{at}" for place, word in enumerate(prose("hot", 150)))
+        rows.append((900 + at, " ".join(too_far)))
     sizes = Counter(row.component_size for row in similarity_join(table(spark, rows)).membership.collect())
-    assert sizes == {600: 600, 1: 300}
+    assert sizes == {600: 600, 1: 400}
     assert comparisons["all"] < 10 * len(rows)
 
 
