@@ -10,22 +10,29 @@ from fitwright.workspace import write_interim
 # Together these tell any two different documents apart, even if their ids are equal or null.
 ROW_KEY = ["row_id", "row_hash"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing reads the shuffle files behind a stored table again, and together they would fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An executor holds each Arrow batch several times over, outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and let Spark free the shuffle files behind them straight away.
+    """Store rows in the shared folder, using little disk and memory on the way.
 
     Besides outliving executors, a stored table has no partitioning that a join must respect, so adaptive execution is
     free to split the hot keys of whatever is joined to it.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            conf.set(name, value)
         return write_interim(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:

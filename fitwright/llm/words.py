@@ -134,8 +134,9 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``text_bytes`` of ``text``, which bounds the arrays derived from it."""
+    """Cut batches evenly into slices of about ``text_bytes`` of ``text``, which bounds the arrays derived from it."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + text_bytes // ROWS_PER_SLICE + 1
-        for start, count in zip(*runs(offsets_of(sizes)[:-1] // text_bytes)):
+        offsets = offsets_of(sizes)
+        for start, count in zip(*runs(offsets[:-1] * round(offsets[-1] / text_bytes) // offsets[-1])):
             yield batch.slice(start, count)
