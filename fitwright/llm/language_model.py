@@ -10,12 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.frames import texts_of
-from fitwright.llm.tallies import Bundles, CountTable, bundle_documents, count_table, join_counts, map_with_counts, tally
+from fitwright.llm.tallies import (
+    Bundles,
+    CountTable,
+    bundle_documents,
+    count_table,
+    join_counts,
+    map_with_counts,
+    tally,
+)
 from fitwright.llm.words import ngram_keys, owners_of, split_words
 
 _SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unseen bigint, log10_score double"
@@ -30,7 +37,7 @@ class BackoffModel(NamedTuple):
 
 def fit_backoff_model(corpus: DataFrame, order: int = 3, min_count: int = 1) -> BackoffModel:
     """Count all n-grams of a corpus up to ``order``. Those of several words need ``min_count`` occurrences to stay."""
-    return _fit(bundle_documents(texts_of(corpus)), order, min_count)
+    return _fit(_lowered_bundles(corpus), order, min_count)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4) -> DataFrame:
@@ -44,7 +51,7 @@ def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4)
     ``log10_score`` (the sum over the words) and ``perplexity``. A null or empty text has score 0 and no perplexity.
     Repeated rows are scored one by one, and an empty table gives no rows.
     """
-    return _score(bundle_documents(texts_of(docs)), model, backoff, leave_one_out=False)
+    return _score(_lowered_bundles(docs), model, backoff, leave_one_out=False)
 
 
 def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
@@ -52,13 +59,17 @@ def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataF
 
     Its own n-grams are subtracted from the counts, as it would otherwise predict itself. Copies do predict each other.
     """
-    bundles = bundle_documents(texts_of(docs))
+    bundles = _lowered_bundles(docs)
     # An n-gram that occurs once is only ever looked up by the document that is being left out.
     return _score(bundles, _fit(bundles, order, min_count=2), backoff, leave_one_out=True)
 
 
+def _lowered_bundles(docs: DataFrame) -> Bundles:
+    return bundle_documents(texts_of(docs).withColumn("text", F.lower("text")))
+
+
 def _ngrams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.utf8_lower(texts))
+    words = split_words(texts)
     starts, owners = words.ngram_starts(width)
     return ngram_keys(words.keys(), width)[starts], owners
 
@@ -89,7 +100,7 @@ def _sum_scores(
     docs: pa.RecordBatch, counts: list[np.ndarray], corpus_words: int, penalty: float, leave_one_out: bool
 ) -> pa.Table:
     """Work upwards through the orders: a word keeps its score so far, less the penalty, unless this order knows it."""
-    words = split_words(pc.utf8_lower(docs["text"]))
+    words = split_words(docs["text"])
     keys, doc_of_word = words.keys(), owners_of(words.counts)
     context = np.maximum(corpus_words - leave_one_out * words.counts, 1)[doc_of_word]
     scores = -np.log10(context)

@@ -86,7 +86,8 @@ def _exploded(bundles: Bundles, explode: Explode, shards: int) -> DataFrame:
                 shard = ((keys >> 32) + 2**31) * shards >> 32
                 starts, sizes = runs(shard)
                 columns = {"shard": shard[starts].astype(np.int32), "keys": lists(sizes, keys)}
-                yield pa.record_batch(columns | {"counts": lists(sizes, counts), "bundle": pa.repeat(bundle, len(sizes))})
+                columns |= {"counts": lists(sizes, counts), "bundle": pa.repeat(bundle, len(sizes))}
+                yield pa.record_batch(columns)
 
     return bundles.rows.mapInArrow(rows, f"{_COUNT_ROWS}, bundle bigint")
 
@@ -97,9 +98,16 @@ def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby(pieces, lambda piece: piece["shard"][0].as_py())
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of hashes. Sorting them with their positions in the low bits does most of it far faster."""
+    low_bits = 2 ** len(keys).bit_length() - 1
+    rough = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    return rough[np.argsort(keys[rough], kind="stable")]
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(keys, kind="stable")
+    order = _stable_order(keys)
     starts, _ = runs(keys := keys[order])
     return keys[starts], np.add.reduceat(counts[order], starts)
 
@@ -120,9 +128,8 @@ def count_table(bundles: Bundles, explode: Explode, min_count: int = 1) -> Count
             keys, counts = _summed(parts)
             keys, counts = keys[counts >= min_count], counts[counts >= min_count]
             _, sizes = runs(np.arange(len(keys)) // keys_per_row)
-            yield pa.record_batch(
-                {"shard": np.full(len(sizes), shard, np.int32), "keys": lists(sizes, keys), "counts": lists(sizes, counts)}
-            )
+            columns = np.full(len(sizes), shard, np.int32), lists(sizes, keys), lists(sizes, counts)
+            yield pa.record_batch(list(columns), ["shard", "keys", "counts"])
 
     local = _exploded(bundles, explode, shards).drop("bundle").repartition("shard").sortWithinPartitions("shard")
     return CountTable(materialize(local.mapInArrow(add_up, _COUNT_ROWS)), shards)
@@ -173,7 +180,7 @@ def map_with_counts(
 
 def tally(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> Tally:
     """Spread the counts of a bundle's distinct keys over their occurrences."""
-    order = np.argsort(keys.view(np.int64), kind="stable")
+    order = _stable_order(keys.view(np.int64))
     keys, owners = keys[order], owners[order]
     starts, sizes = runs(keys, owners)
     result = Tally(np.empty(len(keys), np.int64), np.empty(len(keys), np.int64), np.zeros(len(keys), bool))
