@@ -1,11 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.workspace import write_interim
+from fitwright.sources.filesystem import hadoop_path
+from fitwright.workspace import interim_folder
 
 # Together these tell any two different documents apart, even if their ids are equal or null.
 ROW_KEY = ["row_id", "row_hash"]
@@ -18,26 +21,39 @@ _WHILE_STORING = {
 }
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, using little disk and memory on the way.
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared one, for tables that are needed only until the block ends."""
+    folder = interim_folder(spark)
+    try:
+        yield folder
+    finally:
+        filesystem, made_here = hadoop_path(spark, folder)
+        filesystem.delete(made_here, True)
+
+
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Store rows in the shared folder, until the application ends or for as long as a ``scratch_folder`` lasts.
 
     Besides outliving executors, a stored table has no partitioning that a join must respect, so adaptive execution is
     free to split the hot keys of whatever is joined to it.
     """
-    conf = rows.sparkSession.conf
+    spark, conf = rows.sparkSession, rows.sparkSession.conf
+    location = f"{scratch or interim_folder(spark)}/{uuid.uuid4().hex}"
     before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
             conf.set(name, value)
-        return write_interim(rows)
+        rows.write.parquet(location)
     finally:
         for name, value in before.items():
             conf.set(name, value)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
-def numbered(rows: DataFrame, name: str) -> DataFrame:
+def numbered(rows: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
     """Store rows with a unique number each. Once stored, the numbers are the same for every reader and retry."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), scratch)
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:

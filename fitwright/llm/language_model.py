@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.frames import texts_of
+from fitwright.llm.frames import scratch_folder, texts_of
 from fitwright.llm.tallies import (
     Bundles,
     CountTable,
@@ -60,8 +60,9 @@ def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataF
     Its own n-grams are subtracted from the counts, as it would otherwise predict itself. Copies do predict each other.
     """
     bundles = _lowered_bundles(docs)
-    # An n-gram that occurs once is only ever looked up by the document that is being left out.
-    return _score(bundles, _fit(bundles, order, min_count=2), backoff, leave_one_out=True)
+    with scratch_folder(docs.sparkSession) as scratch:
+        # An n-gram that occurs once is only ever looked up by the document that is being left out.
+        return _score(bundles, _fit(bundles, order, min_count=2, scratch=scratch), backoff, leave_one_out=True)
 
 
 def _lowered_bundles(docs: DataFrame) -> Bundles:
@@ -74,11 +75,11 @@ def _ngrams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ngram_keys(words.keys(), width)[starts], owners
 
 
-def _fit(bundles: Bundles, order: int, min_count: int) -> BackoffModel:
+def _fit(bundles: Bundles, order: int, min_count: int, scratch: str | None = None) -> BackoffModel:
     if order < 1:
         raise ValueError("order must be at least 1.")
     tables = tuple(
-        count_table(bundles, partial(_ngrams, width=width), min_count if width > 1 else 1)
+        count_table(bundles, partial(_ngrams, width=width), min_count if width > 1 else 1, scratch)
         for width in range(1, order + 1)
     )
     n_words = tables[0].rows.select(F.explode("counts").alias("count")).agg(F.sum("count")).first()[0]

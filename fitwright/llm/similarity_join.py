@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fitwright.llm import partenum
 from fitwright.llm.components import connected_components
-from fitwright.llm.frames import materialize, numbered, texts_of
+from fitwright.llm.frames import materialize, numbered, scratch_folder, texts_of
 from fitwright.llm.tallies import bundle_documents, count_table, join_counts, map_with_counts, tally
 from fitwright.llm.words import lists, ngram_keys, owners_of, ranges, slices, split_words
 from fitwright.operators.ranking import first_per_group
@@ -100,11 +100,11 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[set[int]]:
 def _profile_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One stored row per distinct text, numbered by ``node``. Only those that can have a partner carry signatures."""
     texts = docs.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    bundles = bundle_documents(texts.select("*", _digest()))
-    explode = partial(_shingles, width=width)
-    counts = join_counts(bundles, explode, count_table(bundles, explode, min_count=2))
-    profile = partial(_profile, width=width, threshold=threshold)
-    return numbered(map_with_counts(bundles, [counts], profile, _PROFILES), "node")
+    explode, profile = partial(_shingles, width=width), partial(_profile, width=width, threshold=threshold)
+    with scratch_folder(docs.sparkSession) as scratch:
+        bundles = bundle_documents(texts.select("*", _digest()), scratch)
+        counts = join_counts(bundles, explode, count_table(bundles, explode, min_count=2, scratch=scratch), scratch)
+        return numbered(map_with_counts(bundles, [counts], profile, _PROFILES), "node")
 
 
 def _profile(texts: pa.RecordBatch, counts: list[np.ndarray], width: int, threshold: Fraction) -> pa.Table:

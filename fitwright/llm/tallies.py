@@ -52,7 +52,7 @@ class Tally(NamedTuple):
     is_first: np.ndarray  # whether this is its first occurrence there
 
 
-def bundle_documents(docs: DataFrame) -> Bundles:
+def bundle_documents(docs: DataFrame, scratch: str | None = None) -> Bundles:
     """Store a table with a ``text`` column in bundles, so that every later pass and retry sees the same ones."""
     bundle_bytes = BUNDLE_BYTES
 
@@ -64,7 +64,7 @@ def bundle_documents(docs: DataFrame) -> Bundles:
                 stream.write_batch(batch)
             yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()], "n_bytes": [batch.nbytes]})
 
-    stored = numbered(docs.mapInArrow(pack, "documents binary, n_bytes bigint"), "bundle")
+    stored = numbered(docs.mapInArrow(pack, "documents binary, n_bytes bigint"), "bundle", scratch)
     return Bundles(stored.select("bundle", "documents"), stored.agg(F.sum("n_bytes")).first()[0] or 0)
 
 
@@ -112,7 +112,7 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
-def count_table(bundles: Bundles, explode: Explode, min_count: int = 1) -> CountTable:
+def count_table(bundles: Bundles, explode: Explode, min_count: int = 1, scratch: str | None = None) -> CountTable:
     """Count every n-gram of all bundles, and store those seen at least ``min_count`` times."""
     shards = max(shuffle_width(bundles.rows.sparkSession), bundles.n_bytes // TEXT_BYTES_PER_SHARD)
     keys_per_row = KEYS_PER_ROW
@@ -132,10 +132,10 @@ def count_table(bundles: Bundles, explode: Explode, min_count: int = 1) -> Count
             yield pa.record_batch(list(columns), ["shard", "keys", "counts"])
 
     local = _exploded(bundles, explode, shards).drop("bundle").repartition("shard").sortWithinPartitions("shard")
-    return CountTable(materialize(local.mapInArrow(add_up, _COUNT_ROWS)), shards)
+    return CountTable(materialize(local.mapInArrow(add_up, _COUNT_ROWS), scratch), shards)
 
 
-def join_counts(bundles: Bundles, explode: Explode, table: CountTable) -> DataFrame:
+def join_counts(bundles: Bundles, explode: Explode, table: CountTable, scratch: str | None = None) -> DataFrame:
     """Left-join the n-grams of all bundles to a count table, shard by shard. ``map_with_counts`` takes the result."""
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,7 @@ def join_counts(bundles: Bundles, explode: Explode, table: CountTable) -> DataFr
     asked = _exploded(bundles, explode, table.shards).drop("counts")
     both = table.rows.unionByName(asked, allowMissingColumns=True).repartition("shard")
     ordered = both.sortWithinPartitions("shard", F.col("bundle").asc_nulls_first(), F.col("keys")[0])
-    return materialize(ordered.mapInArrow(probe, "bundle bigint, shard int, counts array<bigint>"))
+    return materialize(ordered.mapInArrow(probe, "bundle bigint, shard int, counts array<bigint>"), scratch)
 
 
 def map_with_counts(
