@@ -1,9 +1,9 @@
 """Binary logistic regression, by a fixed number of descent steps or to convergence.
 
 Ten thousand descent steps must not be ten thousand passes over the data, so they run on a summary, which is made in
-the same way at every size. Rows are reduced to *cells*, the distinct feature vectors with their row and positive
-counts. Feature space is cut into boxes, and a box with more cells than Chebyshev nodes has them spread over those
-nodes. The summary is thus bounded by the features' ranges, not by the rows. Boxes are narrow enough that no feature
+the same way at every size. Feature space is cut into boxes, and a box with more rows than Chebyshev nodes has them
+spread over those nodes. The summary's *cells* are the nodes and the remaining feature vectors, with their row and
+positive counts, so it is bounded by the features' ranges and not by the rows. Boxes are narrow enough that no feature
 moves the score by more than 1 within one, which keeps every mean gradient within about 1e-11 of the exact one.
 """
 
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import is_finite, sigmoid, sql_double
 from fitwright.operators.blocks import Blocks, map_small_groups, matrix
-from fitwright.operators.joins import balanced_join, sized
+from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.pca import merge_scatters, scatter_of_block
 from fitwright.parallelism import task_count
-from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table
+from fitwright.workspace import checkpoint_and_measure, local_table
 
 log = logging.getLogger(__name__)
 
@@ -101,13 +101,12 @@ def _descend(rows: DataFrame, groups: list[str], features: list[str], label: str
     if steps < 1:
         raise ValueError("A descent takes at least one step.")
     usable = rows.where(is_finite(*features) & F.col(label).isin(0, 1))
-    distinct = usable.groupBy(*groups, *(F.col(feature).cast("double").alias(feature) for feature in features))
-    counts = "double(count(*)) AS _rows", f"double(sum(`{label}`)) AS _positives", "false AS _condensed"
-    cells = checkpoint(distinct.agg(*map(F.expr, counts)))
+    values = (F.col(feature).cast("double").alias(feature) for feature in features)
+    usable = usable.select(*groups, *values, F.col(label).cast("double").alias("_label"))
     sides = np.full(len(features), _FIRST_SIDE)
     largest = F.array(*(F.expr(f"coalesce(max(peaks[{at}]), 0D)") for at in range(len(features))))
     while True:
-        fits = _descend_summary(_summarise(cells, groups, features, sides), groups, features, rate, steps)
+        fits = _descend_summary(_summarise(usable, groups, features, sides), groups, features, rate, steps)
         fits, figures = checkpoint_and_measure(fits, peaks=largest)
         swings = sides * figures["peaks"]
         if not (swings > 1).any():
@@ -115,29 +114,28 @@ def _descend(rows: DataFrame, groups: list[str], features: list[str], label: str
         sides = sides / np.where(swings > 1, 2 * swings, 1)
 
 
-def _summarise(cells: DataFrame, groups: list[str], features: list[str], sides: np.ndarray) -> DataFrame:
-    """Replace the cells of each crowded box by its nodes. A feature that is constant in a box needs no nodes there."""
+def _summarise(rows: DataFrame, groups: list[str], features: list[str], sides: np.ndarray) -> Sized:
+    """Add the rows up into cells. A feature that is constant in a crowded box needs no nodes there."""
     corners = [f"_corner{at}" for at in range(len(features))]
-    # So far out that doubles could not tell nodes apart, a cell is in no box.
-    scaled = (F.try_divide(feature, F.lit(side)) for feature, side in zip(features, sides))
-    boxed = cells.withColumns({name: F.when(F.abs(at) < 1e9, F.floor(at)) for name, at in zip(corners, scaled)})
-    box = [*groups, *corners]
+    # So far out that doubles could not tell nodes apart, a row is in no box.
+    scaled = [F.try_divide(feature, F.lit(side)) for feature, side in zip(features, sides)]
+    boxed = rows.withColumns({name: F.when(F.abs(at) < 1e9, F.floor(at)) for name, at in zip(corners, scaled)})
     varies = F.array(*(F.min(feature) < F.max(feature) for feature in features)).alias("_varies")
-    boxes = boxed.dropna(subset=corners).groupBy(*box).agg(F.count("*").alias("_cells"), varies)
-    crowded = sized(boxes.where(f"_cells > pow({len(_NODES)}, size(array_remove(_varies, false)))").drop("_cells"))
-    if not crowded.rows:
-        return cells
+    boxes = boxed.dropna(subset=corners).groupBy(*groups, *corners).agg(F.count("*").alias("_size"), varies)
+    crowded = boxes.where(f"_size > pow({len(_NODES)}, size(array_remove(_varies, false)))")
+    crowded = crowded.where("array_contains(_varies, true)").drop("_size")
 
-    nodes = balanced_join(boxed, crowded, box)
+    spread = balanced_join(boxed, crowded, [*groups, *corners], "left").withColumn("_weight", F.lit(1.0))
     for at, (feature, corner, side) in enumerate(zip(features, corners, sides)):
         stays = f"array(struct(`{feature}` AS _position, 1D AS _share))"
-        spread = nodes.withColumn("_offset", 2 * (F.col(feature) / side - F.col(corner)) - 1).selectExpr(
-            "*", f"inline(if(_varies[{at}], {_node_shares(corner, side)}, {stays}))"
+        spread = (
+            spread.withColumn("_offset", 2 * (scaled[at] - F.col(corner)) - 1)
+            .selectExpr("*", f"inline(if(_varies[{at}], {_node_shares(corner, side)}, {stays}))")
+            .withColumns({feature: F.col("_position"), "_weight": F.expr("_weight * _share")})
+            .drop("_position", "_share")
         )
-        sums = (F.expr(f"sum({count} * _share) AS {count}") for count in ("_rows", "_positives"))
-        nodes = spread.withColumn(feature, F.col("_position")).groupBy(*box, *features, "_varies").agg(*sums)
-    nodes = nodes.withColumn("_condensed", F.lit(True)).select(cells.columns)
-    return checkpoint(nodes.union(balanced_join(boxed, crowded, box, "left_anti").select(cells.columns)))
+    sums = "sum(_weight) AS _rows", "sum(_weight * _label) AS _positives", "bool_or(_varies IS NOT NULL) AS _condensed"
+    return sized(spread.groupBy(*groups, *features).agg(*map(F.expr, sums)))
 
 
 def _node_shares(corner: str, side: float) -> str:
@@ -151,18 +149,17 @@ def _node_shares(corner: str, side: float) -> str:
     return f"array({', '.join(nodes)})"
 
 
-def _descend_summary(cells: DataFrame, groups: list[str], features: list[str], rate: float, steps: int) -> DataFrame:
-    spark = cells.sparkSession
-    schema = f"{cells.select(*groups).schema.toDDL()}, {_FIT}"
-    sizes = sized(cells.groupBy(*groups).count(), largest=F.max("count"), total=F.sum("count"))
+def _descend_summary(cells: Sized, groups: list[str], features: list[str], rate: float, steps: int) -> DataFrame:
+    spark, small, spread_fits = cells.table.sparkSession, cells.table, []
+    schema = f"{cells.table.select(*groups).schema.toDDL()}, {_FIT}"
+    if cells.rows > MAX_TASK_CELLS:
+        oversized = sized(cells.table.groupBy(*groups).count().where(F.col("count") > MAX_TASK_CELLS).select(*groups))
+        if oversized.rows:
+            spread_fits = _descend_by_passes(cells.table, oversized.table, features, rate, steps)
+            small = balanced_join(cells.table, oversized, groups, "left_anti")
     work = partial(_descend_bundle, groups=groups, features=features, rate=rate, steps=steps)
-    tasks = task_count(spark, sizes.figures["total"] or 0, *_CELLS_PER_TASK)
-    if (sizes.figures["largest"] or 0) <= MAX_TASK_CELLS:
-        return map_small_groups(cells, groups, work, schema, tasks)
-    oversized = sizes.subset(lambda table: table.where(F.col("count") > MAX_TASK_CELLS).select(*groups))
-    spread_fits = local_table(spark, _descend_by_passes(cells, oversized.table, features, rate, steps), schema)
-    small = balanced_join(cells, oversized, groups, "left_anti")
-    return map_small_groups(small, groups, work, schema, tasks).union(spread_fits)
+    fits = map_small_groups(small, groups, work, schema, task_count(spark, cells.rows, *_CELLS_PER_TASK))
+    return fits.union(local_table(spark, spread_fits, schema))
 
 
 def _run_steps(gradient_at: Callable, shape: tuple, rate: float, steps: int) -> tuple:
