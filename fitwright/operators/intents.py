@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fitwright.errors import NotEnoughData
 from fitwright.functions.text import term_counts
 from fitwright.operators.blocks import map_small_groups
-from fitwright.operators.joins import cogroup_in_tiles, sized
+from fitwright.operators.joins import cogroup_in_tiles
 from fitwright.operators.one_vs_rest import fit_one_vs_rest, terms_to_decorrelate
-from fitwright.operators.ranking import with_position
+from fitwright.operators.ranking import sized_with_position
 from fitwright.operators.term_weights import HeldWeights, fitting_weights, sparse_vectors
 from fitwright.operators.text_scoring import best_in_block, tfidf_block, with_best_output
 from fitwright.operators.tfidf import document_frequencies
@@ -106,7 +106,7 @@ def train_classifier(examples: DataFrame) -> IntentClassifier:
 
     texts = examples.where("copies > 0")
     frequencies = document_frequencies(texts, sum(sizes.values()), "copies")
-    vocabulary = sized(with_position(frequencies, [F.desc("df"), "term"], "term_index"))
+    vocabulary = sized_with_position(frequencies, [F.desc("df"), "term"], "term_index")
     labelled = texts.withColumn("label", F.array_position(F.lit(list(sizes)), F.col("tag")) - 1)
     vectors = sparse_vectors(labelled, sum(distinct for _, _, distinct in found), vocabulary, "label", "copies")
     classes, class_sizes = len(sizes), np.array(list(sizes.values()))

@@ -6,25 +6,31 @@ slice is collected.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitwright.workspace import checkpoint, local_table, write_interim
+from fitwright.operators.joins import Sized, sized
+from fitwright.workspace import local_table, write_interim
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps. ``order`` must tell any two rows apart."""
+    return sized_with_position(rows, order, name).table
+
+
+def sized_with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> Sized:
+    """``with_position``, measured while it is stored anyway."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = checkpoint(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
-    )
+    stored = sized(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() _serial"))
+    sliced = stored.table
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=0)
     shifts = [(index, start - first_serial) for (index, first_serial, _), start in zip(slices, starts)]
     shifted = sliced.join(F.broadcast(local_table(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
-    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))
+    return replace(stored, table=shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name)))
 
 
 def with_running_totals(

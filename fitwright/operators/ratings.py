@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import Sized, balanced_join, renamed, sized
+from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.ranking import with_running_totals
 from fitwright.workspace import write_interim
 
@@ -35,10 +35,10 @@ def slot_holders(movies: DataFrame) -> DataFrame:
     return movies.groupBy("shelf_id", "slot").agg(holder).select("shelf_id", "slot", "holder.*")
 
 
-def unpivot_lists(lists: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per rating in a positional list, with the movie in that slot of the list's shelf, if there is one."""
+def unpivot_lists(lists: DataFrame, holders: DataFrame | Sized) -> DataFrame:
+    """One row per rating in a positional list, with the one of the ``slot_holders`` that it is for, if any."""
     given = lists.selectExpr("user_id", "shelf_id", "posexplode(ratings) AS (slot, rating)").where(is_rated())
-    return balanced_join(given, slot_holders(movies), ["shelf_id", "slot"], "left")
+    return balanced_join(given, holders, ["shelf_id", "slot"], "left")
 
 
 def _audiences(ratings: DataFrame, shards: int) -> Sized:
@@ -73,12 +73,12 @@ class RatingMatrix:
     @cached_property
     def popular_items(self) -> Sized:
         """The ``item_id`` of every popular item."""
-        return self._crowded("item_id", self.popular_above)
+        return self._crowded("item_id")
 
     @cached_property
     def prolific_users(self) -> Sized:
         """The ``user_id`` of every prolific user."""
-        return self._crowded("user_id", self.prolific_above)
+        return self._crowded("user_id")
 
     @cached_property
     def niche_audiences(self) -> Sized:
@@ -104,6 +104,17 @@ class RatingMatrix:
         """How many items each user has ``rated``."""
         return sized(self.ratings.table.groupBy("user_id").agg(F.count("*").alias("rated")))
 
-    def _crowded(self, key: str, limit: int) -> Sized:
-        counts = self.ratings.table.groupBy(key).count().where(F.col("count") > limit)
-        return renamed(sized(counts, largest=F.max("count")), key)
+    @cached_property
+    def _crowded_keys(self) -> Sized:
+        """Popular items and prolific users, found in one pass."""
+        limits = {"item_id": self.popular_above, "user_id": self.prolific_above}
+        both = ", ".join(f"'{key}', {key}, {limit}" for key, limit in limits.items())
+        counts = self.ratings.table.selectExpr(f"stack(2, {both}) AS (kind, id, most)").groupBy("kind", "id", "most")
+        figures = {key: F.expr(f"array(count_if(kind = '{key}'), max(if(kind = '{key}', count, 0)))") for key in limits}
+        return sized(counts.count().where("count > most"), **figures)
+
+    def _crowded(self, key: str) -> Sized:
+        both = self._crowded_keys
+        rows, largest = both.figures[key]
+        own = both.table.where(F.col("kind") == key).selectExpr(f"id AS {key}")
+        return Sized(own, rows, both.size, {"largest": largest})

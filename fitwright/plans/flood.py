@@ -90,10 +90,16 @@ def load_forest(spark: SparkSession, model: str) -> Forest:
     return Forest(**latest_release(spark, model).read_json("forest"))
 
 
-def classify_into_runs(pixels: DataFrame, forest: Forest, *aggregates: Column) -> DataFrame:
-    """Apply a forest, and checkpoint its verdicts in the packed form that maps are written from."""
+def classify_into_runs(
+    pixels: DataFrame, forest: Forest, *aggregates: Column, **overall: Column
+) -> tuple[DataFrame, dict]:
+    """Apply a forest, and checkpoint its verdicts in the packed form that maps are written from.
+
+    ``aggregates`` are evaluated per run, and ``overall`` over all runs.
+    """
+    runs = pack_runs(pixels.withColumn("prediction", forest.prediction()), "prediction", *aggregates)
     with narrow_arrow_rows(pixels.sparkSession):
-        return checkpoint(pack_runs(pixels.withColumn("prediction", forest.prediction()), "prediction", *aggregates))
+        return checkpoint_and_measure(runs, **overall)
 
 
 def flood_map(
@@ -115,20 +121,23 @@ def flood_map(
     forest = _train(pixels, trees, max_depth)
     counts = [F.count("*").alias("mapped"), F.count("label").alias("labelled"), *confusion()]
     held_out = confusion(among="NOT is_train", prefix="held_")
-    runs = classify_into_runs(pixels, forest, *counts, *held_out)
+    runs, sums = classify_into_runs(pixels, forest, *counts, *held_out, all=_summed(""), held_out=_summed("held_"))
     with publishing(spark, output) as release:
         _report_rejected(release, scenes)
         release.write_table("unplaced", listed.where("scene_id IS NULL").select("file_id", "file_name"))
         release.write_json("forest", asdict(forest))
         write_maps(radar_outlines(scenes.table.where("status = 'ok'")), runs, release.path("maps"))
-        release.report("quality", _overall_quality(runs))
+        release.report("quality", _overall_quality(spark, sums))
         return release.write_table("scenes", _scene_quality(scenes.table, runs))
 
 
-def _overall_quality(runs: DataFrame) -> dict:
-    sums = [f"coalesce(sum({prefix}{name}), 0)" for prefix in ("", "held_") for name in CONFUSION]
-    both = f"stack(2, 'all', {', '.join(sums[:4])}, 'held_out', {', '.join(sums[4:])})"
-    rows = with_scores(runs.selectExpr(both).toDF("pixels", *CONFUSION)).collect()
+def _summed(prefix: str) -> Column:
+    return F.array(*(F.expr(f"coalesce(sum({prefix}{name}), 0)") for name in CONFUSION))
+
+
+def _overall_quality(spark: SparkSession, sums: dict) -> dict:
+    schema = ", ".join(["pixels string", *(f"{name} bigint" for name in CONFUSION)])
+    rows = with_scores(local_table(spark, [(kind, *sums[kind]) for kind in ("all", "held_out")], schema)).collect()
     return {scores.pop("pixels"): scores for scores in map(Row.asDict, rows)}
 
 

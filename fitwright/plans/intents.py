@@ -12,8 +12,8 @@ from fitwright.operators.intents import (
     train_per_catalog,
     training_examples,
 )
-from fitwright.operators.joins import Sized, balanced_join, sized
-from fitwright.operators.ranking import with_position
+from fitwright.operators.joins import Sized, balanced_join
+from fitwright.operators.ranking import sized_with_position
 from fitwright.operators.replies import answer_messages, response_book, with_reply
 from fitwright.plans.inputs import read_catalogs, read_messages
 from fitwright.plans.periods import DEFAULT_CUTOFF, is_before
@@ -65,8 +65,9 @@ def intents_scan(spark: SparkSession, folder: str, manifest: DataFrame | None =
 
 
 def _classes(patterns: DataFrame) -> Sized:
-    numbered = with_position(patterns.groupBy("tag").agg(F.count("pattern").alias("examples")), ["tag"], "class_index")
-    return sized(numbered.selectExpr("tag", "int(class_index) AS class_index", "examples"))
+    tags = patterns.groupBy("tag").agg(F.count("pattern").alias("examples"))
+    numbered = sized_with_position(tags, ["tag"], "class_index")
+    return numbered.subset(lambda rows: rows.selectExpr("tag", "int(class_index) AS class_index", "examples"))
 
 
 def label_index(spark: SparkSession, tables: str) -> DataFrame:

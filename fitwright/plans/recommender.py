@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import balanced_join
+from fitwright.operators.joins import balanced_join, sized
 from fitwright.operators.neighbours import nearest_neighbours, shared_ratings, skip_nearest, user_distances
 from fitwright.operators.ratings import (
     RatingMatrix,
@@ -89,19 +89,19 @@ def movie_recommend_lists(
     Here users with no movie in common are at distance 0, and the closest user is passed over by default.
     """
     lists = read_table(spark, tables, "rating_lists")
-    movies = read_table(spark, tables, "movies")
-    matrix = RatingMatrix(unpivot_lists(lists, movies.drop("title")).where("movie_id IS NOT NULL"), item="slot")
+    holders = sized(slot_holders(read_table(spark, tables, "movies")))
+    matrix = RatingMatrix(unpivot_lists(lists, holders).where("movie_id IS NOT NULL"), item="slot")
     nearest = shelf_neighbours(lists, matrix, neighbours + skip_closest)
     winners = top_items(matrix, skip_nearest(nearest) if skip_closest else nearest)
     answers = lists.select("user_id", "shelf_id").join(winners.withColumnRenamed("item_id", "slot"), "user_id", "left")
-    answers = balanced_join(answers, slot_holders(movies), ["shelf_id", "slot"], "left", costly_left=True)
+    answers = balanced_join(answers, holders, ["shelf_id", "slot"], "left", costly_left=True)
     return publish_table(_worded(answers, "user_id", "shelf_id"), output, "recommendations")
 
 
 def recommend(spark: SparkSession, tables: str, neighbours: int = 2, skip_closest: bool = False) -> DataFrame:
     """Recommend one movie to the owner of each rating list, hearing only users who rated a movie in common."""
     lists = read_table(spark, tables, "rating_lists")
-    listed = unpivot_lists(lists, read_table(spark, tables, "movies").drop("title"))
+    listed = unpivot_lists(lists, slot_holders(read_table(spark, tables, "movies").drop("title")))
     matrix = RatingMatrix(listed.where("movie_id IS NOT NULL"))
     nearest = nearest_neighbours(matrix, neighbours + skip_closest)
     winners = top_items(matrix, skip_nearest(nearest) if skip_closest else nearest)
@@ -111,7 +111,8 @@ def recommend(spark: SparkSession, tables: str, neighbours: int = 2, skip_closes
 
 def ratings_unpivot(spark: SparkSession, tables: str) -> DataFrame:
     """Turn positional rating lists into one row per given rating, with the movie's id and title."""
-    ratings = unpivot_lists(read_table(spark, tables, "rating_lists"), read_table(spark, tables, "movies"))
+    holders = slot_holders(read_table(spark, tables, "movies"))
+    ratings = unpivot_lists(read_table(spark, tables, "rating_lists"), holders)
     return ratings.select("user_id", "slot", "shelf_id", "movie_id", "title", "rating")
 
 

@@ -61,7 +61,7 @@ def _map_changed_scenes(spark: SparkSession, forest: Forest, output: str, batch:
     ready = scenes.where("status = 'ok'")
     sources = ready.selectExpr("explode(array(radar_source, optical_source))").distinct().collect()
     files = files_of(ready, read_parts(spark, "raster_files", [source for (source,) in sources]), IMAGERY)
-    runs = classify_into_runs(stack_features(read_tiles(files)[0]), forest)
+    runs, _ = classify_into_runs(stack_features(read_tiles(files)[0]), forest)
     with publishing(spark, f"{output}/maps", label) as release:
         write_maps(radar_outlines(ready), runs, release.folder)
 
