@@ -83,7 +83,7 @@ class _Words(NamedTuple):
 
 def fit_language_model(examples: DataFrame) -> LanguageModel:
     """Learn from the ``text`` of every row that has a ``lang``. Without any such row, the model knows no language."""
-    examples = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    examples = examples.selectExpr("string(lang) lang", "coalesce(string(text), '') text").where("lang IS NOT NULL")
     counted = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(counted) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
