@@ -34,17 +34,18 @@ from fitwright.plans.periods import in_month, utc_month
 from fitwright.sources.folders import read_listed_files
 from fitwright.sources.pixel_store import PixelStore
 from fitwright.sources.rasters import (
+    decode_files,
     inspect_files,
+    only_cells,
     pack_runs,
     raster_manifest,
-    read_cells,
     read_maps,
     read_tiles,
     write_maps,
 )
 from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_spread, read_table
-from fitwright.workspace import new_folder
+from fitwright.workspace import new_folder, write_interim
 
 
 def raster_header_scan(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
@@ -58,15 +59,14 @@ def raster_scan(
 ) -> DataFrame:
     """Decode a folder of GeoTIFF files into a table of cells, and list the unreadable files in an ``errors`` table.
 
-    The table ``files`` beside it gives every file's id. Scene and layer are null if a file's name does not tell them.
+    The table ``files`` beside them gives every file's id. Scene and layer are null if a file's name does not tell them.
     """
-    listed = raster_manifest(spark, folder, manifest)
-    files = read_listed_files(listed, folder)
-    errors = inspect_files(files).where("NOT readable").select("file_id", "scene_id", "layer", "file_name", "error")
     with publishing(spark, output) as release:
-        release.write_table("errors", errors)
-        release.write_table("files", listed)
-    return read_cells(files)
+        listed = release.write_table("files", raster_manifest(spark, folder, manifest))
+        decoded = write_interim(decode_files(read_listed_files(listed, folder)))
+        errors = decoded.where("error IS NOT NULL").select("file_id", "error")
+        release.write_table("errors", listed.drop("produced_at").join(errors, "file_id"))
+    return only_cells(decoded)
 
 
 def raster_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -88,7 +88,8 @@ def _describe_maps(maps: DataFrame) -> DataFrame:
         "sum(if(value = 1, y, 0)) AS y_sum",
         "sum(if(value = 1, x, 0)) AS x_sum",
     )
-    described = inspect_files(maps).join(read_cells(maps).groupBy("scene_id").agg(*map(F.expr, counts)), "scene_id")
+    counted = only_cells(decode_files(maps)).groupBy("scene_id").agg(*map(F.expr, counts))
+    described = inspect_files(maps).join(counted, "scene_id")
     columns = "scene_id", "height", "width", "epsg", "origin_x", "origin_y", "pixel_width", "water", "dry", "missing"
     return described.selectExpr(*columns, "y_sum * width + x_sum AS water_position_sum")
 

@@ -5,21 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import balanced_join
+from fitwright.operators.joins import balanced_join, sized
+from fitwright.operators.scenes import latest_files
 from fitwright.sources.keyed_table import read_across, since_snapshot
-from fitwright.sources.rasters import CELLS, inspect_files, read_cells
+from fitwright.sources.rasters import CELLS, decode_files, only_cells
 from fitwright.sources.releases import SNAPSHOT, publishing
-from fitwright.workspace import checkpoint
 
 _SOURCES = "scene_id bigint, layer string, produced_at timestamp, file_id bigint"
 _QUARANTINE = f"{_SOURCES}, error string"
 
 
-def _latest(sources: DataFrame) -> DataFrame:
-    newest = F.expr("max(struct(produced_at, file_id)) AS newest")
-    return sources.groupBy("scene_id", "layer").agg(newest).select("scene_id", "layer", "newest.*")
-
-
 @dataclass(frozen=True)
 class PixelStore:
     """Per scene and layer, the cells of the latest readable file.
@@ -35,15 +30,16 @@ class PixelStore:
 
     def merge(self, files: DataFrame) -> None:
         """Merge a table of files into the store. Unreadable ones are quarantined and change nothing."""
-        headers = checkpoint(inspect_files(files).select("scene_id", "layer", "produced_at", "file_id", "error"))
-        stored = self._table("sources", _SOURCES).selectExpr("*", "true AS is_stored")
-        offered = headers.where("error IS NULL").drop("error").selectExpr("*", "false AS is_stored")
-        newest = F.expr("max(struct(produced_at, file_id, is_stored)) AS newest")
-        winners = stored.union(offered).groupBy("scene_id", "layer").agg(newest).select("scene_id", "layer", "newest.*")
+        listing = files.select("scene_id", "layer", "produced_at", "file_id")
+        stored = self.sources().selectExpr("scene_id", "layer", "struct(produced_at, file_id) AS stored")
+        stale = listing.join(stored, ["scene_id", "layer"]).where("struct(produced_at, file_id) <= stored")
+        stale = sized(stale.selectExpr("file_id", "true AS is_stale"))
+        decoded = decode_files(balanced_join(files, stale, ["file_id"], "left"), wanted=F.isnull("is_stale"))
         with publishing(self.spark, self.location, "delivery") as release:
-            release.write_table("quarantine", headers.where("error IS NOT NULL"))
-            accepted = release.write_table("sources", winners.where("NOT is_stored").drop("is_stored"))
-            release.write_table("cells", read_cells(self._from_files(files, accepted)))
+            errors = release.write_table("cells", decoded).select("file_id", "error").where("error IS NOT NULL")
+            release.write_table("quarantine", listing.join(errors, "file_id"))
+            newer = listing.join(stale.table.select("file_id").union(errors.select("file_id")), "file_id", "left_anti")
+            release.write_table("sources", latest_files(newer))
         if len(since_snapshot(self.spark, self.location)) > self.max_deliveries:
             self.compact()
 
@@ -57,11 +53,12 @@ class PixelStore:
 
     def sources(self) -> DataFrame:
         """The file that each stored scene and layer comes from."""
-        return _latest(self._table("sources", _SOURCES))
+        return latest_files(self._table("sources", _SOURCES))
 
     def cells(self) -> DataFrame:
         """The current cells, with the columns of ``rasters.CELLS``."""
-        return self._from_files(self._table("cells", CELLS), self.sources())
+        cells = only_cells(self._table("cells", CELLS))
+        return balanced_join(cells, self.sources().select("file_id"), ["file_id"], "left_semi")
 
     def quarantine(self) -> DataFrame:
         """Every unreadable file that was delivered, with the reason."""
@@ -69,7 +66,3 @@ class PixelStore:
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return read_across(self.spark, since_snapshot(self.spark, self.location), name, schema)
-
-    @staticmethod
-    def _from_files(rows: DataFrame, sources: DataFrame) -> DataFrame:
-        return balanced_join(rows, sources.select("file_id"), ["file_id"], "left_semi")

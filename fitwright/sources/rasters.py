@@ -100,22 +100,35 @@ def _band_strips(image: Image, bands: Sequence[int]) -> Iterator[tuple[int, np.n
             yield band, y + top, x, image.values(band, slice(top, top + step))
 
 
-def read_cells(files: DataFrame) -> DataFrame:
-    """One row per cell of every band of every readable file; ``value`` is null where it is no-data or not finite."""
-    schema, identity = to_arrow_schema(StructType.fromDDL(CELLS)), ("file_id", "scene_id", "layer")
+def decode_files(files: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """In one pass: the ``CELLS`` of the readable files that are ``wanted``, and the ``error`` of each unreadable one.
+
+    There is a cell for every pixel of every band, whose ``value`` is null if it is no-data or not finite.
+    """
+    layout, identity = StructType.fromDDL(f"{CELLS}, error string"), ("file_id", "scene_id", "layer")
+    schema = to_arrow_schema(layout)
 
     def strips(batches):
-        for file, image, _ in _opened(batches):
-            for band, y, x, values in _band_strips(image, range(1, len(image.pixels) + 1)) if image else ():
-                named = {name: pa.repeat(pa.scalar(file[name], schema.field(name).type), len(y)) for name in identity}
-                place = {"band": np.full(len(y), band, np.int32), "y": y, "x": x}
-                yield pa.record_batch(named | place | {"value": pa.array(values, from_pandas=True)}, schema=schema)
+        for file, image, header in _opened(batches):
+            if image is None:
+                yield pa.RecordBatch.from_pylist([file | header], schema)
+            elif file["wanted"]:
+                for band, y, x, values in _band_strips(image, range(1, header["bands"] + 1)):
+                    own = {name: pa.repeat(pa.scalar(file[name], schema.field(name).type), len(y)) for name in identity}
+                    place = {"band": np.full(len(y), band, np.int32), "y": y, "x": x}
+                    yield _widened(pa.record_batch(own | place | {"value": pa.array(values, from_pandas=True)}), schema)
 
     def cells(batches):
         for bundle in bundles(strips(batches), _PIXELS_PER_BATCH):
             yield from bundle.combine_chunks().to_batches()
 
-    return files.select(*identity, "content").mapInArrow(cells, CELLS)
+    wanted = F.lit(True) if wanted is None else wanted
+    return files.select(*identity, "content", wanted.alias("wanted")).mapInArrow(cells, layout)
+
+
+def only_cells(decoded: DataFrame) -> DataFrame:
+    """The result of ``decode_files`` without its errors."""
+    return decoded.where("band IS NOT NULL").drop("error")
 
 
 def _widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
