@@ -77,7 +77,7 @@ def _places(line: Column, rule: Column) -> Column:
     return bind(F.regexp_replace(line, rule["pattern"], F.lit(f" {_OPEN}$1{_CLOSE}")), read)
 
 
-def _resolve(matches: Column) -> Column:
+def _sweep(overlapping: Column) -> Column:
     """Sweep from the left, longest first. Kept detections never overlap, so only the last one can be in the way."""
 
     def step(kept: Column, match: Column) -> Column:
@@ -89,7 +89,26 @@ def _resolve(matches: Column) -> Column:
             .otherwise(kept)
         )
 
+    return F.aggregate(overlapping, F.array().cast(_DETECTIONS), step)
+
+
+def _clusters(matches: Column) -> Column:
+    """Cut sorted matches wherever as many have ended as have begun, so that none overlaps one across a cut."""
+
+    def cuts(ends: Column) -> Column:
+        marked = F.transform(matches, lambda match, at: F.when(F.get(ends, at - 1) < match["first_word"], at))
+        return F.array_compact(marked)
+
+    def between(at: Column) -> Column:
+        starts, ends = F.array_prepend(at, 0), F.array_append(at, F.size(matches))
+        return F.zip_with(starts, ends, lambda start, end: F.slice(matches, start + 1, end - start))
+
+    return bind(bind(F.sort_array(matches["last_word"]), cuts), between)
+
+
+def _resolve(matches: Column) -> Column:
+    """The detections that stay. Clusters are swept one by one, because Spark copies a sweep's state at every step."""
     keyed = F.transform(
         matches, lambda match: F.struct(match["first_word"], -match["last_word"], match["rule"], match.alias("match"))
     )
-    return F.aggregate(F.sort_array(keyed)["match"], F.array().cast(_DETECTIONS), step)
+    return F.flatten(F.transform(bind(F.sort_array(keyed)["match"], _clusters), _sweep))

@@ -74,6 +74,12 @@ def test_the_keyword_filter_loses_no_match(spark):
     assert scan_licenses(table(spark, [])).count() == 0
 
 
+def test_a_text_of_nothing_but_notices(spark):
+    scanned = scan_licenses(spark.range(1).selectExpr("id AS doc_id", "repeat('Apache License 2.0; ', 50000) AS text"))
+    counted = scanned.selectExpr("size(matches)", "size(detections)", "labels")
+    assert counted.first() == (100_000, 50_000, ["apache-2.0"])
+
+
 def test_the_job_counts_every_plain_mention(spark, corpus, documents):
     phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
     found = {row.doc_id: row for row in license_report(spark, corpus).collect()}
