@@ -5,10 +5,10 @@ its text, and every other node's is that of its children's digests. A paragraph
 that an edited one still counts for what is left of it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fitwright.llm.frames import bind, texts_of
+from fitwright.llm.frames import bind, materialize, texts_of
 
 _SECTION_BREAK = r"\n(?=\r?\n|#{1,6} )"
 _SENTENCE_BREAK = r"[ 。](?<=[.!?] |。)"
@@ -80,31 +80,41 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     greatest = F.max("tree")
     old, new = (side.groupBy("doc_id").agg(greatest.alias(name)) for side, name in ((before, "old"), (after, "new")))
-    versions = old.join(new, "doc_id").where("old.digest != new.digest")
-
-    def side(change: str, tree: Column, other: Column) -> Column:
-        sections = F.array_except(tree["sections"]["digest"], other["sections"]["digest"])
-        opened = bind(sections, lambda own: F.filter(tree["sections"], lambda node: F.array_contains(own, node.digest)))
-        digests = F.array_except(F.flatten(opened["paragraphs"])["digest"], _paragraphs(other)["digest"])
-        return F.struct(F.lit(change).alias("change"), tree.alias("tree"), digests.alias("digests"))
-
-    old, new = F.col("old"), F.col("new")
-    in_place = F.zip_with(_paragraphs(old)["digest"], _paragraphs(new)["digest"], lambda a, b: a.eqNullSafe(b))
-    compared = versions.select(
-        "doc_id",
-        F.array(side("removed", old, new), side("added", new, old)).alias("sides"),
-        (F.least(F.array_position(in_place, False), F.size(_paragraphs(new))) - 1).alias("out_of_place"),
-    )
-    moved = F.expr("if(size(flatten(sides.digests)) = 0, out_of_place, NULL) AS moved")
-    sides = compared.select("doc_id", moved, F.inline("sides"))
-    sections = sides.select("*", F.posexplode("tree.sections").alias("section", "node"))
-    leaves = sections.select("*", F.posexplode("node.paragraphs").alias("at", "leaf")).selectExpr(
-        "doc_id", "change", "moved", "section", "at", "leaf.n_chars", "array_contains(digests, leaf.digest) AS differs"
-    )
-    in_order = Window.partitionBy("doc_id", "change").orderBy("section", "at")
-    line = F.col("n_chars") + 1
-    places = {"paragraph": F.row_number().over(in_order) - 1, "start": F.sum(line).over(in_order) - line}
-    placed = leaves.withColumns(places)
-    return placed.where("differs OR change = 'added' AND paragraph = moved").selectExpr(
-        "doc_id", "if(differs, change, 'moved') AS change", "section", "paragraph", "start", "n_chars"
-    )
+    versions = materialize(old.join(new, "doc_id").where("old.digest != new.digest"))
+    sides = versions.repartition("doc_id").selectExpr("doc_id", "stack(2, 'removed', old, 'added', new) (change, tree)")
+
+    sections = sides.selectExpr("doc_id", "change", "posexplode(tree.sections) AS (section, node)")
+    in_text, paragraphs = Window.partitionBy("doc_id", "change").orderBy("section"), F.col("node.paragraphs")
+    places = {"paragraph": _sum_before(F.size(paragraphs), in_text), "start": _sum_before(_extent(paragraphs), in_text)}
+    opened = _in_one_version(sections.withColumns(places))
+
+    leaves = opened.selectExpr("doc_id", "change", "section", *places, "posexplode(node.paragraphs) AS (at, node)")
+    in_section = Window.partitionBy("doc_id", "change", "section").orderBy("at")
+    start = F.col("start") + _sum_before(F.col("node.n_chars") + 1, in_section)
+    edits = _in_one_version(leaves.withColumn("start", start))
+    edits = edits.selectExpr("doc_id", "change", "section", "paragraph + at AS paragraph", "start", "node.n_chars")
+    edits = materialize(edits)
+    return edits.union(_first_out_of_place(versions.join(edits, "doc_id", "left_anti")))
+
+
+def _extent(paragraphs: Column) -> Column:
+    """The code points that paragraphs take up, with the line break after each."""
+    return F.aggregate(paragraphs["n_chars"], F.lit(0).cast("bigint"), lambda total, n_chars: total + n_chars + 1)
+
+
+def _sum_before(amount: Column, order: WindowSpec) -> Column:
+    return F.sum(amount).over(order) - amount
+
+
+def _in_one_version(nodes: DataFrame) -> DataFrame:
+    alike = Window.partitionBy("doc_id", "node.digest")
+    return nodes.withColumn("differs", F.min("change").over(alike) == F.max("change").over(alike)).where("differs")
+
+
+def _first_out_of_place(versions: DataFrame) -> DataFrame:
+    old, new = _paragraphs(F.col("old")), _paragraphs(F.col("new"))
+    in_place = F.zip_with(old["digest"], new["digest"], lambda before, now: before.eqNullSafe(now))
+    sections = F.flatten(F.transform("new.sections", lambda node, at: F.array_repeat(at, F.size(node["paragraphs"]))))
+    found = versions.withColumn("at", (F.least(F.array_position(in_place, False), F.size(new)) - 1).cast("int"))
+    at = F.col("at")
+    return found.select("doc_id", F.lit("moved"), sections[at], at, _extent(F.slice(new, 1, at)), new[at]["n_chars"])
