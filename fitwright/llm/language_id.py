@@ -124,12 +124,13 @@ def identify_languages(
     Letters of a script that no language uses count for none, so a text of only those has the commonest language and
     score 0. Repeated rows stay, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # As a plain tuple, the model can be unpickled on executors that do not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        script_of = _script_table()
+        script_of, learned = _script_table(), LanguageModel(*shared.value)
         for batch in slices(batches, _SLICE_BYTES):
-            labelled = _label(_read_words(batch["text"], script_of), len(batch), shared.value, switch_penalty)
+            labelled = _label(_read_words(batch["text"], script_of), len(batch), learned, switch_penalty)
             yield pa.record_batch({"carried": batch["carried"]} | labelled)
 
     texts = texts_of(docs, carried(keep)).drop("doc_id")
