@@ -108,7 +108,7 @@ class RatingMatrix:
     def _crowded_keys(self) -> Sized:
         """Popular items and prolific users, found in one pass."""
         limits = {"item_id": self.popular_above, "user_id": self.prolific_above}
-        both = ", ".join(f"'{key}', {key}, {limit}" for key, limit in limits.items())
+        both = ", ".join(f"'{key}', bigint({key}), {limit}" for key, limit in limits.items())
         counts = self.ratings.table.selectExpr(f"stack(2, {both}) AS (kind, id, most)").groupBy("kind", "id", "most")
         figures = {key: F.expr(f"array(count_if(kind = '{key}'), max(if(kind = '{key}', count, 0)))") for key in limits}
         return sized(counts.count().where("count > most"), **figures)
