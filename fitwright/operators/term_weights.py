@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Blocks, fold_rows, lists_of, matrix
-from fitwright.operators.joins import Sized, balanced_join, renamed
+from fitwright.operators.joins import Sized, renamed
 from fitwright.operators.tfidf import weigh_terms
 from fitwright.parallelism import task_count
 from fitwright.workspace import checkpoint, local_table
@@ -187,7 +187,7 @@ class ShardedWeights:
 
         # A block of empty texts asks for term 0 all the same, to learn how many outputs there are.
         wanted = self._blocks.selectExpr("block_id", "explode(if(size(terms) > 0, terms, array(0L))) AS term_index")
-        columns = balanced_join(wanted, self.table(self._blocks.sparkSession), ["term_index"])
+        columns = wanted.join(self.table(self._blocks.sparkSession), "term_index")
         paired = self._blocks.groupBy("block_id").cogroup(columns.toDF(*columns.columns).groupBy("block_id"))
         parts = paired.applyInArrow(summarise_block, _SUMS)
         summed = checkpoint(parts.groupBy("term_index", "slot").agg(F.sum("value").alias("value")))
