@@ -3,7 +3,6 @@
 import base64
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -22,8 +21,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes time quadratic in a word's length, so a longer stretch without a space is encoded in parts.
 LONGEST_STRETCH = 2**14
 
-_CACHED_WORDS = 2**18
-
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row. A null or empty text has none.
@@ -51,7 +48,7 @@ def _encoder(content: bytes) -> Callable[[str], list[int]]:
     return in_parts
 
 
-def _distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts before each space that touches a visible ASCII character, where the split pattern always cuts too.
 
     Returns the distinct pieces, which of them each piece is, and the offsets of each text's pieces.
@@ -63,7 +60,7 @@ def _distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     words = strings(data, cuts).dictionary_encode()
-    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    return words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
 def _tokenize(docs: DataFrame, vocabulary: str | None, with_ids: bool) -> DataFrame:
@@ -74,11 +71,10 @@ def _tokenize(docs: DataFrame, vocabulary: str | None, with_ids: bool) -> DataFr
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(content.value)
-        size_of = lru_cache(_CACHED_WORDS)(lambda word: len(encode(word)))
         for batch in slices(batches, 4 * 2**20):
             distinct, words, bounds = _distinct_words(batch["text"])
-            encoded = list(map(encode, distinct)) if with_ids else None
-            sizes = np.fromiter(map(len, encoded) if with_ids else map(size_of, distinct), np.int64)
+            encoded = list(map(encode, distinct)) if with_ids else map(encode, distinct)
+            sizes = np.fromiter(map(len, encoded), np.int64)
             result = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets_of(sizes[words])[bounds])}
             if with_ids:
                 ids = np.fromiter(chain.from_iterable(encoded), np.int32)
