@@ -12,6 +12,7 @@ from fitwright.operators.kmeans import fit_kmeans
 from fitwright.operators.logistic import LogisticModel, converge
 from fitwright.operators.metrics import CONFUSION, confusion, confusion_counts, with_scores
 from fitwright.operators.pixels import FEATURES, PIXEL, align, mask_cells, optical_cells, radar_cells, stack_features
+from fitwright.operators.regions import label_regions
 from fitwright.operators.sampling import stratified_split
 from fitwright.operators.scenes import (
     LAYERS,
@@ -192,6 +193,21 @@ def forest_predict(spark: SparkSession, tables: str, output: str | None = None,
     return publish_table(predictions.orderBy(*PIXEL), output, "predictions")
 
 
+def flood_regions(spark: SparkSession, tables: str, output: str | None = None, model: str | None = None) -> DataFrame:
+    """Join the pixels that ``forest_predict`` calls flooded into regions, wherever they share an edge.
+
+    A region is named by its first pixel. The release holds all ``pixels``, and the ``regions`` with size and extent.
+    """
+    predicted = forest_predict(spark, tables, model=model).select(*PIXEL, "prediction")
+    flooded = write_interim(label_regions(predicted.where("prediction = 1")))
+    region = ["scene_id", "region_y", "region_x"]
+    facts = ["count(*) AS region_pixels", *(f"{end}({axis}) {end}_{axis}" for axis in "yx" for end in ("min", "max"))]
+    with publishing(spark, output) as release:
+        regions = release.write_table("regions", flooded.groupBy(*region).agg(*map(F.expr, facts)))
+        pixels = predicted.join(flooded.join(regions, region), list(PIXEL), "left")
+        return release.write_table("pixels", pixels.select(*predicted.columns, "region_y", "region_x", "region_pixels"))
+
+
 def flood_forest_per_scene(spark: SparkSession, tables: str, trees: int = 9, max_depth: int = 6) -> DataFrame:
     """Train a separate forest for every scene on a tenth of its labelled pixels, and score it on the others."""
     split = write_interim(_split(_samples(*_archive_tiles(spark, tables)), "scene_id"))
@@ -244,6 +260,7 @@ JOBS = (
     pixel_samples,
     forest_fit,
     forest_predict,
+    flood_regions,
     flood_forest_per_scene,
     flood_model_compare,
     flood_pixel_clusters,
