@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm import partenum
-from fitwright.llm.components import connected_components
 from fitwright.llm.frames import materialize, numbered, scratch_folder, texts_of
 from fitwright.llm.tallies import bundle_documents, count_table, join_counts, map_with_counts, tally
 from fitwright.llm.words import lists, ngram_keys, owners_of, ranges, slices, split_words
+from fitwright.operators.components import connected_components
 from fitwright.operators.ranking import first_per_group
 
 # None of these affects the result.
@@ -139,7 +139,7 @@ def _link(candidates: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     """Compare candidates until their groups are certain. Returns the links found and each linked node's root."""
     texts = candidates.select("node", "text")
     compared = _compare(_first_pairs(candidates), texts, width, threshold)
-    roots = connected_components(compared.where("linked").select("node", "pivot"))
+    roots = connected_components(compared.where("linked").select("node", "pivot"), materialize)
 
     nodes = _with_roots(candidates.selectExpr("node", "size AS demand", "allowance", "signatures"), roots)
     undecided = _undecided(_in_buckets(nodes))
@@ -155,7 +155,7 @@ def _link(candidates: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
         fresh = _compare(_pivot_pairs(marked), texts, width, threshold)
         compared = compared.union(fresh)
         if not (found := fresh.where("linked").select("node", "pivot")).isEmpty():
-            roots = connected_components(roots.union(found))
+            roots = connected_components(roots.union(found), materialize)
         if marked.where("root != largest_group AND NOT is_pivot").isEmpty():
             return compared.where("linked"), roots
         left = marked.where("NOT is_pivot").select("node", "demand", "allowance", "signature")
