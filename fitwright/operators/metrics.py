@@ -10,11 +10,13 @@ from fitwright.functions.numeric import is_finite_vector
 CONFUSION = ("tp", "fp", "fn", "tn")
 
 
-def confusion(label: str = "label", among: str = "true", prefix: str = "") -> list[Column]:
+def confusion(
+    label: str = "label", among: str = "true", prefix: str = "", prediction: str = "prediction"
+) -> list[Column]:
     """Aggregates that count how ``prediction`` meets the label, ``among`` some rows. 1 is positive and 0 negative."""
     outcomes = zip(CONFUSION, ((1, 1), (0, 1), (1, 0), (0, 0)))
     return [
-        F.expr(f"count_if({among} AND `{label}` = {truth} AND prediction = {guess}) AS {prefix}{name}")
+        F.expr(f"count_if({among} AND `{label}` = {truth} AND `{prediction}` = {guess}) AS {prefix}{name}")
         for name, (truth, guess) in outcomes
     ]
 

@@ -1,4 +1,4 @@
-"""Mapping floods with a random forest on radar and optical features."""
+"""Mapping floods with a random forest or a U-Net on radar and optical features."""
 
 from dataclasses import asdict
 
@@ -22,6 +22,7 @@ from fitwright.operators.scenes import (
     validate_deliveries,
     without_superseded,
 )
+from fitwright.operators.segmentation import cut_patches, fit_unet
 from fitwright.operators.tree import fit_tree
 from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.inputs import read_archive
@@ -67,6 +68,12 @@ def _samples(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
     return stack_features(tiles, scenes.where("status = 'ok'").select("scene_id")).where("label IS NOT NULL")
 
 
+def _mappable(tiles: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The pixels of the scenes whose radar and optical layers match. ``is_valid`` says that the mask does too."""
+    same_size = scenes.where("radar_height = optical_height AND radar_width = optical_width")
+    return stack_features(tiles, same_size.selectExpr("scene_id", "status = 'ok' AS is_valid"))
+
+
 def _report_rejected(release: Release, scenes: Sized) -> None:
     release.report("validation", {"checked": scenes.rows, "rejected": scenes.figures["rejected"]})
     release.write_table("rejected", scenes.table.where("status != 'ok'").select("scene_id", "status"))
@@ -128,7 +135,7 @@ def flood_map(
         release.write_table("unplaced", listed.where("scene_id IS NULL").select("file_id", "file_name"))
         release.write_json("forest", asdict(forest))
         write_maps(radar_outlines(scenes.table.where("status = 'ok'")), runs, release.path("maps"))
-        release.report("quality", _overall_quality(spark, sums))
+        release.report("quality", _overall_quality(spark, sums, "all", "held_out"))
         return release.write_table("scenes", _scene_quality(scenes.table, runs))
 
 
@@ -136,10 +143,10 @@ def _summed(prefix: str) -> Column:
     return F.array(*(F.expr(f"coalesce(sum({prefix}{name}), 0)") for name in CONFUSION))
 
 
-def _overall_quality(spark: SparkSession, sums: dict) -> dict:
-    schema = ", ".join(["pixels string", *(f"{name} bigint" for name in CONFUSION)])
-    rows = with_scores(local_table(spark, [(kind, *sums[kind]) for kind in ("all", "held_out")], schema)).collect()
-    return {scores.pop("pixels"): scores for scores in map(Row.asDict, rows)}
+def _overall_quality(spark: SparkSession, sums: dict, *kinds: str) -> dict:
+    schema = ", ".join(["kind string", *(f"{name} bigint" for name in CONFUSION)])
+    rows = with_scores(local_table(spark, [(kind, *sums[kind]) for kind in kinds], schema)).collect()
+    return {scores.pop("kind"): scores for scores in map(Row.asDict, rows)}
 
 
 def _scene_quality(scenes: DataFrame, runs: DataFrame) -> DataFrame:
@@ -182,9 +189,7 @@ def forest_predict(spark: SparkSession, tables: str, output: str | None = None,
     Scenes whose radar and optical layers differ in size are left out. The table is written in pixel order, so that a
     reader of one scene opens few files, while a large scene is still written by many tasks.
     """
-    tiles, scenes = _archive_tiles(spark, tables)
-    same_size = scenes.where("radar_height = optical_height AND radar_width = optical_width")
-    matching = stack_features(tiles, same_size.selectExpr("scene_id", "status = 'ok' AS is_valid"))
+    matching = _mappable(*_archive_tiles(spark, tables))
     if model is None:
         _train_and_save(_split(matching.where("is_valid")), model := new_folder(spark))
     forest = load_forest(spark, model)
@@ -204,10 +209,44 @@ def flood_regions(spark: SparkSession, tables: str, output: str | None = None, m
     facts = ["count(*) AS region_pixels", *(f"{end}({axis}) {end}_{axis}" for axis in "yx" for end in ("min", "max"))]
     with publishing(spark, output) as release:
         regions = release.write_table("regions", flooded.groupBy(*region).agg(*map(F.expr, facts)))
-        pixels = predicted.join(flooded.join(regions, region), list(PIXEL), "left")
+        wet = flooded.join(regions, region).withColumn("prediction", F.lit(1))
+        pixels = wet.unionByName(predicted.where("prediction = 0"), allowMissingColumns=True)
         return release.write_table("pixels", pixels.select(*predicted.columns, "region_y", "region_x", "region_pixels"))
 
 
+def flood_unet_segment(spark: SparkSession, tables: str, output: str | None = None, passes: int = 20) -> DataFrame:
+    """Segment the pixels that ``forest_predict`` covers with a U-Net, and compare it with a forest on held-out ones.
+
+    Both learn from the same tenth of the labelled pixels; without any, the job raises ``NotEnoughData``. The release
+    holds both models, their ``quality``, the ``predictions`` in pixel order and the ``rejected`` scenes. Those give no
+    labels, but are still mapped if only their mask is at fault.
+    """
+    tiles, scenes = _archive_tiles(spark, tables)
+    checked = _counted(scenes)
+    labelled = _mappable(tiles, checked.table).selectExpr(*PIXEL, *FEATURES, "if(is_valid, label, NULL) AS label")
+    pixels = _split(labelled)
+    patches = cut_patches(pixels.withColumn("taught", F.expr("if(is_train, label, NULL)")))
+    network = fit_unet(patches, FEATURES, "taught", passes, SEED)
+    forest = _train(pixels, TREES, DEPTH)
+    verdicts = network.segment(patches).select(
+        *PIXEL,
+        "label",
+        F.expr("CASE WHEN is_train THEN 'train' WHEN label IS NOT NULL THEN 'test' END AS split"),
+        "probability",
+        F.expr("int(probability >= 0.5) AS unet_prediction"),
+        forest.prediction().alias("forest_prediction"),
+    )
+    models = {"unet": network, "forest": forest}
+    counts = {name: F.array(*confusion(among="split = 'test'", prediction=f"{name}_prediction")) for name in models}
+    predictions, sums = checkpoint_and_measure(verdicts, write_interim, **counts)
+    with publishing(spark, output) as release:
+        _report_rejected(release, checked)
+        for name, model in models.items():
+            release.write_json(name, asdict(model))
+        release.report("quality", _overall_quality(spark, sums, *models))
+        return release.write_table("predictions", predictions.drop("label").orderBy(*PIXEL))
+
+
 def flood_forest_per_scene(spark: SparkSession, tables: str, trees: int = 9, max_depth: int = 6) -> DataFrame:
     """Train a separate forest for every scene on a tenth of its labelled pixels, and score it on the others."""
     split = write_interim(_split(_samples(*_archive_tiles(spark, tables)), "scene_id"))
@@ -261,6 +300,7 @@ JOBS = (
     forest_fit,
     forest_predict,
     flood_regions,
+    flood_unet_segment,
     flood_forest_per_scene,
     flood_model_compare,
     flood_pixel_clusters,

@@ -13,7 +13,7 @@ from fitwright.workspace import local_table
 from tests.support import imagery
 from tests.support.compare import assert_same, keyed, scores
 from tests.support.folders import as_folder
-from tests.support.numbers import assert_good_clustering, columns, grouped
+from tests.support.numbers import assert_good_clustering, best_single_threshold, columns, grouped
 from tests.support.tiff import read_byte_map
 
 
@@ -22,12 +22,6 @@ def samples(tables):
     return tables.query("labelled_pixels")
 
 
-def best_single_threshold(values: np.ndarray, labels: np.ndarray) -> int:
-    """The most labels that a threshold on one feature gets right."""
-    right = labels.sum() + np.cumsum(1 - 2 * labels[values.argsort(axis=0)], axis=0)
-    return max(right.max(), len(labels) - right.min())
-
-
 def test_files_become_maps_that_match_the_figures_and_beat_simple_rules(spark, tables, tmp_path, output):
     folder = as_folder(spark, tables, "raster_files", "file_id", "content", tmp_path)
     found = keyed(flood.flood_map(spark, output=output, **folder), "scene_id")
