@@ -10,7 +10,8 @@ The raters of a popular item are instead queued by rating and then by id. An ent
 user's by ``gap`` can be no better than ``(gap ** 2, id)``, and that bound only rises along a queue; the niche partners,
 ordered by their distance so far, form one more such queue. Each user reads just the heads of their queues, and reads
 on only while an unread entry could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor,
-2003). Should some have to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard.
+2003). Should some have to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard
+and once for all who gave the same ratings.
 """
 
 from functools import partial, reduce
@@ -170,7 +171,7 @@ def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share:
     while uncertain.rows:
         own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
         if depth * matrix.popular_above >= _BREAK_EVEN_DEPTH * matrix.popular_items.figures["largest"]:
-            settled.append(_closest(_best_partners(matrix, own, matrix.sharded_audiences, count), count))
+            settled.append(_compare_with_everyone(matrix, own, count))
             break
         candidates = checkpoint(_queue_heads(matrix, own, depth))
         closest = checkpoint(_closest(_distances_of(matrix, candidates.where("user_id != other_id")), count))
@@ -183,6 +184,22 @@ def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share:
     return reduce(DataFrame.unionByName, settled)
 
 
+def _compare_with_everyone(matrix: RatingMatrix, own: DataFrame, count: int) -> DataFrame:
+    """Users whose ratings have the same 128-bit hash share a deputy, and choose among it and its closest partners."""
+    hashes = "bit_xor(xxhash64(item_id, rating)) AS high", "bit_xor(xxhash64(rating, item_id)) AS low"
+    profile = ["high", "low", "rated"]
+    users = checkpoint(own.groupBy("user_id").agg(*map(F.expr, hashes), F.count("*").alias("rated")))
+    deputies = sized(users.groupBy(*profile).agg(F.min("user_id").alias("deputy_id")))
+    asked = balanced_join(own, renamed(deputies, user_id="deputy_id"), ["user_id"], "left_semi")
+    # One more is needed, because a user may be among their own deputy's partners.
+    partners = _closest(_best_partners(matrix, asked, matrix.sharded_audiences, count + 1), count + 1)
+    themselves = deputies.table.selectExpr("deputy_id", "deputy_id AS other_id", "0L AS squared", "rated AS shared")
+    offers = themselves.union(partners.select("user_id", "other_id", "squared", "shared"))
+    members = balanced_join(users, deputies, profile).select("user_id", "deputy_id")
+    offered = balanced_join(members, offers, ["deputy_id"], costly_left=True).drop("deputy_id")
+    return _closest(offered.where("user_id != other_id"), count)
+
+
 def _queue_heads(matrix: RatingMatrix, own: DataFrame, depth: int) -> DataFrame:
     """The distinct users in the first ``depth`` entries of each user's queues, as far as the user's ``bound``.
 

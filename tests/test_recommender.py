@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from fitwright.operators.neighbours import nearest_neighbours, skip_nearest
+from fitwright.operators.neighbours import _best_partners, nearest_neighbours, skip_nearest
 from fitwright.operators.ratings import RatingMatrix
 from fitwright.operators.shelves import shelf_neighbours
 from fitwright.operators.votes import ranked_items, top_items
@@ -92,6 +92,22 @@ def test_queues_that_are_read_ever_deeper_give_the_exact_neighbours(spark, lopsi
     assert_same(nearest, all_pairs_neighbours(lopsided, 2), "user_id", "neighbour_rank")
 
 
+def test_users_with_equal_ratings_are_compared_with_everyone_only_once(spark, lopsided, monkeypatch):
+    copies = {1000 + n: lopsided[3] for n in range(120)} | {-10 - n: lopsided[n] for n in (3, 4, 5, 100)}
+    tastes = lopsided | copies
+    matrix, compared = as_matrix(spark, tastes, popular_above=20), []
+
+    def watched(matrix, own, audiences, count):
+        if audiences is matrix.sharded_audiences:
+            compared.extend(frozenset(tastes[user].items()) for (user,) in own.select("user_id").distinct().collect())
+        return _best_partners(matrix, own, audiences, count)
+
+    monkeypatch.setattr("fitwright.operators.neighbours._BREAK_EVEN_DEPTH", 0)
+    monkeypatch.setattr("fitwright.operators.neighbours._best_partners", watched)
+    assert_same(nearest_neighbours(matrix, 2), all_pairs_neighbours(tastes, 2), "user_id", "neighbour_rank")
+    assert compared and len(compared) == len(set(compared))
+
+
 def test_broadcast_audiences_cross_no_shuffle(spark, lopsided):
     plan = plan_of(nearest_neighbours(as_matrix(spark, lopsided), 2))
     above_the_join, joined, _ = plan.partition("BroadcastHashJoin")
