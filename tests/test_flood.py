@@ -18,7 +18,7 @@ from tests.support.tiff import read_byte_map
 
 
 @pytest.fixture(scope="module")
-def samples(tables):
+def labelled_pixels(tables):
     return tables.query("labelled_pixels")
 
 
@@ -58,7 +58,7 @@ def test_files_become_maps_that_match_the_figures_and_beat_simple_rules(spark, t
     assert release.read_table("rejected").count() == statuses[False]
 
 
-def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(spark, tables, samples, output):
+def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(spark, tables, labelled_pixels, output):
     nodes = keyed(flood.forest_fit(spark, tables, output), "tree_id", "node_id")
     children = Counter()
     for (tree, _), node in nodes.items():
@@ -73,8 +73,8 @@ def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(
     vote = imagery.forest_voter(
         [(*key, n["feature_index"], n["threshold"], n["prediction"]) for key, n in nodes.items()]
     )
-    values = columns(samples, *FEATURES)
-    labels = columns(samples, "label")[:, 0]
+    values = columns(labelled_pixels, *FEATURES)
+    labels = columns(labelled_pixels, "label")[:, 0]
     votes = np.array([vote(vector) for vector in values.tolist()])
     assert (votes == labels).sum() > best_single_threshold(values, labels)
 
@@ -93,10 +93,10 @@ def test_published_forest_is_well_formed_beats_a_threshold_and_is_what_predicts(
     assert_same(flood.forest_predict(spark, tables), expected, "scene_id", "y", "x")
 
 
-def test_forests_per_scene_beat_guessing_on_held_out_pixels(spark, tables, samples, monkeypatch):
+def test_forests_per_scene_beat_guessing_on_held_out_pixels(spark, tables, labelled_pixels, monkeypatch):
     monkeypatch.setattr(forest, "ROWS_PER_TILE", 1000)
     found = keyed(flood.flood_forest_per_scene(spark, tables), "scene_id")
-    scenes = grouped(samples, "scene_id")
+    scenes = grouped(labelled_pixels, "scene_id")
     assert found.keys() == scenes.keys()
     right = guessed = 0
     for scene_id, rows in scenes.items():
@@ -120,12 +120,13 @@ def test_a_group_learns_only_from_its_own_rows(spark):
     assert predictions == [1, 1, 1, 0, 0, 1, None, None]
 
 
-def test_all_three_models_halve_the_errors_of_guessing(spark, tables, samples):
+def test_all_three_models_halve_the_errors_of_guessing(spark, tables, labelled_pixels):
     found = keyed(flood.flood_model_compare(spark, tables), "model")
     assert found.keys() == {"forest", "tree", "logistic"}
     assert len({row["tp"] + row["fn"] for row in found.values()}) == 1
+    total = len(labelled_pixels)
     for row in found.values():
-        assert (row["train_pixels"], row["test_pixels"]) == (len(samples) // 10, len(samples) - len(samples) // 10)
+        assert (row["train_pixels"], row["test_pixels"]) == (total // 10, total - total // 10)
         assert row["fp"] + row["fn"] <= min(row["tp"] + row["fn"], row["tn"] + row["fp"]) / 2
 
 
