@@ -1,9 +1,10 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import closing, suppress
 
+from pyarrow import NativeFile
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -82,12 +83,18 @@ def _task_filesystem(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def task_opener(folder_uri: str) -> Callable[[str], NativeFile]:
+    """On an executor: a function that opens a folder's file by name, for reading any range of its bytes."""
+    filesystem, folder = _task_filesystem(folder_uri)
+    return lambda name: filesystem.open_input_file(f"{folder}/{name}")
+
+
 def read_from_task(folder_uri: str, names: Iterable[str]) -> Iterable[bytes | None]:
     """Read files on an executor, one at a time. One that is absent or empty gives None."""
-    filesystem, folder = _task_filesystem(folder_uri)
+    open_file = task_opener(folder_uri)
     for name in names:
         content = None
-        with suppress(FileNotFoundError), filesystem.open_input_file(f"{folder}/{name}") as stream:
+        with suppress(FileNotFoundError), open_file(name) as stream:
             content = stream.read()
         yield content or None
 
