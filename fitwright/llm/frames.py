@@ -1,11 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fitwright.sources.filesystem import hadoop_path
 from fitwright.workspace import interim_folder
@@ -19,6 +22,7 @@ _WHILE_STORING = {
     # An executor holds each Arrow batch several times over, outside its heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+_BATCH_BYTES = 2**22
 
 
 @contextmanager
@@ -84,3 +88,26 @@ def unpack_carried(rows: DataFrame) -> DataFrame:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would repeat it for every use inside an array lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``work`` as tuples. They travel in Arrow batches of a few megabytes."""
+    layout = StructType.fromDDL(schema)
+    kind = to_arrow_type(layout)
+
+    def size_of(value: object) -> int:
+        if isinstance(value, (tuple, list)):
+            return sum(map(size_of, value))
+        return 8 + (len(value) if isinstance(value, (str, bytes)) else 0)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in work(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            held.append(row)
+            if (size := size + size_of(row)) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+
+    return rows.mapInArrow(run, layout)
