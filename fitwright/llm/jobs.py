@@ -1,8 +1,9 @@
-"""The corpus operators as jobs over the tables ``documents``, ``benchmark``, ``labels``, ``conversations``."""
+"""The corpus operators as jobs over a folder of tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.llm.capture_index import index_archives, read_payloads
 from fitwright.llm.chat import format_conversations, text_parts
 from fitwright.llm.decontamination import find_contamination
 from fitwright.llm.fingerprints import fingerprint_documents, locate_edits
@@ -14,8 +15,14 @@ from fitwright.llm.licenses import scan_licenses
 from fitwright.llm.packing import batch_by_length
 from fitwright.llm.quality import document_statistics, fit_quality_model, score_quality
 from fitwright.llm.similarity_join import similarity_join
+from fitwright.llm.spelling import group_spellings, letter_runs
 from fitwright.llm.substring_dedup import remove_repeats
 from fitwright.llm.tokens import count_tokens
+from fitwright.llm.warc import write_archives
+from fitwright.llm.whitening import fit_whitening, identity_error, is_finite_embedding
+from fitwright.sources.folders import scan_folder
+from fitwright.sources.releases import latest_release, publishing
+from fitwright.workspace import interim_folder
 
 # The plain names whose every mention is reported, even inside a more specific detection.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
@@ -116,6 +123,75 @@ def chat_transcripts(spark: SparkSession, tables: str) -> DataFrame:
     return format_conversations(turns if "parts" in turns.columns else turns.withColumn("parts", text_parts("text")))
 
 
+def spelling_variants(spark: SparkSession, tables: str, min_length: int = 6, min_count: int = 5) -> DataFrame:
+    """Give every word of the documents the much commoner spelling that it is one edit away from, if there is one."""
+    return group_spellings(letter_runs(read_table(spark, tables, "documents"), min_length), min_length, min_count)
+
+
+def archive_pages(spark: SparkSession, tables: str, output: str | None = None, min_revisit_bytes: int = 0) -> DataFrame:
+    """Publish the pages as WARC ``archives`` with one ordered ``index``, and list the captures as read back."""
+    with publishing(spark, output or interim_folder(spark)) as release:
+        folder = release.path("archives")
+        files = write_archives(read_table(spark, tables, "pages"), folder, min_revisit_bytes)
+        index = release.write_table("index", index_archives(release.write_table("files", files), folder))
+    history = "url_key", "visit", "position"
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *history)
+
+
+def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Index a folder of ``.warc.gz`` files: all captures in the order of their URL key and time."""
+    return index_archives(scan_folder(spark, folder, "*.warc.gz"), folder)
+
+
+def archived_pages(spark: SparkSession, archive: str, key_prefix: str = "") -> DataFrame:
+    """Read back from the output of ``archive_pages`` the pages whose URL key starts like ``org,example``."""
+    release = latest_release(spark, archive)
+    chosen = release.read_table("index").where(F.col("url_key").startswith(key_prefix))
+    return read_payloads(chosen, release.path("archives")).selectExpr("page_id", "url", "string(payload) AS html")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, components: int | None = None) -> DataFrame:
+    """Whiten every embedding, on all components or the leading ones. An unusable vector gives null."""
+    rows = read_table(spark, tables, "embeddings")
+    return rows.select("vec_id", fit_whitening(rows, "embedding", components).whitened("embedding").alias("embedding"))
+
+
+def whitening_report(spark: SparkSession, tables: str, components: int = 4, grid: int = 256) -> DataFrame:
+    """List each finite embedding's leading whitened coordinates, with figures by which to check the whitening.
+
+    Entries are rounded down to whole steps of 1 / ``grid``, and the ``n`` distinct results are fitted, so that copies
+    do not tilt the components. ``deviation`` is exactly ``n`` squared times the squared distance from their mean, or
+    null if that exceeds 64 bits. It and ``whitened`` are null for a vector whose length is not the commonest.
+    """
+    finite = read_table(spark, tables, "embeddings").where(is_finite_embedding("embedding"))
+    points = finite.selectExpr("vec_id", f"transform(embedding, entry -> floor({grid} * double(entry))) AS point")
+    fitted = materialize(points.select("point").distinct())
+    model = fit_whitening(fitted, "point", components)
+
+    n, has_width = F.lit(model.rows).cast("bigint"), F.size("point") == len(model.mean)
+    sums = fitted.where(has_width).select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(sums.collect())]).cast("array<bigint>")
+    gaps = F.zip_with("point", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+    shares = F.lit((model.variances / (model.total_variance or 1)).tolist()).cast("array<double>")
+    unplaced = F.array_repeat(F.expr("double(NULL)"), len(model.variances))
+    placed = points.select(
+        "vec_id",
+        F.when(has_width, deviation).alias("deviation"),
+        F.coalesce(model.whitened("point"), unplaced).alias("coordinates"),
+    )
+    return placed.select("vec_id", "deviation", F.posexplode("coordinates").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "at").alias("explained"),
+        F.lit(identity_error(fitted, model, "point")).alias("identity_error"),
+    )
+
+
 JOBS = (
     benchmark_contamination,
     backoff_scores,
@@ -129,4 +205,10 @@ JOBS = (
     document_fingerprints,
     document_edits,
     chat_transcripts,
+    spelling_variants,
+    archive_pages,
+    capture_histories,
+    archived_pages,
+    whitened_embeddings,
+    whitening_report,
 )
