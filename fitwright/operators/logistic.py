@@ -5,29 +5,38 @@ the same way at every size. Feature space is cut into boxes, and a box with more
 spread over those nodes. The summary's *cells* are the nodes and the remaining feature vectors, with their row and
 positive counts, so it is bounded by the features' ranges and not by the rows. Boxes are narrow enough that no feature
 moves the score by more than 1 within one, which keeps every mean gradient within about 1e-11 of the exact one.
+
+A box has tenfold the nodes with each feature, so beyond two features every row is a cell of its own. Cells that are too
+many for one task stay spread over the cluster, and ``descent_path`` takes all their steps in about ten passes.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import is_finite, sigmoid, sql_double
-from fitwright.operators.blocks import Blocks, map_small_groups, matrix
+from fitwright.operators.blocks import Blocks, add_up, map_small_groups, matrix
+from fitwright.operators.descent_path import DescentPath, anchor_sums, moment_sums
 from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.pca import merge_scatters, scatter_of_block
 from fitwright.parallelism import task_count
-from fitwright.workspace import checkpoint_and_measure, local_table
+from fitwright.workspace import checkpoint_and_measure, local_table, write_interim
 
 log = logging.getLogger(__name__)
 
-# The steps of larger summaries are spread over the cluster, in passes that all such groups share. Results are equal.
+# The steps of larger summaries are spread over the cluster, in passes that such groups share. So are those of a smaller
+# one that holds so much of all cells that everything would wait for its task. Results are equal.
 MAX_TASK_CELLS = 2_000_000
+_LEAST_SPREAD_CELLS = 20_000
+_GROUPS_PER_PASS = 32
+_MOST_CONDENSED_FEATURES = 2
 _CELLS_PER_TASK = 500, 200_000
 _NODES = np.cos((np.arange(10) + 0.5) * np.pi / 10)
 _FIRST_SIDE = 1 / 4
@@ -80,7 +89,7 @@ def descend(
 
     Only rows with finite features and a label of 0 or 1 count. None if there are none.
     """
-    fit = _descend(rows.withColumn("_group", F.lit(0)), ["_group"], list(features), label, rate, steps).first()
+    fit = _descend(rows.withColumn("_group", F.lit(0)), ["_group"], list(features), label, rate, steps, _only_fit)
     if fit is None:
         return None
     *weights, bias = fit["parameters"]
@@ -92,23 +101,38 @@ def descend_per_group(
     rows: DataFrame, groups: Sequence[str], features: Sequence[str], label: str, rate: float = 0.01, steps: int = 10_000
 ) -> DataFrame:
     """A separate ``descend`` for each group without null keys: its ``rows`` and ``parameters`` (weights, then bias)."""
-    fits = _descend(rows.dropna(subset=list(groups)), list(groups), list(features), label, rate, steps)
+    fits = _descend(rows.dropna(subset=list(groups)), list(groups), list(features), label, rate, steps, _stored_fits)
     return fits.select(*groups, "rows", "parameters")
 
 
-def _descend(rows: DataFrame, groups: list[str], features: list[str], label: str, rate: float, steps: int) -> DataFrame:
-    """Summarise and descend; and again with narrower boxes, should a weight have grown too large for them."""
+def _only_fit(fits: DataFrame, width: int) -> tuple[Row | None, list[float]]:
+    fit = next(iter(fits.collect()), None)
+    return fit, fit["peaks"][:width] if fit else [0.0] * width
+
+
+def _stored_fits(fits: DataFrame, width: int) -> tuple[DataFrame, list[float]]:
+    largest = F.array(*(F.expr(f"coalesce(max(peaks[{at}]), 0D)") for at in range(width)))
+    stored, figures = checkpoint_and_measure(fits, peaks=largest)
+    return stored, figures["peaks"]
+
+
+def _descend(
+    rows: DataFrame, groups: list[str], features: list[str], label: str, rate: float, steps: int, evaluate: Callable
+) -> DataFrame | Row | None:
+    """Summarise and descend; and again with narrower boxes, should a weight have grown too large for them.
+
+    ``evaluate`` computes the table of fits, and returns the result with the largest size that each weight reached.
+    """
     if steps < 1:
         raise ValueError("A descent takes at least one step.")
     usable = rows.where(is_finite(*features) & F.col(label).isin(0, 1))
     values = (F.col(feature).cast("double").alias(feature) for feature in features)
     usable = usable.select(*groups, *values, F.col(label).cast("double").alias("_label"))
     sides = np.full(len(features), _FIRST_SIDE)
-    largest = F.array(*(F.expr(f"coalesce(max(peaks[{at}]), 0D)") for at in range(len(features))))
     while True:
         fits = _descend_summary(_summarise(usable, groups, features, sides), groups, features, rate, steps)
-        fits, figures = checkpoint_and_measure(fits, peaks=largest)
-        swings = sides * figures["peaks"]
+        fits, peaks = evaluate(fits, len(features))
+        swings = sides * peaks
         if not (swings > 1).any():
             return fits
         sides = sides / np.where(swings > 1, 2 * swings, 1)
@@ -116,6 +140,11 @@ def _descend(rows: DataFrame, groups: list[str], features: list[str], label: str
 
 def _summarise(rows: DataFrame, groups: list[str], features: list[str], sides: np.ndarray) -> Sized:
     """Add the rows up into cells. A feature that is constant in a crowded box needs no nodes there."""
+    if len(features) == 1:
+        return _summarise_intervals(rows, groups, features[0], sides[0])
+    if len(features) > _MOST_CONDENSED_FEATURES:
+        cells = rows.selectExpr("*", "1D AS _rows", "_label AS _positives", "false AS _condensed")
+        return sized(cells.drop("_label"), write_interim)
     corners = [f"_corner{at}" for at in range(len(features))]
     # So far out that doubles could not tell nodes apart, a row is in no box.
     scaled = [F.try_divide(feature, F.lit(side)) for feature, side in zip(features, sides)]
@@ -138,28 +167,45 @@ def _summarise(rows: DataFrame, groups: list[str], features: list[str], sides: n
     return sized(spread.groupBy(*groups, *features).agg(*map(F.expr, sums)))
 
 
-def _node_shares(corner: str, side: float) -> str:
+def _summarise_intervals(rows: DataFrame, groups: list[str], feature: str, side: float) -> Sized:
+    """The summary of one feature, from one scan. Its boxes have so few nodes that all are summed, crowded or not."""
+    scaled = F.try_divide(feature, F.lit(side))
+    boxed = rows.withColumn("_corner", F.when(F.abs(scaled) < 1e9, F.floor(scaled)))
+    boxed = boxed.withColumn("_offset", 2 * (scaled - F.col("_corner")) - 1)
+    cell = "struct({} AS _position, sum({}) AS _rows, sum({} * _label) AS _positives, {} AS _condensed)".format
+    nodes = ", ".join(cell(position, share, share, "true") for position, share in _nodes("_corner", side))
+    low, high = f"min(`{feature}`)", f"max(`{feature}`)"
+    cells = F.expr(f"if({low} < {high}, array({nodes}), array({cell(low, '1D', '1D', 'false')})) AS _cells")
+    boxes = boxed.groupBy(*groups, "_corner", F.when(F.isnull("_corner"), F.col(feature))).agg(cells)
+    return sized(boxes.select(*groups, F.inline("_cells")).withColumnRenamed("_position", feature))
+
+
+def _nodes(corner: str, side: float) -> Iterator[tuple[str, str]]:
     """SQL for the nodes along one side of a box, each with its Lagrange weight at ``_offset`` (from -1 to 1)."""
-    nodes = []
     for index, node in enumerate(_NODES):
         rest = np.delete(_NODES, index)
         share = " * ".join(f"(_offset - {sql_double(other)})" for other in rest)
         position = f"({corner} + {sql_double((node + 1) / 2)}) * {sql_double(side)}"
-        nodes.append(f"struct({position} AS _position, {share} / {sql_double(np.prod(node - rest))} AS _share)")
+        yield position, f"{share} / {sql_double(np.prod(node - rest))}"
+
+
+def _node_shares(corner: str, side: float) -> str:
+    nodes = (f"struct({position} AS _position, {share} AS _share)" for position, share in _nodes(corner, side))
     return f"array({', '.join(nodes)})"
 
 
 def _descend_summary(cells: Sized, groups: list[str], features: list[str], rate: float, steps: int) -> DataFrame:
     spark, small, spread_fits = cells.table.sparkSession, cells.table, []
     schema = f"{cells.table.select(*groups).schema.toDDL()}, {_FIT}"
-    if cells.rows > MAX_TASK_CELLS:
-        oversized = sized(cells.table.groupBy(*groups).count().where(F.col("count") > MAX_TASK_CELLS).select(*groups))
+    limit = min(MAX_TASK_CELLS, max(_LEAST_SPREAD_CELLS, cells.rows // _GROUPS_PER_PASS))
+    if cells.rows > limit:
+        oversized = sized(cells.table.groupBy(*groups).count().where(F.col("count") > limit).select(*groups))
         if oversized.rows:
             spread_fits = _descend_by_passes(cells.table, oversized.table, features, rate, steps)
             small = balanced_join(cells.table, oversized, groups, "left_anti")
     work = partial(_descend_bundle, groups=groups, features=features, rate=rate, steps=steps)
     fits = map_small_groups(small, groups, work, schema, task_count(spark, cells.rows, *_CELLS_PER_TASK))
-    return fits.union(local_table(spark, spread_fits, schema))
+    return fits.union(local_table(spark, spread_fits, schema)) if spread_fits else fits
 
 
 def _run_steps(gradient_at: Callable, shape: tuple, rate: float, steps: int) -> tuple:
@@ -207,30 +253,39 @@ def _descend_bundle(
 
 
 def _descend_by_passes(cells: DataFrame, keys: DataFrame, features: list[str], rate: float, steps: int) -> list[tuple]:
-    """The fits of the groups with these keys, of which there is at most one per ``MAX_TASK_CELLS`` cells."""
+    """The fits of the groups with these keys: a few dozen, and at most one more per ``MAX_TASK_CELLS`` cells."""
     found = keys.collect()
-    log.warning("%d summaries are too large for a task, so each step takes one pass over them all.", len(found))
     numbers = [(*key, number) for number, key in enumerate(found)]
     numbers = local_table(cells.sparkSession, numbers, f"{keys.schema.toDDL()}, _number int")
 
-    def pack(batch: pa.RecordBatch) -> tuple:
-        return *_arrays(batch, features), batch["_number"].to_numpy(), batch["_condensed"].to_numpy(False)
+    def pack(batch: pa.RecordBatch) -> dict[int, tuple]:
+        owners = batch["_number"].to_numpy()
+        parts = {number: batch.filter(owners == number) for number in np.unique(owners).tolist()}
+        return {number: (*_arrays(own, features), own["_condensed"].true_count) for number, own in parts.items()}
 
-    def per_group(owners: np.ndarray, *columns: np.ndarray) -> tuple:
-        return tuple(np.bincount(owners, column, len(found)) for column in columns)
+    def measure(block: dict, _: None) -> dict:
+        return {number: (*moment_sums(inputs, rows), nodes) for number, (inputs, rows, _, nodes) in block.items()}
 
-    def summed_gradient(block: tuple, parameters: np.ndarray) -> tuple:
-        inputs, rows, positives, owners, _ = block
-        chances = np.exp(-np.logaddexp(0, -np.einsum("pc,pc->c", parameters[:, owners], inputs)))
-        return per_group(owners, *(inputs * (rows * chances - positives)))
+    def sum_at(block: dict, anchors: dict) -> dict:
+        return {number: (anchor_sums(*block[number][:3], anchors[number]),) for number in block.keys() & anchors.keys()}
 
+    fits, paths = [], {}
     with Blocks(balanced_join(cells, numbers, keys.columns), pack) as blocks:
-        totals, condensed = np.rint(blocks.fold(lambda block, _: per_group(block[3], block[1], block[4])))
-        *vectors, peak = _run_steps(
-            lambda at: np.array(blocks.fold(summed_gradient, at)) / totals, (len(features) + 1, len(found)), rate, steps
-        )
-    columns = (values.T.tolist() for values in (*vectors, np.where(condensed, peak, 0.0)))
-    return [(*key, int(total), *fit) for key, total, *fit in zip(found, totals, *columns)]
+        moments = blocks.fold(measure, merge=_add_up_by_group)
+        waiting = ((number, DescentPath(own[:-1], rate, steps)) for number, own in sorted(moments.items()))
+        while paths := paths | dict(islice(waiting, _GROUPS_PER_PASS - len(paths))):
+            anchors = {number: path.anchors for number, path in paths.items()}
+            for number, (sums,) in blocks.fold(sum_at, anchors, _add_up_by_group).items():
+                paths[number].advance(sums)
+                if paths[number].finished:
+                    path, is_condensed = paths.pop(number), moments[number][-1] > 0
+                    vectors = path.parameters, path.first_gradient, path.last_gradient, path.peak * is_condensed
+                    fits.append((*found[number], round(path.rows), *(vector.tolist() for vector in vectors)))
+    return fits
+
+
+def _add_up_by_group(first: dict[int, tuple], second: dict[int, tuple]) -> dict[int, tuple]:
+    return first | second | {number: add_up(first[number], second[number]) for number in first.keys() & second.keys()}
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
 """Comparing results without regard to row order."""
 
 import math
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -44,3 +46,15 @@ def scores(pairs) -> dict:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def counting_jobs(spark):
+    """A list that holds the ids of the block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -3,10 +3,11 @@ import pytest
 
 from fitwright.errors import NotEnoughData
 from fitwright.operators import linear, logistic
+from fitwright.operators.descent_path import DescentPath, anchor_sums, moment_sums
 from fitwright.plans import regression
 from fitwright.sources.releases import latest_release
 from fitwright.workspace import local_table
-from tests.support.compare import assert_same, keyed, scores
+from tests.support.compare import assert_same, counting_jobs, keyed, scores
 from tests.support.numbers import (
     chances,
     columns,
@@ -229,6 +230,66 @@ def test_groups_too_large_for_a_task_share_their_passes(spark, monkeypatch, cont
         assert fits[group]["parameters"] == pytest.approx(expected, rel=1e-12)
 
 
+def noisy_classes(rows: int, width: int, noise: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(width)
+    inputs = random.normal(size=(rows, width))
+    return inputs, (inputs @ random.normal(size=width) + noise * random.logistic(size=rows) > 0).astype(int)
+
+
+@pytest.mark.parametrize(
+    ("width", "noise", "scale", "shift", "rate", "steps"),
+    [
+        (40, 1, 1, 0, 0.01, 10_000),
+        (5, 0, 1, 0, 5.0, 10_000),
+        (5, 1, 5, 25, 0.01, 10_000),
+        (4, 1, [0, 1e-6, 1, 10], [0, 7, 0, 0], 0.01, 20_000),
+        (3, 1, 1, 0, 0.1, 1),
+    ],
+    ids=["many features", "separable", "swinging", "uneven scales", "one step"],
+)
+def test_a_corrected_forecast_is_the_plain_descent(width, noise, scale, shift, rate, steps):
+    features, labels = noisy_classes(400, width, noise)
+    features = features * scale + shift
+    inputs, rows = np.vstack([features.T, np.ones(len(labels))]), np.ones(len(labels))
+    path, passes = DescentPath(moment_sums(inputs, rows), rate, steps), 0
+    while not path.finished:
+        path.advance(anchor_sums(inputs, rows, labels, path.anchors))
+        assert (passes := passes + 1) < 40
+    found = np.array([path.parameters, path.first_gradient, path.last_gradient])
+    assert found == pytest.approx(np.array(logistic_steps(features, labels, rate, steps)), rel=1e-9, abs=1e-10)
+
+
+def test_five_continuous_features_take_ten_thousand_steps_in_few_jobs(spark):
+    inputs, labels = noisy_classes(24_000, 5)
+    inputs, names = inputs * [1, 2, 5, 0.1, 3] + 3, list("abcde")
+    rows = local_table(spark, zip(*inputs.T, labels), ", ".join([*(f"{name} double" for name in names), "y int"]))
+    with counting_jobs(spark) as jobs:
+        fit = logistic.descend(rows, names, "y")
+    parameters, first, last = logistic_steps(inputs, labels)
+    assert 0 < len(jobs) < 40 and fit.rows == len(labels)
+    assert [*fit.model.weights, fit.model.bias] == pytest.approx(parameters, rel=1e-9)
+    assert fit.first_gradient + fit.last_gradient == pytest.approx([*first, *last], abs=1e-11)
+
+
+def test_more_large_groups_than_share_a_pass_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_TASK_CELLS", 100)
+    monkeypatch.setattr(logistic, "_GROUPS_PER_PASS", 2)
+    inputs, labels = noisy_classes(900, 3)
+    groups = np.digitize(np.arange(len(labels)), [30, 200, 500])
+    rows = local_table(spark, zip(groups, *inputs.T, labels), "g int, a double, b double, c double, y int")
+    fits = keyed(logistic.descend_per_group(rows, ["g"], list("abc"), "y", 0.05, 300), "g")
+    for group in range(4):
+        expected = logistic_steps(inputs[groups == group], labels[groups == group], 0.05, 300)[0]
+        assert fits[group]["parameters"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_one_feature_with_repeats_and_far_outliers_is_summarised_in_one_scan(spark, continuous):
+    inputs = np.append(continuous[0][:, 0], [7.0] * 50 + [3e9, 3e9, 4e9])[:, None]
+    labels = np.append(continuous[1], [1] * 53)
+    fit = logistic.descend(local_table(spark, zip(inputs[:, 0], labels), "a double, y int"), ["a"], "y", 1e-6, 50)
+    assert [*fit.model.weights, fit.model.bias] == pytest.approx(logistic_steps(inputs, labels, 1e-6, 50)[0], rel=1e-9)
+
+
 def test_converged_fit_has_no_gradient_left(spark, tables):
     points = [row for row in tables.rows("feature_points") if usable(row["features"]) and (row["label"] or 0) >= 0]
     points = [row for row in points if row["label"] is not None]
