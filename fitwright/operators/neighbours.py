@@ -11,9 +11,11 @@ user's by ``gap`` can be no better than ``(gap ** 2, id)``, and that bound only
 ordered by their distance so far, form one more such queue. Each user reads just the heads of their queues, and reads
 on only while an unread entry could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor,
 2003). Should some have to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard
-and once for all who gave the same ratings.
+and once for all who gave the same ratings. An approximate search never reads that deep: as soon as reading on would
+cost more than the last reading did, it hands the remaining users to ``neighbour_index``.
 """
 
+import math
 from functools import partial, reduce
 
 import numpy as np
@@ -22,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitwright.operators import neighbour_index
 from fitwright.operators.blocks import group_starts, map_small_groups
 from fitwright.operators.joins import Sized, balanced_join, renamed, sized
 from fitwright.operators.ranking import first_per_group
@@ -81,8 +84,9 @@ def nearest_neighbours(
     """``(user_id, neighbour_rank, neighbour_id, distance, shared)`` for the given users, or for everyone.
 
     The result is exact by default. A positive ``miss_share`` ends the search sooner: equally distant users then
-    count as interchangeable, and up to that share of the users may keep neighbours that are not the nearest. Everyone
-    still gets as many neighbours as the exact search would give them.
+    count as interchangeable, and up to that share of the users may keep neighbours that are not the nearest. That is
+    proven where queues are read, and audited on a sample where the index is used. Distances are always true, and
+    everyone still gets as many neighbours as the exact search would give them.
     """
     if count < 1:
         raise ValueError("The number of neighbours must be at least 1.")
@@ -167,18 +171,29 @@ def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share:
     niche_only = balanced_join(own, uncertain, ["user_id"], "left_anti")
     settled = [_best_partners(matrix, niche_only, matrix.niche_audiences, count)]
     depth = _DEPTH_PER_NEIGHBOUR * count
-    may_miss = miss_share * uncertain.rows
+    may_miss, last_readers = miss_share * uncertain.rows, math.inf
+
+    def exact(users: DataFrame) -> DataFrame:
+        return _compare_with_everyone(matrix, balanced_join(own, users, ["user_id"], "left_semi"), count)
+
     while uncertain.rows:
         own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
-        if depth * matrix.popular_above >= _BREAK_EVEN_DEPTH * matrix.popular_items.figures["largest"]:
+        too_deep = depth * matrix.popular_above >= _BREAK_EVEN_DEPTH * matrix.popular_items.figures["largest"]
+        worth_an_audit = miss_share and uncertain.rows > 2 * neighbour_index.AUDITED_USERS
+        if worth_an_audit and (too_deep or uncertain.rows * _DEPTH_GROWTH > last_readers):
+            settled.append(neighbour_index.search_index(matrix, uncertain, count, may_miss, exact))
+            break
+        if too_deep:
             settled.append(_compare_with_everyone(matrix, own, count))
             break
+        last_readers = uncertain.rows
         candidates = checkpoint(_queue_heads(matrix, own, depth))
         closest = checkpoint(_closest(_distances_of(matrix, candidates.where("user_id != other_id")), count))
         uncertain = sized(_still_uncertain(uncertain.table, candidates, closest, count, exact_ties=not miss_share))
         if 0 < uncertain.rows <= may_miss:
             # So few may stop early, except for those who are still short of neighbours.
-            uncertain = sized(uncertain.table.where(f"bound.squared = {_HIGHEST}"))
+            short = sized(uncertain.table.where(f"bound.squared = {_HIGHEST}"))
+            uncertain, may_miss = short, may_miss - (uncertain.rows - short.rows)
         settled.append(balanced_join(closest, uncertain, ["user_id"], "left_anti"))
         depth *= _DEPTH_GROWTH
     return reduce(DataFrame.unionByName, settled)

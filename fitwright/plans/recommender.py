@@ -148,7 +148,7 @@ def nearest_users(spark: SparkSession, tables: str, neighbours: int = 2) -> Data
 
 
 def nearest_users_approx(spark: SparkSession, tables: str, neighbours: int = 2, miss_share: float = 0.04) -> DataFrame:
-    """Find near neighbours, stopping once all but ``miss_share`` of the users provably have the nearest."""
+    """Find near neighbours, stopping once all but ``miss_share`` of the users have the nearest."""
     return nearest_neighbours(read_matrix(spark, tables), neighbours, miss_share=miss_share).drop("shared")
 
 
