@@ -15,6 +15,11 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sql_doubles(values: Sequence[float]) -> str:
+    """SQL for a non-empty array of exactly these doubles. It is one literal, which is quick to parse however long."""
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+
+
 def is_finite(*columns: str) -> Column:
     """True if none of the columns is null, NaN or infinite."""
     tests = " AND ".join(f"abs(double(`{column}`)) < double('inf')" for column in columns)
@@ -37,15 +42,14 @@ def sigmoid(score: Column) -> Column:
 
 def _sum_over_vector(column: str, term: str, **constants: Sequence[float]) -> Column:
     """Sum the SQL ``term`` over an array, with ``{x}`` for the element and ``{name}`` for each constant's."""
-    literals = {name: [sql_double(value) for value in values] for name, values in constants.items()}
-    width = min(map(len, literals.values()))
+    width = min(map(len, constants.values()))
     if width <= _UNROLLED_WIDTH:
         terms = (
-            term.format(x=f"get(`{column}`, {index})", **{name: values[index] for name, values in literals.items()})
-            for index in range(width)
+            term.format(x=f"get(`{column}`, {at})", **{name: sql_double(own[at]) for name, own in constants.items()})
+            for at in range(width)
         )
         return F.expr(" + ".join(terms))
-    elements = {name: f"array({', '.join(values)})[i]" for name, values in literals.items()}
+    elements = {name: f"{sql_doubles(values)}[i]" for name, values in constants.items()}
     body = term.format(x=f"get(`{column}`, i)", **elements)
     return F.expr(f"aggregate(sequence(0, {width - 1}), 0D, (total, i) -> total + {body})")
 

@@ -1,5 +1,12 @@
-"""Principal components from one pass: tasks summarise their rows, and only a small covariance matrix is solved."""
+"""Principal components.
 
+Narrow vectors take one pass: tasks summarise their rows, and only a small covariance matrix is solved. For wide ones
+that matrix is never formed. Each pass multiplies a few directions by it instead, starting from random ones, so tasks
+and the session hold only some multiple of width times components.
+"""
+
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,8 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.numeric import projection, sql_double
-from fitwright.operators.blocks import fold_rows, matrix
+from fitwright.functions.numeric import projection, sql_double, sql_doubles
+from fitwright.operators.blocks import Blocks, fold_rows, matrix
+
+log = logging.getLogger(__name__)
+
+# A covariance matrix of this width takes 8 MB. It chooses the method; both give the same axes.
+MAX_COVARIANCE_WIDTH = 1_024
+# An axis is found when the covariance moves it off its line by less than this share of its variance.
+TOLERANCE = 1e-9
+MAX_PASSES = 300
+_SPARE_DIRECTIONS = 10
+_KEPT_BLOCKS = 4
+_UNROLLED_WIDTH = 64
 
 
 class Scatter(NamedTuple):
@@ -61,10 +79,14 @@ class PrincipalAxes:
             raise ValueError(f"Vectors of {len(summary.mean)} features cannot have {components} components.")
         covariance = summary.products / max(summary.rows - 1, 1)
         variances, vectors = np.linalg.eigh(covariance)
-        axes = vectors.T[::-1][:components]
+        leading = vectors.T[::-1][:components], variances[::-1][:components]
+        return cls.signed(summary.mean, *leading, np.trace(covariance))
+
+    @classmethod
+    def signed(cls, mean: np.ndarray, axes: np.ndarray, variances: np.ndarray, total: float) -> "PrincipalAxes":
+        """From unit axes of either sign, one per row."""
         axes = axes * np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
-        kept = np.maximum(variances[::-1][:components], 0)
-        return cls(summary.mean.tolist(), axes.tolist(), kept.tolist(), float(np.trace(covariance)))
+        return cls(mean.tolist(), axes.tolist(), np.maximum(variances, 0).tolist(), float(total))
 
     def scores(self, features: str) -> list[Column]:
         """A vector's coordinate along each axis."""
@@ -72,9 +94,78 @@ class PrincipalAxes:
 
     def with_rebuilt(self, points: DataFrame, features: str, name: str) -> DataFrame:
         """Add each vector as rebuilt from its coordinates along the axes."""
+        if len(self.mean) > _UNROLLED_WIDTH:
+            rebuilt = F.expr(sql_doubles(self.mean))
+            for score, axis in zip(self.scores(features), self.axes):
+                along = F.zip_with(F.array_repeat(score, len(axis)), F.expr(sql_doubles(axis)), lambda a, b: a * b)
+                rebuilt = F.zip_with(rebuilt, along, lambda a, b: a + b)
+            return points.withColumn(name, rebuilt)
         scores = {f"_score{index}": score for index, score in enumerate(self.scores(features))}
         elements = (
             " + ".join([sql_double(mean), *(f"{score} * {sql_double(load)}" for score, load in zip(scores, loadings))])
             for mean, *loadings in zip(self.mean, *self.axes)
         )
         return points.withColumns(scores).withColumn(name, F.expr(f"array({', '.join(elements)})")).drop(*scores)
+
+
+def fit_axes(
+    points: DataFrame, features: str, width: int, components: int, seed: int = 42
+) -> tuple[PrincipalAxes | None, int]:
+    """The leading axes of a column of finite arrays of ``width``, None if there are no rows; and the row count."""
+    directions = components + _SPARE_DIRECTIONS
+    if width <= max(MAX_COVARIANCE_WIDTH, (_KEPT_BLOCKS + 1) * directions) or components < 1:
+        summary = scatter(points, features)
+        return (PrincipalAxes.of(summary, components), summary.rows) if summary else (None, 0)
+
+    with Blocks(points.select(features), lambda batch: matrix(batch[0])) as blocks:
+        if (spread := blocks.fold(_spread_of_block, merge=_merge_spreads)) is None:
+            return None, 0
+        (rows, mean, squares), size = spread, 8 * width * directions
+
+        def times_covariance(basis: np.ndarray) -> np.ndarray:
+            return blocks.fold(_times_scatter, (mean, basis), summary_bytes=size)[0] / max(rows - 1, 1)
+
+        start = np.random.default_rng(seed).standard_normal((width, directions))
+        axes, variances = _leading_subspace(times_covariance, start, components)
+    return PrincipalAxes.signed(mean, axes, variances, squares / max(rows - 1, 1)), rows
+
+
+def _spread_of_block(vectors: np.ndarray, _: None) -> tuple:
+    """Like ``scatter_of_block``, with only the trace of the products."""
+    mean = vectors[0] + (vectors - vectors[0]).mean(axis=0)
+    return len(vectors), mean, np.linalg.norm(vectors - mean) ** 2
+
+
+def _merge_spreads(first: tuple, second: tuple) -> tuple:
+    (rows_a, mean_a, squares_a), (rows_b, mean_b, squares_b) = first, second
+    rows, gap = rows_a + rows_b, mean_b - mean_a
+    return rows, mean_a + gap * (rows_b / rows), squares_a + squares_b + gap @ gap * (rows_a * rows_b / rows)
+
+
+def _times_scatter(vectors: np.ndarray, model: tuple) -> tuple:
+    mean, basis = model
+    deviations = vectors - mean
+    return (deviations.T @ (deviations @ basis),)
+
+
+def _leading_subspace(multiply: Callable, start: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
+    """Randomised subspace iteration that also keeps the best of its earlier directions (Musco and Musco, 2015).
+
+    Each pass adds what the matrix does to the best directions that they cannot express yet. Where variances lie close
+    together, that takes about the square root of the passes of plain iteration.
+    """
+    directions = start.shape[1]
+    basis = np.linalg.qr(start).Q
+    images = multiply(basis)
+    for _ in range(MAX_PASSES):
+        variances, turn = (found[..., ::-1] for found in np.linalg.eigh(basis.T @ images))
+        basis, images = (side @ turn[:, : _KEPT_BLOCKS * directions] for side in (basis, images))
+        residuals = images[:, :directions] - basis[:, :directions] * variances[:directions]
+        allowed = TOLERANCE * (variances[:components] + 1e-4 * variances[0])
+        if (np.linalg.norm(residuals[:, :components], axis=0) <= allowed).all():
+            break
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, -directions:]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+    else:
+        log.warning("The principal axes have not converged after %d passes.", MAX_PASSES)
+    return basis.T[:components], variances[:components]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitwright.errors import NotEnoughData
 from fitwright.functions.numeric import is_finite_vector
 from fitwright.operators.kmeans import fit_kmeans
-from fitwright.operators.pca import PrincipalAxes, Scatter, scatter
+from fitwright.operators.pca import PrincipalAxes, Scatter, fit_axes, scatter
 from fitwright.plans.inputs import EMBEDDING_WIDTH, POINT_WIDTH, read_usable_embeddings, read_usable_points
 from fitwright.sources.releases import latest_release, publishing
 from fitwright.sources.tables import read_table
@@ -44,15 +44,14 @@ def pca_reduce(
     spark: SparkSession, tables: str, output: str | None = None, components: int = 2, width: int = POINT_WIDTH
 ) -> DataFrame:
     """Reduce every point to its principal components, keeping its id and label."""
-    summary = scatter(read_usable_points(spark, tables, width), "features")
-    if summary is None or summary.rows < 2:
+    model, usable_rows = fit_axes(read_usable_points(spark, tables, width), "features", width, components)
+    if usable_rows < 2:
         raise NotEnoughData("Principal components need at least two usable points.")
-    model = PrincipalAxes.of(summary, components)
     points = read_table(spark, tables, "feature_points")
     with publishing(spark, output) as release:
         release.write_json("axes", asdict(model))
         reduced = release.write_table("points", _reduced(points, model, "point_id", "label"))
-        rows = {"rows": reduced.count(), "usable_rows": summary.rows}
+        rows = {"rows": reduced.count(), "usable_rows": usable_rows}
         release.report("shape", {"before": {**rows, "width": width}, "after": {**rows, "width": components}})
     return reduced
 
@@ -61,7 +60,8 @@ def pca_fit(
     spark: SparkSession, tables: str, output: str | None = None, components: int = 2, width: int = POINT_WIDTH
 ) -> DataFrame:
     """Save and list the principal axes, with means and explained variance, so other data can be projected alike."""
-    model = varying_axes(scatter(read_usable_points(spark, tables, width), "features"), components)
+    model, _ = fit_axes(read_usable_points(spark, tables, width), "features", width, components)
+    model = model if model and model.total_variance else None
     with publishing(spark, output) as release:
         release.write_json("axes", model and asdict(model))
     return loadings_table(spark, model)
@@ -80,10 +80,10 @@ def pca_transform(spark: SparkSession, tables: str, model: str | None = None) ->
 def pca_denoise(spark: SparkSession, tables: str, components: int = 2, width: int = POINT_WIDTH) -> DataFrame:
     """Rebuild every usable point from its principal components, and show per feature what that removed."""
     points = read_usable_points(spark, tables, width)
-    summary = scatter(points, "features")
-    if summary is None:
+    model, _ = fit_axes(points, "features", width, components)
+    if model is None:
         return local_table(spark, [], "point_id bigint, feature_index int, denoised double, residual double")
-    rebuilt = PrincipalAxes.of(summary, components).with_rebuilt(points, "features", "rebuilt")
+    rebuilt = model.with_rebuilt(points, "features", "rebuilt")
     values = rebuilt.selectExpr("point_id", "features", "posexplode_outer(rebuilt) AS (feature_index, denoised)")
     return values.selectExpr("point_id", "feature_index", "denoised", "features[feature_index] - denoised AS residual")
 
@@ -105,10 +105,10 @@ def pca_kmeans(
 ) -> DataFrame:
     """Draw a labelled map of the embeddings: reduce them to two components, and cluster them in that plane."""
     vectors = read_usable_embeddings(spark, tables, width)
-    summary = scatter(vectors, "features")
-    if summary is None:
+    model, _ = fit_axes(vectors, "features", width, 2)
+    if model is None:
         return local_table(spark, [], "vec_id bigint, pc1 double, pc2 double, cluster int, sq_distance double")
-    plane = checkpoint(_reduced(vectors, PrincipalAxes.of(summary, 2), "vec_id"))
+    plane = checkpoint(_reduced(vectors, model, "vec_id"))
     plane = plane.withColumn("position", F.array("pc1", "pc2"))
     clustering = fit_kmeans(plane, "position", ["vec_id"], [clusters], seed)[clusters]
     return clustering.assign(plane, "position").drop("position")

@@ -1,9 +1,11 @@
+import pickle
+
 import numpy as np
 import pytest
 
 from fitwright.errors import NotEnoughData
-from fitwright.operators import blocks
-from fitwright.operators.pca import PrincipalAxes, scatter
+from fitwright.operators import blocks, pca
+from fitwright.operators.pca import PrincipalAxes, fit_axes, scatter
 from fitwright.plans import projection
 from fitwright.sources.releases import latest_release
 from fitwright.workspace import local_table
@@ -65,6 +67,47 @@ def test_wide_vectors_far_from_the_origin_merge_accurately_in_a_tree(spark, monk
     assert found == pytest.approx((near - near.mean(axis=0)) @ axes[0], abs=1e-4)
 
 
+def test_five_thousand_features_need_no_covariance_matrix(spark, own_tables, output, monkeypatch):
+    fold, sizes = blocks.Blocks.fold, []
+
+    def measured(self, summarise, model=None, **options):
+        summary = fold(self, summarise, model, **options)
+        sizes.extend(len(pickle.dumps(sent)) for sent in (model, summary))
+        return summary
+
+    monkeypatch.setattr(blocks.Blocks, "fold", measured)
+    monkeypatch.delattr(pca, "scatter")
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(150, 4)) @ random.normal(size=(4, 5_000)) + random.normal(1e4, 1, (150, 5_000))
+    own_tables.add("feature_points", [(point, vector, None) for point, vector in enumerate([*vectors, [1.0], None])])
+    found = sorted(projection.pca_reduce(spark, own_tables, output, width=5_000).collect())
+
+    axes, variances = principal_axes(vectors)
+    scores = (vectors - vectors.mean(axis=0)) @ axes[:2].T
+    assert np.array([row[2:] for row in found[:-2]]) == pytest.approx(scores, abs=1e-6)
+    assert [row[2:] for row in found[-2:]] == [(None, None)] * 2
+    saved = latest_release(spark, output).read_json("axes")
+    assert [*saved["variances"], saved["total_variance"]] == pytest.approx([*variances[:2], variances.sum()])
+    assert max(sizes) < 8 * 5_000 * 14 and len(sizes) < 2 * 10
+
+
+@pytest.mark.parametrize("rank", [0, 2, 90], ids=["equal vectors", "fewer directions than axes", "close variances"])
+def test_iterating_on_narrow_vectors_equals_solving_their_covariance(spark, monkeypatch, rank):
+    vectors = np.random.default_rng(2).normal(size=(400, 90)) * (np.arange(90) < rank) + 0.1
+    points = local_table(spark, enumerate(vectors.tolist()), "id int, f array<double>")
+    solved, _ = fit_axes(points, "f", 90, 3)
+    monkeypatch.setattr(pca, "MAX_COVARIANCE_WIDTH", 0)
+    monkeypatch.delattr(pca, "scatter")
+    iterated, rows = fit_axes(points, "f", 90, 3)
+    assert rows == 400 and fit_axes(points.limit(0), "f", 90, 3) == (None, 0)
+    assert [*iterated.variances, iterated.total_variance] == pytest.approx([*solved.variances, solved.total_variance])
+    assert np.array(iterated.axes[:rank]) == pytest.approx(np.array(solved.axes[:rank]), abs=1e-7)
+
+    axes, mean = np.array(solved.axes), vectors.mean(axis=0)
+    rebuilt = [row.again for row in sorted(iterated.with_rebuilt(points, "f", "again").collect())]
+    assert np.array(rebuilt) == pytest.approx(mean + (vectors - mean) @ axes.T @ axes, abs=1e-6)
+
+
 def test_too_few_distinct_points(spark, own_tables):
     own_tables.add("feature_points", [(1, [0.1] * 8, 0), (2, None, 0)]).add("embeddings", [])
     with pytest.raises(NotEnoughData):
