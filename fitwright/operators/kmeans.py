@@ -1,4 +1,7 @@
-"""k-means on dense vectors. Every Lloyd round is a pass that brings back only per-cluster sums."""
+"""k-means on dense vectors. Every Lloyd round is a pass that brings back only per-cluster sums.
+
+With many clusters, points are measured against just a few of them, through a ``CentroidIndex``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import is_finite_vector, seeded_hash, squared_distance
 from fitwright.operators.blocks import Blocks, add_up, matrix
+from fitwright.operators.centroid_index import MAX_UNINDEXED, CentroidIndex
 from fitwright.operators.seeding import choose_seeds, draw_candidates
 
 MAX_ROUNDS = 300
@@ -18,6 +22,8 @@ TOLERANCE = 3e-4
 _AT_REST = 1e-14
 # The most points that the exact refinement brings back from a pass. It saves passes and never changes a result.
 BORDER_POINTS = 2_048
+# Up to this many coordinates in all, the centroids are written into the plan and labelling needs no Python.
+MAX_INLINED_COORDINATES = 256
 _SEEDING_TRIES = 8
 _SPARE_CANDIDATES = 16
 
@@ -38,8 +44,10 @@ class Clustering:
         """Add the nearest ``cluster``, the lowest on ties, and ``sq_distance``; both null for an unusable vector."""
         if not self.centroids:
             return points.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS sq_distance")
-        distances = F.array(*(squared_distance(features, centroid) for centroid in self.centroids))
         usable = is_finite_vector(features, len(self.centroids[0]))
+        if np.size(self.centroids) > MAX_INLINED_COORDINATES:
+            return self._assign_by_index(points, F.when(usable, F.col(features)))
+        distances = F.array(*(squared_distance(features, centroid) for centroid in self.centroids))
         return (
             points.withColumn("_distances", F.when(usable, distances))
             .selectExpr(
@@ -50,6 +58,19 @@ class Clustering:
             .drop("_distances")
         )
 
+    def _assign_by_index(self, points: DataFrame, vector: Column) -> DataFrame:
+        shared = points.sparkSession.sparkContext.broadcast(_indexed(self.centroids))
+
+        def search(vectors: pa.Array) -> pa.Array:
+            clusters, squared = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+            usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+            if usable.any():
+                clusters[usable], squared[usable], _ = CentroidIndex(*shared.value).nearest(matrix(vectors.drop_null()))
+            return pa.StructArray.from_arrays([clusters, squared], ["cluster", "sq_distance"], mask=vectors.is_null())
+
+        found = F.arrow_udf(search, "cluster int, sq_distance double")(vector)
+        return points.withColumn("_found", found).select("*", "_found.*").drop("_found")
+
 
 NO_CLUSTERS = Clustering([], [], 0.0)
 
@@ -60,6 +81,11 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.array([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
 
 
+def _indexed(centroids: Sequence) -> tuple:
+    """The centroids' index, in the form in which it is broadcast."""
+    return tuple(CentroidIndex.of(np.array(centroids)))
+
+
 def _cluster_sums(points: np.ndarray, clusters: np.ndarray, count: int, weights: np.ndarray | None = None) -> tuple:
     weighted = points if weights is None else points * weights[:, None]
     sums = np.column_stack([np.bincount(clusters, column, count) for column in weighted.T])
@@ -87,10 +113,10 @@ def cluster_summary(points: np.ndarray, weights: np.ndarray, count: int, seed: i
         chosen = choose_seeds(lambda some: _distances(points, points[some]), weights, count, random)
         centroids, cost = points[chosen], np.inf
         for _ in range(MAX_ROUNDS):
-            distances, previous = _distances(points, centroids), cost
-            sizes, sums = _cluster_sums(points, distances.argmin(axis=0), len(centroids), weights)
+            (clusters, squared, _), previous = CentroidIndex.of(centroids).nearest(points), cost
+            sizes, sums = _cluster_sums(points, clusters, len(centroids), weights)
             centroids = _means(sizes, sums, centroids)
-            cost = weights @ distances.min(axis=0)
+            cost = weights @ squared
             if previous - cost <= TOLERANCE / 10 * cost:
                 break
         fits.append((cost, centroids[sizes > 0], sizes[sizes > 0]))
@@ -103,14 +129,14 @@ def _offset_sums(points: np.ndarray, clusters: np.ndarray, centroids: np.ndarray
 
 
 def _round_sums(block: tuple, candidates: dict) -> dict:
-    """Per candidate clustering: its sizes, offset sums and cost, and the point that is farthest from its centroid."""
+    """Per indexed clustering: its sizes, offset sums and cost, and the point that is farthest from its centroid."""
     points = block[0]
     found = {}
-    for key, centroids in candidates.items():
-        distances = _distances(points, centroids)
-        nearest = distances.min(axis=0)
+    for key, parts in candidates.items():
+        index = CentroidIndex(*parts)
+        clusters, nearest, _ = index.nearest(points)
         worst = float(nearest.max()), points[nearest.argmax()].tolist()
-        found[key] = (*_offset_sums(points, distances.argmin(axis=0), centroids), nearest.sum()), worst
+        found[key] = (*_offset_sums(points, clusters, index.centroids), nearest.sum()), worst
     return found
 
 
@@ -132,15 +158,16 @@ def _summarise(blocks: Blocks, per_round: int, count: int) -> tuple | None:
     """Share all points out between candidate seeds, and return each one's mean and size. None without points."""
     candidates = draw_candidates(
         blocks,
-        lambda points, known: _distances(points, np.array(known)).min(axis=0),
+        lambda points, known: CentroidIndex(*known).nearest(points).squared,
         lambda points, row: tuple(points[row].tolist()),
         per_round,
         count,
+        _indexed,
     )
     if not candidates:
         return None
     seeds = np.array(candidates)
-    (sizes, offsets, _), _ = blocks.fold(_round_sums, {count: seeds}, _merge_round_sums)[count]
+    (sizes, offsets, _), _ = blocks.fold(_round_sums, {count: _indexed(seeds)}, _merge_round_sums)[count]
     used = sizes > 0
     return seeds[used] + offsets[used] / sizes[used, None], sizes[used]
 
@@ -159,7 +186,9 @@ def fit_kmeans(
         summary = _summarise(blocks, 2 * max(counts) + _SPARE_CANDIDATES, max(counts))
         if summary is None:
             return dict.fromkeys(counts, NO_CLUSTERS)
-        fits = _converge(blocks, {count: cluster_summary(*summary, count, seed, _SEEDING_TRIES)[0] for count in counts})
+        # Over many clusters, good and bad luck even out within one try.
+        tries = {count: _SEEDING_TRIES if count <= MAX_UNINDEXED else 1 for count in counts}
+        fits = _converge(blocks, {count: cluster_summary(*summary, count, seed, tries[count])[0] for count in counts})
     return {count: fit.ordered_by(np.lexsort(np.array(fit.centroids).T[::-1])) for count, fit in fits.items()}
 
 
@@ -167,7 +196,7 @@ def _converge(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Cluste
     """Move each count's centroids until they are at rest, or one more round has been seen to gain too little."""
     fits: dict[int, Clustering] = {}
     for rounds in range(MAX_ROUNDS):
-        passed = blocks.fold(_round_sums, moving, _merge_round_sums)
+        passed = blocks.fold(_round_sums, {count: _indexed(own) for count, own in moving.items()}, _merge_round_sums)
         for count, ((sizes, offsets, cost), (worst_distance, worst_point)) in passed.items():
             used = sizes > 0
             centroids = moving.pop(count)[used]
@@ -218,9 +247,11 @@ def refine_kmeans(
 
     Late rounds move few points, so they do not each need a pass. While no centroid has moved by half of the
     widest margin among the border points, no other point can have changed cluster, and the next round follows
-    exactly from the border alone.
+    exactly from the border alone. Many clusters have too long a border for that, and save by their index instead.
     """
     centroids, rounds = np.array(start, float), 0
+    if len(centroids) > MAX_UNINDEXED:
+        return _refine_by_index(points, features, centroids, max_rounds)
     with _point_blocks(points, features, F.lit(0.0)) as blocks:
         while True:
             passed = blocks.fold(_sums_and_border, centroids, _merge_sums_and_borders)
@@ -242,3 +273,23 @@ def refine_kmeans(
                     return Clustering(centroids.tolist(), sizes.tolist(), float(cost))
                 if 2 * np.linalg.norm(centroids - anchor, axis=1).max() >= margins[-1]:
                     break
+
+
+def _indexed_sums(block: tuple, parts: tuple) -> tuple:
+    """A round's sizes, offset sums and cost, and a checksum of which point went where."""
+    (points, _, hashes), index = block, CentroidIndex(*parts)
+    clusters, squared, _ = index.nearest(points)
+    return *_offset_sums(points, clusters, index.centroids), squared.sum(), np.array([hashes @ clusters])
+
+
+def _refine_by_index(points: DataFrame, features: str, centroids: np.ndarray, max_rounds: int) -> Clustering:
+    sizes, cost, checksum = np.zeros(len(centroids), int), 0.0, None
+    with _point_blocks(points, features, F.xxhash64(features)) as blocks:
+        for _ in range(max_rounds):
+            if (passed := blocks.fold(_indexed_sums, _indexed(centroids))) is None:
+                break
+            previous, (sizes, offsets, cost, checksum) = checksum, passed
+            if checksum == previous:
+                break
+            centroids = centroids + offsets / np.maximum(sizes, 1)[:, None]
+    return Clustering(centroids.tolist(), sizes.tolist(), float(cost))

@@ -21,13 +21,18 @@ def _waiting_times(hashes: np.ndarray, round_number: int) -> np.ndarray:
 
 
 def draw_candidates(
-    blocks: Blocks, nearest: Callable, pick: Callable[..., Hashable], per_round: int, wanted: int
+    blocks: Blocks,
+    nearest: Callable,
+    pick: Callable[..., Hashable],
+    per_round: int,
+    wanted: int,
+    prepare: Callable = list,
 ) -> list:
     """k-means|| (Bahmani et al., 2012): passes that each draw a few rows by squared distance from those drawn before.
 
-    A block holds points, their numbers of copies and a seeded hash each. ``nearest(points, candidates)`` gives each
-    point's least squared distance, and ``pick(points, row)`` one point as a hashable value. Every row takes part in
-    every pass, and there are fewer than ``wanted`` candidates only if there are no more distinct points.
+    A block holds points, their numbers of copies and a seeded hash each. ``nearest(points, prepare(candidates))``
+    gives each point's least squared distance, and ``pick(points, row)`` one point as a hashable value. Every row takes
+    part in every pass, and there are fewer than ``wanted`` candidates only if there are no more distinct points.
     """
 
     def draw(block: tuple, state: tuple) -> list:
@@ -39,7 +44,8 @@ def draw_candidates(
 
     candidates = []
     for round_number in count():
-        drawn = blocks.fold(draw, (candidates, round_number), lambda a, b: nsmallest(per_round, a + b)) or []
+        state = candidates and prepare(candidates), round_number
+        drawn = blocks.fold(draw, state, lambda a, b: nsmallest(per_round, a + b)) or []
         more = list(dict.fromkeys([*candidates, *(point for _, point in drawn)]))
         if len(more) == len(candidates) or round_number + 1 >= _ROUNDS and len(more) >= wanted:
             return more

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from fitwright.errors import NotEnoughData
-from fitwright.operators import kmeans
+from fitwright.operators import centroid_index, kmeans
+from fitwright.operators.centroid_index import CentroidIndex
 from fitwright.plans import clustering
 from fitwright.sources.releases import latest_release
 from fitwright.workspace import local_table
-from tests.support.compare import assert_same, keyed
+from tests.support.compare import assert_same, keyed, plan_of
 from tests.support.numbers import (
     assert_good_clustering,
     columns,
@@ -98,6 +99,69 @@ def test_rare_vectors_among_many_copies_all_reach_the_summary(spark):
     assert kmeans.fit_kmeans(vectors, "f", ["id"], [20])[20].cost == 0
 
 
+@pytest.fixture(scope="module")
+def thousand_blobs() -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(3)
+    centres = random.uniform(-50, 50, (1_000, 4))
+    return centres, centres[random.integers(0, 1_000, 5_000)] + random.normal(size=(5_000, 4))
+
+
+@pytest.mark.parametrize(("width", "spread"), [(1, 40), (3, 6), (12, 2), (2, 1)])
+def test_the_index_finds_the_lowest_of_equally_near_centroids(width, spread):
+    random = np.random.default_rng(width)
+    centroids, points = random.integers(0, spread, (700, width)), random.integers(-4, 2 * spread, (900, width)) / 2
+    distances, found = squared_distances(points, centroids), CentroidIndex.of(centroids).nearest(points)
+    assert np.array_equal(found.clusters, distances.argmin(axis=1))
+    assert np.array_equal(found.squared, distances.min(axis=1))
+
+
+def test_the_index_measures_a_tenth_of_a_thousand_centroids_and_keeps_to_its_size(thousand_blobs, monkeypatch):
+    centres, points = thousand_blobs
+    found = CentroidIndex.of(centres).nearest(points)
+    assert found.measured < 100 * len(points)
+    monkeypatch.setattr(centroid_index, "MAX_INDEX_BYTES", 80_000)
+    small = CentroidIndex.of(centres)
+    assert sum(part.nbytes for part in small) <= 80_000
+    assert np.array_equal(small.nearest(points).clusters, found.clusters)
+    with pytest.raises(ValueError, match="exceed"):
+        CentroidIndex.of(np.tile(centres, 3))
+
+
+def test_refining_a_thousand_centroids_equals_plain_lloyd_rounds(spark, thousand_blobs):
+    _, points = thousand_blobs
+    start = np.vstack([points[:999], [[1e3] * 4]])
+    centroids, clusters = lloyd(points, start)
+    found = kmeans.refine_kmeans(as_table(spark, points), "f", start)
+    assert np.array(found.centroids) == pytest.approx(centroids, abs=1e-12)
+    assert found.members == np.bincount(clusters, minlength=1_000).tolist()
+
+
+def test_a_thousand_seeded_clusters_are_as_tight_as_the_true_ones(spark, thousand_blobs):
+    centres, points = thousand_blobs
+    fit = kmeans.fit_kmeans(as_table(spark, points), "f", ["id"], [1_000])[1_000]
+    assert len(fit.members) == 1_000 and min(fit.members) > 0 and sum(fit.members) == len(points)
+    assert fit.cost == pytest.approx(squared_distances(points, np.array(fit.centroids)).min(axis=1).sum())
+    assert fit.cost < squared_distances(points, centres).min(axis=1).sum()
+
+
+def test_labels_of_many_centroids_need_no_larger_plan_and_equal_those_of_the_inlined_ones(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    centroids = random.integers(0, 3, (1_000, 8)).astype(float).tolist()
+    vectors = [*(random.integers(0, 5, (500, 8)) / 2).tolist(), None, [1.0], [np.nan] * 8, [None] * 8]
+    rows = [{"point_id": point, "features": vector} for point, vector in enumerate(vectors)]
+    points = local_table(spark, enumerate(vectors), "point_id bigint, features array<double>").repartition(2)
+
+    def labelled(count: int):
+        return clustering.label_points(points, kmeans.Clustering(centroids[:count], [1] * count, 0.0))
+
+    assert abs(len(plan_of(labelled(1_000))) - len(plan_of(labelled(40)))) < 30
+    assert plan_of(labelled(1_000)).count("search(") == 1
+    assert_same(labelled(1_000), labelled_by(centroids, rows), "point_id")
+    inlined = keyed(labelled(20), "point_id")
+    monkeypatch.setattr(kmeans, "MAX_INLINED_COORDINATES", 0)
+    assert keyed(labelled(20), "point_id") == inlined
+
+
 def test_too_few_points(spark, own_tables):
     own_tables.add("feature_points", [(1, [1.0] * 8, None), (2, [1.0] * 8, None), (3, [1.0], None)])
     with pytest.raises(NotEnoughData):
