@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import lists_of, map_small_groups
@@ -49,11 +49,14 @@ def search_index(
 ) -> DataFrame:
     """``count`` ranked partners for each of the ``users``, as near as the nearest for all but ``may_miss`` of them.
 
-    ``exact`` searches for a table of users in full. It serves the audit, and whoever ends up short of neighbours.
+    ``exact`` searches for a table of users in full. It serves whoever ends up short of neighbours, and the audit if
+    there are prolific users, who have no profile.
     """
     users = renamed(users, "user_id")
     audited = checkpoint(users.table.orderBy(F.xxhash64("user_id"), "user_id").limit(AUDITED_USERS))
-    search = _Search(_profiles(matrix), users, count, sized(exact(audited)))
+    profiles = _profiles(matrix)
+    truth = exact(audited) if matrix.prolific_users.rows else _ranked(_sweep(profiles, audited, count), count)
+    search = _Search(profiles, users, count, sized(truth))
     allowed, everyone = may_miss / users.rows, search.profiles.rows
 
     tables = range(_FIRST_TABLES)
@@ -64,20 +67,23 @@ def search_index(
             break
         tables = range(tables.stop, 2 * tables.stop)
 
-    shards, swept = -(-everyone // TILE_USERS), range(_SWEEP_GROWTH)
-    while search.likely_misses > allowed and swept.start < shards:
-        search.absorb(search.swept_partners(swept, shards), len(range(shards)[swept.start : swept.stop]) * TILE_USERS)
-        swept = range(swept.stop, _SWEEP_GROWTH * swept.stop)
+    shards = range(-(-everyone // TILE_USERS))
+    swept = shards[:_SWEEP_GROWTH]
+    while search.likely_misses > allowed and swept:
+        among = F.pmod(F.hash("user_id"), F.lit(len(shards))).between(swept[0], swept[-1])
+        search.absorb(_sweep(profiles, search.pending, count, among), everyone * len(swept) // len(shards))
+        swept = shards[swept.stop : _SWEEP_GROWTH * swept.stop]
 
-    # Prolific users have no profile. If the audit still fails, they are the neighbours that are missing.
+    # If the audit fails even after the whole sweep, the neighbours that are missing are prolific users.
+    unfinished = search.likely_misses > allowed and matrix.prolific_users.rows
     complete = search.best.where(F.col("neighbour_rank") == count).select("user_id")
-    rest = search.pending if search.likely_misses > allowed else sized(users.table.join(complete, "user_id", "anti"))
+    rest = search.pending if unfinished else sized(users.table.join(complete, "user_id", "left_anti"))
     found = balanced_join(search.best, rest, ["user_id"], "left_anti")
     return found.unionByName(exact(rest.table)) if rest.rows else found
 
 
 class _Search:
-    """The ``best`` partners so far, the users who are ``pending``, and an upper estimate of the share who are missed."""
+    """The ``best`` partners so far, the ``pending`` users, and an upper estimate of the share who are missed."""
 
     def __init__(self, profiles: Sized, users: Sized, count: int, truth: Sized):
         self.profiles, self.pending, self.likely_misses = profiles, users, 1.0
@@ -87,9 +93,7 @@ class _Search:
     def absorb(self, pairs: DataFrame, compared: int) -> None:
         """Keep the closest of the old and new partners, and audit them."""
         log.info("comparing %d users with at most about %d others each", self.pending.rows, compared)
-        distinct = pairs.union(self.best.select(*_PAIR)).repartition("user_id").distinct()
-        ranked = first_per_group(distinct, ["user_id"], ["squared", "other_id"], self._count, "neighbour_rank")
-        self.best = checkpoint(ranked)
+        self.best = checkpoint(_ranked(pairs.union(self.best.select(*_PAIR)), self._count))
         done = self.best.where(f"neighbour_rank = {self._count} AND squared = 0")
         self.pending = sized(self.pending.table.join(done, "user_id", "left_anti"))
 
@@ -113,13 +117,19 @@ class _Search:
         work, tasks = partial(_closest_in_buckets, count=self._count), shuffle_width(dealt.sparkSession)
         return map_small_groups(dealt.drop("sketch", "parts"), ["bucket", "part"], work, _PAIRS, tasks)
 
-    def swept_partners(self, swept: range, shards: int) -> DataFrame:
-        """The pending users' closest partners in each tile of some shards of everyone."""
-        profiles = self.profiles.table.drop("sketch").withColumn("sweep", F.lit(swept.start))
-        askers = checkpoint(balanced_join(profiles, self.pending, ["user_id"], "left_semi"))
-        others = profiles.where(F.pmod(F.hash("user_id"), F.lit(shards)).between(swept.start, swept.stop - 1))
-        work = partial(closest_among, count=self._count)
-        return cogroup_in_tiles(askers, others, ["sweep"], work, _PAIRS, TILE_USERS, TILE_USERS)
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    distinct = pairs.repartition("user_id").distinct()
+    return first_per_group(distinct, ["user_id"], ["squared", "other_id"], count, "neighbour_rank")
+
+
+def _sweep(profiles: Sized, users: DataFrame | Sized, count: int, among: Column | str = "true") -> DataFrame:
+    """Some users' closest partners ``among`` the profiles, found tile by tile."""
+    keyed = profiles.table.drop("sketch").withColumn("everyone", F.lit(0))
+    askers = checkpoint(balanced_join(keyed, users, ["user_id"], "left_semi"))
+    work = partial(closest_among, count=count)
+    pairs = cogroup_in_tiles(askers, keyed.where(among), ["everyone"], work, _PAIRS, TILE_USERS, TILE_USERS)
+    return first_per_group(pairs, ["user_id"], ["squared", "other_id"], count, "rank").drop("rank")
 
 
 def _profiles(matrix: RatingMatrix) -> Sized:
@@ -169,7 +179,7 @@ def _closest_in_buckets(members: pa.Table, starts: np.ndarray, count: int) -> pa
 def closest_among(askers: pa.Table, others: pa.Table, count: int) -> pa.Table:
     """Each asker's ``count`` closest co-raters among a bounded number of profiles, by matrix products.
 
-    With ``a`` and ``b`` zero where unrated, the squared distance is the sum of ``a * a * [b] + [a] * b * b - 2 * a * b``.
+    With ``a`` and ``b`` zero where unrated, a squared distance sums ``a * a * sign(b) + sign(a) * b * b - 2 * a * b``.
     Those are small whole numbers, which single precision holds exactly.
     """
     sides = askers, others.sort_by("user_id")

@@ -11,8 +11,8 @@ user's by ``gap`` can be no better than ``(gap ** 2, id)``, and that bound only
 ordered by their distance so far, form one more such queue. Each user reads just the heads of their queues, and reads
 on only while an unread entry could still beat their last neighbour (the threshold algorithm of Fagin, Lotem and Naor,
 2003). Should some have to read so deep that comparing with everyone is cheaper, they do that instead, shard by shard
-and once for all who gave the same ratings. An approximate search never reads that deep: as soon as reading on would
-cost more than the last reading did, it hands the remaining users to ``neighbour_index``.
+and once for all who gave the same ratings. An approximate search never reads that deep: it hands users with many
+queues to ``neighbour_index`` at once, and the others as soon as reading on would cost more than the last reading did.
 """
 
 import math
@@ -36,6 +36,8 @@ _DEPTH_PER_NEIGHBOUR = 4
 _DEPTH_GROWTH = 8
 # Reading a queue this deep costs about as much as comparing with the largest niche audience in full.
 _BREAK_EVEN_DEPTH = 2
+# A reading costs the square of a user's popular items. Beyond this many, the index is cheaper even than the first.
+_MOST_QUEUED_ITEMS = 7
 _RATINGS_PER_BLOCK = 4_096
 _COMPARISONS_PER_TASK = 200_000, 20_000_000
 _MOST_TASKS_PER_PARTITION = 4
@@ -165,22 +167,29 @@ def _best_in_block(items: pa.Table, count: int) -> pa.Table:
 
 def _search_queues(matrix: RatingMatrix, own: DataFrame, count: int, miss_share: float) -> DataFrame:
     """Read ever deeper into the queues, for the ever fewer users whose neighbours are not yet certain."""
-    readers = balanced_join(own, matrix.popular_items, ["item_id"], "left_semi").select("user_id").distinct()
-    # Most users have neighbours at distance 0, so the first reading looks for nothing else.
-    uncertain = sized(readers.withColumn("bound", F.expr(_rank_key("0", _HIGHEST))))
-    niche_only = balanced_join(own, uncertain, ["user_id"], "left_anti")
-    settled = [_best_partners(matrix, niche_only, matrix.niche_audiences, count)]
-    depth = _DEPTH_PER_NEIGHBOUR * count
-    may_miss, last_readers = miss_share * uncertain.rows, math.inf
 
     def exact(users: DataFrame) -> DataFrame:
         return _compare_with_everyone(matrix, balanced_join(own, users, ["user_id"], "left_semi"), count)
 
+    def worth_an_audit(users: int) -> bool:
+        return miss_share > 0 and users > 2 * neighbour_index.AUDITED_USERS
+
+    queued = balanced_join(own, matrix.popular_items, ["item_id"], "left_semi").groupBy("user_id").count()
+    is_dense = F.col("count") > _MOST_QUEUED_ITEMS
+    # Most users have neighbours at distance 0, so the first reading looks for nothing else.
+    readers = sized(queued.withColumn("bound", F.expr(_rank_key("0", _HIGHEST))), dense=F.count_if(is_dense))
+    niche_only = balanced_join(own, readers, ["user_id"], "left_anti")
+    settled = [_best_partners(matrix, niche_only, matrix.niche_audiences, count)]
+    if worth_an_audit(readers.figures["dense"]):
+        dense, readers = (sized(readers.table.where(test)) for test in (is_dense, ~is_dense))
+        settled.append(neighbour_index.search_index(matrix, dense, count, miss_share * dense.rows, exact))
+
+    uncertain, depth = renamed(readers, "user_id", "bound"), _DEPTH_PER_NEIGHBOUR * count
+    may_miss, last_readers = miss_share * uncertain.rows, math.inf
     while uncertain.rows:
         own = checkpoint(balanced_join(own.drop("bound"), uncertain, ["user_id"]))
         too_deep = depth * matrix.popular_above >= _BREAK_EVEN_DEPTH * matrix.popular_items.figures["largest"]
-        worth_an_audit = miss_share and uncertain.rows > 2 * neighbour_index.AUDITED_USERS
-        if worth_an_audit and (too_deep or uncertain.rows * _DEPTH_GROWTH > last_readers):
+        if worth_an_audit(uncertain.rows) and (too_deep or uncertain.rows * _DEPTH_GROWTH > last_readers):
             settled.append(neighbour_index.search_index(matrix, uncertain, count, may_miss, exact))
             break
         if too_deep:

@@ -15,7 +15,8 @@ def half_rated(users: int, tastes: int | None = None) -> np.ndarray:
     random = np.random.default_rng(users)
     stars = random.integers(1, 6, (users, 32))
     if tastes:
-        stars = np.clip(stars[np.arange(users) % tastes] + random.choice([-1, 0, 1], stars.shape, p=[0.05, 0.9, 0.05]), 1, 5)
+        whims = random.choice([-1, 0, 1], stars.shape, p=[0.05, 0.9, 0.05])
+        stars = np.clip(stars[np.arange(users) % tastes] + whims, 1, 5)
     return stars * (random.random(stars.shape).argsort(axis=1) < 16)
 
 
@@ -41,12 +42,11 @@ def share_with_their_nearest(stars: np.ndarray, found: list[dict]) -> float:
 def test_the_index_alone_finds_users_of_similar_taste_in_few_comparisons(spark, monkeypatch, caplog):
     monkeypatch.setattr(neighbour_index, "BUCKET_USERS", 24)
     monkeypatch.setattr(neighbour_index, "AUDITED_USERS", 400)
-    monkeypatch.setattr("fitwright.operators.neighbours._BREAK_EVEN_DEPTH", 0)
-    monkeypatch.delattr(neighbour_index._Search, "swept_partners")
     stars = half_rated(4_000, tastes=25)
     with caplog.at_level(logging.INFO, neighbour_index.__name__):
         assert share_with_their_nearest(stars, searched(spark, stars)) >= 0.95
-    assert 0 < sum(np.prod(record.args) for record in caplog.records) < len(stars) ** 2 / 15
+    compared = [np.prod(record.args) for record in caplog.records if record.name == neighbour_index.__name__]
+    assert 0 < sum(compared) < len(stars) ** 2 / 15
 
 
 def test_random_ratings_are_swept_until_the_audit_passes_and_alike_in_every_run(spark, monkeypatch):
@@ -56,6 +56,15 @@ def test_random_ratings_are_swept_until_the_audit_passes_and_alike_in_every_run(
     assert share_with_their_nearest(stars, found) >= 0.95 and found == searched(spark, stars)
 
 
+def test_users_whom_a_reading_of_their_queues_leaves_uncertain_go_to_the_index(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbour_index, "AUDITED_USERS", 150)
+    monkeypatch.setattr("fitwright.operators.neighbours._MOST_QUEUED_ITEMS", 16)
+    stars = half_rated(500)
+    with caplog.at_level(logging.INFO, neighbour_index.__name__):
+        assert share_with_their_nearest(stars, searched(spark, stars, popular_above=10)) >= 0.95
+    assert "comparing" in caplog.text
+
+
 @pytest.mark.parametrize("admirers", [0, 150], ids=["as askers only", "as everyone's nearest"])
 def test_prolific_users_are_searched_and_found_without_a_profile(spark, monkeypatch, admirers):
     monkeypatch.setattr(neighbour_index, "AUDITED_USERS", 150)
