@@ -24,8 +24,9 @@ from fitwright.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# The labels of a release that replaces the previous one, and of one that sums up all the changes before it.
-RUN, SNAPSHOT = "run", "snapshot"
+# The labels of a release that replaces the previous one, of one that sums up all the changes before it, and of one
+# that holds the rows of all earlier releases but those that it lists as ``kept``.
+RUN, SNAPSHOT, MERGED = "run", "snapshot", "merged"
 # Markers beyond the first page go into numbered folders, so that finding the newest does not list all history.
 MARKERS_PER_PAGE = 512
 _MARKERS = "_published"
@@ -41,6 +42,11 @@ class Release:
     number: int
     label: str
 
+    @property
+    def name(self) -> str:
+        """The name of the folder."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """The location of a table or file of this release."""
         return f"{self.folder}/{name}"
@@ -68,13 +74,17 @@ class Release:
         self.write_json(name, value)
 
 
+def _named(spark: SparkSession, location: str, names: list[str]) -> list[Release]:
+    found = filter(None, map(_NAME.fullmatch, names))
+    return [Release(spark, f"{location}/{name[0]}", int(name[1]), name[2]) for name in found]
+
+
 def newest_first(spark: SparkSession, location: str) -> Iterator[Release]:
     """The finished releases of a location. Older pages of markers are listed only if the caller reads that far."""
     top = list_names(spark, f"{location}/{_MARKERS}")
     pages = sorted(filter(str.isdigit, top), key=int, reverse=True)
     for listing in chain((list_names(spark, f"{location}/{_MARKERS}/{page}") for page in pages), [top]):
-        names = filter(None, map(_NAME.fullmatch, listing))
-        found = (Release(spark, f"{location}/{name[0]}", int(name[1]), name[2]) for name in names)
+        found = _named(spark, location, listing)
         yield from sorted(found, key=lambda release: (release.number, release.folder), reverse=True)
 
 
@@ -90,10 +100,24 @@ def latest_release(spark: SparkSession, location: str) -> Release:
     raise FileNotFoundError(f"Nothing has been published at {location}.")
 
 
+def live_releases(spark: SparkSession, location: str) -> list[Release]:
+    """What a reader needs, oldest first: the newest run, snapshot or merge, what it kept, and all later releases."""
+    found = []
+    for release in newest_first(spark, location):
+        found.append(release)
+        if release.label == MERGED:
+            found += reversed(_named(spark, location, release.read_json("kept")))
+        if release.label in (RUN, SNAPSHOT, MERGED):
+            break
+    return found[::-1]
+
+
 def superseded_releases(spark: SparkSession, location: str) -> list[Release]:
-    """The releases that no new reader will open: all before the newest run or snapshot. An appended table has none."""
+    """The releases that no new reader will open."""
+    # In this order, a release that is published meanwhile cannot be taken for a superseded one.
     found = releases(spark, location)
-    return found[: max((at for at, release in enumerate(found) if release.label in (RUN, SNAPSHOT)), default=0)]
+    live = set(live_releases(spark, location))
+    return [release for release in found if release not in live]
 
 
 @contextmanager

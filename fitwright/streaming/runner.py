@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fitwright.errors import LostProgress
+from fitwright.sources.appended_table import AppendedTable
 from fitwright.sources.filesystem import list_names
-from fitwright.sources.keyed_table import read_across
-from fitwright.sources.releases import newest_first, publishing, releases
+from fitwright.sources.releases import newest_first, releases
 from fitwright.workspace import checkpoint, local_table
 
 _BATCH = "batch-"
@@ -115,10 +115,10 @@ def append_answers(
 ) -> DataFrame:
     """Append ``answer(batch)`` for each micro-batch, where answering takes batch operators, and return all answers."""
     spark = stream.sparkSession
+    answers = AppendedTable(spark, location, schema)
 
     def append(batch: DataFrame, label: str) -> None:
-        with publishing(spark, location, label) as release:
-            release.write_table("rows", answer(detached(spark, batch)))
+        answers.append(answer(detached(spark, batch)), label)
 
     run_batches(stream, location, append, poll_seconds)
-    return read_across(spark, releases(spark, location), "rows", schema)
+    return answers.read()

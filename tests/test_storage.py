@@ -1,13 +1,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Blocks
+from fitwright.sources.appended_table import AppendedTable
 from fitwright.sources.filesystem import folder_for_tasks, list_names
 from fitwright.sources.keyed_table import KeyedTable, since_snapshot
-from fitwright.sources.releases import latest_release, publishing, releases, superseded_releases
+from fitwright.sources.releases import Release, latest_release, publishing, releases, superseded_releases
 from fitwright.workspace import checkpoint_and_measure, local_table, new_folder, shared_folder
 
 
@@ -35,6 +37,33 @@ def test_keyed_table_keeps_the_highest_version_through_snapshots(spark, output):
     assert [release.number for release in superseded_releases(spark, output)] == [1, 2, 3]
 
 
+def test_two_hundred_batches_end_up_in_few_folders_without_being_rewritten_often(spark, output):
+    table = AppendedTable(spark, output, "id bigint, noise string")
+    assert table.read().isEmpty()
+    for batch in range(200):
+        table.append(spark.range(100 * batch, 100 * batch + 100, 1, 1).selectExpr("id", "sha1(string(id)) AS noise"))
+        if batch == 20:
+            early = table.read()
+    assert sorted(row.id for row in table.read().collect()) == list(range(20_000)) and early.count() == 2_100
+    opened = {Path(uri).parents[1].name for uri in table.read().inputFiles()}
+    superseded = {release.name for release in superseded_releases(spark, output)}
+    assert len(opened) <= 12 and {release.name for release in releases(spark, output)} - superseded == opened
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output).glob("*/rows/*.parquet")) < 7 * 20_000
+
+
+def test_a_failed_merge_changes_nothing_and_full_parts_are_left_alone(spark, output, monkeypatch):
+    table = AppendedTable(spark, output, "id bigint", max_batches=3, full_bytes=10_000)
+    for rows in (spark.range(2), spark.range(2, 50_000), spark.range(0)):
+        table.append(rows)
+    with monkeypatch.context() as failing, pytest.raises(AttributeError):
+        failing.delattr(Release, "write_json")
+        table.append(spark.range(50_000, 50_001))
+    assert table.read().count() == 50_000
+    table.append(spark.range(50_000, 50_001))
+    assert table.read().distinct().count() == table.read().count() == 50_001
+    assert [release.number for release in superseded_releases(spark, output)] == [1, 3]
+
+
 def test_a_bucketed_table_opens_only_the_buckets_that_are_asked_for(spark, output):
     table = KeyedTable(spark, output, "key bigint, value string", ["key"], bucket_by="key")
     wanted = local_table(spark, [(1,), (-9_000,)], "key bigint")
