@@ -129,7 +129,7 @@ class Tiling:
         layers = dict(zip(CHANNELS, grid.reshape(len(CHANNELS), -1)))
         columns = [np.int32(y + tile_y * self.side), np.int32(x + tile_x * self.side)]
         for name in channels:
-            values = self._medians(layers[name], places) if name == "radar" else layers[name][places]
+            values = self._medians(layers[name], places) if name == "radar" and self.rim else layers[name][places]
             columns.append(pa.array(values, from_pandas=True))
         pixels = pa.StructArray.from_arrays(columns, ["y", "x", *channels])
         key = np.int64([scene]), np.int32([tile_y]), np.int32([tile_x])

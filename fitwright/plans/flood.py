@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.forest import Forest, fit_forest, fit_forests_per_group, predict_per_group
-from fitwright.operators.joins import Sized, sized
+from fitwright.operators.joins import Sized, balanced_join, sized
 from fitwright.operators.kmeans import fit_kmeans
 from fitwright.operators.logistic import LogisticModel, converge
 from fitwright.operators.metrics import CONFUSION, confusion, confusion_counts, with_scores
@@ -27,8 +27,9 @@ from fitwright.operators.tree import fit_tree
 from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.rasters import feature_stack
-from fitwright.sources.folders import read_listed_files
-from fitwright.sources.rasters import pack_runs, raster_manifest, read_tiles, write_maps
+from fitwright.sources.raster_output import RasterFolder, pack_runs, write_maps
+from fitwright.sources.raster_pieces import read_rasters
+from fitwright.sources.rasters import raster_manifest, read_tiles
 from fitwright.sources.releases import Release, latest_release, publish_table, publishing
 from fitwright.workspace import checkpoint, checkpoint_and_measure, local_table, new_folder, write_interim
 
@@ -117,15 +118,16 @@ def flood_map(
     manifest: DataFrame | None = None,
     trees: int = TREES,
     max_depth: int = DEPTH,
+    sheet_side: int | None = None,
 ) -> DataFrame:
     """From a folder of radar, optical and mask GeoTIFF files to a forest, a flood map per scene and its quality.
 
     Scenes that fail validation are reported as ``rejected``, and files of no known scene as ``unplaced``. The release
     also holds the maps, the forest, the figures per scene, and the overall figures for all labelled pixels and for
-    those that the forest did not learn from.
+    those that the forest did not learn from. With ``sheet_side``, maps are cut into files of that many pixels a side.
     """
     listed = raster_manifest(spark, folder, manifest)
-    pixels, scenes = _delivered_pixels(read_listed_files(latest_files(listed.where("scene_id IS NOT NULL")), folder))
+    pixels, scenes = _delivered_pixels(read_rasters(latest_files(listed.where("scene_id IS NOT NULL")), folder))
     forest = _train(pixels, trees, max_depth)
     counts = [F.count("*").alias("mapped"), F.count("label").alias("labelled"), *confusion()]
     held_out = confusion(among="NOT is_train", prefix="held_")
@@ -134,7 +136,8 @@ def flood_map(
         _report_rejected(release, scenes)
         release.write_table("unplaced", listed.where("scene_id IS NULL").select("file_id", "file_name"))
         release.write_json("forest", asdict(forest))
-        write_maps(radar_outlines(scenes.table.where("status = 'ok'")), runs, release.path("maps"))
+        maps = RasterFolder.of(release, "maps", sheet_side)
+        write_maps(radar_outlines(scenes.table.where("status = 'ok'")), runs, maps)
         release.report("quality", _overall_quality(spark, sums, "all", "held_out"))
         return release.write_table("scenes", _scene_quality(scenes.table, runs))
 
@@ -209,7 +212,7 @@ def flood_regions(spark: SparkSession, tables: str, output: str | None = None, m
     facts = ["count(*) AS region_pixels", *(f"{end}({axis}) {end}_{axis}" for axis in "yx" for end in ("min", "max"))]
     with publishing(spark, output) as release:
         regions = release.write_table("regions", flooded.groupBy(*region).agg(*map(F.expr, facts)))
-        wet = flooded.join(regions, region).withColumn("prediction", F.lit(1))
+        wet = balanced_join(flooded, regions.select(*region, "region_pixels"), region).withColumn("prediction", F.lit(1))
         pixels = wet.unionByName(predicted.where("prediction = 0"), allowMissingColumns=True)
         return release.write_table("pixels", pixels.select(*predicted.columns, "region_y", "region_x", "region_pixels"))
 

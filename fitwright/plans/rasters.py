@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.operators.coregistration import judge_scenes, onto_radar_grid, unmatched_layers, with_radar_grids
+from fitwright.operators.joins import balanced_join, sized
 from fitwright.operators.metrics import confusion_counts, with_class_shares, with_scores
 from fitwright.operators.pixels import (
     COLOURS,
@@ -23,6 +25,8 @@ from fitwright.operators.pixels import (
 from fitwright.operators.sampling import stratified_split as split_by_class
 from fitwright.operators.scenes import (
     IMAGERY,
+    LAYERS,
+    latest_files,
     radar_outlines,
     validate_archive,
     validate_deliveries,
@@ -31,27 +35,27 @@ from fitwright.operators.scenes import (
 from fitwright.operators.tiles import Tiling, pixel_rows
 from fitwright.plans.inputs import read_archive
 from fitwright.plans.periods import in_month, utc_month
-from fitwright.sources.folders import read_listed_files
 from fitwright.sources.pixel_store import PixelStore
+from fitwright.sources.raster_output import RasterFolder, pack_runs, write_layers, write_maps
+from fitwright.sources.raster_pieces import read_rasters
 from fitwright.sources.rasters import (
+    declared_headers,
     decode_files,
     inspect_files,
     only_cells,
-    pack_runs,
     raster_manifest,
-    read_maps,
     read_tiles,
-    write_maps,
+    scan_files,
 )
 from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_spread, read_table
-from fitwright.workspace import new_folder, write_interim
+from fitwright.workspace import checkpoint, new_folder
 
 
 def raster_header_scan(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """List a folder of GeoTIFF files with their size, type and georeferencing, flagging the unreadable ones."""
-    files = read_listed_files(raster_manifest(spark, folder, manifest), folder).select("file_id", "content")
-    return inspect_files(files).drop("georeferencing", "error")
+    files = read_rasters(raster_manifest(spark, folder, manifest).select("file_id", "file_name"), folder)
+    return inspect_files(files).drop("file_name", "georeferencing", "error")
 
 
 def raster_scan(
@@ -60,27 +64,33 @@ def raster_scan(
     """Decode a folder of GeoTIFF files into a table of cells, and list the unreadable files in an ``errors`` table.
 
     The table ``files`` beside them gives every file's id. Scene and layer are null if a file's name does not tell them.
+    A large file is read by byte range in many tasks, and gives no cell at all if any of them finds it damaged.
     """
     with publishing(spark, output) as release:
         listed = release.write_table("files", raster_manifest(spark, folder, manifest))
-        decoded = write_interim(decode_files(read_listed_files(listed, folder)))
-        errors = decoded.where("error IS NOT NULL").select("file_id", "error")
+        cells, errors = scan_files(read_rasters(listed, folder))
         release.write_table("errors", listed.drop("produced_at").join(errors, "file_id"))
-    return only_cells(decoded)
+    return cells
 
 
-def raster_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write each scene's water map as a GeoTIFF with the radar file's georeferencing, and describe it as read back."""
-    files = read_spread(spark, tables, "raster_files").where(F.col("layer").isin(*IMAGERY))
-    tiles, headers = read_tiles(without_superseded(files), [GREEN, NEAR_INFRARED])
-    scenes = validate_deliveries(headers, IMAGERY, ["georeferencing"]).where("status = 'ok'")
-    water = pack_runs(pixel_rows(tiles).withColumn("water", F.expr(WATER_RULE)), "water")
+def raster_sink(
+    spark: SparkSession, tables: str, output: str | None = None, sheet_side: int | None = None
+) -> DataFrame:
+    """Write each scene's water map as a GeoTIFF with the radar file's georeferencing, and describe it as read back.
+
+    With ``sheet_side``, a map is cut into files of that many pixels a side. ``maps_index`` lists the files either way.
+    """
     with publishing(spark, output) as release:
-        write_maps(radar_outlines(scenes), water, release.path("maps"))
-    return _describe_maps(read_maps(spark, release.path("maps")))
+        maps = RasterFolder.of(release, "maps", sheet_side)
+        files = read_spread(spark, tables, "raster_files").where(F.col("layer").isin(*IMAGERY))
+        tiles, headers = read_tiles(without_superseded(files), [GREEN, NEAR_INFRARED])
+        scenes = validate_deliveries(headers, IMAGERY, ["georeferencing"]).where("status = 'ok'")
+        water = pack_runs(pixel_rows(tiles).withColumn("water", F.expr(WATER_RULE)), "water")
+        write_maps(radar_outlines(scenes), water, maps)
+    return _describe_maps(maps.read(spark))
 
 
-def _describe_maps(maps: DataFrame) -> DataFrame:
+def _describe_maps(files: DataFrame) -> DataFrame:
     counts = (
         "count_if(value = 1) AS water",
         "count_if(value = 0) AS dry",
@@ -88,12 +98,53 @@ def _describe_maps(maps: DataFrame) -> DataFrame:
         "sum(if(value = 1, y, 0)) AS y_sum",
         "sum(if(value = 1, x, 0)) AS x_sum",
     )
-    counted = only_cells(decode_files(maps)).groupBy("scene_id").agg(*map(F.expr, counts))
-    described = inspect_files(maps).join(counted, "scene_id")
-    columns = "scene_id", "height", "width", "epsg", "origin_x", "origin_y", "pixel_width", "water", "dry", "missing"
+    outline = (
+        "max(top + height) AS height",
+        "max(left + width) AS width",
+        "min_by(struct(epsg, origin_x, origin_y, pixel_width), struct(top, left)) AS corner",
+    )
+    counted = only_cells(decode_files(files)).groupBy("scene_id").agg(*map(F.expr, counts))
+    described = declared_headers(files).groupBy("scene_id").agg(*map(F.expr, outline)).join(counted, "scene_id")
+    columns = "scene_id", "height", "width", "corner.*", "water", "dry", "missing"
     return described.selectExpr(*columns, "y_sum * width + x_sum AS water_position_sum")
 
 
+def raster_coregister(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    manifest: DataFrame | None = None,
+    sheet_side: int | None = None,
+) -> DataFrame:
+    """Bring each scene's optical and mask files onto its radar file's grid, which ``flood_map`` requires of its input.
+
+    Every radar cell takes the values of the cells that contain its centre on the map, or null if there are none. A
+    scene needs a readable radar file and a readable optical one of four bands; the others are listed as ``rejected``,
+    and layers that match no cell as ``unmatched``. The release's folder ``scenes`` holds the three layers of each kept
+    scene as GeoTIFF files, in sheets if there is a ``sheet_side``.
+    """
+    with publishing(spark, output) as release:
+        target = RasterFolder.of(release, "scenes", sheet_side)
+        listed = raster_manifest(spark, folder, manifest)
+        release.write_table("unplaced", listed.where("scene_id IS NULL").select("file_id", "file_name"))
+        files = read_rasters(latest_files(listed.where("scene_id IS NOT NULL")), folder)
+        gridded = with_radar_grids(files, declared_headers(files))
+        tiles, headers = read_tiles(gridded, tiling=Tiling(window=1), resample=onto_radar_grid)
+
+        scenes = checkpoint(judge_scenes(headers))
+        kept = scenes.where("status = 'ok'")
+        release.write_table("rejected", scenes.where("status != 'ok'").select("scene_id", "status"))
+        release.write_table("unmatched", unmatched_layers(kept))
+        facts = (f"radar_{name} AS {name}" for name in ("height", "width", "georeferencing"))
+        outlines = sized(kept.selectExpr("scene_id", *facts, *(f"{layer}_dtype" for layer in LAYERS)))
+        # A mask has a type only if all of it was readable.
+        unmasked = F.transform("pixels", lambda pixel: pixel.withField("flooded", F.expr("double(NULL)")))
+        pixels = F.when(F.isnull("mask_dtype"), unmasked).otherwise(F.col("pixels"))
+        aligned = balanced_join(tiles, outlines, ["scene_id"]).withColumn("pixels", pixels)
+        write_layers(aligned, target)
+    return pixel_rows(aligned.select("scene_id", "pixels")).withColumnRenamed("flooded", "mask")
+
+
 def raster_store_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the files into the pixel store at ``output``, one delivery per month, and summarise what it then holds."""
     store = PixelStore(spark, output or new_folder(spark))
@@ -183,6 +234,7 @@ JOBS = (
     raster_header_scan,
     raster_scan,
     raster_sink,
+    raster_coregister,
     raster_store_upsert,
     raster_validate,
     speckle_filter,

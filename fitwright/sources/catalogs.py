@@ -22,7 +22,7 @@ def catalog_manifest(spark: SparkSession, folder: str) -> DataFrame:
     The id is the number that the name ends in if no other name ends in it, and otherwise a negative hash of the name.
     """
     number = F.regexp_extract("file_name", r"(\d+)\.json$", 1).try_cast("bigint")
-    files = list_files(spark, folder, "*.json").select("file_name", number.alias("number"))
+    files = list_files(spark, folder, ".json").select("file_name", number.alias("number"))
     own = files.dropna().groupBy("number").agg(F.min("file_name").alias("file_name"), F.count("*").alias("users"))
     numbered = files.drop("number").join(own.where("users = 1"), "file_name", "left")
     return numbered.selectExpr("coalesce(number, xxhash64(file_name) | shiftleft(1L, 63)) AS catalog_id", "file_name")

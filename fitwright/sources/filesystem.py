@@ -34,20 +34,24 @@ def content_size(spark: SparkSession, location: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def _is_shared(spark: SparkSession, location: str) -> bool:
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    mounted = spark.sparkContext.master.startswith("local") or shared and qualified(spark, shared).startswith("file:")
+    return bool(mounted) or not qualified(spark, location).startswith("file:")
+
+
 def folder_for_tasks(spark: SparkSession, location: str) -> str:
     """Create a folder if need be, and return the URI under which tasks read and write in it.
 
     On a cluster, a ``file:`` location is each machine's own disk unless they all mount one file system, which the
     cluster shows by keeping ``spark.checkpoint.dir`` there.
     """
-    uri, shared = qualified(spark, location), spark.conf.get("spark.checkpoint.dir", None)
-    mounted = spark.sparkContext.master.startswith("local") or shared and qualified(spark, shared).startswith("file:")
-    if uri.startswith("file:") and not mounted:
+    if not _is_shared(spark, location):
         raise ValueError(f"Executors do not share the local folder {location}.")
     filesystem, path = hadoop_path(spark, location)
     if not filesystem.exists(path):
         filesystem.mkdirs(path)
-    return uri
+    return qualified(spark, location)
 
 
 def modified_millis(spark: SparkSession, location: str) -> int:
@@ -83,6 +87,23 @@ def _task_filesystem(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def tasks_can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether Python can see a folder. Some file systems and credentials are known only to Spark's own readers."""
+    try:
+        filesystem, path = _task_filesystem(qualified(spark, folder))
+        return filesystem.get_file_info(path).type == arrow_fs.FileType.Directory and _is_shared(spark, folder)
+    except (OSError, ValueError, NotImplementedError):
+        return False
+
+
+def list_from_task(folder_uri: str) -> Iterable[tuple[str, int]]:
+    """On an executor: the name and ``modified_millis`` of a folder's files, without those that Spark calls hidden."""
+    filesystem, folder = _task_filesystem(folder_uri)
+    for entry in filesystem.get_file_info(arrow_fs.FileSelector(folder)):
+        if entry.is_file and not entry.base_name.startswith((".", "_")):
+            yield entry.base_name, entry.mtime_ns // 10**6
+
+
 def task_opener(folder_uri: str) -> Callable[[str], NativeFile]:
     """On an executor: a function that opens a folder's file by name, for reading any range of its bytes."""
     filesystem, folder = _task_filesystem(folder_uri)

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from fitwright.operators.blocks import bundles
 from fitwright.operators.joins import sized
 from fitwright.parallelism import task_count
-from fitwright.sources.filesystem import content_size, folder_for_tasks, modified_millis, read_from_task
-from fitwright.workspace import local_table
+from fitwright.sources.filesystem import (
+    content_size,
+    folder_for_tasks,
+    list_from_task,
+    modified_millis,
+    read_from_task,
+    tasks_can_open,
+)
+from fitwright.workspace import checkpoint, local_table
 
 # Spark counts 4 MB for opening a file, which would give a task only a few dozen small ones.
 _OPENING_BYTES = 2**16
 _BYTES_PER_TASK = 2**21, 2**27
 _FILES_PER_BATCH = 256
+_NAMES_PER_BATCH = 2**14
 
 
 def _reading_tasks(spark: SparkSession, folder: str) -> int:
@@ -30,9 +38,24 @@ def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "modificationTime AS modified_at", "content")
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(file_name, modified_at)`` of a folder's files, with the empty ones that Spark lists but does not scan."""
-    scanned = scan_folder(spark, folder, pattern).drop("content")
+def list_files(spark: SparkSession, folder: str, *endings: str) -> DataFrame:
+    """``(file_name, modified_at)`` of a folder's files with one of the endings, empty ones included.
+
+    A task lists the folder, so that no name passes through the session, unless only Spark's own readers can open it.
+    """
+    if tasks_can_open(spark, folder):
+        source = folder_for_tasks(spark, folder)
+
+        def list_them(_):
+            files = [file for file in list_from_task(source) if file[0].endswith(endings)]
+            for start in range(0, len(files), _NAMES_PER_BATCH):
+                yield pa.record_batch(list(zip(*files[start : start + _NAMES_PER_BATCH])), ["file_name", "at"])
+
+        listing = spark.range(0, 1, 1, 1).mapInArrow(list_them, "file_name string, at bigint")
+        return checkpoint(listing.selectExpr("file_name", "timestamp_millis(at) AS modified_at"))
+
+    # Spark lists empty files, but does not scan them.
+    scanned = scan_folder(spark, folder, f"*{{{','.join(endings)}}}").drop("content")
     listed = local_table(spark, ([unquote(uri.rpartition("/")[2])] for uri in scanned.inputFiles()), "file_name string")
     empty = listed.join(scanned, "file_name", "left_anti").toLocalIterator()
     times = ((name, modified_millis(spark, f"{folder}/{name}")) for (name,) in empty)

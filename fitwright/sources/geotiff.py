@@ -1,13 +1,17 @@
 """The part of TIFF 6.0 and GeoTIFF that the raster jobs need.
 
 Reads classic TIFF in either byte order, in strips or tiles, with interleaved or separate bands, uncompressed or
-Deflate, without a predictor. Writes one band of bytes.
+Deflate, without a predictor. A file's directory and each of its strips or tiles, its *blocks*, are read on their own,
+so nothing here needs a whole file. Writes interleaved bands with Deflate.
 """
 
+import io
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from operator import index
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -27,6 +31,7 @@ TILE_WIDTH = 322
 TILE_HEIGHT = 323
 TILE_OFFSETS = 324
 TILE_BYTES = 325
+EXTRA_BANDS = 338
 SAMPLE_FORMAT = 339
 PIXEL_SCALE = 33550
 TIE_POINT = 33922
@@ -45,144 +50,289 @@ _UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
 _GEOREFERENCING = (PIXEL_SCALE, TIE_POINT, TRANSFORM, GEO_KEYS, GEO_DOUBLES, GEO_TEXT)
 # The rows in each strip of a written file.
 ROWS_PER_STRIP = 16
+# Offsets have 32 bits. This leaves room for the directory.
+MAX_PIXEL_BYTES = 2**32 - 2**26
+# A block's place in the image, with bands counted from 0, and in the file.
+BLOCK = ("band", "top", "left", "rows", "columns", "offset", "size")
+_MOST_INFLATION = 1032
+_CHUNK_BYTES = 2**17
 
 
 class UnreadableTiff(ValueError):
     """The content is not a supported TIFF, or some of its pixels are missing or damaged."""
 
 
+class Coding(NamedTuple):
+    """How the bytes of a block become pixels. ``depth`` is the number of bands that a block interleaves."""
+
+    sample: str
+    deflated: bool
+    block_width: int
+    depth: int
+
+    @property
+    def line_bytes(self) -> int:
+        """The uncompressed size of one row of a block."""
+        return self.block_width * self.depth * np.dtype(self.sample).itemsize
+
+
+class Directory(NamedTuple):
+    """A file's fields as ``tag: (type, values)``, its (bands, height, width), and one ``BLOCK`` row per block."""
+
+    fields: dict[int, tuple]
+    shape: tuple[int, int, int]
+    coding: Coding
+    blocks: np.ndarray
+
+
+class Window(NamedTuple):
+    """Some pixels, shaped (band, y, x), and where in their image the first of them lies."""
+
+    band: int
+    top: int
+    left: int
+    pixels: np.ndarray
+
+
 class Image(NamedTuple):
-    """Decoded pixels, shaped (band, y, x), and the file's fields as ``tag: (type, values)``."""
+    """All pixels of a file, shaped (band, y, x), and its fields."""
 
     pixels: np.ndarray
     fields: dict[int, tuple]
 
     @property
     def nodata(self) -> str | None:
-        """The declared no-data value, as the file spells it."""
-        kind, text = self.fields.get(NO_DATA, (None, None))
-        return text.partition("\0")[0] if kind == _TEXT else None
+        """See ``nodata_of``."""
+        return nodata_of(self.fields)
 
     @property
     def georeferencing(self) -> dict[int, tuple]:
-        """The fields that place the image on the map."""
-        return {tag: self.fields[tag] for tag in _GEOREFERENCING if tag in self.fields}
+        """See ``georeferencing_of``."""
+        return georeferencing_of(self.fields)
 
     def placement(self) -> dict[str, float | int]:
-        """Whichever of ``epsg``, ``origin_x``, ``origin_y``, ``pixel_width`` and ``pixel_height`` are declared."""
-        numbers = {tag: values for tag, (kind, values) in self.georeferencing.items() if kind != _TEXT}
-        scale, tie, keys = (numbers.get(tag, ()) for tag in (PIXEL_SCALE, TIE_POINT, GEO_KEYS))
-        found = dict(zip(("pixel_width", "pixel_height"), map(abs, scale)))
-        if len(tie) >= 6:
-            across, down = scale[:2] if len(scale) >= 2 else (0, 0)
-            found.update(origin_x=tie[3] - tie[0] * across, origin_y=tie[4] + tie[1] * down)
-        for key, location, code in zip(keys[4::4], keys[5::4], keys[7::4]):
-            if key == PROJECTED_SYSTEM_KEY and location == 0 and code in range(2**16):
-                found["epsg"] = int(code)
-        return found
+        """See ``placement_of``."""
+        return placement_of(self.fields)
 
     def values(self, band: int, rows: slice) -> np.ndarray:
-        """Some rows of a band (from 1) as flat doubles, with NaN where a cell is no-data or not finite."""
-        stored = self.pixels[band - 1, rows].ravel()
-        try:
-            marker = float(self.nodata)
-        except (TypeError, ValueError):
-            marker = np.nan
-        with np.errstate(over="ignore", invalid="ignore"):
-            return np.where(np.isfinite(stored) & (stored != marker), stored.astype(np.float64), np.nan)
+        """Some rows of a band (from 1), flat and ``as_values``."""
+        return as_values(self.pixels[band - 1, rows].ravel(), self.nodata)
 
 
-def decode(content: bytes | None) -> Image:
-    """Decode a file's first image, or raise ``UnreadableTiff``."""
-    if not content:
-        raise UnreadableTiff("no content")
-    if content[:4] not in (b"II*\0", b"MM\0*"):
-        raise UnreadableTiff("not a classic TIFF")
-    order = "<" if content[0] == ord("I") else ">"
+def nodata_of(fields: dict[int, tuple]) -> str | None:
+    """The declared no-data value, as the file spells it."""
+    kind, text = fields.get(NO_DATA, (None, None))
+    return text.partition("\0")[0] if kind == _TEXT else None
+
+
+def georeferencing_of(fields: dict[int, tuple]) -> dict[int, tuple]:
+    """The fields that place the image on the map."""
+    return {tag: fields[tag] for tag in _GEOREFERENCING if tag in fields}
+
+
+def _numbers(fields: dict[int, tuple], *tags: int) -> Iterator[Sequence]:
+    return (fields[tag][1] if tag in fields and fields[tag][0] != _TEXT else () for tag in tags)
+
+
+def placement_of(fields: dict[int, tuple]) -> dict[str, float | int]:
+    """Whichever of ``epsg``, ``origin_x``, ``origin_y``, ``pixel_width`` and ``pixel_height`` are declared."""
+    scale, tie, keys = _numbers(fields, PIXEL_SCALE, TIE_POINT, GEO_KEYS)
+    found = dict(zip(("pixel_width", "pixel_height"), map(abs, scale)))
+    if len(tie) >= 6:
+        across, down = scale[:2] if len(scale) >= 2 else (0, 0)
+        found.update(origin_x=tie[3] - tie[0] * across, origin_y=tie[4] + tie[1] * down)
+    for key, location, code in zip(keys[4::4], keys[5::4], keys[7::4]):
+        if key == PROJECTED_SYSTEM_KEY and location == 0 and code in range(2**16):
+            found["epsg"] = int(code)
+    return found
+
+
+def cropped(georeferencing: dict[int, tuple], top: int, left: int) -> dict[int, tuple]:
+    """The georeferencing of the part of an image that starts at a given pixel."""
+    moved = dict(georeferencing)
+    if not top and not left:
+        return moved
+    scale, ties, transform = _numbers(georeferencing, PIXEL_SCALE, TIE_POINT, TRANSFORM)
+    if len(ties) >= 6 and len(scale) >= 2:
+        corner = ties[3] + (left - ties[0]) * scale[0], ties[4] - (top - ties[1]) * scale[1]
+        moved[TIE_POINT] = _DOUBLE, (0, 0, ties[2], *corner, ties[5])
+    elif ties:
+        moved[TIE_POINT] = _DOUBLE, ties - np.resize([left, top, 0, 0, 0, 0], len(ties))
+    if len(transform) == 16:
+        affine = np.array(transform, float).reshape(4, 4)
+        affine[:, 3] = affine @ [left, top, 0, 1]
+        moved[TRANSFORM] = _DOUBLE, affine.ravel()
+    return moved
+
+
+def as_values(stored: np.ndarray, nodata: str | None) -> np.ndarray:
+    """Samples as doubles, with NaN where one is no-data or not finite."""
+    try:
+        marker = float(nodata)
+    except (TypeError, ValueError):
+        marker = np.nan
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.where(np.isfinite(stored) & (stored != marker), stored.astype(np.float64), np.nan)
+
+
+@contextmanager
+def _damage_reported() -> Iterator[None]:
     try:
-        fields = _read_fields(content, order)
-        return Image(_read_pixels(content, order, {tag: values for tag, (_, values) in fields.items()}), fields)
+        yield
     except UnreadableTiff:
         raise
     except (struct.error, zlib.error, ArithmeticError, LookupError, TypeError, ValueError) as error:
         raise UnreadableTiff(f"cut off or damaged: {error}") from error
 
 
-def _read_fields(content: bytes, order: str) -> dict[int, tuple]:
-    (directory,) = struct.unpack_from(f"{order}I", content, 4)
-    (entries,) = struct.unpack_from(f"{order}H", content, directory)
+def read_directory(file: BinaryIO) -> Directory:
+    """Describe a file's first image without reading its pixels, or raise ``UnreadableTiff``."""
+    length = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    if not (magic := file.read(4)):
+        raise UnreadableTiff("no content")
+    if magic not in (b"II*\0", b"MM\0*"):
+        raise UnreadableTiff("not a classic TIFF")
+    order = "<" if magic.startswith(b"I") else ">"
+    with _damage_reported():
+        return _locate_blocks(_read_fields(file, length, order), length, order)
+
+
+def _read_fields(file: BinaryIO, length: int, order: str) -> dict[int, tuple]:
+    def unpack(layout: str, offset: int) -> tuple:
+        size = struct.calcsize(order + layout)
+        if offset + size > length:
+            raise UnreadableTiff("the directory is cut off")
+        file.seek(offset)
+        return struct.unpack(order + layout, file.read(size))
+
+    (directory,) = unpack("I", 4)
+    (entries,) = unpack("H", directory)
     fields = {}
     for entry in range(directory + 2, directory + 2 + 12 * entries, 12):
-        tag, kind, count, pointer = struct.unpack_from(f"{order}HHII", content, entry)
+        tag, kind, count, pointer = unpack("HHII", entry)
         if kind in _FORMATS:
-            layout = f"{order}{count}{_FORMATS[kind]}"
-            values = struct.unpack_from(layout, content, pointer if struct.calcsize(layout) > 4 else entry + 8)
+            layout = f"{count}{_FORMATS[kind]}"
+            values = unpack(layout, pointer if struct.calcsize(order + layout) > 4 else entry + 8)
             fields[tag] = kind, values[0].decode("latin-1") if kind == _TEXT else values
     return fields
 
 
-def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarray:
+def _locate_blocks(fields: dict[int, tuple], length: int, order: str) -> Directory:
+    tags = {tag: values for tag, (_, values) in fields.items()}
+
     def only(tag: int, default: int | None = None) -> int:
         (value,) = set(tags[tag] if default is None else tags.get(tag, [default]))
-        return value
+        return index(value)
 
-    height = only(HEIGHT)
-    width = only(WIDTH)
-    bands = only(BANDS, 1)
+    bands, height, width = shape = only(BANDS, 1), only(HEIGHT), only(WIDTH)
     compression = only(COMPRESSION, _UNCOMPRESSED)
     if compression not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE) or only(PREDICTOR, 1) != 1 or only(BITS, 1) % 8:
         raise UnreadableTiff("unsupported compression, predictor or sample size")
-    sample = np.dtype(f"{order}{_SAMPLE_KINDS[only(SAMPLE_FORMAT, 1)]}{only(BITS) // 8}")
     if TILE_OFFSETS in tags:
-        block_height = only(TILE_HEIGHT)
-        block_width = only(TILE_WIDTH)
-        offsets = TILE_OFFSETS
-        sizes = TILE_BYTES
+        block_height, block_width, places = only(TILE_HEIGHT), only(TILE_WIDTH), (TILE_OFFSETS, TILE_BYTES)
     else:
-        block_height = only(STRIP_ROWS, height)
-        block_width = width
-        offsets = STRIP_OFFSETS
-        sizes = STRIP_BYTES
-    depth = 1 if only(PLANAR, 1) == 2 else bands
-    grid = bands // depth, -(-height // block_height), -(-width // block_width)
-    if min(grid) < 1 or min(len(tags[offsets]), len(tags[sizes])) < grid[0] * grid[1] * grid[2]:
+        block_height, block_width, places = only(STRIP_ROWS, height), width, (STRIP_OFFSETS, STRIP_BYTES)
+    if min(*shape, block_height, block_width) < 1 or max(shape) >= 2**31:
+        raise UnreadableTiff("impossible size")
+    sample = np.dtype(f"{order}{_SAMPLE_KINDS[only(SAMPLE_FORMAT, 1)]}{only(BITS) // 8}")
+    coding = Coding(sample.str, compression != _UNCOMPRESSED, block_width, 1 if only(PLANAR, 1) == 2 else bands)
+
+    grid = bands // coding.depth, -(-height // block_height), -(-width // block_width)
+    count = grid[0] * grid[1] * grid[2]
+    if min(len(tags[tag]) for tag in places) < count:
         raise UnreadableTiff("strips or tiles are missing")
+    offsets, sizes = (np.array(tags[tag][:count]).astype(np.int64, casting="safe") for tag in places)
+    band, top, left = np.indices(grid).reshape(3, -1) * [[coding.depth], [block_height], [block_width]]
+    rows, columns = np.minimum(block_height, height - top), np.minimum(block_width, width - left)
+    # This also keeps a damaged directory from claiming more pixels than the file could hold.
+    too_short = rows * float(coding.line_bytes) > sizes * (_MOST_INFLATION if coding.deflated else 1)
+    if (too_short | (offsets < 0) | (offsets + sizes > length)).any():
+        raise UnreadableTiff("pixel data are cut off")
+    return Directory(fields, shape, coding, np.column_stack([band, top, left, rows, columns, offsets, sizes]))
+
+
+def read_windows(file: BinaryIO, coding: Coding, blocks: Iterable[Sequence[int]]) -> Iterator[Window]:
+    """Decode some blocks, or raise ``UnreadableTiff`` on the way. A large block comes a few rows at a time."""
+    line_bytes = coding.line_bytes
+    with _damage_reported():
+        for band, top, left, rows, columns, offset, size in blocks:
+            file.seek(offset)
+            chunks = (file.read(min(_CHUNK_BYTES, size - start)) for start in range(0, size, _CHUNK_BYTES))
+            held = b""
+            for chunk in _inflated(chunks) if coding.deflated else chunks:
+                held = held + chunk if rows else b""
+                if count := min(len(held) // line_bytes, rows):
+                    lines = np.ndarray((count, coding.block_width, coding.depth), coding.sample, held)
+                    yield Window(band, top, left, lines[:, :columns].transpose(2, 0, 1))
+                    held, top, rows = held[count * line_bytes :], top + count, rows - count
+            if rows:
+                raise UnreadableTiff("pixel data are cut off")
+
+
+def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for chunk in chunks:
+        while chunk and not inflater.eof:
+            yield inflater.decompress(chunk, _CHUNK_BYTES)
+            chunk = inflater.unconsumed_tail
+    yield inflater.flush()
+    if not inflater.eof:
+        raise UnreadableTiff("pixel data are cut off")
 
-    # The image is allocated last, so that a damaged header cannot claim more memory than its data fill.
-    blocks = []
-    for (plane, row, column), offset, size in zip(np.ndindex(grid), tags[offsets], tags[sizes]):
-        if offset + size > len(content):
-            raise UnreadableTiff("pixel data are cut off")
-        stored = memoryview(content)[offset : offset + size]
-        top, left = row * block_height, column * block_width
-        shape = min(block_height, height - top), block_width, depth
-        raw = stored if compression == _UNCOMPRESSED else zlib.decompress(stored)
-        blocks.append((plane * depth, top, left, np.ndarray(shape, sample, raw)[:, : width - left].transpose(2, 0, 1)))
-    pixels = np.empty((bands, height, width), sample.newbyteorder("="))
-    for band, top, left, block in blocks:
-        pixels[band : band + depth, top : top + block_height, left : left + block_width] = block
-    return pixels
+
+def decode(content: bytes | None) -> Image:
+    """Decode a small file's first image in one go, or raise ``UnreadableTiff``."""
+    file = io.BytesIO(content or b"")
+    fields, shape, coding, blocks = read_directory(file)
+    windows = list(read_windows(file, coding, blocks.tolist()))
+    pixels = np.empty(shape, np.dtype(coding.sample).newbyteorder("="))
+    for *corner, own in windows:
+        pixels[tuple(slice(start, start + size) for start, size in zip(corner, own.shape))] = own
+    return Image(pixels, fields)
 
 
 def encode_strip(cells: np.ndarray) -> bytes:
     """Compress ``ROWS_PER_STRIP`` rows of bytes, or the fewer that end an image."""
-    return zlib.compress(cells.astype(np.uint8).tobytes())
+    return encode_block(cells, "uint8")
+
+
+def encode_block(cells: np.ndarray, dtype: str) -> bytes:
+    """Compress a strip or a whole tile that is shaped (y, x) or (y, x, band)."""
+    return zlib.compress(cells.astype(np.dtype(dtype).newbyteorder("<")).tobytes())
 
 
 def encode(
-    strips: Iterable[bytes], strip_bytes: int, shape: tuple[int, int], georeferencing: dict[int, tuple], nodata: int
+    blocks: Iterable[bytes],
+    block_bytes: int,
+    shape: tuple[int, int],
+    georeferencing: dict[int, tuple],
+    nodata: float,
+    dtype: str = "uint8",
+    bands: int = 1,
+    tile_side: int | None = None,
 ) -> Iterator[bytes]:
-    """Stream the parts of a one-band GeoTIFF from its encoded strips, which take ``strip_bytes`` in all."""
-    sizes, directory_at = [], 8 + strip_bytes + strip_bytes % 2  # a directory starts on a word boundary
+    """Stream the parts of a GeoTIFF from its encoded strips or square tiles, which take ``block_bytes`` in all."""
+    if block_bytes > MAX_PIXEL_BYTES:
+        raise ValueError(f"{block_bytes} bytes of pixels are too many for one TIFF file. Write the scene in sheets.")
+    sizes, directory_at = [], 8 + block_bytes + block_bytes % 2  # a directory starts on a word boundary
     yield struct.pack("<4sI", b"II*\0", directory_at)
-    for strip in strips:
-        sizes.append(len(strip))
-        yield strip
-    shorts = {BITS: 8, COMPRESSION: _DEFLATE, PHOTOMETRIC: 1, BANDS: 1, PLANAR: 1, SAMPLE_FORMAT: 1}
-    longs = {HEIGHT: shape[:1], WIDTH: shape[1:], STRIP_ROWS: [ROWS_PER_STRIP], STRIP_BYTES: sizes}
-    fields = {tag: (_SHORT, [value]) for tag, value in shorts.items()}
+    for block in blocks:
+        sizes.append(len(block))
+        yield block
+
+    sample, offsets = np.dtype(dtype), np.cumsum([8, *sizes[:-1]])
+    sample_format = next(code for code, kind in _SAMPLE_KINDS.items() if kind == sample.kind)
+    shorts = {COMPRESSION: [_DEFLATE], PHOTOMETRIC: [1], BANDS: [bands], PLANAR: [1], EXTRA_BANDS: [0] * (bands - 1)}
+    shorts |= {BITS: [8 * sample.itemsize] * bands, SAMPLE_FORMAT: [sample_format] * bands}
+    longs = {HEIGHT: shape[:1], WIDTH: shape[1:]}
+    if tile_side:
+        longs |= {TILE_HEIGHT: [tile_side], TILE_WIDTH: [tile_side], TILE_OFFSETS: offsets, TILE_BYTES: sizes}
+    else:
+        longs |= {STRIP_ROWS: [ROWS_PER_STRIP], STRIP_OFFSETS: offsets, STRIP_BYTES: sizes}
+    fields = {tag: (_SHORT, values) for tag, values in shorts.items() if values}
     fields |= {tag: (_LONG, values) for tag, values in longs.items()}
-    fields |= {**georeferencing, STRIP_OFFSETS: (_LONG, np.cumsum([8, *sizes[:-1]])), NO_DATA: (_TEXT, f"{nodata}\0")}
+    fields |= {**georeferencing, NO_DATA: (_TEXT, f"{nodata}\0")}
 
     entries, long_values = struct.pack("<H", len(fields)), b""
     for tag, (kind, values) in sorted(fields.items()):
@@ -191,4 +341,4 @@ def encode(
             pointer = struct.pack("<I", directory_at + 6 + 12 * len(fields) + len(long_values))
             data, long_values = pointer, long_values + data + bytes(len(data) % 2)
         entries += struct.pack("<HHI4s", tag, kind, len(values), data)
-    yield bytes(strip_bytes % 2) + entries + bytes(4) + long_values
+    yield bytes(block_bytes % 2) + entries + bytes(4) + long_values

@@ -1,43 +1,35 @@
-"""GeoTIFF files as tables, and tables of classified pixels as GeoTIFF files.
+"""GeoTIFF files as tables of cells and tiles.
 
-A table of files has ``file_id``, ``scene_id``, ``layer``, ``produced_at`` and ``content``. Tasks only convert
-between bytes and rows; everything that is computed from pixels is computed by Spark.
+A table of files has ``file_id``, ``scene_id``, ``layer``, ``produced_at``, and either a file's whole ``content`` or,
+from ``raster_pieces.read_rasters``, a row for each ``piece``. Tasks only convert between bytes and rows; everything
+that is computed from pixels is computed by Spark.
 """
 
-import json
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from fitwright.operators.blocks import bundles
+from fitwright.operators.joins import balanced_join, renamed, sized
 from fitwright.operators.pixels import FEATURE_CHANNELS, TILING
 from fitwright.operators.ranking import with_position
-from fitwright.operators.tiles import CHANNELS, FRAGMENTS, by_tile, tile_schema
-from fitwright.parallelism import shuffle_width
-from fitwright.sources.filesystem import folder_for_tasks, write_from_task
-from fitwright.sources.folders import list_files, scan_folder
-from fitwright.sources.geotiff import ROWS_PER_STRIP, Image, UnreadableTiff, decode, encode, encode_strip
-from fitwright.workspace import checkpoint
-
-# The value of a map's cells that have no class.
-UNMAPPED = 255
+from fitwright.operators.tiles import CHANNELS, FRAGMENTS, Tiling, by_tile, tile_schema
+from fitwright.sources.folders import list_files
+from fitwright.sources.geotiff import Window, as_values
+from fitwright.sources.raster_pieces import HEADER, Reading, task_reader
+from fitwright.workspace import checkpoint, write_interim
+
 # The channel that each of a layer's leading bands is read into.
 LAYER_CHANNELS = {"radar": ["radar"], "optical": ["band1", "band2", "band3", "band4"], "mask": ["flooded"]}
 
-HEADER = (
-    "readable boolean, height int, width int, bands int, dtype string, nodata string, epsg int, origin_x double,"
-    " origin_y double, pixel_width double, pixel_height double, georeferencing string, error string"
-)
 CELLS = "file_id bigint, band int, y int, x int, scene_id bigint, layer string, value double"
-_FILE_NAME = r"^scene_(\d+)_(radar|optical|mask)(?:_v(\d+))?\.tiff?$"
-_PIXELS_PER_BATCH = 2**16
+_FILE_NAME = r"^scene_(-?\d+)_(radar|optical|mask)(?:_v(\d+))?\.tiff?$"
+_CELLS_PER_BATCH = 2**16
 
 
 def raster_manifest(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
@@ -51,84 +43,105 @@ def raster_manifest(spark: SparkSession, folder: str, manifest: DataFrame | None
         scene, version = scene.try_cast("bigint"), F.ltrim(version, F.lit("0"))
         # Ids follow versions, so that these decide between files that were copied in the same instant.
         order = [F.length(version), version, "file_name"]
-        manifest = with_position(list_files(spark, folder, "*.{tif,tiff,TIF,TIFF}"), order, "file_id").withColumns(
+        files = list_files(spark, folder, ".tif", ".tiff", ".TIF", ".TIFF")
+        manifest = with_position(files, order, "file_id").withColumns(
             {"scene_id": scene, "layer": F.when(scene.isNotNull(), layer), "produced_at": F.col("modified_at")}
         )
     return manifest.select("file_id", "scene_id", "layer", "file_name", "produced_at")
 
 
-def _open(content: bytes | None) -> tuple[Image | None, dict]:
-    """The decoded image, if the file is readable, and its ``HEADER``."""
-    try:
-        image = decode(content)
-    except UnreadableTiff as error:
-        return None, {"readable": False, "error": str(error)}
-    return image, {
-        "readable": True,
-        **dict(zip(("bands", "height", "width"), image.pixels.shape)),
-        "dtype": image.pixels.dtype.name,
-        "nodata": image.nodata,
-        "georeferencing": json.dumps(image.georeferencing),
-        **image.placement(),
-    }
+def _source(files: DataFrame) -> str:
+    return "content" if "content" in files.columns else "piece"
+
+
+def _per_file(headers: DataFrame, files: DataFrame) -> DataFrame:
+    """From a ``header`` per ``piece_number`` to one per file. The first piece that is damaged speaks for it."""
+    names = files.drop(_source(files)).columns
+    if _source(files) == "piece":
+        headers = headers.groupBy(*names).agg(F.expr("min_by(header, struct(header.readable, piece_number)) AS header"))
+    return headers.select(*names, "header.*")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the columns of ``HEADER``. A file is ``readable`` only if all its pixels decode."""
+    """One row per file, with the columns of ``HEADER``. A file is ``readable`` only if all its pixels decode."""
     kind = StructType.fromDDL(HEADER)
     arrow_kind = to_arrow_type(kind)
 
-    def headers(contents: pa.Array) -> pa.Array:
-        return pa.array([_open(content.as_py())[1] for content in contents], arrow_kind)
+    def headers(sources: pa.Array) -> pa.Array:
+        read = task_reader()
+        return pa.array([read(source.as_py()).verified_header() for source in sources], arrow_kind)
 
     # Marked as nondeterministic so that Spark decodes a file once instead of once per use of its header.
-    inspected = files.withColumn("header", F.arrow_udf(headers, kind).asNondeterministic()("content"))
-    return inspected.select(*(column for column in files.columns if column != "content"), "header.*")
+    header = F.arrow_udf(headers, kind).asNondeterministic()(_source(files))
+    number = F.col("piece.number") if _source(files) == "piece" else F.lit(0)
+    return _per_file(files.withColumns({"header": header, "piece_number": number}), files)
+
+
+def declared_headers(files: DataFrame) -> DataFrame:
+    """Like ``inspect_files``, but files in pieces are not decoded, so damage to their pixels is still unknown."""
+    if _source(files) == "content":
+        return inspect_files(files)
+    return files.where("piece.number = 0").select(*files.drop("piece").columns, "piece.header.*")
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Image | None, dict]]:
-    return ((file, *_open(file.pop("content"))) for batch in batches for file in batch.to_pylist())
+def _readings(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[tuple[dict, Reading]]:
+    read = task_reader()
+    return ((file, read(file.pop(source))) for batch in batches for file in batch.to_pylist())
 
 
-def _band_strips(image: Image, bands: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Some of an image's bands in runs of rows of bounded size, as (band, y, x, values)."""
-    _, height, width = image.pixels.shape
-    step = max(_PIXELS_PER_BATCH // width, 1)
-    for top in range(0, height, step):
-        y, x = np.indices((min(step, height - top), width), np.int32).reshape(2, -1)
-        for band in bands:
-            yield band, y + top, x, image.values(band, slice(top, top + step))
+def _flat_cells(windows: Iterable[Window], nodata: str | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """The band (from 1), y, x and value of the windows' cells. Small windows are put together."""
+    places, samples, count = [], [], 0
+    for band, top, left, pixels in windows:
+        places.append(np.indices(pixels.shape, np.int32).reshape(3, -1) + np.int32([[band + 1], [top], [left]]))
+        samples.append(pixels.ravel())
+        if (count := count + pixels.size) >= _CELLS_PER_BATCH:
+            yield *np.hstack(places), as_values(np.concatenate(samples), nodata)
+            places, samples, count = [], [], 0
+    if count:
+        yield *np.hstack(places), as_values(np.concatenate(samples), nodata)
 
 
 def decode_files(files: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """In one pass: the ``CELLS`` of the readable files that are ``wanted``, and the ``error`` of each unreadable one.
+    """In one pass: the ``CELLS`` of the files that are ``wanted``, and an ``error`` for each unreadable file or piece.
 
-    There is a cell for every pixel of every band, whose ``value`` is null if it is no-data or not finite.
+    There is a cell for every pixel of every band, whose ``value`` is null if it is no-data or not finite. Files with a
+    ``top`` and ``left`` are sheets of a larger scene, and their cells are placed in it. Damaged ``content`` gives no
+    cells, but a piece cannot know about the others: use ``scan_files`` for those.
     """
-    layout, identity = StructType.fromDDL(f"{CELLS}, error string"), ("file_id", "scene_id", "layer")
-    schema = to_arrow_schema(layout)
+    layout, identity = StructType.fromDDL(f"{CELLS}, error string, piece_number int"), ("file_id", "scene_id", "layer")
+    schema, source = to_arrow_schema(layout), _source(files)
 
     def strips(batches):
-        for file, image, header in _opened(batches):
-            if image is None:
-                yield pa.RecordBatch.from_pylist([file | header], schema)
-            elif file["wanted"]:
-                for band, y, x, values in _band_strips(image, range(1, header["bands"] + 1)):
-                    own = {name: pa.repeat(pa.scalar(file[name], schema.field(name).type), len(y)) for name in identity}
-                    place = {"band": np.full(len(y), band, np.int32), "y": y, "x": x}
-                    yield _widened(pa.record_batch(own | place | {"value": pa.array(values, from_pandas=True)}), schema)
+        for file, reading in _readings(batches, source):
+            windows = reading.windows() if file["wanted"] else ()
+            for band, y, x, values in _flat_cells(windows, reading.header.get("nodata")):
+                own = {name: pa.repeat(pa.scalar(file[name], schema.field(name).type), len(y)) for name in identity}
+                place = {"band": band, "y": y + file.get("top", 0), "x": x + file.get("left", 0)}
+                yield _widened(pa.record_batch(own | place | {"value": pa.array(values, from_pandas=True)}), schema)
+            if error := reading.verified_header().get("error"):
+                yield pa.RecordBatch.from_pylist([file | {"error": error, "piece_number": reading.number}], schema)
 
     def cells(batches):
-        for bundle in bundles(strips(batches), _PIXELS_PER_BATCH):
+        for bundle in bundles(strips(batches), _CELLS_PER_BATCH):
             yield from bundle.combine_chunks().to_batches()
 
+    corner = (name for name in ("top", "left") if name in files.columns)
     wanted = F.lit(True) if wanted is None else wanted
-    return files.select(*identity, "content", wanted.alias("wanted")).mapInArrow(cells, layout)
+    return files.select(*identity, *corner, source, wanted.alias("wanted")).mapInArrow(cells, layout)
 
 
 def only_cells(decoded: DataFrame) -> DataFrame:
     """The result of ``decode_files`` without its errors."""
-    return decoded.where("band IS NOT NULL").drop("error")
+    return decoded.where("band IS NOT NULL").drop("error", "piece_number")
+
+
+def scan_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``CELLS`` of the files that are sound throughout, and each other's ``file_id`` and first ``error``."""
+    decoded = write_interim(decode_files(files))
+    first_error = F.min_by("error", "piece_number").alias("error")
+    errors = sized(decoded.where("error IS NOT NULL").groupBy("file_id").agg(first_error))
+    return balanced_join(only_cells(decoded), renamed(errors, "file_id"), ["file_id"], "left_anti"), errors.table
 
 
 def _widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
@@ -138,28 +151,39 @@ def _widened(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=schema)
 
 
-def read_tiles(files: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) -> tuple[DataFrame, DataFrame]:
+def read_tiles(
+    files: DataFrame,
+    channels: Sequence[str] = FEATURE_CHANNELS,
+    tiling: Tiling = TILING,
+    resample: Callable[[dict, Iterator[Window]], Iterator[Window]] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Like ``pixels.align`` and ``inspect_files`` together, for one file per scene and layer.
 
-    Each file is decoded once: its cells are packed on the spot, and its header travels along as a row of no tile.
+    Each file is decoded once: its cells are packed on the spot, and its header travels along as a row of no tile. The
+    tiles may hold the sound pieces of a file that the headers call unreadable. ``resample`` gets a file's row and its
+    windows, and can move them to another grid first.
     """
-    header = f"header struct<{files.drop('content').schema.toDDL()}, {HEADER}>"
-    layouts = [StructType.fromDDL(f"{columns}, {header}") for columns in (FRAGMENTS, tile_schema(channels))]
+    source = _source(files)
+    described = files.drop(source).schema.toNullable().toDDL()
+    file_column = f"file struct<{described}, piece_number int, header struct<{HEADER}>>"
+    layouts = [StructType.fromDDL(f"{columns}, {file_column}") for columns in (FRAGMENTS, tile_schema(channels))]
     packed, assembled = map(to_arrow_schema, layouts)
 
     def cells(batches, headers: list):
-        for file, image, facts in _opened(batches):
-            headers.append({"scene_id": file["scene_id"], "header": file | facts})
-            names = LAYER_CHANNELS.get(file["layer"], [])[: facts.get("bands", 0)]
-            bands = [band for band, name in enumerate(names, 1) if name in channels]
-            for band, y, x, values in _band_strips(image, bands) if bands else ():
-                scene = np.full(len(y), file["scene_id"])
-                channel = np.full(len(y), CHANNELS.index(names[band - 1]), np.int8)
-                yield pa.record_batch([scene, y, x, channel, values], ["scene_id", "y", "x", "channel", "value"])
+        for file, reading in _readings(batches, source):
+            names = LAYER_CHANNELS.get(file["layer"], [])
+            by_band = np.int8([-1, *(CHANNELS.index(name) if name in channels else -1 for name in names), -1])
+            windows = resample(file, reading.windows()) if resample else reading.windows()
+            for band, y, x, values in _flat_cells(windows, reading.header.get("nodata")):
+                channel = by_band.take(band, mode="clip")
+                columns = np.full(len(y), file["scene_id"]), y, x, channel, values
+                yield pa.record_batch(list(columns), ["scene_id", "y", "x", "channel", "value"]).filter(channel >= 0)
+            facts = {"piece_number": reading.number, "header": reading.verified_header()}
+            headers.append({"scene_id": file["scene_id"], "file": file | facts})
 
     def pack(batches):
         headers = []
-        yield from (_widened(fragments, packed) for fragments in TILING.pack(cells(batches, headers)))
+        yield from (_widened(fragments, packed) for fragments in tiling.pack(cells(batches, headers)))
         yield pa.RecordBatch.from_pylist(headers, packed)
 
     def fragments_among(batches, headers: list):
@@ -171,68 +195,10 @@ def read_tiles(files: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) ->
 
     def assemble(batches):
         headers = []
-        yield from (_widened(tiles, assembled) for tiles in TILING.pour(fragments_among(batches, headers), channels))
+        yield from (_widened(tiles, assembled) for tiles in tiling.pour(fragments_among(batches, headers), channels))
         yield from (_widened(some, assembled) for some in headers)
 
     both = checkpoint(by_tile(files.mapInArrow(pack, layouts[0])).mapInArrow(assemble, layouts[1]))
-    return both.where("header IS NULL").drop("header"), both.where("header IS NOT NULL").select("header.*")
-
-
-def pack_runs(pixels: DataFrame, value: str, *aggregates: Column) -> DataFrame:
-    """Pack pixels whose ``value`` is 0 or 1 into runs of 64 along a row, as the bitmaps ``known`` and ``ones``.
-
-    Runs are what ``write_maps`` takes, and they form before the shuffle. ``aggregates`` are evaluated per run.
-    """
-    bitmaps = "bit_or(shiftleft(1L, x)) AS known", f"bit_or(shiftleft(bigint(`{value}`), x)) AS ones"
-    runs = pixels.where(F.col(value).isin(0, 1)).groupBy("scene_id", "y", F.expr("shiftright(x, 6) AS run"))
-    return runs.agg(*map(F.expr, bitmaps), *aggregates)
-
-
-def _draw_strip(rows: int, width: int, runs: pa.StructArray | None) -> bytes:
-    bitmaps = np.zeros((2, rows, -(-width // 64)), "<i8")
-    if runs is not None:
-        y, run, known, ones = (field.to_numpy() for field in runs.flatten())
-        bitmaps[:, y % ROWS_PER_STRIP, run] = known, ones
-    known, ones = np.unpackbits(bitmaps.view(np.uint8), axis=2, count=width, bitorder="little")
-    return encode_strip(np.where(known, ones, np.uint8(UNMAPPED)))
-
-
-def write_maps(scenes: DataFrame, runs: DataFrame, folder: str) -> None:
-    """Write ``scene_<id>.tif`` into ``folder`` for each scene, given with its size and ``georeferencing``.
-
-    Pixels that are in none of the ``runs`` become ``UNMAPPED``. Strips of a few rows are drawn and compressed all over
-    the cluster. The task that writes a file only streams its finished strips out, in order.
-    """
-    spark = scenes.sparkSession
-    target, outline = folder_for_tasks(spark, folder), ("scene_id", "height", "width", "georeferencing")
-
-    def draw(heights: pa.Array, widths: pa.Array, packed: pa.Array) -> pa.Array:
-        drawn = map(_draw_strip, heights.to_pylist(), widths.to_pylist(), (own.values for own in packed))
-        return pa.array(drawn, pa.binary())
-
-    def write(batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (scene_id, *shape, georeferencing, size), own in groupby(rows, itemgetter(*outline, "size")):
-            fields = {int(tag): field for tag, field in json.loads(georeferencing).items()}
-            parts = encode(map(itemgetter("data"), own), size, shape, fields, UNMAPPED)
-            write_from_task(target, f"scene_{scene_id}.tif", parts)
-        yield from ()
-
-    by_strip = runs.groupBy("scene_id", F.expr(f"int(y div {ROWS_PER_STRIP}) AS strip"))
-    wanted = scenes.selectExpr(*outline, f"explode(sequence(0, int((height - 1) div {ROWS_PER_STRIP}))) AS strip")
-    wanted = wanted.repartition(shuffle_width(spark), "scene_id", "strip").join(
-        by_strip.agg(F.expr("collect_list(struct(y, run, known, ones)) AS runs")), ["scene_id", "strip"], "left"
-    )
-    rows = F.expr(f"least({ROWS_PER_STRIP}, height - strip * {ROWS_PER_STRIP})")
-    strips = wanted.select(*outline, "strip", F.arrow_udf(draw, "binary")(rows, "width", "runs").alias("data"))
-    size = F.sum(F.length("data")).over(Window.partitionBy("scene_id"))
-    ordered = strips.repartition(shuffle_width(spark), "scene_id").withColumn("size", size)
-    written = ordered.sortWithinPartitions("scene_id", "strip").mapInArrow(write, "scene_id bigint")
-    written.write.format("noop").mode("append").save()
-
-
-def read_maps(spark: SparkSession, folder: str) -> DataFrame:
-    """The maps that ``write_maps`` wrote, as a table of mask files."""
-    scene = F.regexp_extract("file_name", r"^scene_(-?\d+)\.tif$", 1).cast("bigint")
-    identity = scene.alias("file_id"), scene.alias("scene_id"), F.lit("mask").alias("layer")
-    return scan_folder(spark, folder, "scene_*.tif").select(*identity, "content")
+    # Headers are judged scene by scene, so that and the merging of pieces share one shuffle.
+    headers = both.where("file IS NOT NULL").select("file.*").repartition("scene_id")
+    return both.where("file IS NULL").drop("file"), _per_file(headers, files)

@@ -27,9 +27,10 @@ from fitwright.operators.tiles import CHANNELS, TILE
 from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.flood import classify_into_runs, load_forest, save_forest_of_files
 from fitwright.sources.keyed_table import KeyedTable
-from fitwright.sources.rasters import inspect_files, read_tiles, write_maps
+from fitwright.sources.raster_output import RasterFolder, write_maps
+from fitwright.sources.rasters import inspect_files, read_tiles
 from fitwright.sources.releases import publishing
-from fitwright.sources.tables import read_parts, read_spread, stream_table
+from fitwright.sources.tables import read_parts, read_spread, read_table, stream_table
 from fitwright.streaming.runner import detached, own_model, run_batches
 from fitwright.workspace import new_folder
 
@@ -37,6 +38,7 @@ ARRIVALS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mask_
 MAPS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mapped bigint, flooded bigint, path string"
 _COUNTS = "scene_id bigint, tp bigint, fp bigint, fn bigint, tn bigint"
 FIGURES = f"{_COUNTS}, accuracy double, f1 double, iou double"
+MAX_NAMED_DELIVERIES = 10_000
 _AWAITED = [CHANNELS.index(name) for name in (GREEN, NEAR_INFRARED, "flooded")]
 
 
@@ -56,14 +58,24 @@ def map_index(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/index", MAPS, ["scene_id"])
 
 
-def _map_changed_scenes(spark: SparkSession, forest: Forest, output: str, batch: DataFrame, label: str) -> None:
+def _deliveries_of(scenes: DataFrame, tables: str) -> DataFrame:
+    """The deliveries that hold the scenes' files. A batch that touches too many to name reads all instead."""
+    touched = scenes.selectExpr("explode(array(radar_source, optical_source))").distinct()
+    sources = touched.take(MAX_NAMED_DELIVERIES + 1)
+    if len(sources) > MAX_NAMED_DELIVERIES:
+        return read_table(scenes.sparkSession, tables, "raster_files")
+    return read_parts(scenes.sparkSession, "raster_files", [source for (source,) in sources])
+
+
+def _map_changed_scenes(
+    spark: SparkSession, tables: str, forest: Forest, output: str, batch: DataFrame, label: str
+) -> None:
     scenes = detached(spark, batch)
     ready = scenes.where("status = 'ok'")
-    sources = ready.selectExpr("explode(array(radar_source, optical_source))").distinct().collect()
-    files = files_of(ready, read_parts(spark, "raster_files", [source for (source,) in sources]), IMAGERY)
+    files = files_of(ready, _deliveries_of(ready, tables), IMAGERY)
     runs, _ = classify_into_runs(stack_features(read_tiles(files)[0]), forest)
     with publishing(spark, f"{output}/maps", label) as release:
-        write_maps(radar_outlines(ready), runs, release.folder)
+        write_maps(radar_outlines(ready), runs, RasterFolder(release.folder))
 
     counts = runs.groupBy("scene_id").agg(
         F.expr("sum(bit_count(known)) AS mapped"), F.expr("sum(bit_count(ones)) AS flooded")
@@ -91,7 +103,7 @@ def flood_map_stream(
     headers = inspect_files(files.where(F.col("layer").isin(*IMAGERY)))
     changes = validate_deliveries(headers, IMAGERY, ["source", "georeferencing"])
     index = map_index(spark, output)
-    update = partial(_map_changed_scenes, spark, load_forest(spark, model), output)
+    update = partial(_map_changed_scenes, spark, tables, load_forest(spark, model), output)
     run_batches(changes, index.location, update, poll_seconds)
     return index.read().where("path IS NOT NULL").drop("path")
 

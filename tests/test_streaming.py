@@ -10,10 +10,10 @@ import pytest
 
 from fitwright.errors import LostProgress
 from fitwright.plans import clustering, flood, intents, projection, regression, trees
-from fitwright.sources.releases import publishing
-from fitwright.sources.tables import stream_table
+from fitwright.sources.releases import live_releases, publishing
+from fitwright.sources.tables import SCHEMAS, stream_table
 from fitwright.streaming import chat, exams, imagery, points, ratings
-from fitwright.streaming.runner import append_rows
+from fitwright.streaming.runner import append_answers, append_rows
 from tests.support import language
 from tests.support import imagery as scenes
 from tests.support.compare import assert_same, keyed, rows_of
@@ -74,6 +74,19 @@ def test_a_stream_without_its_progress_refuses_to_start_until_it_is_restored(spa
     assert sorted(row.rating_id for row in job(spark, own_tables, output).collect()) == [1, 2]
 
 
+def test_answers_occur_once_when_batches_are_replayed_around_merges(spark, own_tables, output):
+    arrivals = spark.readStream.schema(SCHEMAS["recommend_requests"]).option("maxFilesPerTrigger", 1)
+    for requests in (range(9), range(9, 16), range(16, 19)):
+        for request in requests:
+            own_tables.add("recommend_requests", [(request, 1, EARLY)])
+        stream = arrivals.parquet(f"{own_tables}/recommend_requests.parquet")
+        answers = append_answers(stream, output, lambda batch: batch.select("request_id"), "request_id bigint")
+        for name in (str(requests[-1]), f".{requests[-1]}.crc"):
+            Path(output, "_progress", "commits", name).unlink()
+    assert sorted(row.request_id for row in answers.collect()) == list(range(19))
+    assert [part.label for part in live_releases(spark, output)] == ["merged", "batch-16", "batch-17", "batch-18"]
+
+
 def test_replies_equal_the_batch_job(spark, tables, run_stream, output):
     replies = run_stream(chat.intent_respond_stream, "chat_messages", static=["intent_catalogs"])
     assert_same(replies, intents.intent_respond(spark, tables, model=f"{output}/model"), "message_id")
@@ -151,7 +164,9 @@ def test_streamed_maps_equal_the_forest_on_the_latest_files(spark, tables, run_s
     assert_same(found, expected, "scene_id")
 
 
-def test_a_newer_unreadable_file_withdraws_the_map(spark, tmp_path, output):
+@pytest.mark.parametrize("most_named", [0, 10], ids=["all deliveries read", "only those touched"])
+def test_a_newer_unreadable_file_withdraws_the_map(spark, tmp_path, output, monkeypatch, most_named):
+    monkeypatch.setattr(imagery, "MAX_NAMED_DELIVERIES", most_named)
     with publishing(spark, model := str(tmp_path / "model")) as release:
         release.write_json("forest", {"features": ["radar"], "nodes": [(0, 1, None, None, 1)]})
     layers = {"radar": np.ones((1, 2, 2), np.float32), "optical": np.ones((4, 2, 2), np.uint16)}
