@@ -3,10 +3,13 @@
 An item's seeds are its n-grams that the corpus is unlikely to produce by chance. Passages around those seeds are
 joined to the items, and Smith-Waterman alignment of their words decides. Rarity is judged by the frequencies of a
 seed's words and not by its own, so an item that leaked into a third of the corpus keeps its seeds.
+
+Wording that many items share, such as an instruction, tells none of them apart. It gives no seed and no score, so a
+passage is only ever aligned with the few items whose own words it holds.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.llm.frames import materialize, numbered, texts_of
-from fitwright.llm.words import Words, covered, lists, ngram_keys, owners_of, ranges, runs, slices, split_words
+from fitwright.llm.words import Words, covered, lists, mix, owners_of, ranges, runs, slices, split_words, stretch_keys
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_SIEVE_BITS = 24
@@ -37,25 +40,38 @@ def find_contamination(
     min_similarity: float = 0.5,
     sure_words: int = 13,
     min_item_words: int = 6,
+    max_sharing_items: int = 5,
 ) -> DataFrame:
     """One row per document and ``benchmark`` item (``item_id``, ``text``) that it contains.
 
     Case and punctuation are ignored. A seed's chance is the product of its words' shares of the corpus, and every item
     keeps its four rarest seeds whatever their chance. An alignment counts if it scores ``min_similarity`` of what the
-    whole item would, or as much as ``sure_words`` words in a row.
+    whole item would, or as much as ``sure_words`` words in a row. Only an item's own words score: those in no n-gram
+    that more than ``max_sharing_items`` different items have.
+
+    An item with fewer than ``min_item_words`` own words must occur whole, shared wording included. That counts unless
+    ordinary text explains it: unless its chance is above ``max_seed_chance`` and the corpus should hold it by chance.
 
     Returns ``doc_id``, ``item_id`` and the best alignment's ``score``, ``similarity``, ``first_word`` and ``last_word``
-    (from 0; the earliest of equally good ones). Null and empty texts match nothing, nor do items under
-    ``min_item_words`` words, which ordinary text would match. Rows that share an id, or have none, are reported as one,
-    and an empty table on either side gives no rows.
+    (from 0; the earliest of equally good ones). Null and empty texts match nothing, and texts of any length are
+    searched whole. Rows that share an id, or have none, are reported as one, and an empty table on either side gives
+    no rows.
     """
-    items = _read_items(benchmark, seed_words, max(min_item_words, seed_words))
-    texts = texts_of(docs)
-    seeds = _rare_seeds(items, texts, seed_words, max_seed_chance)
+    texts, listed = texts_of(docs), _read_items(benchmark, seed_words)
+    distinct = listed.drop("item_id").dropDuplicates(["item"])
+    words = _weigh_words(distinct, texts, seed_words, max_sharing_items, max(min_item_words, seed_words))
+    seeds = _rare_seeds(words, max_seed_chance)
+    in_order = words.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("at", "key", "scores"))).alias("entries"))
+    items = in_order.selectExpr("item", "entries.key AS words", "entries.scores")
+
     # A copy that still counts is at most twice as long as its item.
-    reach = _sieve(seeds.selectExpr("seed AS key", "ceil(log2(2 * item_words)) AS value"))
+    entries = seeds.selectExpr("seed AS key", "ceil(log2(2 * item_words)) AS value")
+    wholes = seeds.where("seed = item").join(distinct, "item")
+    reach = _sieve(entries.union(wholes.selectExpr("opening", "1")))
+    lengths = sorted(length for (length,) in wholes.select("item_words").distinct().collect())
     schema = "doc_id bigint, start bigint, words array<bigint>, hits array<struct<seed: bigint, at: bigint>>"
-    passages = numbered(texts.mapInArrow(partial(_seeded_passages, reach=reach, width=seed_words), schema), "passage")
+    search = partial(_seeded_passages, reach=reach, width=seed_words, whole_lengths=lengths)
+    passages = numbered(texts.mapInArrow(search, schema), "passage")
 
     hits = passages.select("passage", F.inline("hits")).join(seeds, "seed")
     pairs = hits.groupBy("passage", "item").agg(
@@ -64,11 +80,11 @@ def find_contamination(
     narrowed = pairs.join(passages, "passage").selectExpr(
         "doc_id", "item", "start + low AS start", "slice(words, low + 1, high - low) AS passage"
     )
-    aligned = narrowed.join(items.select("item", "item_id", "words"), "item").mapInArrow(
-        _align_pairs,
-        "doc_id bigint, item_id bigint, score bigint, similarity double, first_word bigint, last_word bigint",
+    aligned = narrowed.join(items, "item").mapInArrow(
+        _align_pairs, "doc_id bigint, item bigint, score bigint, similarity double, first_word bigint, last_word bigint"
     )
     found = aligned.where((F.col("similarity") >= min_similarity) | (F.col("score") >= MATCH * sure_words))
+    found = found.join(listed.select("item", "item_id"), "item")
     best = F.min(F.struct(-F.col("score"), "first_word", "last_word", "similarity", "score")).alias("best")
     results = (f"best.{name}" for name in ("score", "similarity", "first_word", "last_word"))
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", *results)
@@ -80,18 +96,19 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def smith_waterman(item: np.ndarray, passage: np.ndarray, scores: np.ndarray | None = None) -> tuple[int, int, int]:
     """The score of the best local alignment of two sequences, and its first and last position in the passage.
 
+    An item's word for which ``scores`` is false gains nothing where it matches, and costs nothing where it is absent.
     A cell holds its score above the column where its alignment starts. The gaps within a row are a running maximum.
     """
     unit = len(passage) + 1
     restart = np.arange(unit)
     slope = GAP * unit * restart
     row, best = restart, restart.copy()
-    for word in item:
-        cells = np.maximum(restart, row + GAP * unit)
-        np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * unit, MISMATCH * unit), out=cells[1:])
+    for word, weight in zip(item, np.full(len(item), unit) if scores is None else unit * scores):
+        cells = np.maximum(restart, row + GAP * weight)
+        np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * weight, MISMATCH * unit), out=cells[1:])
         row = np.maximum.accumulate(cells - slope) + slope
         np.maximum(best, row, out=best)
     end = int(np.argmax(best // unit))
@@ -104,19 +121,27 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(spaced), _SEPARATORS)
 
 
-def _read_items(benchmark: DataFrame, width: int, least_words: int) -> DataFrame:
+def _read_items(benchmark: DataFrame, width: int) -> DataFrame:
+    """Per id and text: its ``words`` and n-grams (``seeds``), and keys of it all (``item``) and of its ``opening``."""
+
     def hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = _words(batch["text"])
             keys, (starts, owners) = words.keys(), words.ngram_starts(width)
-            seeds = lists(np.bincount(owners, minlength=len(batch)), ngram_keys(keys, width)[starts].view(np.int64))
+            key_of = stretch_keys(keys)
             yield pa.record_batch(
-                {"item_id": batch["doc_id"], "words": lists(words.counts, keys.view(np.int64)), "seeds": seeds}
+                {
+                    "item_id": batch["doc_id"],
+                    "item": key_of(words.first, words.counts).view(np.int64),
+                    "opening": mix(key_of(words.first, np.minimum(words.counts, width))).view(np.int64),
+                    "words": lists(words.counts, keys.view(np.int64)),
+                    "seeds": lists(np.bincount(owners, minlength=len(batch)), key_of(starts, width).view(np.int64)),
+                }
             )
 
     texts = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    items = texts.mapInArrow(hash_words, "item_id bigint, words array<bigint>, seeds array<bigint>")
-    return numbered(items.where(F.size("words") >= least_words), "item")
+    schema = "item_id bigint, item bigint, opening bigint, words array<bigint>, seeds array<bigint>"
+    return materialize(texts.mapInArrow(hash_words, schema).where(F.size("words") > 0))
 
 
 def _sieve(entries: DataFrame) -> Broadcast:
@@ -143,8 +168,11 @@ def _sift(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return passed, values.astype(np.int64)
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, width: int, max_chance: float) -> DataFrame:
-    """Rows of ``seed``, ``item`` and ``item_words``. The items' words are counted in the whole corpus."""
+def _weigh_words(items: DataFrame, texts: DataFrame, width: int, max_sharing: int, least_own: int) -> DataFrame:
+    """A row per word of each item: whether it ``scores``, and the ``seed`` that starts there with its ``chance``.
+
+    The words are counted in the whole corpus. An item that must occur ``whole`` is its own and only seed.
+    """
     item_words = items.select("item", F.posexplode(F.arrays_zip("words", "seeds")).alias("at", "entry")).selectExpr(
         "item", "at", "entry.words AS key", "entry.seeds AS seed"
     )
@@ -163,33 +191,67 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, width: int, max_chance: floa
 
     share = (F.coalesce("count", F.lit(0)) + 1) / (corpus_words + 1)
     per_item = Window.partitionBy("item")
-    weighed = item_words.join(counts, "key", "left").select(
-        "item",
-        "seed",
+    sharing = item_words.where("seed IS NOT NULL").groupBy("seed").agg(F.count_distinct("item").alias("items"))
+    common = materialize(sharing.where(F.col("items") > max_sharing))
+    in_order = per_item.orderBy("at")
+    is_own = F.count("items").over(in_order.rowsBetween(1 - width, 0)) == 0
+    marked = item_words.join(counts, "key", "left").join(common, "seed", "left").withColumn("is_own", is_own)
+    whole = F.col("whole")
+    chances = F.product(share).over(per_item), F.product(share).over(in_order.rowsBetween(0, width - 1))
+    weighed = marked.withColumn("whole", F.count_if("is_own").over(per_item) < least_own).select(
+        *("item", "at", "key", "whole"),
+        F.expr("whole OR is_own AS scores"),
+        F.expr("CASE WHEN whole THEN if(at = 0, item, NULL) WHEN items IS NULL THEN seed END AS seed"),
         F.count("*").over(per_item).alias("item_words"),
-        F.product(share).over(per_item.orderBy("at").rowsBetween(0, width - 1)).alias("chance"),
+        F.when(whole, chances[0]).otherwise(chances[1]).alias("chance"),
     )
-    rank = F.dense_rank().over(per_item.orderBy("chance", "seed"))
-    ranked = weighed.where("seed IS NOT NULL").withColumn("rank", rank)
-    rare = ranked.where((F.col("chance") <= max_chance) | (F.col("rank") <= _LEAST_SEEDS))
+    return materialize(weighed.withColumn("expected", F.col("chance") * (corpus_words + 1)))
+
+
+def _rare_seeds(words: DataFrame, max_chance: float) -> DataFrame:
+    """Rows of ``seed``, ``item`` and ``item_words``."""
+    rank = F.dense_rank().over(Window.partitionBy("item").orderBy("chance", "seed"))
+    ranked = words.where("seed IS NOT NULL").withColumn("rank", rank)
+    rare = ranked.where((F.col("chance") <= max_chance) | F.expr(f"if(whole, expected < 1, rank <= {_LEAST_SEEDS})"))
     return materialize(rare.select("seed", "item", "item_words").distinct())
 
 
-def _seeded_passages(batches: Iterable[pa.RecordBatch], reach: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
+def _possible_seeds(words: Words, keys: np.ndarray, sieve: np.ndarray, width: int, whole_lengths: list[int]) -> tuple:
+    """The place, key and reach of the n-grams that pass the sieve. A long item is looked for only after its opening."""
+    key_of, text_ends = stretch_keys(keys), words.first + words.counts
+    starts, owners = words.ngram_starts(width)
+    ngrams = key_of(starts, width)
+    openings = _sift(sieve, mix(ngrams))[0] if whole_lengths else None
+
+    def passing(places: np.ndarray, candidates: np.ndarray) -> tuple:
+        passed, powers = _sift(sieve, candidates)
+        return places[passed], candidates[passed], powers
+
+    found = [passing(starts, ngrams)]
+    for length in set(whole_lengths) - {width}:
+        opened = starts[openings][starts[openings] + length <= text_ends[owners[openings]]]
+        places = opened if length > width else words.ngram_starts(length)[0]
+        found.append(passing(places, key_of(places, length)))
+    at, seeds, powers = map(np.concatenate, zip(*found))
+    order = np.argsort(at, kind="stable")
+    return at[order], seeds[order], powers[order]
+
+
+def _seeded_passages(
+    batches: Iterable[pa.RecordBatch], reach: Broadcast, width: int, whole_lengths: list[int]
+) -> Iterator[pa.RecordBatch]:
     """The stretches of text within reach of a possible seed, each with those seeds and their places in it."""
     for batch in slices(batches):
         words = _words(batch["text"])
         keys, doc_of_word = words.keys(), owners_of(words.counts)
-        ngrams = ngram_keys(keys, width)
-        at, powers = _sift(reach.value, ngrams)
+        at, seeds, powers = _possible_seeds(words, keys, reach.value, width, whole_lengths)
         begin, end = words.first[doc_of_word[at]], (words.first + words.counts)[doc_of_word[at]]
-        at, powers, begin, end = (column[at + width <= end] for column in (at, powers, begin, end))
         near = covered(len(keys), np.maximum(at - 2**powers, begin), np.minimum(at + 2**powers, end))
 
         first, sizes = runs(near, doc_of_word)
         first, sizes = first[near[first]], sizes[near[first]]
         owners, passage_of_hit = doc_of_word[first], np.searchsorted(first, at, "right") - 1
-        hits = pa.StructArray.from_arrays([ngrams[at].view(np.int64), at - first[passage_of_hit]], ["seed", "at"])
+        hits = pa.StructArray.from_arrays([seeds.view(np.int64), at - first[passage_of_hit]], ["seed", "at"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
@@ -201,15 +263,21 @@ def _seeded_passages(batches: Iterable[pa.RecordBatch], reach: Broadcast, width:
 
 
 def _align_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @lru_cache(maxsize=256)
+    def align(item: bytes, passage: bytes, scores: bytes) -> tuple:
+        """Copies of one leak are aligned once."""
+        scoring = np.frombuffer(scores, bool)
+        return *smith_waterman(np.frombuffer(item, np.int64), np.frombuffer(passage, np.int64), scoring), scoring.sum()
+
     for batch in batches:
-        pairs = zip(batch["words"], batch["passage"])
-        aligned = [smith_waterman(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
-        scores, first, last = np.array(aligned, np.int64).reshape(-1, 3).T
+        rows = zip(batch["words"], batch["passage"], batch["scores"])
+        aligned = [align(*(own.values.to_numpy(zero_copy_only=False).tobytes() for own in row)) for row in rows]
+        scores, first, last, scoring_words = np.array(aligned, np.int64).reshape(-1, 4).T
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ("doc_id", "item_id")},
+                **{name: batch[name] for name in ("doc_id", "item")},
                 "score": scores,
-                "similarity": scores / (MATCH * batch["words"].value_lengths().to_numpy()),
+                "similarity": scores / (MATCH * scoring_words),
                 "first_word": batch["start"].to_numpy() + first,
                 "last_word": batch["start"].to_numpy() + last,
             }

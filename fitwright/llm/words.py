@@ -1,6 +1,6 @@
 """Cutting a batch of texts into words and hashing them, as array operations on its UTF-8 bytes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,15 @@ def ngram_keys(keys: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def stretch_keys(keys: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that gives the ``ngram_keys`` at some starts, in constant time for any widths."""
+    powers, inverse_powers = (
+        np.cumprod(np.full(len(keys) + 1, base, np.uint64)) for base in (_ODD, pow(int(_ODD), -1, 2**64))
+    )
+    sums = np.cumsum(np.append(np.uint64(0), keys) * inverse_powers)
+    return lambda starts, widths: mix((sums[starts + widths] - sums[starts]) * powers[starts + widths])
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from fitwright.llm import decontamination
 from fitwright.llm.decontamination import GAP, MATCH, MISMATCH, drop_contaminated, find_contamination, smith_waterman
 from fitwright.llm.jobs import benchmark_contamination
-from tests.llm.corpus import ODD_ROWS, in_order, prose, table
+from tests.llm.corpus import ODD_ROWS, edited, in_order, prose, table
 
 ITEMS = "item_id bigint, text string"
 
@@ -64,6 +65,50 @@ def test_an_item_that_fills_the_corpus_keeps_its_seeds(spark):
     assert matches.where("similarity = 1").count() == 300
 
 
+def test_short_items_must_occur_whole_and_be_unlikely_by_chance(spark):
+    # Made-up items, each of which leaks whole into the document with its number.
+    items = ["Who wrote Quiet Harbours? Okafor", "xylem phloem", "zinc oxide salve", "of the", "the"]
+    filler = [" ".join(prose(at, 200, ["of", "the", "the", "a"] + prose(0, 4))) for at in range(8)]
+    leaks = [*items, "who wrote quiet harbours", "phloem xylem", "zinc oxide"]
+    rows = [(at, f"{text} {leak.upper()}") for at, (text, leak) in enumerate(zip(filler, leaks))] + [(8, "salve")]
+    matches = find_contamination(table(spark, rows).coalesce(1), table(spark, enumerate(items), ITEMS))
+    assert sorted(matches.collect()) == [(0, 0, 10, 1, 200, 204), (1, 1, 4, 1, 200, 201), (2, 2, 6, 1, 200, 202)]
+
+
+@pytest.mark.parametrize("own_words", [12, 1])
+def test_wording_that_items_share_is_neither_aligned_nor_a_leak(spark, monkeypatch, own_words):
+    align, alignments = decontamination._align_pairs, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for aligned in align(batches):
+            alignments.add(len(aligned))
+            yield aligned
+
+    monkeypatch.setattr(decontamination, "_align_pairs", counting)
+    instruction = prose("instruction", 15)
+    items = [instruction + [f"item{at}word{word}" for word in range(own_words)] for at in range(1_000)]
+    texts = [prose(at, 30) + (items[at] if at % 50 == 0 else instruction) + prose(-at, 30) for at in range(1_000)]
+    docs, benchmark = ([(at, " ".join(words)) for at, words in enumerate(side)] for side in (texts, items))
+    copies = [(2_000 + copy, benchmark[0][1].upper()) for copy in range(20)]
+    found = find_contamination(table(spark, docs), table(spark, benchmark + copies, ITEMS)).collect()
+    expected = [(at, at, 1) for at in range(0, 1_000, 50)] + [(0, item_id, 1) for item_id, _ in copies]
+    assert sorted((row.doc_id, row.item_id, row.similarity) for row in found) == sorted(expected)
+    assert alignments.value == 20
+
+
+def test_seeds_find_nearly_all_that_aligning_every_pair_does(spark):
+    items = [prose(f"item {at}", 12 + at) for at in range(30)]
+    leaks = (edited(items[at % 30], at, len(items[at % 30]) * (at // 30) // 12) for at in range(180))
+    texts = [prose(at, 20) + leak + prose(-at, 20) for at, leak in enumerate(leaks)]
+    expected = set()
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        score, _, _ = smith_waterman(np.array(item), np.array(text))
+        expected |= {(doc_id, item_id, score)} if score >= MATCH * min(len(item) / 2, 13) else set()
+    docs, benchmark = ([(at, " ".join(words)) for at, words in enumerate(side)] for side in (texts, items))
+    found = {row[:3] for row in find_contamination(table(spark, docs), table(spark, benchmark, ITEMS)).collect()}
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 140
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d e f g")]), (ODD_ROWS, [])])
 def test_an_empty_side_matches_nothing(spark, rows, items):
     assert find_contamination(table(spark, rows), table(spark, items, ITEMS)).count() == 0
