@@ -1,8 +1,8 @@
 """Merkle trees of texts, as column expressions: equal roots prove equality, and differing branches locate edits.
 
-Each line is a paragraph, and a blank line or Markdown heading opens a section. A paragraph's digest is the SHA-256 of
-its text, and every other node's is that of its children's digests. A paragraph also lists its sentences by hash, so
-that an edited one still counts for what is left of it.
+Each line is a paragraph, and a blank line or Markdown heading opens a section. A paragraph is cut into pieces at places
+that depend only on the characters beside them, so an edit changes just the pieces that it touches. Those are the
+leaves. A leaf's digest is the SHA-256 of its text, and every other node's is that of its children's digests.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,26 +11,23 @@ from pyspark.sql import functions as F
 from fitwright.llm.frames import bind, materialize, texts_of
 
 _SECTION_BREAK = r"\n(?=\r?\n|#{1,6} )"
-_SENTENCE_BREAK = r"[ 。](?<=[.!?] |。)"
-# The low bits of a sentence's hash hold its size.
-_SIZE_MASK = 2**20 - 1
+# The space after a sentence, or one between two equal characters, which cuts unpunctuated text every few dozen words.
+# Looking behind works on single UTF-16 units, hence the range.
+_PIECE_BREAK = r" (?:(?<=[.!?。] )|(?<=([!-퟿]) )(?=\1))"
 
 
-def _sentence(text: Column) -> Column:
-    return F.xxhash64(text).bitwiseAND(~_SIZE_MASK) + F.least(F.octet_length(text), F.lit(_SIZE_MASK))
+def _leaf(text: Column) -> Column:
+    return F.struct(F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size"))
 
 
 def _paragraph(text: Column) -> Column:
-    return F.struct(
-        F.sha2(text, 256).alias("digest"),
-        F.length(text).alias("n_chars"),
-        F.transform(F.split(text, _SENTENCE_BREAK), _sentence).alias("sentences"),
-    )
+    pieces = F.split(F.replace(text, F.lit("。"), F.lit("。 ")), _PIECE_BREAK)
+    return _branch(F.transform(pieces, _leaf), "pieces", F.length(text).alias("n_chars"))
 
 
-def _branch(children: Column, name: str) -> Column:
+def _branch(children: Column, name: str, *facts: Column) -> Column:
     def node(built: Column) -> Column:
-        return F.struct(F.sha2(F.array_join(built["digest"], ""), 256).alias("digest"), built.alias(name))
+        return F.struct(F.sha2(F.array_join(built["digest"], ""), 256).alias("digest"), *facts, built.alias(name))
 
     return bind(children, node)
 
@@ -40,7 +37,7 @@ def _section(text: Column) -> Column:
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of a text: its root ``digest`` and ``sections``, each with ``paragraphs``. Null is the empty text."""
+    """A text's root ``digest`` and ``sections``, their ``paragraphs`` and ``pieces``. Null is the empty text."""
     return _branch(F.transform(F.split(F.coalesce(text, F.lit("")), _SECTION_BREAK), _section), "sections")
 
 
@@ -49,16 +46,39 @@ def _paragraphs(tree: Column) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of both texts, by size, in sentences that both have. A repeated sentence counts once."""
+    """From 0 to 1: the share of both texts, in bytes, that lies under branches which both trees have.
 
-    def size(sentences: Column) -> Column:
-        return F.aggregate(sentences, F.lit(0).cast("bigint"), lambda total, key: total + key.bitwiseAND(_SIZE_MASK))
+    A piece that a text repeats counts once, and one of any length counts in full.
+    """
+
+    def leaves(side: Column) -> Column:
+        # Spark intersects strings by hashing, but structs pair by pair.
+        return F.transform(F.flatten(_paragraphs(side)["pieces"]), lambda leaf: F.concat(leaf["digest"], leaf["size"]))
+
+    def size(keys: Column) -> Column:
+        return F.aggregate(keys, F.expr("0L"), lambda total, key: total + F.substring(key, 65, 10).cast("bigint"))
+
+    def share(sides: Column) -> Column:
+        return F.try_divide(2 * size(F.array_intersect(sides[0], sides[1])), size(sides[0]) + size(sides[1]))
+
+    shared = bind(F.array(*(F.array_distinct(leaves(side)) for side in (tree, other))), share)
+    return F.when(tree["digest"] == other["digest"], 1.0).otherwise(F.coalesce(shared, F.lit(0.0)))
+
+
+def first_edit(tree: Column, other: Column) -> Column:
+    """How many leading paragraphs two trees have alike, found by opening one section. Null if the roots are equal."""
+
+    def equal_ahead(nodes: Column, others: Column) -> Column:
+        alike = F.zip_with(nodes["digest"], others["digest"], lambda ours, theirs: ours.eqNullSafe(theirs))
+        return (F.array_position(alike, False) - 1).cast("int")
+
+    def from_section(at: Column) -> Column:
+        before = F.size(F.flatten(F.slice(tree["sections"], 1, at)["paragraphs"]))
+        inside = equal_ahead(*(F.get(side["sections"], at)["paragraphs"] for side in (tree, other)))
+        return before + F.coalesce(inside, F.lit(0))
 
-    ours, theirs = (F.flatten(_paragraphs(side)["sentences"]) for side in (tree, other))
-    share = F.try_divide(
-        2 * size(F.array_intersect(ours, theirs)), size(F.array_distinct(ours)) + size(F.array_distinct(theirs))
-    )
-    return F.when(tree["digest"] == other["digest"], 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
+    equal_sections = equal_ahead(tree["sections"], other["sections"])
+    return F.when(tree["digest"] != other["digest"], bind(equal_sections, from_section))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

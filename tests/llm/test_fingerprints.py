@@ -1,8 +1,9 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from fitwright.llm.fingerprints import fingerprint_documents, likeness, locate_edits, merkle_tree
+from fitwright.llm.fingerprints import fingerprint_documents, first_edit, likeness, locate_edits, merkle_tree
 from fitwright.workspace import local_table
 from tests.llm.corpus import ODD_ROWS, in_order, prose, table
 from tests.support.compare import plan_of
@@ -14,9 +15,31 @@ def digest(*parts: str) -> str:
     return sha256("".join(parts).encode()).hexdigest()
 
 
-def test_the_root_hashes_sections_that_hash_paragraphs(spark):
+def pieces(paragraph: str) -> list[str]:
+    first, *words = paragraph.replace("。", "。 ").split(" ")
+    found = [first]
+    for before, word in zip([first, *words], words):
+        if "!" <= before[-1:] < "\ud7ff" and before[-1] in (*".!?。", word[:1]):
+            found.append(word)
+        else:
+            found[-1] += f" {word}"
+    return found
+
+
+def plain_likeness(*texts: str) -> float:
+    ours, theirs = ({piece.encode() for line in text.split("\n") for piece in pieces(line)} for text in texts)
+    return 1 if texts[0] == texts[1] else 2 * sum(map(len, ours & theirs)) / (sum(map(len, [*ours, *theirs])) or 1)
+
+
+def compared(spark, pairs, measure) -> list:
+    rows = local_table(spark, pairs, "a string, b string")
+    trees = rows.select(merkle_tree("a").alias("a"), merkle_tree("b").alias("b"))
+    return [value for (value,) in trees.select(measure(F.col("a"), F.col("b"))).collect()]
+
+
+def test_the_root_hashes_sections_that_hash_paragraphs_that_hash_pieces(spark):
     sections = [["Título", "First. Second."], ["", "Third 😀", "Fourth"], ["# Heading", "Fifth"]]
-    expected = digest(*(digest(*map(digest, paragraphs)) for paragraphs in sections))
+    expected = digest(*(digest(*(digest(*map(digest, pieces(line))) for line in lines)) for lines in sections))
     result = fingerprint_documents(local_table(spark, [(1, TEXT)], "doc_id bigint, text string"))
     assert result.first().fingerprint == expected
     assert "Exchange" not in plan_of(result)
@@ -39,6 +62,24 @@ def test_likeness_is_the_share_in_common_sentences(spark):
     assert [share for (share,) in rows.collect()] == pytest.approx([1, 1, 0, 0, 2 / 3, 1 / 2])
 
 
+def test_likeness_is_the_same_at_any_size_and_needs_no_punctuation(spark):
+    pairs = [(f"{'a' * 9 * size}. {'b' * size}", f"{'a' * 9 * size}. {'c' * size}") for size in (10**3, 10**6)]
+    words = " ".join(prose("unpunctuated", 3_000))
+    pairs.append((words, f"one more {words}"))
+    assert compared(spark, pairs, likeness) == pytest.approx([0.9, 0.9, 0.99], abs=0.01)
+
+
+def test_likeness_equals_a_plain_version(spark, documents):
+    texts = [doc["text"] or "" for doc in documents[:200]] + ["一。二。 三", "一。三", "a  a 😀 😀 b. ", "a  a 😀 😀"]
+    pairs = [pair for a, b in zip(texts, texts[1:]) for pair in ((a, b), (a, a[: len(a) // 2] + b))]
+    assert compared(spark, pairs, likeness) == pytest.approx([plain_likeness(*pair) for pair in pairs])
+
+
+def test_the_first_edit_is_found_by_descending(spark):
+    others = [TEXT, "x" + TEXT, TEXT.replace("Fourth", "4th"), TEXT + "\nSixth", TEXT + "\n\nSixth", "Título", None]
+    assert compared(spark, [(TEXT, other) for other in others], first_edit) == [None, 0, 4, 7, 7, 1, 0]
+
+
 def test_edits_are_located(spark):
     before = [(1, TEXT), (2, TEXT), (3, "a\nb\nc"), (4, None), (5, "a\na"), (6, "only before"), *ODD_ROWS]
     after = [(1, TEXT), (2, "New\n" + TEXT.replace("Fourth", "4th")), (3, "a\nc\nb"), (4, "x"), (5, "a"), *ODD_ROWS]
