@@ -7,7 +7,8 @@ Candidates are the texts that share a PartEnum signature, but a large group of n
 3. Members of different groups meet, a growing number of pivots at a time, until no bucket could join two groups.
 
 Each member of a bucket has a ``demand`` and an ``allowance``, and two need only be compared there if neither demands
-more than the other allows. At first these are a set's size and the largest size that a partner of it can have.
+more than the other allows. At first these are a set's size and the largest size that a partner of it can have. Texts
+are fetched only for pairs that also pass a bitmap filter (Sandes, Teodoro and Melo, 2020), and never twice for a pair.
 """
 
 from collections import Counter
@@ -33,10 +34,11 @@ from fitwright.operators.ranking import first_per_group
 _CROWD = 16
 _CONSENSUS_VOTERS = 15
 _PIVOT_GROWTH = 64
+_BITMAP_WORDS = 8
 
 _PROFILES = (
     "digest binary, first_id bigint, copies bigint, size bigint, private bigint, allowance bigint,"
-    " signatures array<bigint>, text string"
+    " signatures array<bigint>, bitmap array<bigint>, text string"
 )
 
 
@@ -119,6 +121,8 @@ def _profile(texts: pa.RecordBatch, counts: list[np.ndarray], width: int, thresh
     chosen = found.is_first & hopeful[owners]
     n_signatures = np.zeros(len(texts), np.int64)
     values, n_signatures[hopeful] = partenum.signatures(keys[chosen], frequencies[chosen], sizes[hopeful], threshold)
+    bitmaps, bits = np.zeros((len(texts), _BITMAP_WORDS), np.uint64), keys[chosen] % (64 * _BITMAP_WORDS)
+    np.bitwise_xor.at(bitmaps.ravel(), owners[chosen] * _BITMAP_WORDS + (bits // 64).astype(np.int64), 1 << bits % 64)
     return pa.table(
         {
             **{name: texts[name] for name in ("digest", "first_id", "copies")},
@@ -126,6 +130,7 @@ def _profile(texts: pa.RecordBatch, counts: list[np.ndarray], width: int, thresh
             "private": sizes - shareable,
             "allowance": shareable * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes,
             "signatures": lists(n_signatures, values),
+            "bitmap": lists(hopeful * _BITMAP_WORDS, bitmaps[hopeful].ravel().view(np.int64)),
             "text": pc.if_else(hopeful, texts["text"], None).cast(pa.string()),
         }
     )
@@ -137,8 +142,10 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _link(candidates: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Compare candidates until their groups are certain. Returns the links found and each linked node's root."""
-    texts = candidates.select("node", "text")
-    compared = _compare(_first_pairs(candidates), texts, width, threshold)
+    texts, bitmaps = candidates.select("node", "text"), candidates.select("node", "size", "bitmap")
+    first = _first_pairs(candidates).join(bitmaps, "node")
+    first = first.join(bitmaps.toDF("pivot", "pivot_size", "pivot_bitmap"), "pivot")
+    compared = _compare(_worth_comparing(first, threshold), texts, width, threshold)
     roots = connected_components(compared.where("linked").select("node", "pivot"), materialize)
 
     nodes = _with_roots(candidates.selectExpr("node", "size AS demand", "allowance", "signatures"), roots)
@@ -152,7 +159,9 @@ def _link(candidates: DataFrame, width: int, threshold: Fraction) -> tuple[DataF
     while True:
         quota *= _PIVOT_GROWTH
         marked = _with_pivots(undecided, quota)
-        fresh = _compare(_pivot_pairs(marked), texts, width, threshold)
+        pairs = _pivot_pairs(marked.join(bitmaps, "node"), threshold)
+        either_way = compared.selectExpr("stack(2, node, pivot, pivot, node) AS (node, pivot)")
+        fresh = _compare(pairs.join(either_way, ["node", "pivot"], "left_anti"), texts, width, threshold)
         compared = compared.union(fresh)
         if not (found := fresh.where("linked").select("node", "pivot")).isEmpty():
             roots = connected_components(roots.union(found), materialize)
@@ -245,13 +254,25 @@ def _with_pivots(undecided: DataFrame, quota: float) -> DataFrame:
     return undecided.withColumn("is_pivot", F.expr("root != largest_group") & (draw * F.col("outsiders") < quota))
 
 
-def _pivot_pairs(marked: DataFrame) -> DataFrame:
+def _pivot_pairs(marked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each pivot with the members of other groups in its bucket that could be its partners."""
-    facts = (f"{name} AS pivot_{name}" for name in ("root", "demand", "allowance"))
+    facts = (f"{name} AS pivot_{name}" for name in ("root", "demand", "allowance", "size", "bitmap"))
     pivots = marked.where("is_pivot").selectExpr("signature", "node AS pivot", *facts)
     fitting = "root != pivot_root AND demand <= pivot_allowance AND pivot_demand <= allowance"
     paired = marked.join(pivots, "signature").where(fitting).where("NOT is_pivot OR pivot < node")
-    return paired.select("node", "pivot").distinct()
+    return _worth_comparing(paired, threshold)
+
+
+def _worth_comparing(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair that its bitmaps allow, once in either direction.
+
+    Every shingle flips one bit of its set's bitmap, so two sets differ in at least as many shingles as bits.
+    """
+    flipped = " + ".join(f"bit_count(bitmap[{word}] ^ pivot_bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    scale, spare = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
+    allowed = pairs.where(f"{scale}L * ({flipped}) <= {spare} * (size + pivot_size)")
+    once = allowed.groupBy(F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high"))
+    return once.agg(F.min("pivot").alias("pivot")).selectExpr("if(pivot = low, high, low) AS node", "pivot")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:

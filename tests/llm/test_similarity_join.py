@@ -109,6 +109,22 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch,
     assert comparisons["all"] < 10 * len(rows)
 
 
+def test_pages_of_one_template_are_compared_rarely_and_never_twice(spark, monkeypatch):
+    compare, pairs = join._compare, []
+
+    def recording(*arguments):
+        compared = compare(*arguments)
+        pairs.extend(frozenset(row[:2]) for row in compared.collect())
+        return compared
+
+    monkeypatch.setattr(join, "_compare", recording)
+    draw, template = random.Random(0), prose("template", 200)
+    pages = ([word if at % 7 else word + draw.choice("ab") for at, word in enumerate(template)] for _ in range(600))
+    rows = list(enumerate(map(" ".join, pages)))
+    assert in_order(similarity_join(table(spark, rows)).membership.collect()) == plain_membership(rows, 5, 0.8)
+    assert len(set(pairs)) == len(pairs) < 3 * len(rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert [part.count() for part in similarity_join(table(spark, []))] == [0, 0]
 
