@@ -1,7 +1,8 @@
 """From raw documents to training batches: language filter, near duplicates, repeated passages, test leaks, batching.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables. All but the last
-return the columns that they were given. An empty table stays empty through every stage.
+return the columns that they were given. An empty table stays empty through every stage, and texts of any length are
+processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,10 +12,11 @@ from fitwright.llm.decontamination import drop_contaminated, find_contamination
 from fitwright.llm.frames import materialize
 from fitwright.llm.jobs import read_table
 from fitwright.llm.language_id import fit_language_model, identify_languages
-from fitwright.llm.packing import batch_by_length
+from fitwright.llm.packing import pack_tokens
 from fitwright.llm.similarity_join import similarity_join
 from fitwright.llm.substring_dedup import remove_repeats
-from fitwright.llm.tokens import count_tokens
+from fitwright.llm.tokens import padding_id, read_vocabulary, tokenize
+from fitwright.sources.releases import publishing
 
 MIN_LANGUAGE_SCORE = 0.6
 
@@ -36,7 +38,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that are mostly in one language, and set ``lang`` to it.
 
     The languages are learned from the documents that have a ``lang``. Texts that are null, have no letter or are too
-    mixed go. If no document has a ``lang`` there is nothing to judge by, and all stay.
+    mixed go. If no document has a ``lang`` there is nothing to judge by, and all stay. Repeated rows are judged
+    alike.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -62,20 +65,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 50 words or more that occurs twice, and update ``n_chars``.
 
-    A document with no word left goes, and so do null and blank ones.
+    A document with no word left goes, and so do null and blank ones. Repeated rows repeat each other, and no
+    occurrence is preferred.
     """
     cleaned = remove_repeats(_boxed(docs), keep=["row"])
     return _unboxed(cleaned.where("n_removed < n_words"), n_chars="bigint(length(text))")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts contain none."""
+    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts contain none.
+
+    Rows that share an id, or have none, go or stay together.
+    """
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each sequence of tokens a length bucket, a batch and a slot. Null and empty texts have no sequence."""
-    return batch_by_length(count_tokens(docs))
+    """Tokenise the texts into padded sequences, each with a length bucket, a batch and a slot.
+
+    Null and empty texts have no sequence. Repeated rows each get their own, in neighbouring slots.
+    """
+    return pack_tokens(tokenize(docs), padding_id())
 
 
 STAGES = [
@@ -87,9 +97,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet, and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table. Each result is written as Parquet, and read by the next stage.
+
+    The last two are published together at ``output``: the cleaned ``documents``, and their ``batches``, which are
+    returned.
+    """
+    read_vocabulary()  # a missing one should stop the run now, not after four stages
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    published = {"decontamination": "documents", "packing": "batches"}
+    with publishing(spark, output) as release:
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            docs = materialize(result, location=release.path(published[name]) if name in published else None)
     return docs

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from fitwright.sources.filesystem import hadoop_path
 from fitwright.workspace import interim_folder
 
-# Together these tell any two different documents apart, even if their ids are equal or null.
+# Together these are a 96-bit hash that tells different documents apart, even if their ids are equal or null.
 ROW_KEY = ["row_id", "row_hash"]
 
 _WHILE_STORING = {
@@ -36,14 +36,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.delete(made_here, True)
 
 
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None, location: str | None = None) -> DataFrame:
     """Store rows in the shared folder, until the application ends or for as long as a ``scratch_folder`` lasts.
 
-    Besides outliving executors, a stored table has no partitioning that a join must respect, so adaptive execution is
-    free to split the hot keys of whatever is joined to it.
+    A table that is to last names its own ``location``. Besides outliving executors, a stored table has no
+    partitioning that a join must respect, so adaptive execution is free to split the hot keys joined to it.
     """
     spark, conf = rows.sparkSession, rows.sparkSession.conf
-    location = f"{scratch or interim_folder(spark)}/{uuid.uuid4().hex}"
+    location = location or f"{scratch or interim_folder(spark)}/{uuid.uuid4().hex}"
     before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
@@ -69,7 +69,7 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY``."""
     doc_id = F.col("doc_id").cast("bigint")
-    return [F.coalesce(doc_id, F.lit(0)).alias("row_id"), F.hash(doc_id, "text").alias("row_hash")]
+    return [F.xxhash64(doc_id, "text").alias("row_id"), F.hash(doc_id, "text").alias("row_hash")]
 
 
 def carried(keep: Sequence[str]) -> Column:

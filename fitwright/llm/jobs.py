@@ -12,12 +12,12 @@ from fitwright.llm.language_id import fit_language_model, identify_languages
 from fitwright.llm.language_model import score_corpus
 from fitwright.llm.license_rules import RULES
 from fitwright.llm.licenses import scan_licenses
-from fitwright.llm.packing import batch_by_length
+from fitwright.llm.packing import pack_tokens
 from fitwright.llm.quality import document_statistics, fit_quality_model, score_quality
 from fitwright.llm.similarity_join import similarity_join
 from fitwright.llm.spelling import group_spellings, letter_runs
 from fitwright.llm.substring_dedup import remove_repeats
-from fitwright.llm.tokens import count_tokens
+from fitwright.llm.tokens import padding_id, tokenize
 from fitwright.llm.warc import write_archives
 from fitwright.llm.whitening import fit_whitening, identity_error, is_finite_embedding
 from fitwright.sources.folders import scan_folder
@@ -59,9 +59,9 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
 def length_bucket_batches(
     spark: SparkSession, tables: str, vocabulary: str | None = None, max_length: int = 4096, batch_tokens: int = 2**16
 ) -> DataFrame:
-    """Tokenise every document and give each of its sequences a length bucket, a batch and a slot."""
-    sizes = count_tokens(read_table(spark, tables, "documents"), vocabulary)
-    return batch_by_length(sizes, max_length, batch_tokens=batch_tokens)
+    """Tokenise every document into padded sequences, each with its length bucket, its batch and its slot there."""
+    tokens = tokenize(read_table(spark, tables, "documents"), vocabulary)
+    return pack_tokens(tokens, padding_id(vocabulary), max_length, batch_tokens=batch_tokens)
 
 
 def license_report(spark: SparkSession, tables: str) -> DataFrame:

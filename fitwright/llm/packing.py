@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitwright.llm.frames import materialize
+from fitwright.llm.frames import materialize, numbered
 from fitwright.parallelism import shuffle_width
 
 _SEQUENCES_PER_LANE = 2**20
@@ -49,11 +49,24 @@ def batch_by_length(
     A row whose count is null, zero or negative has no sequence. Repeated rows and null ids are placed like any other,
     and an empty table gives no rows.
     """
+    totals = sizes.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total").where("total > 0")
+    return _plan(materialize(totals), max_length, n_buckets, batch_tokens)
+
+
+def pack_tokens(
+    tokens: DataFrame, pad_id: int, max_length: int = 4096, n_buckets: int = 16, batch_tokens: int = 2**16
+) -> DataFrame:
+    """``batch_by_length`` for the result of ``tokenize``, with each sequence's padded ``input_ids``."""
+    stored = numbered(tokens.select("doc_id", "n_tokens", "tokens").where("n_tokens > 0"), "row")
+    plan = _plan(stored.selectExpr("doc_id", "row", "n_tokens AS total"), max_length, n_buckets, batch_tokens)
+    return fill_batches(materialize(plan), stored, pad_id, "row").drop("row")
+
+
+def _plan(sizes: DataFrame, max_length: int, n_buckets: int, batch_tokens: int) -> DataFrame:
     if not 1 <= max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("max_length must be from 1 to batch_tokens, and n_buckets at least 1.")
-    sizes = materialize(sizes.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total").where("total > 0"))
     sequences = sizes.selectExpr("*", f"explode(sequence(0L, total - 1, {max_length}L)) AS first_token").selectExpr(
-        "doc_id", "first_token", f"int(least(total - first_token, {max_length})) AS n_tokens"
+        "* EXCEPT (total)", f"int(least(total - first_token, {max_length})) AS n_tokens"
     )
     histogram = np.array(sorted(sequences.groupBy("n_tokens").count().collect()), np.int64).reshape(-1, 2)
     lengths, counts = histogram.T
@@ -87,9 +100,9 @@ def _rank_in_bucket(sequences: DataFrame, lanes: int) -> DataFrame:
     return numbered.join(shifts, ["bucket", "lane"]).withColumn("rank", F.col("earlier") + F.col("rank"))
 
 
-def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
-    """Add each planned sequence's padded ``input_ids``, from a table of ``tokens`` with one row per non-null id."""
+def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int, key: str = "doc_id") -> DataFrame:
+    """Add each planned sequence's padded ``input_ids``, from a table of ``tokens`` with one row per non-null key."""
     cut = F.slice("tokens", F.col("first_token") + 1, F.col("n_tokens"))
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
-    joined = plan.join(tokens.select("doc_id", "tokens"), "doc_id")
+    joined = plan.join(tokens.select(key, "tokens"), key)
     return joined.select(*plan.columns, F.concat(cut, padding).alias("input_ids"))

@@ -2,13 +2,14 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from fitwright.llm.frames import texts_of
@@ -18,12 +19,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 * 2**20
 # How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes time quadratic in a word's length, so a longer stretch without a space is encoded in parts.
-LONGEST_STRETCH = 2**14
+# The piece that this pattern makes of a very long run of white space. Matching it would overflow tiktoken's stack.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"(?<![{_SPACE}])([{_SPACE}]{{10000,}})(?![^{_SPACE}])")
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row. A null or empty text has none.
+    """``doc_id`` and ``n_tokens`` of every row. A null or empty text has none; a long one is encoded as a whole.
 
     ``vocabulary`` is a file where the job is submitted; the default is ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
     """
@@ -35,17 +37,37 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return _tokenize(docs, vocabulary, with_ids=True)
 
 
+def read_vocabulary(vocabulary: str | None = None) -> bytes:
+    """The content of a vocabulary file, which is checked to be small enough to broadcast."""
+    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    if path.stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary.")
+    return path.read_bytes()
+
+
+def padding_id(vocabulary: str | None = None) -> int:
+    """The first id above those of a vocabulary."""
+    return max(map(int, read_vocabulary(vocabulary).split()[1::2])) + 1
+
+
 def _encoder(content: bytes) -> Callable[[str], list[int]]:
+    import tiktoken
+
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encode = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def in_parts(word: str) -> list[int]:
-        if len(word) <= LONGEST_STRETCH:
-            return encode(word)
-        parts = (word[at : at + LONGEST_STRETCH] for at in range(0, len(word), LONGEST_STRETCH))
-        return list(chain.from_iterable(map(encode, parts)))
+    @cache
+    def splitting_by(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    ordinary = splitting_by(SPLIT_PATTERN)
+
+    def encode(text: str) -> list[int]:
+        if len(text) < 10_000:
+            return ordinary(text)
+        parts = enumerate(_LONG_SPACE.split(text))
+        return list(chain.from_iterable((splitting_by("(?s).+") if at % 2 else ordinary)(part) for at, part in parts))
 
-    return in_parts
+    return encode
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,10 +86,7 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _tokenize(docs: DataFrame, vocabulary: str | None, with_ids: bool) -> DataFrame:
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    if path.stat().st_size > MAX_VOCABULARY_BYTES:
-        raise ValueError(f"{path} is too large for a vocabulary.")
-    content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(content.value)

@@ -1,5 +1,9 @@
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +17,14 @@ def documents(corpus) -> list[dict]:
     return pq.read_table(f"{corpus}/documents.parquet").to_pylist()
 
 
+@pytest.fixture(scope="session")
+def tokenizer() -> Tokenizer:
+    """Another library's implementation of the default vocabulary."""
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 @pytest.fixture
 def small_bundles(monkeypatch):
     """Spread even a tiny corpus over many bundles and count-table rows."""

@@ -1,30 +1,19 @@
-import os
 from collections import defaultdict
 from itertools import combinations
-from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from fitwright.llm.jobs import length_bucket_batches
-from fitwright.llm.packing import batch_by_length, fill_batches, optimal_buckets
+from fitwright.llm.packing import batch_by_length, fill_batches, optimal_buckets, pack_tokens
 from fitwright.llm.tokens import count_tokens, tokenize
-from tests.llm.corpus import ODD_ROWS, in_order, prose, table
+from tests.llm.corpus import ODD_ROWS, in_order, prose, table, vocabulary
 
 SIZES = "doc_id bigint, n_tokens bigint"
 
 
-@pytest.fixture(scope="module")
-def tokenizer() -> Tokenizer:
-    """Another library's implementation of the same vocabulary."""
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=11), st.integers(1, 5))
 def test_buckets_pad_no_more_than_any_other_choice(histogram, n_buckets):
     lengths, counts = np.array(sorted(histogram.items())).T
@@ -75,6 +64,20 @@ def test_counting_word_by_word_equals_encoding_whole_texts(spark, tokenizer):
     assert in_order(count_tokens(table(spark, rows)).collect()) == in_order(expected)
 
 
+def test_long_texts_without_spaces_between_ascii_get_the_ids_of_the_whole_text(spark, tokenizer):
+    texts = ["\n".join(prose(1, 20_000)), " ".join(prose(2, 9_000, vocabulary("абвгдежзик", 300))), "unbroken" * 9_000]
+    texts += ["é" + "\n" * 1_100_001 + "é\t" + "\n \xa0" * 5_000]
+    found = sorted(tokenize(table(spark, enumerate(texts))).collect())
+    assert [row.tokens for row in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_rows_with_null_and_repeated_ids_keep_their_own_tokens(spark, tokenizer):
+    packed = pack_tokens(tokenize(table(spark, ODD_ROWS)), -1, n_buckets=2).collect()
+    assert_well_formed(packed, 2**16)
+    decoded = [(row.doc_id, tokenizer.decode([token for token in row.input_ids if token >= 0])) for row in packed]
+    assert in_order(decoded) == in_order(row for row in ODD_ROWS if row[1])
+
+
 def test_batches_decode_to_the_documents(spark, tokenizer):
     rows = [(size, " ".join(prose(size, size))) for size in range(1, 90, 7)] + [(100, "unbroken" * 5000)]
     tokens = tokenize(table(spark, rows))
@@ -88,5 +91,6 @@ def test_batches_decode_to_the_documents(spark, tokenizer):
 def test_the_job_places_the_whole_corpus_with_little_padding(spark, corpus, documents, tokenizer):
     plan = length_bucket_batches(spark, corpus).collect()
     assert_well_formed(plan, 2**16)
+    assert all(row.input_ids[row.n_tokens :] == [50_256] * (row.padded_length - row.n_tokens) for row in plan)
     n_tokens = sum(map(len, tokenizer.encode_batch([doc["text"] or "" for doc in documents], add_special_tokens=False)))
     assert sum(row.n_tokens for row in plan) == n_tokens > 0.85 * sum(row.padded_length for row in plan)

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from fitwright.llm.frames import materialize
+from fitwright.sources.releases import latest_release
 from fitwright.workspace import local_table
 from tests.llm.corpus import ODD_ROWS, edited, in_order, prose, table, vocabulary
 
@@ -54,8 +55,14 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, fo
     assert in_order(row[:5] for row in docs.collect()) == CLEAN + trimmed
 
 
-def test_the_whole_run_batches_what_is_left(spark, folder):
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {*range(11), 40, 41}
+def test_the_whole_run_publishes_batches_that_decode_to_the_cleaned_documents(spark, folder, output, tokenizer):
+    batches = corpus_pipeline.run(spark, folder, output).collect()
+    assert {row.doc_id for row in batches} == {*range(11), 40, 41}
+    release = latest_release(spark, output)
+    assert sorted(release.read_table("batches").collect()) == sorted(batches)
+    cleaned = dict(release.read_table("documents").select("doc_id", "text").collect())
+    assert {row.doc_id: tokenizer.decode(row.input_ids[: row.n_tokens]) for row in batches} == cleaned
+    assert cleaned[41] == " ".join(prose(41, 100))
 
 
 @pytest.mark.parametrize(
