@@ -8,7 +8,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
@@ -21,6 +21,9 @@ from fitwright.operators.ranking import with_position
 from fitwright.parallelism import shuffle_width
 from fitwright.sources.filesystem import folder_for_tasks, task_opener
 
+# An archive with more captures than this gives several runs.
+MAX_SORTED_LINES = 2**17
+
 _WEB_URL = re.compile(r"(https?)://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 _DETAILS = (
@@ -69,7 +72,9 @@ def index_archives(archives: DataFrame, folder: str) -> DataFrame:
         open_file = task_opener(source)
         for name, run in files:
             with open_file(name) as archive:
-                yield from blocks_of(run, sorted(_index_lines(name, read_records(archive, name))))
+                lines = _index_lines(name, read_records(archive, name))
+                while some := sorted(islice(lines, MAX_SORTED_LINES)):
+                    yield from blocks_of(run, some)
 
     files = with_position(archives.select("file_name").dropna().distinct(), ["file_name"], "run")
     with scratch_folder(spark) as scratch:

@@ -78,7 +78,10 @@ def fit_quality_model(
 
 
 def score_quality(statistics: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of label 1, for every row of ``document_statistics``."""
+    """``doc_id`` and ``score``, the probability of label 1, for every row of ``document_statistics``.
+
+    Null and empty texts are scored too, repeated rows are scored alike, and an empty table gives no rows.
+    """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

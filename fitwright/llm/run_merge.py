@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fitwright.llm.frames import map_rows, materialize
 from fitwright.parallelism import task_count
 
-# ``after`` is the last line of the run's previous block.
+# ``after`` is the last line of the run's previous block. Runs may share a number, and are then merged together.
 BLOCKS = "run bigint, after string, lines array<string>"
 
 # None of these affects the order.

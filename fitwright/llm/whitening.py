@@ -72,6 +72,8 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", components: int |
         raise ValueError(f"Vectors of {width} entries are wider than the {MAX_WIDTH} that can be whitened.")
 
     mean, covariance = _moments(finite.where(F.size("vector") == width), count, width)
+    if not np.isfinite(covariance).all():
+        raise ValueError("The vectors are so large that their products overflow.")
     variances, axes = leading_eigenpairs(covariance, components or width)
     varying = variances > 16 * width * np.finfo(float).eps * variances[0]
     axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(variances))])

@@ -26,6 +26,26 @@ def test_trees_learn_an_interaction_and_flat_arrays_equal_a_walk():
     assert model.probability(rows[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_histograms_choose_the_splits_that_trying_every_threshold_does(seed):
+    draw = np.random.default_rng(seed)
+    rows = draw.integers(0, 8, (600, 4)).astype(float)
+    labels = ((rows - 3.5) @ draw.normal(size=4) + draw.normal(0, 4, 600) > 0).astype(float)
+    model = fit_boosted_trees(rows, labels, n_trees=1, depth=2, rate=1.0)
+    chance = 1 / (1 + np.exp(-model.base))
+
+    def worth(among):
+        return (chance - labels[among]).sum() ** 2 / (among.sum() * chance * (1 - chance) + 1)
+
+    def gain(among, feature, threshold):
+        return worth(among & (rows[:, feature] <= threshold)) + worth(among & (rows[:, feature] > threshold))
+
+    right = rows[:, model.features[0, 0]] > model.thresholds[0, 0]
+    for among, feature, threshold in zip((right | ~right, ~right, right), model.features[0], model.thresholds[0]):
+        best = max(gain(among, *split) for split in np.ndindex(4, 8))
+        assert gain(among, feature, threshold) == pytest.approx(best)
+
+
 def test_statistics_worked_by_hand(spark):
     statistics = document_statistics(table(spark, [(1, "GO GO GO GO\n#1.\n#1."), *ODD_ROWS]))
     found = {row.doc_id: row.asDict() for row in statistics.collect()}

@@ -40,6 +40,7 @@ ODD_PAGES = [
 def many_passes(monkeypatch):
     monkeypatch.setattr(run_merge, "FAN_IN", 3)
     monkeypatch.setattr(run_merge, "LINES_PER_PART", (1, 25))
+    monkeypatch.setattr("fitwright.llm.capture_index.MAX_SORTED_LINES", 20)
 
 
 def sha1(html) -> str:
