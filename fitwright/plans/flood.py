@@ -212,7 +212,8 @@ def flood_regions(spark: SparkSession, tables: str, output: str | None = None, m
     facts = ["count(*) AS region_pixels", *(f"{end}({axis}) {end}_{axis}" for axis in "yx" for end in ("min", "max"))]
     with publishing(spark, output) as release:
         regions = release.write_table("regions", flooded.groupBy(*region).agg(*map(F.expr, facts)))
-        wet = balanced_join(flooded, regions.select(*region, "region_pixels"), region).withColumn("prediction", F.lit(1))
+        sizes = regions.select(*region, "region_pixels")
+        wet = balanced_join(flooded, sizes, region).withColumn("prediction", F.lit(1))
         pixels = wet.unionByName(predicted.where("prediction = 0"), allowMissingColumns=True)
         return release.write_table("pixels", pixels.select(*predicted.columns, "region_y", "region_x", "region_pixels"))
 

@@ -1,8 +1,8 @@
 """Reading GeoTIFF files by byte range, so that a large one is decoded all over the cluster.
 
 Tasks first read just the directories, which gives a table of the offsets of all strips and tiles. Those are grouped
-into *pieces* of half a million cells, and the pieces are dealt out. Only offsets are shuffled, never pixel data, and the
-work is divided by cells rather than by bytes, which say little about a compressed file.
+into *pieces* of half a million cells, and the pieces are dealt out. Only offsets are shuffled, never pixel data, and
+the work is divided by cells rather than by bytes, which say little about a compressed file.
 """
 
 import io
