@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: identifying, scoring, deduplicating, decontaminating and batching it.
+"""Preparing text for language-model training: archiving, scoring, deduplicating, decontaminating and batching it.
 
 Unless it says otherwise, an operator takes a table with an integer ``doc_id`` and a string ``text``. Every row is a
 document, even if its id is null or repeated; a null text is an empty one; and other columns are ignored whatever
