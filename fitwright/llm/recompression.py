@@ -27,6 +27,11 @@ class Symbols(NamedTuple):
     high: np.ndarray
 
 
+def _words(keys: np.ndarray) -> Symbols:
+    positions = np.arange(len(keys))
+    return Symbols(keys, np.ones(len(keys), np.int64), positions, positions + 1)
+
+
 def _name_runs(text: Symbols) -> tuple[Symbols, np.ndarray]:
     """Replace each run of one symbol by a new one. Knowing where a run ends takes the neighbour on either side."""
     first, repeats = runs(text.names)
@@ -53,8 +58,7 @@ def _name_pairs(text: Symbols, bit: int) -> tuple[Symbols, np.ndarray]:
 
 def interior_symbols(keys: np.ndarray, window: int) -> Iterator[Symbols]:
     """Recompress a sequence of word keys, and yield each step's new symbols whose context fits in a window."""
-    positions = np.arange(len(keys))
-    text = Symbols(keys, np.ones(len(keys), np.int64), positions, positions + 1)
+    text = _words(keys)
     for step in count():
         text, new = _name_pairs(text, step) if step % (_PAIRINGS_PER_ROUND + 1) else _name_runs(text)
         fits = text.high - text.low <= window
@@ -63,11 +67,11 @@ def interior_symbols(keys: np.ndarray, window: int) -> Iterator[Symbols]:
             return
 
 
-def anchors(keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window that starts at each word: which symbol anchors it, as a number, and that symbol's name.
+def anchors(keys: np.ndarray, window: int) -> tuple[np.ndarray, Symbols]:
+    """For the window that starts at each word, the number of the symbol that anchors it; and the numbered symbols.
 
     The anchor is the longest symbol whose context lies in the window, or else the window's first word. Equal windows
-    at different places have different symbols of the same name as their anchors.
+    at different places have different symbols as their anchors, with one name and one context, equally far in.
     """
     symbols = Symbols(*map(np.concatenate, zip(*interior_symbols(keys, window))))
     # Beyond a few words, length makes a name no rarer. The latest symbol then wins, as it serves the most windows yet.
@@ -84,4 +88,4 @@ def anchors(keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
         np.maximum(best[level - 1], best[level], out=best[level - 1])
         np.maximum(best[level - 1, half:], best[level, :-half], out=best[level - 1, half:])
     chosen = np.where(best[0] < 0, len(order) + np.arange(len(keys)), best[0])
-    return chosen, np.concatenate([symbols.names[order], keys])[chosen]
+    return chosen, Symbols(*(np.concatenate([formed[order], plain]) for formed, plain in zip(symbols, _words(keys))))

@@ -1,113 +1,192 @@
 """Removing every long passage that occurs more than once in a corpus.
 
-Recompression anchors each window of words at a high-level symbol, and one symbol serves a whole stretch of windows.
-The first shuffle groups those symbols: one that occurs once proves all its windows unique. Only the windows under
-shared symbols go through the second shuffle, which verifies them one by one. Both are plain counts that are combined
-before they are sent, and only what is unique is sent on, so a passage in a third of all documents is no hot key.
+Recompression anchors each window of words at a high-level symbol, and one symbol serves a whole *stretch* of windows.
+Equal windows have equal anchors, so each round shuffles one row per stretch and judges it by the others of its symbol:
+
+- alone under its symbol, all its windows are unique;
+- equal to another on both sides of the symbol too, all its windows are repeats;
+- otherwise it is *contested*: a repeat may end inside it. It is cut into shorter stretches, whose symbols take in more
+  of the words on either side, and these go to the next round.
+
+Equal stretches are folded into one before they are sent, and only what is unique goes back to the documents, so a
+passage in a third of all documents is no hot key. No task ever holds all the stretches of a symbol.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.frames import ROW_KEY, carried, materialize, row_key, texts_of, unpack_carried
+from fitwright.llm.frames import ROW_KEY, carried, materialize, row_key, scratch_folder, texts_of, unpack_carried
 from fitwright.llm.recompression import anchors
 from fitwright.llm.words import (
     Words,
+    combine,
     covered,
     lists,
     mix,
-    ngram_keys,
     offsets_of,
     owners_of,
+    ranges,
     runs,
     slices,
     split_words,
+    stretch_keys,
     strings,
 )
 
-_STRETCH = "row_id bigint, row_hash int, first int, windows int"
+# The names cover all words of a stretch. ``lead`` counts those before its anchor's context, and ``first`` those before
+# the stretch in the document of one of its ``copies``.
+_STRETCH = (
+    "symbol bigint, name bigint, second_name int, windows int, lead int, first int, copies bigint,"
+    " row_id bigint, row_hash int"
+)
+_PLACE = (*ROW_KEY, "first")
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<first_word: bigint, n_words: bigint>>"
+# Neither of these affects any result.
+_CUTS_PER_ROUND = 8
+_STRETCHES_PER_BATCH = 2**13
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, keep: Sequence[str] = ()) -> DataFrame:
     """Remove each word that lies in ``window`` consecutive words which also occur anywhere else, in any document.
 
-    Words are the runs between ASCII white space, and windows are compared by 96-bit hash. All occurrences go, as judged
-    on the input. Returns for every row ``doc_id``, the ``keep`` columns, the remaining ``text``, ``n_words``,
+    Words are the runs between ASCII white space, and passages are compared by 96-bit names. All occurrences go, as
+    judged on the input. Returns for every row ``doc_id``, the ``keep`` columns, the remaining ``text``, ``n_words``,
     ``n_removed`` and the ``removed`` passages as word ranges. A passage takes the white space after it along; the rest
-    of a text is unchanged. A null text becomes empty, and one shorter than a window is never touched. Repeated rows
-    are repeats like any other. An empty table gives no rows.
+    of a text is unchanged. A null text becomes empty, one shorter than a window is never touched, and a very long one
+    is judged whole. Repeated rows are repeats like any other. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
     docs = texts_of(docs, *row_key(), carried(keep))
-    texts = docs.select(*ROW_KEY, "text")
-
-    anchored = texts.mapInArrow(partial(_anchor_windows, window=window), f"symbol bigint, {_STRETCH}")
-    by_symbol = _unique_stretches(anchored, "symbol")
-    suspects = texts.join(by_symbol, ROW_KEY, "left").mapInArrow(
-        partial(_fingerprint_suspects, window=window), f"fingerprint bigint, second_fingerprint int, {_STRETCH}"
-    )
-    by_fingerprint = _unique_stretches(suspects, "fingerprint", "second_fingerprint").toDF(*ROW_KEY, "more")
-
-    judged = docs.join(by_symbol, ROW_KEY, "left").join(by_fingerprint, ROW_KEY, "left")
-    judged = judged.select("carried", "text", F.flatten(F.array_compact(F.array("unique", "more"))).alias("unique"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        found = reduce(DataFrame.union, _unique_stretches(docs.select(*ROW_KEY, "text"), window, scratch))
+        unique = materialize(_per_document(found, "unique", "first", "windows"))
+    judged = docs.join(unique, ROW_KEY, "left").select("carried", "text", "unique")
     schema = f"{docs.select('carried').schema.toDDL()}, {_RESULT}"
     return unpack_carried(judged.mapInArrow(partial(_cut_repeats, window=window), schema))
 
 
-def _unique_stretches(stretches: DataFrame, *key: str) -> DataFrame:
-    """Per document, its stretches of windows whose key occurs once. The minimum over a single row is that row."""
-    places = (F.min(name).alias(name) for name in (*ROW_KEY, "first", "windows"))
-    alone = stretches.groupBy(*key).agg(F.count("*").alias("occurrences"), *places).where("occurrences = 1")
-    return materialize(alone.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("first", "windows")).alias("unique")))
+def _unique_stretches(texts: DataFrame, window: int, scratch: str) -> Iterator[DataFrame]:
+    """Round by round, the stretches none of whose windows occurs anywhere else."""
+    stretches = texts.mapInArrow(partial(_anchor_windows, window=window), _STRETCH)
+    for longest in _stretch_limits(window):
+        distinct = materialize(_folded(stretches), scratch)
+        variants = distinct.groupBy("symbol").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
+        disputed = materialize(variants.where("variants > 1 AND fewest = 1").select("symbol"), scratch)
+        yield distinct.where("copies = 1").join(disputed, "symbol", "left_anti").select(*_PLACE, "windows")
+        # A stretch with copies is settled, but one copy goes on, as others may repeat just a part of it.
+        stretches = _shortened(distinct.join(disputed, "symbol", "left_semi"), texts, window, longest)
+    yield _folded(stretches).where("copies = 1").select(*_PLACE, "windows")
 
 
-def _stretches(batch: pa.RecordBatch, words: Words, starts: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> dict:
-    places = {"first": (starts - words.first[owners]).astype(np.int32), "windows": sizes.astype(np.int32)}
-    return {name: batch[name].take(owners) for name in ROW_KEY} | places
+def _stretch_limits(window: int) -> list[int]:
+    """The most windows in a stretch after each cut. In the end a symbol is a whole window, and none is contested."""
+    powers = (_CUTS_PER_ROUND**power for power in reversed(range(int(window).bit_length())))
+    return [limit for limit in powers if limit < window]
 
 
-def _anchor_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = split_words(batch["text"])
-        starts, owners = words.ngram_starts(window)
-        symbols, names = anchors(words.keys(), window)
-        first, sizes = runs(symbols[starts], owners)
-        stretches = _stretches(batch, words, starts[first], owners[first], sizes)
-        yield pa.record_batch({"symbol": names[starts[first]].view(np.int64)} | stretches)
+def _folded(stretches: DataFrame) -> DataFrame:
+    """Each distinct stretch once, with the number of its copies and the place of any one of them."""
+    content = [name for name in stretches.columns if name not in ("copies", *_PLACE)]
+    place = (F.first(name).alias(name) for name in _PLACE)
+    return stretches.groupBy(*content).agg(F.sum("copies").alias("copies"), *place)
 
 
-def _open_windows(words: Words, unique: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the text of each window that is not known to be unique."""
-    stretches = unique.flatten()
-    first = words.first[owners_of(unique.value_lengths().fill_null(0).to_numpy())] + stretches.field("first").to_numpy()
-    cleared = covered(len(words.starts), first, first + stretches.field("windows").to_numpy())
-    starts, owners = words.ngram_starts(window)
-    return starts[~cleared[starts]], owners[~cleared[starts]]
+def _per_document(stretches: DataFrame, name: str, *fields: str) -> DataFrame:
+    return stretches.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*fields)).alias(name))
+
 
+def _shortened(contested: DataFrame, texts: DataFrame, window: int, longest: int) -> DataFrame:
+    """Cut contested stretches. They fetch their ``words`` for the first cut, and carry them until the last."""
+    cut = partial(_grow_symbols, window=window, longest=longest)
+    schema = _STRETCH if longest == 1 else f"{_STRETCH}, words array<bigint>"
+    if "words" in contested.columns:
+        return contested.mapInArrow(cut, schema)
+    asked = texts.join(_per_document(contested, "contested", "symbol", "windows", "lead", "first", "copies"), ROW_KEY)
+    return asked.mapInArrow(lambda batches: cut(_with_words(batches, window)), schema)
 
-def _fingerprint_suspects(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+
+def _stretches(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, window: int) -> dict:
+    name, second_name = (stretch_keys(hashes)(starts, sizes + window - 1) for hashes in (keys, mix(keys)))
+    names = {"symbol": symbols.view(np.int64), "name": name.view(np.int64), "second_name": second_name.astype(np.int32)}
+    return names | {"windows": sizes.astype(np.int32)}
+
+
+def _places(batch: pa.RecordBatch, owners: np.ndarray, lead: np.ndarray, first: np.ndarray, copies: np.ndarray) -> dict:
+    numbers = {"lead": lead.astype(np.int32), "first": first.astype(np.int32), "copies": copies}
+    return numbers | {name: batch[name].take(owners) for name in ROW_KEY}
+
+
+def _anchor_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch["text"])
-        starts, owners = _open_windows(words, batch["unique"], window)
-        keys = words.keys()
-        fingerprints = {
-            "fingerprint": ngram_keys(keys, window)[starts].view(np.int64),
-            "second_fingerprint": ngram_keys(mix(keys), window)[starts].astype(np.int32),
-        }
-        yield pa.record_batch(fingerprints | _stretches(batch, words, starts, owners, np.ones(len(starts))))
+        keys, (starts, owners) = words.keys(), words.ngram_starts(window)
+        chosen, symbols = anchors(keys, window)
+        opening, sizes = runs(chosen[starts], owners)
+        starts, owners = starts[opening], owners[opening]
+        names, _, low, high = (column[chosen[starts]] for column in symbols)
+        # The context that forces a symbol is part of every window under it, and makes chance meetings far rarer.
+        in_context = combine(names, stretch_keys(keys)(low, high - low))
+        places = _places(batch, owners, low - starts, starts - words.first[owners], np.ones(len(starts), np.int64))
+        yield pa.record_batch(_stretches(keys, starts, sizes, in_context, window) | places)
+
+
+def _with_words(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The ``contested`` stretches of documents as rows, each with the keys of its words."""
+    for batch in slices(batches):
+        words, contested = split_words(batch["text"]), batch["contested"]
+        keys, stretches = words.keys(), pa.RecordBatch.from_struct_array(contested.flatten())
+        documents = owners_of(contested.value_lengths().to_numpy())
+        for at in range(0, len(stretches), _STRETCHES_PER_BATCH):
+            some, owners = stretches.slice(at, _STRETCHES_PER_BATCH), documents[at : at + _STRETCHES_PER_BATCH]
+            lengths = some["windows"].to_numpy() + window - 1
+            starts = words.first[owners] + some["first"].to_numpy()
+            spelled = lists(lengths, keys[ranges(starts, lengths)].view(np.int64))
+            row = {name: batch[name].take(owners) for name in ROW_KEY}
+            yield pa.record_batch(dict(zip(some.column_names, some.columns)) | row | {"words": spelled})
+
+
+def _grow_symbols(batches: Iterable[pa.RecordBatch], window: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Cut stretches wherever a window's lead passes a multiple of ``longest``, so that equal windows stay together.
+
+    All windows that can fall between two such cuts have some words in common, and these join the symbol.
+    """
+    for batch in batches:
+        symbols, windows, lead, first, copies = (
+            batch[name].to_numpy() for name in ("symbol", "windows", "lead", "first", "copies")
+        )
+        keys = batch["words"].flatten().to_numpy().view(np.uint64)
+        owners, steps = owners_of(windows), ranges(0, windows)
+        opening, sizes = runs(owners, (lead[owners] - steps) // longest)
+        owners, steps = owners[opening], steps[opening]
+        starts, leads = offsets_of(windows + window - 1)[owners] + steps, lead[owners] - steps
+        common = stretch_keys(keys)(starts + leads % longest, window - longest + 1)
+        grown = combine(combine(symbols.view(np.uint64)[owners], leads // longest), common)
+        columns = _stretches(keys, starts, sizes, grown, window)
+        columns |= _places(batch, owners, leads, first[owners] + steps, copies[owners])
+        if longest > 1:
+            columns["words"] = lists(sizes + window - 1, keys[ranges(starts, sizes + window - 1)].view(np.int64))
+        yield pa.record_batch(columns)
+
+
+def _repeated_windows(words: Words, unique: pa.ListArray, window: int) -> np.ndarray:
+    """The first word of each window that is in no unique stretch."""
+    stretches = unique.flatten()
+    first = words.first[owners_of(unique.value_lengths().fill_null(0).to_numpy())] + stretches.field("first").to_numpy()
+    cleared = covered(len(words.starts), first, first + stretches.field("windows").to_numpy())
+    starts, _ = words.ngram_starts(window)
+    return starts[~cleared[starts]]
 
 
 def _cut_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch["text"])
-        repeated, _ = _open_windows(words, batch["unique"], window)
+        repeated = _repeated_windows(words, batch["unique"], window)
         goes, doc_of_word = covered(len(words.starts), repeated, repeated + window), owners_of(words.counts)
         first, sizes = runs(goes, doc_of_word)
         first, sizes = first[goes[first]], sizes[goes[first]]
