@@ -1,5 +1,6 @@
 import zlib
-from itertools import product
+from functools import cache
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from fitwright.llm import language_id
 from fitwright.llm.jobs import language_predictions
 from fitwright.llm.language_id import fit_language_model, identify_languages, viterbi
+from fitwright.llm.words import mix
 from tests.llm.corpus import ODD_ROWS, prose, table, vocabulary
 
 EXAMPLES = "lang string, text string"
@@ -79,3 +81,49 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus, documents):
     assert all(found[doc["doc_id"]].held_out == (zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2) for doc in documents)
     held_out = [doc for doc in documents if found[doc["doc_id"]].held_out and doc["lang"] and doc["text"]]
     assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.95
+
+
+@cache
+def plain_features(word) -> list[int]:
+    """The hashed n-grams of one to four characters of a word between blanks."""
+    features, padded = [], f" {word} "
+    for start in range(len(padded)):
+        key = np.zeros(1, np.uint64)
+        for letter in padded[start : start + 4]:
+            key = mix(key + np.uint64(ord(letter)))
+            features.append(int(key[0]) >> 64 - language_id.FEATURE_BITS)
+    return features
+
+
+def test_weights_spans_and_scores_equal_a_plain_version_that_tries_every_labelling(spark):
+    languages, penalty = ("aa", "bb"), 4.7
+    examples = [(lang, speak(lang, "example", 300)) for lang in languages]
+    counts = np.zeros((2**language_id.FEATURE_BITS, 2))
+    for column, (_, text) in enumerate(examples):
+        for feature in (feature for word in text.split() for feature in plain_features(word)):
+            counts[feature, column] += 1
+    shares = counts / counts.sum(axis=0)
+    weights = np.log(shares + 0.01 * (shares.mean(axis=1, keepdims=True) + 1 / len(shares)))
+    learned = fit_language_model(table(spark, examples, EXAMPLES))
+    assert learned.languages == languages and np.allclose(learned.weights, weights, atol=1e-4)
+
+    texts = [
+        f"{speak('aa', seed, before)} {speak('bb', seed, inside)} {speak('aa', seed + 50, after)}".strip()
+        for seed, (before, inside, after) in enumerate(product((0, 2, 3), (1, 4), (0, 3)))
+    ]
+    for row in identify_languages(table(spark, list(enumerate(texts))), learned, penalty).collect():
+        words = texts[row.doc_id].split()
+        scores = np.array([weights[plain_features(word)].sum(axis=0) for word in words])
+        scores = np.maximum((scores - scores.max(axis=1, keepdims=True)) / 4, -6)
+        paths = np.array(list(product((0, 1), repeat=len(words))))
+        totals = scores[np.arange(len(words)), paths].sum(axis=1) - penalty * np.abs(np.diff(paths)).sum(axis=1)
+        spans, letters, start = [], np.zeros(2), 0
+        for label, own in groupby(range(len(words)), paths[totals.argmax()].__getitem__):
+            own = list(own)
+            odds, size = np.exp(scores[own].sum(axis=0)), sum(len(words[at]) for at in own)
+            spans.append((start, start + size + len(own) - 1, languages[label], odds[label] / odds.sum()))
+            letters[label] += size * odds[label] / odds.sum()
+            start += size + len(own)
+        assert [tuple(span) for span in row.spans] == [pytest.approx(span, abs=1e-4) for span in spans]
+        assert row.lang_pred == languages[letters.argmax()]
+        assert row.score == pytest.approx(letters.max() / sum(map(len, words)), abs=1e-4)
