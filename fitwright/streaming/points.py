@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitwright.functions.numeric import is_finite_vector
 from fitwright.operators.kmeans import cluster_summary, micro_clusters
 from fitwright.operators.pca import PrincipalAxes, Scatter, merge_scatters, scatter
+from fitwright.operators.scatter_sketch import Sketch, merge_sketches, sketch
 from fitwright.plans.clustering import kmeans_fit, label_points, saved_clustering
 from fitwright.plans.inputs import POINT_WIDTH
 from fitwright.plans.projection import loadings_table, varying_axes
@@ -93,10 +94,29 @@ def pca_fit_stream(
     components: int = 2,
     width: int = POINT_WIDTH,
     poll_seconds: int | None = None,
+    sketch_size: int | None = None,
 ) -> DataFrame:
-    """Keep the principal axes current by merging each micro-batch's mean and scatter matrix into the stored ones."""
+    """Keep the principal axes current by merging each micro-batch's mean and scatter matrix into the stored ones.
+
+    That is exact, and takes the square of the width. For thousands of features, give a ``sketch_size`` of at least
+    twice the components, the same at every restart. Only that many vectors are then kept, and each release reports as
+    ``accuracy`` how far a variance can at most lie below the true one.
+    """
+    if sketch_size is not None and sketch_size < 2 * components:
+        raise ValueError("sketch_size must be at least twice the components.")
     location = f"{output or new_folder(spark)}/axes"
 
+    def absorb_into_sketch(batch: DataFrame, label: str) -> None:
+        summary = sketch(batch, "features", sketch_size)
+        if saved := _last_published(spark, location, "sketch"):
+            earlier = Sketch.from_json(saved)
+            summary = merge_sketches(earlier, summary, sketch_size) if summary else earlier
+        model = summary and summary.axes(components)
+        with publishing(spark, location, label) as release:
+            release.write_json("sketch", summary and summary.to_json())
+            release.write_json("axes", model and asdict(model))
+            release.report("accuracy", {"variance_error": float(summary.variance_error) if summary else 0.0})
+
     def absorb(batch: DataFrame, label: str) -> None:
         summary = scatter(batch, "features")
         if saved := _last_published(spark, location, "scatter"):
@@ -107,7 +127,8 @@ def pca_fit_stream(
             release.write_json("scatter", summary and (summary.rows, summary.mean.tolist(), summary.products.tolist()))
             release.write_json("axes", model and asdict(model))
 
-    run_batches(_usable_stream(spark, tables, width), location, absorb, poll_seconds)
+    handle = absorb_into_sketch if sketch_size else absorb
+    run_batches(_usable_stream(spark, tables, width), location, handle, poll_seconds)
     axes = _last_published(spark, location, "axes")
     return loadings_table(spark, axes and PrincipalAxes(**axes))
 
