@@ -128,6 +128,14 @@ def _refusal(reason: object) -> dict:
     return {"readable": False, "error": str(reason)}
 
 
+def declared_header(content: bytes | None) -> dict:
+    """The header of a whole file, going by its directory alone."""
+    try:
+        return _header(read_directory(io.BytesIO(content or b"")))
+    except UnreadableTiff as error:
+        return _refusal(error)
+
+
 class Reading:
     """A whole file or one piece, as a task decodes it. ``header`` is final once ``windows`` has run to its end."""
 

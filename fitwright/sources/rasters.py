@@ -21,7 +21,7 @@ from fitwright.operators.ranking import with_position
 from fitwright.operators.tiles import CHANNELS, FRAGMENTS, Tiling, by_tile, tile_schema
 from fitwright.sources.folders import list_files
 from fitwright.sources.geotiff import Window, as_values
-from fitwright.sources.raster_pieces import HEADER, Reading, task_reader
+from fitwright.sources.raster_pieces import HEADER, Reading, declared_header, task_reader
 from fitwright.workspace import checkpoint, write_interim
 
 # The channel that each of a layer's leading bands is read into.
@@ -62,26 +62,30 @@ def _per_file(headers: DataFrame, files: DataFrame) -> DataFrame:
     return headers.select(*names, "header.*")
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """One row per file, with the columns of ``HEADER``. A file is ``readable`` only if all its pixels decode."""
+def _header_column(describe: Callable[[Iterator], Iterable[dict]], source: str) -> Column:
     kind = StructType.fromDDL(HEADER)
     arrow_kind = to_arrow_type(kind)
 
     def headers(sources: pa.Array) -> pa.Array:
-        read = task_reader()
-        return pa.array([read(source.as_py()).verified_header() for source in sources], arrow_kind)
+        return pa.array(list(describe(own.as_py() for own in sources)), arrow_kind)
+
+    # Marked as nondeterministic so that Spark reads a file once instead of once per use of its header.
+    return F.arrow_udf(headers, kind).asNondeterministic()(source)
+
 
-    # Marked as nondeterministic so that Spark decodes a file once instead of once per use of its header.
-    header = F.arrow_udf(headers, kind).asNondeterministic()(_source(files))
+def inspect_files(files: DataFrame) -> DataFrame:
+    """One row per file, with the columns of ``HEADER``. A file is ``readable`` only if all its pixels decode."""
+    header = _header_column(lambda sources: map(Reading.verified_header, map(task_reader(), sources)), _source(files))
     number = F.col("piece.number") if _source(files) == "piece" else F.lit(0)
     return _per_file(files.withColumns({"header": header, "piece_number": number}), files)
 
 
 def declared_headers(files: DataFrame) -> DataFrame:
-    """Like ``inspect_files``, but files in pieces are not decoded, so damage to their pixels is still unknown."""
-    if _source(files) == "content":
-        return inspect_files(files)
-    return files.where("piece.number = 0").select(*files.drop("piece").columns, "piece.header.*")
+    """Like ``inspect_files``, but nothing is decoded, so damage inside a file's pixel data is still unknown."""
+    if _source(files) == "piece":
+        return files.where("piece.number = 0").select(*files.drop("piece").columns, "piece.header.*")
+    header = _header_column(lambda contents: map(declared_header, contents), "content")
+    return _per_file(files.withColumn("header", header), files)
 
 
 def _readings(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[tuple[dict, Reading]]:

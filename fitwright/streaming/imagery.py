@@ -28,11 +28,11 @@ from fitwright.parallelism import narrow_arrow_rows
 from fitwright.plans.flood import classify_into_runs, load_forest, save_forest_of_files
 from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.raster_output import RasterFolder, write_maps
-from fitwright.sources.rasters import inspect_files, read_tiles
+from fitwright.sources.rasters import declared_headers, inspect_files, read_tiles
 from fitwright.sources.releases import publishing
 from fitwright.sources.tables import read_parts, read_spread, read_table, stream_table
 from fitwright.streaming.runner import detached, own_model, run_batches
-from fitwright.workspace import new_folder
+from fitwright.workspace import checkpoint, new_folder
 
 ARRIVALS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mask_file_id bigint, status string"
 MAPS = "scene_id bigint, radar_file_id bigint, optical_file_id bigint, mapped bigint, flooded bigint, path string"
@@ -72,17 +72,20 @@ def _map_changed_scenes(
 ) -> None:
     scenes = detached(spark, batch)
     ready = scenes.where("status = 'ok'")
-    files = files_of(ready, _deliveries_of(ready, tables), IMAGERY)
-    runs, _ = classify_into_runs(stack_features(read_tiles(files)[0]), forest)
+    tiles, headers = read_tiles(files_of(ready, _deliveries_of(ready, tables), IMAGERY))
+    # The stream has seen only the files' directories. Damage to their pixels shows now that they are decoded.
+    sound = checkpoint(ready.join(headers.where("NOT readable"), "scene_id", "left_anti"))
+    runs, _ = classify_into_runs(stack_features(tiles, sound.select("scene_id")), forest)
     with publishing(spark, f"{output}/maps", label) as release:
-        write_maps(radar_outlines(ready), runs, RasterFolder(release.folder))
+        write_maps(radar_outlines(sound), runs, RasterFolder(release.folder))
 
     counts = runs.groupBy("scene_id").agg(
         F.expr("sum(bit_count(known)) AS mapped"), F.expr("sum(bit_count(ones)) AS flooded")
     )
-    path = F.when(F.col("status") == "ok", F.concat(F.lit(release.path("scene_")), "scene_id", F.lit(".tif")))
-    entries = scenes.select("scene_id", "radar_file_id", "optical_file_id", path.alias("path"))
-    map_index(spark, output).upsert(entries.join(counts, "scene_id", "left").fillna(0, ["mapped", "flooded"]), label)
+    path = F.concat(F.lit(release.path("scene_")), "scene_id", F.lit(".tif"))
+    maps = sound.select("scene_id", path.alias("path")).join(counts, "scene_id", "left")
+    entries = scenes.select("scene_id", "radar_file_id", "optical_file_id").join(maps, "scene_id", "left")
+    map_index(spark, output).upsert(entries.fillna(0, ["mapped", "flooded"]), label)
 
 
 def flood_map_stream(
@@ -95,12 +98,13 @@ def flood_map_stream(
     """Map a scene with the forest saved at ``model`` as soon as its radar and optical files have both arrived.
 
     A newer file replaces the scene's entry in ``map_index``, or withdraws it if the scene is no longer in order. The
-    state remembers only which delivery holds each latest file, so deliveries must stay where they arrived.
+    state remembers only which delivery holds each latest file, so deliveries must stay where they arrived. An arriving
+    file has just its directory read. It is decoded when its scene is mapped, and never if it is replaced before that.
     """
     output = output or new_folder(spark)
     model = model or own_model(spark, output, partial(save_forest_of_files, read_spread(spark, tables, "raster_files")))
     files = stream_table(spark, tables, "raster_files").withColumn("source", F.col("_metadata.file_path"))
-    headers = inspect_files(files.where(F.col("layer").isin(*IMAGERY)))
+    headers = declared_headers(files.where(F.col("layer").isin(*IMAGERY)))
     changes = validate_deliveries(headers, IMAGERY, ["source", "georeferencing"])
     index = map_index(spark, output)
     update = partial(_map_changed_scenes, spark, tables, load_forest(spark, model), output)

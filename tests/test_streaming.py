@@ -178,3 +178,19 @@ def test_a_newer_unreadable_file_withdraws_the_map(spark, tmp_path, output, monk
     assert imagery.flood_map_stream(spark, arrivals, output, model).collect() == [(7, 0, 1, 4, 4)]
     arrivals.add("raster_files", [(2, 7, "radar", "f.tif", EARLY + timedelta(1), b"")])
     assert imagery.flood_map_stream(spark, arrivals, output, model).isEmpty()
+
+
+def test_damage_that_only_decoding_reveals_withdraws_the_map_until_the_file_is_replaced(spark, own_tables, output):
+    with publishing(spark, model := f"{output}/given model") as release:
+        release.write_json("forest", {"features": ["radar"], "nodes": [(0, 1, None, None, 1)]})
+    radar, optical = (make_tiff(np.ones((bands, 5, 2), np.uint16), deflate=True) for bands in (1, 4))
+    damaged = optical[:-4] + b"oops"  # corrupted on purpose for the test: the directory and the first strip are sound
+
+    def deliver(*files: tuple) -> list:
+        own_tables.add("raster_files", [(*file, "f.tif", EARLY, content) for *file, content in files])
+        return sorted(imagery.flood_map_stream(spark, own_tables, output, model).collect())
+
+    first = (0, 7, "radar", radar), (1, 7, "optical", optical), (2, 8, "radar", radar), (3, 8, "optical", damaged)
+    assert deliver(*first) == [(7, 0, 1, 10, 10)]
+    assert not list(Path(output).rglob("scene_8.tif"))
+    assert deliver((4, 7, "optical", damaged), (5, 8, "optical", optical)) == [(8, 2, 5, 10, 10)]
