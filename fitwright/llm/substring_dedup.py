@@ -45,10 +45,10 @@ _STRETCH = (
     " row_id bigint, row_hash int"
 )
 _PLACE = (*ROW_KEY, "first")
+_CONTESTED = "symbol", "windows", "lead", "first", "copies"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<first_word: bigint, n_words: bigint>>"
-# Neither of these affects any result.
+# Does not affect any result.
 _CUTS_PER_ROUND = 8
-_STRETCHES_PER_BATCH = 2**13
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,8 +80,11 @@ def _unique_stretches(texts: DataFrame, window: int, scratch: str) -> Iterator[D
         disputed = materialize(variants.where("variants > 1 AND fewest = 1").select("symbol"), scratch)
         yield distinct.where("copies = 1").join(disputed, "symbol", "left_anti").select(*_PLACE, "windows")
         # A stretch with copies is settled, but one copy goes on, as others may repeat just a part of it.
-        stretches = _shortened(distinct.join(disputed, "symbol", "left_semi"), texts, window, longest)
-    yield _folded(stretches).where("copies = 1").select(*_PLACE, "windows")
+        contested = distinct.join(disputed, "symbol", "left_semi")
+        # Storing each step frees its shuffle files before the texts are joined.
+        asking = texts.join(materialize(_per_document(contested, "contested", *_CONTESTED), scratch), ROW_KEY)
+        stretches = asking.mapInArrow(partial(_grow_symbols, window=window, longest=longest), _STRETCH)
+    yield materialize(_folded(stretches).where("copies = 1").select(*_PLACE, "windows"), scratch)
 
 
 def _stretch_limits(window: int) -> list[int]:
@@ -101,16 +104,6 @@ def _per_document(stretches: DataFrame, name: str, *fields: str) -> DataFrame:
     return stretches.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*fields)).alias(name))
 
 
-def _shortened(contested: DataFrame, texts: DataFrame, window: int, longest: int) -> DataFrame:
-    """Cut contested stretches. They fetch their ``words`` for the first cut, and carry them until the last."""
-    cut = partial(_grow_symbols, window=window, longest=longest)
-    schema = _STRETCH if longest == 1 else f"{_STRETCH}, words array<bigint>"
-    if "words" in contested.columns:
-        return contested.mapInArrow(cut, schema)
-    asked = texts.join(_per_document(contested, "contested", "symbol", "windows", "lead", "first", "copies"), ROW_KEY)
-    return asked.mapInArrow(lambda batches: cut(_with_words(batches, window)), schema)
-
-
 def _stretches(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, symbols: np.ndarray, window: int) -> dict:
     name, second_name = (stretch_keys(hashes)(starts, sizes + window - 1) for hashes in (keys, mix(keys)))
     names = {"symbol": symbols.view(np.int64), "name": name.view(np.int64), "second_name": second_name.astype(np.int32)}
@@ -136,42 +129,24 @@ def _anchor_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
         yield pa.record_batch(_stretches(keys, starts, sizes, in_context, window) | places)
 
 
-def _with_words(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The ``contested`` stretches of documents as rows, each with the keys of its words."""
-    for batch in slices(batches):
-        words, contested = split_words(batch["text"]), batch["contested"]
-        keys, stretches = words.keys(), pa.RecordBatch.from_struct_array(contested.flatten())
-        documents = owners_of(contested.value_lengths().to_numpy())
-        for at in range(0, len(stretches), _STRETCHES_PER_BATCH):
-            some, owners = stretches.slice(at, _STRETCHES_PER_BATCH), documents[at : at + _STRETCHES_PER_BATCH]
-            lengths = some["windows"].to_numpy() + window - 1
-            starts = words.first[owners] + some["first"].to_numpy()
-            spelled = lists(lengths, keys[ranges(starts, lengths)].view(np.int64))
-            row = {name: batch[name].take(owners) for name in ROW_KEY}
-            yield pa.record_batch(dict(zip(some.column_names, some.columns)) | row | {"words": spelled})
-
-
 def _grow_symbols(batches: Iterable[pa.RecordBatch], window: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Cut stretches wherever a window's lead passes a multiple of ``longest``, so that equal windows stay together.
 
     All windows that can fall between two such cuts have some words in common, and these join the symbol.
     """
-    for batch in batches:
-        symbols, windows, lead, first, copies = (
-            batch[name].to_numpy() for name in ("symbol", "windows", "lead", "first", "copies")
-        )
-        keys = batch["words"].flatten().to_numpy().view(np.uint64)
-        owners, steps = owners_of(windows), ranges(0, windows)
-        opening, sizes = runs(owners, (lead[owners] - steps) // longest)
-        owners, steps = owners[opening], steps[opening]
-        starts, leads = offsets_of(windows + window - 1)[owners] + steps, lead[owners] - steps
-        common = stretch_keys(keys)(starts + leads % longest, window - longest + 1)
-        grown = combine(combine(symbols.view(np.uint64)[owners], leads // longest), common)
-        columns = _stretches(keys, starts, sizes, grown, window)
-        columns |= _places(batch, owners, leads, first[owners] + steps, copies[owners])
-        if longest > 1:
-            columns["words"] = lists(sizes + window - 1, keys[ranges(starts, sizes + window - 1)].view(np.int64))
-        yield pa.record_batch(columns)
+    for batch in slices(batches):
+        words, contested = split_words(batch["text"]), batch["contested"].flatten()
+        symbols, windows, lead, first, copies = (contested.field(name).to_numpy() for name in _CONTESTED)
+        parents, steps = owners_of(windows), ranges(0, windows)
+        opening, sizes = runs(parents, (lead[parents] - steps) // longest)
+        parents, steps = parents[opening], steps[opening]
+        lead, first = lead[parents] - steps, first[parents] + steps
+        owners = owners_of(batch["contested"].value_lengths().to_numpy())[parents]
+        keys, starts = words.keys(), words.first[owners] + first
+        common = stretch_keys(keys)(starts + lead % longest, window - longest + 1)
+        grown = combine(combine(symbols.view(np.uint64)[parents], lead // longest), common)
+        places = _places(batch, owners, lead, first, copies[parents])
+        yield pa.record_batch(_stretches(keys, starts, sizes, grown, window) | places)
 
 
 def _repeated_windows(words: Words, unique: pa.ListArray, window: int) -> np.ndarray:
