@@ -1,43 +1,60 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007).
 
-The model is one hash-partitioned count table per order, and grows with its corpus. Documents are exploded into
-n-grams, joined to those tables, and the logarithms of their words' scores are summed per document. Words are the runs
-between ASCII white space, in lower case.
+The model is one hash-partitioned table of ``key`` and ``count`` per order, and grows with its corpus. Documents are
+exploded into n-grams and joined to those tables, each word backs off to its longest known n-gram, and the logarithms of
+the words' scores are summed per document. Words are the runs between ASCII white space, in lower case.
+
+Equal n-grams are first folded within bundles of a few megabytes of text, so however hot one is, its partition sees it
+once per bundle. Even so, the rows of one order weigh several times the text. Orders and hash ranges are therefore
+joined one at a time, and only one such shuffle is on disk at once.
 """
 
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.frames import scratch_folder, texts_of
-from fitwright.llm.tallies import (
-    Bundles,
-    CountTable,
-    bundle_documents,
-    count_table,
-    join_counts,
-    map_with_counts,
-    tally,
-)
-from fitwright.llm.words import ngram_keys, owners_of, split_words
+from fitwright.llm.frames import materialize, texts_of
+from fitwright.llm.tallies import Bundles, bundle_documents, tally, unbundled
+from fitwright.llm.words import ngram_keys, offsets_of, owners_of, ranges, runs, split_words
+from fitwright.parallelism import shuffle_width
+
+TEXT_BYTES_PER_PARTITION = 8 * 2**20
+_WORDS_PER_BATCH = 2**15
+
+
+class Section(NamedTuple):
+    """The n-grams of one ``width`` whose keys lie in hash range number ``part`` of ``parts``."""
 
-_SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unseen bigint, log10_score double"
+    width: int
+    part: int
+    parts: int
 
 
 class BackoffModel(NamedTuple):
-    """The count tables of unigrams, bigrams and so on, and the number of words counted."""
+    """A table of ``key`` and ``count`` for each section, the number of words counted, and the size of their text."""
 
-    tables: tuple[CountTable, ...]
+    tables: dict[Section, DataFrame]
     n_words: int
+    n_bytes: int
 
 
-def fit_backoff_model(corpus: DataFrame, order: int = 3, min_count: int = 1) -> BackoffModel:
-    """Count all n-grams of a corpus up to ``order``. Those of several words need ``min_count`` occurrences to stay."""
-    return _fit(_lowered_bundles(corpus), order, min_count)
+def fit_backoff_model(corpus: DataFrame, order: int = 3, min_count: int = 1, hash_ranges: int = 2) -> BackoffModel:
+    """Count all n-grams of a corpus up to ``order``. Those of several words need ``min_count`` occurrences to stay.
+
+    More ``hash_ranges`` take less disk and more passes over the text, and change no score.
+    """
+    sections, bundles, tables = _sections(order, hash_ranges), _lowered_bundles(corpus), {}
+    for section in sections:
+        counts = _exploded(bundles, section, bundles.n_bytes).groupBy("key").agg(F.sum("n").alias("count"))
+        tables[section] = materialize(counts.where(F.col("count") >= (min_count if section.width > 1 else 1)))
+    n_words = tables[Section(1, 0, 1)].agg(F.sum("count")).first()[0]
+    return BackoffModel(tables, n_words or 0, bundles.n_bytes)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4) -> DataFrame:
@@ -48,80 +65,157 @@ def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4)
     has never seen scores as if seen once, times ``backoff`` once more.
 
     Returns ``doc_id``, ``n_words``, ``n_backed_off`` (words that gave up context or are unseen), ``n_unseen``,
-    ``log10_score`` (the sum over the words) and ``perplexity``. A null or empty text has score 0 and no perplexity.
-    Repeated rows are scored one by one, and an empty table gives no rows.
+    ``log10_score`` (the sum over the words) and ``perplexity``. A null or empty text has score 0 and no perplexity, and
+    a very long one is scored whole. Rows that repeat or lack an id are scored one by one, other columns are ignored,
+    and an empty table gives no rows.
     """
-    return _score(_lowered_bundles(docs), model, backoff, leave_one_out=False)
+    _check_backoff(backoff)
+    bundles = _lowered_bundles(docs)
+    n_bytes = max(bundles.n_bytes, model.n_bytes)
+
+    def in_model(section: Section) -> DataFrame:
+        counts = _partitioned(model.tables[section], "key", n_bytes)
+        return _exploded(bundles, section, n_bytes).join(counts.hint("shuffle_hash"), "key")
 
+    order = max(section.width for section in model.tables)
+    words = _counted_words(bundles, _stored_matches(model.tables, in_model), order, leave_one_out=False)
+    return _summed_scores(words, order, backoff, F.lit(model.n_words))
 
-def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
+
+def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4, hash_ranges: int = 2) -> DataFrame:
     """Like ``score_documents``, but each row is scored with the model of all the other rows.
 
     Its own n-grams are subtracted from the counts, as it would otherwise predict itself. Copies do predict each other.
     """
-    bundles = _lowered_bundles(docs)
-    with scratch_folder(docs.sparkSession) as scratch:
-        # An n-gram that occurs once is only ever looked up by the document that is being left out.
-        return _score(bundles, _fit(bundles, order, min_count=2, scratch=scratch), backoff, leave_one_out=True)
+    _check_backoff(backoff)
+    sections, bundles = _sections(order, hash_ranges), _lowered_bundles(docs)
+
+    def joined_to_counts(section: Section, least_bundles: int) -> DataFrame:
+        ngrams = _exploded(bundles, section, bundles.n_bytes)
+        # As the counts use every column of the n-grams, both sides of the join read the same shuffle.
+        counts = ngrams.groupBy("key").agg(F.sum("n").alias("total"), F.expr("count(bundle, slot) AS n_bundles"))
+        counts = counts.where(F.col("n_bundles") >= least_bundles)
+        return ngrams.join(counts.hint("shuffle_hash"), "key").withColumn("count", F.col("total") - F.col("n"))
+
+    # An n-gram that only one bundle holds needs no answer. Every word gets one, which also counts the corpus.
+    longer = [section for section in sections if section.width > 1]
+    matches = _stored_matches(longer, partial(joined_to_counts, least_bundles=2))
+    unigrams = joined_to_counts(Section(1, 0, 1), 1).selectExpr("bundle", "1 AS width", "slot", "count", "n")
+    unigrams = materialize(unigrams)
+    corpus_words = unigrams.agg(F.sum("n")).first()[0] or 0
+    words = _counted_words(bundles, [*matches, unigrams.drop("n")], order, leave_one_out=True)
+    return _summed_scores(words, order, backoff, F.lit(corpus_words) - F.col("n_words"))
+
+
+def _check_backoff(backoff: float) -> None:
+    if not 0 < backoff <= 1:
+        raise ValueError("backoff must be above 0 and at most 1.")
+
+
+def _sections(order: int, hash_ranges: int) -> list[Section]:
+    """The longest n-grams come first, while no other results take up disk. Single words are too few to divide."""
+    if min(order, hash_ranges) < 1:
+        raise ValueError("order and hash_ranges must be at least 1.")
+    longer = [Section(width, part, hash_ranges) for width in range(order, 1, -1) for part in range(hash_ranges)]
+    return [*longer, Section(1, 0, 1)]
 
 
 def _lowered_bundles(docs: DataFrame) -> Bundles:
     return bundle_documents(texts_of(docs).withColumn("text", F.lower("text")))
 
 
-def _ngrams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    starts, owners = words.ngram_starts(width)
-    return ngram_keys(words.keys(), width)[starts], owners
+def _partitioned(rows: DataFrame, column: str, n_bytes: int) -> DataFrame:
+    """Hash partitions whose number grows with the text, so that the share of a count table in each stays bounded."""
+    return rows.repartition(max(shuffle_width(rows.sparkSession), n_bytes // TEXT_BYTES_PER_PARTITION), column)
 
 
-def _fit(bundles: Bundles, order: int, min_count: int, scratch: str | None = None) -> BackoffModel:
-    if order < 1:
-        raise ValueError("order must be at least 1.")
-    tables = tuple(
-        count_table(bundles, partial(_ngrams, width=width), min_count if width > 1 else 1, scratch)
-        for width in range(1, order + 1)
-    )
-    n_words = tables[0].rows.select(F.explode("counts").alias("count")).agg(F.sum("count")).first()[0]
-    return BackoffModel(tables, n_words or 0)
+def _exploded(bundles: Bundles, section: Section, n_bytes: int) -> DataFrame:
+    """Each bundle's distinct n-grams, partitioned by ``key``: how often (``n``) it holds them, and their ``slot``.
 
+    A slot is the rank of the key among all the bundle's keys of that width, and names it in half the bytes.
+    """
 
-def _score(bundles: Bundles, model: BackoffModel, backoff: float, leave_one_out: bool) -> DataFrame:
-    if not 0 < backoff <= 1:
-        raise ValueError("backoff must be above 0 and at most 1.")
-    # The largest join runs first, while the results of the others take up no disk yet.
-    longest_first = reversed(list(enumerate(model.tables, 1)))
-    joined = [join_counts(bundles, partial(_ngrams, width=width), table) for width, table in longest_first][::-1]
-    sum_up = partial(_sum_scores, corpus_words=model.n_words, penalty=np.log10(backoff), leave_one_out=leave_one_out)
-    scores = map_with_counts(bundles, joined, sum_up, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, packed in zip(batch["bundle"], batch["documents"]):
+                words = split_words(unbundled(packed)["text"])
+                starts, _ = words.ngram_starts(section.width)
+                keys, n = np.unique(ngram_keys(words.keys(), section.width)[starts].view(np.int64), return_counts=True)
+                slots = np.flatnonzero(((keys >> 32) + 2**31) * section.parts >> 32 == section.part).astype(np.int32)
+                columns = pa.repeat(bundle, len(slots)), slots, keys[slots], n[slots]
+                yield pa.record_batch(list(columns), ["bundle", "slot", "key", "n"])
+
+    return _partitioned(bundles.rows.mapInArrow(rows, "bundle bigint, slot int, key bigint, n bigint"), "key", n_bytes)
+
+
+def _stored_matches(sections: Iterable[Section], join: Callable[[Section], DataFrame]) -> list[DataFrame]:
+    """Run the joins one after another, and keep of each the ``count`` that it found for a bundle's slot."""
+    return [
+        materialize(join(section).select("bundle", F.lit(section.width).alias("width"), "slot", "count"))
+        for section in sections
+    ]
 
 
-def _sum_scores(
-    docs: pa.RecordBatch, counts: list[np.ndarray], corpus_words: int, penalty: float, leave_one_out: bool
-) -> pa.Table:
-    """Work upwards through the orders: a word keeps its score so far, less the penalty, unless this order knows it."""
+def _counted_words(bundles: Bundles, matches: list[DataFrame], order: int, leave_one_out: bool) -> DataFrame:
+    """A row per word, with the counts of the n-grams that end in it and of their contexts, by width.
+
+    ``reach`` is the width of the longest such n-gram. A text without words has a single row of reach 0.
+    """
+    counts = [f"count_{width} bigint" for width in range(1, order + 1)]
+    contexts = [f"context_{width} bigint" for width in range(2, order + 1)]
+    schema = ", ".join(["bundle bigint, number int, doc_id bigint, reach int", *counts, *contexts])
+    texts, found = (
+        _partitioned(rows, "bundle", bundles.n_bytes).groupBy("bundle")
+        for rows in (bundles.rows, reduce(DataFrame.unionByName, matches))
+    )
+    return texts.cogroup(found).applyInArrow(lambda own, theirs: _unfold(own, theirs, order, leave_one_out), schema)
+
+
+def _unfold(bundle: pa.Table, matches: pa.Table, order: int, leave_one_out: bool) -> pa.Table:
+    """Undo the folding: hand the count of each distinct n-gram of a bundle to all its occurrences."""
+    docs = unbundled(bundle["documents"][0])
     words = split_words(docs["text"])
-    keys, doc_of_word = words.keys(), owners_of(words.counts)
-    context = np.maximum(corpus_words - leave_one_out * words.counts, 1)[doc_of_word]
-    scores = -np.log10(context)
-    backed_off = np.zeros(len(keys), bool)
-    for width, table_counts in enumerate(counts, 1):
+    word_keys, sizes = words.keys(), np.maximum(words.counts, 1)
+    number, added_rows = owners_of(sizes), offsets_of(sizes)[:-1] - words.first
+    reach = np.minimum(ranges(1, sizes), np.minimum(words.counts, order)[number])
+    widths, slots, matched = (matches[name].to_numpy() for name in ("width", "slot", "count"))
+    counts = np.zeros((order, len(number) + 1), np.int64)
+    for width in range(1, order + 1):
         starts, owners = words.ngram_starts(width)
-        found = tally(ngram_keys(keys, width)[starts], owners, table_counts)
-        seen, last = found.total - leave_one_out * found.own, starts + width - 1
-        ratio = np.maximum(seen, 1) / np.maximum(context[starts], 1)
-        scores[last] = np.where(seen > 0, np.log10(ratio), scores[last] + penalty)
-        backed_off[last] = seen <= 0
-        context[starts] = seen
-        if width == 1:
-            unseen = seen <= 0
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_words": words.counts,
-            "n_backed_off": np.bincount(doc_of_word[backed_off], minlength=len(docs)),
-            "n_unseen": np.bincount(doc_of_word[unseen], minlength=len(docs)),
-            "log10_score": np.bincount(doc_of_word, scores, len(docs)).astype(float),
-        }
+        keys = ngram_keys(word_keys, width)[starts]
+        by_slot = np.zeros(len(runs(np.sort(keys))[0]), np.int64)
+        by_slot[slots[widths == width]] = matched[widths == width]
+        found = tally(keys, owners, by_slot, add_local=leave_one_out)
+        counts[width - 1, starts + added_rows[owners] + width] = found.total - leave_one_out * found.own
+    columns = {
+        "bundle": pa.repeat(bundle["bundle"][0], len(number)),
+        "number": number.astype(np.int32),
+        "doc_id": docs["doc_id"].take(number),
+        "reach": reach.astype(np.int32),
+        **{f"count_{width}": counts[width - 1, 1:] for width in range(1, order + 1)},
+        **{f"context_{width}": counts[width - 2, :-1] for width in range(2, order + 1)},
+    }
+    return pa.Table.from_batches(pa.table(columns).to_batches(_WORDS_PER_BATCH))
+
+
+def _summed_scores(words: DataFrame, order: int, backoff: float, corpus_words: Column) -> DataFrame:
+    """Back each word off to its longest known n-gram, and add up per document.
+
+    A word without a known context is divided by ``corpus_words``, which may depend on its document's ``n_words``.
+    """
+    known, ratio = (F.col("count_1") > 0).cast("int"), F.greatest("count_1", F.lit(1))
+    for width in range(2, order + 1):
+        count, context = F.col(f"count_{width}"), F.greatest(f"context_{width}", F.lit(1))
+        known = F.when(count > 0, width).otherwise(known)
+        ratio = F.when(count > 0, count / context).otherwise(ratio)
+    scored = words.select("bundle", "number", "doc_id", "reach", known.alias("known"), F.log10(ratio).alias("score"))
+    sums = scored.groupBy("bundle", "number", "doc_id").agg(
+        F.expr("count_if(reach > 0) AS n_words"),
+        F.expr("count_if(known < reach) AS n_backed_off"),
+        F.expr("count_if(reach > 0 AND known = 0) AS n_unseen"),
+        F.expr("count_if(reach > 0 AND known < 2) AS n_without_context"),
+        F.sum(F.col("score") + (F.col("reach") - F.col("known")) * math.log10(backoff)).alias("score"),
     )
+    score = F.col("score") - F.col("n_without_context") * F.log10(F.greatest(corpus_words, F.lit(1)))
+    scores = sums.select("doc_id", "n_words", "n_backed_off", "n_unseen", score.alias("log10_score"))
+    return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))

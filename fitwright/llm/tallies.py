@@ -68,7 +68,8 @@ def bundle_documents(docs: DataFrame, scratch: str | None = None) -> Bundles:
     return Bundles(stored.select("bundle", "documents"), stored.agg(F.sum("n_bytes")).first()[0] or 0)
 
 
-def _documents(packed: pa.BinaryScalar) -> pa.RecordBatch:
+def unbundled(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    """The documents of one bundle."""
     return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
@@ -82,7 +83,7 @@ def _exploded(bundles: Bundles, explode: Explode, shards: int) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, packed in zip(batch["bundle"], batch["documents"]):
-                keys, counts = np.unique(explode(_documents(packed)["text"])[0].view(np.int64), return_counts=True)
+                keys, counts = np.unique(explode(unbundled(packed)["text"])[0].view(np.int64), return_counts=True)
                 shard = ((keys >> 32) + 2**31) * shards >> 32
                 starts, sizes = runs(shard)
                 columns = {"shard": shard[starts].astype(np.int32), "keys": lists(sizes, keys)}
@@ -169,7 +170,7 @@ def map_with_counts(
     def apply(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         counts = [_values(answers.filter(pc.field("join") == number)["counts"]) for number in range(n_joins)]
-        return function(_documents(bundle["documents"][0]), counts)
+        return function(unbundled(bundle["documents"][0]), counts)
 
     n_joins = len(joined)
     answers, *others = (rows.withColumn("join", F.lit(number)) for number, rows in enumerate(joined))
@@ -178,13 +179,14 @@ def map_with_counts(
     return bundles.rows.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(apply, schema)
 
 
-def tally(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> Tally:
-    """Spread the counts of a bundle's distinct keys over their occurrences."""
+def tally(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray, add_local: bool = False) -> Tally:
+    """Spread the counts of a bundle's distinct keys over their occurrences, which ``add_local`` adds to them."""
     order = _stable_order(keys.view(np.int64))
     keys, owners = keys[order], owners[order]
     starts, sizes = runs(keys, owners)
     result = Tally(np.empty(len(keys), np.int64), np.empty(len(keys), np.int64), np.zeros(len(keys), bool))
-    result.total[order] = np.repeat(counts, runs(keys)[1])
+    _, local = runs(keys)
+    result.total[order] = np.repeat(counts + local if add_local else counts, local)
     result.own[order] = np.repeat(sizes, sizes)
     result.is_first[order[starts]] = True
     return result

@@ -52,6 +52,20 @@ def test_a_model_scores_another_corpus(spark):
     assert_scores(score_documents(table(spark, ROWS), model, 0.25), plain_scores(ROWS, ROWS[::2], 2, False, 0.25))
 
 
+@pytest.mark.parametrize("order, hash_ranges", [(1, 1), (4, 3)])
+def test_other_orders_and_hash_ranges(spark, small_bundles, order, hash_ranges):
+    scores = score_corpus(table(spark, ROWS), order, hash_ranges=hash_ranges)
+    assert_scores(scores, plain_scores(ROWS, ROWS, order, leave_one_out=True))
+
+
+def test_count_tables_hold_a_row_for_each_frequent_ngram(spark, small_bundles):
+    counts = sum((ngrams(text, 2) for _, text in ROWS), Counter())
+    model = fit_backoff_model(table(spark, ROWS), order=2, min_count=3)
+    stored = [(section.width, row["count"]) for section, rows in model.tables.items() for row in rows.collect()]
+    assert model.n_words == counts.pop(())
+    assert sorted(stored) == sorted((len(ngram), n) for ngram, n in counts.items() if len(ngram) == 1 or n >= 3)
+
+
 def test_empty_tables(spark):
     model = fit_backoff_model(table(spark, []), order=1)
     assert score_documents(table(spark, []), model).count() == 0
