@@ -1,5 +1,7 @@
 """Reading, checking, preparing and writing satellite rasters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ from fitwright.plans.periods import in_month, utc_month
 from fitwright.sources.pixel_store import PixelStore
 from fitwright.sources.raster_output import RasterFolder, pack_runs, write_layers, write_maps
 from fitwright.sources.raster_pieces import read_rasters
+from fitwright.sources.raster_selection import Selection
 from fitwright.sources.rasters import (
     declared_headers,
     decode_files,
@@ -59,16 +62,25 @@ def raster_header_scan(spark: SparkSession, folder: str, manifest: DataFrame | N
 
 
 def raster_scan(
-    spark: SparkSession, folder: str, output: str | None = None, manifest: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    manifest: DataFrame | None = None,
+    bands: Sequence[int] = (),
+    bounds: Sequence[float] = (),
 ) -> DataFrame:
     """Decode a folder of GeoTIFF files into a table of cells, and list the unreadable files in an ``errors`` table.
 
     The table ``files`` beside them gives every file's id. Scene and layer are null if a file's name does not tell them.
     A large file is read by byte range in many tasks, and gives no cell at all if any of them finds it damaged.
+
+    With ``bands`` (from 1) or ``bounds`` (west, south, east and north on the map), only the strips and tiles that hold
+    such cells are read. The cells keep the band, row and column that they have in the whole file.
     """
+    selection = Selection(bands, bounds)
     with publishing(spark, output) as release:
         listed = release.write_table("files", raster_manifest(spark, folder, manifest))
-        cells, errors = scan_files(read_rasters(listed, folder))
+        cells, errors = scan_files(read_rasters(listed, folder, selection), selection)
         release.write_table("errors", listed.drop("produced_at").join(errors, "file_id"))
     return cells
 

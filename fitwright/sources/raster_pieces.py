@@ -32,6 +32,7 @@ from fitwright.sources.geotiff import (
     read_directory,
     read_windows,
 )
+from fitwright.sources.raster_selection import EVERYTHING, Selection
 from fitwright.workspace import checkpoint_and_measure
 
 # Does not affect any result.
@@ -53,21 +54,22 @@ _READ_AHEAD_BYTES = {"directory": 2**16, "blocks": 2**20}
 _BLOCKS_PER_BATCH = 2**14
 
 
-def read_rasters(manifest: DataFrame, folder: str) -> DataFrame:
+def read_rasters(manifest: DataFrame, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
     """A table of files for the ``file_name`` column of a manifest: its rows, once for each ``piece`` of their file.
 
     An absent file, or one with a damaged directory, has one piece that says so. If only Spark's own readers can open
     the folder, each row gets its file's whole ``content`` instead, which every reader of this table accepts as well.
+    Pieces hold only the blocks that a ``selection`` touches; decode them with the same one.
     """
     spark = manifest.sparkSession
     if not tasks_can_open(spark, folder):
         return read_listed_files(manifest, folder)
-    pieces, figures = checkpoint_and_measure(locate_pieces(manifest, folder), cells=F.sum("piece.cells"))
+    pieces, figures = checkpoint_and_measure(locate_pieces(manifest, folder, selection), cells=F.sum("piece.cells"))
     work = (figures["cells"] or 0) + figures["rows"] * _OPENING_CELLS
     return pieces.repartition(task_count(spark, work, PIECE_CELLS, _MOST_PIECES_PER_TASK * PIECE_CELLS))
 
 
-def locate_pieces(manifest: DataFrame, folder: str) -> DataFrame:
+def locate_pieces(manifest: DataFrame, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The table of offsets: a manifest's rows with each ``PIECE`` of their file. No pixel is read."""
     spark = manifest.sparkSession
     source = folder_for_tasks(spark, folder)
@@ -77,7 +79,7 @@ def locate_pieces(manifest: DataFrame, folder: str) -> DataFrame:
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_file, rows, blocks = task_opener(source), [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            for number, piece in enumerate(_pieces_of(open_file, name := file["file_name"])):
+            for number, piece in enumerate(_pieces_of(open_file, name := file["file_name"], selection)):
                 rows.append(file | {"piece": {"folder": source, "file_name": name, "number": number, **piece}})
                 if (blocks := blocks + 1 + len(piece["blocks"])) >= _BLOCKS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -87,7 +89,7 @@ def locate_pieces(manifest: DataFrame, folder: str) -> DataFrame:
     return manifest.repartition(shuffle_width(spark), "file_name").mapInArrow(locate, layout)
 
 
-def _pieces_of(open_file: Callable, name: str) -> Iterator[dict]:
+def _pieces_of(open_file: Callable, name: str, selection: Selection) -> Iterator[dict]:
     try:
         with io.BufferedReader(open_file(name), _READ_AHEAD_BYTES["directory"]) as file:
             directory = read_directory(file)
@@ -96,13 +98,18 @@ def _pieces_of(open_file: Callable, name: str) -> Iterator[dict]:
         yield {"cells": 0, "header": _refusal(reason), "blocks": []}
         return
     shared = {"header": _header(directory), "coding": directory.coding._asdict()}
-    blocks = directory.blocks if directory.coding.deflated else _cut_by_rows(directory.blocks, directory.coding)
+    blocks = _selected_blocks(directory, shared["header"], selection)
     cells = blocks[:, BLOCK.index("rows")] * blocks[:, BLOCK.index("columns")] * directory.coding.depth
     cuts = np.flatnonzero(np.diff((cells.cumsum() - cells) // PIECE_CELLS)) + 1
     for own, own_cells in zip(np.split(blocks, cuts), np.split(cells, cuts)):
         yield shared | {"cells": own_cells.sum(), "blocks": list(map(tuple, own.tolist()))}
 
 
+def _selected_blocks(directory: Directory, header: dict, selection: Selection) -> np.ndarray:
+    blocks = directory.blocks if directory.coding.deflated else _cut_by_rows(directory.blocks, directory.coding)
+    return selection.among(blocks, header, directory.coding.depth)
+
+
 def _cut_by_rows(blocks: np.ndarray, coding: Coding) -> np.ndarray:
     """Every row of an uncompressed block has a known offset, so even an image in a single strip can be divided."""
     step = max(PIECE_CELLS // (coding.block_width * coding.depth), 1)
@@ -156,13 +163,14 @@ class Reading:
         return self.header
 
 
-def task_reader() -> Callable[[bytes | dict | None], Reading]:
+def task_reader(selection: Selection = EVERYTHING) -> Callable[[bytes | dict | None], Reading]:
     """On an executor: a function that starts to read the ``content`` or the ``piece`` of a row."""
     opener = cache(task_opener)
 
     def ranged(piece: dict) -> Iterator[Window]:
         with io.BufferedReader(opener(piece["folder"])(piece["file_name"]), _READ_AHEAD_BYTES["blocks"]) as file:
-            yield from read_windows(file, Coding(**piece["coding"]), map(dict.values, piece["blocks"]))
+            windows = read_windows(file, Coding(**piece["coding"]), map(dict.values, piece["blocks"]))
+            yield from selection.crop(windows, piece["header"])
 
     def read(source: bytes | dict | None) -> Reading:
         if isinstance(source, dict):
@@ -170,7 +178,9 @@ def task_reader() -> Callable[[bytes | dict | None], Reading]:
         file = io.BytesIO(source or b"")
         try:
             directory = read_directory(file)
-            return Reading(_header(directory), list(read_windows(file, directory.coding, directory.blocks.tolist())))
+            header = _header(directory)
+            windows = read_windows(file, directory.coding, _selected_blocks(directory, header, selection).tolist())
+            return Reading(header, list(selection.crop(windows, header)))
         except UnreadableTiff as error:
             return Reading(_refusal(error))
 

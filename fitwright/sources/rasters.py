@@ -22,6 +22,7 @@ from fitwright.operators.tiles import CHANNELS, FRAGMENTS, Tiling, by_tile, tile
 from fitwright.sources.folders import list_files
 from fitwright.sources.geotiff import Window, as_values
 from fitwright.sources.raster_pieces import HEADER, Reading, declared_header, task_reader
+from fitwright.sources.raster_selection import EVERYTHING, Selection
 from fitwright.workspace import checkpoint, write_interim
 
 # The channel that each of a layer's leading bands is read into.
@@ -88,8 +89,10 @@ def declared_headers(files: DataFrame) -> DataFrame:
     return _per_file(files.withColumn("header", header), files)
 
 
-def _readings(batches: Iterable[pa.RecordBatch], source: str) -> Iterator[tuple[dict, Reading]]:
-    read = task_reader()
+def _readings(
+    batches: Iterable[pa.RecordBatch], source: str, selection: Selection = EVERYTHING
+) -> Iterator[tuple[dict, Reading]]:
+    read = task_reader(selection)
     return ((file, read(file.pop(source))) for batch in batches for file in batch.to_pylist())
 
 
@@ -106,18 +109,19 @@ def _flat_cells(windows: Iterable[Window], nodata: str | None) -> Iterator[tuple
         yield *np.hstack(places), as_values(np.concatenate(samples), nodata)
 
 
-def decode_files(files: DataFrame, wanted: Column | None = None) -> DataFrame:
+def decode_files(files: DataFrame, wanted: Column | None = None, selection: Selection = EVERYTHING) -> DataFrame:
     """In one pass: the ``CELLS`` of the files that are ``wanted``, and an ``error`` for each unreadable file or piece.
 
     There is a cell for every pixel of every band, whose ``value`` is null if it is no-data or not finite. Files with a
     ``top`` and ``left`` are sheets of a larger scene, and their cells are placed in it. Damaged ``content`` gives no
-    cells, but a piece cannot know about the others: use ``scan_files`` for those.
+    cells, but a piece cannot know about the others: use ``scan_files`` for those. A ``selection`` keeps only its own
+    cells, and damage to the blocks that it does not touch goes unnoticed.
     """
     layout, identity = StructType.fromDDL(f"{CELLS}, error string, piece_number int"), ("file_id", "scene_id", "layer")
     schema, source = to_arrow_schema(layout), _source(files)
 
     def strips(batches):
-        for file, reading in _readings(batches, source):
+        for file, reading in _readings(batches, source, selection):
             windows = reading.windows() if file["wanted"] else ()
             for band, y, x, values in _flat_cells(windows, reading.header.get("nodata")):
                 own = {name: pa.repeat(pa.scalar(file[name], schema.field(name).type), len(y)) for name in identity}
@@ -140,9 +144,9 @@ def only_cells(decoded: DataFrame) -> DataFrame:
     return decoded.where("band IS NOT NULL").drop("error", "piece_number")
 
 
-def scan_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_files(files: DataFrame, selection: Selection = EVERYTHING) -> tuple[DataFrame, DataFrame]:
     """The stored ``CELLS`` of the files that are sound throughout, and each other's ``file_id`` and first ``error``."""
-    decoded = write_interim(decode_files(files))
+    decoded = write_interim(decode_files(files, selection=selection))
     first_error = F.min_by("error", "piece_number").alias("error")
     errors = sized(decoded.where("error IS NOT NULL").groupBy("file_id").agg(first_error))
     return balanced_join(only_cells(decoded), renamed(errors, "file_id"), ["file_id"], "left_anti"), errors.table
