@@ -5,13 +5,13 @@ exploded into n-grams and joined to those tables, each word backs off to its lon
 the words' scores are summed per document. Words are the runs between ASCII white space, in lower case.
 
 Equal n-grams are first folded within bundles of a few megabytes of text, so however hot one is, its partition sees it
-once per bundle. Even so, the rows of one order weigh several times the text. Orders and hash ranges are therefore
-joined one at a time, and only one such shuffle is on disk at once.
+once per bundle. A shuffled row for each would still weigh several times the text. They therefore cross the network as
+arrays, and become rows in the partition that counts and joins them, one order at a time.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,41 +20,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.frames import materialize, texts_of
-from fitwright.llm.tallies import Bundles, bundle_documents, tally, unbundled
-from fitwright.llm.words import ngram_keys, offsets_of, owners_of, ranges, runs, split_words
+from fitwright.llm.tallies import Bundles, bundle_documents, bundled, tally, unbundled
+from fitwright.llm.words import lists, ngram_keys, offsets_of, owners_of, ranges, runs, split_words
 from fitwright.parallelism import shuffle_width
 
-TEXT_BYTES_PER_PARTITION = 8 * 2**20
+TEXT_BYTES_PER_PARTITION = 4 * 2**20
 _WORDS_PER_BATCH = 2**15
-
-
-class Section(NamedTuple):
-    """The n-grams of one ``width`` whose keys lie in hash range number ``part`` of ``parts``."""
-
-    width: int
-    part: int
-    parts: int
+_FOLDED = "shard int, bundle bigint, first_slot int, keys array<bigint>, occurrences array<int>"
 
 
 class BackoffModel(NamedTuple):
-    """A table of ``key`` and ``count`` for each section, the number of words counted, and the size of their text."""
+    """The tables of ``key`` and ``count`` for unigrams, bigrams and so on, and the size of the text counted."""
 
-    tables: dict[Section, DataFrame]
+    tables: tuple[DataFrame, ...]
     n_words: int
     n_bytes: int
 
 
-def fit_backoff_model(corpus: DataFrame, order: int = 3, min_count: int = 1, hash_ranges: int = 2) -> BackoffModel:
-    """Count all n-grams of a corpus up to ``order``. Those of several words need ``min_count`` occurrences to stay.
-
-    More ``hash_ranges`` take less disk and more passes over the text, and change no score.
-    """
-    sections, bundles, tables = _sections(order, hash_ranges), _lowered_bundles(corpus), {}
-    for section in sections:
-        counts = _exploded(bundles, section, bundles.n_bytes).groupBy("key").agg(F.sum("n").alias("count"))
-        tables[section] = materialize(counts.where(F.col("count") >= (min_count if section.width > 1 else 1)))
-    n_words = tables[Section(1, 0, 1)].agg(F.sum("count")).first()[0]
-    return BackoffModel(tables, n_words or 0, bundles.n_bytes)
+def fit_backoff_model(corpus: DataFrame, order: int = 3, min_count: int = 1) -> BackoffModel:
+    """Count all n-grams of a corpus up to ``order``. Those of several words need ``min_count`` occurrences to stay."""
+    _check(order=order)
+    bundles, tables = _lowered_bundles(corpus), []
+    for width in range(1, order + 1):
+        counts = _exploded(bundles, width, _shards(bundles)).groupBy("shard", "key").agg(F.sum("n").alias("count"))
+        tables.append(materialize(counts.where(F.col("count") >= (min_count if width > 1 else 1)).drop("shard")))
+    return BackoffModel(tuple(tables), tables[0].agg(F.sum("count")).first()[0] or 0, bundles.n_bytes)
 
 
 def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4) -> DataFrame:
@@ -69,91 +59,103 @@ def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4)
     a very long one is scored whole. Rows that repeat or lack an id are scored one by one, other columns are ignored,
     and an empty table gives no rows.
     """
-    _check_backoff(backoff)
-    bundles = _lowered_bundles(docs)
-    n_bytes = max(bundles.n_bytes, model.n_bytes)
-
-    def in_model(section: Section) -> DataFrame:
-        counts = _partitioned(model.tables[section], "key", n_bytes)
-        return _exploded(bundles, section, n_bytes).join(counts.hint("shuffle_hash"), "key")
-
-    order = max(section.width for section in model.tables)
-    words = _counted_words(bundles, _stored_matches(model.tables, in_model), order, leave_one_out=False)
+    _check(backoff=backoff)
+    bundles, order, matches = _lowered_bundles(docs), len(model.tables), []
+    shards = _shards(bundles, model.n_bytes)
+    shard = F.expr(f"int(shiftright((shiftright(key, 32) + {2**31}) * {shards}, 32))")
+    for width, table in enumerate(model.tables, 1):
+        counts = table.withColumn("shard", shard).repartitionById(shards, "shard")
+        matches.append(_stored_per_bundle(_joined(_exploded(bundles, width, shards), counts), width))
+    words = _counted_words(bundles, matches, order, leave_one_out=False)
     return _summed_scores(words, order, backoff, F.lit(model.n_words))
 
 
-def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4, hash_ranges: int = 2) -> DataFrame:
+def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """Like ``score_documents``, but each row is scored with the model of all the other rows.
 
     Its own n-grams are subtracted from the counts, as it would otherwise predict itself. Copies do predict each other.
     """
-    _check_backoff(backoff)
-    sections, bundles = _sections(order, hash_ranges), _lowered_bundles(docs)
-
-    def joined_to_counts(section: Section, least_bundles: int) -> DataFrame:
-        ngrams = _exploded(bundles, section, bundles.n_bytes)
-        # As the counts use every column of the n-grams, both sides of the join read the same shuffle.
-        counts = ngrams.groupBy("key").agg(F.sum("n").alias("total"), F.expr("count(bundle, slot) AS n_bundles"))
-        counts = counts.where(F.col("n_bundles") >= least_bundles)
-        return ngrams.join(counts.hint("shuffle_hash"), "key").withColumn("count", F.col("total") - F.col("n"))
-
-    # An n-gram that only one bundle holds needs no answer. Every word gets one, which also counts the corpus.
-    longer = [section for section in sections if section.width > 1]
-    matches = _stored_matches(longer, partial(joined_to_counts, least_bundles=2))
-    unigrams = joined_to_counts(Section(1, 0, 1), 1).selectExpr("bundle", "1 AS width", "slot", "count", "n")
-    unigrams = materialize(unigrams)
-    corpus_words = unigrams.agg(F.sum("n")).first()[0] or 0
-    words = _counted_words(bundles, [*matches, unigrams.drop("n")], order, leave_one_out=True)
+    _check(order, backoff)
+    bundles, matches = _lowered_bundles(docs), []
+    for width in range(1, order + 1):
+        matches.append(_stored_per_bundle(counted_elsewhere(bundles, width), width))
+    corpus_words = matches[0].agg(F.sum("n_matched")).first()[0] or 0
+    words = _counted_words(bundles, matches, order, leave_one_out=True)
     return _summed_scores(words, order, backoff, F.lit(corpus_words) - F.col("n_words"))
 
 
-def _check_backoff(backoff: float) -> None:
-    if not 0 < backoff <= 1:
-        raise ValueError("backoff must be above 0 and at most 1.")
+def counted_elsewhere(bundles: Bundles, width: int) -> DataFrame:
+    """Join a corpus's n-grams to their own count table, which gives each its ``count`` in the other bundles.
 
+    N-grams of several words are left out where that is 0. Single words all stay, so that they add up to the corpus.
+    """
+    ngrams = _exploded(bundles, width, _shards(bundles))
+    # As the counts use every column of the n-grams, both sides of the join read the same shuffle.
+    counts = ngrams.groupBy("shard", "key").agg(F.sum("n").alias("total"), F.expr("count(bundle, slot) AS n_bundles"))
+    shared = counts.where(F.col("n_bundles") >= min(width, 2))
+    return _joined(ngrams, shared).withColumn("count", F.col("total") - F.col("n"))
 
-def _sections(order: int, hash_ranges: int) -> list[Section]:
-    """The longest n-grams come first, while no other results take up disk. Single words are too few to divide."""
-    if min(order, hash_ranges) < 1:
-        raise ValueError("order and hash_ranges must be at least 1.")
-    longer = [Section(width, part, hash_ranges) for width in range(order, 1, -1) for part in range(hash_ranges)]
-    return [*longer, Section(1, 0, 1)]
+
+def _check(order: int = 1, backoff: float = 1.0) -> None:
+    if order < 1:
+        raise ValueError("order must be at least 1.")
+    if not 0 < backoff <= 1:
+        raise ValueError("backoff must be above 0 and at most 1.")
 
 
 def _lowered_bundles(docs: DataFrame) -> Bundles:
     return bundle_documents(texts_of(docs).withColumn("text", F.lower("text")))
 
 
-def _partitioned(rows: DataFrame, column: str, n_bytes: int) -> DataFrame:
-    """Hash partitions whose number grows with the text, so that the share of a count table in each stays bounded."""
-    return rows.repartition(max(shuffle_width(rows.sparkSession), n_bytes // TEXT_BYTES_PER_PARTITION), column)
+def _shards(bundles: Bundles, model_bytes: int = 0) -> int:
+    """The number of hash ranges grows with the text, so that a count table's part of each stays bounded."""
+    return max(shuffle_width(bundles.rows.sparkSession), max(bundles.n_bytes, model_bytes) // TEXT_BYTES_PER_PARTITION)
 
 
-def _exploded(bundles: Bundles, section: Section, n_bytes: int) -> DataFrame:
-    """Each bundle's distinct n-grams, partitioned by ``key``: how often (``n``) it holds them, and their ``slot``.
+def _exploded(bundles: Bundles, width: int, shards: int) -> DataFrame:
+    """Each bundle's distinct n-grams, partitioned by ``shard``: their ``key``, ``slot`` and occurrences (``n``).
 
-    A slot is the rank of the key among all the bundle's keys of that width, and names it in half the bytes.
+    A shard is one of equal ranges of keys. A slot is the key's rank in its bundle, and names it in half the bytes.
     """
 
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, packed in zip(batch["bundle"], batch["documents"]):
                 words = split_words(unbundled(packed)["text"])
-                starts, _ = words.ngram_starts(section.width)
-                keys, n = np.unique(ngram_keys(words.keys(), section.width)[starts].view(np.int64), return_counts=True)
-                slots = np.flatnonzero(((keys >> 32) + 2**31) * section.parts >> 32 == section.part).astype(np.int32)
-                columns = pa.repeat(bundle, len(slots)), slots, keys[slots], n[slots]
-                yield pa.record_batch(list(columns), ["bundle", "slot", "key", "n"])
+                starts, _ = words.ngram_starts(width)
+                keys, n = np.unique(ngram_keys(words.keys(), width)[starts].view(np.int64), return_counts=True)
+                shard = (((keys >> 32) + 2**31) * shards >> 32).astype(np.int32)
+                first, sizes = runs(shard)
+                columns = {"shard": shard[first], "bundle": pa.repeat(bundle, len(sizes))}
+                columns |= {"first_slot": first.astype(np.int32), "keys": lists(sizes, keys)}
+                yield pa.record_batch(columns | {"occurrences": lists(sizes, n.astype(np.int32))})
+
+    folded = bundles.rows.mapInArrow(fold, _FOLDED).repartitionById(shards, "shard")
+    ngrams = folded.select("*", F.posexplode("keys").alias("place", "key"))
+    return ngrams.selectExpr("shard", "key", "bundle", "first_slot + place AS slot", "occurrences[place] AS n")
 
-    return _partitioned(bundles.rows.mapInArrow(rows, "bundle bigint, slot int, key bigint, n bigint"), "key", n_bytes)
 
+def _joined(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
+    """Both sides are partitioned by shard already, so this neither shuffles nor sorts."""
+    return ngrams.join(counts.hint("shuffle_hash"), ["shard", "key"])
 
-def _stored_matches(sections: Iterable[Section], join: Callable[[Section], DataFrame]) -> list[DataFrame]:
-    """Run the joins one after another, and keep of each the ``count`` that it found for a bundle's slot."""
-    return [
-        materialize(join(section).select("bundle", F.lit(section.width).alias("width"), "slot", "count"))
-        for section in sections
-    ]
+
+def _stored_per_bundle(joined: DataFrame, width: int) -> DataFrame:
+    """Store each bundle's ``counts`` as one compressed column by slot, which is no longer than its text has words."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            slots, counts = (row[name].flatten().to_numpy() for name in ("slots", "counts"))
+            by_slot = np.zeros(slots.max() + 1, np.min_scalar_type(counts.max()))
+            by_slot[slots] = counts
+            packed = pa.array([bundled(pa.record_batch({"count": by_slot}))])
+            yield row.select(["bundle", "n_matched"]).append_column("counts", packed)
+
+    found = joined.groupBy("bundle").agg(
+        F.sum("n").alias("n_matched"), F.collect_list("slot").alias("slots"), F.collect_list("count").alias("counts")
+    )
+    stored = materialize(found.mapInArrow(pack, "bundle bigint, n_matched bigint, counts binary"))
+    return stored.withColumn("width", F.lit(width))
 
 
 def _counted_words(bundles: Bundles, matches: list[DataFrame], order: int, leave_one_out: bool) -> DataFrame:
@@ -164,10 +166,8 @@ def _counted_words(bundles: Bundles, matches: list[DataFrame], order: int, leave
     counts = [f"count_{width} bigint" for width in range(1, order + 1)]
     contexts = [f"context_{width} bigint" for width in range(2, order + 1)]
     schema = ", ".join(["bundle bigint, number int, doc_id bigint, reach int", *counts, *contexts])
-    texts, found = (
-        _partitioned(rows, "bundle", bundles.n_bytes).groupBy("bundle")
-        for rows in (bundles.rows, reduce(DataFrame.unionByName, matches))
-    )
+    sides = bundles.rows, reduce(DataFrame.unionByName, matches)
+    texts, found = (rows.repartition(_shards(bundles), "bundle").groupBy("bundle") for rows in sides)
     return texts.cogroup(found).applyInArrow(lambda own, theirs: _unfold(own, theirs, order, leave_one_out), schema)
 
 
@@ -178,14 +178,12 @@ def _unfold(bundle: pa.Table, matches: pa.Table, order: int, leave_one_out: bool
     word_keys, sizes = words.keys(), np.maximum(words.counts, 1)
     number, added_rows = owners_of(sizes), offsets_of(sizes)[:-1] - words.first
     reach = np.minimum(ranges(1, sizes), np.minimum(words.counts, order)[number])
-    widths, slots, matched = (matches[name].to_numpy() for name in ("width", "slot", "count"))
+    matched = dict(zip(matches["width"].to_pylist(), matches["counts"]))
     counts = np.zeros((order, len(number) + 1), np.int64)
     for width in range(1, order + 1):
         starts, owners = words.ngram_starts(width)
-        keys = ngram_keys(word_keys, width)[starts]
-        by_slot = np.zeros(len(runs(np.sort(keys))[0]), np.int64)
-        by_slot[slots[widths == width]] = matched[widths == width]
-        found = tally(keys, owners, by_slot, add_local=leave_one_out)
+        by_slot = unbundled(matched[width])["count"].to_numpy() if width in matched else np.zeros(0)
+        found = tally(ngram_keys(word_keys, width)[starts], owners, by_slot.astype(np.int64), add_local=leave_one_out)
         counts[width - 1, starts + added_rows[owners] + width] = found.total - leave_one_out * found.own
     columns = {
         "bundle": pa.repeat(bundle["bundle"][0], len(number)),

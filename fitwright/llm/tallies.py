@@ -57,19 +57,23 @@ def bundle_documents(docs: DataFrame, scratch: str | None = None) -> Bundles:
     bundle_bytes = BUNDLE_BYTES
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in slices(batches, bundle_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
-                stream.write_batch(batch)
-            yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()], "n_bytes": [batch.nbytes]})
+            yield pa.record_batch({"documents": [bundled(batch)], "n_bytes": [batch.nbytes]})
 
     stored = numbered(docs.mapInArrow(pack, "documents binary, n_bytes bigint"), "bundle", scratch)
     return Bundles(stored.select("bundle", "documents"), stored.agg(F.sum("n_bytes")).first()[0] or 0)
 
 
+def bundled(batch: pa.RecordBatch) -> bytes:
+    """Rows in Arrow's compressed stream format."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def unbundled(packed: pa.BinaryScalar) -> pa.RecordBatch:
-    """The documents of one bundle."""
+    """The reverse of ``bundled``."""
     return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
@@ -180,12 +184,16 @@ def map_with_counts(
 
 
 def tally(keys: np.ndarray, owners: np.ndarray, counts: np.ndarray, add_local: bool = False) -> Tally:
-    """Spread the counts of a bundle's distinct keys over their occurrences, which ``add_local`` adds to them."""
+    """Spread the counts of a bundle's distinct keys over their occurrences, which ``add_local`` adds to them.
+
+    Keys beyond the last count have a count of 0.
+    """
     order = _stable_order(keys.view(np.int64))
     keys, owners = keys[order], owners[order]
     starts, sizes = runs(keys, owners)
     result = Tally(np.empty(len(keys), np.int64), np.empty(len(keys), np.int64), np.zeros(len(keys), bool))
     _, local = runs(keys)
+    counts = np.pad(counts, (0, len(local) - len(counts)))
     result.total[order] = np.repeat(counts + local if add_local else counts, local)
     result.own[order] = np.repeat(sizes, sizes)
     result.is_first[order[starts]] = True

@@ -3,8 +3,10 @@ from collections import Counter
 
 import pytest
 
+from fitwright.llm.frames import texts_of
 from fitwright.llm.jobs import backoff_scores
-from fitwright.llm.language_model import fit_backoff_model, score_corpus, score_documents
+from fitwright.llm.language_model import counted_elsewhere, fit_backoff_model, score_corpus, score_documents
+from fitwright.llm.tallies import bundle_documents
 from tests.llm.corpus import ODD_ROWS, WORDS, in_order, prose, table, words_of
 
 
@@ -52,16 +54,23 @@ def test_a_model_scores_another_corpus(spark):
     assert_scores(score_documents(table(spark, ROWS), model, 0.25), plain_scores(ROWS, ROWS[::2], 2, False, 0.25))
 
 
-@pytest.mark.parametrize("order, hash_ranges", [(1, 1), (4, 3)])
-def test_other_orders_and_hash_ranges(spark, small_bundles, order, hash_ranges):
-    scores = score_corpus(table(spark, ROWS), order, hash_ranges=hash_ranges)
-    assert_scores(scores, plain_scores(ROWS, ROWS, order, leave_one_out=True))
+@pytest.mark.parametrize("order", [1, 4])
+def test_other_orders(spark, small_bundles, order):
+    assert_scores(score_corpus(table(spark, ROWS), order), plain_scores(ROWS, ROWS, order, leave_one_out=True))
+
+
+def test_counting_and_joining_share_one_shuffle(spark, capsys):
+    joined = counted_elsewhere(bundle_documents(texts_of(table(spark, ROWS))), 2)
+    joined.collect()
+    joined.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert [plan.count(step) for step in ("ShuffledHashJoin", "- Exchange", "ReusedExchange")] == [1, 1, 1], plan
 
 
 def test_count_tables_hold_a_row_for_each_frequent_ngram(spark, small_bundles):
     counts = sum((ngrams(text, 2) for _, text in ROWS), Counter())
     model = fit_backoff_model(table(spark, ROWS), order=2, min_count=3)
-    stored = [(section.width, row["count"]) for section, rows in model.tables.items() for row in rows.collect()]
+    stored = [(width, row["count"]) for width, rows in enumerate(model.tables, 1) for row in rows.collect()]
     assert model.n_words == counts.pop(())
     assert sorted(stored) == sorted((len(ngram), n) for ngram, n in counts.items() if len(ngram) == 1 or n >= 3)
 
