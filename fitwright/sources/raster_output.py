@@ -23,7 +23,8 @@ from fitwright.parallelism import shuffle_width
 from fitwright.sources.filesystem import folder_for_tasks, write_from_task
 from fitwright.sources.geotiff import ROWS_PER_STRIP, cropped, encode, encode_block, encode_strip, placement_of
 from fitwright.sources.raster_pieces import read_rasters
-from fitwright.sources.rasters import LAYER_CHANNELS
+from fitwright.sources.raster_selection import EVERYTHING, Selection
+from fitwright.sources.rasters import LAYER_CHANNELS, scan_files
 from fitwright.sources.releases import Release
 
 # The value of a map's cells that have no class.
@@ -54,11 +55,15 @@ class RasterFolder:
         """A release's folder of that name, with the table ``<name>_index`` beside it."""
         return cls(release.path(name), release.path(f"{name}_index"), sheet_side)
 
-    def read(self, spark: SparkSession, wanted: Column | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, wanted: Column | None = None, selection: Selection = EVERYTHING) -> DataFrame:
         """The files whose index rows are ``wanted``, as a table of files that decodes to the scenes' own cells."""
         index = spark.read.schema(INDEX).parquet(self.index).where(F.lit(True) if wanted is None else wanted)
         manifest = index.selectExpr("xxhash64(file_name) AS file_id", "scene_id", "layer", "file_name", "top", "left")
-        return read_rasters(manifest, self.folder)
+        return read_rasters(manifest, self.folder, selection)
+
+    def scan(self, spark: SparkSession, selection: Selection = EVERYTHING) -> tuple[DataFrame, DataFrame]:
+        """The selected cells and the errors, as from ``scan_files``. The index tells which files to leave unread."""
+        return scan_files(self.read(spark, selection.touches(), selection), selection)
 
 
 def pack_runs(pixels: DataFrame, value: str, *aggregates: Column) -> DataFrame:

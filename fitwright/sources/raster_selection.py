@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fitwright.sources.geotiff import Window
 
@@ -33,6 +35,14 @@ class Selection:
             if not (is_finite and self.bounds[0] < self.bounds[2] and self.bounds[1] < self.bounds[3]):
                 raise ValueError("Bounds are four finite numbers that enclose an area: west, south, east and north.")
 
+    def touches(self) -> Column:
+        """Whether the bounds touch a file, going by the size and placement in its header or its row of an index."""
+        if not self.bounds:
+            return F.lit(True)
+        west, south, east, north = self.bounds
+        right, bottom = F.expr("origin_x + width * pixel_width"), F.expr("origin_y - height * pixel_height")
+        return (F.col("origin_x") <= east) & (right >= west) & (F.col("origin_y") >= south) & (bottom <= north)
+
     def box(self, header: dict) -> tuple[int, int, int, int]:
         """A file's first selected row and column, and those after its last."""
         height, width = header["height"], header["width"]

@@ -1,6 +1,7 @@
 """Scans of some bands and of a part of the map."""
 
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,12 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fitwright.cli import main
-from fitwright.plans.rasters import raster_scan
+from fitwright.plans.rasters import raster_scan, raster_sink
 from fitwright.sources import folders, raster_pieces
+from fitwright.sources.raster_output import RasterFolder
 from fitwright.sources.raster_pieces import locate_pieces, task_reader
 from fitwright.sources.raster_selection import Selection
 from fitwright.sources.rasters import raster_manifest
 from fitwright.sources.releases import latest_release
+from tests.support.tables import EARLY
 from tests.support.tiff import make_tiff
 
 PIXELS = np.random.default_rng(0).integers(0, 50, (3, 40, 37)).astype(np.uint16)
@@ -81,6 +84,21 @@ def test_blocks_outside_the_selection_are_never_dealt_out(spark, tmp_path):
     assert sorted(map(tuple, blocks.collect())) == [(1, top, left) for top in (0, 16) for left in (0, 16)]
 
 
+def test_an_area_of_a_map_is_read_from_only_the_sheets_that_it_touches(spark, own_tables, output):
+    optical = np.random.default_rng(1).integers(1, 9, (4, 300, 257)).astype(np.uint16)
+    contents = {"radar": make_tiff(optical[:1].astype(np.float32)), "optical": make_tiff(optical)}
+    own_tables.add("raster_files", [(n, 7, layer, "f", EARLY, own) for n, (layer, own) in enumerate(contents.items())])
+    raster_sink(spark, own_tables, output, sheet_side=128)
+    maps = RasterFolder.of(latest_release(spark, output), "maps")
+    for far_sheet in Path(maps.folder).glob("*256*.tif"):
+        far_sheet.write_bytes(b"corrupted on purpose for the test")
+    around_a_corner = WEST + 120 * ACROSS, NORTH - 135 * DOWN, WEST + 140 * ACROSS, NORTH - 125 * DOWN
+    cells, errors = maps.scan(spark, Selection(bounds=around_a_corner))
+    expected = [(y, x, optical[1, y, x] > optical[3, y, x]) for y in range(125, 135) for x in range(120, 140)]
+    assert sorted(map(tuple, cells.select("y", "x", "value").collect())) == expected and errors.isEmpty()
+    assert maps.scan(spark)[1].count() == 5
+
+
 def test_the_command_line_takes_bands_and_bounds(spark, tmp_path, output):
     folder = folder_of(tmp_path, LAYOUTS[:1])
     main(["raster_scan", folder, "--bands", "2", "--bounds", *map(str, AREA), "--result", output])
