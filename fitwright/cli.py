@@ -52,15 +52,22 @@ def _parser(offered: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, offered: dict[str, Callable] | None = None) -> None:
-    """Run one of the ``offered`` jobs, by default one of ``jobs()``, and show the first rows of its result."""
+def main(
+    arguments: Sequence[str] | None = None,
+    offered: dict[str, Callable] | None = None,
+    settings: dict[str, str] | None = None,
+) -> None:
+    """Run one of the ``offered`` jobs, by default one of ``jobs()``, and show the first rows of its result.
+
+    A session that is started here also gets the ``settings`` that those jobs need.
+    """
     offered = offered or jobs()
     options = vars(_parser(offered).parse_args(arguments))
     job = offered[options.pop("job")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitwright").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     result_location = options.pop("result")
     if options.get("manifest"):
         options["manifest"] = spark.read.parquet(options["manifest"])
