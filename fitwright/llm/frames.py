@@ -16,7 +16,8 @@ from fitwright.workspace import interim_folder
 # Together these are a 96-bit hash that tells different documents apart, even if their ids are equal or null.
 ROW_KEY = ["row_id", "row_hash"]
 
-_WHILE_STORING = {
+# A session that lacks these has them only while a table is stored, and meanwhile its other threads do too.
+STORING_SETTINGS = {
     # Nothing reads the shuffle files behind a stored table again, and together they would fill the disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # An executor holds each Arrow batch several times over, outside its heap.
@@ -44,10 +45,10 @@ def materialize(rows: DataFrame, scratch: str | None = None, location: str | Non
     """
     spark, conf = rows.sparkSession, rows.sparkSession.conf
     location = location or f"{scratch or interim_folder(spark)}/{uuid.uuid4().hex}"
-    before = {name: conf.get(name) for name in _WHILE_STORING}
+    before = {name: own for name, value in STORING_SETTINGS.items() if (own := conf.get(name)) != value}
     try:
-        for name, value in _WHILE_STORING.items():
-            conf.set(name, value)
+        for name in before:
+            conf.set(name, STORING_SETTINGS[name])
         rows.write.parquet(location)
     finally:
         for name, value in before.items():
