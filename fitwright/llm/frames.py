@@ -37,18 +37,22 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.delete(made_here, True)
 
 
-def materialize(rows: DataFrame, scratch: str | None = None, location: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, scratch: str | None = None, location: str | None = None, settings: dict[str, str] | None = None
+) -> DataFrame:
     """Store rows in the shared folder, until the application ends or for as long as a ``scratch_folder`` lasts.
 
     A table that is to last names its own ``location``. Besides outliving executors, a stored table has no
     partitioning that a join must respect, so adaptive execution is free to split the hot keys joined to it.
+    Further ``settings`` hold while the rows are computed.
     """
     spark, conf = rows.sparkSession, rows.sparkSession.conf
     location = location or f"{scratch or interim_folder(spark)}/{uuid.uuid4().hex}"
-    before = {name: own for name, value in STORING_SETTINGS.items() if (own := conf.get(name)) != value}
+    settings = STORING_SETTINGS | (settings or {})
+    before = {name: own for name, value in settings.items() if (own := conf.get(name)) != value}
     try:
         for name in before:
-            conf.set(name, STORING_SETTINGS[name])
+            conf.set(name, settings[name])
         rows.write.parquet(location)
     finally:
         for name, value in before.items():

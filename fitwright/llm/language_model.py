@@ -6,7 +6,7 @@ the words' scores are summed per document. Words are the runs between ASCII whit
 
 Equal n-grams are first folded within bundles of a few megabytes of text, so however hot one is, its partition sees it
 once per bundle. A shuffled row for each would still weigh several times the text. They therefore cross the network as
-arrays, and become rows in the partition that counts and joins them, one order at a time.
+arrays, both ways, and become rows only in the partition that joins them, one order at a time.
 """
 
 import math
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,11 @@ from fitwright.llm.tallies import Bundles, bundle_documents, bundled, tally, unb
 from fitwright.llm.words import lists, ngram_keys, offsets_of, owners_of, ranges, runs, split_words
 from fitwright.parallelism import shuffle_width
 
-TEXT_BYTES_PER_PARTITION = 4 * 2**20
-_WORDS_PER_BATCH = 2**15
+# A join holds a partition's share of a model whole, but of a corpus's own counts only those that bundles share.
+MODEL_BYTES_PER_PARTITION = 4 * 2**20
+TEXT_BYTES_PER_PARTITION = 16 * 2**20
+# Spark sorts the rows of more than 128 lists before it collects them. A partition's matches fit in memory as they are.
+_UNSORTED_LISTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**31 - 1)}
 _FOLDED = "shard int, bundle bigint, first_slot int, keys array<bigint>, occurrences array<int>"
 
 
@@ -42,7 +46,8 @@ def fit_backoff_model(corpus: DataFrame, order: int = 3, min_count: int = 1) ->
     _check(order=order)
     bundles, tables = _lowered_bundles(corpus), []
     for width in range(1, order + 1):
-        counts = _exploded(bundles, width, _shards(bundles)).groupBy("shard", "key").agg(F.sum("n").alias("count"))
+        ngrams = _exploded(_folded(bundles, width, _shards(bundles)))
+        counts = ngrams.groupBy("shard", "key").agg(F.sum("n").alias("count"))
         tables.append(materialize(counts.where(F.col("count") >= (min_count if width > 1 else 1)).drop("shard")))
     return BackoffModel(tuple(tables), tables[0].agg(F.sum("count")).first()[0] or 0, bundles.n_bytes)
 
@@ -65,9 +70,9 @@ def score_documents(docs: DataFrame, model: BackoffModel, backoff: float = 0.4)
     shard = F.expr(f"int(shiftright((shiftright(key, 32) + {2**31}) * {shards}, 32))")
     for width, table in enumerate(model.tables, 1):
         counts = table.withColumn("shard", shard).repartitionById(shards, "shard")
-        matches.append(_stored_per_bundle(_joined(_exploded(bundles, width, shards), counts), width))
-    words = _counted_words(bundles, matches, order, leave_one_out=False)
-    return _summed_scores(words, order, backoff, F.lit(model.n_words))
+        matches.append(_stored_per_bundle(_joined(_exploded(_folded(bundles, width, shards)), counts), width))
+    words = _backed_off_words(bundles, matches, order, leave_one_out=False)
+    return _summed_scores(words, backoff, F.lit(model.n_words))
 
 
 def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
@@ -79,9 +84,9 @@ def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataF
     bundles, matches = _lowered_bundles(docs), []
     for width in range(1, order + 1):
         matches.append(_stored_per_bundle(counted_elsewhere(bundles, width), width))
-    corpus_words = matches[0].agg(F.sum("n_matched")).first()[0] or 0
-    words = _counted_words(bundles, matches, order, leave_one_out=True)
-    return _summed_scores(words, order, backoff, F.lit(corpus_words) - F.col("n_words"))
+    words = materialize(_backed_off_words(bundles, matches, order, leave_one_out=True))
+    corpus_words = words.where("reach > 0").agg(F.sum("n")).first()[0] or 0
+    return _summed_scores(words, backoff, F.lit(corpus_words) - F.col("n_words"))
 
 
 def counted_elsewhere(bundles: Bundles, width: int) -> DataFrame:
@@ -89,11 +94,20 @@ def counted_elsewhere(bundles: Bundles, width: int) -> DataFrame:
 
     N-grams of several words are left out where that is 0. Single words all stay, so that they add up to the corpus.
     """
-    ngrams = _exploded(bundles, width, _shards(bundles))
-    # As the counts use every column of the n-grams, both sides of the join read the same shuffle.
-    counts = ngrams.groupBy("shard", "key").agg(F.sum("n").alias("total"), F.expr("count(bundle, slot) AS n_bundles"))
-    shared = counts.where(F.col("n_bundles") >= min(width, 2))
-    return _joined(ngrams, shared).withColumn("count", F.col("total") - F.col("n"))
+
+    def add_up(shard: pa.Array) -> dict:
+        keys, n = (pc.list_flatten(pc.struct_field(shard, name)).to_numpy() for name in ("keys", "occurrences"))
+        distinct, totals = np.unique(keys, return_counts=True)
+        kept, repeated = totals >= min(width, 2), n > 1
+        np.add.at(totals, np.searchsorted(distinct, keys[repeated]), n[repeated].astype(np.int64) - 1)
+        return {"keys": distinct[kept], "totals": totals[kept]}
+
+    folded = _folded(bundles, width, _shards(bundles))
+    added = F.arrow_udf(add_up, "keys array<bigint>, totals array<bigint>")
+    # As the counts take every column of the n-grams, both sides of the join read the same shuffle.
+    sums = folded.groupBy("shard").agg(added(F.struct("*")).alias("sums")).select("shard", "sums.*")
+    counts = _row_per_key(sums).selectExpr("shard", "key", "totals[place] AS total")
+    return _joined(_exploded(folded), counts).withColumn("count", F.col("total") - F.col("n"))
 
 
 def _check(order: int = 1, backoff: float = 1.0) -> None:
@@ -109,11 +123,12 @@ def _lowered_bundles(docs: DataFrame) -> Bundles:
 
 def _shards(bundles: Bundles, model_bytes: int = 0) -> int:
     """The number of hash ranges grows with the text, so that a count table's part of each stays bounded."""
-    return max(shuffle_width(bundles.rows.sparkSession), max(bundles.n_bytes, model_bytes) // TEXT_BYTES_PER_PARTITION)
+    needed = bundles.n_bytes // TEXT_BYTES_PER_PARTITION, model_bytes // MODEL_BYTES_PER_PARTITION
+    return max(shuffle_width(bundles.rows.sparkSession), *needed)
 
 
-def _exploded(bundles: Bundles, width: int, shards: int) -> DataFrame:
-    """Each bundle's distinct n-grams, partitioned by ``shard``: their ``key``, ``slot`` and occurrences (``n``).
+def _folded(bundles: Bundles, width: int, shards: int) -> DataFrame:
+    """Each bundle's distinct n-grams as a row of ``keys`` and ``occurrences`` per ``shard``, partitioned by that.
 
     A shard is one of equal ranges of keys. A slot is the key's rank in its bundle, and names it in half the bytes.
     """
@@ -130,9 +145,18 @@ def _exploded(bundles: Bundles, width: int, shards: int) -> DataFrame:
                 columns |= {"first_slot": first.astype(np.int32), "keys": lists(sizes, keys)}
                 yield pa.record_batch(columns | {"occurrences": lists(sizes, n.astype(np.int32))})
 
-    folded = bundles.rows.mapInArrow(fold, _FOLDED).repartitionById(shards, "shard")
-    ngrams = folded.select("*", F.posexplode("keys").alias("place", "key"))
-    return ngrams.selectExpr("shard", "key", "bundle", "first_slot + place AS slot", "occurrences[place] AS n")
+    return bundles.rows.mapInArrow(fold, _FOLDED).repartitionById(shards, "shard")
+
+
+def _row_per_key(rows: DataFrame) -> DataFrame:
+    """The outer form keeps Spark from filtering one side of a join before the shuffle that both sides share."""
+    return rows.select("*", F.posexplode_outer("keys").alias("place", "key"))
+
+
+def _exploded(folded: DataFrame) -> DataFrame:
+    """A row for each folded n-gram, with its ``key``, ``slot`` and occurrences (``n``)."""
+    columns = "shard", "key", "bundle", "first_slot + place AS slot", "occurrences[place] AS n"
+    return _row_per_key(folded).selectExpr(*columns)
 
 
 def _joined(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
@@ -141,38 +165,38 @@ def _joined(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _stored_per_bundle(joined: DataFrame, width: int) -> DataFrame:
-    """Store each bundle's ``counts`` as one compressed column by slot, which is no longer than its text has words."""
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            slots, counts = (row[name].flatten().to_numpy() for name in ("slots", "counts"))
-            by_slot = np.zeros(slots.max() + 1, np.min_scalar_type(counts.max()))
-            by_slot[slots] = counts
-            packed = pa.array([bundled(pa.record_batch({"count": by_slot}))])
-            yield row.select(["bundle", "n_matched"]).append_column("counts", packed)
-
-    found = joined.groupBy("bundle").agg(
-        F.sum("n").alias("n_matched"), F.collect_list("slot").alias("slots"), F.collect_list("count").alias("counts")
-    )
-    stored = materialize(found.mapInArrow(pack, "bundle bigint, n_matched bigint, counts binary"))
+    """Store each bundle's ``counts`` as one compressed column by slot, which is no longer than its text has words.
+
+    Matches are collected per shard, where they arise. Collected per bundle, those of as many bundles as a task gets
+    would lie on its heap at once, as an object each.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        slots, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("slots", "counts"))
+        by_slot = np.zeros(slots.max() + 1, np.min_scalar_type(counts.max()))
+        by_slot[slots] = counts
+        return pa.table({"bundle": rows["bundle"][:1], "counts": [bundled(pa.record_batch({"count": by_slot}))]})
+
+    arrays = F.collect_list("slot").alias("slots"), F.collect_list("count").alias("counts")
+    found = joined.groupBy("shard", "bundle").agg(*arrays).drop("shard").groupBy("bundle")
+    stored = materialize(found.applyInArrow(pack, "bundle bigint, counts binary"), settings=_UNSORTED_LISTS)
     return stored.withColumn("width", F.lit(width))
 
 
-def _counted_words(bundles: Bundles, matches: list[DataFrame], order: int, leave_one_out: bool) -> DataFrame:
-    """A row per word, with the counts of the n-grams that end in it and of their contexts, by width.
+def _backed_off_words(bundles: Bundles, matches: list[DataFrame], order: int, leave_one_out: bool) -> DataFrame:
+    """Each document's words, folded into a row for the ``n`` that are equal in ``reach`` and ``known``.
 
-    ``reach`` is the width of the longest such n-gram. A text without words has a single row of reach 0.
+    These are the widths of the longest n-gram that ends in a word, and of the longest that has a count. ``score`` sums
+    the logarithms of that count over its context's. A text without words has a single row of reach 0.
     """
-    counts = [f"count_{width} bigint" for width in range(1, order + 1)]
-    contexts = [f"context_{width} bigint" for width in range(2, order + 1)]
-    schema = ", ".join(["bundle bigint, number int, doc_id bigint, reach int", *counts, *contexts])
+    schema = "bundle bigint, number int, doc_id bigint, reach int, known int, n bigint, score double"
     sides = bundles.rows, reduce(DataFrame.unionByName, matches)
     texts, found = (rows.repartition(_shards(bundles), "bundle").groupBy("bundle") for rows in sides)
     return texts.cogroup(found).applyInArrow(lambda own, theirs: _unfold(own, theirs, order, leave_one_out), schema)
 
 
 def _unfold(bundle: pa.Table, matches: pa.Table, order: int, leave_one_out: bool) -> pa.Table:
-    """Undo the folding: hand the count of each distinct n-gram of a bundle to all its occurrences."""
+    """Hand the count of each distinct n-gram of a bundle to all its occurrences, and back the words off."""
     docs = unbundled(bundle["documents"][0])
     words = split_words(docs["text"])
     word_keys, sizes = words.keys(), np.maximum(words.counts, 1)
@@ -185,34 +209,38 @@ def _unfold(bundle: pa.Table, matches: pa.Table, order: int, leave_one_out: bool
         by_slot = unbundled(matched[width])["count"].to_numpy() if width in matched else np.zeros(0)
         found = tally(ngram_keys(word_keys, width)[starts], owners, by_slot.astype(np.int64), add_local=leave_one_out)
         counts[width - 1, starts + added_rows[owners] + width] = found.total - leave_one_out * found.own
-    columns = {
-        "bundle": pa.repeat(bundle["bundle"][0], len(number)),
-        "number": number.astype(np.int32),
-        "doc_id": docs["doc_id"].take(number),
-        "reach": reach.astype(np.int32),
-        **{f"count_{width}": counts[width - 1, 1:] for width in range(1, order + 1)},
-        **{f"context_{width}": counts[width - 2, :-1] for width in range(2, order + 1)},
-    }
-    return pa.Table.from_batches(pa.table(columns).to_batches(_WORDS_PER_BATCH))
-
-
-def _summed_scores(words: DataFrame, order: int, backoff: float, corpus_words: Column) -> DataFrame:
-    """Back each word off to its longest known n-gram, and add up per document.
+    known, scores = _backed_off(counts)
+    shape = len(sizes), order + 1, order + 1
+    cells = np.ravel_multi_index((number, reach, known), shape)
+    used = np.flatnonzero(n := np.bincount(cells))
+    number, reach, known = np.int32(np.unravel_index(used, shape))
+    columns = {"bundle": pa.repeat(bundle["bundle"][0], len(used)), "number": number}
+    columns |= {"doc_id": docs["doc_id"].take(number), "reach": reach, "known": known}
+    return pa.table(columns | {"n": n[used], "score": np.bincount(cells, scores)[used]})
+
+
+def _backed_off(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's longest known width and its score there. ``counts`` has a row per width, and begins a word early."""
+    known, count, context = np.int32(counts[0, 1:] > 0), np.maximum(counts[0, 1:], 1), 1
+    for width in range(2, len(counts) + 1):
+        seen = counts[width - 1, 1:] > 0
+        known = np.where(seen, width, known)
+        count = np.where(seen, counts[width - 1, 1:], count)
+        context = np.where(seen, counts[width - 2, :-1], context)
+    return known, np.log10(count / np.maximum(context, 1))
+
+
+def _summed_scores(words: DataFrame, backoff: float, corpus_words: Column) -> DataFrame:
+    """Charge the words for the context that they gave up, and add up per document.
 
     A word without a known context is divided by ``corpus_words``, which may depend on its document's ``n_words``.
     """
-    known, ratio = (F.col("count_1") > 0).cast("int"), F.greatest("count_1", F.lit(1))
-    for width in range(2, order + 1):
-        count, context = F.col(f"count_{width}"), F.greatest(f"context_{width}", F.lit(1))
-        known = F.when(count > 0, width).otherwise(known)
-        ratio = F.when(count > 0, count / context).otherwise(ratio)
-    scored = words.select("bundle", "number", "doc_id", "reach", known.alias("known"), F.log10(ratio).alias("score"))
-    sums = scored.groupBy("bundle", "number", "doc_id").agg(
-        F.expr("count_if(reach > 0) AS n_words"),
-        F.expr("count_if(known < reach) AS n_backed_off"),
-        F.expr("count_if(reach > 0 AND known = 0) AS n_unseen"),
-        F.expr("count_if(reach > 0 AND known < 2) AS n_without_context"),
-        F.sum(F.col("score") + (F.col("reach") - F.col("known")) * math.log10(backoff)).alias("score"),
+    sums = words.groupBy("bundle", "number", "doc_id").agg(
+        F.expr("sum(if(reach > 0, n, 0)) AS n_words"),
+        F.expr("sum(if(known < reach, n, 0)) AS n_backed_off"),
+        F.expr("sum(if(reach > 0 AND known = 0, n, 0)) AS n_unseen"),
+        F.expr("sum(if(reach > 0 AND known < 2, n, 0)) AS n_without_context"),
+        F.sum(F.col("score") + F.expr("n * (reach - known)") * math.log10(backoff)).alias("score"),
     )
     score = F.col("score") - F.col("n_without_context") * F.log10(F.greatest(corpus_words, F.lit(1)))
     scores = sums.select("doc_id", "n_words", "n_backed_off", "n_unseen", score.alias("log10_score"))

@@ -1,9 +1,11 @@
 import math
+import re
 from collections import Counter
 
 import pytest
 
-from fitwright.llm.frames import texts_of
+from fitwright.llm import language_model
+from fitwright.llm.frames import materialize, texts_of
 from fitwright.llm.jobs import backoff_scores
 from fitwright.llm.language_model import counted_elsewhere, fit_backoff_model, score_corpus, score_documents
 from fitwright.llm.tallies import bundle_documents
@@ -67,6 +69,22 @@ def test_counting_and_joining_share_one_shuffle(spark, capsys):
     assert [plan.count(step) for step in ("ShuffledHashJoin", "- Exchange", "ReusedExchange")] == [1, 1, 1], plan
 
 
+def test_no_step_lists_whole_bundles_or_takes_a_row_per_word(spark, monkeypatch, capsys):
+    stored = []
+
+    def noted(rows, **options):
+        rows.explain()
+        stored.append(materialize(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(language_model, "materialize", noted)
+    rows = [(1, "again and " * 5_000), (2, "and again")]
+    assert_scores(score_corpus(table(spark, rows), 2), plain_scores(rows, rows, 2, leave_one_out=True))
+    listed_by = re.findall(r"keys=\[(.*?)\], functions=.*collect_list", capsys.readouterr().out)
+    assert listed_by and all("shard" in keys for keys in listed_by)
+    assert stored[-1].count() == 5
+
+
 def test_count_tables_hold_a_row_for_each_frequent_ngram(spark, small_bundles):
     counts = sum((ngrams(text, 2) for _, text in ROWS), Counter())
     model = fit_backoff_model(table(spark, ROWS), order=2, min_count=3)
