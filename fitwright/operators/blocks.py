@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -103,6 +104,20 @@ class Blocks:
         finally:
             shared.destroy()
 
+    @contextmanager
+    def table(self, summarise: Callable[[Any, Any], pa.Table], model: Any, schema: str) -> Iterator[DataFrame]:
+        """One pass whose summaries are rows, for Spark to aggregate. They can be read until the context ends."""
+        shared = self._blocks.sparkSession.sparkContext.broadcast(model)
+
+        def summaries(batches):
+            for block in (block for batch in batches for block in batch["block"]):
+                yield from summarise(pickle.loads(block.as_buffer()), shared.value).to_batches()
+
+        try:
+            yield self._blocks.mapInArrow(summaries, schema)
+        finally:
+            shared.destroy()
+
 
 def bundles(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Gather batches into tables of about so many rows, or fewer if the rows are wide."""

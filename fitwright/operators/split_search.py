@@ -3,8 +3,8 @@
 Sorting every feature at every level would shuffle the data again and again. Instead, a pass counts the classes in
 *ranges* of each feature. The upper end of a range is an observed value with an exactly known gain, and because the
 gain is convex in the class counts, nothing inside the range can exceed a bound that follows from the same counts.
-The next pass subdivides just the ranges whose bound reaches the best gain, until none is left. Two or three passes
-settle a level, no row is shuffled, and each pass brings back a bounded number of ranges. The idea of bounding
+The next pass subdivides just the ranges whose bound reaches the best gain, until none is left. A few passes settle a
+level. Only counts are shuffled, and each pass brings back a bounded number of ranges, once. The idea of bounding
 intervals is from Alsabti, Ranka and Singh, "CLOUDS" (1998).
 """
 
@@ -14,6 +14,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Blocks, matrix
 from fitwright.operators.gini import TIE, gain, link, offered_features, walk
@@ -22,6 +23,9 @@ from fitwright.operators.gini import TIE, gain, link, offered_features, walk
 RANGES_PER_PASS = 2**18
 MOST_PARTS = 512
 _FEWEST_PARTS = 16
+# So many ranges cost less than another pass, so a pass that needs fewer cuts finer.
+_CHEAP_RANGES = 2**13
+_TALLY = "part bigint, label int, weight bigint, low double, high double"
 
 
 class NodeSearch:
@@ -39,8 +43,14 @@ class NodeSearch:
         self._assess()
 
     def open_ranges(self) -> tuple:
-        """The feature and both ends of the ranges to subdivide next, the most promising first."""
-        return self._features[self._open], self._lows[self._open], self._highs[self._open]
+        """The feature, ends and useful number of parts of the ranges to subdivide next, the most promising first.
+
+        Most bounds fall below the best gain once a part holds fewer rows than the root of the node's size, by which
+        class counts vary anyway. Finer parts help only a search with slack, which stops at the best of their ends.
+        """
+        rows = self._counts[self._open].sum(axis=1)
+        parts = np.full(len(rows), MOST_PARTS) if self._slack else np.int64(np.ceil(4 * rows / self.total.sum() ** 0.5))
+        return self._features[self._open], self._lows[self._open], self._highs[self._open], parts
 
     def subdivide(self, features: np.ndarray, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> None:
         """Replace the open ranges by their parts."""
@@ -118,8 +128,8 @@ def _histogram(block: tuple, request: tuple) -> pa.Table:
         hit, column = hit[rows], column[rows]
         scale = np.maximum(np.abs(lows), np.abs(highs))[hit]  # keeps differences from overflowing or vanishing
         low, high = lows[hit] / scale, highs[hit] / scale
-        part = np.minimum((column / scale - low) / (high - low) * parts, parts - 1).astype(np.int64)
-        found.append((hit * parts + part, labels[rows], weights[rows], column))
+        part = np.minimum((column / scale - low) / (high - low) * parts[hit], parts[hit] - 1).astype(np.int64)
+        found.append((hit * parts.max() + part, labels[rows], weights[rows], column))
     return _tally_rows(*map(np.concatenate, zip(*found)))
 
 
@@ -194,17 +204,21 @@ class SplitSearch:
     def _narrow(self, searches: Sequence[NodeSearch], links: tuple, positions: dict) -> None:
         """One pass, for as many of the searches as fit into it."""
         wanted = [search.open_ranges() for search in searches]
-        lengths = np.array([len(features) for features, _, _ in wanted])
+        lengths = np.array([len(features) for features, *_ in wanted])
         lengths = lengths[lengths.cumsum() <= RANGES_PER_PASS // _FEWEST_PARTS]
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        features, lows, highs = map(np.concatenate, zip(*wanted[: len(lengths)]))
+        features, lows, highs, useful = map(np.concatenate, zip(*wanted[: len(lengths)]))
         leaves = np.array([positions[search.tree, search.node_id] for search in searches])[owners]
         order = np.lexsort((lows, leaves))
-        parts = min(MOST_PARTS, RANGES_PER_PASS // len(order))
+        fewest, most = max(_FEWEST_PARTS, _CHEAP_RANGES // len(order)), min(MOST_PARTS, RANGES_PER_PASS // len(order))
+        parts = np.clip(useful[order], min(fewest, most), most)
 
         request = (links, leaves[order], features[order], lows[order], highs[order], parts)
-        found, part_lows, part_highs, counts = self._by_part(self._blocks.fold(_histogram, request, _merge_tallies))
-        parents = order[found // parts]
+        merged = F.sum("weight").alias("weight"), F.min("low").alias("low"), F.max("high").alias("high")
+        with self._blocks.table(_histogram, request, _TALLY) as tallies:
+            tally = tallies.groupBy("part", "label").agg(*merged).toArrow()
+        found, part_lows, part_highs, counts = self._by_part(tally)
+        parents = order[found // parts.max()]
         by_owner = np.argsort(parents, kind="stable")
         for search, own in zip(searches, np.split(by_owner, np.bincount(owners[parents]).cumsum()[:-1])):
             search.subdivide(features[parents[own]], part_lows[own], part_highs[own], counts[own])

@@ -55,6 +55,21 @@ def output(tmp_path) -> str:
     return str(tmp_path / "job output")
 
 
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch) -> list[int]:
+    """The size of every Arrow table that the session fetches from its tasks."""
+    frame, sizes = type(spark.range(0)), []
+    fetch = frame.toArrow
+
+    def measured(rows):
+        table = fetch(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", measured)
+    return sizes
+
+
 @pytest.fixture
 def broadcasts_off(spark):
     """Make every join take the path of tables too large to broadcast."""

@@ -109,6 +109,19 @@ def test_coarse_histograms_still_find_the_exact_tree_among_ties_and_extremes(spa
     assert {node.threshold for node in tree.nodes} <= {None, *values.ravel()}
 
 
+def noisy_points(spark, count, partitions):
+    points = spark.range(0, count, 1, partitions).selectExpr("id", "array(hash(id) / 2e9, hash(id, 1) / 2e9) AS f")
+    return points.selectExpr("f", "int(f[0] + hash(id, 2) / 2e9 > 0) AS y")
+
+
+def test_histograms_are_merged_before_they_are_fetched(spark, fetched_bytes):
+    alone = fit_tree(noisy_points(spark, 50_000, 1), "f", "y", 1)
+    from_one_task = sum(fetched_bytes)
+    fetched_bytes.clear()
+    assert fit_tree(noisy_points(spark, 50_000, 8), "f", "y", 1) == alone
+    assert sum(fetched_bytes) < 1.2 * from_one_task
+
+
 def test_no_split_is_made_without_gain(spark):
     rows = local_table(spark, [([a, b], a ^ b) for a in (0, 1) for b in (0, 1)], "f array<double>, y int")
     assert fit_tree(rows, "f", "y", 3).nodes == [(1, 0, 4, None, None, 0)]
