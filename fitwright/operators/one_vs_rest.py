@@ -59,8 +59,8 @@ def _loss_sums(
 ) -> tuple:
     """What one block of texts adds to the objective's derivatives.
 
-    The totals are each class's loss, its slope and curvature along the intercept, and the pair sums if ``head`` is
-    positive. Per term there is its slope, its curvature, and the curvature that it shares with the intercept.
+    The totals are each class's loss, and its slope and curvature along the intercept. Per term there is its slope, its
+    curvature, and the curvature that it shares with the intercept. The pair sums follow if ``head`` is positive.
     """
     totals = np.empty((3, len(weights)))
     sums = np.empty((3, *weights.shape))
@@ -76,7 +76,7 @@ def _loss_sums(
         totals[:, classes] = (losses * copies).sum(axis=1), slopes.sum(axis=1), curvatures[classes].sum(axis=1)
         entries = slopes.take(vectors.rows, axis=1) * vectors.values, shared * vectors.values, shared
         sums[:, classes] = [vectors.column_sums(entry) for entry in entries]
-    return np.append(totals, _pair_sums(vectors, curvatures, head) if head else ()), np.concatenate(sums)
+    return totals.ravel(), np.concatenate(sums), *([_pair_sums(vectors, curvatures, head)] if head else [])
 
 
 def _decorrelation(pair_sums: np.ndarray, head: int, variances: np.ndarray) -> np.ndarray:
@@ -137,17 +137,18 @@ def _inner_products(state: dict, intercept_basis: np.ndarray) -> tuple:
 def _absorb(
     state: dict,
     sums: np.ndarray,
+    pair_sums: np.ndarray | None = None,
+    *,
     better: np.ndarray,
     intercept_curvature: np.ndarray,
     intercept_basis: np.ndarray,
-    pair_sums: np.ndarray,
     head: int,
 ) -> tuple:
     """Take a pass's sums into a range of terms, and return its inner products."""
     slope, curvature, shared = np.split(sums, 3)
     mean = shared / intercept_curvature
     centred = 1 + curvature - mean * shared
-    if head and state["first_term"] == 0:
+    if pair_sums is not None:
         state["decorrelation"] = _decorrelation(pair_sums, head, centred[:, :head])
     _remember(state, better, slope + state["weights"], mean, centred)
     return _inner_products(state, intercept_basis)
@@ -195,7 +196,7 @@ def fit_one_vs_rest(model: TermWeights, class_sizes: np.ndarray, tolerance: floa
         tried = intercept["weights"]
         head = frequent if passes % _CORRELATE_EVERY == 1 else 0
         totals = model.sweep(partial(_loss_sums, intercepts=tried[:, 0], head=head))
-        loss, slope, curvature = totals[: 3 * classes].reshape(3, classes, 1)
+        loss, slope, curvature = totals.reshape(3, classes, 1)
         objective = loss[:, 0] + (squares + tried[:, 0] ** 2) / 2
         better = objective <= lowest * (1 + 1e-13)  # near the optimum, progress drowns in rounding
         lowest = np.where(better, objective, lowest)
@@ -204,7 +205,7 @@ def fit_one_vs_rest(model: TermWeights, class_sizes: np.ndarray, tolerance: floa
         _remember(intercept, better, slope + tried, np.zeros_like(slope), 1 + curvature)
         basis = _basis(intercept)
         absorb = partial(_absorb, better=better, intercept_curvature=1 + curvature, intercept_basis=basis)
-        of_terms = model.update(partial(absorb, pair_sums=totals[3 * classes :], head=head))
+        of_terms = model.update(partial(absorb, head=head))
         with_steps, scaled, with_means, gradient_squares = add_up(of_terms, _inner_products(intercept, basis))
 
         unfinished = (gradient_squares > tolerance**2) & (passes < _MAX_PASSES)

@@ -1,35 +1,43 @@
 """Fitting a matrix of weights, one row per output and one column per term, to sparse TF-IDF vectors.
 
 A fit alternates two moves: ``sweep`` sums a function of the vectors and the current weights over all texts, and
-``update`` changes the weights from the per-term sums. While the matrix is small it is held in memory and broadcast.
-Beyond ``MAX_BROADCAST_CELLS`` it stays on the cluster in shards, and each block of texts is joined with just the
-columns that it uses, so the vocabulary can be of any size.
+``update`` changes the weights from the per-term sums. While the matrix is small and the texts are few, it is held in
+memory and broadcast, and every task sends back its sums in every sweep. Otherwise it stays on the cluster in shards,
+and each partition of texts is sent just the columns that it uses, so vocabulary and corpus can be of any size.
 """
 
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.blocks import Blocks, fold_rows, lists_of, matrix
+from fitwright.operators.blocks import Blocks, add_up, lists_of
 from fitwright.operators.joins import Sized, renamed
 from fitwright.operators.tfidf import weigh_terms
 from fitwright.parallelism import task_count
-from fitwright.workspace import checkpoint, local_table
+from fitwright.workspace import checkpoint, checkpoint_and_measure
 
-# The most weights that are ever broadcast (32 MB), and the most in one shard beyond that.
-MAX_BROADCAST_CELLS = 2**22
+# The most weights (2 MB) and texts of a fit in memory, and the most weights in one shard beyond that.
+MAX_BROADCAST_CELLS = 2**18
+MAX_HELD_TEXTS = 2**15
 SHARD_CELLS = 2**19
+_LEAST_SHARD_CELLS = 2**16
+# A partition of texts is sent about this many weights at most.
+_READER_CELLS = 2**22
+_UPDATES_PER_CHECKPOINT = 16
+_TOTALS = -1, 0
 _TEXTS_PER_TASK = 8_000, 250_000
 _CELLS_AT_ONCE = 2**15
 _WEIGHTS = "term_index bigint, weights array<double>"
-_SUMS = "term_index bigint, slot int, value double"
 
 
 class SparseRows(NamedTuple):
@@ -88,7 +96,8 @@ class TermWeights(Protocol):
         """Sum ``summarise(vectors, weights, *other columns)`` over all blocks of texts.
 
         It returns a flat array of totals, whose sum is the result, and a matrix with one column per term of the
-        block, whose sum is kept for ``update``.
+        block, whose sum is kept for the next ``update``. The sums of any further arrays become further arguments of
+        that update's change to the first range.
         """
 
     def update(self, change: Callable[[dict, np.ndarray], tuple]) -> tuple:
@@ -111,9 +120,9 @@ def _weight_rows(state: dict) -> pa.RecordBatch:
 def _merge_sums(first: tuple, second: tuple) -> tuple:
     terms = np.union1d(first[0], second[0])
     sums = np.zeros((len(terms), len(first[2])))
-    for own_terms, _, own_sums in (first, second):
+    for own_terms, _, own_sums, *_ in (first, second):
         sums[np.searchsorted(terms, own_terms)] += own_sums.T
-    return terms, first[1] + second[1], sums.T
+    return terms, first[1] + second[1], sums.T, *add_up(first[3:], second[3:])
 
 
 class HeldWeights:
@@ -122,7 +131,7 @@ class HeldWeights:
     def __init__(self, weights: np.ndarray, texts: Blocks | tuple):
         self.state = {"first_term": 0, "weights": weights}
         self._texts = texts
-        self._sums = None
+        self._sums, self._further = None, []
 
     def sweep(self, summarise: Callable) -> np.ndarray:
         """See ``TermWeights``."""
@@ -133,103 +142,155 @@ class HeldWeights:
 
         current = self.state["weights"]
         if isinstance(self._texts, Blocks):
-            terms, totals, sums = self._texts.fold(summarise_block, current, _merge_sums, 3 * current.nbytes + 1)
+            summary = self._texts.fold(summarise_block, current, _merge_sums, 3 * current.nbytes + 1)
         else:
-            terms, totals, sums = summarise_block(self._texts, current)
+            summary = summarise_block(self._texts, current)
+        terms, totals, sums, *self._further = summary
         self._sums = np.zeros((len(sums), current.shape[1]))
         self._sums[:, terms] = sums
         return totals
 
     def update(self, change: Callable[[dict, np.ndarray], tuple]) -> tuple:
         """See ``TermWeights``."""
-        return change(self.state, self._sums)
+        return change(self.state, self._sums, *self._further)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """See ``TermWeights``."""
         return spark.createDataFrame(pa.Table.from_batches([_weight_rows(self.state)]), _WEIGHTS)
 
 
+def _receiver(key: tuple[int, int]) -> int:
+    return key[0]
+
+
+def _delivered(rows: RDD, receivers: int) -> RDD:
+    """Shuffle rows keyed by receiver and sender into a partition per receiver, in a fixed order.
+
+    The union of RDDs that are partitioned alike pairs up their partitions, so a cached one meets these rows unmoved.
+    """
+    return rows.repartitionAndSortWithinPartitions(receivers, _receiver)
+
+
+def _shard_slices(terms: np.ndarray, shard_terms: int) -> Iterator[tuple[int, slice]]:
+    """Where each shard's terms lie among ascending ones. The first shard is named even if it has none there."""
+    for shard in np.union1d([0], terms // shard_terms).tolist():
+        yield shard, slice(*np.searchsorted(terms, [shard * shard_terms, (shard + 1) * shard_terms]))
+
+
 class ShardedWeights:
-    """Weights in a checkpointed table with one row per range of terms."""
+    """Weights cached on the cluster, a partition per range of terms, and *readers*: cached partitions of texts.
 
-    def __init__(self, vectors: DataFrame, terms: int, shard_terms: int, start: Callable[[np.ndarray], np.ndarray]):
+    A fit's state is many times the size of its weights. A cogroup of DataFrames would shuffle it, and the texts, in
+    every move; as RDDs they stay in place, and only the weights in use and their sums travel.
+    """
+
+    def __init__(self, vectors: DataFrame, terms: int, outputs: int, start: Callable[[np.ndarray], np.ndarray]):
         def packed(batches):
             for block in map(_pack, batches):
-                used = pa.array([SparseRows(*block[0]).terms], pa.list_(pa.int64()))
-                yield pa.record_batch({"block": [pickle.dumps(block)], "terms": used})
+                yield pa.record_batch({"block": [pickle.dumps(block)], "terms": [len(SparseRows(*block[0]).terms)]})
 
-        def started(key, _):
-            first = key[0].as_py() * shard_terms
+        def wanted(reader, rows):
+            used = (SparseRows(*pickle.loads(block)[0]).terms for _, block in rows)
+            own = reduce(np.union1d, used, np.empty(0, np.int64))
+            return (((shard, reader), own[part]) for shard, part in _shard_slices(own, shard_terms))
+
+        def started(shard, requests):
+            first = shard * shard_terms
             state = {"first_term": first, "weights": start(np.arange(first, min(first + shard_terms, terms)))}
-            return pa.table({"shard": [key[0]], "state": [pickle.dumps(state)]})
+            yield (shard, 0), ({reader: own for (_, reader), own in requests}, state, None)
 
         spark = vectors.sparkSession
-        blocks = vectors.mapInArrow(packed, "block binary, terms array<bigint>")
-        self._blocks = checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
-        shards = spark.range(-(-terms // shard_terms)).groupBy("id")
-        self._shards = checkpoint(shards.applyInArrow(started, "shard bigint, state binary"))
+        shard_terms = max(-(-terms // task_count(spark, terms * outputs, _LEAST_SHARD_CELLS, SHARD_CELLS)), 1)
+        blocks = vectors.mapInArrow(packed, "block binary, terms bigint")
+        blocks, figures = checkpoint_and_measure(blocks, terms=F.sum("terms"))
+        readers = min(figures["rows"], task_count(spark, figures["terms"] * outputs, 1, _READER_CELLS))
+        dealt = blocks.rdd.zipWithIndex().map(lambda row: ((row[1] * readers // figures["rows"], row[1]), row[0].block))
+        self._texts = _delivered(dealt, readers).persist(StorageLevel.MEMORY_AND_DISK)
+        requests = _delivered(self._texts.mapPartitionsWithIndex(wanted), max(-(-terms // shard_terms), 1))
+        self._shards = requests.mapPartitionsWithIndex(started, preservesPartitioning=True)
         self._shard_terms = shard_terms
-        self._sums = local_table(spark, [], _SUMS)
+        self._sums, self._updates = None, 0
 
     def sweep(self, summarise: Callable) -> np.ndarray:
-        """See ``TermWeights``. The totals travel as the sums of term -1."""
-
-        def summarise_block(blocks, columns):
-            vectors, others = pickle.loads(blocks["block"][0].as_py())
-            vectors = SparseRows(*vectors)
-            weights = matrix(columns.sort_by("term_index")["weights"]).T[:, : len(vectors.terms)]
-            totals, sums = summarise(vectors, weights, *others)
-            term = np.append(np.full(len(totals), -1), np.tile(vectors.terms, len(sums)))
-            slot = np.append(np.arange(len(totals)), np.arange(len(sums)).repeat(len(vectors.terms)))
-            value = np.append(totals, sums)
-            needed = (value != 0) | (term >= 0) | (slot == len(totals) - 1)
-            return pa.table({"term_index": term, "slot": slot.astype(np.int32), "value": value}).filter(needed)
-
-        # A block of empty texts asks for term 0 all the same, to learn how many outputs there are.
-        wanted = self._blocks.selectExpr("block_id", "explode(if(size(terms) > 0, terms, array(0L))) AS term_index")
-        columns = wanted.join(self.table(self._blocks.sparkSession), "term_index")
-        paired = self._blocks.groupBy("block_id").cogroup(columns.toDF(*columns.columns).groupBy("block_id"))
-        parts = paired.applyInArrow(summarise_block, _SUMS)
-        summed = checkpoint(parts.groupBy("term_index", "slot").agg(F.sum("value").alias("value")))
-        self._sums = summed.where("term_index >= 0")
-        totals = summed.where("term_index < 0").toArrow()
-        return np.bincount(totals["slot"].to_numpy(), totals["value"].to_numpy())
+        """See ``TermWeights``. The totals travel with the sums, under a key of their own."""
+        shard_terms = self._shard_terms
+
+        def columns(row):
+            (shard, _), (requests, state, _) = row
+            for reader, own in requests.items():
+                yield (reader, shard), (own, state["weights"].take(own - state["first_term"], axis=1))
+
+        def summarise_texts(reader, rows):
+            # The columns of the shards come first, and then the blocks.
+            kinds = groupby((value for _, value in rows), type)
+            terms, weights = map(np.hstack, zip(*next(kinds)[1]))
+            sums = others = None
+            for vectors, kept in map(pickle.loads, next(kinds)[1]):
+                vectors = SparseRows(*vectors)
+                used = np.searchsorted(terms, vectors.terms)
+                totals, own, *further = summarise(vectors, weights.take(used, axis=1), *kept)
+                sums = np.zeros((len(terms), len(own))) if sums is None else sums
+                sums[used] += own.T
+                others = add_up(others, (totals, *further)) if others else (totals, *further)
+            yield _TOTALS, (reader, others[0])
+            for shard, part in _shard_slices(terms, shard_terms):
+                yield (shard, reader), (terms[part], sums[part], () if shard else others[1:])
+
+        sent = _delivered(self._shards.flatMap(columns), self._texts.getNumPartitions())
+        parts = sent.union(self._texts).mapPartitionsWithIndex(summarise_texts)
+        self._sums = _delivered(parts, self._shards.getNumPartitions())
+        return sum(totals for _, totals in sorted(self._sums.lookup(_TOTALS)))
 
     def update(self, change: Callable[[dict, np.ndarray], tuple]) -> tuple:
         """See ``TermWeights``."""
-        shard_terms = self._shard_terms
 
-        def change_shard(shard, entries):
-            state = pickle.loads(shard["state"][0].as_py())
-            slots = entries["slot"].to_numpy()
-            sums = np.zeros((slots.max(initial=-1) + 1, state["weights"].shape[1]))
-            sums[slots, entries["term_index"].to_numpy() % shard_terms] = entries["value"].to_numpy()
-            result = change(state, sums)
-            return pa.table({"shard": shard["shard"], "state": [pickle.dumps(state)], "result": [pickle.dumps(result)]})
-
-        sums = self._sums.withColumn("shard", F.expr(f"term_index div {shard_terms}"))
-        paired = self._shards.groupBy("shard").cogroup(sums.groupBy("shard"))
-        self._shards = checkpoint(paired.applyInArrow(change_shard, "shard bigint, state binary, result binary"))
-        return fold_rows(
-            self._shards.select("result"), lambda batch: tuple(map(sum, zip(*map(pickle.loads, batch[0].to_pylist()))))
-        )
+        def change_shard(rows):
+            rows = iter(rows)
+            shard, (requests, state, _) = next(rows)
+            sums, further = None, ()
+            for terms, own, more in (value for key, value in rows if key != _TOTALS):
+                sums = np.zeros((own.shape[1], state["weights"].shape[1])) if sums is None else sums
+                sums[:, terms - state["first_term"]] += own.T
+                further = add_up(further, more) if further else more
+            yield shard, (requests, state, change(state, sums, *further))
+
+        before = self._shards
+        paired = before if self._sums is None else before.union(self._sums)
+        changed = paired.mapPartitions(change_shard, preservesPartitioning=True)
+        self._shards = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        self._sums, self._updates = None, self._updates + 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._shards.checkpoint()
+        result = self._shards.map(lambda row: row[1][2]).reduce(add_up)
+        before.unpersist()
+        return result
 
     def table(self, spark: SparkSession) -> DataFrame:
         """See ``TermWeights``."""
 
+        def packed(shard):
+            return (pickle.dumps({name: shard[1][name] for name in ("first_term", "weights")}),)
+
         def unpacked(batches):
             return (_weight_rows(pickle.loads(state.as_buffer())) for batch in batches for state in batch["state"])
 
-        return self._shards.select("state").mapInArrow(unpacked, _WEIGHTS)
+        states = spark.createDataFrame(self._shards.values().map(packed), "state binary")
+        return checkpoint(states.mapInArrow(unpacked, _WEIGHTS))
+
+    def close(self) -> None:
+        """Free the cached texts and shards."""
+        self._texts.unpersist()
+        self._shards.unpersist()
 
 
 @contextmanager
 def fitting_weights(
-    vectors: DataFrame, terms: int, outputs: int, start: Callable[[np.ndarray], np.ndarray]
+    vectors: DataFrame, texts: int, terms: int, outputs: int, start: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[TermWeights]:
-    """Begin a fit to the result of ``sparse_vectors``. ``start`` gives the first weights of some term indexes."""
-    if terms * outputs <= MAX_BROADCAST_CELLS:
+    """Begin a fit to the ``sparse_vectors`` of so many texts. ``start`` gives the first weights of some terms."""
+    if terms * outputs <= MAX_BROADCAST_CELLS and texts <= MAX_HELD_TEXTS:
         with Blocks(vectors, _pack, costly=True) as blocks:
             yield HeldWeights(start(np.arange(terms)), blocks)
     else:
-        yield ShardedWeights(vectors, terms, max(SHARD_CELLS // outputs, 1), start)
+        with closing(ShardedWeights(vectors, terms, outputs, start)) as sharded:
+            yield sharded

@@ -207,5 +207,5 @@ def fit_topics(texts: DataFrame, text: str, count: int, seed: int = 42) -> Topic
     vectors = checkpoint(sparse_vectors(worded, figures["worded"], vocabulary, "copies", "draw"))
     seeds, seeded_terms = _seed_centroids(vectors, count, seed)
     start = partial(_over_terms, centroids=seeds, own_terms=seeded_terms)
-    with fitting_weights(vectors.drop("draw"), vocabulary.rows, len(seeds), start) as model:
+    with fitting_weights(vectors.drop("draw"), figures["worded"], vocabulary.rows, len(seeds), start) as model:
         return _converge(model, worded, vocabulary)

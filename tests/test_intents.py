@@ -182,6 +182,17 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_model_and_scores(spa
         assert row.score == pytest.approx(exact.scores(row.pattern)[row.tag], abs=0.03)
 
 
+def test_the_sums_of_many_texts_stay_on_the_cluster(spark, fetched_bytes):
+    # The number's digits are one-character words, so they make the patterns distinct without adding terms.
+    words = "concat('w', id % 2 + id % 3, regexp_replace(string(id), '', ' ')) AS pattern"
+    table = spark.range(33_000).selectExpr("string(id % 2) AS tag", words)
+    classifier = train_classifier(training_examples(table))
+    assert not fetched_bytes
+    weights = {(row.tag, row.term): row.weight for row in classifier.coefficients("bias").collect()}
+    scores = [weights["1", f"w{word}"] + weights["1", "bias"] for word in range(4)]
+    assert scores[0] < -5 and scores[3] > 5 and scores[1:3] == pytest.approx([0, 0], abs=0.05)
+
+
 def test_replies_are_drawn_evenly(spark):
     schema = "catalog_id bigint, tag string, responses array<string>, answers boolean"
     book = response_book(local_table(spark, [(1, "t", ["a", "b", "c"], True), (1, "t", ["shadowed"], False)], schema))
