@@ -66,7 +66,7 @@ def best_thresholds(rows: DataFrame, features: str, label: str, groups: Sequence
 
 
 def near_best_thresholds(rows: DataFrame, features: str, label: str, slack: float) -> DataFrame:
-    """Per feature that varies, a threshold whose gain is provably within ``slack`` of the best, without a shuffle."""
+    """Per feature that varies, a threshold whose gain is provably within ``slack`` of the best, from histograms."""
     training = rows.selectExpr("0 AS tree", f"`{features}` AS features", f"`{label}` AS label", "1 AS weight")
     with split_search(training) as search:
         found = search.best_per_feature(slack) if search else []

@@ -4,6 +4,7 @@ import pytest
 from fitwright.errors import NotEnoughData
 from fitwright.operators import split_search
 from fitwright.operators import tree as tree_operator
+from fitwright.operators.splits import near_best_thresholds
 from fitwright.operators.tree import fit_tree, fit_trees_per_group
 from fitwright.plans import trees
 from fitwright.workspace import local_table
@@ -122,6 +123,14 @@ def test_histograms_are_merged_before_they_are_fetched(spark, fetched_bytes):
     assert sum(fetched_bytes) < 1.2 * from_one_task
 
 
+def test_a_search_with_slack_fetches_no_more_from_more_tasks(spark, fetched_bytes):
+    alone = near_best_thresholds(noisy_points(spark, 50_000, 1), "f", "y", 0.002).collect()
+    from_one_task = sum(fetched_bytes)
+    fetched_bytes.clear()
+    assert near_best_thresholds(noisy_points(spark, 50_000, 8), "f", "y", 0.002).collect() == alone
+    assert sum(fetched_bytes) < 1.2 * from_one_task
+
+
 def test_no_split_is_made_without_gain(spark):
     rows = local_table(spark, [([a, b], a ^ b) for a in (0, 1) for b in (0, 1)], "f array<double>, y int")
     assert fit_tree(rows, "f", "y", 3).nodes == [(1, 0, 4, None, None, 0)]
