@@ -1,7 +1,7 @@
 """Text analysis as column expressions.
 
-Splitting and lower-casing run in the JVM. Only stemming crosses to Python, in Arrow batches, where each distinct
-word of a batch is stemmed once. Nothing here shuffles, so all of it works on streams too.
+Splitting and lower-casing run in the JVM. Only stemming crosses to Python, in Arrow batches. These are worked off
+in slices, and each distinct word of a slice is stemmed once. Nothing here shuffles, so all of it works on streams too.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitwright.functions.porter import stem
+from fitwright.parallelism import sliced_udf
 
 # Sentence punctuation, which says nothing about what a message means.
 IGNORED_TOKENS = ("?", "!", ".", ",")
@@ -29,6 +30,11 @@ _TOKEN = "|".join(
 )
 _NEGATION = rf"n't(?<={_WORD_BEHIND}n't)(?!{_WORD})"
 
+# Common words recur in every slice. Only short ones are remembered, which bounds the cache in bytes.
+_REMEMBERED: dict[str, str] = {}
+_MOST_REMEMBERED = 2**17
+_LONGEST_REMEMBERED = 32
+
 
 def _or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -49,10 +55,18 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_or_empty(text)), F.lit(f"{_WORD}+"), 0)
 
 
+def _remembered_stem(word: str) -> str:
+    if (found := _REMEMBERED.get(word)) is None:
+        found = stem(word)
+        if len(word) <= _LONGEST_REMEMBERED and len(_REMEMBERED) < _MOST_REMEMBERED:
+            _REMEMBERED[word] = found
+    return found
+
+
 def _stems_of(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """For all words of a batch, their positions in an array of distinct stems, and that array."""
     encoded = lists.flatten().dictionary_encode()
-    stemmed = pa.array([stem(word) for word in encoded.dictionary.to_pylist()], pa.string()).dictionary_encode()
+    stemmed = pa.array(map(_remembered_stem, encoded.dictionary.to_pylist()), pa.string()).dictionary_encode()
     return stemmed.indices.to_numpy()[encoded.indices.to_numpy()], stemmed.dictionary
 
 
@@ -76,7 +90,7 @@ def _count_terms(lists: pa.Array) -> pa.Array:
 
 def stems(word_array: Column | str) -> Column:
     """The Porter stem of every lower-case word in an array."""
-    return F.arrow_udf(_stem_lists, "array<string>")(word_array)
+    return sliced_udf(_stem_lists, "array<string>")(word_array)
 
 
 def term_counts(text: Column | str) -> Column:
@@ -85,6 +99,6 @@ def term_counts(text: Column | str) -> Column:
     Terms are the stems of the lower-cased words, leaving out a word-final n't and stems of one character.
     """
     affirmed = F.regexp_replace(F.lower(_or_empty(text)), _NEGATION, "")
-    count = F.arrow_udf(_count_terms, "array<struct<term: string, occurrences: bigint>>")
+    count = sliced_udf(_count_terms, "array<struct<term: string, occurrences: bigint>>")
     # Unmarked, the call would be copied into the filter that Spark puts before an explode, and run twice.
     return count.asNondeterministic()(F.regexp_extract_all(affirmed, F.lit(f"{_WORD}+"), 0))

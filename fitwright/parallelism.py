@@ -1,9 +1,14 @@
 """Sizing tasks and Arrow batches where Spark's defaults, which go by bytes, misjudge the work."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+_SLICE_BYTES = 2**22
 
 
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
@@ -19,6 +24,25 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def small_slices(rows: pa.Array | pa.RecordBatch) -> Iterator:
+    """Halve a batch until each slice is a few megabytes or a single row."""
+    if rows.nbytes <= _SLICE_BYTES or len(rows) < 2:
+        yield rows
+    else:
+        yield from small_slices(rows[: len(rows) // 2])
+        yield from small_slices(rows[len(rows) // 2 :])
+
+
+def sliced_udf(function: Callable[[pa.Array], pa.Array], kind: DataType | str) -> Callable[..., Column]:
+    """An Arrow UDF for work that takes many times the memory of its input, which it gets in ``small_slices``."""
+
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, small_slices(batch))
+
+    return F.arrow_udf(in_slices, kind)
+
+
 @contextmanager
 def narrow_arrow_rows(spark: SparkSession) -> Iterator[None]:
     """Wrap actions that hand Python only rows of a small, fixed size.
