@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from fitwright.parallelism import sliced_udf
 from fitwright.sources.folders import list_files, read_listed_files
 
 CATALOG_SCHEMA = (
@@ -89,7 +90,7 @@ def parse_catalogs(catalogs: DataFrame) -> DataFrame:
         return pa.array(map(_parse, bodies.to_pylist()), arrow_kind)
 
     # Marked as nondeterministic so that Spark parses once instead of once per use of the result.
-    parsed = catalogs.withColumn("parsed", F.arrow_udf(parse, kind).asNondeterministic()("body"))
+    parsed = catalogs.withColumn("parsed", sliced_udf(parse, kind).asNondeterministic()("body"))
     return parsed.select(*catalogs.columns, "parsed.*")
 
 

@@ -1,6 +1,8 @@
 import pyarrow as pa
 
+from fitwright import parallelism
 from fitwright.functions import text
+from fitwright.sources import catalogs
 
 
 def refusing_large_batches(work):
@@ -17,3 +19,13 @@ def test_terms_are_counted_a_few_megabytes_at_a_time(spark, monkeypatch):
     texts = spark.range(0, 60, 1, 1).selectExpr("id", "repeat('generalizations ', 10000 + int(id)) AS text")
     counted = texts.select("id", text.term_counts("text")).collect()
     assert counted == [(number, [("gener", 10_000 + number)]) for number in range(60)]
+
+
+def test_catalogues_are_parsed_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def checked_udf(work, kind):
+        return parallelism.sliced_udf(refusing_large_batches(work), kind)
+
+    monkeypatch.setattr(catalogs, "sliced_udf", checked_udf)
+    body = """concat(if(id % 3 = 0, '{"intents": []}', '[]'), repeat(' ', 200000)) AS body"""
+    parsed = catalogs.parse_catalogs(spark.range(0, 50, 1, 1).selectExpr("id", body))
+    assert parsed.select("id", "status").collect() == [(at, "bad_shape" if at % 3 else "ok") for at in range(50)]
