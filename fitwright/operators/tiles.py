@@ -1,7 +1,7 @@
 """Bringing the cells of a raster together, tile by tile.
 
 Shuffling or joining one row per cell costs far more than any arithmetic on the cell. So cells are packed where they
-are read into *fragments*, rows that hold up to a thousand cells of one tile, and Spark shuffles those by scene and
+are read into *fragments*, rows that hold up to 128 cells of one tile, and Spark shuffles those by scene and
 tile. That single shuffle removes repeated cells, aligns all layers, and gives the radar filter its neighbourhood. A
 tile has a fixed size, so a large scene is just many tiles.
 """
@@ -25,7 +25,8 @@ FRAGMENTS = f"{_TILE_KEY}, slots array<int>, values array<double>"
 
 _RADAR = CHANNELS.index("radar")
 _CELLS_PER_BUNDLE = 2**17
-_CELLS_PER_FRAGMENT = 1024
+# Arrow batches may be limited only by their 10,000 rows, and this keeps one of fragments at about 15 MB.
+_CELLS_PER_FRAGMENT = 128
 _TILES_PER_BATCH = 16
 
 

@@ -1,7 +1,9 @@
+import numpy as np
 import pyarrow as pa
 
 from fitwright import parallelism
 from fitwright.functions import text
+from fitwright.operators.tiles import Tiling
 from fitwright.sources import catalogs
 
 
@@ -29,3 +31,11 @@ def test_catalogues_are_parsed_a_few_megabytes_at_a_time(spark, monkeypatch):
     body = """concat(if(id % 3 = 0, '{"intents": []}', '[]'), repeat(' ', 200000)) AS body"""
     parsed = catalogs.parse_catalogs(spark.range(0, 50, 1, 1).selectExpr("id", body))
     assert parsed.select("id", "status").collect() == [(at, "bad_shape" if at % 3 else "ok") for at in range(50)]
+
+
+def test_a_full_arrow_batch_of_fragments_is_small():
+    y, x = np.indices((128, 128), np.int32).reshape(2, -1)
+    cells = {"scene_id": np.ones(len(y), np.int64), "y": y, "x": x, "channel": np.ones(len(y), np.int8), "value": x / 2}
+    [fragments] = Tiling().pack([pa.record_batch(cells)])
+    assert fragments["values"].flatten().to_pylist() == list(x / 2)
+    assert 10_000 * fragments.nbytes / fragments.num_rows < 2**24
