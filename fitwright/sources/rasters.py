@@ -19,6 +19,7 @@ from fitwright.operators.joins import balanced_join, renamed, sized
 from fitwright.operators.pixels import FEATURE_CHANNELS, TILING
 from fitwright.operators.ranking import with_position
 from fitwright.operators.tiles import CHANNELS, FRAGMENTS, Tiling, by_tile, tile_schema
+from fitwright.parallelism import small_slices
 from fitwright.sources.folders import list_files
 from fitwright.sources.geotiff import Window, as_values
 from fitwright.sources.raster_pieces import HEADER, Reading, declared_header, task_reader
@@ -31,6 +32,7 @@ LAYER_CHANNELS = {"radar": ["radar"], "optical": ["band1", "band2", "band3", "ba
 CELLS = "file_id bigint, band int, y int, x int, scene_id bigint, layer string, value double"
 _FILE_NAME = r"^scene_(-?\d+)_(radar|optical|mask)(?:_v(\d+))?\.tiff?$"
 _CELLS_PER_BATCH = 2**16
+_HEADERS_PER_BATCH = 1_000
 
 
 def raster_manifest(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
@@ -93,7 +95,8 @@ def _readings(
     batches: Iterable[pa.RecordBatch], source: str, selection: Selection = EVERYTHING
 ) -> Iterator[tuple[dict, Reading]]:
     read = task_reader(selection)
-    return ((file, read(file.pop(source))) for batch in batches for file in batch.to_pylist())
+    files = (file for batch in batches for some in small_slices(batch) for file in some.to_pylist())
+    return ((file, read(file.pop(source))) for file in files)
 
 
 def _flat_cells(windows: Iterable[Window], nodata: str | None) -> Iterator[tuple[np.ndarray, ...]]:
@@ -191,7 +194,11 @@ def read_tiles(
 
     def pack(batches):
         headers = []
-        yield from (_widened(fragments, packed) for fragments in tiling.pack(cells(batches, headers)))
+        for fragments in tiling.pack(cells(batches, headers)):
+            yield _widened(fragments, packed)
+            if len(headers) >= _HEADERS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(headers, packed)
+                headers.clear()
         yield pa.RecordBatch.from_pylist(headers, packed)
 
     def fragments_among(batches, headers: list):

@@ -1,10 +1,12 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
 from fitwright import parallelism
 from fitwright.functions import text
 from fitwright.operators.tiles import Tiling
-from fitwright.sources import catalogs
+from fitwright.sources import catalogs, rasters
 
 
 def refusing_large_batches(work):
@@ -39,3 +41,14 @@ def test_a_full_arrow_batch_of_fragments_is_small():
     [fragments] = Tiling().pack([pa.record_batch(cells)])
     assert fragments["values"].flatten().to_pylist() == list(x / 2)
     assert 10_000 * fragments.nbytes / fragments.num_rows < 2**24
+
+
+def test_a_batch_of_files_is_not_copied_whole():
+    # Made up for the test: these zeros are no TIFF files.
+    files = pa.record_batch({"file_id": range(32), "content": [bytes(2**20)] * 32})
+    tracemalloc.start()
+    try:
+        assert [file["file_id"] for file, _ in rasters._readings([files], "content")] == list(range(32))
+        assert tracemalloc.get_traced_memory()[1] < files.nbytes / 2
+    finally:
+        tracemalloc.stop()
