@@ -63,6 +63,35 @@ def top_items(matrix: RatingMatrix, neighbours: DataFrame, keys: Sequence[str] =
         tally = _unrated(matrix, _tally_contenders(matrix, checkpoint(neighbours), keys))
     else:
         tally = _tally(unseen_liked(matrix, neighbours), keys)
+    return _winners(tally, keys)
+
+
+def top_items_per_count(matrix: RatingMatrix, neighbours: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """``top_items`` by the first ``k`` neighbours, for each ``k`` in ``counts``.
+
+    Ballots cross one shuffle, whatever the counts. A user's own ratings travel with them at rank 0, and void those
+    for the same item. That puts each user in one task, so those who are prolific or have such a neighbour vote apart.
+    """
+
+    def per_count(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("k", F.explode(F.lit(list(counts)))).where("neighbour_rank <= k")
+
+    keys, own, apart = ["k", "user_id"], matrix.ratings.table, None
+    if (prolific := matrix.prolific_users).rows:
+        neighbours = checkpoint(neighbours)
+        admirers = balanced_join(neighbours, renamed(prolific, neighbour_id="user_id"), ["neighbour_id"], "left_semi")
+        heavy = sized(admirers.select("user_id").union(prolific.table).distinct())
+        apart = top_items(matrix, per_count(balanced_join(neighbours, heavy, ["user_id"], "left_semi")), keys)
+        neighbours = balanced_join(neighbours, heavy, ["user_id"], "left_anti")
+        own = balanced_join(own, prolific, ["user_id"], "left_anti")
+    ballots = _ballots(matrix, neighbours).select("user_id", "item_id", "neighbour_rank")
+    both = ballots.union(own.selectExpr("user_id", "item_id", "0"))
+    tally = _tally(per_count(both.repartition(shuffle_width(both.sparkSession), "user_id")), keys)
+    winners = _winners(tally.where("first_rank > 0"), keys)
+    return winners if apart is None else winners.unionByName(apart)
+
+
+def _winners(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     winner = F.expr("min(struct(-votes AS deficit, first_rank, item_id)) AS winner")
     return tally.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.item_id", "-winner.deficit AS votes")
 

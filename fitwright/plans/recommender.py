@@ -16,7 +16,7 @@ from fitwright.operators.ratings import (
     unpivot_lists,
 )
 from fitwright.operators.shelves import shelf_neighbours
-from fitwright.operators.votes import LIKED_ABOVE, ranked_items, top_items, unseen_liked
+from fitwright.operators.votes import LIKED_ABOVE, ranked_items, top_items, top_items_per_count, unseen_liked
 from fitwright.plans.periods import DEFAULT_CUTOFF, is_before
 from fitwright.sources.keyed_table import KeyedTable
 from fitwright.sources.releases import publish_table
@@ -193,8 +193,7 @@ def recommend_holdout_eval(
     log = read_table(spark, tables, "movie_ratings")
     matrix = RatingMatrix(current_ratings(log.where(is_before("rated_at", cutoff))))
     counts = sorted(set(counts))
-    nearest = nearest_neighbours(matrix, counts[-1]).withColumn("k", F.explode(F.lit(counts)))
-    winners = top_items(matrix, nearest.where("neighbour_rank <= k"), ["k", "user_id"])
+    winners = top_items_per_count(matrix, nearest_neighbours(matrix, counts[-1]), counts)
     verdicts = current_ratings(log).selectExpr("user_id", "movie_id AS item_id", "rating")
     outcomes = winners.join(verdicts, ["user_id", "item_id"], "left").select("k", "item_id", "rating")
     every_count = local_table(spark, [(k, None, None) for k in counts], "k int, item_id bigint, rating int")
