@@ -152,7 +152,8 @@ class HeldWeights:
 
     def update(self, change: Callable[[dict, np.ndarray], tuple]) -> tuple:
         """See ``TermWeights``."""
-        return change(self.state, self._sums, *self._further)
+        further, self._further = self._further, []
+        return change(self.state, self._sums, *further)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """See ``TermWeights``."""
