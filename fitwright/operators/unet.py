@@ -49,23 +49,34 @@ def _doubled(image: np.ndarray) -> np.ndarray:
     return image.repeat(2, axis=0).repeat(2, axis=1)
 
 
-def _convolve(layer: np.ndarray, image: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Callable]:
-    """A rectified convolution, and the function from the slope of its result to those of its image and weights."""
+def _convolve(
+    layer: np.ndarray, image: np.ndarray, present: np.ndarray, is_input: bool = False
+) -> tuple[np.ndarray, Callable]:
+    """A rectified convolution, and the function from the slope of its result to those of its image and weights.
+
+    Nothing needs the slope of the network's input, so that is None.
+    """
     windows = _windows(image)
-    result = np.maximum(windows @ layer[:-1] + layer[-1], 0).reshape(*image.shape[:2], -1) * present
+    result = (windows @ layer[:-1]).reshape(*image.shape[:2], -1)
+    result += np.tile(layer[-1], (image.shape[1], 1))  # by whole lines, as NumPy is slow over a short last axis
+    np.maximum(result, 0, out=result)
+    result *= present
 
     def backward(slope):
         slope = slope * (result > 0)
         flat = slope.reshape(len(windows), -1)
+        of_weights = [(windows.T @ flat).ravel(), flat.sum(axis=0)]
+        if is_input:
+            return None, of_weights
         mirrored = layer[:-1].reshape(9, image.shape[2], -1)[::-1].transpose(0, 2, 1).reshape(-1, image.shape[2])
-        return (_windows(slope) @ mirrored).reshape(image.shape), [(windows.T @ flat).ravel(), flat.sum(axis=0)]
+        return (_windows(slope) @ mirrored).reshape(image.shape), of_weights
 
     return result, backward
 
 
 def _encode_and_decode(layers: list[np.ndarray], image: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Callable]:
     """The outer two layers at this resolution, joined by a skip connection, around the others at half of it."""
-    encoded, through_encoder = _convolve(layers[0], image, present)
+    encoded, through_encoder = _convolve(layers[0], image, present, is_input=len(layers) == 2 * len(WIDTHS) - 1)
     if len(layers) == 1:
         return encoded, through_encoder
     counts = _halved(present)
