@@ -5,14 +5,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fitwright.operators.blocks import matrix
+from fitwright.operators.joins import balanced_join
 from fitwright.operators.term_weights import SparseRows
-from fitwright.operators.tfidf import weigh_terms
-from fitwright.workspace import checkpoint
+from fitwright.parallelism import task_count
+from fitwright.workspace import checkpoint_and_measure
 
-# A model of more bytes than this is joined with the texts instead of being broadcast.
-MAX_BROADCAST_BYTES = 2**26
+# A model of more bytes than this stays on the cluster instead of being broadcast.
+MAX_BROADCAST_BYTES = 2**22
+# A block then has about this many texts and terms in them at most, and is sent at most about this many weights.
+BLOCK_ENTRIES = 2**18
+_BLOCK_CELLS = 2**23
+_LEAST_BLOCK_ENTRIES = 2**15
+_BEST = "output int, score double"
 
 
 def tfidf_block(counts: pa.Array | pa.ChunkedArray, terms: pa.Array, idf: np.ndarray) -> SparseRows:
@@ -33,6 +40,18 @@ def best_in_block(vectors: SparseRows, weights: np.ndarray, offsets: np.ndarray)
     return scores.argmax(axis=0), scores.max(axis=0)
 
 
+def _unpacked(model: pa.Table, outputs: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms, their idf and a row of weights per output."""
+    weights = np.ascontiguousarray(matrix(model["weights"]).T) if model.num_rows else np.empty((outputs, 0))
+    return model["term"].combine_chunks(), model["idf"].to_numpy(), weights
+
+
+def _best(counts: pa.Array | pa.ChunkedArray, model: tuple, offsets: list[float]) -> pa.Array:
+    terms, idf, weights = model
+    outputs, scores = best_in_block(tfidf_block(counts, terms, idf), weights, np.array(offsets))
+    return pa.StructArray.from_arrays([outputs.astype(np.int32), scores], ["output", "score"])
+
+
 def with_best_output(texts: DataFrame, model: DataFrame, offsets: list[float]) -> DataFrame:
     """Add ``best``, a struct of each text's highest-scoring ``output`` (from 0, the first on ties) and its ``score``.
 
@@ -42,26 +61,31 @@ def with_best_output(texts: DataFrame, model: DataFrame, offsets: list[float]) -
     model = model.select("term", "idf", "weights")
     [size] = model.selectExpr(f"sum(octet_length(term) + {8 * len(offsets) + 16}L)").first()
     if (size or 0) > MAX_BROADCAST_BYTES:
-        return _by_joins(texts, model, offsets)
-    table = model.toArrow()
-    weights = np.ascontiguousarray(matrix(table["weights"]).T) if size else np.empty((len(offsets), 0))
-    parts = table["term"].combine_chunks(), table["idf"].to_numpy(), weights
-    shared = texts.sparkSession.sparkContext.broadcast(parts)
+        return _by_blocks(texts, model, offsets)
+    shared = texts.sparkSession.sparkContext.broadcast(_unpacked(model.toArrow(), len(offsets)))
 
     def score(counts: pa.Array) -> pa.Array:
-        terms, idf, rows = shared.value
-        outputs, scores = best_in_block(tfidf_block(counts, terms, idf), rows, np.array(offsets))
-        return pa.StructArray.from_arrays([outputs.astype(np.int32), scores], ["output", "score"])
-
-    return texts.withColumn("best", F.arrow_udf(score, "output int, score double").asNondeterministic()("terms"))
-
-
-def _by_joins(texts: DataFrame, model: DataFrame, offsets: list[float]) -> DataFrame:
-    numbered = checkpoint(texts.withColumn("_text", F.monotonically_increasing_id()))
-    weighted = weigh_terms(numbered, ["_text"], model)
-    products = weighted.selectExpr("_text", "transform(weights, w -> w * weight) AS part")
-    parts = products.groupBy("_text").agg(F.collect_list("part").alias("_parts"))
-    scores = F.aggregate("_parts", F.lit(offsets), lambda total, part: F.zip_with(total, part, lambda a, b: a + b))
-    scored = numbered.join(parts, "_text", "left").withColumn("_scores", F.coalesce(scores, F.lit(offsets)))
-    best = "struct(int(array_position(_scores, array_max(_scores)) - 1) AS output, array_max(_scores) AS score) AS best"
-    return scored.select(*texts.columns, F.expr(best))
+        return _best(counts, shared.value, offsets)
+
+    return texts.withColumn("best", F.arrow_udf(score, _BEST).asNondeterministic()("terms"))
+
+
+def _by_blocks(texts: DataFrame, model: DataFrame, offsets: list[float]) -> DataFrame:
+    """Deal the texts into blocks, and send each the weights of its own terms: once, however often it uses them."""
+
+    def score(block: pa.Table, used: pa.Table) -> pa.Table:
+        best = _best(block["terms"], _unpacked(used, len(offsets)), offsets)
+        return block.drop_columns("_block").append_column("best", best)
+
+    numbered, figures = checkpoint_and_measure(
+        texts.withColumn("_text", F.monotonically_increasing_id()), uses=F.sum(F.array_size("terms"))
+    )
+    most = max(min(BLOCK_ENTRIES, _BLOCK_CELLS // len(offsets)), 1)
+    blocks = task_count(texts.sparkSession, figures["rows"] + (figures["uses"] or 0), _LEAST_BLOCK_ENTRIES, most)
+    dealt = numbered.withColumn("_block", F.pmod(F.xxhash64("_text"), F.lit(blocks))).drop("_text")
+    wanted = dealt.select("_block", F.explode("terms.term").alias("term")).distinct()
+    sent = balanced_join(model, wanted, ["term"])
+    # Renaming gives the sides distinct columns, although both stem from the texts.
+    left, right = (side.toDF(*side.columns).groupBy("_block") for side in (dealt, sent))
+    schema = StructType([*texts.schema, StructField("best", StructType.fromDDL(_BEST))])
+    return left.cogroup(right).applyInArrow(score, schema)
