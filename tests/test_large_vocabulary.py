@@ -4,6 +4,7 @@ from fitwright.functions.text import term_counts
 from fitwright.operators import text_scoring
 from fitwright.plans import intents
 from fitwright.workspace import local_table
+from tests.support.compare import keyed
 from tests.support.tables import CUTOFF, EARLY, Tables, catalog
 
 # The classifier of the catalogues below takes more than four times this many bytes.
@@ -51,3 +52,12 @@ def test_retraining_fetches_neither_model(spark, wordy, fetched_bytes):
         (4, "even", "even", False),
     ]
     assert max(fetched_bytes) < SMALL
+
+
+def test_training_reports_its_fit_without_fetching_the_model(spark, wordy, fetched_bytes, tmp_path):
+    for row in wordy.rows("intent_catalogs"):
+        (tmp_path / row["file_name"]).write_text(row["body"])
+    found = keyed(intents.intent_train(spark, str(tmp_path)), "tag")
+    counts = {tag: (row["examples"], row["terms"], row["correct"]) for tag, row in found.items()}
+    assert counts == {"even": (2256, 2251, 2255), "odd": (2256, 2251, 2255)}
+    assert max(fetched_bytes) < SMALL
