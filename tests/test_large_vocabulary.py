@@ -26,6 +26,13 @@ def wordy(tmp_path_factory) -> Tables:
     return tables.add("chat_messages", [(n, n, 0, 1, EARLY, word(n)) for n in range(5)])
 
 
+@pytest.fixture(scope="module")
+def saved(spark, wordy, tmp_path_factory) -> str:
+    location = str(tmp_path_factory.mktemp("model"))
+    intents.intent_fit(spark, wordy, location)
+    return location
+
+
 def test_blocks_of_texts_score_exactly_as_under_a_broadcast(spark, monkeypatch, broadcasts_off):
     terms = [(f"w{n}", 1 + n / 7, [n / 3, 1 - n / 5, n % 3 / 2]) for n in range(9)]
     model = local_table(spark, terms, "term string, idf double, weights array<double>")
@@ -61,3 +68,11 @@ def test_training_reports_its_fit_without_fetching_the_model(spark, wordy, fetch
     counts = {tag: (row["examples"], row["terms"], row["correct"]) for tag, row in found.items()}
     assert counts == {"even": (2256, 2251, 2255), "odd": (2256, 2251, 2255)}
     assert max(fetched_bytes) < SMALL
+
+
+def test_predicting_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes):
+    found = sorted(intents.intent_predict(spark, wordy, saved).collect())
+    assert [row.tag for row in found] == ["odd", "even", "even", "odd", "even"]
+    # A word with one example has the weight w at which w = 1 / (1 + exp(w)).
+    assert found[4].score == pytest.approx(0.401, abs=0.03)
+    assert not fetched_bytes
