@@ -76,3 +76,8 @@ def test_predicting_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes)
     # A word with one example has the weight w at which w = 1 / (1 + exp(w)).
     assert found[4].score == pytest.approx(0.401, abs=0.03)
     assert not fetched_bytes
+
+
+def test_counting_messages_by_class_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes):
+    assert sorted(intents.label_decode(spark, wordy, saved).collect()) == [(0, "even", 3), (1, "odd", 2)]
+    assert not fetched_bytes
