@@ -20,7 +20,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.blocks import Blocks, add_up, lists_of
+from fitwright.operators.blocks import FAN_IN, Blocks, add_up, lists_of
 from fitwright.operators.joins import Sized, renamed
 from fitwright.operators.tfidf import weigh_terms
 from fitwright.parallelism import task_count
@@ -172,6 +172,18 @@ def _delivered(rows: RDD, receivers: int) -> RDD:
     return rows.repartitionAndSortWithinPartitions(receivers, _receiver)
 
 
+def _total(parts: RDD) -> tuple:
+    """Add up a tuple per partition in a fixed order, on the cluster until only a few are left to fetch."""
+
+    def addressed(sender, own):
+        return (((sender // FAN_IN, sender), part) for part in own)
+
+    while (senders := parts.getNumPartitions()) > FAN_IN:
+        gathered = _delivered(parts.mapPartitionsWithIndex(addressed), -(-senders // FAN_IN))
+        parts = gathered.values().mapPartitions(lambda own: [reduce(add_up, own)])
+    return parts.reduce(add_up)
+
+
 def _shard_slices(terms: np.ndarray, shard_terms: int) -> Iterator[tuple[int, slice]]:
     """Where each shard's terms lie among ascending ones. The first shard is named even if it has none there."""
     for shard in np.union1d([0], terms // shard_terms).tolist():
@@ -262,7 +274,7 @@ class ShardedWeights:
         self._sums, self._updates = None, self._updates + 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._shards.checkpoint()
-        result = self._shards.map(lambda row: row[1][2]).reduce(add_up)
+        result = _total(self._shards.map(lambda row: row[1][2]))
         before.unpersist()
         return result
 

@@ -1,7 +1,8 @@
 import pytest
+from pyspark import RDD
 
 from fitwright.functions.text import term_counts
-from fitwright.operators import text_scoring
+from fitwright.operators import term_weights, text_scoring
 from fitwright.plans import intents
 from fitwright.workspace import local_table
 from tests.support.compare import keyed
@@ -81,3 +82,21 @@ def test_predicting_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes)
 def test_counting_messages_by_class_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes):
     assert sorted(intents.label_decode(spark, wordy, saved).collect()) == [(0, "even", 3), (1, "odd", 2)]
     assert not fetched_bytes
+
+
+def test_the_results_of_many_shards_are_added_up_on_the_cluster(spark, monkeypatch):
+    collect, fetched = RDD.collect, []
+
+    def counted(rows):
+        found = collect(rows)
+        fetched.append(len(found))
+        return found
+
+    monkeypatch.setattr(term_weights, "SHARD_CELLS", 1)
+    monkeypatch.setattr(term_weights, "MAX_BROADCAST_CELLS", 0)
+    vectors = spark.range(0, 40, 1, 1).selectExpr("array(struct(id AS term_index, 1D AS weight)) AS vector")
+    with term_weights.fitting_weights(vectors, 40, 40, 1, lambda terms: terms[None] / 2) as model:
+        monkeypatch.setattr(RDD, "collect", counted)
+        total = model.update(lambda state, _: (state["weights"].sum(), [state["first_term"]]))
+    assert total == (390, list(range(40)))
+    assert fetched == [2]
