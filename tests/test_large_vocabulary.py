@@ -100,3 +100,9 @@ def test_the_results_of_many_shards_are_added_up_on_the_cluster(spark, monkeypat
         total = model.update(lambda state, _: (state["weights"].sum(), [state["first_term"]]))
     assert total == (390, list(range(40)))
     assert fetched == [2]
+
+
+def test_answering_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes):
+    replies = sorted(intents.intent_respond(spark, wordy, model=saved).collect())
+    assert [row.reply for row in replies] == ["odd!", "even!", "even!", "odd!", "even!"]
+    assert not fetched_bytes
