@@ -1,6 +1,8 @@
 """The intent classifier: TF-IDF features and one-versus-rest logistic regression, for all bots or one per bot."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ from fitwright.operators.joins import cogroup_in_tiles
 from fitwright.operators.one_vs_rest import fit_one_vs_rest, terms_to_decorrelate
 from fitwright.operators.ranking import sized_with_position
 from fitwright.operators.term_weights import HeldWeights, fitting_weights, sparse_vectors
-from fitwright.operators.text_scoring import best_in_block, tfidf_block, with_best_output
+from fitwright.operators.text_scoring import best_in_block, text_scorer, tfidf_block
 from fitwright.operators.tfidf import document_frequencies
 from fitwright.parallelism import shuffle_width
 from fitwright.sources.releases import Release
@@ -68,9 +70,13 @@ class IntentClassifier:
         """The tags that can be predicted."""
         return [tag for tag in self.tags if tag.examples]
 
+    @cached_property
+    def _score(self) -> Callable[[DataFrame], DataFrame]:
+        return text_scorer(self.terms, [known.intercept for known in self.trained_tags])
+
     def predict(self, texts: DataFrame, tag: str = "tag", score: str | None = None) -> DataFrame:
         """Add the highest-scoring tag, and on request its score, to texts with ``terms``. There is no cut-off."""
-        scored = with_best_output(texts, self.terms, [known.intercept for known in self.trained_tags])
+        scored = self._score(texts)
         added = {tag: F.lit([known.tag for known in self.trained_tags])[F.col("best.output")]}
         return scored.withColumns(added | ({score: F.col("best.score")} if score else {})).drop("best")
 

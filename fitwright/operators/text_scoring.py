@@ -1,5 +1,7 @@
 """Applying a linear model over TF-IDF features to texts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,16 +60,21 @@ def with_best_output(texts: DataFrame, model: DataFrame, offsets: list[float]) -
     ``model`` has a row of ``term``, ``idf`` and ``weights`` per term, and ``offsets`` is added to the scores. A model
     that measures small enough is broadcast, so that nothing is shuffled.
     """
+    return text_scorer(model, offsets)(texts)
+
+
+def text_scorer(model: DataFrame, offsets: list[float]) -> Callable[[DataFrame], DataFrame]:
+    """``with_best_output`` for many tables of texts, such as micro-batches. The model is broadcast at most once."""
     model = model.select("term", "idf", "weights")
     [size] = model.selectExpr(f"sum(octet_length(term) + {8 * len(offsets) + 16}L)").first()
     if (size or 0) > MAX_BROADCAST_BYTES:
-        return _by_blocks(texts, model, offsets)
-    shared = texts.sparkSession.sparkContext.broadcast(_unpacked(model.toArrow(), len(offsets)))
+        return lambda texts: _by_blocks(texts, model, offsets)
+    shared = model.sparkSession.sparkContext.broadcast(_unpacked(model.toArrow(), len(offsets)))
 
     def score(counts: pa.Array) -> pa.Array:
         return _best(counts, shared.value, offsets)
 
-    return texts.withColumn("best", F.arrow_udf(score, _BEST).asNondeterministic()("terms"))
+    return lambda texts: texts.withColumn("best", F.arrow_udf(score, _BEST).asNondeterministic()("terms"))
 
 
 def _by_blocks(texts: DataFrame, model: DataFrame, offsets: list[float]) -> DataFrame:

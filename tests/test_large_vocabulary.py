@@ -4,6 +4,7 @@ from pyspark import RDD
 from fitwright.functions.text import term_counts
 from fitwright.operators import term_weights, text_scoring
 from fitwright.plans import intents
+from fitwright.streaming import chat
 from fitwright.workspace import local_table
 from tests.support.compare import keyed
 from tests.support.tables import CUTOFF, EARLY, Tables, catalog
@@ -106,3 +107,16 @@ def test_answering_does_not_fetch_the_model(spark, wordy, saved, fetched_bytes):
     replies = sorted(intents.intent_respond(spark, wordy, model=saved).collect())
     assert [row.reply for row in replies] == ["odd!", "even!", "even!", "odd!", "even!"]
     assert not fetched_bytes
+
+
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_a_stream_never_fetches_its_model_twice(spark, wordy, saved, own_tables, fetched_bytes, monkeypatch, broadcast):
+    if broadcast:
+        monkeypatch.setattr(text_scoring, "MAX_BROADCAST_BYTES", 8 * SMALL)
+    monkeypatch.setattr("fitwright.sources.tables._MAX_BATCH_BYTES", 1)
+    own_tables.add("intent_catalogs", wordy.rows("intent_catalogs"))
+    messages = wordy.rows("chat_messages")
+    own_tables.add("chat_messages", messages[:3]).add("chat_messages", messages[2:])
+    replies = sorted(chat.intent_respond_stream(spark, own_tables, model=saved).collect())
+    assert [row.reply for row in replies] == ["odd!", "even!", "even!", "odd!", "even!"]
+    assert len(fetched_bytes) == int(broadcast)
