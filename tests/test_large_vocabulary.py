@@ -120,3 +120,9 @@ def test_a_stream_never_fetches_its_model_twice(spark, wordy, saved, own_tables,
     replies = sorted(chat.intent_respond_stream(spark, own_tables, model=saved).collect())
     assert [row.reply for row in replies] == ["odd!", "even!", "even!", "odd!", "even!"]
     assert len(fetched_bytes) == int(broadcast)
+
+
+def test_holding_out_does_not_fetch_the_model(spark, wordy, fetched_bytes):
+    found = sorted(intents.intent_holdout_eval(spark, wordy).collect())
+    assert found == [("even", 2250, 6, 6, 1, 1 / 6), ("odd", 2250, 6, 6, 1, 1 / 6)]
+    assert max(fetched_bytes) < SMALL
