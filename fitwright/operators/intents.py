@@ -110,15 +110,15 @@ def train_classifier(examples: DataFrame) -> IntentClassifier:
     if len(sizes) < 2:
         raise NotEnoughData(f"A classifier needs two tags with examples, but there are {len(sizes)}.")
 
-    texts = examples.where("copies > 0")
-    frequencies = document_frequencies(texts, sum(sizes.values()), "copies")
+    texts, total = examples.where("copies > 0"), sum(sizes.values())
+    frequencies = document_frequencies(texts, total, "copies")
     vocabulary = sized_with_position(frequencies, [F.desc("df"), "term"], "term_index")
     labelled = texts.withColumn("label", F.array_position(F.lit(list(sizes)), F.col("tag")) - 1)
     rows = sum(distinct for _, _, distinct in found)
     vectors = sparse_vectors(labelled, rows, vocabulary, "label", "copies")
     classes, class_sizes = len(sizes), np.array(list(sizes.values()))
     frequent = terms_to_decorrelate(vocabulary.rows, class_sizes)
-    with fitting_weights(vectors, rows, vocabulary.rows, classes, lambda own: np.zeros((classes, len(own)))) as model:
+    with fitting_weights(vectors, total, vocabulary.rows, classes, lambda own: np.zeros((classes, len(own)))) as model:
         intercepts = dict(zip(sizes, fit_one_vs_rest(model, class_sizes, TOLERANCE, frequent).tolist()))
         terms = model.table(spark).join(vocabulary.table, "term_index")
     tags = [Tag(tag, index, copies, intercepts.get(tag)) for index, (tag, copies, _) in enumerate(found)]

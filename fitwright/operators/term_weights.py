@@ -300,7 +300,11 @@ class ShardedWeights:
 def fitting_weights(
     vectors: DataFrame, texts: int, terms: int, outputs: int, start: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[TermWeights]:
-    """Begin a fit to the ``sparse_vectors`` of so many texts. ``start`` gives the first weights of some terms."""
+    """Begin a fit to the ``sparse_vectors`` of so many texts. ``start`` gives the first weights of some terms.
+
+    A penalised fit must count repeats among its ``texts``. They add no vectors, but they outweigh the penalty, so the
+    fit takes more sweeps, and each sweep of a fit in memory fetches the sums of all tasks.
+    """
     if terms * outputs <= MAX_BROADCAST_CELLS and texts <= MAX_HELD_TEXTS:
         with Blocks(vectors, _pack, costly=True) as blocks:
             yield HeldWeights(start(np.arange(terms)), blocks)
