@@ -1,5 +1,7 @@
 """Many examples with few distinct patterns. A job may fetch the finished model once, but never the sums of a pass."""
 
+from math import log
+
 import pytest
 
 from fitwright.plans import intents
@@ -27,3 +29,11 @@ def test_training_keeps_the_sums_on_the_cluster(spark, repetitive, fetched_bytes
     counts = {row.tag: (row.examples, row.terms, row.correct) for row in found}
     assert counts == {"greet": (18_001, 4, 18_001), "leave": (15_002, 4, 12_001)}
     assert len(fetched_bytes) == 1
+
+
+def test_predicting_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, repetitive, fetched_bytes):
+    found = sorted(intents.intent_predict(spark, repetitive).collect())
+    assert [row.tag for row in found] == ["greet", "greet", "leave"]
+    # Among so many examples the penalty hardly counts, and a phrase scores the log odds of its tags.
+    assert found[1].score == pytest.approx(log(6_000 / 3_001), abs=0.01)
+    assert len(fetched_bytes) == 1
