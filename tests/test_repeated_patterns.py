@@ -37,3 +37,8 @@ def test_predicting_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, r
     # Among so many examples the penalty hardly counts, and a phrase scores the log odds of its tags.
     assert found[1].score == pytest.approx(log(6_000 / 3_001), abs=0.01)
     assert len(fetched_bytes) == 1
+
+
+def test_counting_by_class_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, repetitive, fetched_bytes):
+    assert sorted(intents.label_decode(spark, repetitive).collect()) == [(0, "greet", 2), (1, "leave", 1)]
+    assert len(fetched_bytes) == 1
