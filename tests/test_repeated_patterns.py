@@ -42,3 +42,9 @@ def test_predicting_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, r
 def test_counting_by_class_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, repetitive, fetched_bytes):
     assert sorted(intents.label_decode(spark, repetitive).collect()) == [(0, "greet", 2), (1, "leave", 1)]
     assert len(fetched_bytes) == 1
+
+
+def test_answering_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, repetitive, fetched_bytes):
+    replies = sorted(intents.intent_respond(spark, repetitive).collect())
+    assert [row.reply for row in replies] == ["Hi!", "Hi!", "Bye!"]
+    assert len(fetched_bytes) == 1
