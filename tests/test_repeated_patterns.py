@@ -48,3 +48,9 @@ def test_answering_without_a_saved_model_keeps_the_sums_on_the_cluster(spark, re
     replies = sorted(intents.intent_respond(spark, repetitive).collect())
     assert [row.reply for row in replies] == ["Hi!", "Hi!", "Bye!"]
     assert len(fetched_bytes) == 1
+
+
+def test_holding_out_keeps_the_sums_on_the_cluster(spark, repetitive, fetched_bytes):
+    found = sorted(intents.intent_holdout_eval(spark, repetitive).collect())
+    assert found == [("greet", 18_000, 1, 2, 1, 2 / 3), ("leave", 15_000, 2, 1, 1, 2 / 3)]
+    assert len(fetched_bytes) == 1
